@@ -16,7 +16,7 @@ from driftwing.operators.columns import derive, project, stack, summarise
 
 # 1024 cells for each doubling of the size: under 600,000 cells span all FLOAT values, with
 # under 12,000 of them in a cell. The offset lifts the least DOUBLE's logarithm above zero.
-_CELL = "if(_value = 0, 0, bigint(signum(_value)) * floor((log2(abs(_value)) + 1100) * 1024))"
+_CELL = "bigint(signum(_value)) * floor((log2(abs(_value)) + 1100) * 1024)"
 
 
 def _holds(rank: str) -> str:
@@ -33,17 +33,20 @@ def exact_percentiles(
     """One row per group that has a non-null `value`, with a column for each named fraction.
 
     A fraction p lies at position p * (n - 1) among the n sorted values, linearly between its
-    two neighbours. Values must be finite. For any type but FLOAT there is one more level of
-    cells: the FLOAT nearest to the value. `count` names an optional column for n.
+    two neighbours. Values must be finite and keys non-null. For any type but FLOAT there is one
+    more level of cells: the FLOAT nearest to the value. `count` names an optional column for n.
     """
     if not all(0 <= fraction <= 1 for fraction in fractions.values()):
         raise ValueError("Percentile fractions must lie between 0 and 1")
-    values = project(rows, *keys, _value=value)
-    levels = {"_cell": _CELL}
+    # With nulls ruled out here, the joins below add no filters of their own, so every level has
+    # the same input and Spark computes and shuffles it once.
+    keyed = rows.where(" AND ".join(f"{key} IS NOT NULL" for key in keys))
+    values = project(keyed, *keys, _value=value)
+    levels = {"_cell": f"coalesce({_CELL}, 0)"}
     if dict(values.dtypes)["_value"] != "float":
-        levels["_float"] = "float(_value)"
+        levels["_float"] = "coalesce(float(_value), 0F)"
     counts = summarise(values, [*keys, "_value"], _count="count(_value)").where("_count > 0")
-    candidates = derive(counts, **levels)
+    candidates = derive(counts, **levels).repartition(*keys, "_cell")
 
     positions = {name: f"({number(p)} * (_total - 1))" for name, p in fractions.items()}
     ranks = [f"{side}({position})" for position in positions.values() for side in ("floor", "ceil")]

@@ -98,7 +98,11 @@ def savitzky_golay(size: int, degree: int) -> Filter:
 
 def custom(size: int, statistic: Callable[[Column], Column]) -> Filter:
     """The caller's own function of the window's array: built-in functions or a pandas UDF."""
-    return _centred(size, lambda window, own: statistic(F.col(window)))
+
+    def never_on_empty(window: str, own: str) -> Column:
+        return statistic(F.expr(f"if({own} IS NULL, array(0D), {window})"))
+
+    return _centred(size, never_on_empty)
 
 
 def _halo(placed: DataFrame, series: Series, columns: list[str], reach: int) -> DataFrame:
@@ -147,7 +151,8 @@ def rolling(rows: DataFrame, series: Series, steps: Mapping[str, tuple[str, Filt
         reach[name] = reach.get(source, 0) + max(step.before, step.after)
     inputs = list(dict.fromkeys(origin.values()))
     placed = series.place(rows)
-    result = pad(placed, _halo(placed, series, inputs, max(1, *reach.values())))
+    padded = pad(placed, _halo(placed, series, inputs, max(1, *reach.values())))
+    result = padded.repartition(BLOCK, *series.keys)
 
     windows = []
     for column in inputs:

@@ -26,7 +26,7 @@ labels AS (SELECT file_path, any_value([lower(x) FOR x IN f]) FILTER (k = 0) AS
 readable AS (SELECT labels.*, deployment, data_mode FROM labels JOIN {table} USING (file_path)
              WHERE len(units) = len(names) AND len(sizes) = len(names)
                AND len(list_distinct(names)) = len(names)),
-data AS (SELECT readable.*, k - 2 AS row_no,
+data AS (SELECT readable.*, k - 2 AS row_no, array_to_string(f, ' ') AS line,
                 [try_cast(nullif(x, 'NaN') AS DOUBLE) FOR x IN f] AS readings,
                 len(f) = len(names) AND list_bool_and([
                     x = 'NaN' OR regexp_full_match(x, '{NUMBER}')
@@ -100,6 +100,13 @@ SELECT o.file_path, o.deployment, o.data_mode, status, o.output_name,
        count(*) FILTER (file_role = 'science') AS science_rows, o.kept
 FROM outputs o LEFT JOIN merged ON flight_path = o.file_path GROUP BY ALL"""
 
+CONVERSION_AUDIT = f"""
+WITH {PARSED_RAW_FILES}
+SELECT deployment, data_mode, count(*) AS n_found,
+       count(*) FILTER (status != 'skipped') AS n_converted,
+       count(*) FILTER (status = 'merged') AS n_merged
+FROM flights GROUP BY ALL"""
+
 SEGMENT_PAIRING = f"""
 WITH {PARSED_RAW_FILES}
 SELECT a.file_path, a.file_role, b.file_path AS partner_path,
@@ -108,7 +115,15 @@ SELECT a.file_path, a.file_role, b.file_path AS partner_path,
 FROM roles a LEFT JOIN roles b ON b.file_path = a.partner
 LEFT JOIN flights f ON f.file_path = if(a.file_role = 'flight', a.file_path, a.partner)"""
 
-SEGMENT_MERGED_READINGS = f"""
+SEGMENT_MERGEDDBA_REJECTED_INPUT = f"""
+WITH {PARSED_MERGED_FILES}
+SELECT file_path, deployment, data_mode, row_no, line, 'bad_line' AS reason
+FROM data WHERE NOT is_good
+UNION ALL
+SELECT file_path, deployment, data_mode, NULL, NULL, 'unreadable_file'
+FROM dba_files ANTI JOIN readable USING (file_path)"""
+
+_READINGS = f"""
 WITH {PARSED_RAW_FILES}
 SELECT flight_path,
        row_number() OVER (PARTITION BY flight_path
@@ -136,6 +151,14 @@ SELECT file_path, row_no, deployment, data_mode,
        list_count(readings) AS n_values
 FROM good"""
 
+DBA_REJECTED_INPUT = f"""
+WITH {PARSED_MERGED_FILES}
+SELECT file_path, deployment, data_mode, row_no, line, 'bad_line' AS reason
+FROM data WHERE NOT is_good
+UNION ALL
+SELECT file_path, deployment, data_mode, NULL, NULL, 'unreadable_file'
+FROM dba_files ANTI JOIN readable USING (file_path)"""
+
 _READINGS = """
 FROM (SELECT file_path, row_no, unnest(names) AS sensor, unnest(units) AS unit,
              unnest(readings) AS reading FROM good)

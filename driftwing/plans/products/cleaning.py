@@ -14,6 +14,7 @@ from driftwing.operators.columns import (
     summarise,
 )
 from driftwing.operators.interpolate import interpolate
+from driftwing.operators.lookup import lookup_table
 from driftwing.operators.ranking import keep_last
 from driftwing.operators.series import Series, by_time
 from driftwing.sensors import INTERPOLATED, SENSOR_COLUMNS, SERIES_KEYS
@@ -97,15 +98,22 @@ def count_removed(staged: DataFrame, clean: DataFrame) -> DataFrame:
 
 
 def coalesce_repeats(staged: DataFrame) -> DataFrame:
-    """One row per time in which each sensor has its own last value, whichever row that is in."""
-    rows = dated_rows(staged)
-    source = ", ".join(PRECEDENCE)
-    last_values = {
-        name: f"max_by({name}, if({name} IS NULL, NULL, struct({source})))"
-        for name in present(rows, SENSOR_COLUMNS)
-    }
-    merged = summarise(rows, TIME_FIRST, n_sources=f"count(DISTINCT {source})", **last_values)
-    return project(merged, *ROW_KEY, "n_sources", *last_values)
+    """One row per time in which each sensor has its own last value, whichever row that is in.
+
+    Few times repeat, and a count on the keys alone finds them. Only their rows go through the
+    wide aggregation.
+    """
+    rows, key = dated_rows(staged), list(TIME_FIRST)
+    sensors, source = present(rows, SENSOR_COLUMNS), ", ".join(PRECEDENCE)
+    repeated = lookup_table(summarise(rows, key, copies="count(1)").where("copies > 1"))
+    single = project(rows.join(repeated, key, "left_anti"), *ROW_KEY, "1L AS n_sources", *sensors)
+    merged = summarise(
+        rows.join(repeated, key, "left_semi"),
+        ROW_KEY,
+        n_sources=f"count(DISTINCT {source})",
+        **{s: f"max_by({s}, if({s} IS NULL, NULL, struct({source})))" for s in sensors},
+    )
+    return single.union(merged)
 
 
 def clean_interpolate(

@@ -62,8 +62,10 @@ def grid_by_sampling(samples: DataFrame, variables: Sequence[str] = GRIDDED_VARI
 
 def _with_bin(rows: DataFrame, depth: str, edges: Sequence[float]) -> DataFrame:
     """Add `bin`, the position from 0 of the last edge at or above `depth`."""
-    found = Bucketizer(splits=[*edges, np.inf], inputCol=depth, outputCol="bin").transform(rows)
-    return derive(found, bin="int(bin)")
+    search = Bucketizer(splits=[*edges, np.inf], inputCol="_depth", outputCol="bin")
+    # Adding zero turns -0.0, which the search would put above the edge at 0.0, into 0.0.
+    found = search.transform(derive(rows, _depth=f"{depth} + 0D"))
+    return derive(found, bin="int(bin)").drop("_depth")
 
 
 def grid_by_edges(

@@ -130,6 +130,24 @@ def potential_density(spark: SparkSession, data_dir: str) -> DataFrame:
     return per_sample(add_potential_density(read_samples(spark, data_dir)), "theta", "dens0")
 
 
+def density_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check each profile's archived density against the one that its own CTD values give.
+
+    `mean_offset` and `max_abs_offset` are archived less recomputed in-situ density; they expose a
+    sensor or unit mix-up. `mean_compression` is how much of the density is owed to pressure.
+    """
+    samples = add_potential_density(read_samples(spark, data_dir))
+    in_situ = derive(samples, _rho=seawater.density("salinity", "temperature", "pressure"))
+    return summarise(
+        derive(in_situ, off=finite("density - _rho")),
+        PROFILE_KEY,
+        n_compared="count(off)",
+        mean_offset="avg(off)",
+        max_abs_offset="max(abs(off))",
+        mean_compression=f"avg({finite('_rho - dens0')})",
+    )
+
+
 def mixed_layer_depth(spark: SparkSession, data_dir: str, *, threshold: float = 0.03) -> DataFrame:
     """Find how deep each profile is mixed, with the trend over the last ten profiles."""
     layers = mixed_layers(add_potential_density(read_samples(spark, data_dir)), threshold)

@@ -118,7 +118,8 @@ def profile_sample_extract(
     names = files.select("profile_id", "deployment", "file_name")
     leading = first_rows(names, ["deployment"], ["file_name", "profile_id"], last, "position")
     chosen = lookup_table(leading.where(f"position >= {first}"))
-    samples = read_table(spark, data_dir, "profile_samples").join(chosen, "profile_id", "left_semi")
+    archive = read_table(spark, data_dir, "profile_samples")
+    samples = archive.join(chosen, "profile_id", "left_semi").select(archive.columns)
     path = f"{output_root(spark, out_dir)}/sample"
     written = replace_partitions(gathered(samples, "deployment"), path, ["deployment"], SAMPLE_KEY)
     sizes = summarise(written, ["profile_id"], n_samples="count(1)")

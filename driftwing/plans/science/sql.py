@@ -4,7 +4,7 @@ The cleaning steps are functions from a query to a query that changes one column
 chains read like the jobs they check.
 """
 
-from driftwing.functions.sql import LAPSE_RATE, SURFACE_DENSITY, WATER_SCATTERING
+from driftwing.functions.sql import DENSITY, LAPSE_RATE, SURFACE_DENSITY, WATER_SCATTERING
 from driftwing.operators.sql import finite, interpolated, polynomial
 from driftwing.plans.science.samples import SCIENCE_VARIABLES
 
@@ -235,6 +235,12 @@ FROM ({_physics(_with(SAMPLES, temp_qc="temperature", salt_qc="salinity"))})"""
 _DENSE_SAMPLES = _potential_density(SAMPLES, "salinity", "temperature", "pressure")
 POTENTIAL_DENSITY = f"SELECT {KEY}, theta, dens0 FROM ({_DENSE_SAMPLES})"
 
+_IN_SITU = _with(_with(_DENSE_SAMPLES, s="salinity", t="temperature", p="pressure"), rho=DENSITY)
+DENSITY_COMPARISON = f"""
+SELECT {PROFILE}, count(density - rho) AS n_compared, avg(density - rho) AS mean_offset,
+       max(abs(density - rho)) AS max_abs_offset, avg(rho - dens0) AS mean_compression
+FROM ({_set(_IN_SITU, rho=finite("rho"))}) GROUP BY ALL"""
+
 MIXED_LAYER_DEPTH = f"""
 WITH anchored AS (
     SELECT *, first_value(idepth) OVER w AS ref_depth, first_value(dens0) OVER w AS anchor

@@ -21,6 +21,8 @@ DEFAULTS = {
 # Spark settings that the jobs are tuned for. A value that the user has set is left alone.
 TUNING = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # The JVM never compiles longer methods than this, which the sea-water formulas can fill.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     "spark.sql.windowExec.buffer.in.memory.threshold": "131072",
 }
 

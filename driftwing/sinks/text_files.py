@@ -6,6 +6,7 @@ copying bytes in small buffers. A file appears under its name only once it is wh
 executor or a repeated run leaves no half-written or doubled file.
 """
 
+import re
 import sys
 import uuid
 from collections.abc import Iterable, Iterator, Mapping, Sequence
@@ -49,8 +50,8 @@ class TextFile:
 
 
 def escape_name(value: str) -> str:
-    """`value` as a single, harmless piece of a path."""
-    return value.replace(".", "%2E") if value in (".", "..") else value.translate(_UNSAFE)
+    """`value` as Spark spells it in a folder name."""
+    return value.translate(_UNSAFE)
 
 
 def _open_store(address: str) -> tuple[FileSystem, str]:
@@ -64,7 +65,9 @@ def _open_store(address: str) -> tuple[FileSystem, str]:
 
 
 def _fill(template: str, values: Mapping[str, object]) -> str:
-    return template.format_map({name: escape_name(str(value)) for name, value in values.items()})
+    """The path for these values. No piece starts with `.` or `_`, so none climbs up or hides."""
+    path = template.format_map({name: escape_name(str(value)) for name, value in values.items()})
+    return re.sub("(?<![^/])[._]", lambda mark: f"%{ord(mark[0]):02X}", path)
 
 
 def _publish(store: FileSystem, path: str, chunks: Iterable[bytes]) -> None:

@@ -92,6 +92,6 @@ def rejects(lines: DataFrame) -> DataFrame:
         "deployment",
         "data_mode",
         "row_no",
-        "line",
+        line=f"array_join({fields('line')}, ' ')",
         reason="if(readable, 'bad_line', 'unreadable_file')",
     )

@@ -1,18 +1,55 @@
 """Comparing Spark results with DuckDB ones, and building small inputs."""
 
 import os
+from contextlib import redirect_stdout
 from datetime import datetime, timedelta
+from io import StringIO
 from pathlib import Path
+from types import ModuleType
+from typing import NamedTuple
 
 import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame
 
+from driftwing.jobs import JOBS
+
 START = datetime(2023, 1, 10)
 
 
+class JobRun(NamedTuple):
+    """What a job returned, and the folder that it wrote to."""
+
+    result: pa.Table
+    folder: Path
+
+    def table(self, path: str) -> pa.Table:
+        """A Parquet table that the job wrote."""
+        return pq.read_table(self.folder / path)
+
+    def report(self, name: str) -> list[dict]:
+        """The rows of one of its reports."""
+        return self.table(f"reports/{name}").to_pylist()
+
+    def lines(self, name: str) -> list[str]:
+        """The lines of the only file of this name, wherever it lies."""
+        [file] = self.folder.rglob(name)
+        return file.read_text().splitlines()
+
+
+def stated_jobs(statements: ModuleType) -> list:
+    """Test parameters `job, statement` for each job that has one in its package's `sql` module."""
+    return [
+        pytest.param(job, getattr(statements, name.upper()), id=name)
+        for name, job in JOBS.items()
+        if job.__module__.rpartition(".")[0] == statements.__package__
+        and hasattr(statements, name.upper())
+    ]
+
+
 def data_dir(scale: str) -> str:
     """The shared tables at one scale."""
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
@@ -32,6 +69,13 @@ def write_tables(folder: Path, **tables: list[dict]) -> str:
     return str(folder)
 
 
+def write_files(folder: Path, texts: dict[str, str]) -> None:
+    """Store texts under their relative paths."""
+    for path, text in texts.items():
+        (folder / path).parent.mkdir(parents=True, exist_ok=True)
+        (folder / path).write_text(text)
+
+
 def run_sql(query: str, folder: str) -> pa.Table:
     """The result of a DuckDB query over the tables in `folder`."""
     with duckdb.connect() as database:
@@ -77,3 +121,40 @@ def values(rows: DataFrame, *columns: str) -> list:
     """The given columns as sorted tuples, nulls first, or a single one as plain values."""
     found = rows.select(*columns).orderBy(*columns).collect()
     return [tuple(row) if len(columns) > 1 else row[0] for row in found]
+
+
+def executed_plan(rows: DataFrame) -> str:
+    """The physical plan as it stands after adaptive execution has run it."""
+    rows.collect()
+    with redirect_stdout(StringIO()) as printed:
+        rows.explain()
+    return printed.getvalue().split("== Initial Plan ==")[0]
+
+
+def huber_loss(x, y, slope: float, intercept: float, sigma: float) -> float:
+    """The sum that a Huber fit with epsilon 1.5 minimises."""
+    z = np.abs(y - intercept - slope * x) / sigma
+    return float(np.sum(sigma * (1 + np.where(z <= 1.5, z**2, 3 * z - 2.25))))
+
+
+def least_huber_loss(x, y) -> float:
+    """The least `huber_loss`, by nested searches that rely only on its being convex."""
+
+    def lowest(function, low: float, high: float) -> float:
+        for _ in range(60):
+            left, right = (2 * low + high) / 3, (low + 2 * high) / 3
+            low, high = (low, right) if function(left) < function(right) else (left, high)
+        return function(low)
+
+    def at_best_sigma(misses) -> float:
+        """Tries every split into inliers and outliers, each of which has one best sigma."""
+        misses = np.sort(np.abs(misses))
+        spare = len(misses) - 2.25 * np.arange(len(misses))[::-1]
+        sigma = np.maximum(np.sqrt(np.cumsum(misses**2)[spare > 0] / spare[spare > 0]), 1e-12)
+        inliers = np.searchsorted(misses, 1.5 * sigma, side="right")
+        squares, sums = (np.append(0, np.cumsum(misses**power)) for power in (2, 1))
+        far = 3 * (sums[-1] - sums[inliers]) - 2.25 * sigma * (len(misses) - inliers)
+        return float(np.min(len(misses) * sigma + squares[inliers] / sigma + far))
+
+    x, y = x - np.median(x), y - np.median(y)
+    return lowest(lambda slope: lowest(lambda a: at_best_sigma(y - a - slope * x), -9, 9), -9, 9)
