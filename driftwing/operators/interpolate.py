@@ -37,7 +37,7 @@ def interpolate(
     A null lies on the line between the nearest known values on both sides, however far away,
     and takes the earlier one if they share a position. Nothing is extrapolated. With `max_gap`,
     in units of the axis, known values further apart than that fill nothing. A target may have
-    its source's name. For `in_order` see `with_neighbours`.
+    its source's name. For `in_order` see `Blocks.padded`.
     """
     if not targets:
         return rows

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from driftwing.session import setting
-from driftwing.workspace import new_path, stored_bytes, write_counted
+from driftwing.workspace import new_path, read_back, stored_bytes, write_counted
 
 
 def lookup_table(facts: DataFrame) -> DataFrame:
@@ -19,7 +19,7 @@ def lookup_table(facts: DataFrame) -> DataFrame:
     spark = facts.sparkSession
     path = new_path(spark, "lookup")
     few = write_counted(facts, path) <= setting(spark, "broadcastRows")
-    stored = spark.read.schema(facts.schema).parquet(path)
+    stored = read_back(facts, path)
     if few and stored_bytes(spark, path) <= setting(spark, "broadcastBytes"):
         return F.broadcast(stored)
     return stored.hint("merge")

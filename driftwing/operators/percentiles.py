@@ -14,9 +14,9 @@ from driftwing.functions.numeric import number
 from driftwing.functions.text import quote
 from driftwing.operators.columns import derive, project, stack, summarise
 
-# 1024 cells for each doubling of the size: under 600,000 cells span all FLOAT values, with
-# under 12,000 of them in a cell. The offset lifts the least DOUBLE's logarithm above zero.
-_CELL = "bigint(signum(_value)) * floor((log2(abs(_value)) + 1100) * 1024)"
+# 128 cells for each doubling of the size: under 75,000 cells span all FLOAT values, with
+# under 100,000 of them in a cell. The offset lifts the least DOUBLE's logarithm above zero.
+_CELL = "bigint(signum(_value)) * floor((log2(abs(_value)) + 1100) * 128)"
 
 
 def _holds(rank: str) -> str:
@@ -46,7 +46,7 @@ def exact_percentiles(
     if dict(values.dtypes)["_value"] != "float":
         levels["_float"] = "coalesce(float(_value), 0F)"
     counts = summarise(values, [*keys, "_value"], _count="count(_value)").where("_count > 0")
-    candidates = derive(counts, **levels).repartition(*keys, "_cell")
+    candidates = derive(counts, **levels)
 
     positions = {name: f"({number(p)} * (_total - 1))" for name, p in fractions.items()}
     ranks = [f"{side}({position})" for position in positions.values() for side in ("floor", "ceil")]

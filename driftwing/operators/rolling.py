@@ -8,9 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from driftwing.functions.numeric import number
-from driftwing.functions.text import quote
-from driftwing.operators.columns import derive, project, stack, summarise
-from driftwing.operators.series import AT, BLOCK, Series, pad, unpad
+from driftwing.operators.columns import derive, project, summarise
+from driftwing.operators.series import AT, Blocks, Series, cut, pad_values, unpad
 
 
 @dataclass(frozen=True)
@@ -105,14 +104,8 @@ def custom(size: int, statistic: Callable[[Column], Column]) -> Filter:
     return _centred(size, never_on_empty)
 
 
-def _halo(placed: DataFrame, series: Series, columns: list[str], reach: int) -> DataFrame:
+def _halo(blocks: Blocks, columns: list[str], reach: int) -> DataFrame:
     """Pad rows: for every block and column, the `reach` known values on either side of it."""
-    home, order = (*series.keys, BLOCK), ", ".join((AT, *series.ties))
-    known = {
-        column: f"sort_array(collect_list(struct({order}, double({column}) AS _value))"
-        f" FILTER (WHERE {column} IS NOT NULL))"
-        for column in columns
-    }
 
     def head(array: str) -> str:
         return f"slice({array}, 1, {reach})"
@@ -120,22 +113,27 @@ def _halo(placed: DataFrame, series: Series, columns: list[str], reach: int) ->
     def tail(array: str) -> str:
         return f"slice({array}, greatest(size({array}) - {reach} + 1, 1), {reach})"
 
-    ends = {column: {"_head": head(column), "_tail": tail(column)} for column in columns}
-    edges = stack(summarise(placed, [BLOCK, *series.keys], **known), home, "_column", ends)
-    earlier = series.across_blocks(f"ROWS BETWEEN {reach} PRECEDING AND 1 PRECEDING", ["_column"])
-    later = series.across_blocks(f"ROWS BETWEEN 1 FOLLOWING AND {reach} FOLLOWING", ["_column"])
+    home, order = blocks.home, (AT, *blocks.series.ties)
+    # `cut` has bounded the blocks, and with them these lists.
+    known = {
+        column: f"sort_array(collect_list(struct({', '.join(order)}, double({column}) AS _value))"
+        f" FILTER (WHERE {column} IS NOT NULL))"
+        for column in columns
+    }
+    ends = ", ".join(
+        f"struct({index} AS _column, {head(column)} AS _head, {tail(column)} AS _tail)"
+        for index, column in enumerate(columns)
+    )
+    edges = project(summarise(blocks.rows, home[::-1], **known), *home, f"inline(array({ends}))")
+    earlier = blocks.across(f"ROWS BETWEEN {reach} PRECEDING AND 1 PRECEDING", ["_column"])
+    later = blocks.across(f"ROWS BETWEEN 1 FOLLOWING AND {reach} FOLLOWING", ["_column"])
     around = derive(
         edges.where("size(_head) > 0"),
         _tail=f"flatten(collect_list(_tail) {earlier})",
         _head=f"flatten(collect_list(_head) {later})",
     )
     pads = project(around, *home, "_column", f"inline(concat({tail('_tail')}, {head('_head')}))")
-    types = dict(placed.dtypes)
-    values = {
-        column: f"cast(if(_column = {quote(column)}, _value, NULL) AS {types[column]})"
-        for column in columns
-    }
-    return project(pads, *home, AT, *series.ties, **values)
+    return project(pads, *home, *order, **pad_values(blocks.rows, columns))
 
 
 def rolling(rows: DataFrame, series: Series, steps: Mapping[str, tuple[str, Filter]]) -> DataFrame:
@@ -150,9 +148,8 @@ def rolling(rows: DataFrame, series: Series, steps: Mapping[str, tuple[str, Filt
         origin[name] = origin.get(source, source)
         reach[name] = reach.get(source, 0) + max(step.before, step.after)
     inputs = list(dict.fromkeys(origin.values()))
-    placed = series.place(rows)
-    padded = pad(placed, _halo(placed, series, inputs, max(1, *reach.values())))
-    result = padded.repartition(BLOCK, *series.keys)
+    blocks = cut(rows, series)
+    result = blocks.padded(_halo(blocks, inputs, max(1, *reach.values())))
 
     windows = []
     for column in inputs:
@@ -162,7 +159,7 @@ def rolling(rows: DataFrame, series: Series, steps: Mapping[str, tuple[str, Filt
             window = f"_{source}_{step.before}_{step.after}"
             if window not in windows:
                 frame = f"ROWS BETWEEN {step.before} PRECEDING AND {step.after} FOLLOWING"
-                over = series.within_block(frame, ["_missing"])
+                over = blocks.within(frame, ["_missing"])
                 result = derive(result, **{window: f"collect_list(double({source})) {over}"})
                 windows.append(window)
             result = derive(result, **{name: step.statistic(window, source)})

@@ -15,52 +15,37 @@ from pyspark.sql import DataFrame
 
 from driftwing.functions.times import micros
 from driftwing.operators.columns import derive, project, summarise
+from driftwing.operators.lookup import lookup_table
 from driftwing.session import setting
-from driftwing.workspace import materialize
+from driftwing.workspace import materialize, materialize_counting
 
 AT, BLOCK, PAD, RANGE = "_at", "_block", "_pad", "_range"
 
 
 @dataclass(frozen=True)
 class Series:
-    """How rows form ordered series, and how those are cut into blocks.
+    """How rows form ordered series.
 
     `keys` name a series and are never null. `axis` is a numeric SQL expression that orders it,
-    with the `ties` columns deciding among equal values. `block` is a SQL expression that never
-    falls along the series; it may use the axis under the name `AT`.
+    with the `ties` columns deciding among equal values. Blocks start out `width` long on the
+    axis; without a width, the axis already numbers blocks of even size.
     """
 
     keys: tuple[str, ...]
     axis: str
-    block: str
+    width: float | None
     ties: tuple[str, ...] = ()
 
-    def place(self, rows: DataFrame) -> DataFrame:
-        """Add each row's position and block."""
-        return derive(derive(rows, **{AT: self.axis}), **{BLOCK: self.block, PAD: "false"})
-
-    def within_block(self, frame: str = "", split_by: Sequence[str] = ()) -> str:
-        """An `OVER` clause along the rows of one block."""
-        partition, order = ", ".join((BLOCK, *self.keys, *split_by)), ", ".join((AT, *self.ties))
-        return f"OVER (PARTITION BY {partition} ORDER BY {order} {frame})"
-
-    def across_blocks(self, frame: str = "", split_by: Sequence[str] = ()) -> str:
-        """An `OVER` clause along the block summaries of one series."""
-        return f"OVER (PARTITION BY {', '.join((*self.keys, *split_by))} ORDER BY {BLOCK} {frame})"
-
 
 def by_time(rows: DataFrame, keys: Sequence[str], time: str, *ties: str) -> Series:
-    """Series along a time column, in blocks of `spark.driftwing.blockSeconds`.
-
-    The logging rate bounds the rows of a block, and the calendar bounds the blocks of a series.
-    """
+    """Series along a time column, in blocks of `spark.driftwing.blockSeconds`."""
     width = setting(rows.sparkSession, "blockSeconds") * 10**6
-    return Series(tuple(keys), micros(time), f"{AT} DIV {width}", ties)
+    return Series(tuple(keys), micros(time), width, ties)
 
 
 def by_value(keys: Sequence[str], value: str, width: float) -> Series:
     """Series along a measured quantity, in blocks of the given width."""
-    return Series(tuple(keys), f"double({value})", f"floor({AT} / {width})")
+    return Series(tuple(keys), f"double({value})", width)
 
 
 def by_range(
@@ -72,17 +57,76 @@ def by_range(
     their block numbers, in the column `RANGE`, which every later pass then sees alike.
     """
     ranged = derive(rows.repartitionByRange(*keys, *order), **{RANGE: "spark_partition_id()"})
-    return materialize(ranged), Series(tuple(keys), RANGE, RANGE, tuple(order))
+    return materialize(ranged), Series(tuple(keys), RANGE, None, tuple(order))
+
+
+@dataclass(frozen=True)
+class Blocks:
+    """A series' `rows` with their position and block, and the `summary` of each block.
+
+    The columns `ids` order the blocks of a series; there is one for each time it was cut.
+    """
 
+    series: Series
+    ids: tuple[str, ...]
+    rows: DataFrame
+    summary: DataFrame
 
-def pad(placed: DataFrame, pads: DataFrame) -> DataFrame:
-    """Placed rows together with pad rows, which are null in every column they lack."""
-    return placed.unionByName(derive(pads, **{PAD: "true"}), allowMissingColumns=True)
+    @property
+    def home(self) -> tuple[str, ...]:
+        """The columns that name one block."""
+        return (*self.series.keys, *self.ids)
+
+    def within(self, frame: str = "", split_by: Sequence[str] = ()) -> str:
+        """An `OVER` clause along the rows of one block."""
+        partition = ", ".join((*self.ids, *self.series.keys, *split_by))
+        order = ", ".join((AT, *self.series.ties))
+        return f"OVER (PARTITION BY {partition} ORDER BY {order} {frame})"
+
+    def across(self, frame: str = "", split_by: Sequence[str] = ()) -> str:
+        """An `OVER` clause along the block summaries of one series."""
+        partition = ", ".join((*self.series.keys, *split_by))
+        return f"OVER (PARTITION BY {partition} ORDER BY {', '.join(self.ids)} {frame})"
+
+    def padded(self, pads: DataFrame, in_order: bool = False) -> DataFrame:
+        """The rows and the pad rows, which are null in every column they lack, block by block.
+
+        With `in_order`, blocks go to tasks by range rather than by hash, so that a writer gets
+        each series in order without another shuffle.
+        """
+        both = self.rows.unionByName(derive(pads, **{PAD: "true"}), allowMissingColumns=True)
+        return both.repartitionByRange(*self.home) if in_order else both.repartition(*self.home)
+
+
+def cut(rows: DataFrame, series: Series, **aggregates: str) -> Blocks:
+    """Cut the series into blocks, and summarise each with the given SQL aggregates.
+
+    The same pass counts the rows. A block with more than `spark.driftwing.blockRows`, as from a
+    burst of logging, is cut again until none is left, or until its rows share one position.
+    """
+    block = f"floor({AT} / {series.width})" if series.width else AT
+    placed, ids = derive(derive(rows, **{AT: series.axis}), **{BLOCK: block, PAD: "false"}), [BLOCK]
+    extent = {"_rows": "count(1)", "_from": f"double(min({AT}))", "_to": f"double(max({AT}))"}
+    limit = setting(rows.sparkSession, "blockRows")
+    is_crowded = f"_rows > {limit} AND _from < _to"
+    while True:
+        home = [*ids, *series.keys]
+        summary, n_crowded = summarise(placed, home, **extent, **aggregates), 0
+        if series.width:
+            summary, n_crowded = materialize_counting(summary, is_crowded)
+        if not n_crowded:
+            return Blocks(series, tuple(ids), placed, summary)
+        crowded = lookup_table(summary.where(is_crowded).select(*home, *extent))
+        part = f"width_bucket({AT}, _from, _to, ceil(8 * _rows / {limit}))"
+        ids.append(f"{BLOCK}_{len(ids)}")
+        joined = placed.join(crowded, home, "left")
+        placed = project(joined, *placed.columns, f"coalesce({part}, 0) AS {ids[-1]}")
 
 
 def unpad(padded: DataFrame, *helpers: str) -> DataFrame:
     """The real rows, without the working columns."""
-    return padded.where(f"NOT {PAD}").drop(AT, BLOCK, PAD, *helpers)
+    ids = (name for name in padded.columns if name.startswith(BLOCK))
+    return padded.where(f"NOT {PAD}").drop(AT, PAD, *ids, *helpers)
 
 
 class Neighbours(NamedTuple):
@@ -95,7 +139,8 @@ class Neighbours(NamedTuple):
 
     @classmethod
     def of(cls, column: str) -> "Neighbours":
-        return cls(*(f"_{column}_{part}" for part in ("before", "before_at", "after", "after_at")))
+        """The names for `column`."""
+        return cls(*(f"_{column}_{part}" for part in cls._fields))
 
 
 def _if_known(column: str, value: str) -> str:
@@ -112,26 +157,25 @@ def look_around(rows: DataFrame, over: str, at: str, columns: Iterable[str]) ->
     return project(rows, "*", **found)
 
 
-def _nearest_outside(placed: DataFrame, series: Series, columns: Sequence[str]) -> DataFrame:
-    """Pad rows: for every block and column, the nearest known value on either side of it."""
+def _edges(series: Series, columns: Sequence[str], pick: str) -> dict[str, str]:
+    """Aggregates for each column's first (`min`) or last (`max`) known value in a block."""
     rank = f"struct({', '.join((AT, *series.ties))})" if series.ties else AT
-    edges, carried = {}, []
+    edges = {}
     for index, column in enumerate(columns):
-        for pick, shift in (("max", "lag"), ("min", "lead")):
-            at = f"{pick}({_if_known(column, AT)})"
-            value = f"{pick}_by({column}, {_if_known(column, rank)})"
-            edge = f"struct({index} AS _column, {at} AS {AT}, {value} AS _value)"
-            edges[f"_{pick}_{index}"] = f"if({at} IS NULL, NULL, {edge})"
-            carried.append(f"{shift}(_{pick}_{index}) IGNORE NULLS {series.across_blocks()}")
-    home = (*series.keys, BLOCK)
-    outside = project(summarise(placed, home, **edges), *home, _pads=f"array({', '.join(carried)})")
-    pads = project(outside, *home, "inline(_pads)").where(f"{AT} IS NOT NULL")
-    types = dict(placed.dtypes)
-    values = {
+        at = f"{pick}({_if_known(column, AT)})"
+        value = f"{pick}_by({column}, {_if_known(column, rank)})"
+        edge = f"struct({index} AS _column, {at} AS {AT}, {value} AS _value)"
+        edges[f"_{pick}_{index}"] = f"if({at} IS NULL, NULL, {edge})"
+    return edges
+
+
+def pad_values(rows: DataFrame, columns: Sequence[str]) -> dict[str, str]:
+    """Expressions that put a pad's `_value` into the one of `columns` numbered `_column`."""
+    types = dict(rows.dtypes)
+    return {
         column: f"cast(if(_column = {index}, _value, NULL) AS {types[column]})"
         for index, column in enumerate(columns)
     }
-    return project(pads, *home, AT, **values)
 
 
 def with_neighbours(
@@ -140,24 +184,27 @@ def with_neighbours(
     """Padded rows with the nearest non-null value of each column before and after every row.
 
     Read them through `Neighbours.of(column)` and finish with `unpad`. Several columns must have
-    a common type. With `in_order`, blocks go to tasks by range rather than by hash, so that a
-    writer gets each series in order without another shuffle.
+    a common type. For `in_order` see `Blocks.padded`.
     """
-    placed = series.place(rows)
-    padded = pad(placed, _nearest_outside(placed, series, columns))
-    if in_order:
-        padded = padded.repartitionByRange(*series.keys, BLOCK)
-    return look_around(padded, series.within_block(), AT, columns)
+    firsts, lasts = _edges(series, columns, "min"), _edges(series, columns, "max")
+    blocks = cut(rows, series, **firsts, **lasts)
+    outside = [
+        f"{shift}({edge}) IGNORE NULLS {blocks.across()}"
+        for shift, edges in (("lag", lasts), ("lead", firsts))
+        for edge in edges
+    ]
+    carried = project(blocks.summary, *blocks.home, _pads=f"array({', '.join(outside)})")
+    found = project(carried, *blocks.home, "inline(_pads)").where(f"{AT} IS NOT NULL")
+    pads = project(found, *blocks.home, AT, **pad_values(rows, columns))
+    return look_around(blocks.padded(pads, in_order), blocks.within(), AT, columns)
 
 
 def running_total(rows: DataFrame, series: Series, amount: str, name: str) -> DataFrame:
     """Add the sum of the whole-number expression `amount` up to and including each row."""
-    placed = derive(series.place(rows), _amount=f"bigint({amount})")
-    home = (*series.keys, BLOCK)
-    earlier = series.across_blocks("ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING")
-    totals = summarise(placed, home, _amount="sum(_amount)")
-    padded = pad(placed, project(totals, *home, _amount=f"sum(_amount) {earlier}"))
-    so_far = f"sum(_amount) {series.within_block('ROWS UNBOUNDED PRECEDING')}"
+    blocks = cut(derive(rows, _amount=f"bigint({amount})"), series, _amount="sum(_amount)")
+    earlier = blocks.across("ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING")
+    padded = blocks.padded(project(blocks.summary, *blocks.home, _amount=f"sum(_amount) {earlier}"))
+    so_far = f"sum(_amount) {blocks.within('ROWS UNBOUNDED PRECEDING')}"
     return unpad(derive(padded, **{name: so_far}), "_amount")
 
 

@@ -52,12 +52,14 @@ def fill_gaps(samples: DataFrame, columns: Sequence[str]) -> DataFrame:
 def number_dives(samples: DataFrame) -> DataFrame:
     """Add `profile_no`, the number of profiles begun so far, and `dive`: 1, 1.5, 2 and so on.
 
-    A dive goes down and up again, so it spans two profiles.
+    A dive goes down and up again, so it spans two profiles. Each profile's start is sorted into
+    the series as a marker row, which saves joining the starts to the samples.
     """
-    starts = lookup_table(summarise(samples, PROFILE_KEY, _start="min(sample_time)"))
-    marked = samples.join(starts, PROFILE_KEY)
-    counted = running_total(marked, along_track(samples), "sample_time = _start", "profile_no")
-    return derive(counted, dive="profile_no / 2 + 0.5").drop("_start")
+    starts = summarise(samples, PROFILE_KEY, sample_time="min(sample_time)", _is_sample="false")
+    marked = derive(samples, _is_sample="true").unionByName(starts, allowMissingColumns=True)
+    track = by_time(marked, ["deployment"], "sample_time", "profile_id", "_is_sample")
+    counted = running_total(marked, track, "NOT _is_sample", "profile_no").where("_is_sample")
+    return derive(counted, dive="profile_no / 2 + 0.5").drop("_is_sample")
 
 
 def dive_numbering(spark: SparkSession, data_dir: str, *, dive: float | None = None) -> DataFrame:

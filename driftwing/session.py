@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -9,8 +10,9 @@ from pyspark.sql import SparkSession
 
 # Settings under `spark.driftwing.`, with their defaults.
 DEFAULTS = {
-    # Length of the time blocks into which every series is cut for window work.
+    # Series are cut into blocks of this length for window work, and fuller ones are cut again.
     "blockSeconds": 6 * 3600,
+    "blockRows": 250_000,
     # A lookup table is broadcast only within both of these measured sizes.
     "broadcastRows": 500_000,
     "broadcastBytes": 16 * 2**20,
@@ -47,12 +49,20 @@ def prepare(spark: SparkSession) -> SparkSession:
     into a daylight-saving gap when it formats them or counts their microseconds.
     """
     spark.conf.set("spark.sql.session.timeZone", "UTC")
-    for name, value in TUNING.items():
+    tuning = dict(TUNING)
+    if is_local(spark):
+        tuning["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    for name, value in tuning.items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
     return spark
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether the session runs on this machine alone."""
+    return spark.sparkContext.master.startswith("local")
+
+
 def setting(spark: SparkSession, name: str) -> int:
     """The session's value of `spark.driftwing.<name>`."""
     return int(spark.conf.get(f"spark.driftwing.{name}", str(DEFAULTS[name])))
@@ -70,5 +80,5 @@ def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark actions at once and return their results in order."""
     inherit = inheritable_thread_target(spark)
     with ThreadPoolExecutor(max(len(actions), 1)) as pool:
-        running = [pool.submit(inherit(action)) for action in actions]
+        running = [pool.submit(copy_context().run, inherit(action)) for action in actions]
         return [action.result() for action in running]

@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 from driftwing.functions.text import identifier
 from driftwing.operators.columns import project
 from driftwing.session import prepare
-from driftwing.workspace import exists, make_folder, read_note, write_counted, write_note
+from driftwing.workspace import exists, make_folder, read_back, read_note, write_counted, write_note
 
 log = logging.getLogger(__name__)
 
@@ -20,11 +20,11 @@ _DESCRIPTION = "_table.json"
 def write_table(rows: DataFrame, path: str) -> DataFrame:
     """Store `rows` as the table at `path`, in place of its earlier version."""
     rows.write.mode("overwrite").parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return read_back(rows, path)
 
 
 def write_report(rows: DataFrame, root: str, name: str, warn: bool = False) -> int:
-    """Store `rows` under `{root}/reports/{name}`, and with `warn` log a warning if there are any."""
+    """Store `rows` under `{root}/reports/{name}`; with `warn`, any row makes for a warning."""
     path = f"{root}/reports/{name}"
     count = write_counted(rows, path, "overwrite")
     level = logging.WARNING if warn and count else logging.INFO

@@ -13,7 +13,7 @@ from driftwing.sinks.products import ProductStore
 from driftwing.sinks.upserts import UpsertTable
 from driftwing.sources.folders import read_input
 from driftwing.streaming.runner import DELIVERIES, arrival_cuts
-from driftwing.workspace import exists, held, materialize, output_root
+from driftwing.workspace import exists, materialize, output_root, scratch_scope
 
 
 @dataclass(frozen=True)
@@ -76,7 +76,8 @@ class RealtimeChain:
         converted = merged.where("status != 'skipped'")
         self._table("staged").commit(staged_rows(parse_files(converted)), run)
         touched = converted.select("deployment").distinct()
-        with held(self._live_segments().join(touched, "deployment", "left_semi")) as segments:
+        with scratch_scope(self.spark):
+            segments = materialize(self._live_segments().join(touched, "deployment", "left_semi"))
             write_trajectory(self._clean(segments), ProductStore(self.spark, self.root))
         entry = project(
             merged,

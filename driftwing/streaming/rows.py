@@ -25,7 +25,7 @@ from driftwing.sensors import INTERPOLATED, SERIES_KEYS
 from driftwing.sinks.upserts import UpsertTable
 from driftwing.sources.tables import read_table
 from driftwing.streaming.runner import DELIVERIES, replay, start
-from driftwing.workspace import held, output_root
+from driftwing.workspace import materialize, output_root, scratch_scope
 
 HOUR_MICROS = 3600 * 10**6
 HOURS_PER_YEAR = 8766
@@ -108,7 +108,8 @@ def start_interpolation(rows: DataFrame, root: str, every: str | None = None) ->
 
     def refresh(batch: DataFrame, batch_id: int) -> None:
         table = _table(batch.sparkSession, root)
-        with held(_winners(table, batch, batch_id, LAST_IN_FILES, reach=2)) as context:
+        with scratch_scope(batch.sparkSession):
+            context = materialize(_winners(table, batch, batch_id, LAST_IN_FILES, reach=2))
             filled = interpolate(context, along_time(context), ATTITUDE, max_gap=HOUR_MICROS)
             affected = _within_hours(filled, context.where(f"batch = {batch_id}"), 1)
             table.commit(affected.select(*batch.columns, *ATTITUDE), batch_id)

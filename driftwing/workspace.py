@@ -11,13 +11,17 @@ import threading
 import uuid
 from collections.abc import Iterator
 from contextlib import closing, contextmanager, suppress
+from contextvars import ContextVar
 
 from py4j.protocol import Py4JError
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from driftwing.session import is_local
+
 _application_folders: dict[str, str] = {}
 _lock = threading.Lock()
+_scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
 
 
 def _locate(spark: SparkSession, path: str):
@@ -68,7 +72,7 @@ def _shared_folder(spark: SparkSession) -> str:
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if shared:
         return shared
-    if spark.sparkContext.master.startswith("local"):
+    if is_local(spark):
         return f"file:{tempfile.gettempdir()}"
     raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach.")
 
@@ -78,15 +82,19 @@ def _remove_own(file_system, location) -> None:
         file_system.delete(location, True)
 
 
-def new_path(spark: SparkSession, label: str) -> str:
-    """An unused path inside this application's own folder."""
+def _application_folder(spark: SparkSession) -> str:
     application = spark.sparkContext.applicationId
     with _lock:
         if application not in _application_folders:
             folder = qualified(spark, f"{_shared_folder(spark)}/driftwing-{uuid.uuid4().hex}")
             _application_folders[application] = make_folder(spark, folder)
             atexit.register(_remove_own, *_locate(spark, folder))
-    return f"{_application_folders[application]}/{label}-{uuid.uuid4().hex}"
+    return _application_folders[application]
+
+
+def new_path(spark: SparkSession, label: str) -> str:
+    """An unused path inside this application's own folder, or inside the open `scratch_scope`."""
+    return f"{_scope_folder.get() or _application_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
 def output_root(spark: SparkSession, out_dir: str | None) -> str:
@@ -94,21 +102,32 @@ def output_root(spark: SparkSession, out_dir: str | None) -> str:
     return qualified(spark, out_dir) if out_dir else new_path(spark, "output")
 
 
-def write_counted(rows: DataFrame, path: str, mode: str = "errorifexists") -> int:
-    """Write `rows` as Parquet and return how many there were, in one pass."""
+def write_counted(
+    rows: DataFrame, path: str, mode: str = "errorifexists", condition: str = "true"
+) -> int:
+    """Write `rows` as Parquet and, in the same pass, count those that meet `condition`."""
     seen = Observation()
-    rows.observe(seen, F.expr("count(1) AS n")).write.mode(mode).parquet(path)
+    rows.observe(seen, F.expr(f"count_if({condition}) AS n")).write.mode(mode).parquet(path)
     return seen.get["n"]
 
 
-def _stored_at(rows: DataFrame, path: str) -> DataFrame:
-    rows.write.parquet(path)
+def read_back(rows: DataFrame, path: str) -> DataFrame:
+    """The table that `rows` were just written to; the known schema spares Spark a job."""
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` now and return them as a stored table, without their lineage."""
-    return _stored_at(rows, new_path(rows.sparkSession, "table"))
+    path = new_path(rows.sparkSession, "table")
+    rows.write.parquet(path)
+    return read_back(rows, path)
+
+
+def materialize_counting(rows: DataFrame, condition: str) -> tuple[DataFrame, int]:
+    """`materialize`, with the number of rows that meet `condition`."""
+    path = new_path(rows.sparkSession, "table")
+    count = write_counted(rows, path, condition=condition)
+    return read_back(rows, path), count
 
 
 @contextmanager
@@ -123,6 +142,18 @@ def scratch_path(spark: SparkSession) -> Iterator[str]:
 
 @contextmanager
 def held(rows: DataFrame) -> Iterator[DataFrame]:
-    """`materialize` for the length of a `with` block, so that long-lived jobs leave no litter."""
+    """`materialize` for the length of a `with` block, to free a large table's space early."""
     with scratch_path(rows.sparkSession) as path:
-        yield _stored_at(rows, path)
+        rows.write.parquet(path)
+        yield read_back(rows, path)
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Let all intermediate tables of a `with` block go with it, as a job that never ends must."""
+    with scratch_path(spark) as path:
+        outer = _scope_folder.set(path)
+        try:
+            yield
+        finally:
+            _scope_folder.reset(outer)

@@ -9,7 +9,7 @@ from driftwing.operators import rolling
 from driftwing.operators.asof import join_asof, latest, nearest
 from driftwing.operators.interpolate import interpolate, values_at
 from driftwing.operators.intervals import join_spans
-from driftwing.operators.series import by_range, by_time, running_total, with_previous
+from driftwing.operators.series import by_range, by_time, cut, running_total, with_previous
 from tests.support import at, values
 
 
@@ -71,6 +71,19 @@ def test_interpolation_equals_pandas(rows, record, by_ranges):
     assert filled.columns == ["key", "time", "a", "b", "ia"]
 
 
+def test_a_burst_within_one_block_is_cut_again_and_changes_nothing(strained):
+    strained.conf.set("spark.driftwing.blockRows", "40")
+    seconds = [-30, *(index * 1e-6 for index in range(300)), *range(1, 10), 50]
+    rows = points(strained, [(t, None if i % 7 else float(i)) for i, t in enumerate(seconds)])
+    assert max(values(cut(rows, series_of(rows)).summary, "_rows")) <= 40
+    filled = in_order(interpolate(rows, series_of(rows), {"filled": "value"}))
+    known = filled.value.notna()
+    expected = np.interp(seconds, np.array(seconds)[known], filled.value[known], right=np.nan)
+    np.testing.assert_allclose(filled.filled, expected)
+    smooth = in_order(rolling.rolling(rows, series_of(rows), {"x": ("value", rolling.mean(5))}))
+    np.testing.assert_allclose(smooth.x, aligned(smooth, moving(smooth, smooth.value, 5).mean()))
+
+
 def test_interpolation_fills_gaps_up_to_the_limit_and_no_ends(strained):
     rows = points(strained, [(0, None), (1, 1.0), (2, None), (21, 21.0), (22, None), (42, 0.0)])
     filled = interpolate(rows, series_of(rows), {"value": "value"}, max_gap=20e6)
