@@ -18,6 +18,14 @@ def finite(value: str) -> str:
     return f"if(abs({value}) < double('Infinity'), {value}, NULL)"
 
 
+def or_nan(value: str) -> str:
+    """`value` as a DOUBLE with NaN for null, as input to a long formula that ends in `finite`.
+
+    NaN spreads through arithmetic as null would, but without a check around every operation.
+    """
+    return f"coalesce(double({value}), double('NaN'))"
+
+
 def parse_number(text: str) -> str:
     """The finite number that `text` spells out in full, else null."""
     return finite(f"try_cast(if({matches(text, NUMBER_PATTERN)}, {text}, NULL) AS DOUBLE)")

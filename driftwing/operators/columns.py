@@ -26,6 +26,15 @@ def derive(rows: DataFrame, /, **computed: str | Column) -> DataFrame:
     )
 
 
+def derive_once(rows: DataFrame, /, **computed: str) -> DataFrame:
+    """Add new, costly columns that are evaluated right here and once per row.
+
+    Spark copies a plain column's expression into each filter that it pushes down, and may defer
+    it into the loop of a later `explode`. It does neither with the output of a generator.
+    """
+    return rows.selectExpr("*", f"inline(array(struct({', '.join(_named(computed))})))")
+
+
 def summarise(rows: DataFrame, keys: Sequence[str], /, **aggregates: str) -> DataFrame:
     """One row per value of `keys` with the given SQL aggregates."""
     return rows.groupBy(*keys).agg(*map(F.expr, _named(aggregates)))

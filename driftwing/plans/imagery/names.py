@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from driftwing.functions.text import base_name, csv_field, folder_of, is_in, matches, quote
 from driftwing.functions.times import strict_time
-from driftwing.operators.columns import derive, project, summarise
+from driftwing.operators.columns import derive, derive_once, project, summarise
 from driftwing.operators.lookup import lookup_table
 from driftwing.operators.ranking import first_rows
 from driftwing.plans.fleet.deployments import valid_deployments
@@ -42,9 +42,7 @@ def with_image_time(images: DataFrame, position: str | None = None) -> DataFrame
     """Add `img_dt`, the time at `position` in each name, by default after its first space."""
     position = position or _after_first_space("img_file")
     stamped = derive(images, _stamp=f"substr(img_file, {position}, {len(TIME_LAYOUT)})")
-    # Filters are not pushed through a generator, so each name is parsed only once.
-    parsed = derive(stamped, img_dt=f"explode(array({strict_time('_stamp', TIME_LAYOUT)}))")
-    return parsed.drop("_stamp")
+    return derive_once(stamped, img_dt=strict_time("_stamp", TIME_LAYOUT)).drop("_stamp")
 
 
 def naming_schemes(images: DataFrame) -> DataFrame:

@@ -7,8 +7,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from driftwing.functions import scattering
-from driftwing.functions.numeric import number, scale_and_offset
-from driftwing.operators.columns import derive
+from driftwing.functions.numeric import finite, number, or_nan, scale_and_offset
+from driftwing.operators.columns import derive, derive_once
 from driftwing.operators.lookup import lookup_table
 from driftwing.operators.percentiles import column_percentiles
 from driftwing.plans.science.filters import despike
@@ -84,16 +84,17 @@ def add_total_backscatter(
     water = derive(
         samples,
         beta=sensor.scaled(counts),
-        _t=f"if({modelled}, double({temperature}), NULL)",
-        _s=f"double({salinity})",
+        _t=or_nan(f"if({modelled}, {temperature}, NULL)"),
+        _s=or_nan(salinity),
     )
     water = derive(
         derive(water, _n=scattering.refractive_index("_s", "_t", sensor.wavelength)),
-        beta_sw=scattering.water_scattering("_s", "_t", "_n", sensor.angle, sensor.wavelength),
+        _model=scattering.water_scattering("_s", "_t", "_n", sensor.angle, sensor.wavelength),
     )
+    water = derive_once(water, beta_sw=finite("_model"))
     particles = f"{number(2 * math.pi * sensor.chi)} * (beta - beta_sw)"
     own = f"{number(scattering.water_backscatter_ratio(sensor.angle))} * beta_sw"
-    return derive(water, bback=f"{particles} + {own}").drop("_t", "_s", "_n")
+    return derive(water, bback=f"{particles} + {own}").drop("_t", "_s", "_n", "_model")
 
 
 def screen_backscatter(samples: DataFrame, sensor: BackscatterSensor = BACKSCATTER) -> DataFrame:

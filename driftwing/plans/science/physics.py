@@ -6,9 +6,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from driftwing.functions import seawater
-from driftwing.functions.numeric import finite, number
+from driftwing.functions.numeric import finite, number, or_nan
 from driftwing.operators import rolling
-from driftwing.operators.columns import derive, project, summarise
+from driftwing.operators.columns import derive, derive_once, project, summarise
 from driftwing.operators.lookup import lookup_table
 from driftwing.operators.series import by_range
 from driftwing.plans.science.outliers import mask_by_quartiles, mask_horizontal_outliers
@@ -67,7 +67,7 @@ def add_potential_density(
         return f"-_p * {seawater.lapse_rate('_s', '_t', f'_p * {number(share)}')}"
 
     inputs = {"_s": salinity, "_t": temperature, "_p": "pressure"}
-    rows = derive(samples, **{name: f"double({column})" for name, column in inputs.items()})
+    rows = derive(samples, **{name: or_nan(column) for name, column in inputs.items()})
     rows = derive(derive(rows, _carried=cooling(1)), _t="_t + _carried / 2")
     for move, from_slope, from_carried in _GILL_STAGES:
         rows = derive(
@@ -77,9 +77,8 @@ def add_potential_density(
         )
     rows = derive(rows, _t=f"_t + ({cooling(0)} - 2 * _carried) / 6")
     rows = derive(rows, _rho=seawater.surface_density("_s", "_t"))
-    # A generator keeps later filters from being pushed down, with all stages expanded into them.
-    both = f"if({finite('_t + _rho')} IS NULL, NULL, struct(_t AS theta, _rho AS dens0))"
-    return project(rows, *samples.columns, f"inline(array({both}))")
+    rows = derive_once(rows, theta=f"if({finite('_rho')} IS NULL, NULL, _t)", dens0=finite("_rho"))
+    return rows.select(*samples.columns, "theta", "dens0")
 
 
 def mixed_layers(

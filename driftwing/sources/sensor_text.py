@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 
 from driftwing.functions.numeric import NUMBER_PATTERN
 from driftwing.functions.text import matches, quote
-from driftwing.operators.columns import derive, project
+from driftwing.operators.columns import derive, derive_once, project
 
 _TAG_LINES = r"\A(?:[ \n]*+[^ \n]++(?<=:)[^\n]*+)*+[ \n]*+"
 _LINE_BREAK = r"\n[ \n]*+"
@@ -33,9 +33,14 @@ def tag(name: str) -> str:
     return f"nullif(regexp_extract(tags, {quote(pattern)}, 1), '')"
 
 
-def reading(position: str) -> str:
-    """A good line's value at a position from 1; null if it is NaN or the position is 0."""
-    return f"nanvl(get(readings, int({position}) - 1), double(NULL))"
+def spot_of(name: str) -> str:
+    """Where a file's lines hold the sensor that the expression `name` gives: from 0, or -1."""
+    return f"int(array_position(names, {name})) - 1"
+
+
+def reading(spot: str) -> str:
+    """A line's value at `spot`; null if that is NaN, the sensor is absent or the line is bad."""
+    return f"nanvl(get(readings, {spot}), double(NULL))"
 
 
 def with_header(files: DataFrame) -> DataFrame:
@@ -43,44 +48,44 @@ def with_header(files: DataFrame) -> DataFrame:
     plain = derive(files, _text=r"replace(replace(file_text, '\r\n', '\n'), '\t', ' ')")
     tagged = derive(plain, tags=f"regexp_extract(_text, {quote(_TAG_LINES)}, 0)")
     parts = f"split(substr(_text, length(tags) + 1), {quote(_LINE_BREAK)}, 4)"
-    # Filters are not pushed through a generator, so the text is cut only once.
-    cut = derive(tagged, _parts=f"explode(array({parts}))")
-    labelled = derive(
-        cut,
+    labelled = derive_once(
+        derive_once(tagged, _parts=parts),
         names=fields("lower(get(_parts, 0))"),
         units=fields("get(_parts, 1)"),
         sizes=fields("get(_parts, 2)"),
-        body="get(_parts, 3)",
     )
     lengths = ("size(units)", "size(sizes)", "size(array_distinct(names))")
     agree = " AND ".join(f"{length} = size(names)" for length in lengths)
     readable = f"coalesce(size(names) > 0 AND {agree}, false)"
-    return derive(labelled, readable=readable).drop("file_text", "_text", "_parts")
+    headed = derive(labelled, body="get(_parts, 3)", readable=readable)
+    return headed.drop("file_text", "_text", "_parts")
 
 
 def data_lines(headed: DataFrame, keep_empty: bool = False) -> DataFrame:
     """One row per data line of the readable files: `row_no`, `line`, `good` and `readings`.
 
-    With `keep_empty`, a file that is unreadable or has no data lines keeps one row, in which
-    those four columns are null.
+    A bad line has null readings. With `keep_empty`, a file that is unreadable or has no data
+    lines keeps one row, in which all four columns are null.
     """
     explode = "posexplode_outer" if keep_empty else "posexplode"
     pieces = f"if(readable, array_remove(split(body, {quote(_LINE_BREAK)}), ''), NULL)"
     lines = project(headed, "*", f"{explode}({pieces}) AS (row_no, line)").drop("body")
     numbers = f"if({matches('line', _NUMBERS)}, cast({fields('line')} AS ARRAY<DOUBLE>), NULL)"
-    parsed = derive(lines, readings=f"explode(array({numbers}))")
-    good = (
-        "readings IS NOT NULL AND size(readings) = size(names)"
-        " AND NOT array_contains(readings, double('Infinity'))"
-        " AND NOT array_contains(readings, double('-Infinity'))"
+    complete = (
+        "size(_numbers) = size(names)"
+        " AND NOT array_contains(_numbers, double('Infinity'))"
+        " AND NOT array_contains(_numbers, double('-Infinity'))"
     )
-    return derive(parsed, row_no="row_no + 1L", good=f"if(line IS NULL, NULL, {good})")
+    parsed = derive_once(lines, _numbers=numbers)
+    checked = derive_once(parsed, readings=f"if({complete}, _numbers, NULL)").drop("_numbers")
+    good = "if(line IS NULL, NULL, readings IS NOT NULL)"
+    return derive(checked, row_no="row_no + 1L", good=good)
 
 
 def sensor_lines(headed: DataFrame, sensors: Sequence[str], keep_empty: bool = False) -> DataFrame:
-    """`data_lines` with a DOUBLE column for each of `sensors`, which holds for good lines only."""
-    spots = {f"_spot_{i}": f"array_position(names, {quote(s)})" for i, s in enumerate(sensors)}
-    lines = data_lines(project(headed, "*", **spots), keep_empty)
+    """`data_lines` with a DOUBLE column for each of `sensors`."""
+    spots = {f"_spot_{index}": spot_of(quote(name)) for index, name in enumerate(sensors)}
+    lines = data_lines(derive_once(headed, **spots), keep_empty)
     return project(lines, "*", **dict(zip(sensors, map(reading, spots)))).drop(*spots)
 
 
