@@ -99,8 +99,8 @@ def conductivity_ratio(conductivity: str, temperature: str, pressure: str) -> st
         f"{polynomial(temperature, (1, 3.426e-2, 4.464e-4))}"
         f" + {polynomial(temperature, (4.215e-1, -3.107e-3))} * {ratio}"
     )
-    expected = f"(1 + try_divide({squeeze}, {stiffness})) * {polynomial(temperature, STANDARD_RATIO)}"
-    return f"try_divide({ratio}, {expected})"
+    standard = polynomial(temperature, STANDARD_RATIO)
+    return f"try_divide({ratio}, (1 + try_divide({squeeze}, {stiffness})) * {standard})"
 
 
 def practical_salinity(ratio: str, temperature: str) -> str:

@@ -23,6 +23,11 @@ def seconds_between(start: str, end: str) -> str:
     return f"(({micros(end)} - {micros(start)}) / 1e6)"
 
 
+def month_of(time: str) -> str:
+    """The month as the text `yyyy-MM`, which sorts as time does."""
+    return f"date_format({time}, 'yyyy-MM')"
+
+
 def clock_micros(seconds: str) -> str:
     """A clock reading in seconds as the nearest whole number of microseconds."""
     return f"floor({seconds} * 1e6 + 0.5D)"

@@ -1,11 +1,10 @@
-"""Choosing and numbering rows within groups of any size."""
+"""Choosing rows within groups of any size."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
 from driftwing.operators.columns import derive
-from driftwing.operators.series import RANGE, by_range, running_total
 
 # `first_rows` spreads each group over this many tasks before it compares their winners.
 SHORTLISTS = 256
@@ -37,9 +36,3 @@ def first_rows(
     shortlists = derive(salted, _rank=_position([*keys, "_salt"], order)).where(f"_rank <= {count}")
     winners = derive(shortlists, _rank=_position(keys, order)).where(f"_rank <= {count}")
     return derive(winners, **{name: "bigint(_rank)"}).drop("_salt", "_rank")
-
-
-def number_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
-    """Number all rows of each group from 1 by the `order` columns; no task sees a whole group."""
-    blocked, series = by_range(rows, keys, order)
-    return running_total(blocked, series, "1", name).drop(RANGE)

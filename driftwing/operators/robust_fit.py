@@ -6,6 +6,7 @@ alternating steps never raise the sum: sigma becomes the root mean square of the
 clipped at epsilon * sigma, and the line is refitted with the clipped points weighted down.
 """
 
+import logging
 import sys
 from collections.abc import Sequence
 
@@ -20,6 +21,9 @@ from driftwing.operators.lookup import lookup_table
 from driftwing.session import setting, task_count
 from driftwing.workspace import materialize
 
+log = logging.getLogger(__name__)
+
+# Tasks receive this module's functions by value, so executors need not have the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # Sigma tends to zero when most points lie exactly on one line; it stops here.
@@ -83,6 +87,32 @@ def _step_on_cluster(
     return stepped.select(lines.columns)
 
 
+def _fit_shards(dealt: DataFrame, keys: list[str], epsilon: float) -> DataFrame:
+    """Each group's mean over the lines of its `_shard`s, which is final if it has only one."""
+    shard_key, numbers = [*keys, "_shard"], ("slope", "intercept", "sigma", "_centre")
+
+    def fit(shard: pd.DataFrame) -> pd.DataFrame:
+        x, y, count = shard.sort_values(["_x", "_y"])[["_x", "_y", "_count"]].to_numpy().T
+        line = (*fit_points(x, y, count, epsilon), x.mean())
+        return shard[shard_key].head(1).assign(**dict(zip(numbers, line)))
+
+    schema = project(dealt, *shard_key, **dict.fromkeys(numbers, "double(NULL)")).schema
+    shards = dealt.repartition(task_count(dealt.sparkSession), *shard_key).groupBy(*shard_key)
+    means = {name: f"avg({name})" for name in numbers}
+    return summarise(shards.applyInPandas(fit, schema), keys, **means, _settled="count(1) = 1")
+
+
+def _settle(points: DataFrame, lines: DataFrame, keys: list[str], epsilon: float) -> DataFrame:
+    """Improve the lines over all their points until none of them moves any more."""
+    lines = lookup_table(lines)
+    for _ in range(CLUSTER_STEPS):
+        lines = lookup_table(_step_on_cluster(points, lines, keys, epsilon))
+        if lines.where("NOT _settled").isEmpty():
+            return lines
+    log.warning("Some robust lines were still moving after %d passes", CLUSTER_STEPS)
+    return lines
+
+
 def huber_lines(
     pairs: DataFrame, keys: Sequence[str], x: str, y: str, epsilon: float = 1.5
 ) -> DataFrame:
@@ -94,33 +124,15 @@ def huber_lines(
     """
     if epsilon <= 1:
         raise ValueError("The Huber fit needs an epsilon above 1")
-    spark, keys = pairs.sparkSession, list(keys)
+    keys, limit = list(keys), setting(pairs.sparkSession, "fitPointsPerTask")
     plain = project(pairs, *keys, _x=f"double({x})", _y=f"double({y})").dropna()
     points = summarise(plain, [*keys, "_x", "_y"], _count="double(count(1))")
-    sizes = summarise(points, keys, _shards=f"ceil(count(1) / {setting(spark, 'fitPointsPerTask')})")
+    sizes = summarise(points, keys, _shards=f"ceil(count(1) / {limit})")
     large = lookup_table(sizes.where("_shards > 1"))
-    dealt = derive(
-        points.join(large, keys, "left"), _shard="coalesce(pmod(xxhash64(_x, _y), _shards), -1)"
-    )
-
-    def fit_shard(shard: pd.DataFrame) -> pd.DataFrame:
-        shard = shard.sort_values(["_x", "_y"])
-        line = fit_points(*(shard[name].to_numpy() for name in ("_x", "_y", "_count")), epsilon)
-        found = dict(zip(("slope", "intercept", "sigma"), line), _centre=shard["_x"].mean())
-        return shard[[*keys, "_shard"]].head(1).assign(**found)
-
-    numbers = ("slope", "intercept", "sigma", "_centre")
-    schema = project(dealt, *keys, "_shard", **dict.fromkeys(numbers, "double(NULL)")).schema
-    shards = dealt.repartition(task_count(spark), *keys, "_shard").groupBy(*keys, "_shard")
-    means = {name: f"avg({name})" for name in numbers}
-    lines = summarise(shards.applyInPandas(fit_shard, schema), keys, **means, _settled="max(_shard) < 0")
-
+    shard = "pmod(xxhash64(_x, _y), coalesce(_shards, 1))"
+    lines = _fit_shards(derive(points.join(large, keys, "left"), _shard=shard), keys, epsilon)
     if not large.isEmpty():
-        lines, points = materialize(lines), materialize(points.join(large, keys, "left_semi"))
-        lines, moving = lines.where("_settled"), lookup_table(lines.where("NOT _settled"))
-        for _ in range(CLUSTER_STEPS):
-            moving = lookup_table(_step_on_cluster(points, moving, keys, epsilon))
-            if moving.where("NOT _settled").isEmpty():
-                break
-        lines = lines.unionByName(moving)
+        lines, many = materialize(lines), materialize(points.join(large, keys, "left_semi"))
+        improved = _settle(many, lines.where("NOT _settled"), keys, epsilon)
+        lines = lines.where("_settled").unionByName(improved)
     return lines.select(*keys, "slope", "intercept", "sigma")

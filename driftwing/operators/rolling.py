@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from driftwing.functions.numeric import number
-from driftwing.operators.columns import derive, project, summarise
+from driftwing.operators.columns import derive, project
 from driftwing.operators.series import AT, Blocks, Series, cut, pad_values, unpad
 
 
@@ -124,7 +124,7 @@ def _halo(blocks: Blocks, columns: list[str], reach: int) -> DataFrame:
         f"struct({index} AS _column, {head(column)} AS _head, {tail(column)} AS _tail)"
         for index, column in enumerate(columns)
     )
-    edges = project(summarise(blocks.rows, home[::-1], **known), *home, f"inline(array({ends}))")
+    edges = project(blocks.summarise(**known), *home, f"inline(array({ends}))")
     earlier = blocks.across(f"ROWS BETWEEN {reach} PRECEDING AND 1 PRECEDING", ["_column"])
     later = blocks.across(f"ROWS BETWEEN 1 FOLLOWING AND {reach} FOLLOWING", ["_column"])
     around = derive(

@@ -8,7 +8,7 @@ dropped. The result equals that of one window over the whole series.
 """
 
 from collections.abc import Iterable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -16,11 +16,14 @@ from pyspark.sql import DataFrame
 from driftwing.functions.times import micros
 from driftwing.operators.columns import derive, project, summarise
 from driftwing.operators.lookup import lookup_table
+from driftwing.operators.ranking import keep_last
 from driftwing.session import setting
 from driftwing.workspace import materialize, materialize_counting
 
 AT, BLOCK, PAD, RANGE = "_at", "_block", "_pad", "_range"
 
+_EXTENT = {"_rows": "count(1)", "_from": f"double(min({AT}))", "_to": f"double(max({AT}))"}
+
 
 @dataclass(frozen=True)
 class Series:
@@ -28,13 +31,15 @@ class Series:
 
     `keys` name a series and are never null. `axis` is a numeric SQL expression that orders it,
     with the `ties` columns deciding among equal values. Blocks start out `width` long on the
-    axis; without a width, the axis already numbers blocks of even size.
+    axis; without a width, the axis already numbers blocks of even size. With `last_only`, just
+    the last row at each position counts, and operators drop the others in their own shuffle.
     """
 
     keys: tuple[str, ...]
     axis: str
     width: float | None
     ties: tuple[str, ...] = ()
+    last_only: bool = False
 
 
 def by_time(rows: DataFrame, keys: Sequence[str], time: str, *ties: str) -> Series:
@@ -70,7 +75,7 @@ class Blocks:
     series: Series
     ids: tuple[str, ...]
     rows: DataFrame
-    summary: DataFrame
+    summary: DataFrame | None = None
 
     @property
     def home(self) -> tuple[str, ...]:
@@ -88,39 +93,61 @@ class Blocks:
         partition = ", ".join((*self.series.keys, *split_by))
         return f"OVER (PARTITION BY {partition} ORDER BY {', '.join(self.ids)} {frame})"
 
+    def _shuffled(self, rows: DataFrame, in_order: bool = False) -> DataFrame:
+        rows = rows.repartitionByRange(*self.home) if in_order else rows.repartition(*self.home)
+        if not self.series.last_only:
+            return rows
+        followed = derive(rows, _next=f"lead({AT}) {self.within()}")
+        return followed.where(f"{PAD} OR NOT _next <=> {AT}").drop("_next")
+
+    def summarise(self, **aggregates: str) -> DataFrame:
+        """One row per block with the given SQL aggregates of the rows that count."""
+        rows = self._shuffled(self.rows) if self.series.last_only else self.rows
+        return summarise(rows, (*self.ids, *self.series.keys), **aggregates)
+
     def padded(self, pads: DataFrame, in_order: bool = False) -> DataFrame:
-        """The rows and the pad rows, which are null in every column they lack, block by block.
+        """The rows that count and the pad rows, null in every column they lack, block by block.
 
         With `in_order`, blocks go to tasks by range rather than by hash, so that a writer gets
         each series in order without another shuffle.
         """
         both = self.rows.unionByName(derive(pads, **{PAD: "true"}), allowMissingColumns=True)
-        return both.repartitionByRange(*self.home) if in_order else both.repartition(*self.home)
+        return self._shuffled(both, in_order)
+
+
+def _evened(blocks: Blocks, **aggregates: str) -> tuple[Blocks, bool]:
+    """Blocks cut until each is small or has one position, and whether any is still too full."""
+    limit, series = setting(blocks.rows.sparkSession, "blockRows"), blocks.series
+    counts = summarise(blocks.rows, (*blocks.ids, *series.keys), **_EXTENT, **aggregates)
+    counts, n_full = materialize_counting(counts, f"_rows > {limit}")
+    crowded = counts.where(f"_rows > {limit} AND _from < _to").select(*blocks.home, *_EXTENT)
+    if not n_full or crowded.isEmpty():
+        return replace(blocks, summary=counts), n_full > 0
+    name = f"{BLOCK}_{len(blocks.ids)}"
+    part = f"coalesce(width_bucket({AT}, _from, _to, ceil(8 * _rows / {limit})), 0)"
+    joined = blocks.rows.join(lookup_table(crowded), list(blocks.home), "left")
+    finer = project(joined, *blocks.rows.columns, **{name: part})
+    return _evened(Blocks(series, (*blocks.ids, name), finer), **aggregates)
 
 
 def cut(rows: DataFrame, series: Series, **aggregates: str) -> Blocks:
     """Cut the series into blocks, and summarise each with the given SQL aggregates.
 
-    The same pass counts the rows. A block with more than `spark.driftwing.blockRows`, as from a
-    burst of logging, is cut again until none is left, or until its rows share one position.
+    Rows are counted before any are shuffled. A block with more than `spark.driftwing.blockRows`,
+    as from a burst of logging, is cut again until it is small or its rows share one position. If
+    only the last of those counts, they are thinned on the map side.
     """
     block = f"floor({AT} / {series.width})" if series.width else AT
-    placed, ids = derive(derive(rows, **{AT: series.axis}), **{BLOCK: block, PAD: "false"}), [BLOCK]
-    extent = {"_rows": "count(1)", "_from": f"double(min({AT}))", "_to": f"double(max({AT}))"}
-    limit = setting(rows.sparkSession, "blockRows")
-    is_crowded = f"_rows > {limit} AND _from < _to"
-    while True:
-        home = [*ids, *series.keys]
-        summary, n_crowded = summarise(placed, home, **extent, **aggregates), 0
-        if series.width:
-            summary, n_crowded = materialize_counting(summary, is_crowded)
-        if not n_crowded:
-            return Blocks(series, tuple(ids), placed, summary)
-        crowded = lookup_table(summary.where(is_crowded).select(*home, *extent))
-        part = f"width_bucket({AT}, _from, _to, ceil(8 * _rows / {limit}))"
-        ids.append(f"{BLOCK}_{len(ids)}")
-        joined = placed.join(crowded, home, "left")
-        placed = project(joined, *placed.columns, f"coalesce({part}, 0) AS {ids[-1]}")
+    placed = derive(derive(rows, **{AT: series.axis}), **{BLOCK: block, PAD: "false"})
+    blocks = Blocks(series, (BLOCK,), placed)
+    if series.last_only:
+        blocks, too_full = _evened(blocks)
+        if too_full:
+            blocks = replace(blocks, rows=keep_last(blocks.rows, [AT, *series.keys], series.ties))
+    elif series.width:
+        # Every row counts, so the pass that counts them can summarise them as well.
+        return _evened(blocks, **aggregates)[0]
+    return replace(blocks, summary=blocks.summarise(**_EXTENT, **aggregates))
 
 
 def unpad(padded: DataFrame, *helpers: str) -> DataFrame:
@@ -159,7 +186,8 @@ def look_around(rows: DataFrame, over: str, at: str, columns: Iterable[str]) ->
 
 def _edges(series: Series, columns: Sequence[str], pick: str) -> dict[str, str]:
     """Aggregates for each column's first (`min`) or last (`max`) known value in a block."""
-    rank = f"struct({', '.join((AT, *series.ties))})" if series.ties else AT
+    has_ties = series.ties and not series.last_only
+    rank = f"struct({', '.join((AT, *series.ties))})" if has_ties else AT
     edges = {}
     for index, column in enumerate(columns):
         at = f"{pick}({_if_known(column, AT)})"
@@ -208,6 +236,11 @@ def running_total(rows: DataFrame, series: Series, amount: str, name: str) -> Da
     return unpad(derive(padded, **{name: so_far}), "_amount")
 
 
+def number_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
+    """Number all rows of each group from 1 by the `order` columns."""
+    return running_total(*by_range(rows, keys, order), "1", name).drop(RANGE)
+
+
 def with_previous(rows: DataFrame, series: Series, value: str, name: str) -> DataFrame:
     """Add the last non-null result of the expression `value` before each row."""
     near = Neighbours.of("_lagged")

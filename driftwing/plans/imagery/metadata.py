@@ -14,7 +14,7 @@ from driftwing.operators.intervals import join_spans
 from driftwing.operators.lookup import lookup_table
 from driftwing.operators.series import by_time
 from driftwing.plans.imagery.names import list_images, naming_schemes, with_image_time
-from driftwing.plans.products.cleaning import ROW_KEY, add_interpolated, clean_rows
+from driftwing.plans.products.cleaning import ROW_KEY, clean_series
 from driftwing.plans.products.profiles import named_spans
 from driftwing.session import run_together
 from driftwing.sinks.products import ProductStore
@@ -49,8 +49,7 @@ def camera_series(
     with_camera = lookup_table(images.select("deployment").distinct())
     rows = staged.where(f"data_mode = {quote(data_mode)}")
     variables = [GLIDER_STATE[name] for name in state]
-    clean = clean_rows(rows.join(with_camera, "deployment", "left_semi"))
-    series = add_interpolated(clean, variables)
+    series = clean_series(rows.join(with_camera, "deployment", "left_semi"), variables)
     require_columns(series, variables, "image metadata")
     return project(series, *ROW_KEY, *variables)
 

@@ -5,8 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from driftwing.functions.text import csv_field, delimited, matches, quote, split_lines
 from driftwing.operators.asof import join_asof, latest
 from driftwing.operators.columns import derive, project
-from driftwing.operators.ranking import keep_last, number_rows
-from driftwing.operators.series import by_value
+from driftwing.operators.ranking import keep_last
+from driftwing.operators.series import by_value, number_rows
 from driftwing.plans.imagery.names import list_images, with_image_time
 from driftwing.session import run_together
 from driftwing.sinks.tables import write_report

@@ -7,10 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from driftwing.functions.text import delimited, quote
 from driftwing.operators.columns import project, require_columns
 from driftwing.operators.series import running_total
-from driftwing.plans.products.cleaning import ROW_KEY, add_interpolated, along_time, read_clean
+from driftwing.plans.products.cleaning import ROW_KEY, along_time, clean_series
 from driftwing.sensors import SERIES_KEYS
 from driftwing.sinks.products import ProductStore
 from driftwing.sinks.text_files import TextFile
+from driftwing.sources.tables import read_table
 from driftwing.workspace import materialize, output_root
 
 log = logging.getLogger(__name__)
@@ -76,7 +77,7 @@ def write_acoustics(
 
 
 def _stored_series(spark: SparkSession, data_dir: str, variables: tuple[str, ...]) -> DataFrame:
-    series = add_interpolated(read_clean(spark, data_dir), variables)
+    series = clean_series(read_table(spark, data_dir, "sensor_rows"), variables)
     require_columns(series, variables, "acoustics files")
     return materialize(project(series, *ROW_KEY, *variables))
 

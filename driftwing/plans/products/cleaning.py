@@ -1,10 +1,11 @@
 """From staged rows to the clean series: one row per time, with depth and attitude filled in."""
 
 from collections.abc import Iterable
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from driftwing.functions.times import EPOCH
+from driftwing.functions.times import EPOCH, month_of
 from driftwing.operators.columns import (
     derive,
     lower_case_names,
@@ -29,6 +30,9 @@ TIME_FIRST = ("sample_time", *SERIES_KEYS)
 # Of several rows with one time, the last in the last file counts.
 PRECEDENCE = ("source_file", "row_no")
 
+# The clean table has a folder per month, so that a late file need not rewrite years of a series.
+CLEAN_FOLDERS = (*SERIES_KEYS, "month")
+
 
 def along_time(rows: DataFrame) -> Series:
     """Each deployment and mode as a series in time."""
@@ -43,38 +47,41 @@ def dated_rows(staged: DataFrame) -> DataFrame:
     return null_non_finite(lower_case_names(staged).where(f"sample_time != {EPOCH}"))
 
 
-def last_per_time(rows: DataFrame) -> DataFrame:
-    """The one whole row that counts for each deployment, mode and time."""
-    return keep_last(rows, TIME_FIRST, PRECEDENCE)
-
-
-def clean_rows(staged: DataFrame) -> DataFrame:
-    """One row per deployment, mode and real time.
+def list_other_sensors(rows: DataFrame) -> DataFrame:
+    """Turn a map `other_sensors` into an array of lower-case `sensor` and finite `reading`.
 
-    `other_sensors` becomes an array of lower-case `sensor` and finite `reading`. It cannot stay
-    a map, since two spellings of one name may stand in the same row.
+    It cannot stay a map, since two spellings of one name may stand in the same row.
     """
-    clean = last_per_time(dated_rows(staged))
-    if "other_sensors" not in clean.columns:
-        return clean
+    if not dict(rows.dtypes).get("other_sensors", "").startswith("map"):
+        return rows
     finite = "filter(map_entries(other_sensors), entry -> abs(entry.value) < double('Infinity'))"
     lowered = "struct(lower(entry.key) AS sensor, entry.value AS reading)"
-    return derive(clean, other_sensors=f"transform({finite}, entry -> {lowered})")
+    return derive(rows, other_sensors=f"transform({finite}, entry -> {lowered})")
+
+
+def clean_rows(staged: DataFrame) -> DataFrame:
+    """The one whole row that counts for each deployment, mode and real time."""
+    return list_other_sensors(keep_last(dated_rows(staged), TIME_FIRST, PRECEDENCE))
 
 
-def add_interpolated(
-    clean: DataFrame, names: Iterable[str] = tuple(INTERPOLATED), in_order: bool = False
+def clean_series(
+    staged: DataFrame, names: Iterable[str] = tuple(INTERPOLATED), in_order: bool = False
 ) -> DataFrame:
-    """Add those of the named interpolated variables that are missing and whose sensor is there.
+    """`clean_rows` with the named interpolated variables, in a single shuffle of the full rows.
 
-    Flight and science values are logged at different moments, so hardly a row has both.
+    Flight and science values are logged at different moments, so hardly a row has both. A
+    variable that is staged already is kept, and one whose sensor is missing is left out.
     """
+    rows = dated_rows(staged)
     targets = {
         name: INTERPOLATED[name]
         for name in names
-        if name not in clean.columns and INTERPOLATED[name] in clean.columns
+        if name not in rows.columns and INTERPOLATED[name] in rows.columns
     }
-    return interpolate(clean, along_time(clean), targets, in_order=in_order)
+    if not targets:
+        return clean_rows(staged).repartitionByRange(*ROW_KEY) if in_order else clean_rows(staged)
+    series = replace(along_time(rows), ties=PRECEDENCE, last_only=True)
+    return list_other_sensors(interpolate(rows, series, targets, in_order=in_order))
 
 
 def read_clean(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,10 +89,10 @@ def read_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean_rows(read_table(spark, data_dir, "sensor_rows"))
 
 
-def write_clean_table(staged: DataFrame, path: str) -> DataFrame:
-    """Store the clean series with all sensors and interpolations, by deployment and mode."""
-    series = add_interpolated(clean_rows(staged), in_order=True)
-    return replace_partitions(series, path, SERIES_KEYS, ["sample_time"])
+def write_clean_table(series: DataFrame, path: str) -> DataFrame:
+    """Store a clean series by deployment, mode and month, replacing the months that it covers."""
+    monthly = derive(series, month=month_of("sample_time"))
+    return replace_partitions(monthly, path, CLEAN_FOLDERS, ["sample_time"])
 
 
 def count_removed(staged: DataFrame, clean: DataFrame) -> DataFrame:
@@ -126,7 +133,7 @@ def clean_interpolate(
     root, staged = output_root(spark, out_dir), read_table(spark, data_dir, "sensor_rows")
     clean, _ = run_together(
         spark,
-        lambda: write_clean_table(staged, f"{root}/clean"),
+        lambda: write_clean_table(clean_series(staged, in_order=True), f"{root}/clean"),
         lambda: write_report(staged.where("sample_time IS NULL"), root, "undated_rows", warn=True),
     )
     write_report(count_removed(staged, clean), root, "removed_rows")

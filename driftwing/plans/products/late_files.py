@@ -1,22 +1,19 @@
-"""Bringing a stored clean table up to date with files that came late."""
+"""Bringing a stored clean table up to date with files that came late.
+
+A late row can change a sensor's interpolation back to that sensor's previous value and on to its
+next one, which may be months away. A summary per month tells how far that is. Only those months
+are cleaned and written again, and the others lend them their first and last values.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from driftwing.functions.times import seconds_between
-from driftwing.operators.columns import derive, project
+from driftwing.functions.times import month_of, seconds_between
+from driftwing.operators.columns import derive, present, project, stack, summarise
 from driftwing.operators.lookup import lookup_table
-from driftwing.plans.products.cleaning import (
-    PRECEDENCE,
-    ROW_KEY,
-    TIME_FIRST,
-    add_interpolated,
-    clean_rows,
-    last_per_time,
-    write_clean_table,
-)
+from driftwing.plans.products import cleaning
+from driftwing.plans.products.cleaning import CLEAN_FOLDERS, PRECEDENCE, ROW_KEY, TIME_FIRST
 from driftwing.sensors import INTERPOLATED, SERIES_KEYS
-from driftwing.session import run_together
-from driftwing.sinks.tables import read_partitions, write_partitions
+from driftwing.sinks.tables import read_partitions
 from driftwing.sources.tables import read_table
 from driftwing.workspace import held, materialize, output_root
 
@@ -24,37 +21,76 @@ from driftwing.workspace import held, materialize, output_root
 DEPTH_TOLERANCE = 1e-6
 
 _CHANGE_KIND = f"""CASE
-    WHEN _was IS NULL THEN 'inserted'
-    WHEN source_file != _was.source_file OR row_no != _was.row_no THEN 'replaced'
-    WHEN coalesce(abs(imdepth - _was.imdepth) > {DEPTH_TOLERANCE}, NOT imdepth <=> _was.imdepth)
+    WHEN was IS NULL THEN 'inserted'
+    WHEN source_file != was.source_file OR row_no != was.row_no THEN 'replaced'
+    WHEN coalesce(abs(imdepth - was.imdepth) > {DEPTH_TOLERANCE}, NOT imdepth <=> was.imdepth)
         THEN 'reinterpolated' END"""
 
 
-def merge_late_rows(late: DataFrame, path: str) -> DataFrame:
+def _months(stored: DataFrame, late: DataFrame, sensors: list[str]) -> DataFrame:
+    """Per month and sensor: its `head` and `tail` values, and whether the month is `reached`."""
+    columns = (*CLEAN_FOLDERS, "sample_time", *sensors)
+    late_rows = derive(late, month=month_of("sample_time"), late_time="sample_time")
+    both = project(late_rows, *columns, "late_time").union(project(stored, *columns, "NULL"))
+    ends = {"first_late": "min(late_time)", "last_late": "max(late_time)"}
+    for name in sensors:
+        known = f"if({name} IS NULL, NULL, sample_time)"
+        for pick in ("min", "max"):
+            value = f"double({pick}_by({name}, {known}))"
+            ends[f"{pick}_{name}"] = f"struct({pick}({known}) AS sample_time, {value} AS value)"
+    cases = {name: {"head": f"min_{name}", "tail": f"max_{name}"} for name in sensors}
+    kept = (*CLEAN_FOLDERS, "first_late", "last_late")
+    months = stack(summarise(both, CLEAN_FOLDERS, **ends), kept, "sensor", cases)
+
+    def nearest(shift: str, is_exposed: str) -> str:
+        """Whether late rows lie beyond the values of the nearest month that has values."""
+        flag = f"if(head.value IS NULL, NULL, coalesce({is_exposed}, false))"
+        along = "PARTITION BY deployment, data_mode, sensor ORDER BY month"
+        return f"coalesce({shift}({flag}) IGNORE NULLS OVER ({along}), false)"
+
+    from_before = nearest("lag", "last_late >= tail.sample_time")
+    from_after = nearest("lead", "first_late <= head.sample_time")
+    judged = derive(months, reached=f"first_late IS NOT NULL OR {from_before} OR {from_after}")
+    return derive(judged, reached=f"any(reached) OVER (PARTITION BY {', '.join(CLEAN_FOLDERS)})")
+
+
+def _anchors(months: DataFrame, types: dict[str, str]) -> DataFrame:
+    """The first and last values of the months that are not reached, as rows without a source."""
+    ends = project(months.where("NOT reached"), *SERIES_KEYS, "sensor", "inline(array(head, tail))")
+    columns = {
+        name: f"cast(max(if(sensor = '{name}', value, NULL)) AS {kind})"
+        for name, kind in types.items()
+    }
+    return summarise(ends, ROW_KEY, **columns)
+
+
+def merge_late_rows(staged: DataFrame, path: str) -> DataFrame:
     """Upsert staged rows into the clean table at `path`, and return the rows that changed.
 
     The table ends up as if it had been built from all rows at once, so merging the same rows
-    again changes nothing. Only the deployments and modes with late rows are read and rewritten.
+    again changes nothing.
     """
-    spark = late.sparkSession
+    late = cleaning.list_other_sensors(cleaning.dated_rows(staged))
     touched = lookup_table(late.select(*SERIES_KEYS).distinct())
-    stored = read_partitions(spark, path).join(touched, list(SERIES_KEYS), "left_semi")
-    stale = [name for name in INTERPOLATED if name not in late.columns]
-    earlier = derive(stored, _was="struct(source_file, row_no, imdepth)").drop(*stale)
-    # Each time now has two rows at most: the stored one and the best late one.
-    rivals = derive(
-        earlier.unionByName(clean_rows(late), allowMissingColumns=True),
-        _was=f"first(_was, true) OVER (PARTITION BY {', '.join(TIME_FIRST)})",
-    )
-    series = add_interpolated(last_per_time(rivals), in_order=True)
-    with held(derive(series, change_kind=_CHANGE_KIND).drop("_was")) as merged:
-        changed = merged.where("change_kind IS NOT NULL")
-        changes, _ = run_together(
-            spark,
-            lambda: materialize(project(changed, *ROW_KEY, "change_kind", *PRECEDENCE, "imdepth")),
-            lambda: write_partitions(merged.drop("change_kind"), path, SERIES_KEYS, ROW_KEY),
-        )
-    return changes
+    stored = read_partitions(late.sparkSession, path).join(touched, list(SERIES_KEYS), "left_semi")
+    sensors = present(late, INTERPOLATED.values())
+    months = materialize(_months(stored, late, sensors))
+    reached = lookup_table(months.where("reached").select(*CLEAN_FOLDERS).distinct())
+
+    def in_reach(table: DataFrame) -> DataFrame:
+        return table.join(reached, list(CLEAN_FOLDERS), "left_semi")
+
+    stale = ("month", *(name for name in INTERPOLATED if name not in late.columns))
+    anchors = _anchors(months, {name: dict(late.dtypes)[name] for name in sensors})
+    rows = late.unionByName(in_reach(stored).drop(*stale), allowMissingColumns=True)
+    rows = rows.unionByName(anchors, allowMissingColumns=True)
+    compared = (*PRECEDENCE, "imdepth")
+    with held(project(in_reach(stored), *ROW_KEY, was=f"struct({', '.join(compared)})")) as before:
+        series = cleaning.clean_series(rows, in_order=True).where("source_file IS NOT NULL")
+        after = in_reach(cleaning.write_clean_table(series, path))
+        judged = derive(after.join(before, list(TIME_FIRST), "left"), change_kind=_CHANGE_KIND)
+        changed = judged.where("change_kind IS NOT NULL")
+        return materialize(project(changed, *ROW_KEY, "change_kind", *compared))
 
 
 def late_file_merge(
@@ -67,5 +103,6 @@ def late_file_merge(
     path = f"{output_root(spark, out_dir)}/clean"
     staged = read_table(spark, data_dir, "sensor_rows")
     is_late = f"{seconds_between('sample_time', 'arrived_at')} > {late_hours * 3600}"
-    write_clean_table(staged.where(f"NOT {is_late}"), path)
+    timely = cleaning.clean_series(staged.where(f"NOT {is_late}"), in_order=True)
+    cleaning.write_clean_table(timely, path)
     return merge_late_rows(staged.where(is_late), path)

@@ -10,7 +10,7 @@ from driftwing.operators.interpolate import values_at
 from driftwing.operators.intervals import join_spans
 from driftwing.operators.ranking import keep_last
 from driftwing.plans.ingest.per_file import SHORTEST_PROFILE_SECONDS
-from driftwing.plans.products.cleaning import ROW_KEY, add_interpolated, along_time, clean_rows
+from driftwing.plans.products.cleaning import ROW_KEY, along_time, clean_rows, clean_series
 from driftwing.plans.products.trajectory import COMMON_INTERPOLATED, common_variables
 from driftwing.sensors import SERIES_KEYS
 from driftwing.session import run_together
@@ -83,7 +83,7 @@ def locate_profiles(clean: DataFrame, spans: DataFrame) -> DataFrame:
 def profile_product(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
     """Write every dive and climb as a named profile, the form in which archives take the data."""
     staged, spans = (read_table(spark, data_dir, name) for name in ("sensor_rows", "profile_spans"))
-    series = add_interpolated(clean_rows(staged), COMMON_INTERPOLATED)
+    series = clean_series(staged, COMMON_INTERPOLATED)
     store = ProductStore(spark, output_root(spark, out_dir))
     profiles = write_profiles(series, spans, store, footprint=staged)
     identity = (*SERIES_KEYS, "profile_name", "time AS sample_time", "profile_direction")

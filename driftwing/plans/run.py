@@ -12,7 +12,7 @@ from driftwing.plans.fleet.deployments import validate_deployments
 from driftwing.plans.imagery.metadata import write_image_metadata
 from driftwing.plans.imagery.names import list_images
 from driftwing.plans.products.acoustics import DEPTH_HEADER_LINES, write_acoustics
-from driftwing.plans.products.cleaning import add_interpolated, clean_rows
+from driftwing.plans.products.cleaning import ROW_KEY, clean_series
 from driftwing.plans.products.full_trajectory import write_full_trajectory
 from driftwing.plans.products.profiles import write_profiles
 from driftwing.plans.products.trajectory import write_trajectory
@@ -87,7 +87,8 @@ def deployment_products_run(
         return rows.join(admitted, list(SERIES_KEYS), "left_semi")
 
     def make_trajectory(series: DataFrame) -> DataFrame:
-        return summarise(write_trajectory(series, store), SERIES_KEYS, trajectory_rows="count(1)")
+        written = write_trajectory(series.repartitionByRange(*ROW_KEY), store)
+        return summarise(written, SERIES_KEYS, trajectory_rows="count(1)")
 
     def make_full_trajectory(series: DataFrame) -> None:
         write_full_trajectory(series, read_table(spark, data_dir, "sensor_defs"), store)
@@ -115,7 +116,7 @@ def deployment_products_run(
         make_acoustics: acoustics,
         make_imagery: imagery,
     }
-    with held(add_interpolated(clean_rows(of_admitted(staged)), in_order=True)) as series:
+    with held(clean_series(of_admitted(staged), in_order=True)) as series:
         chosen = [partial(make, series) for make, wanted in switches.items() if wanted]
         tallies = run_together(spark, *chosen)
     summary = _summary(verdicts, [tally for tally in tallies if tally is not None])

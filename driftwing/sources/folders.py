@@ -14,13 +14,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from driftwing.functions.text import matches, quote
 from driftwing.operators.columns import derive, project
+from driftwing.sensors import SERIES_KEYS
 from driftwing.session import prepare
 from driftwing.sources.tables import read_table, table_path
 from driftwing.workspace import exists, qualified
 
-BOTTLE_SCHEMA = (
-    "bottle_id BIGINT, deployment STRING, cast_time STRING, depth DOUBLE, density DOUBLE, sal DOUBLE"
-)
+BOTTLE_SCHEMA = """bottle_id BIGINT, deployment STRING, cast_time STRING,
+    depth DOUBLE, density DOUBLE, sal DOUBLE"
 _FILE_SCHEMA = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
 
 
@@ -63,9 +63,9 @@ class Layout:
         return derive(files, **pieces).select(*self.columns)
 
 
-_SENSOR_FILE = ("file_path", "deployment", "data_mode", "arrived_at", "file_text")
-SEGMENT_FILES = Layout(r"([^/]+)/data/binary/([^/]+)/[^/]+", ("deployment", "data_mode"), _SENSOR_FILE)
-MERGED_FILES = Layout(r"([^/]+)/data/ascii/([^/]+)/[^/]+", ("deployment", "data_mode"), _SENSOR_FILE)
+_SENSOR_FILE = ("file_path", *SERIES_KEYS, "arrived_at", "file_text")
+SEGMENT_FILES = Layout(r"([^/]+)/data/binary/([^/]+)/[^/]+", SERIES_KEYS, _SENSOR_FILE)
+MERGED_FILES = Layout(r"([^/]+)/data/ascii/([^/]+)/[^/]+", SERIES_KEYS, _SENSOR_FILE)
 SETTINGS_FILES = Layout(
     r"([^/]+)/([^/]+)", ("deployment", "file_name"), ("deployment", "file_name", "file_text")
 )

@@ -5,15 +5,16 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from driftwing.operators.columns import derive, project, summarise
+from driftwing.operators.lookup import lookup_table
 from driftwing.plans.ingest.loading import parse_files, staged_rows
 from driftwing.plans.ingest.segments import merge_segments, with_kept, with_roles
-from driftwing.plans.products.cleaning import add_interpolated, clean_rows
-from driftwing.plans.products.trajectory import write_trajectory
+from driftwing.plans.products.cleaning import clean_series
+from driftwing.plans.products.trajectory import staged_to_trajectory
 from driftwing.sinks.products import ProductStore
 from driftwing.sinks.upserts import UpsertTable
 from driftwing.sources.folders import read_input
 from driftwing.streaming.runner import DELIVERIES, arrival_cuts
-from driftwing.workspace import exists, materialize, output_root, scratch_scope
+from driftwing.workspace import exists, output_root, scratch_scope
 
 
 @dataclass(frozen=True)
@@ -60,10 +61,10 @@ class RealtimeChain:
         kept = with_kept(latest).where("kept")
         return project(kept, "deployment", "output_name", source_file="file_path", batch="run")
 
-    def _clean(self, segments: DataFrame) -> DataFrame:
+    def _rows_of(self, segments: DataFrame) -> DataFrame:
         key = ["deployment", "source_file", "batch"]
-        staged = self._table("staged").versions().join(segments, key)
-        return clean_rows(derive(staged, source_file="output_name").drop("batch"))
+        staged = self._table("staged").versions().join(lookup_table(segments), key)
+        return derive(staged, source_file="output_name").drop("batch", "output_name")
 
     def refresh(self, files: DataFrame) -> None:
         """One run over the raw files received so far.
@@ -77,8 +78,8 @@ class RealtimeChain:
         self._table("staged").commit(staged_rows(parse_files(converted)), run)
         touched = converted.select("deployment").distinct()
         with scratch_scope(self.spark):
-            segments = materialize(self._live_segments().join(touched, "deployment", "left_semi"))
-            write_trajectory(self._clean(segments), ProductStore(self.spark, self.root))
+            segments = self._live_segments().join(touched, "deployment", "left_semi")
+            staged_to_trajectory(self._rows_of(segments), ProductStore(self.spark, self.root))
         entry = project(
             merged,
             run_no=str(run),
@@ -93,9 +94,9 @@ class RealtimeChain:
         """The log, with one row per finished run."""
         return self._table("runs").current()
 
-    def clean_series(self) -> DataFrame:
-        """The clean rows of everything merged so far, each with its segment's `output_name`."""
-        return self._clean(materialize(self._live_segments()))
+    def staged(self) -> DataFrame:
+        """The staged rows of everything merged so far, under their merged files' names."""
+        return self._rows_of(self._live_segments())
 
 
 def realtime_refresh_run(
@@ -112,6 +113,6 @@ def realtime_refresh_run(
         chain.refresh(files.where(f"arrived_at <= {cut}"))
     chain.refresh(files)
     attitude = ("imdepth", "impitch", "imroll")
-    series = add_interpolated(chain.clean_series(), attitude)
-    identity = ("deployment", "sample_time", "output_name")
+    series = clean_series(chain.staged(), attitude)
+    identity = ("deployment", "sample_time", "source_file AS output_name")
     return project(series, *identity, "sci_water_temp AS temperature", *attitude)

@@ -9,7 +9,7 @@ import pyarrow.parquet as pq
 
 from tests.support import at, data_dir
 
-# Valid deployments whose names are awkward in paths, SQL and templates, and an empty name.
+# Valid deployments whose names are awkward in paths, SQL and templates.
 AWKWARD = ("ñan dú/1-20221205", "q'uo%te{x}=$-20220101", "007-20000101", "..-20230731-x")
 PLAIN = "edge-20230110"
 
@@ -66,7 +66,8 @@ def sensor_text(names: str, *lines: str, segment: str = "Edge-2023-010-0-1") ->
 
 
 def _deployments() -> list[dict]:
-    names = (PLAIN, *AWKWARD, "", "c-２０２２１２０５", "d-20221205\n", "e-+2022120", "f-20991301")
+    malformed = ("", "c-２０２２１２０５", "d-20221205\n", "e-+2022120")
+    names = (PLAIN, *AWKWARD, *malformed, "f-20991301")
     instruments = [
         None,
         {"nc_var_name": None},
@@ -100,11 +101,11 @@ def _sensor_defs() -> list[dict]:
 
 
 def _store_objects() -> list[dict]:
-    dock = f"dock/{PLAIN}/"
+    dock, cache = f"dock/{PLAIN}/", "deployments/cache/"
     names = (
         *("", "/", "/a", "a//b", "dock/", "dock/x", "dock//y.sbd"),
         *(dock + name for name in (".sbd", "x.", "..a", "a.tar.gz", "b\n.sbd", "Q.CaC", "s/u.tbd")),
-        *(f"deployments/cache/{name}" for name in ("Ä.cac", "ÄB.CAC", "Äb.CAC", "s/A.CAC", ".CAC")),
+        *(cache + name for name in ("Ä.cac", "ÄB.CAC", "Äb.CAC", "s/A.CAC", ".CAC")),
         "imagery-proc/shadowgraph/images/Dir1/output/output/a",
         "imagery-proc/shadowgraph/images/Dir1/output/a",
         "imagery-proc/shadowgraph/images/Dir1/a",
@@ -131,14 +132,14 @@ def _segment_files() -> list[dict]:
 
 
 def _dba_files() -> list[dict]:
-    numbers = ("+.5", "1.", "-1E+2", "1e-999", "1e999", "nan", "-NaN", "Infinity", "0x1p3", "1d", ".")
+    numbers = "+.5 1. -1E+2 1e-999 1e999 nan -NaN Infinity 0x1p3 1d .".split()
     ctd = "m_present_time m_gps_lat m_gps_lon sci_water_cond sci_water_temp sci_water_pressure"
     texts = (
         sensor_text("m_present_time x", *(f"{1673308800 + i} {n}" for i, n in enumerate(numbers))),
         "\n \t\r\n a: b\n\nM_PRESENT_TIME\t Depth \r\ns m\n8 4\n\n 5\t 6 \r\n \n7 8 9\nk: 1\n3 4\r",
         sensor_text("m_present_time", "0", "-1", "2147483647", "2147483647.5", "1e300", "NaN"),
         sensor_text(ctd, "9 -6330 18000 4.2914 15 0", "10 NaN 1 0 5 1", "11 69696969 1 3 1e200 1"),
-        sensor_text(ctd, "20 100 100 NaN 1 1", "21 NaN NaN 3 1 1", "22 1 1 3 1 1", "22 200 0 9 1 1"),
+        sensor_text(ctd, "2 100 100 NaN 1 1", "3 NaN NaN 3 1 1", "4 1 1 3 1 1", "4 200 0 9 1 1"),
         sensor_text("a A", "1 2"),
         sensor_text("only_labels"),
         "a: b\nc: d",
@@ -150,7 +151,8 @@ def _dba_files() -> list[dict]:
 
 
 def _sensor_rows() -> list[dict]:
-    others = {"X_FLAG": 1, "x_flag": 0, "x_overflow": 300, "Depth": 9, "x_äö": 1, "a": nan, "b": None}
+    missing = {"x_nan": nan, "x_null": None}
+    others = {"X_FLAG": 1, "x_flag": 0, "x_overflow": 300, "Depth": 9, "x_äö": 1, **missing}
     rows = [
         staged(0, 1, depth=inf, m_depth=1, latitude=95, other_sensors=others),
         staged(10, 2, depth=1, m_depth=2, m_pitch=0.1),

@@ -112,11 +112,6 @@ def assert_same_table(actual: pa.Table, expected: pa.Table, tolerance: float = 1
         )
 
 
-def assert_matches_sql(result: DataFrame, query: str, folder: str) -> None:
-    """A job's result equals that of its DuckDB statement."""
-    assert_same_table(result.toArrow(), run_sql(query, folder))
-
-
 def values(rows: DataFrame, *columns: str) -> list:
     """The given columns as sorted tuples, nulls first, or a single one as plain values."""
     found = rows.select(*columns).orderBy(*columns).collect()

@@ -22,11 +22,9 @@ def objects(**sizes: int) -> list[dict]:
 def test_southern_seasons_turn_in_august(spark):
     days = ("20221205", "20230731", "20230801", "20000101")
     rows = [(f"g-{day}", "POLAR") for day in days] + [("h-20221205", "UPWELL")]
-    checked = deployments.validate_deployments(spark.createDataFrame(rows, ["deployment", "project"]))
-    assert [row.season for row in checked.collect()] == [
-        *("2022-23", "2022-23", "2023-24", "1999-00"),
-        "2022",
-    ]
+    table = spark.createDataFrame(rows, ["deployment", "project"])
+    seasons = [row.season for row in deployments.validate_deployments(table).collect()]
+    assert seasons == ["2022-23", "2022-23", "2023-24", "1999-00", "2022"]
 
 
 def test_sensor_names_are_lower_cased_by_unicode_rules(spark, tmp_path):
@@ -66,9 +64,9 @@ def test_a_cache_without_capital_endings_needs_no_plan(spark, tmp_path):
 def test_a_move_plan_takes_its_rules_as_parameters(spark, tmp_path):
     names = ("p/a1", "p/b1", "p/a2", "p/c2", "p/a9", "q/a1")
     folder = write_tables(tmp_path, store_objects=objects(**dict.fromkeys(names, 1)))
-    rules = {"prefix": "p/", "containing": "", "excluding": "9"}
+    rules = {"containing": "", "excluding": "9", "replacements": {"a": "b", "b": "c"}}
     out = tmp_path / "out"
-    filing.object_move_plan(spark, folder, out_dir=str(out), replacements={"a": "b", "b": "c"}, **rules)
+    filing.object_move_plan(spark, folder, out_dir=str(out), prefix="p/", **rules)
     assert pq.read_table(out / "plan").to_pylist() == [
         {"old_name": "p/a1", "new_name": "p/c1", "status": "move"}
     ]

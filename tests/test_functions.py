@@ -38,12 +38,11 @@ def test_oxygen_solubility_matches_the_published_check_value(evaluate):
 
 
 def test_salt_makes_water_scatter_about_thirty_percent_more(evaluate):
-    fresh, salty = evaluate(
-        *(
-            scattering.water_scattering(s, "20D", scattering.refractive_index(s, "20D", 700), 124, 700)
-            for s in ("0D", "35D")
-        )
-    )
+    def at_salinity(salinity: str) -> str:
+        index = scattering.refractive_index(salinity, "20D", 700)
+        return scattering.water_scattering(salinity, "20D", index, 124, 700)
+
+    fresh, salty = evaluate(at_salinity("0D"), at_salinity("35D"))
     assert salty == pytest.approx(5e-5, rel=0.05)
     assert salty / fresh == pytest.approx(1.3, abs=0.03)
     assert scattering.water_backscatter_ratio(124) == pytest.approx(6.3762, abs=1e-4)
@@ -91,4 +90,5 @@ def test_any_text_survives_quoting(evaluate):
 
 def test_csv_fields_are_quoted_only_when_needed(evaluate):
     fields = ("'plain text'", "'a,b'", """'say "so"'""", "NULL", "1.5D")
-    assert evaluate(*map(text.csv_field, fields)) == ["plain text", '"a,b"', '"say ""so"""', "", "1.5"]
+    expected = ["plain text", '"a,b"', '"say ""so"""', "", "1.5"]
+    assert evaluate(*map(text.csv_field, fields)) == expected

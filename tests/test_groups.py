@@ -7,8 +7,9 @@ import pytest
 from driftwing.operators.columns import lower_case_names, require_columns
 from driftwing.operators.lookup import lookup_table
 from driftwing.operators.percentiles import exact_percentiles
-from driftwing.operators.ranking import first_rows, keep_last, number_rows
+from driftwing.operators.ranking import first_rows, keep_last
 from driftwing.operators.robust_fit import fit_points, huber_lines
+from driftwing.operators.series import number_rows
 from tests.support import executed_plan, huber_loss, least_huber_loss, values
 
 FRACTIONS = {"p0": 0, "p25": 0.25, "p50": 0.5, "p95": 0.95, "p100": 1}
@@ -27,7 +28,8 @@ def test_percentiles_equal_numpy(strained, precision):
     groups = {key: readings.astype(precision) for key, readings in groups.items()}
     keys = [key for key, readings in groups.items() for _ in readings] + ["pair", "empty"]
     readings = np.concatenate([*groups.values(), np.array([np.nan, np.nan], precision)])
-    rows = strained.createDataFrame(pa.table({"key": keys, "x": pa.array(readings, from_pandas=True)}))
+    table = pa.table({"key": keys, "x": pa.array(readings, from_pandas=True)})
+    rows = strained.createDataFrame(table)
     found = exact_percentiles(rows, ["key"], "x", FRACTIONS, count="n").collect()
     assert {row.key: row.n for row in found} == {key: len(x) for key, x in groups.items()}
     for row in found:
@@ -37,8 +39,8 @@ def test_percentiles_equal_numpy(strained, precision):
 
 def test_numbering_and_first_rows_follow_code_points(strained):
     names = [f"{letter}{index}" for letter in "aZé" for index in range(40)]
-    rows = strained.createDataFrame([("hot", n) for n in names] + [("cold", "x")], "key STRING, name STRING")
-    expected = [("cold", 1, "x"), *(("hot", i, name) for i, name in enumerate(sorted(names), start=1))]
+    rows = strained.createDataFrame([("hot", n) for n in names] + [("cold", "x")], ["key", "name"])
+    expected = [("cold", 1, "x"), *(("hot", i + 1, name) for i, name in enumerate(sorted(names)))]
     assert values(number_rows(rows, ["key"], ["name"], "n"), "key", "n", "name") == expected
     assert values(first_rows(rows, ["key"], ["name"], 50, "n"), "key", "n", "name") == expected[:51]
 
@@ -50,9 +52,10 @@ def test_copies_are_thinned_before_the_shuffle(spark):
     assert values(kept, "id") == [998, 999]
 
 
-def test_a_small_lookup_is_broadcast(spark):
-    facts = lookup_table(spark.range(3).toDF("key"))
-    assert "BroadcastHashJoin" in executed_plan(spark.range(10**8, 10**8 + 9).toDF("key").join(facts, "key"))
+@pytest.mark.parametrize(("size", "join"), [(3, "BroadcastHashJoin"), (4, "SortMergeJoin")])
+def test_a_lookup_is_broadcast_only_up_to_the_limit(strained, size, join):
+    strained.conf.set("spark.driftwing.broadcastRows", "3")
+    assert join in executed_plan(strained.range(9).join(lookup_table(strained.range(size)), "id"))
 
 
 def test_a_large_lookup_splits_the_hot_key(strained):

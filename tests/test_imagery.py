@@ -59,7 +59,8 @@ def test_each_large_deployment_fills_three_sorted_folders(run, fleet, job):
     assert set(drawn.folder_name) == {
         f"train-0{n}-{name}" for name in sizes.index[sizes >= 600] for n in (1, 2, 3)
     }
-    assert {row["deployment"] for row in draw.report("too_few_images")} == {*sizes.index[sizes < 600]}
+    reported = {row["deployment"] for row in draw.report("too_few_images")}
+    assert reported == set(sizes.index[sizes < 600])
     assert drawn.file_path.is_unique and len(drawn.merge(candidates)) == len(drawn)
     for name, folder in drawn.sort_values("file_path").groupby("folder_name"):
         assert folder.position.tolist() == list(range(1, 201))

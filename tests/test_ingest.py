@@ -32,20 +32,22 @@ def test_merged_files_load_again_without_loss(spark, run, fleet):
     kept = merge.result.filter(pc.field("kept")).to_pandas()
     assert len(list(merge.folder.rglob("*.dat"))) == len(kept)
     assert loading.dba_rejected_input(spark, str(merge.folder)).isEmpty()
-    lines = loading.dba_parse_long(spark, str(merge.folder)).select("file_path", "row_no").distinct()
-    assert lines.count() == kept.flight_rows.sum() + kept.science_rows.sum()
-    assert_same_table(merge.table("reports/conversion_counts"), run_sql(sql.CONVERSION_AUDIT, fleet))
+    lines = loading.dba_parse_long(spark, str(merge.folder)).select("file_path", "row_no")
+    assert lines.distinct().count() == kept.flight_rows.sum() + kept.science_rows.sum()
+    counts = merge.table("reports/conversion_counts")
+    assert_same_table(counts, run_sql(sql.CONVERSION_AUDIT, fleet))
 
 
 def test_raw_folders_become_profiles_with_only_the_listed_sensors(spark, tmp_path):
     dive = [f"{1673308800 + 100 * step} {10 * step} 1" for step in range(6)]
     raw = {"a.sbd": sensor_text("m_present_time M_DEPTH m_pitch", *dive), "cut.sbd": "a: b"}
-    write_files(tmp_path / "raw/segment_files" / PLAIN / "data/binary/rt", raw)
+    write_files(tmp_path / "segment_files" / PLAIN / "data/binary/rt", raw)
     merged, staged = str(tmp_path / "merged"), str(tmp_path / "staged")
-    segments.segment_convert_merge(spark, str(tmp_path / "raw"), out_dir=merged, sensors=["m_Depth"])
+    segments.segment_convert_merge(spark, str(tmp_path), out_dir=merged, sensors=["m_Depth"])
     rows = loading.dba_stage_load(spark, merged, out_dir=staged)
     assert values(rows, "m_depth", "m_pitch") == [(10 * step, None) for step in range(6)]
-    assert values(profile_product(spark, staged), "profile_name") == [f"{PLAIN}_20230110T000410_rt"] * 6
+    names = values(profile_product(spark, staged), "profile_name")
+    assert names == [f"{PLAIN}_20230110T000410_rt"] * 6
 
 
 def test_staged_tables_carry_all_that_is_derived_per_file(spark, run, fleet):
@@ -76,7 +78,8 @@ def test_staged_tables_stay_until_overwriting_is_asked_for(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="Nothing is staged"):
         load(0, reload=True)
     assert [load(1), load(2), load(3, overwrite=True)] == [[1], [1], [3]]
-    assert values(loading.dba_stage_load(spark, "nowhere", out_dir=out, reload=True), "m_depth") == [3]
+    reloaded = loading.dba_stage_load(spark, "nowhere", out_dir=out, reload=True)
+    assert values(reloaded, "m_depth") == [3]
 
 
 def test_loading_an_empty_folder_fails_clearly(spark, tmp_path):

@@ -23,7 +23,14 @@ from driftwing.sinks.tables import read_partitions
 from driftwing.sources.tables import read_table
 from driftwing.workspace import qualified
 from tests.odd_rows import PLAIN, staged
-from tests.support import assert_same_table, run_sql, stated_jobs, values, write_tables
+from tests.support import (
+    assert_same_table,
+    executed_plan,
+    run_sql,
+    stated_jobs,
+    values,
+    write_tables,
+)
 
 BUSIEST = "unit0000-20210101"
 
@@ -59,21 +66,35 @@ def test_a_merged_table_equals_a_full_rebuild(spark, run):
     assert merged.exceptAll(rebuilt).isEmpty()
 
 
-def test_merging_again_changes_nothing_and_spares_other_series(strained, tmp_path):
+def test_a_merge_rewrites_only_the_months_it_reaches_and_can_be_repeated(spark, tmp_path):
     def table(name: str, *rows: dict):
         folder = write_tables(tmp_path / name, sensor_rows=list(rows))
-        return read_table(strained, folder, "sensor_rows")
+        return read_table(spark, folder, "sensor_rows")
+
+    def files() -> dict:
+        return {file.parent.name: file for file in tmp_path.glob("clean/**/*.parquet")}
 
-    path = str(tmp_path / "clean")
-    timely = (staged(0, m_depth=0), staged(50, 2), staged(0, deployment="other"))
-    cleaning.write_clean_table(table("timely", *timely), path)
-    untouched = set(tmp_path.glob("clean/deployment=other/**/*.parquet"))
-    late = table("late", staged(100, source_file="b.dat", m_depth=8))
+    path, day = str(tmp_path / "clean"), 86400
+    depths = {0: 0, 30: None, 40: 4, 60: None, 80: 8, 100: None, 120: 12}
+    timely = [staged(day * d, d, m_depth=depth) for d, depth in depths.items()]
+    cleaning.write_clean_table(cleaning.clean_series(table("timely", *timely)), path)
+    before = files()
+    late = table("late", staged(70 * day, source_file="b.dat", m_depth=1))
     changes = values(late_files.merge_late_rows(late, path), "imdepth", "change_kind")
-    assert changes == [(4, "reinterpolated"), (8, "inserted")]
+    assert changes == [(1, "inserted"), (2, "reinterpolated")]
+    spared = {month for month, file in files().items() if before[month] == file}
+    assert spared == {"month=2023-01", "month=2023-04", "month=2023-05"}
     assert late_files.merge_late_rows(late, path).isEmpty()
-    assert values(read_partitions(strained, path), "imdepth") == [None, 0, 4, 8]
-    assert set(tmp_path.glob("clean/deployment=other/**/*.parquet")) == untouched != set()
+    assert values(read_partitions(spark, path), "imdepth") == [0, 1, 2, 3, 4, 8, 10, 12]
+
+
+def test_a_stuck_clock_is_thinned_before_its_rows_are_shuffled(strained, tmp_path):
+    strained.conf.set("spark.driftwing.blockRows", "20")
+    rows = [staged(0, n, depth=n) for n in range(100)] + [staged(1, 100), staged(2, 101, depth=1)]
+    table = read_table(strained, write_tables(tmp_path, sensor_rows=rows), "sensor_rows")
+    series = cleaning.clean_series(table, ["idepth"])
+    assert "WindowGroupLimit" in executed_plan(series)
+    assert values(series, "row_no", "idepth") == [(99, 99), (100, 50), (101, 1)]
 
 
 def test_the_parts_of_a_trajectory_follow_each_other_in_time(strained, tmp_path):
@@ -89,7 +110,7 @@ def test_a_trajectory_rerun_replaces_only_what_it_covers(spark, tmp_path):
     def write(*rows: tuple):
         schema = "deployment STRING, data_mode STRING, source_file STRING, row_no INT, DEPTH FLOAT"
         dated = spark.createDataFrame(rows, schema).selectExpr("*", "localtimestamp() sample_time")
-        return trajectory.write_trajectory(cleaning.clean_rows(dated), store)
+        return trajectory.staged_to_trajectory(dated, store)
 
     store = ProductStore(spark, qualified(spark, tmp_path))
     write(("g", "rt", "a", 1, 1.0), ("g", "delayed", "a", 1, 2.0))
@@ -158,7 +179,8 @@ def test_the_depth_file_holds_the_returned_lines(run):
 
 def test_acoustics_name_missing_columns_and_warn_of_real_time_data(spark, tmp_path, caplog):
     store = ProductStore(spark, qualified(spark, tmp_path))
-    series = spark.sql("SELECT 'g' deployment, 'rt' data_mode, localtimestamp() sample_time, 1D idepth")
+    key = "'g' AS deployment, 'rt' AS data_mode, localtimestamp() AS sample_time"
+    series = spark.sql(f"SELECT {key}, 1D AS idepth")
     with pytest.raises(ValueError, match="impitch, imroll, ilatitude, ilongitude"):
         acoustics.write_acoustics(series, store)
     acoustics.write_acoustics(series, store, support=False)

@@ -75,7 +75,9 @@ def test_options_follow_the_job_parameters():
         "deployments": ["a", "b"],
         "imagery": False,
     }
-    assert parse("object_move_plan in --replacements a=b c=") == {"replacements": {"a": "b", "c": ""}}
+    assert parse("object_move_plan in --replacements a=b c=") == {
+        "replacements": {"a": "b", "c": ""}
+    }
     assert parse("section_grid_custom in --edges 0 2.5") == {"edges": [0, 2.5]}
 
 

@@ -116,8 +116,8 @@ def quenched_transect() -> pd.DataFrame:
         ratio = 6 + (hour + 4) // 24
         for depth in np.arange(0.5, 120, 2):
             particles = bloom * (5 + 25 / (1 + np.exp((depth - 55) / 10)))
-            dimming = 0.6 * sun * max(0, 1 - depth / 30)
-            counts = {"bb700_raw": 49 + particles, "flr_raw": 53 + ratio * particles * (1 - dimming)}
+            glow = ratio * particles * (1 - 0.6 * sun * max(0, 1 - depth / 30))
+            counts = {"bb700_raw": 49 + particles, "flr_raw": 53 + glow}
             place = {"idepth": depth, "lat": 0, "lon": 0}
             row = sample("g", hour, 3600 * hour + 10 * depth, **place, **counts)
             rows.append({**row, "truth": 0.0121 * ratio * particles})
@@ -132,8 +132,8 @@ def test_quenching_correction_recovers_the_known_truth(spark, tmp_path):
     line = quenched_transect()
     folder = write_tables(tmp_path, profile_samples=line.to_dict("records"))
     found = corrected("preceding")
-    error_before, error_after = ((found[n] - found.truth).abs().sum() for n in ("flr", "flr_corrected"))
-    assert error_after < 0.05 * error_before
+    errors = found[["flr", "flr_corrected"]].sub(found.truth, axis=0).abs().sum()
+    assert errors.flr_corrected < 0.05 * errors.flr
     # The following night has the higher ratio, so it must overshoot by exactly that step.
     layer = corrected("following").query("quenched and profile_id < 24")
     assert len(layer) > 0
@@ -152,8 +152,9 @@ def test_corrections_only_raise_the_daytime_layer_towards_the_night(run, job, be
     layer, rest = rows[rows.quenched], rows[~rows.quenched]
     assert layer.is_day.all() and (layer.idepth < layer.quenching_depth).all()
     assert (layer.flr_corrected >= layer[before]).all() and rest.flr_corrected.equals(rest[before])
-    surface = rows[rows.idepth < 10].groupby(["deployment", "is_day"])[[before, "flr_corrected"]].median()
-    night, day = (surface.loc[rows.deployment.mode()[0], is_day] for is_day in (False, True))
+    surface = rows[(rows.idepth < 10) & (rows.deployment == rows.deployment.mode()[0])]
+    typical = surface.groupby("is_day")[[before, "flr_corrected"]].median()
+    night, day = typical.loc[False], typical.loc[True]
     assert abs(day.flr_corrected - night[before]) < 0.3 * (night[before] - day[before])
 
 
@@ -178,8 +179,9 @@ def test_fitted_lines_are_optimal_and_saved(run, fleet, job):
     fit, pairs = run(job), close_pairs(fleet, sql.BOTTLE_MATCHUP_DEPTH, "depth_gap <= 5")
     assert sorted(fit.result["deployment"].to_pylist()) == sorted(pairs) != []
     for deployment, n_pairs, *line in fit.result.to_pandas().values:
-        assert n_pairs == len(pairs[deployment][0])
-        assert huber_loss(*pairs[deployment], *line) <= 1.0001 * least_huber_loss(*pairs[deployment])
+        x, y = pairs[deployment]
+        assert n_pairs == len(x)
+        assert huber_loss(x, y, *line) <= 1.0001 * least_huber_loss(x, y)
     assert_same_table(fit.table("calibrations"), fit.result)
     assert {"deployment": "steady", "n_pairs": 2} in fit.report("too_few_pairs")
 
@@ -204,7 +206,8 @@ def test_salinity_follows_one_optimal_line_per_deployment(run, fleet, job):
 def test_bottle_sheets_have_the_day_first(spark, tmp_path):
     days = {1: 0, 2: 264}
     rows = [sample("g", p, day * 86400, idepth=5, salinity=30 + p) for p, day in days.items()]
-    sheet = "bottle_id,deployment,cast_time,depth,density,sal\n1,g,10/01/2023 00:05,4,,31\n2,g,,4,,31"
+    header = "bottle_id,deployment,cast_time,depth,density,sal"
+    sheet = f"{header}\n1,g,10/01/2023 00:05,4,,31\n2,g,,4,,31"
     write_files(tmp_path, {"bottle_samples/cruise.csv": sheet})
     folder, out = write_tables(tmp_path, profile_samples=rows), tmp_path / "out"
     matches = calibration.bottle_matchup_depth(spark, folder, out_dir=str(out))

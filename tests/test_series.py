@@ -19,12 +19,12 @@ def record() -> pd.DataFrame:
     random = np.random.default_rng(7)
     frames = []
     for key, size in (("long", 400), ("short", 30), ("single", 1)):
-        seconds = np.cumsum(random.choice([0.25, 1, 3, 40, 5000], size, p=[0.3, 0.4, 0.2, 0.09, 0.01]))
+        steps = random.choice([0.25, 1, 3, 40, 5000], size, p=[0.3, 0.4, 0.2, 0.09, 0.01])
         a, b = random.normal(size=(2, size))
         a[random.random(size) < 0.4] = np.nan
         a[100:180] = np.nan
         b[random.random(size) < (0.95 if key == "long" else 1)] = np.nan
-        frames.append(pd.DataFrame({"key": key, "time": map(at, seconds), "a": a, "b": b}))
+        frames.append(pd.DataFrame({"key": key, "time": map(at, steps.cumsum()), "a": a, "b": b}))
     return pd.concat(frames).sort_values(["key", "time"], ignore_index=True)
 
 
@@ -107,7 +107,9 @@ def test_running_total_and_previous_cross_blocks(rows, record):
 
 @pytest.mark.parametrize("blocks", ["time", "range"])
 def test_moving_filters_and_their_chains_equal_pandas(rows, record, blocks):
-    rows, series = (rows, series_of(rows)) if blocks == "time" else by_range(rows, ["key"], ["time"])
+    series = series_of(rows)
+    if blocks == "range":
+        rows, series = by_range(rows, ["key"], ["time"])
     steps = {
         "mean": ("a", rolling.mean(5)),
         "std": ("a", rolling.deviation(5)),
@@ -141,7 +143,8 @@ def test_savitzky_golay_equals_a_polynomial_fit(rows, record):
 
 def test_a_pandas_udf_can_be_the_window_statistic(rows, record):
     spread = F.pandas_udf(lambda windows: windows.map(lambda w: np.ptp(w)), "DOUBLE")
-    found = in_order(rolling.rolling(rows, series_of(rows), {"x": ("a", rolling.custom(3, spread))}))
+    steps = {"x": ("a", rolling.custom(3, spread))}
+    found = in_order(rolling.rolling(rows, series_of(rows), steps))
     np.testing.assert_allclose(found.x, aligned(record, moving(record, record.a, 3).apply(np.ptp)))
 
 

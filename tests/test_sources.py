@@ -18,7 +18,7 @@ def test_loose_and_packed_files_are_read_together(spark, tmp_path):
     write_tables(folder, dba_files=[sensor_file("packed.dat", "old")])
     write_files(
         folder / "dba_files",
-        {"g 1-20230101/data/ascii/rt/50%.dat": "new", "g 1-20230101/notes.txt": "not a sensor file"},
+        {"g 1-20230101/data/ascii/rt/50%.dat": "new", "g 1-20230101/notes.txt": "something else"},
     )
     files = read_input(spark, str(folder), "dba_files")
     assert values(files, "file_text", "file_path", "deployment", "data_mode") == [

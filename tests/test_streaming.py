@@ -91,8 +91,9 @@ def test_each_first_arrival_is_appended_once(run):
 
 
 def test_rows_that_are_sent_again_are_not_written_again(spark, tmp_path):
+    sent = [staged(0), staged(9, 2)]
     for delivery in ("first", "again"):
-        folder = write_tables(tmp_path / "landing" / delivery, sensor_rows=[staged(0), staged(9, 2)])
+        folder = write_tables(tmp_path / "landing" / delivery, sensor_rows=sent)
         schema = read_table(spark, folder, "sensor_rows").schema
         arrivals = read_landing(spark, str(tmp_path / "landing"), schema)
         rows.start_clean_upsert(arrivals, str(tmp_path)).awaitTermination()
