@@ -20,7 +20,7 @@ from driftwing.sources.tables import read_table, table_path
 from driftwing.workspace import exists, qualified
 
 BOTTLE_SCHEMA = """bottle_id BIGINT, deployment STRING, cast_time STRING,
-    depth DOUBLE, density DOUBLE, sal DOUBLE"
+    depth DOUBLE, density DOUBLE, sal DOUBLE"""
 _FILE_SCHEMA = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
 
 

@@ -27,7 +27,8 @@ def spark(tmp_path_factory) -> SparkSession:
         "spark.driver.extraJavaOptions": JVM_OPTIONS,
         "spark.log.level": "FATAL",
     }
-    return build_session("local[*]", settings)
+    # Tasks get a second attempt, as they do on a cluster.
+    return build_session("local[*, 2]", settings)
 
 
 @pytest.fixture

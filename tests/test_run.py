@@ -1,9 +1,12 @@
 """The main run, and the command line."""
 
+from importlib import import_module
+
 import pyarrow.parquet as pq
 import pytest
 
 from driftwing import cli
+from driftwing.jobs import JOBS
 from driftwing.plans import run as main_run
 from driftwing.plans import sql
 from driftwing.plans.run import deployment_products_run
@@ -18,6 +21,20 @@ def test_result_equals_its_statement(run, fleet, job, statement):
     assert_same_table(run(job).result, run_sql(statement, fleet))
 
 
+def test_only_jobs_with_open_results_lack_a_statement():
+    def statements(job):
+        return import_module(f"{job.__module__.rpartition('.')[0]}.sql")
+
+    assert {name for name, job in JOBS.items() if not hasattr(statements(job), name.upper())} == {
+        "approx_outlier_bounds",
+        "image_random_folders",
+        "quenching_correction",
+        "fluorescence_processing",
+        "salinity_calibration_fit",
+        "salinity_calibrated",
+    }
+
+
 @pytest.fixture
 def small_fleet(tmp_path) -> str:
     return write_tables(

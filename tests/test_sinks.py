@@ -2,6 +2,8 @@
 
 from pathlib import Path
 
+from pyspark import TaskContext
+
 from driftwing.sinks.tables import is_complete, read_partitions, write_partitions
 from driftwing.sinks.text_files import TextFile, write_text_files, write_whole_files
 from driftwing.sinks.upserts import UpsertTable
@@ -22,6 +24,22 @@ def test_a_file_spread_over_tasks_comes_out_whole_and_in_order(strained, tmp_pat
     assert values(written.where("kind = 0"), "name", "n_lines") == [("cold", 100), ("hot", 900)]
 
 
+def test_a_task_that_dies_half_way_is_repeated_without_harm(strained, tmp_path):
+    def die_once(batches):
+        for index, batch in enumerate(batches):
+            if index == 3 and TaskContext.get().attemptNumber() == 0:
+                raise ConnectionError("The executor is lost, as far as this test goes")
+            yield batch
+
+    strained.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "2")
+    texts = strained.range(0, 10, 1, 1).selectExpr("id", "string(id) AS file_text")
+    fragile = texts.mapInArrow(die_once, texts.schema)
+    write_whole_files(fragile, qualified(strained, tmp_path), "{id}")
+    assert {file.name: file.read_text() for file in tmp_path.glob("[!.]*")} == {
+        str(n): str(n) for n in range(10)
+    }
+
+
 def test_names_from_the_data_neither_leave_their_folder_nor_hide(spark, tmp_path):
     files = spark.sql("SELECT '..' AS folder, '../up' AS name, 'text' AS file_text")
     write_whole_files(files, qualified(spark, tmp_path / "out"), "{folder}/{name}")
