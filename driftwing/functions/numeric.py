@@ -43,6 +43,15 @@ def floor_to(value: str, step: float) -> str:
     return f"({number(step)} * floor(({value}) / {number(step)}))"
 
 
+def extremes(**columns: str) -> dict[str, str]:
+    """The DOUBLE aggregates `{name}_min` and `{name}_max` of each named column."""
+    return {
+        f"{name}_{end}": f"double({end}({column}))"
+        for name, column in columns.items()
+        for end in ("min", "max")
+    }
+
+
 def scale_and_offset(counts: str, dark: float, scale: float) -> str:
     """A sensor's factory calibration: counts less the dark count, times the scale factor."""
     return f"((double({counts}) - {number(dark)}) * {number(scale)})"

@@ -4,22 +4,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from driftwing.session import setting
-from driftwing.workspace import new_path, read_back, stored_bytes, write_counted
+from driftwing.workspace import Stored, store, stored_bytes
 
 
-def lookup_table(facts: DataFrame) -> DataFrame:
-    """Store `facts`, measure them, and mark them for broadcast only if they are small.
+def for_join(facts: Stored) -> DataFrame:
+    """A stored table, marked for broadcast only if it has been measured to be small.
 
-    Such tables grow with the fleet, so their size is never assumed. Within
-    `spark.driftwing.broadcastRows` and `broadcastBytes`, the samples are not shuffled at all.
-    Beyond that the join shuffles both sides, and adaptive execution splits a hot key over many
-    tasks. It can do that only for a plain table, not for the end of an aggregation, which is
-    the second reason for storing the facts.
+    Within `spark.driftwing.broadcastRows` and `broadcastBytes`, the other side is not shuffled at
+    all. Beyond that the join shuffles both sides, and adaptive execution splits a hot key over
+    many tasks. It can do that for a plain table, but not for the end of an aggregation.
     """
-    spark = facts.sparkSession
-    path = new_path(spark, "lookup")
-    few = write_counted(facts, path) <= setting(spark, "broadcastRows")
-    stored = read_back(facts, path)
-    if few and stored_bytes(spark, path) <= setting(spark, "broadcastBytes"):
-        return F.broadcast(stored)
-    return stored.hint("merge")
+    spark = facts.rows.sparkSession
+    few = facts.n_rows <= setting(spark, "broadcastRows")
+    if few and stored_bytes(spark, facts.path) <= setting(spark, "broadcastBytes"):
+        return F.broadcast(facts.rows)
+    return facts.rows.hint("merge")
+
+
+def lookup_table(facts: DataFrame) -> DataFrame:
+    """Compute and store `facts` `for_join`. They grow with the fleet, so no size is assumed."""
+    return for_join(store(facts))

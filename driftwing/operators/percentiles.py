@@ -2,8 +2,8 @@
 
 Spark's `percentile` gathers every distinct value of a group in one task's memory. Here values
 are counted in narrow cells instead. The running count over a group's cells tells which of them
-hold the wanted ranks, and only those are opened. Cells follow the floating-point scale, so the
-number format itself bounds the cells of a group and the distinct values of a cell.
+hold the wanted ranks, and only those are opened. One that is still crowded is first divided into
+finer cells, so no task ever sorts more than a bounded number of values.
 """
 
 from collections.abc import Mapping, Sequence
@@ -13,16 +13,47 @@ from pyspark.sql import DataFrame
 from driftwing.functions.numeric import number
 from driftwing.functions.text import quote
 from driftwing.operators.columns import derive, project, stack, summarise
+from driftwing.operators.lookup import for_join
+from driftwing.session import setting
+from driftwing.workspace import store
 
-# 128 cells for each doubling of the size: under 75,000 cells span all FLOAT values, with
-# under 100,000 of them in a cell. The offset lifts the least DOUBLE's logarithm above zero.
-_CELL = "bigint(signum(_value)) * floor((log2(abs(_value)) + 1100) * 128)"
+# The first cells need no look at the data: there are 32 for each doubling of the size, so that
+# under 140,000 span all numbers. The offset lifts the least number's logarithm above zero.
+_FIRST_CELL = "coalesce(bigint(signum(_value)) * floor((log2(abs(_value)) + 1100) * 32), 0)"
+_FINER_CELL = "coalesce(width_bucket(_value, _from, _to, 10000), 0)"
 
 
 def _holds(rank: str) -> str:
     return f"({rank} >= _below AND {rank} < _below + _count)"
 
 
+def _ranked_cells(values: DataFrame, parent: Sequence[str], cell: str) -> DataFrame:
+    """The cells of one level: each one's range and count, the count below it, and the total."""
+    siblings = f"PARTITION BY {', '.join(parent)}"
+    lower = f"sum(_count) OVER ({siblings} ORDER BY {cell} ROWS UNBOUNDED PRECEDING) - _count"
+    extent = {"_count": "count(1)", "_from": "min(_value)", "_to": "max(_value)"}
+    if "_total" in values.columns:
+        cells = summarise(values, [*parent, cell, "_below", "_total"], **extent)
+        return derive(cells, _below=f"_below + {lower}")
+    cells = summarise(values, [*parent, cell], **extent)
+    return derive(cells, _below=lower, _total=f"sum(_count) OVER ({siblings})")
+
+
+def _values_at_ranks(values: DataFrame, keys: Sequence[str], ranks: Sequence[str]) -> DataFrame:
+    """`_ranked_cells` for the single values that stand at the given ranks."""
+    wanted = " OR ".join(map(_holds, ranks))
+    crowded = f"_count > {setting(values.sparkSession, 'blockRows')} AND _from < _to"
+    path, rule = list(keys), _FIRST_CELL
+    while rule:
+        cell = f"_cell_{len(path)}"
+        placed = derive(values, **{cell: rule})
+        cells = store(_ranked_cells(placed, path, cell).where(wanted), flag=crowded)
+        path.append(cell)
+        values = placed.select(*path, "_value").join(for_join(cells), path)
+        rule = _FINER_CELL if cells.n_flagged else None
+    return _ranked_cells(values, path, "_value").where(wanted)
+
+
 def exact_percentiles(
     rows: DataFrame,
     keys: Sequence[str],
@@ -33,48 +64,20 @@ def exact_percentiles(
     """One row per group that has a non-null `value`, with a column for each named fraction.
 
     A fraction p lies at position p * (n - 1) among the n sorted values, linearly between its
-    two neighbours. Values must be finite and keys non-null. For any type but FLOAT there is one
-    more level of cells: the FLOAT nearest to the value. `count` names an optional column for n.
+    two neighbours. `count` names an optional column for n. Values must be finite and keys
+    non-null. The rows are read at least twice, so store them first if they are costly.
     """
     if not all(0 <= fraction <= 1 for fraction in fractions.values()):
         raise ValueError("Percentile fractions must lie between 0 and 1")
-    # With nulls ruled out here, the joins below add no filters of their own, so every level has
-    # the same input and Spark computes and shuffles it once.
-    keyed = rows.where(" AND ".join(f"{key} IS NOT NULL" for key in keys))
-    values = project(keyed, *keys, _value=value)
-    levels = {"_cell": f"coalesce({_CELL}, 0)"}
-    if dict(values.dtypes)["_value"] != "float":
-        levels["_float"] = "coalesce(float(_value), 0F)"
-    counts = summarise(values, [*keys, "_value"], _count="count(_value)").where("_count > 0")
-    candidates = derive(counts, **levels)
-
-    positions = {name: f"({number(p)} * (_total - 1))" for name, p in fractions.items()}
-    ranks = [f"{side}({position})" for position in positions.values() for side in ("floor", "ceil")]
-    parent = list(keys)
-    for level in (*levels, "_value"):
-        cells = _ranked_cells(candidates, parent, level).where(" OR ".join(map(_holds, ranks)))
-        parent.append(level)
-        candidates = candidates.drop("_below", "_total").join(cells.drop("_count"), parent)
-
-    results = {count: "max(_total)"} if count else {}
-    for name, position in positions.items():
-        low, high = (
-            f"max(if({_holds(f'{side}({position})')}, double(_value), NULL))"
-            for side in ("floor", "ceil")
-        )
+    results, ranks = {count: "max(_total)"} if count else {}, []
+    for name, fraction in fractions.items():
+        position = f"({number(fraction)} * (_total - 1))"
+        sides = [f"floor({position})", f"ceil({position})"]
+        low, high = (f"max(if({_holds(rank)}, _value, NULL))" for rank in sides)
         results[name] = f"{low} + ({high} - {low}) * max({position} % 1)"
-    return summarise(cells, keys, **results)
-
-
-def _ranked_cells(candidates: DataFrame, parent: Sequence[str], level: str) -> DataFrame:
-    """The cells of one level, each with its count, the count below it and its group's total."""
-    siblings = f"PARTITION BY {', '.join(parent)}"
-    lower = f"sum(_count) OVER ({siblings} ORDER BY {level} ROWS UNBOUNDED PRECEDING) - _count"
-    if "_total" in candidates.columns:
-        cells = summarise(candidates, [*parent, level, "_below", "_total"], _count="sum(_count)")
-        return derive(cells, _below=f"_below + {lower}")
-    cells = summarise(candidates, [*parent, level], _count="sum(_count)")
-    return derive(cells, _below=lower, _total=f"sum(_count) OVER ({siblings})")
+        ranks += sides
+    values = project(rows, *keys, _value=f"double({value})").where("_value IS NOT NULL")
+    return summarise(_values_at_ranks(values, keys, ranks), keys, **results)
 
 
 def column_percentiles(

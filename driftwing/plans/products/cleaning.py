@@ -39,6 +39,11 @@ def along_time(rows: DataFrame) -> Series:
     return by_time(rows, SERIES_KEYS, "sample_time")
 
 
+def last_per_time(rows: DataFrame) -> Series:
+    """`along_time` for rows that may still repeat a time: only the one that takes precedence."""
+    return replace(along_time(rows), ties=PRECEDENCE, last_only=True)
+
+
 def dated_rows(staged: DataFrame) -> DataFrame:
     """Staged rows with a real time, lower-case column names, and null for non-finite values.
 
@@ -80,8 +85,7 @@ def clean_series(
     }
     if not targets:
         return clean_rows(staged).repartitionByRange(*ROW_KEY) if in_order else clean_rows(staged)
-    series = replace(along_time(rows), ties=PRECEDENCE, last_only=True)
-    return list_other_sensors(interpolate(rows, series, targets, in_order=in_order))
+    return list_other_sensors(interpolate(rows, last_per_time(rows), targets, in_order=in_order))
 
 
 def read_clean(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -37,7 +37,7 @@ def named_spans(spans: DataFrame) -> DataFrame:
 
 def write_profiles(
     series: DataFrame, spans: DataFrame, store: ProductStore, footprint: DataFrame | None = None
-) -> DataFrame:
+) -> None:
     """Write `{deployment}-{data_mode}-profiles`, and report the names that spans share.
 
     Rows are sorted by name, so Parquet statistics find one profile without a file of its own. A
@@ -47,12 +47,11 @@ def write_profiles(
     rows = gathered(common_variables(cut, "profile_name", "profile_direction"), *SERIES_KEYS)
     names = summarise(_with_names(spans), [*SERIES_KEYS, "profile_name"], n_spans="count(1)")
     shared = names.where("n_spans > 1")
-    profiles, _ = run_together(
+    run_together(
         store.spark,
         lambda: store.write(rows, "profiles", ["profile_name", "time"]),
         lambda: write_report(shared, store.root, "shared_profile_names", warn=True),
     )
-    return profiles
 
 
 def read_profile(store: ProductStore, profile_name: str) -> DataFrame:
@@ -85,7 +84,8 @@ def profile_product(spark: SparkSession, data_dir: str, *, out_dir: str | None =
     staged, spans = (read_table(spark, data_dir, name) for name in ("sensor_rows", "profile_spans"))
     series = clean_series(staged, COMMON_INTERPOLATED)
     store = ProductStore(spark, output_root(spark, out_dir))
-    profiles = write_profiles(series, spans, store, footprint=staged)
+    write_profiles(series, spans, store, footprint=staged)
+    profiles = store.table("profiles")
     identity = (*SERIES_KEYS, "profile_name", "time AS sample_time", "profile_direction")
     return project(profiles, *identity, "idepth", "lat", "lon", "temperature", "salinity")
 

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from driftwing.functions.numeric import number
+from driftwing.functions.numeric import extremes, number
 from driftwing.functions.text import is_in, quote
 from driftwing.functions.times import micros, seconds_between
 from driftwing.operators.columns import derive, present, project, stack, summarise
@@ -10,11 +10,11 @@ from driftwing.operators.interpolate import interpolate
 from driftwing.operators.percentiles import exact_percentiles
 from driftwing.operators.series import by_time, with_previous
 from driftwing.plans.fleet.catalog import one_per_sensor
-from driftwing.plans.products.cleaning import ROW_KEY, along_time, read_clean
+from driftwing.plans.products.cleaning import ROW_KEY, dated_rows, last_per_time, read_clean
 from driftwing.sensors import DATA_MODES, SENSOR_COLUMNS, SERIES_KEYS
 from driftwing.sinks.tables import write_table
 from driftwing.sources.tables import read_table
-from driftwing.workspace import held, materialize, output_root
+from driftwing.workspace import materialize, output_root
 
 # A sketch of this accuracy misses a rank by at most one part in that many.
 SKETCH_ACCURACY = 5000
@@ -41,25 +41,22 @@ COVERAGE_ATTRIBUTES = {
 }
 
 
-def measure_coverage(clean: DataFrame) -> DataFrame:
-    """Per deployment and mode, the extent in space and time and the median time between rows."""
-    extents = {
-        f"{name}_{end}": f"double({end}({column}))"
-        for name, column in (("lat", "latitude"), ("lon", "longitude"), ("vertical", "depth"))
-        for end in ("min", "max")
-    }
+def measure_coverage(staged: DataFrame) -> DataFrame:
+    """Per deployment and mode, the clean rows' extent in space and time, and their median gap."""
+    rows, now = dated_rows(staged), micros("sample_time")
+    stepped = with_previous(rows, last_per_time(rows), now, "previous")
+    place = {"lat": "latitude", "lon": "longitude", "vertical": "depth"}
+    gap = f"({now} - previous) / 1e6"
+    clean = materialize(project(stepped, *ROW_KEY, *place.values(), gap=gap))
     coverage = summarise(
         clean,
         SERIES_KEYS,
-        **extents,
+        **extremes(**place),
         coverage_start="min(sample_time)",
         coverage_end="max(sample_time)",
         duration_seconds=seconds_between("min(sample_time)", "max(sample_time)"),
     )
-    now = micros("sample_time")
-    steps = with_previous(clean.select(*ROW_KEY), along_time(clean), now, "previous")
-    gap = f"({now} - previous) / 1e6"
-    medians = exact_percentiles(steps, SERIES_KEYS, gap, {"resolution_seconds": 0.5})
+    medians = exact_percentiles(clean, SERIES_KEYS, "gap", {"resolution_seconds": 0.5})
     return coverage.join(medians, list(SERIES_KEYS), "left")
 
 
@@ -129,11 +126,9 @@ def coverage_attributes(
     spark: SparkSession, data_dir: str, *, out_dir: str | None = None
 ) -> DataFrame:
     """Measure where and when each product has data, and write its `attributes` filled with that."""
-    clean = read_clean(spark, data_dir).select(*ROW_KEY, "latitude", "longitude", "depth")
+    measured = measure_coverage(read_table(spark, data_dir, "sensor_rows"))
     given = read_table(spark, data_dir, "deployments").select("deployment", "global_attributes")
-    with held(clean) as rows:
-        measured = measure_coverage(rows)
-        coverage = materialize(measured.join(given, "deployment", "left"))
+    coverage = materialize(measured.join(given, "deployment", "left"))
     write_table(fill_attributes(coverage), f"{output_root(spark, out_dir)}/attributes")
     title = "if(trim(global_attributes['title']) != '', global_attributes['title'], NULL) AS title"
     return project(coverage, *SERIES_KEYS, title, *measured.columns[len(SERIES_KEYS) :])

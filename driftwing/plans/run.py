@@ -1,7 +1,7 @@
 """The main run: validate deployments, clean their staged rows once, and write their products."""
 
-from collections.abc import Callable, Sequence
-from functools import partial
+from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -22,13 +22,19 @@ from driftwing.sinks.products import ProductStore
 from driftwing.sinks.tables import write_table
 from driftwing.sources.folders import read_input
 from driftwing.sources.tables import read_table
-from driftwing.workspace import held, output_root
+from driftwing.workspace import materialize, output_root, scratch_scope
 
 COUNTS = ("trajectory_rows", "n_profiles", "profile_rows", "depth_lines", "image_rows")
 
+# The counts that are taken from each Parquet product as it is stored.
+_STORED_COUNTS = {
+    "trajectory": {"trajectory_rows": "count(1)"},
+    "profiles": {"n_profiles": "count(DISTINCT profile_name)", "profile_rows": "count(1)"},
+}
+
 
 def admit_series(staged: DataFrame, deployments: DataFrame) -> DataFrame:
-    """Each deployment and mode in `staged`, with the reason for refusing it as `status` if any."""
+    """Each deployment and mode in `staged`, with `done` or the reason for refusal as `status`."""
     configured = validate_deployments(deployments)
     return project(
         staged.select(*SERIES_KEYS).distinct().join(configured, "deployment", "left"),
@@ -42,6 +48,51 @@ def admit_series(staged: DataFrame, deployments: DataFrame) -> DataFrame:
     )
 
 
+def _admitted(rows: DataFrame, store: ProductStore) -> DataFrame:
+    return rows.join(store.homes, list(SERIES_KEYS), "left_semi")
+
+
+@dataclass(frozen=True)
+class _Products:
+    """The product steps on one stored clean series. Those that write text return their counts."""
+
+    store: ProductStore
+    data_dir: str
+    series: DataFrame
+    image_mode: str
+
+    def trajectory(self) -> None:
+        write_trajectory(self.series.repartitionByRange(*ROW_KEY), self.store)
+
+    def full_trajectory(self) -> None:
+        sensor_defs = read_table(self.store.spark, self.data_dir, "sensor_defs")
+        write_full_trajectory(self.series, sensor_defs, self.store)
+
+    def profiles(self) -> None:
+        spans = read_table(self.store.spark, self.data_dir, "profile_spans")
+        write_profiles(self.series, _admitted(spans, self.store), self.store)
+
+    def acoustics(self) -> DataFrame:
+        written = write_acoustics(self.series, self.store)
+        return project(written, *SERIES_KEYS, depth_lines=f"n_lines + {DEPTH_HEADER_LINES}")
+
+    def imagery(self) -> DataFrame:
+        images = list_images(read_input(self.store.spark, self.data_dir, "image_files"))
+        images = _admitted(derive(images, data_mode=quote(self.image_mode)), self.store)
+        written = write_image_metadata(images, self.series, self.store, self.image_mode)
+        return summarise(written, SERIES_KEYS, image_rows="count(1)")
+
+    def write(self, names: Sequence[str]) -> list[DataFrame]:
+        """Run the named steps side by side, and return tables of what they wrote."""
+        returned = run_together(self.store.spark, *(getattr(self, name) for name in names))
+        stored = (
+            summarise(self.store.table(name), SERIES_KEYS, **counts)
+            for name, counts in _STORED_COUNTS.items()
+            if name in names
+        )
+        return [*(tally for tally in returned if tally is not None), *stored]
+
+
 def _summary(verdicts: DataFrame, tallies: Sequence[DataFrame]) -> DataFrame:
     """The verdicts with all counts: zero where nothing was written, null where refused."""
     rows = project(verdicts, *SERIES_KEYS, "status", "folder", **dict.fromkeys(COUNTS, "0L"))
@@ -49,7 +100,7 @@ def _summary(verdicts: DataFrame, tallies: Sequence[DataFrame]) -> DataFrame:
         rows = rows.unionByName(tally, allowMissingColumns=True)
     totals = {"folder": "max(folder)", **{name: f"sum({name})" for name in COUNTS}}
     if_done = {name: f"if(max(status) = 'done', {total}, NULL)" for name, total in totals.items()}
-    return summarise(rows, SERIES_KEYS, status="max(status)", **if_done)
+    return summarise(rows, SERIES_KEYS, status="max(status)", **if_done).where("status IS NOT NULL")
 
 
 def deployment_products_run(
@@ -74,50 +125,23 @@ def deployment_products_run(
     """
     if data_mode not in (None, *DATA_MODES):
         raise ValueError(f"The mode must be one of {', '.join(DATA_MODES)}, not {data_mode!r}")
-    staged = read_table(spark, data_dir, "sensor_rows")
+    switches = {
+        "trajectory": trajectory,
+        "full_trajectory": full_trajectory,
+        "profiles": profiles,
+        "acoustics": acoustics,
+        "imagery": imagery,
+    }
+    root, staged = output_root(spark, out_dir), read_table(spark, data_dir, "sensor_rows")
     if deployments is not None:
         staged = staged.where(is_in("deployment", deployments))
     if data_mode is not None:
         staged = staged.where(f"data_mode = {quote(data_mode)}")
-    verdicts = lookup_table(admit_series(staged, read_table(spark, data_dir, "deployments")))
-    admitted = verdicts.where("status = 'done'").select(*SERIES_KEYS, "project", "season")
-    store = ProductStore(spark, output_root(spark, out_dir), homes=admitted)
-
-    def of_admitted(rows: DataFrame) -> DataFrame:
-        return rows.join(admitted, list(SERIES_KEYS), "left_semi")
-
-    def make_trajectory(series: DataFrame) -> DataFrame:
-        written = write_trajectory(series.repartitionByRange(*ROW_KEY), store)
-        return summarise(written, SERIES_KEYS, trajectory_rows="count(1)")
-
-    def make_full_trajectory(series: DataFrame) -> None:
-        write_full_trajectory(series, read_table(spark, data_dir, "sensor_defs"), store)
-
-    def make_profiles(series: DataFrame) -> DataFrame:
-        spans = of_admitted(read_table(spark, data_dir, "profile_spans"))
-        counts = {"n_profiles": "count(DISTINCT profile_name)", "profile_rows": "count(1)"}
-        return summarise(write_profiles(series, spans, store), SERIES_KEYS, **counts)
-
-    def make_acoustics(series: DataFrame) -> DataFrame:
-        written = write_acoustics(series, store)
-        return project(written, *SERIES_KEYS, depth_lines=f"n_lines + {DEPTH_HEADER_LINES}")
-
-    def make_imagery(series: DataFrame) -> DataFrame:
-        mode = data_mode or "delayed"
-        images = list_images(read_input(spark, data_dir, "image_files"))
-        images = of_admitted(derive(images, data_mode=quote(mode)))
-        written = write_image_metadata(images, series, store, mode)
-        return summarise(written, SERIES_KEYS, image_rows="count(1)")
-
-    switches: dict[Callable[[DataFrame], DataFrame | None], bool] = {
-        make_trajectory: trajectory,
-        make_full_trajectory: full_trajectory,
-        make_profiles: profiles,
-        make_acoustics: acoustics,
-        make_imagery: imagery,
-    }
-    with held(clean_series(of_admitted(staged), in_order=True)) as series:
-        chosen = [partial(make, series) for make, wanted in switches.items() if wanted]
-        tallies = run_together(spark, *chosen)
-    summary = _summary(verdicts, [tally for tally in tallies if tally is not None])
-    return write_table(summary, f"{store.root}/run_summary")
+    with scratch_scope(spark):
+        verdicts = lookup_table(admit_series(staged, read_table(spark, data_dir, "deployments")))
+        homes = verdicts.where("status = 'done'").select(*SERIES_KEYS, "project", "season")
+        store = ProductStore(spark, root, homes)
+        series = materialize(clean_series(_admitted(staged, store), in_order=True))
+        products = _Products(store, data_dir, series, image_mode=data_mode or "delayed")
+        tallies = products.write([name for name, wanted in switches.items() if wanted])
+        return write_table(_summary(verdicts, tallies), f"{root}/run_summary")

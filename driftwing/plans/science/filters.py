@@ -5,7 +5,7 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from driftwing.operators import rolling
-from driftwing.operators.columns import derive, stack, summarise
+from driftwing.operators.columns import project, stack, summarise
 from driftwing.plans.science.samples import PROFILE_KEY, along_track, per_sample, read_samples
 
 
@@ -17,6 +17,22 @@ def apply_filters(
     return rolling.rolling(samples, along_track(samples), steps)
 
 
+def baseline_steps(
+    column: str, baseline: str, size: int, method: str
+) -> dict[str, tuple[str, rolling.Filter]]:
+    """The `rolling` steps that take the spikes out of `column`, ending in `baseline`.
+
+    The `median` method suits noise in both directions. `minmax`, a moving minimum followed by a
+    moving maximum (Briggs et al. 2011), suits optics, where particles only ever add signal.
+    """
+    if method == "median":
+        return {baseline: (column, rolling.median(size))}
+    if method == "minmax":
+        floor = f"_floor_{column}"
+        return {floor: (column, rolling.minimum(size)), baseline: (floor, rolling.maximum(size))}
+    raise ValueError(f"The despiking method must be 'median' or 'minmax', not {method!r}")
+
+
 def despike(
     samples: DataFrame,
     column: str,
@@ -25,22 +41,10 @@ def despike(
     baseline: str = "baseline",
     spikes: str = "spike",
 ) -> DataFrame:
-    """Split `column` into the new columns `baseline` and `spikes`, which add up to it.
-
-    The `median` method suits noise in both directions. `minmax`, a moving minimum followed by a
-    moving maximum (Briggs et al. 2011), suits optics, where particles only ever add signal.
-    """
-    if method == "median":
-        steps = {baseline: (column, rolling.median(size))}
-    elif method == "minmax":
-        steps = {
-            "_floor": (column, rolling.minimum(size)),
-            baseline: ("_floor", rolling.maximum(size)),
-        }
-    else:
-        raise ValueError(f"The despiking method must be 'median' or 'minmax', not {method!r}")
+    """Split `column` by `baseline_steps` into the new columns `baseline` and `spikes`."""
+    steps = baseline_steps(column, baseline, size, method)
     smoothed = rolling.rolling(samples, along_track(samples), steps)
-    return derive(smoothed, **{spikes: f"{column} - {baseline}"}).drop("_floor")
+    return project(smoothed, *samples.columns, baseline, **{spikes: f"{column} - {baseline}"})
 
 
 def despike_median(

@@ -32,13 +32,10 @@ def bin_sizes(samples: DataFrame) -> DataFrame:
     """Per deployment and 50 m band, the median depth step between samples and a bin to match."""
     depths = project(samples.where("idepth IS NOT NULL"), *SAMPLE_KEY, z="double(idepth)")
     stepped = with_previous(depths, by_time(depths, PROFILE_KEY, "sample_time"), "z", "previous")
-    medians = exact_percentiles(
-        derive(stepped.where("z >= 0"), band_top=floor_to("z", BAND_METRES)),
-        ["deployment", "band_top"],
-        "abs(z - previous)",
-        {"median_step": 0.5},
-        count="n_steps",
-    )
+    band = ["deployment", "band_top"]
+    banded = derive(stepped.where("z >= 0"), band_top=floor_to("z", BAND_METRES))
+    steps = materialize(project(banded, *band, step="abs(z - previous)"))
+    medians = exact_percentiles(steps, band, "step", {"median_step": 0.5}, count="n_steps")
     finest = number(FINEST_BIN_METRES)
     return derive(medians, bin_size=f"{finest} * greatest(ceil(median_step / {finest}), 1)")
 

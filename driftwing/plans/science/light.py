@@ -31,7 +31,7 @@ def remove_dark_light(samples: DataFrame, sensor: LightSensor = LIGHT_SENSOR) ->
     """Add `par_scaled`, the deployment's `dark` count, and `par_dark`, their difference.
 
     The dark count is the median of the late-night readings, less their brightest tenth. Scaling
-    is linear, so the percentiles are taken on the raw volts, which repeat and count faster.
+    is linear, so the percentiles are taken on the raw volts.
     """
 
     def scaled(volts: str) -> str:

@@ -11,6 +11,7 @@ from driftwing.operators import rolling
 from driftwing.operators.columns import derive, derive_once, project, summarise
 from driftwing.operators.lookup import lookup_table
 from driftwing.operators.series import by_range
+from driftwing.plans.science.filters import baseline_steps
 from driftwing.plans.science.outliers import mask_by_quartiles, mask_horizontal_outliers
 from driftwing.plans.science.samples import PROFILE_KEY, along_track, per_sample, read_samples
 
@@ -22,6 +23,7 @@ class PhysicsCleaning:
     iqr_multiplier: float
     depth_threshold: float
     spike_window: int = 5
+    spike_method: str = "median"
     smoothing_window: int = 11
     smoothing_degree: int = 2
 
@@ -51,7 +53,7 @@ def clean_physics(
     steps = {}
     for name, how in columns.items():
         smoothing = rolling.savitzky_golay(how.smoothing_window, how.smoothing_degree)
-        steps[f"_despiked_{name}"] = (name, rolling.median(how.spike_window))
+        steps |= baseline_steps(name, f"_despiked_{name}", how.spike_window, how.spike_method)
         steps[f"_smoothed_{name}"] = (f"_despiked_{name}", smoothing)
     smoothed = rolling.rolling(masked, along_track(masked), steps)
     return derive(smoothed, **{name: f"_smoothed_{name}" for name in columns}).drop(*steps)

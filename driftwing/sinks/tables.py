@@ -10,12 +10,10 @@ from pyspark.sql.types import StructType
 from driftwing.functions.text import identifier
 from driftwing.operators.columns import project
 from driftwing.session import prepare
-from driftwing.workspace import exists, make_folder, read_back, read_note, write_counted, write_note
+from driftwing.workspace import exists, read_back, read_note, store, write_note
 
 log = logging.getLogger(__name__)
 
-_DESCRIPTION = "_table.json"
-
 
 def write_table(rows: DataFrame, path: str) -> DataFrame:
     """Store `rows` as the table at `path`, in place of its earlier version."""
@@ -26,7 +24,7 @@ def write_table(rows: DataFrame, path: str) -> DataFrame:
 def write_report(rows: DataFrame, root: str, name: str, warn: bool = False) -> int:
     """Store `rows` under `{root}/reports/{name}`; with `warn`, any row makes for a warning."""
     path = f"{root}/reports/{name}"
-    count = write_counted(rows, path, "overwrite")
+    count = store(rows, path=path).n_rows
     level = logging.WARNING if warn and count else logging.INFO
     log.log(level, "%s: %d, listed in %s", name.replace("_", " ").capitalize(), count, path)
     return count
@@ -42,13 +40,13 @@ def write_partitions(
     path: str,
     folders: Sequence[str],
     order: Sequence[str] = (),
-    described: bool = True,
+    name: str = "table",
 ) -> None:
     """Replace those partitions of the table at `path` that `rows` cover, and keep the others.
 
     Each file is sorted by `order`. Rows stay in the tasks they are in, so bring them there with
-    `gathered`, or by range if the files of a folder should follow each other in order too. A
-    `described` table gets a note of its schema last, which also marks the write as finished.
+    `gathered`, or by range if the files of a folder should follow each other in order too. The
+    schema is noted last, under the table's `name`, which also marks the write as finished.
     """
     (
         rows.sortWithinPartitions(*folders, *order)
@@ -57,37 +55,30 @@ def write_partitions(
         .partitionBy(*folders)
         .parquet(path)
     )
-    if described:
-        note = {"schema": rows.schema.jsonValue(), "folders": list(folders)}
-        write_note(rows.sparkSession, f"{path}/{_DESCRIPTION}", json.dumps(note))
+    note = {"schema": rows.schema.jsonValue(), "folders": list(folders)}
+    write_note(rows.sparkSession, f"{path}/_{name}.json", json.dumps(note))
 
 
-def is_complete(spark: SparkSession, path: str) -> bool:
-    """Whether `write_partitions` has finished a described table at `path`."""
-    return exists(spark, f"{path}/{_DESCRIPTION}")
+def is_complete(spark: SparkSession, path: str, name: str = "table") -> bool:
+    """Whether `write_partitions` has finished the table at `path`."""
+    return exists(spark, f"{path}/_{name}.json")
 
 
-def _read(spark: SparkSession, path: str, folders: Sequence[str], schema: StructType) -> DataFrame:
+def read_partitions(spark: SparkSession, path: str, name: str = "table") -> DataFrame:
+    """A table with the very columns that `write_partitions` was given, even if it has no rows."""
+    note = json.loads(read_note(spark, f"{path}/_{name}.json"))
+    schema = StructType.fromJson(note["schema"])
+    # Spark reads the folder of an empty name back as null.
     columns = (
-        f"coalesce({name}, '') AS {name}" if name in folders else identifier(name)
-        for name in schema.names
+        f"coalesce({column}, '') AS {column}" if column in note["folders"] else identifier(column)
+        for column in schema.names
     )
     return project(prepare(spark).read.schema(schema).parquet(path), *columns)
 
 
-def read_partitions(spark: SparkSession, path: str) -> DataFrame:
-    """A described table with the very columns it was written with, even if it has no rows."""
-    note = json.loads(read_note(spark, f"{path}/{_DESCRIPTION}"))
-    return _read(spark, path, note["folders"], StructType.fromJson(note["schema"]))
-
-
 def replace_partitions(
-    rows: DataFrame,
-    path: str,
-    folders: Sequence[str],
-    order: Sequence[str] = (),
-    described: bool = True,
+    rows: DataFrame, path: str, folders: Sequence[str], order: Sequence[str] = ()
 ) -> DataFrame:
     """`write_partitions`, returning the whole table as it then stands."""
-    write_partitions(rows, path, folders, order, described)
-    return _read(rows.sparkSession, make_folder(rows.sparkSession, path), folders, rows.schema)
+    write_partitions(rows, path, folders, order)
+    return read_partitions(rows.sparkSession, path)

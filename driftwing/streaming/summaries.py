@@ -8,6 +8,7 @@ tasks. Each batch writes only the summaries that it changed.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from driftwing.functions.numeric import extremes
 from driftwing.functions.times import micros, seconds_between
 from driftwing.operators.columns import derive, project, summarise
 from driftwing.plans.products.cleaning import ROW_KEY, dated_rows
@@ -31,17 +32,12 @@ def _start_updates(summary: DataFrame, root: str, table: str, every: str | None)
 def start_hourly_coverage(rows: DataFrame, root: str, every: str | None = None) -> StreamingQuery:
     """Keep the table `hours`: rows, fixes and the range of position and depth in each hour."""
     hour = "cast(date_trunc('HOUR', sample_time) AS TIMESTAMP_NTZ)"
-    extents = {
-        f"{name}_{end}": f"double({end}({column}))"
-        for name, column in (("lat", "latitude"), ("lon", "longitude"), ("depth", "depth"))
-        for end in ("min", "max")
-    }
     hours = summarise(
         derive(dated_rows(rows), hour_start=hour),
         [*SERIES_KEYS, "hour_start"],
         n_rows="count(1)",
         n_fixes="count(latitude, longitude)",
-        **extents,
+        **extremes(lat="latitude", lon="longitude", depth="depth"),
     )
     return _start_updates(hours, root, "hours", every)
 

@@ -12,6 +12,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import closing, contextmanager, suppress
 from contextvars import ContextVar
+from typing import NamedTuple
 
 from py4j.protocol import Py4JError
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -102,15 +103,6 @@ def output_root(spark: SparkSession, out_dir: str | None) -> str:
     return qualified(spark, out_dir) if out_dir else new_path(spark, "output")
 
 
-def write_counted(
-    rows: DataFrame, path: str, mode: str = "errorifexists", condition: str = "true"
-) -> int:
-    """Write `rows` as Parquet and, in the same pass, count those that meet `condition`."""
-    seen = Observation()
-    rows.observe(seen, F.expr(f"count_if({condition}) AS n")).write.mode(mode).parquet(path)
-    return seen.get["n"]
-
-
 def read_back(rows: DataFrame, path: str) -> DataFrame:
     """The table that `rows` were just written to; the known schema spares Spark a job."""
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
@@ -123,11 +115,21 @@ def materialize(rows: DataFrame) -> DataFrame:
     return read_back(rows, path)
 
 
-def materialize_counting(rows: DataFrame, condition: str) -> tuple[DataFrame, int]:
-    """`materialize`, with the number of rows that meet `condition`."""
-    path = new_path(rows.sparkSession, "table")
-    count = write_counted(rows, path, condition=condition)
-    return read_back(rows, path), count
+class Stored(NamedTuple):
+    """A table that was measured while it was written."""
+
+    rows: DataFrame
+    path: str
+    n_rows: int
+    n_flagged: int
+
+
+def store(rows: DataFrame, flag: str = "false", path: str | None = None) -> Stored:
+    """`materialize`, or write to `path`, counting all rows and those for which `flag` holds."""
+    path, seen = path or new_path(rows.sparkSession, "table"), Observation()
+    counted = rows.observe(seen, F.expr("count(1) n_rows"), F.expr(f"count_if({flag}) n_flagged"))
+    counted.write.mode("overwrite").parquet(path)
+    return Stored(read_back(rows, path), path, **seen.get)
 
 
 @contextmanager

@@ -15,12 +15,13 @@ from tests.support import executed_plan, huber_loss, least_huber_loss, values
 FRACTIONS = {"p0": 0, "p25": 0.25, "p50": 0.5, "p95": 0.95, "p100": 1}
 
 
-@pytest.mark.parametrize("precision", [np.float32, np.float64])
-def test_percentiles_equal_numpy(strained, precision):
+@pytest.mark.parametrize(("precision", "cell_limit"), [(np.float32, 10**6), (np.float64, 50)])
+def test_percentiles_equal_numpy(strained, precision, cell_limit):
+    strained.conf.set("spark.driftwing.blockRows", str(cell_limit))
     random = np.random.default_rng(3)
     groups = {
         "signed": random.normal(size=2000) * 10.0 ** random.integers(-30, 30, 2000),
-        "narrow": 34 + random.normal(size=3000) * 1e-6,
+        "narrow": np.append(34 + random.normal(size=3000) * 1e-6, 34.01),
         "tied": random.choice([-0.0, 0.0, 1.0, 7.5], 500),
         "pair": np.array([1.0, 2.0]),
         "single": np.array([-3.0]),

@@ -69,8 +69,8 @@ def test_staged_tables_carry_all_that_is_derived_per_file(spark, run, fleet):
 
 
 def test_staged_tables_stay_until_overwriting_is_asked_for(spark, tmp_path):
-    def load(depth: int, **options) -> list:
-        files = [sensor_file("a.dat", sensor_text("m_depth", str(depth)))]
+    def load(depth: int, mode: str = "rt", **options) -> list:
+        files = [sensor_file("a.dat", sensor_text("m_depth", str(depth)), data_mode=mode)]
         folder = write_tables(tmp_path / str(depth), dba_files=files)
         return values(loading.dba_stage_load(spark, folder, out_dir=out, **options), "m_depth")
 
@@ -78,8 +78,9 @@ def test_staged_tables_stay_until_overwriting_is_asked_for(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="Nothing is staged"):
         load(0, reload=True)
     assert [load(1), load(2), load(3, overwrite=True)] == [[1], [1], [3]]
+    assert load(4, "delayed") == [3, 4]
     reloaded = loading.dba_stage_load(spark, "nowhere", out_dir=out, reload=True)
-    assert values(reloaded, "m_depth") == [3]
+    assert values(reloaded, "m_depth") == [3, 4]
 
 
 def test_loading_an_empty_folder_fails_clearly(spark, tmp_path):

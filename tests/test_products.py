@@ -110,7 +110,8 @@ def test_a_trajectory_rerun_replaces_only_what_it_covers(spark, tmp_path):
     def write(*rows: tuple):
         schema = "deployment STRING, data_mode STRING, source_file STRING, row_no INT, DEPTH FLOAT"
         dated = spark.createDataFrame(rows, schema).selectExpr("*", "localtimestamp() sample_time")
-        return trajectory.staged_to_trajectory(dated, store)
+        trajectory.staged_to_trajectory(dated, store)
+        return store.table("trajectory")
 
     store = ProductStore(spark, qualified(spark, tmp_path))
     write(("g", "rt", "a", 1, 1.0), ("g", "delayed", "a", 1, 2.0))

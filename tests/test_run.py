@@ -62,7 +62,7 @@ def test_products_lie_in_the_folders_of_accepted_deployments_only(run):
     assert len(list(products.folder.glob("products/*/*/deployment=*"))) == len(written)
 
 
-def test_a_stopped_run_is_finished_by_starting_it_again(spark, small_fleet, tmp_path, monkeypatch):
+def test_later_runs_finish_and_extend_a_stopped_one(spark, small_fleet, tmp_path, monkeypatch):
     def stop(*_):
         raise InterruptedError
 
@@ -75,6 +75,10 @@ def test_a_stopped_run_is_finished_by_starting_it_again(spark, small_fleet, tmp_
     [summary] = deployment_products_run(spark, small_fleet, **options).collect()
     assert tuple(summary) == (PLAIN, "delayed", "done", f"POLAR/2022-23/{PLAIN}", 2, 0, 0, 4, 0)
     assert len(list(out.rglob("dataset=*"))) == 2
+    options.update(data_mode="rt", acoustics=False)
+    [summary] = deployment_products_run(spark, small_fleet, **options).collect()
+    assert (summary.data_mode, summary.trajectory_rows) == ("rt", 1)
+    assert len(list(out.rglob("dataset=*"))) == 3
 
 
 def test_an_unknown_mode_is_refused_before_any_write(spark, small_fleet, tmp_path):
