@@ -1,9 +1,10 @@
-"""Exact percentiles of groups too large for one task.
+"""Exact percentiles of groups of any size.
 
-Spark's `percentile` gathers every distinct value of a group in one task's memory. Here values
-are counted in narrow cells instead. The running count over a group's cells tells which of them
-hold the wanted ranks, and only those are opened. One that is still crowded is first divided into
-finer cells, so no task ever sorts more than a bounded number of values.
+Spark's `percentile` gathers every distinct value of a group in one task's memory, so it is used
+only once a count has shown that no group has more than `spark.driftwing.blockRows` values.
+Otherwise values are counted in narrow cells. The running count over a group's cells tells which
+of them hold the wanted ranks, and only those are opened. One that is still crowded is first
+divided into finer cells, so no task ever sorts more than that many values.
 """
 
 from collections.abc import Mapping, Sequence
@@ -39,10 +40,11 @@ def _ranked_cells(values: DataFrame, parent: Sequence[str], cell: str) -> DataFr
     return derive(cells, _below=lower, _total=f"sum(_count) OVER ({siblings})")
 
 
-def _values_at_ranks(values: DataFrame, keys: Sequence[str], ranks: Sequence[str]) -> DataFrame:
+def _values_at_ranks(
+    values: DataFrame, keys: Sequence[str], ranks: Sequence[str], limit: int
+) -> DataFrame:
     """`_ranked_cells` for the single values that stand at the given ranks."""
-    wanted = " OR ".join(map(_holds, ranks))
-    crowded = f"_count > {setting(values.sparkSession, 'blockRows')} AND _from < _to"
+    wanted, crowded = " OR ".join(map(_holds, ranks)), f"_count > {limit} AND _from < _to"
     path, rule = list(keys), _FIRST_CELL
     while rule:
         cell = f"_cell_{len(path)}"
@@ -69,6 +71,13 @@ def exact_percentiles(
     """
     if not all(0 <= fraction <= 1 for fraction in fractions.values()):
         raise ValueError("Percentile fractions must lie between 0 and 1")
+    values = project(rows, *keys, _value=f"double({value})").where("_value IS NOT NULL")
+    limit = setting(rows.sparkSession, "blockRows")
+    if not summarise(values, keys, n="count(1)").where(f"n > {limit}").count():
+        listed = f"percentile(_value, array({', '.join(map(number, fractions.values()))}))"
+        direct = {name: f"{listed}[{index}]" for index, name in enumerate(fractions)}
+        return summarise(values, keys, **({count: "count(1)"} if count else {}), **direct)
+
     results, ranks = {count: "max(_total)"} if count else {}, []
     for name, fraction in fractions.items():
         position = f"({number(fraction)} * (_total - 1))"
@@ -76,8 +85,7 @@ def exact_percentiles(
         low, high = (f"max(if({_holds(rank)}, _value, NULL))" for rank in sides)
         results[name] = f"{low} + ({high} - {low}) * max({position} % 1)"
         ranks += sides
-    values = project(rows, *keys, _value=f"double({value})").where("_value IS NOT NULL")
-    return summarise(_values_at_ranks(values, keys, ranks), keys, **results)
+    return summarise(_values_at_ranks(values, keys, ranks, limit), keys, **results)
 
 
 def column_percentiles(

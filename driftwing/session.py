@@ -10,8 +10,9 @@ from pyspark.sql import SparkSession
 
 # Settings under `spark.driftwing.`, with their defaults.
 DEFAULTS = {
-    # Series are cut into blocks of this length for window work, and fuller ones are cut again.
+    # Series are cut into blocks of this length for window work.
     "blockSeconds": 6 * 3600,
+    # The most rows of a block, or values of a percentile's group, that one task may hold.
     "blockRows": 250_000,
     # A lookup table is broadcast only within both of these measured sizes.
     "broadcastRows": 500_000,

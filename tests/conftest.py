@@ -35,10 +35,11 @@ def spark(tmp_path_factory) -> SparkSession:
 def strained(spark) -> SparkSession:
     """A session in which small inputs take the ways meant for huge ones.
 
-    Blocks are ten seconds long, nothing is broadcast and no partitions are merged.
+    Blocks and groups are tiny, nothing is broadcast and no partitions are merged.
     """
     session = prepare(spark.newSession())
     session.conf.set("spark.driftwing.blockSeconds", "10")
+    session.conf.set("spark.driftwing.blockRows", "100")
     session.conf.set("spark.driftwing.broadcastRows", "-1")
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")

@@ -15,9 +15,11 @@ from tests.support import executed_plan, huber_loss, least_huber_loss, values
 FRACTIONS = {"p0": 0, "p25": 0.25, "p50": 0.5, "p95": 0.95, "p100": 1}
 
 
-@pytest.mark.parametrize(("precision", "cell_limit"), [(np.float32, 10**6), (np.float64, 50)])
-def test_percentiles_equal_numpy(strained, precision, cell_limit):
-    strained.conf.set("spark.driftwing.blockRows", str(cell_limit))
+@pytest.mark.parametrize(
+    ("precision", "limit"), [(np.float64, 10**6), (np.float32, 2500), (np.float64, 50)]
+)
+def test_percentiles_equal_numpy(strained, precision, limit):
+    strained.conf.set("spark.driftwing.blockRows", str(limit))
     random = np.random.default_rng(3)
     groups = {
         "signed": random.normal(size=2000) * 10.0 ** random.integers(-30, 30, 2000),
