@@ -25,23 +25,18 @@ def _fill(rows: DataFrame, at: str, targets: Mapping[str, str], max_gap: float |
 
 
 def interpolate(
-    rows: DataFrame,
-    series: Series,
-    targets: Mapping[str, str],
-    *,
-    max_gap: float | None = None,
-    in_order: bool = False,
+    rows: DataFrame, series: Series, targets: Mapping[str, str], max_gap: float | None = None
 ) -> DataFrame:
     """Add each target column: its source column as DOUBLE, with the inner gaps filled.
 
     A null lies on the line between the nearest known values on both sides, however far away,
     and takes the earlier one if they share a position. Nothing is extrapolated. With `max_gap`,
     in units of the axis, known values further apart than that fill nothing. A target may have
-    its source's name. For `in_order` see `Blocks.padded`.
+    its source's name.
     """
     if not targets:
         return rows
-    padded = with_neighbours(rows, series, list(dict.fromkeys(targets.values())), in_order)
+    padded = with_neighbours(rows, series, list(dict.fromkeys(targets.values())))
     return unpad(_fill(padded, AT, targets, max_gap))
 
 

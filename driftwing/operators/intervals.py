@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame
 
 from driftwing.functions.times import micros
 from driftwing.operators.columns import derive
+from driftwing.operators.lookup import for_join
+from driftwing.workspace import Stored, store
 
 # A span of more hours than this is listed only under those hours in which points exist.
 SHORT_SPAN_HOURS = 48
@@ -16,27 +18,19 @@ def _hour(time: str) -> str:
     return f"({micros(time)} DIV 3600000000)"
 
 
-def join_spans(
-    points: DataFrame,
-    spans: DataFrame,
-    keys: Sequence[str],
-    time: str,
-    footprint: DataFrame | None = None,
-) -> DataFrame:
-    """One row per point and span of equal `keys` with `start_time <= time <= end_time`.
+def span_hours(spans: DataFrame, footprint: DataFrame, keys: Sequence[str], time: str) -> Stored:
+    """Each span, listed under every hour from its `start_time` to its `end_time`.
 
-    Each span is listed under every hour it touches. One that an unset clock starts in 1970
-    touches half a million, so long spans first look up, six weeks at a time, which hours hold
-    points at all. That list is made from `footprint` if given: any frame with the keys and times
-    of at least all points, such as their source before costly steps.
+    One that an unset clock starts in 1970 touches half a million hours, so long spans first look
+    up, six weeks at a time, which hours hold points at all. `footprint` tells that: any frame
+    with the keys and times of at least all points, such as their source before costly steps.
     """
     first, last = _hour("start_time"), _hour("end_time")
     spans = spans.where("start_time <= end_time")
     is_short = f"{last} - {first} <= {SHORT_SPAN_HOURS}"
     short = derive(spans.where(is_short), _hour=f"explode(sequence({first}, {last}))")
 
-    occupied = derive(points if footprint is None else footprint, _hour=_hour(time))
-    occupied = occupied.select(*keys, "_hour").distinct()
+    occupied = derive(footprint, _hour=_hour(time)).select(*keys, "_hour").distinct()
     periods = f"sequence({first} DIV {HOURS_PER_PERIOD}, {last} DIV {HOURS_PER_PERIOD})"
     long = (
         derive(spans.where(f"NOT ({is_short})"), _period=f"explode({periods})")
@@ -45,9 +39,15 @@ def join_spans(
         .where(f"_hour BETWEEN {first} AND {last}")
         .drop("_period")
     )
-    return (
-        derive(points, _hour=_hour(time))
-        .join(short.unionByName(long), ["_hour", *keys])
-        .where(f"{time} >= start_time AND {time} <= end_time")
-        .drop("_hour")
-    )
+    return store(short.unionByName(long))
+
+
+def join_hours(points: DataFrame, hours: Stored, keys: Sequence[str], time: str) -> DataFrame:
+    """One row per point and span of `span_hours` with `start_time <= time <= end_time`."""
+    met = derive(points, _hour=_hour(time)).join(for_join(hours), ["_hour", *keys])
+    return met.where(f"{time} >= start_time AND {time} <= end_time").drop("_hour")
+
+
+def join_spans(points: DataFrame, spans: DataFrame, keys: Sequence[str], time: str) -> DataFrame:
+    """`join_hours` for points that are cheap to read twice."""
+    return join_hours(points, span_hours(spans, points, keys, time), keys, time)

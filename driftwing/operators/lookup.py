@@ -7,18 +7,21 @@ from driftwing.session import setting
 from driftwing.workspace import Stored, store, stored_bytes
 
 
+def is_small(facts: Stored) -> bool:
+    """Whether a table is within both `spark.driftwing.broadcastRows` and `broadcastBytes`."""
+    spark = facts.rows.sparkSession
+    few = facts.n_rows <= setting(spark, "broadcastRows")
+    return few and stored_bytes(spark, facts.path) <= setting(spark, "broadcastBytes")
+
+
 def for_join(facts: Stored) -> DataFrame:
-    """A stored table, marked for broadcast only if it has been measured to be small.
+    """A stored table, marked for broadcast only if it `is_small`.
 
-    Within `spark.driftwing.broadcastRows` and `broadcastBytes`, the other side is not shuffled at
-    all. Beyond that the join shuffles both sides, and adaptive execution splits a hot key over
-    many tasks. It can do that for a plain table, but not for the end of an aggregation.
+    The other side is then not shuffled at all. Otherwise the join shuffles both sides, and
+    adaptive execution splits a hot key over many tasks. It can do that for a plain table, but not
+    for the end of an aggregation.
     """
-    spark = facts.rows.sparkSession
-    few = facts.n_rows <= setting(spark, "broadcastRows")
-    if few and stored_bytes(spark, facts.path) <= setting(spark, "broadcastBytes"):
-        return F.broadcast(facts.rows)
-    return facts.rows.hint("merge")
+    return F.broadcast(facts.rows) if is_small(facts) else facts.rows.hint("merge")
 
 
 def lookup_table(facts: DataFrame) -> DataFrame:

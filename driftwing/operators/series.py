@@ -31,8 +31,11 @@ class Series:
 
     `keys` name a series and are never null. `axis` is a numeric SQL expression that orders it,
     with the `ties` columns deciding among equal values. Blocks start out `width` long on the
-    axis; without a width, the axis already numbers blocks of even size. With `last_only`, just
-    the last row at each position counts, and operators drop the others in their own shuffle.
+    axis; without a width, the axis already numbers blocks of even size.
+
+    With `last_only`, just the last row at each position counts, and operators drop the others in
+    their own shuffle. With `in_order`, blocks go to tasks by range rather than by hash, so that a
+    writer gets each series in order without another shuffle.
     """
 
     keys: tuple[str, ...]
@@ -40,6 +43,7 @@ class Series:
     width: float | None
     ties: tuple[str, ...] = ()
     last_only: bool = False
+    in_order: bool = False
 
 
 def by_time(rows: DataFrame, keys: Sequence[str], time: str, *ties: str) -> Series:
@@ -105,14 +109,10 @@ class Blocks:
         rows = self._shuffled(self.rows) if self.series.last_only else self.rows
         return summarise(rows, (*self.ids, *self.series.keys), **aggregates)
 
-    def padded(self, pads: DataFrame, in_order: bool = False) -> DataFrame:
-        """The rows that count and the pad rows, null in every column they lack, block by block.
-
-        With `in_order`, blocks go to tasks by range rather than by hash, so that a writer gets
-        each series in order without another shuffle.
-        """
+    def padded(self, pads: DataFrame) -> DataFrame:
+        """The rows that count and the pad rows, null in every column they lack, block by block."""
         both = self.rows.unionByName(derive(pads, **{PAD: "true"}), allowMissingColumns=True)
-        return self._shuffled(both, in_order)
+        return self._shuffled(both, self.series.in_order)
 
 
 def _evened(blocks: Blocks, **aggregates: str) -> tuple[Blocks, bool]:
@@ -206,13 +206,11 @@ def pad_values(rows: DataFrame, columns: Sequence[str]) -> dict[str, str]:
     }
 
 
-def with_neighbours(
-    rows: DataFrame, series: Series, columns: Sequence[str], in_order: bool = False
-) -> DataFrame:
+def with_neighbours(rows: DataFrame, series: Series, columns: Sequence[str]) -> DataFrame:
     """Padded rows with the nearest non-null value of each column before and after every row.
 
     Read them through `Neighbours.of(column)` and finish with `unpad`. Several columns must have
-    a common type. For `in_order` see `Blocks.padded`.
+    a common type.
     """
     firsts, lasts = _edges(series, columns, "min"), _edges(series, columns, "max")
     blocks = cut(rows, series, **firsts, **lasts)
@@ -224,7 +222,7 @@ def with_neighbours(
     carried = project(blocks.summary, *blocks.home, _pads=f"array({', '.join(outside)})")
     found = project(carried, *blocks.home, "inline(_pads)").where(f"{AT} IS NOT NULL")
     pads = project(found, *blocks.home, AT, **pad_values(rows, columns))
-    return look_around(blocks.padded(pads, in_order), blocks.within(), AT, columns)
+    return look_around(blocks.padded(pads), blocks.within(), AT, columns)
 
 
 def running_total(rows: DataFrame, series: Series, amount: str, name: str) -> DataFrame:

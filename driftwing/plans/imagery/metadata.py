@@ -10,7 +10,7 @@ from driftwing.functions.text import csv_field, delimited, quote
 from driftwing.functions.times import seconds_between
 from driftwing.operators.asof import join_asof, match_positions, nearest
 from driftwing.operators.columns import derive, project, require_columns, summarise
-from driftwing.operators.intervals import join_spans
+from driftwing.operators.intervals import join_hours, span_hours
 from driftwing.operators.lookup import lookup_table
 from driftwing.operators.series import by_time
 from driftwing.plans.imagery.names import list_images, naming_schemes, with_image_time
@@ -160,8 +160,9 @@ def image_profile_coverage(
     band_top = floor_to("greatest(round(depth, 6), 0)", band_metres)
     banded = derive(located.where("depth IS NOT NULL"), band_top=band_top)
     spans = named_spans(read_table(spark, data_dir, "profile_spans").where("data_mode = 'delayed'"))
+    hours = span_hours(spans, seconds, ["deployment"], "img_dt")
     return summarise(
-        join_spans(banded, spans, ["deployment"], "img_dt", footprint=seconds),
+        join_hours(banded, hours, ["deployment"], "img_dt"),
         ["deployment", "profile_name", "band_top"],
         n_images="sum(n)",
         first_image="min(img_dt)",

@@ -20,7 +20,7 @@ from driftwing.operators.ranking import keep_last
 from driftwing.operators.series import Series, by_time
 from driftwing.sensors import INTERPOLATED, SENSOR_COLUMNS, SERIES_KEYS
 from driftwing.session import run_together
-from driftwing.sinks.tables import replace_partitions, write_report
+from driftwing.sinks.tables import gathered, replace_partitions, write_report
 from driftwing.sources.tables import read_table
 from driftwing.workspace import output_root
 
@@ -75,7 +75,8 @@ def clean_series(
     """`clean_rows` with the named interpolated variables, in a single shuffle of the full rows.
 
     Flight and science values are logged at different moments, so hardly a row has both. A
-    variable that is staged already is kept, and one whose sensor is missing is left out.
+    variable that is staged already is kept, and one whose sensor is missing is left out. For
+    `in_order` see `Series`.
     """
     rows = dated_rows(staged)
     targets = {
@@ -84,8 +85,9 @@ def clean_series(
         if name not in rows.columns and INTERPOLATED[name] in rows.columns
     }
     if not targets:
-        return clean_rows(staged).repartitionByRange(*ROW_KEY) if in_order else clean_rows(staged)
-    return list_other_sensors(interpolate(rows, last_per_time(rows), targets, in_order=in_order))
+        return gathered(clean_rows(staged), *ROW_KEY) if in_order else clean_rows(staged)
+    series = replace(last_per_time(rows), in_order=in_order)
+    return list_other_sensors(interpolate(rows, series, targets))
 
 
 def read_clean(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,8 @@ from driftwing.functions.text import quote
 from driftwing.functions.times import micros, seconds_between
 from driftwing.operators.columns import derive, project, summarise
 from driftwing.operators.interpolate import values_at
-from driftwing.operators.intervals import join_spans
+from driftwing.operators.intervals import join_hours, join_spans, span_hours
+from driftwing.operators.lookup import is_small
 from driftwing.operators.ranking import keep_last
 from driftwing.plans.ingest.per_file import SHORTEST_PROFILE_SECONDS
 from driftwing.plans.products.cleaning import ROW_KEY, along_time, clean_rows, clean_series
@@ -36,15 +37,20 @@ def named_spans(spans: DataFrame) -> DataFrame:
 
 
 def write_profiles(
-    series: DataFrame, spans: DataFrame, store: ProductStore, footprint: DataFrame | None = None
+    series: DataFrame, spans: DataFrame, store: ProductStore, footprint: DataFrame
 ) -> None:
     """Write `{deployment}-{data_mode}-profiles`, and report the names that spans share.
 
     Rows are sorted by name, so Parquet statistics find one profile without a file of its own. A
-    turning sample belongs to both its profiles. For `footprint` see `join_spans`.
+    turning sample belongs to both its profiles. `series` is partitioned by range; for `footprint`
+    see `span_hours`.
     """
-    cut = join_spans(series, named_spans(spans), SERIES_KEYS, "sample_time", footprint)
-    rows = gathered(common_variables(cut, "profile_name", "profile_direction"), *SERIES_KEYS)
+    hours = span_hours(named_spans(spans), footprint, SERIES_KEYS, "sample_time")
+    cut = join_hours(series, hours, SERIES_KEYS, "sample_time")
+    if not is_small(hours):
+        # Unlike a broadcast join, a shuffle join does not leave the rows in their ranges.
+        cut = gathered(cut, *ROW_KEY)
+    rows = common_variables(cut, "profile_name", "profile_direction")
     names = summarise(_with_names(spans), [*SERIES_KEYS, "profile_name"], n_spans="count(1)")
     shared = names.where("n_spans > 1")
     run_together(
@@ -82,7 +88,7 @@ def locate_profiles(clean: DataFrame, spans: DataFrame) -> DataFrame:
 def profile_product(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
     """Write every dive and climb as a named profile, the form in which archives take the data."""
     staged, spans = (read_table(spark, data_dir, name) for name in ("sensor_rows", "profile_spans"))
-    series = clean_series(staged, COMMON_INTERPOLATED)
+    series = clean_series(staged, COMMON_INTERPOLATED, in_order=True)
     store = ProductStore(spark, output_root(spark, out_dir))
     write_profiles(series, spans, store, footprint=staged)
     profiles = store.table("profiles")

@@ -19,7 +19,7 @@ from driftwing.plans.products.trajectory import write_trajectory
 from driftwing.sensors import DATA_MODES, SERIES_KEYS
 from driftwing.session import run_together
 from driftwing.sinks.products import ProductStore
-from driftwing.sinks.tables import write_table
+from driftwing.sinks.tables import gathered, write_table
 from driftwing.sources.folders import read_input
 from driftwing.sources.tables import read_table
 from driftwing.workspace import materialize, output_root, scratch_scope
@@ -62,7 +62,7 @@ class _Products:
     image_mode: str
 
     def trajectory(self) -> None:
-        write_trajectory(self.series.repartitionByRange(*ROW_KEY), self.store)
+        write_trajectory(gathered(self.series, *ROW_KEY), self.store)
 
     def full_trajectory(self) -> None:
         sensor_defs = read_table(self.store.spark, self.data_dir, "sensor_defs")
@@ -70,7 +70,7 @@ class _Products:
 
     def profiles(self) -> None:
         spans = read_table(self.store.spark, self.data_dir, "profile_spans")
-        write_profiles(self.series, _admitted(spans, self.store), self.store)
+        write_profiles(self.series, _admitted(spans, self.store), self.store, self.series)
 
     def acoustics(self) -> DataFrame:
         written = write_acoustics(self.series, self.store)

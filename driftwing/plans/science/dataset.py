@@ -1,22 +1,24 @@
 """The quality-controlled science data set, with the history of every variable it adds."""
 
-from dataclasses import asdict
+from dataclasses import asdict, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from driftwing.operators.columns import derive, project
+from driftwing.operators.rolling import rolling
 from driftwing.plans.science import optics, physics
 from driftwing.plans.science.samples import (
     SAMPLE_KEY,
+    along_track,
     fill_gaps,
     number_dives,
     per_sample,
     read_samples,
 )
 from driftwing.session import run_together
-from driftwing.sinks.tables import gathered, replace_partitions
-from driftwing.workspace import held, materialize, output_root
+from driftwing.sinks.tables import replace_partitions
+from driftwing.workspace import held, materialize, output_root, scratch_scope
 
 _FILLED = "gaps filled linearly in time"
 
@@ -72,33 +74,35 @@ def _water(samples: DataFrame) -> DataFrame:
         return materialize(per_sample(dense, "temp_qc", "salt_qc", "dens0"))
 
 
-def _dives_and_optics(samples: DataFrame) -> DataFrame:
-    """The stored samples with all that does not depend on the cleaned water variables."""
-    cleaned = optics.clean_fluorescence(optics.screen_backscatter(samples))
-    kept = project(cleaned, *samples.columns, "bb700_screened", flr_qc="flr_clean")
-    with held(kept) as stored:
-        return materialize(number_dives(stored))
-
-
 def quality_control(samples: DataFrame) -> DataFrame:
-    """The samples with all the variables of `HISTORY` beside their original ones.
+    """The samples with all the variables of `HISTORY` added, partitioned by deployment and time.
 
-    The water chain and the optical chain meet only in backscatter, so they run side by side.
+    The water chain and the optical chain meet only in backscatter, so they run side by side, and
+    both optical sensors are despiked in one last shuffle.
     """
-    water, rest = run_together(
-        samples.sparkSession, lambda: _water(samples), lambda: _dives_and_optics(samples)
+    water, optical, dives = run_together(
+        samples.sparkSession,
+        lambda: _water(samples),
+        lambda: optics.calibrate_fluorescence(optics.screen_backscatter(samples)),
+        lambda: number_dives(samples.select(*SAMPLE_KEY)),
     )
-    joined = materialize(rest.join(water, SAMPLE_KEY))
-    done = optics.calibrate_backscatter(joined, "temp_qc", "salt_qc")
+    joined = materialize(optical.join(water, SAMPLE_KEY).join(dives, SAMPLE_KEY))
+    steps = {
+        **optics.FLUORESCENCE.despiking("chlorophyll", "flr_qc"),
+        **optics.BACKSCATTER.despiking("bback", "bbp700"),
+    }
+    calibrated = optics.calibrate_backscatter(joined, "temp_qc", "salt_qc")
+    despiked = rolling(calibrated, replace(along_track(joined), in_order=True), steps)
     added = (F.col(name).alias(name, metadata={"history": how}) for name, how in HISTORY.items())
-    return done.select(*samples.columns, *added)
+    return derive(despiked, bbp700_spikes="bback - bbp700").select(*samples.columns, *added)
 
 
 def science_qc_dataset(
     spark: SparkSession, data_dir: str, *, out_dir: str | None = None
 ) -> DataFrame:
     """Run the whole science chain and write the `science` data set; returns the new variables."""
-    dataset = gathered(quality_control(read_samples(spark, data_dir)), "deployment")
     path = f"{output_root(spark, out_dir)}/science"
-    stored = replace_partitions(dataset, path, ["deployment"], ["sample_time", "profile_id"])
+    with scratch_scope(spark):
+        dataset = quality_control(read_samples(spark, data_dir))
+        stored = replace_partitions(dataset, path, ["deployment"], ["sample_time", "profile_id"])
     return project(stored, *SAMPLE_KEY, *HISTORY)

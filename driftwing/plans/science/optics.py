@@ -11,7 +11,8 @@ from driftwing.functions.numeric import finite, number, or_nan, scale_and_offset
 from driftwing.operators.columns import derive, derive_once
 from driftwing.operators.lookup import lookup_table
 from driftwing.operators.percentiles import column_percentiles
-from driftwing.plans.science.filters import despike
+from driftwing.operators.rolling import Filter
+from driftwing.plans.science.filters import baseline_steps, despike
 from driftwing.plans.science.outliers import mask_by_quartiles, mask_fouled_profiles
 from driftwing.plans.science.samples import per_sample, read_samples
 
@@ -25,6 +26,7 @@ class OpticalSensor:
     factory_dark: float
     scale: float
     deep_statistic: str
+    spike_method: str
     dark_band: tuple[float, float]
     deep_multiplier: float = 1
     spike_window: int = 11
@@ -37,6 +39,14 @@ class OpticalSensor:
         """`mask_fouled_profiles` by this sensor's rule."""
         return mask_fouled_profiles(samples, column, self.deep_statistic, self.deep_multiplier)
 
+    def despiking(self, column: str, baseline: str) -> dict[str, tuple[str, Filter]]:
+        """`baseline_steps` by this sensor's rule."""
+        return baseline_steps(column, baseline, self.spike_window, self.spike_method)
+
+    def despiked(self, samples: DataFrame, column: str, baseline: str, spikes: str) -> DataFrame:
+        """`despike` by this sensor's rule."""
+        return despike(samples, column, self.spike_window, self.spike_method, baseline, spikes)
+
 
 @dataclass(frozen=True)
 class BackscatterSensor(OpticalSensor):
@@ -48,8 +58,8 @@ class BackscatterSensor(OpticalSensor):
     iqr_multiplier: float = 2
 
 
-BACKSCATTER = BackscatterSensor(49, 3.217e-5, "median", dark_band=(200, 400))
-FLUORESCENCE = OpticalSensor(53, 0.0121, "mean", dark_band=(300, 400))
+BACKSCATTER = BackscatterSensor(49, 3.217e-5, "median", "minmax", dark_band=(200, 400))
+FLUORESCENCE = OpticalSensor(53, 0.0121, "mean", "median", dark_band=(300, 400))
 
 
 def subtract_dark(
@@ -107,11 +117,9 @@ def screen_backscatter(samples: DataFrame, sensor: BackscatterSensor = BACKSCATT
 def calibrate_backscatter(
     screened: DataFrame, temperature: str, salinity: str, sensor: BackscatterSensor = BACKSCATTER
 ) -> DataFrame:
-    """Add `bback_dark`, the baseline `bbp700` and `bbp700_spikes` to screened samples."""
+    """Add to screened samples the total `bback`, less its dark count `bback_dark`."""
     total = add_total_backscatter(screened, "bb700_screened", temperature, salinity, sensor)
-    corrected = subtract_dark(total, {"bback": sensor.dark_band})
-    split = despike(corrected, "bback", sensor.spike_window, "minmax", "bbp700", "bbp700_spikes")
-    return split.drop("beta", "beta_sw", "bback")
+    return subtract_dark(total, {"bback": sensor.dark_band}).drop("beta", "beta_sw")
 
 
 def calibrate_fluorescence(samples: DataFrame, sensor: OpticalSensor = FLUORESCENCE) -> DataFrame:
@@ -124,12 +132,6 @@ def calibrate_fluorescence(samples: DataFrame, sensor: OpticalSensor = FLUORESCE
     return scaled.drop("_counts", "_counts_dark")
 
 
-def clean_fluorescence(samples: DataFrame, sensor: OpticalSensor = FLUORESCENCE) -> DataFrame:
-    """`calibrate_fluorescence`, with chlorophyll split into `flr_clean` and `flr_spikes`."""
-    scaled = calibrate_fluorescence(samples, sensor)
-    return despike(scaled, "chlorophyll", sensor.spike_window, "median", "flr_clean", "flr_spikes")
-
-
 def total_backscatter(spark: SparkSession, data_dir: str) -> DataFrame:
     """Convert backscatter counts at one angle to total backscatter per metre."""
     converted = add_total_backscatter(read_samples(spark, data_dir))
@@ -150,8 +152,9 @@ def dark_count_correction(
 def backscatter_processing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Screen, calibrate and despike backscatter, giving its baseline and its particle spikes."""
     screened = screen_backscatter(read_samples(spark, data_dir))
+    calibrated = calibrate_backscatter(screened, "temperature", "salinity")
     processed = derive(
-        calibrate_backscatter(screened, "temperature", "salinity"),
+        BACKSCATTER.despiked(calibrated, "bback", "bbp700", "bbp700_spikes"),
         masked="bb700_raw IS NOT NULL AND bb700_screened IS NULL",
         dark="bback_dark",
     )
@@ -160,5 +163,6 @@ def backscatter_processing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fluorescence_cleaning(spark: SparkSession, data_dir: str) -> DataFrame:
     """Screen, calibrate and despike fluorescence, up to but without the quenching correction."""
-    cleaned = clean_fluorescence(read_samples(spark, data_dir))
+    calibrated = calibrate_fluorescence(read_samples(spark, data_dir))
+    cleaned = FLUORESCENCE.despiked(calibrated, "chlorophyll", "flr_clean", "flr_spikes")
     return per_sample(cleaned, "bad_profile", "flr_clean", "flr_spikes")

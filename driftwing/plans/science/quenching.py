@@ -178,11 +178,11 @@ def fluorescence_processing(
 ) -> DataFrame:
     """The whole way from counts to chlorophyll: cleaning, as `flr_clean`, and then quenching."""
     samples = read_samples(spark, data_dir)
-    despiking = ("chlorophyll", rolling.median(FLUORESCENCE.spike_window))
+    despiking = FLUORESCENCE.despiking("chlorophyll", "flr_clean")
 
     def clean() -> DataFrame:
         scaled = calibrate_fluorescence(samples)
-        return _with_backscatter(scaled, "bad_profile", flr_clean=despiking)
+        return _with_backscatter(scaled, "bad_profile", **despiking)
 
     stored, cycles = run_together(spark, clean, lambda: day_night_cycles(samples, delay_hours))
     return correct_quenching(stored, cycles, "flr_clean", night).drop("beta")

@@ -123,6 +123,6 @@ def profile_sample_extract(
     archive = read_table(spark, data_dir, "profile_samples")
     samples = archive.join(chosen, "profile_id", "left_semi").select(archive.columns)
     path = f"{output_root(spark, out_dir)}/sample"
-    written = replace_partitions(gathered(samples, "deployment"), path, ["deployment"], SAMPLE_KEY)
+    written = replace_partitions(gathered(samples, *SAMPLE_KEY), path, ["deployment"], SAMPLE_KEY)
     sizes = summarise(written, ["profile_id"], n_samples="count(1)")
     return chosen.join(sizes, "profile_id", "left").fillna(0, "n_samples")

@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 
 from driftwing.functions.text import identifier
 from driftwing.operators.columns import project
-from driftwing.session import prepare
+from driftwing.session import prepare, task_count
 from driftwing.workspace import exists, read_back, read_note, store, write_note
 
 log = logging.getLogger(__name__)
@@ -30,9 +30,12 @@ def write_report(rows: DataFrame, root: str, name: str, warn: bool = False) -> i
     return count
 
 
-def gathered(rows: DataFrame, *folders: str) -> DataFrame:
-    """Bring each folder's rows together so that it gets few files; Spark splits large ones."""
-    return rows.hint("rebalance", *folders)
+def gathered(rows: DataFrame, *order: str) -> DataFrame:
+    """Deal rows to tasks by range, so that a small folder gets one file and a large one many.
+
+    `order` starts with the folder columns. The rows are read once more, to sample the ranges.
+    """
+    return rows.repartitionByRange(task_count(rows.sparkSession), *order)
 
 
 def write_partitions(
@@ -44,9 +47,9 @@ def write_partitions(
 ) -> None:
     """Replace those partitions of the table at `path` that `rows` cover, and keep the others.
 
-    Each file is sorted by `order`. Rows stay in the tasks they are in, so bring them there with
-    `gathered`, or by range if the files of a folder should follow each other in order too. The
-    schema is noted last, under the table's `name`, which also marks the write as finished.
+    Each file is sorted by `order`. Rows stay in the tasks they are in; if those are ranges, as
+    from `gathered`, the files of a folder follow each other in order too. The schema is noted
+    last, under the table's `name`, which also marks the write as finished.
     """
     (
         rows.sortWithinPartitions(*folders, *order)

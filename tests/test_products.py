@@ -25,6 +25,7 @@ from driftwing.workspace import qualified
 from tests.odd_rows import PLAIN, staged
 from tests.support import (
     assert_same_table,
+    data_dir,
     executed_plan,
     run_sql,
     stated_jobs,
@@ -150,6 +151,12 @@ def test_a_profile_is_found_by_its_name(spark, run):
     assert shared[name] == 4
 
 
+def test_profiles_are_the_same_when_spans_are_too_many_to_broadcast(strained):
+    folder = data_dir("sf0.001")
+    product = profiles.profile_product(strained, folder).toArrow()
+    assert_same_table(product, run_sql(sql.PROFILE_PRODUCT, folder))
+
+
 @pytest.mark.parametrize(
     ("name", "header", "fields"),
     [

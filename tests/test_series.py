@@ -1,5 +1,7 @@
 """Blocked series operators against pandas and plain loops, with blocks of a few rows each."""
 
+from dataclasses import replace
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -61,7 +63,7 @@ def aligned(record: pd.DataFrame, result: pd.Series) -> pd.Series:
 
 @pytest.mark.parametrize("by_ranges", [False, True])
 def test_interpolation_equals_pandas(rows, record, by_ranges):
-    filled = interpolate(rows, series_of(rows), {"ia": "a", "b": "b"}, in_order=by_ranges)
+    filled = interpolate(rows, replace(series_of(rows), in_order=by_ranges), {"ia": "a", "b": "b"})
     expected = (
         record.set_index("time")
         .groupby("key")

@@ -1,14 +1,18 @@
 """Streams: their final results, and that cutting, stopping and resending change nothing."""
 
+from functools import partial
+
 import numpy as np
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from driftwing.jobs import JOBS
+from driftwing.session import run_together
 from driftwing.sinks.products import ProductStore
 from driftwing.sinks.upserts import UpsertTable
 from driftwing.sources.folders import MERGED_FILES
 from driftwing.sources.tables import read_table
-from driftwing.streaming import files, refresh, rows, sql, summaries
+from driftwing.streaming import files, refresh, rows, sql
 from driftwing.streaming.runner import read_landing
 from tests.odd_rows import PLAIN, sensor_file, sensor_text, staged
 from tests.support import (
@@ -29,13 +33,13 @@ def test_result_equals_its_statement(run, fleet, job, statement):
 
 @pytest.fixture
 def stop_once(monkeypatch, tmp_path):
-    """Stops this test's job right after the first write of its second batch."""
-    commit, stopped = UpsertTable.commit, []
+    """Stops each of this test's jobs right after the first write of its second batch."""
+    commit, stopped = UpsertTable.commit, set()
 
     def commit_then_stop(table, batch_rows, batch):
-        stored = commit(table, batch_rows, batch)
-        if batch == 1 and str(tmp_path) in table.path and not stopped:
-            stopped.append(batch)
+        stored, root = commit(table, batch_rows, batch), table.path.rpartition("/")[0]
+        if batch == 1 and str(tmp_path) in root and root not in stopped:
+            stopped.add(root)
             raise InterruptedError
         return stored
 
@@ -65,24 +69,18 @@ def jumbled(tmp_path) -> str:
     return write_tables(tmp_path / "in", sensor_rows=sensor_rows, segment_files=raw, dba_files=raw)
 
 
-@pytest.mark.parametrize(
-    "stream",
-    [
-        files.stream_dba_ingest,
-        files.stream_segment_pairing,
-        rows.stream_dedupe_first,
-        rows.stream_clean_upsert,
-        rows.stream_interpolation,
-        summaries.stream_hourly_coverage,
-        summaries.stream_surfacing_sessions,
-    ],
-)
 @pytest.mark.usefixtures("stop_once")
-def test_a_stream_stopped_within_a_batch_resumes_exactly(spark, jumbled, tmp_path, stream):
-    with pytest.raises(StreamingQueryException, match="InterruptedError"):
-        stream(spark, jumbled, out_dir=str(tmp_path / "out"), deliveries=3)
-    result = stream(spark, jumbled, out_dir=str(tmp_path / "out"), deliveries=1)
-    assert_same_table(result.toArrow(), run_sql(getattr(sql, stream.__name__.upper()), jumbled))
+def test_every_stream_stopped_within_a_batch_resumes_exactly(spark, jumbled, tmp_path, subtests):
+    def stop_and_resume(name: str):
+        with pytest.raises(StreamingQueryException, match="InterruptedError"):
+            JOBS[name](spark, jumbled, out_dir=str(tmp_path / name), deliveries=3)
+        return JOBS[name](spark, jumbled, out_dir=str(tmp_path / name), deliveries=1).toArrow()
+
+    names = [name for name in JOBS if name.startswith("stream_")]
+    results = run_together(spark, *(partial(stop_and_resume, name) for name in names))
+    for name, result in zip(names, results):
+        with subtests.test(name):
+            assert_same_table(result, run_sql(getattr(sql, name.upper()), jumbled))
 
 
 def test_each_first_arrival_is_appended_once(run):
