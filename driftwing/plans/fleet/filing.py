@@ -21,8 +21,7 @@ from driftwing.plans.fleet.listings import (
 )
 from driftwing.session import run_together
 from driftwing.sinks.tables import write_report, write_table
-from driftwing.sources.folders import read_input
-from driftwing.sources.tables import read_table
+from driftwing.sources.inputs import read_input
 from driftwing.workspace import exists, held, output_root
 
 log = logging.getLogger(__name__)
@@ -149,7 +148,7 @@ def realtime_file_sync(
     Writes the `listing` that results and a report of downloads with unexpected extensions.
     """
     root, objects = output_root(spark, out_dir), read_input(spark, data_dir, "store_objects")
-    plan = plan_sync(objects, read_table(spark, data_dir, "deployments"))
+    plan = plan_sync(objects, read_input(spark, data_dir, "deployments"))
     strays = count_extensions(objects).where("NOT expected")
     stored, _ = run_together(
         spark,

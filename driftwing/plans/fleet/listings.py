@@ -5,8 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from driftwing.functions.text import base_name, extension, folder_of, is_in, quote
 from driftwing.operators.columns import derive, project, summarise
 from driftwing.plans.fleet.deployments import PROJECTS, valid_deployments
-from driftwing.sources.folders import read_input
-from driftwing.sources.tables import read_table
+from driftwing.sources.inputs import read_input
 
 DOCK = "dock/"
 ARCHIVE = "deployments/"
@@ -78,7 +77,7 @@ def folder_layout_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell which of the folders that processing relies on exist, before a run trips over one."""
     shared = ", ".join(map(quote, [*(f"{ARCHIVE}{name}/" for name in PROJECTS), CACHE]))
     own = ", ".join(f"concat('{ARCHIVE}', folder, '/{path}')" for path in DEPLOYMENT_FOLDERS)
-    deployments = valid_deployments(read_table(spark, data_dir, "deployments"))
+    deployments = valid_deployments(read_input(spark, data_dir, "deployments"))
     expected = project(deployments, f"explode(array({own})) AS folder_path", "deployment").union(
         spark.sql(f"SELECT explode(array({shared})), string(NULL)")
     )

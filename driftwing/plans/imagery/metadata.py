@@ -20,8 +20,7 @@ from driftwing.session import run_together
 from driftwing.sinks.products import ProductStore
 from driftwing.sinks.tables import write_report
 from driftwing.sinks.text_files import TextFile
-from driftwing.sources.folders import read_input
-from driftwing.sources.tables import read_table
+from driftwing.sources.inputs import read_input
 from driftwing.workspace import held, materialize, output_root
 
 log = logging.getLogger(__name__)
@@ -122,7 +121,7 @@ def image_metadata(
     """Write the position, depth and attitude of every image, where a deployment's names all fit."""
     store = ProductStore(spark, output_root(spark, out_dir))
     images = list_images(read_input(spark, data_dir, "image_files"), extension)
-    staged = read_table(spark, data_dir, "sensor_rows")
+    staged = read_input(spark, data_dir, "sensor_rows")
     with held(camera_series(staged, images, GLIDER_STATE, data_mode)) as series:
         return write_image_metadata(images, series, store, data_mode)
 
@@ -136,7 +135,7 @@ def image_metadata_lenient(
     status = """CASE WHEN img_dt IS NULL THEN 'bad_name' WHEN glider_dt IS NULL THEN 'no_data'
                      ELSE 'ok' END AS status"""
     columns = ("file_path", "deployment", status, *MATCH_TIMES, *place)
-    with held(camera_series(read_table(spark, data_dir, "sensor_rows"), images, place)) as series:
+    with held(camera_series(read_input(spark, data_dir, "sensor_rows"), images, place)) as series:
         metadata = materialize(project(match_images(with_image_time(images), series), *columns))
     failed = project(metadata.where("status != 'ok'"), "file_path", "deployment", reason="status")
     write_report(failed, output_root(spark, out_dir), "unmatched_images", warn=True)
@@ -149,7 +148,7 @@ def image_profile_coverage(
     """Count each dive's and climb's images by depth band, to show which water the camera saw."""
     images = list_images(read_input(spark, data_dir, "image_files"))
     dated = with_image_time(images).where("img_dt IS NOT NULL")
-    staged = read_table(spark, data_dir, "sensor_rows")
+    staged = read_input(spark, data_dir, "sensor_rows")
     seconds, series = run_together(
         spark,
         lambda: materialize(summarise(dated, ["deployment", "img_dt"], n="count(1)")),
@@ -159,7 +158,7 @@ def image_profile_coverage(
     located = match_positions(seconds, _samples(series), along, "img_dt", nearest())
     band_top = floor_to("greatest(round(depth, 6), 0)", band_metres)
     banded = derive(located.where("depth IS NOT NULL"), band_top=band_top)
-    spans = named_spans(read_table(spark, data_dir, "profile_spans").where("data_mode = 'delayed'"))
+    spans = named_spans(read_input(spark, data_dir, "profile_spans").where("data_mode = 'delayed'"))
     hours = span_hours(spans, seconds, ["deployment"], "img_dt")
     return summarise(
         join_hours(banded, hours, ["deployment"], "img_dt"),

@@ -12,8 +12,7 @@ from driftwing.plans.fleet.filing import judge_moves, write_moves
 from driftwing.session import run_together
 from driftwing.sinks.tables import write_report
 from driftwing.sinks.text_files import TextFile, write_text_files
-from driftwing.sources.folders import read_input
-from driftwing.sources.tables import read_table
+from driftwing.sources.inputs import read_input
 from driftwing.workspace import materialize, output_root
 
 CAMERA_TYPES = ("glidercam", "shadowgraph")
@@ -98,7 +97,7 @@ def image_name_lists(
     Files of unknown cameras or invalid deployments are refused, and repeated names reported.
     """
     root = output_root(spark, out_dir)
-    homes = valid_deployments(read_table(spark, data_dir, "deployments"))
+    homes = valid_deployments(read_input(spark, data_dir, "deployments"))
     files = derive(
         read_input(spark, data_dir, "image_files").join(homes, "deployment", "left"),
         img_file=base_name("file_path"),

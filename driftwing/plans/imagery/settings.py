@@ -11,7 +11,7 @@ from driftwing.plans.imagery.names import list_images, with_image_time
 from driftwing.session import run_together
 from driftwing.sinks.tables import write_report
 from driftwing.sinks.text_files import TextFile, write_text_files
-from driftwing.sources.folders import read_input
+from driftwing.sources.inputs import read_input
 from driftwing.workspace import materialize, output_root
 
 # The kinds of settings file in timeline order: name ending, and which of its lines take effect.

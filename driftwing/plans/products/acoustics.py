@@ -11,7 +11,7 @@ from driftwing.plans.products.cleaning import ROW_KEY, along_time, clean_series
 from driftwing.sensors import SERIES_KEYS
 from driftwing.sinks.products import ProductStore
 from driftwing.sinks.text_files import TextFile
-from driftwing.sources.tables import read_table
+from driftwing.sources.inputs import read_input
 from driftwing.workspace import materialize, output_root
 
 log = logging.getLogger(__name__)
@@ -77,7 +77,7 @@ def write_acoustics(
 
 
 def _stored_series(spark: SparkSession, data_dir: str, variables: tuple[str, ...]) -> DataFrame:
-    series = clean_series(read_table(spark, data_dir, "sensor_rows"), variables)
+    series = clean_series(read_input(spark, data_dir, "sensor_rows"), variables)
     require_columns(series, variables, "acoustics files")
     return materialize(project(series, *ROW_KEY, *variables))
 

@@ -21,7 +21,7 @@ from driftwing.operators.series import Series, by_time
 from driftwing.sensors import INTERPOLATED, SENSOR_COLUMNS, SERIES_KEYS
 from driftwing.session import run_together
 from driftwing.sinks.tables import gathered, replace_partitions, write_report
-from driftwing.sources.tables import read_table
+from driftwing.sources.inputs import read_input
 from driftwing.workspace import output_root
 
 ROW_KEY = (*SERIES_KEYS, "sample_time")
@@ -92,7 +92,7 @@ def clean_series(
 
 def read_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     """`clean_rows` of the staged table `sensor_rows`."""
-    return clean_rows(read_table(spark, data_dir, "sensor_rows"))
+    return clean_rows(read_input(spark, data_dir, "sensor_rows"))
 
 
 def write_clean_table(series: DataFrame, path: str) -> DataFrame:
@@ -136,7 +136,7 @@ def clean_interpolate(
 
     Rows without a time are set aside, and the numbers of removed rows are reported.
     """
-    root, staged = output_root(spark, out_dir), read_table(spark, data_dir, "sensor_rows")
+    root, staged = output_root(spark, out_dir), read_input(spark, data_dir, "sensor_rows")
     clean, _ = run_together(
         spark,
         lambda: write_clean_table(clean_series(staged, in_order=True), f"{root}/clean"),
@@ -149,7 +149,7 @@ def clean_interpolate(
 def cleaning_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Account for each staged row as undated, at the epoch, kept or a repeat."""
     times = summarise(
-        read_table(spark, data_dir, "sensor_rows"),
+        read_input(spark, data_dir, "sensor_rows"),
         TIME_FIRST,
         n="count(1)",
         several_files="min(source_file) != max(source_file)",
@@ -168,4 +168,4 @@ def cleaning_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dedupe_coalesce(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge rows of equal time sensor by sensor, where keeping one whole row would lose values."""
-    return coalesce_repeats(read_table(spark, data_dir, "sensor_rows"))
+    return coalesce_repeats(read_input(spark, data_dir, "sensor_rows"))

@@ -13,8 +13,8 @@ from driftwing.operators.lookup import lookup_table
 from driftwing.plans.products import cleaning
 from driftwing.plans.products.cleaning import CLEAN_FOLDERS, PRECEDENCE, ROW_KEY, TIME_FIRST
 from driftwing.sensors import INTERPOLATED, SERIES_KEYS
-from driftwing.sinks.tables import read_partitions
-from driftwing.sources.tables import read_table
+from driftwing.sources.inputs import read_input
+from driftwing.sources.tables import read_partitions
 from driftwing.workspace import held, materialize, output_root
 
 # A smaller change of an interpolated depth, in metres, is not reported.
@@ -101,7 +101,7 @@ def late_file_merge(
     A row is `inserted`, `replaced`, or `reinterpolated` because a neighbour's depth came in.
     """
     path = f"{output_root(spark, out_dir)}/clean"
-    staged = read_table(spark, data_dir, "sensor_rows")
+    staged = read_input(spark, data_dir, "sensor_rows")
     is_late = f"{seconds_between('sample_time', 'arrived_at')} > {late_hours * 3600}"
     timely = cleaning.clean_series(staged.where(f"NOT {is_late}"), in_order=True)
     cleaning.write_clean_table(timely, path)

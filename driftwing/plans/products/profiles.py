@@ -17,7 +17,7 @@ from driftwing.sensors import SERIES_KEYS
 from driftwing.session import run_together
 from driftwing.sinks.products import ProductStore
 from driftwing.sinks.tables import gathered, write_report
-from driftwing.sources.tables import read_table
+from driftwing.sources.inputs import read_input
 from driftwing.workspace import materialize, output_root
 
 SPAN_TIMES = ("profile_time", "start_time", "end_time")
@@ -87,7 +87,7 @@ def locate_profiles(clean: DataFrame, spans: DataFrame) -> DataFrame:
 
 def profile_product(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
     """Write every dive and climb as a named profile, the form in which archives take the data."""
-    staged, spans = (read_table(spark, data_dir, name) for name in ("sensor_rows", "profile_spans"))
+    staged, spans = (read_input(spark, data_dir, name) for name in ("sensor_rows", "profile_spans"))
     series = clean_series(staged, COMMON_INTERPOLATED, in_order=True)
     store = ProductStore(spark, output_root(spark, out_dir))
     write_profiles(series, spans, store, footprint=staged)
@@ -100,6 +100,6 @@ def profile_centers(
     spark: SparkSession, data_dir: str, *, shortest_seconds: float = SHORTEST_PROFILE_SECONDS
 ) -> DataFrame:
     """Give each full-length profile the one time and position by which archives index it."""
-    staged, spans = (read_table(spark, data_dir, name) for name in ("sensor_rows", "profile_spans"))
+    staged, spans = (read_input(spark, data_dir, name) for name in ("sensor_rows", "profile_spans"))
     long_enough = spans.where(f"{finite('total_seconds')} >= {shortest_seconds}")
     return locate_profiles(clean_rows(staged), long_enough)

@@ -13,7 +13,7 @@ from driftwing.plans.fleet.catalog import one_per_sensor
 from driftwing.plans.products.cleaning import ROW_KEY, dated_rows, last_per_time, read_clean
 from driftwing.sensors import DATA_MODES, SENSOR_COLUMNS, SERIES_KEYS
 from driftwing.sinks.tables import write_table
-from driftwing.sources.tables import read_table
+from driftwing.sources.inputs import read_input
 from driftwing.workspace import materialize, output_root
 
 # A sketch of this accuracy misses a rank by at most one part in that many.
@@ -126,8 +126,8 @@ def coverage_attributes(
     spark: SparkSession, data_dir: str, *, out_dir: str | None = None
 ) -> DataFrame:
     """Measure where and when each product has data, and write its `attributes` filled with that."""
-    measured = measure_coverage(read_table(spark, data_dir, "sensor_rows"))
-    given = read_table(spark, data_dir, "deployments").select("deployment", "global_attributes")
+    measured = measure_coverage(read_input(spark, data_dir, "sensor_rows"))
+    given = read_input(spark, data_dir, "deployments").select("deployment", "global_attributes")
     coverage = materialize(measured.join(given, "deployment", "left"))
     write_table(fill_attributes(coverage), f"{output_root(spark, out_dir)}/attributes")
     title = "if(trim(global_attributes['title']) != '', global_attributes['title'], NULL) AS title"
@@ -136,7 +136,7 @@ def coverage_attributes(
 
 def valid_range_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the readings that their sensor's definition rules out; the products keep them."""
-    return out_of_range(read_clean(spark, data_dir), read_table(spark, data_dir, "sensor_defs"))
+    return out_of_range(read_clean(spark, data_dir), read_input(spark, data_dir, "sensor_defs"))
 
 
 def approx_outlier_bounds(

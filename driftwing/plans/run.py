@@ -20,8 +20,7 @@ from driftwing.sensors import DATA_MODES, SERIES_KEYS
 from driftwing.session import run_together
 from driftwing.sinks.products import ProductStore
 from driftwing.sinks.tables import gathered, write_table
-from driftwing.sources.folders import read_input
-from driftwing.sources.tables import read_table
+from driftwing.sources.inputs import read_input
 from driftwing.workspace import materialize, output_root, scratch_scope
 
 COUNTS = ("trajectory_rows", "n_profiles", "profile_rows", "depth_lines", "image_rows")
@@ -65,11 +64,11 @@ class _Products:
         write_trajectory(gathered(self.series, *ROW_KEY), self.store)
 
     def full_trajectory(self) -> None:
-        sensor_defs = read_table(self.store.spark, self.data_dir, "sensor_defs")
+        sensor_defs = read_input(self.store.spark, self.data_dir, "sensor_defs")
         write_full_trajectory(self.series, sensor_defs, self.store)
 
     def profiles(self) -> None:
-        spans = read_table(self.store.spark, self.data_dir, "profile_spans")
+        spans = read_input(self.store.spark, self.data_dir, "profile_spans")
         write_profiles(self.series, _admitted(spans, self.store), self.store, self.series)
 
     def acoustics(self) -> DataFrame:
@@ -132,13 +131,13 @@ def deployment_products_run(
         "acoustics": acoustics,
         "imagery": imagery,
     }
-    root, staged = output_root(spark, out_dir), read_table(spark, data_dir, "sensor_rows")
+    root, staged = output_root(spark, out_dir), read_input(spark, data_dir, "sensor_rows")
     if deployments is not None:
         staged = staged.where(is_in("deployment", deployments))
     if data_mode is not None:
         staged = staged.where(f"data_mode = {quote(data_mode)}")
     with scratch_scope(spark):
-        verdicts = lookup_table(admit_series(staged, read_table(spark, data_dir, "deployments")))
+        verdicts = lookup_table(admit_series(staged, read_input(spark, data_dir, "deployments")))
         homes = verdicts.where("status = 'done'").select(*SERIES_KEYS, "project", "season")
         store = ProductStore(spark, root, homes)
         series = materialize(clean_series(_admitted(staged, store), in_order=True))

@@ -11,7 +11,8 @@ from driftwing.operators.series import by_time, by_value
 from driftwing.plans.science.samples import PROFILE_KEY, SAMPLE_KEY, per_sample, read_samples
 from driftwing.session import run_together
 from driftwing.sinks.tables import write_report, write_table
-from driftwing.sources.folders import read_bottle_sheets, read_input
+from driftwing.sources.folders import read_bottle_sheets
+from driftwing.sources.inputs import read_input
 from driftwing.workspace import materialize, output_root
 
 CAST_TIME_LAYOUT = "dd/MM/yyyy HH:mm"

@@ -11,7 +11,7 @@ from driftwing.operators.percentiles import exact_percentiles
 from driftwing.operators.ranking import first_rows
 from driftwing.operators.series import Series, by_time, running_total
 from driftwing.sinks.tables import gathered, replace_partitions
-from driftwing.sources.tables import read_table
+from driftwing.sources.inputs import read_input
 from driftwing.workspace import output_root
 
 PROFILE_KEY = ["deployment", "profile_id"]
@@ -24,7 +24,7 @@ SCIENCE_VARIABLES = ("idepth", *CTD_VARIABLES, *OPTICAL_VARIABLES, "oxy4_oxygen"
 
 def read_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table `profile_samples`, with null for non-finite values."""
-    return null_non_finite(read_table(spark, data_dir, "profile_samples"))
+    return null_non_finite(read_input(spark, data_dir, "profile_samples"))
 
 
 def along_track(samples: DataFrame) -> Series:
@@ -64,7 +64,7 @@ def number_dives(samples: DataFrame) -> DataFrame:
 
 def dive_numbering(spark: SparkSession, data_dir: str, *, dive: float | None = None) -> DataFrame:
     """Number each deployment's dives along time; with `dive`, return only the one so numbered."""
-    files = read_table(spark, data_dir, "profile_files").select("profile_id", "profile_direction")
+    files = read_input(spark, data_dir, "profile_files").select("profile_id", "profile_direction")
     numbered = number_dives(read_samples(spark, data_dir).select(*SAMPLE_KEY))
     chosen = numbered if dive is None else numbered.where(f"dive = {dive}")
     directed = chosen.join(files, "profile_id", "left")
@@ -96,7 +96,7 @@ def variable_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def profile_attribute_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The attributes of a deployment's combined data set: those on which no two files disagree."""
-    files = read_table(spark, data_dir, "profile_files")
+    files = read_input(spark, data_dir, "profile_files")
     merged = summarise(
         project(files, "deployment", "explode(attrs) AS (attr_name, value)"),
         ["deployment", "attr_name"],
@@ -116,11 +116,11 @@ def profile_sample_extract(
     last: int = 230,
 ) -> DataFrame:
     """Write a run of consecutive profiles from each deployment as a small `sample` to work with."""
-    files = read_table(spark, data_dir, "profile_files")
+    files = read_input(spark, data_dir, "profile_files")
     names = files.select("profile_id", "deployment", "file_name")
     leading = first_rows(names, ["deployment"], ["file_name", "profile_id"], last, "position")
     chosen = lookup_table(leading.where(f"position >= {first}"))
-    archive = read_table(spark, data_dir, "profile_samples")
+    archive = read_input(spark, data_dir, "profile_samples")
     samples = archive.join(chosen, "profile_id", "left_semi").select(archive.columns)
     path = f"{output_root(spark, out_dir)}/sample"
     written = replace_partitions(gathered(samples, *SAMPLE_KEY), path, ["deployment"], SAMPLE_KEY)

@@ -4,13 +4,11 @@ import json
 import logging
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import DataFrame
 
-from driftwing.functions.text import identifier
-from driftwing.operators.columns import project
-from driftwing.session import prepare, task_count
-from driftwing.workspace import exists, read_back, read_note, store, write_note
+from driftwing.session import task_count
+from driftwing.sources.tables import note_path, read_partitions
+from driftwing.workspace import read_back, store, write_note
 
 log = logging.getLogger(__name__)
 
@@ -59,24 +57,7 @@ def write_partitions(
         .parquet(path)
     )
     note = {"schema": rows.schema.jsonValue(), "folders": list(folders)}
-    write_note(rows.sparkSession, f"{path}/_{name}.json", json.dumps(note))
-
-
-def is_complete(spark: SparkSession, path: str, name: str = "table") -> bool:
-    """Whether `write_partitions` has finished the table at `path`."""
-    return exists(spark, f"{path}/_{name}.json")
-
-
-def read_partitions(spark: SparkSession, path: str, name: str = "table") -> DataFrame:
-    """A table with the very columns that `write_partitions` was given, even if it has no rows."""
-    note = json.loads(read_note(spark, f"{path}/_{name}.json"))
-    schema = StructType.fromJson(note["schema"])
-    # Spark reads the folder of an empty name back as null.
-    columns = (
-        f"coalesce({column}, '') AS {column}" if column in note["folders"] else identifier(column)
-        for column in schema.names
-    )
-    return project(prepare(spark).read.schema(schema).parquet(path), *columns)
+    write_note(rows.sparkSession, note_path(path, name), json.dumps(note))
 
 
 def replace_partitions(

@@ -38,8 +38,8 @@ def _with_json(files: DataFrame) -> DataFrame:
 
 
 def read_sensor_definitions(spark: SparkSession, path: str) -> DataFrame:
-    """One row per entry of a YAML file that maps sensor names to their definitions."""
-    files = prepare(spark).read.text(str(path), wholetext=True).toDF("file_text")
+    """One row per entry of the YAML files at `path`, which map sensor names to definitions."""
+    files = prepare(spark).read.text(path, wholetext=True).toDF("file_text")
     entries = f"explode(from_json(json, 'MAP<STRING, {_SENSOR}>')) AS (sensor, entry)"
     return project(
         project(_with_json(files), entries),

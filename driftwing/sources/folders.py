@@ -1,13 +1,6 @@
-"""Inputs that arrive as loose files, read into the same rows as their packed tables.
+"""Inputs that arrive as loose files, read into the same rows as their packed tables."""
 
-A data folder may hold an input as the table `{name}.parquet`, as files below `{name}/`, or both:
-new files come loose, and packing them later spares Spark from listing millions of small objects.
-The jobs read whatever is there.
-"""
-
-from collections.abc import Callable
 from dataclasses import dataclass
-from functools import reduce
 from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,8 +9,7 @@ from driftwing.functions.text import matches, quote
 from driftwing.operators.columns import derive, project
 from driftwing.sensors import SERIES_KEYS
 from driftwing.session import prepare
-from driftwing.sources.tables import read_table, table_path
-from driftwing.workspace import exists, qualified
+from driftwing.workspace import qualified
 
 BOTTLE_SCHEMA = """bottle_id BIGINT, deployment STRING, cast_time STRING,
     depth DOUBLE, density DOUBLE, sal DOUBLE"""
@@ -86,25 +78,3 @@ def read_bottle_sheets(spark: SparkSession, path: str) -> DataFrame:
     """Bottle samples from CSV files with a header. Cast times stay text until they are checked."""
     options = {"header": True, "enforceSchema": False, "multiLine": True, "escape": '"'}
     return prepare(spark).read.schema(BOTTLE_SCHEMA).options(**options).csv(path)
-
-
-_LOOSE_READERS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
-    "segment_files": SEGMENT_FILES.read,
-    "dba_files": MERGED_FILES.read,
-    "camera_configs": SETTINGS_FILES.read,
-    "image_files": IMAGE_FILES.read,
-    "store_objects": list_objects,
-    "bottle_samples": read_bottle_sheets,
-}
-
-
-def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The named input from its packed table, its loose files, or both."""
-    parts = []
-    if exists(spark, table_path(data_dir, name)):
-        parts.append(read_table(spark, data_dir, name))
-    if exists(spark, f"{data_dir}/{name}"):
-        parts.append(_LOOSE_READERS[name](spark, f"{data_dir}/{name}"))
-    if not parts:
-        raise FileNotFoundError(f"{data_dir} holds neither {name}.parquet nor a folder {name}")
-    return reduce(DataFrame.unionByName, parts)

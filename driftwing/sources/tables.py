@@ -1,10 +1,14 @@
-"""The fleet's Parquet tables, each stored as `{data_dir}/{name}.parquet`."""
+"""Parquet tables. Those of a data folder lie at `{data_dir}/{name}.parquet`."""
 
-from collections.abc import Sequence
+import json
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
+from driftwing.functions.text import identifier
+from driftwing.operators.columns import project
 from driftwing.session import prepare
+from driftwing.workspace import exists, read_note
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -12,12 +16,36 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
+def note_path(path: str, name: str) -> str:
+    """Where `write_partitions` notes the schema of a table that it has finished."""
+    return f"{path}/_{name}.json"
+
+
+def is_complete(spark: SparkSession, path: str, name: str = "table") -> bool:
+    """Whether `write_partitions` has finished the table at `path`."""
+    return exists(spark, note_path(path, name))
+
+
+def read_partitions(spark: SparkSession, path: str, name: str = "table") -> DataFrame:
+    """A table with the very columns that `write_partitions` was given, even if it has no rows."""
+    note = json.loads(read_note(spark, note_path(path, name)))
+    schema = StructType.fromJson(note["schema"])
+    # Spark reads the folder of an empty name back as null.
+    columns = (
+        f"coalesce({column}, '') AS {column}" if column in note["folders"] else identifier(column)
+        for column in schema.names
+    )
+    return project(prepare(spark).read.schema(schema).parquet(path), *columns)
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The named table."""
-    return prepare(spark).read.parquet(table_path(data_dir, name))
+    """The named table, whether a job of this library or anything else wrote it."""
+    path = table_path(data_dir, name)
+    if is_complete(spark, path):
+        return read_partitions(spark, path)
+    return prepare(spark).read.parquet(path)
 
 
-def read_combined(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """Several Parquet data sets as one, with all their columns; null where a set lacks one."""
-    reader = prepare(spark).read.options(mergeSchema=True, recursiveFileLookup=True)
-    return reader.parquet(*map(str, paths))
+def read_combined(spark: SparkSession, folder: str) -> DataFrame:
+    """All Parquet data sets below `folder` as one table; null where a set lacks a column."""
+    return prepare(spark).read.options(mergeSchema=True, recursiveFileLookup=True).parquet(folder)

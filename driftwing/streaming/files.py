@@ -11,7 +11,7 @@ from driftwing.plans.ingest.segments import with_roles
 from driftwing.sensors import SERIES_KEYS
 from driftwing.session import run_together
 from driftwing.sinks.upserts import UpsertTable
-from driftwing.sources.folders import read_input
+from driftwing.sources.inputs import read_input
 from driftwing.sources.sensor_text import rejects
 from driftwing.streaming.runner import DELIVERIES, replay, start
 from driftwing.workspace import held, output_root

@@ -12,7 +12,7 @@ from driftwing.plans.products.cleaning import clean_series
 from driftwing.plans.products.trajectory import staged_to_trajectory
 from driftwing.sinks.products import ProductStore
 from driftwing.sinks.upserts import UpsertTable
-from driftwing.sources.folders import read_input
+from driftwing.sources.inputs import read_input
 from driftwing.streaming.runner import DELIVERIES, arrival_cuts
 from driftwing.workspace import exists, output_root, scratch_scope
 

@@ -23,7 +23,7 @@ from driftwing.plans.products.cleaning import (
 )
 from driftwing.sensors import INTERPOLATED, SERIES_KEYS
 from driftwing.sinks.upserts import UpsertTable
-from driftwing.sources.tables import read_table
+from driftwing.sources.inputs import read_input
 from driftwing.streaming.runner import DELIVERIES, replay, start
 from driftwing.workspace import materialize, output_root, scratch_scope
 
@@ -128,7 +128,7 @@ def stream_dedupe_first(
 ) -> DataFrame:
     """Hand on each sample the first time it is heard, for consumers that cannot take one back."""
     root = output_root(spark, out_dir)
-    replay(read_table(spark, data_dir, "sensor_rows"), root, start_dedupe, deliveries)
+    replay(read_input(spark, data_dir, "sensor_rows"), root, start_dedupe, deliveries)
     return project(read_rows(spark, root), *ROW_KEY, *FIRST_ARRIVAL, "m_depth", "sci_water_temp")
 
 
@@ -137,7 +137,7 @@ def stream_clean_upsert(
 ) -> DataFrame:
     """Keep a clean table of all sensors current as rows come in; returns its depth and attitude."""
     root = output_root(spark, out_dir)
-    replay(read_table(spark, data_dir, "sensor_rows"), root, start_clean_upsert, deliveries)
+    replay(read_input(spark, data_dir, "sensor_rows"), root, start_clean_upsert, deliveries)
     return project(read_rows(spark, root), *ROW_KEY, *PRECEDENCE, "depth", *ATTITUDE.values())
 
 
@@ -146,7 +146,7 @@ def stream_interpolation(
 ) -> DataFrame:
     """Fill depth and attitude while rows come in, each gap as soon as a reading closes it."""
     root = output_root(spark, out_dir)
-    staged = read_table(spark, data_dir, "sensor_rows")
+    staged = read_input(spark, data_dir, "sensor_rows")
     needed = staged.select(*ROW_KEY, *FIRST_ARRIVAL, *ATTITUDE.values())
     replay(needed, root, start_interpolation, deliveries)
     return project(read_rows(spark, root), *ROW_KEY, *ATTITUDE)

@@ -46,8 +46,8 @@ def replay(table: DataFrame, root: str, starter: Starter, deliveries: int = DELI
     """Feed an archived table to a stream in order of arrival, to fill or rebuild its output.
 
     The table lands in `{root}/landing` in several deliveries, which bounds the size of a batch.
-    The stream stops after each and resumes from its saved progress. What has landed before is
-    not delivered again, so a replay can itself be stopped, or repeated on a grown table.
+    The stream stops after each and resumes from its saved progress. Only rows that arrived after
+    the last landed one are delivered, so a replay can itself be stopped and started again.
     """
     spark, landing = table.sparkSession, f"{root}/landing"
     delivery = 0

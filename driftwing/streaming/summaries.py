@@ -14,7 +14,7 @@ from driftwing.operators.columns import derive, project, summarise
 from driftwing.plans.products.cleaning import ROW_KEY, dated_rows
 from driftwing.sensors import SERIES_KEYS
 from driftwing.sinks.upserts import UpsertTable
-from driftwing.sources.tables import read_table
+from driftwing.sources.inputs import read_input
 from driftwing.streaming.runner import DELIVERIES, replay, start
 from driftwing.workspace import output_root
 
@@ -81,7 +81,7 @@ def read_sessions(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _arrivals(spark: SparkSession, data_dir: str, *sensors: str) -> DataFrame:
-    return project(read_table(spark, data_dir, "sensor_rows"), *ROW_KEY, "arrived_at", *sensors)
+    return project(read_input(spark, data_dir, "sensor_rows"), *ROW_KEY, "arrived_at", *sensors)
 
 
 def stream_hourly_coverage(

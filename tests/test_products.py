@@ -19,8 +19,7 @@ from driftwing.plans.products import (
     trajectory,
 )
 from driftwing.sinks.products import ProductStore
-from driftwing.sinks.tables import read_partitions
-from driftwing.sources.tables import read_table
+from driftwing.sources.tables import read_partitions, read_table
 from driftwing.workspace import qualified
 from tests.odd_rows import PLAIN, staged
 from tests.support import (

@@ -18,7 +18,7 @@ from driftwing.plans.science import (
     samples,
     sql,
 )
-from driftwing.sinks.tables import read_partitions
+from driftwing.sources.tables import read_partitions
 from tests.odd_rows import sample
 from tests.support import (
     assert_same_table,

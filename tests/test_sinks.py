@@ -4,9 +4,10 @@ from pathlib import Path
 
 from pyspark import TaskContext
 
-from driftwing.sinks.tables import is_complete, read_partitions, write_partitions
+from driftwing.sinks.tables import write_partitions
 from driftwing.sinks.text_files import TextFile, write_text_files, write_whole_files
 from driftwing.sinks.upserts import UpsertTable
+from driftwing.sources.tables import is_complete, read_partitions
 from driftwing.workspace import held, materialize, qualified
 from tests.support import values
 

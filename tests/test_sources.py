@@ -1,14 +1,11 @@
 """Reading loose files, listings, bottle sheets and YAML configuration."""
 
-from pathlib import Path
-
 import pytest
 
 from driftwing.plans.fleet.catalog import one_per_sensor
 from driftwing.plans.fleet.deployments import flatten_instruments
-from driftwing.sources.config import read_deployment_configs, read_sensor_definitions
-from driftwing.sources.folders import read_input
-from driftwing.sources.tables import read_combined, read_table
+from driftwing.sources.inputs import read_input
+from driftwing.sources.tables import read_table
 from tests.odd_rows import sensor_file
 from tests.support import data_dir, values, write_files, write_tables
 
@@ -49,10 +46,10 @@ def test_a_missing_input_is_named(spark, tmp_path):
         read_input(spark, str(tmp_path), "dba_files")
 
 
-def test_data_sets_with_different_columns_combine(spark, tmp_path: Path):
-    spark.sql("SELECT 1 AS n, 5 AS a").write.parquet(str(tmp_path / "one"))
-    spark.sql("SELECT 2 AS n, 6 AS b").write.parquet(str(tmp_path / "two"))
-    combined = read_combined(spark, [tmp_path / "one", tmp_path / "two"])
+def test_data_sets_with_different_columns_combine(spark, tmp_path):
+    spark.sql("SELECT 1 AS n, 5 AS a").write.parquet(str(tmp_path / "profile_samples/one"))
+    spark.sql("SELECT 2 AS n, 6 AS b").write.parquet(str(tmp_path / "profile_samples/two"))
+    combined = read_input(spark, str(tmp_path), "profile_samples")
     assert values(combined, "n", "a", "b") == [(1, 5, None), (2, None, 6)]
 
 
@@ -66,8 +63,8 @@ m_flag:
   dtype: i1
   nc_var_name: flag
 """
-    write_files(tmp_path, {"sensors.yml": text})
-    definitions = read_sensor_definitions(spark, tmp_path / "sensors.yml")
+    write_files(tmp_path, {"sensor_defs/sensors.yml": text})
+    definitions = read_input(spark, str(tmp_path), "sensor_defs")
     assert definitions.dtypes == read_table(spark, data_dir("sf0.001"), "sensor_defs").dtypes
     resolved = values(one_per_sensor(definitions), "sensor", "variable", "value_type", "valid_high")
     assert resolved == [("m_flag", "flag", "tinyint", None), ("salinity", "salinity", "float", 40)]
@@ -75,14 +72,14 @@ m_flag:
 
 def test_deployments_come_from_their_configuration_folders(spark, tmp_path):
     write_files(
-        tmp_path / "POLAR/2022-23/g-20221205/data/data-config",
+        tmp_path / "deployments/POLAR/2022-23/g-20221205/data/data-config",
         {
             "deployment.yml": "platform: {id: g, instrument: ctd}\nglobal_attributes: {title: Own}",
             "global_attributes.yml": "title: ' '\nproduct_version: 0.0",
             "instruments.yml": "- {nc_var_name: ctd, attrs: {calibration_date: 2011-04-21}}",
         },
     )
-    deployments = read_deployment_configs(spark, str(tmp_path))
+    deployments = read_input(spark, str(tmp_path), "deployments")
     assert deployments.dtypes == read_table(spark, data_dir("sf0.001"), "deployments").dtypes
     [row] = deployments.collect()
     assert (row.deployment, row.project) == ("g-20221205", "POLAR")
