@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from driftwing.functions.times import micros
 from driftwing.operators.columns import derive
 from driftwing.operators.lookup import for_join
-from driftwing.workspace import Stored, store
+from driftwing.workspace import Stored, write_counted
 
 # A span of more hours than this is listed only under those hours in which points exist.
 SHORT_SPAN_HOURS = 48
@@ -39,7 +39,7 @@ def span_hours(spans: DataFrame, footprint: DataFrame, keys: Sequence[str], time
         .where(f"_hour BETWEEN {first} AND {last}")
         .drop("_period")
     )
-    return store(short.unionByName(long))
+    return write_counted(short.unionByName(long))
 
 
 def join_hours(points: DataFrame, hours: Stored, keys: Sequence[str], time: str) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from driftwing.session import setting
-from driftwing.workspace import Stored, store, stored_bytes
+from driftwing.workspace import Stored, stored_bytes, write_counted
 
 
 def is_small(facts: Stored) -> bool:
@@ -26,4 +26,4 @@ def for_join(facts: Stored) -> DataFrame:
 
 def lookup_table(facts: DataFrame) -> DataFrame:
     """Compute and store `facts` `for_join`. They grow with the fleet, so no size is assumed."""
-    return for_join(store(facts))
+    return for_join(write_counted(facts))

@@ -16,7 +16,7 @@ from driftwing.functions.text import quote
 from driftwing.operators.columns import derive, project, stack, summarise
 from driftwing.operators.lookup import for_join
 from driftwing.session import setting
-from driftwing.workspace import store
+from driftwing.workspace import write_counted
 
 # The first cells need no look at the data: there are 32 for each doubling of the size, so that
 # under 140,000 span all numbers. The offset lifts the least number's logarithm above zero.
@@ -49,7 +49,7 @@ def _values_at_ranks(
     while rule:
         cell = f"_cell_{len(path)}"
         placed = derive(values, **{cell: rule})
-        cells = store(_ranked_cells(placed, path, cell).where(wanted), flag=crowded)
+        cells = write_counted(_ranked_cells(placed, path, cell).where(wanted), flag=crowded)
         path.append(cell)
         values = placed.select(*path, "_value").join(for_join(cells), path)
         rule = _FINER_CELL if cells.n_flagged else None

@@ -17,9 +17,9 @@ from pyspark.sql import DataFrame
 
 from driftwing.functions.numeric import number
 from driftwing.operators.columns import derive, project, summarise
-from driftwing.operators.lookup import lookup_table
+from driftwing.operators.lookup import for_join
 from driftwing.session import setting, task_count
-from driftwing.workspace import materialize
+from driftwing.workspace import materialize, write_counted
 
 log = logging.getLogger(__name__)
 
@@ -104,13 +104,14 @@ def _fit_shards(dealt: DataFrame, keys: list[str], epsilon: float) -> DataFrame:
 
 def _settle(points: DataFrame, lines: DataFrame, keys: list[str], epsilon: float) -> DataFrame:
     """Improve the lines over all their points until none of them moves any more."""
-    lines = lookup_table(lines)
+    stored = write_counted(lines)
     for _ in range(CLUSTER_STEPS):
-        lines = lookup_table(_step_on_cluster(points, lines, keys, epsilon))
-        if lines.where("NOT _settled").isEmpty():
-            return lines
-    log.warning("Some robust lines were still moving after %d passes", CLUSTER_STEPS)
-    return lines
+        stepped = _step_on_cluster(points, for_join(stored), keys, epsilon)
+        stored = write_counted(stepped, flag="NOT _settled")
+        if not stored.n_flagged:
+            return stored.rows
+    log.warning("%d lines were still moving after %d passes", stored.n_flagged, CLUSTER_STEPS)
+    return stored.rows
 
 
 def huber_lines(
@@ -128,11 +129,12 @@ def huber_lines(
     plain = project(pairs, *keys, _x=f"double({x})", _y=f"double({y})").dropna()
     points = summarise(plain, [*keys, "_x", "_y"], _count="double(count(1))")
     sizes = summarise(points, keys, _shards=f"ceil(count(1) / {limit})")
-    large = lookup_table(sizes.where("_shards > 1"))
+    large = write_counted(sizes.where("_shards > 1"))
     shard = "pmod(xxhash64(_x, _y), coalesce(_shards, 1))"
-    lines = _fit_shards(derive(points.join(large, keys, "left"), _shard=shard), keys, epsilon)
-    if not large.isEmpty():
-        lines, many = materialize(lines), materialize(points.join(large, keys, "left_semi"))
+    dealt = derive(points.join(for_join(large), keys, "left"), _shard=shard)
+    lines = _fit_shards(dealt, keys, epsilon)
+    if large.n_rows:
+        lines, many = materialize(lines), materialize(dealt.where("_shards > 1"))
         improved = _settle(many, lines.where("NOT _settled"), keys, epsilon)
         lines = lines.where("_settled").unionByName(improved)
     return lines.select(*keys, "slope", "intercept", "sigma")

@@ -18,7 +18,7 @@ from driftwing.operators.columns import derive, project, summarise
 from driftwing.operators.lookup import lookup_table
 from driftwing.operators.ranking import keep_last
 from driftwing.session import setting
-from driftwing.workspace import materialize, store
+from driftwing.workspace import materialize, write_counted
 
 AT, BLOCK, PAD, RANGE = "_at", "_block", "_pad", "_range"
 
@@ -119,7 +119,7 @@ def _evened(blocks: Blocks, **aggregates: str) -> tuple[Blocks, bool]:
     """Blocks cut until each is small or has one position, and whether any is still too full."""
     limit, series = setting(blocks.rows.sparkSession, "blockRows"), blocks.series
     counts = summarise(blocks.rows, (*blocks.ids, *series.keys), **_EXTENT, **aggregates)
-    counts = store(counts, flag=f"_rows > {limit}")
+    counts = write_counted(counts, flag=f"_rows > {limit}")
     crowded = counts.rows.where(f"_rows > {limit} AND _from < _to").select(*blocks.home, *_EXTENT)
     if not counts.n_flagged or crowded.isEmpty():
         return replace(blocks, summary=counts.rows), counts.n_flagged > 0

@@ -11,7 +11,7 @@ from driftwing.functions.times import seconds_between
 from driftwing.operators.asof import join_asof, match_positions, nearest
 from driftwing.operators.columns import derive, project, require_columns, summarise
 from driftwing.operators.intervals import join_hours, span_hours
-from driftwing.operators.lookup import lookup_table
+from driftwing.operators.lookup import for_join, lookup_table
 from driftwing.operators.series import by_time
 from driftwing.plans.imagery.names import list_images, naming_schemes, with_image_time
 from driftwing.plans.products.cleaning import ROW_KEY, clean_series
@@ -21,7 +21,7 @@ from driftwing.sinks.products import ProductStore
 from driftwing.sinks.tables import write_report
 from driftwing.sinks.text_files import TextFile
 from driftwing.sources.inputs import read_input
-from driftwing.workspace import held, materialize, output_root
+from driftwing.workspace import held, materialize, output_root, write_counted
 
 log = logging.getLogger(__name__)
 
@@ -95,10 +95,10 @@ def write_image_metadata(
     series = series.where(f"data_mode = {quote(data_mode)}")
     dated = with_image_time(images.join(naming_schemes(images), "deployment"), "time_position")
     with held(dated.drop("first_name")) as dated:
-        verdicts = lookup_table(_judge_deployments(dated, series))
-        accepted = dated.join(verdicts.where("reason IS NULL"), "deployment", "left_semi")
+        verdicts = write_counted(_judge_deployments(dated, series))
+        accepted = dated.join(for_join(verdicts).where("reason IS NULL"), "deployment", "left_semi")
         matched = match_images(accepted, series)
-        refused, uneven = verdicts.where("reason IS NOT NULL"), verdicts.where("uneven_names")
+        refused, uneven = map(verdicts.rows.where, ("reason IS NOT NULL", "uneven_names"))
         metadata, *_ = run_together(
             store.spark,
             lambda: materialize(project(matched, *images.columns, *MATCH_TIMES, *GLIDER_STATE)),

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from driftwing.functions.text import base_name, csv_field, folder_of, is_in, matches, quote
 from driftwing.functions.times import strict_time
 from driftwing.operators.columns import derive, derive_once, project, summarise
-from driftwing.operators.lookup import lookup_table
+from driftwing.operators.lookup import for_join, lookup_table
 from driftwing.operators.ranking import first_rows
 from driftwing.plans.fleet.deployments import valid_deployments
 from driftwing.plans.fleet.filing import judge_moves, write_moves
@@ -13,7 +13,7 @@ from driftwing.session import run_together
 from driftwing.sinks.tables import write_report
 from driftwing.sinks.text_files import TextFile, write_text_files
 from driftwing.sources.inputs import read_input
-from driftwing.workspace import materialize, output_root
+from driftwing.workspace import materialize, output_root, write_counted
 
 CAMERA_TYPES = ("glidercam", "shadowgraph")
 TIME_LAYOUT = "yyyyMMdd-HHmmss"
@@ -112,12 +112,12 @@ def image_name_lists(
     folder = ["project", "season", *camera]
     repeated, *_ = run_together(
         spark,
-        lambda: lookup_table(counts.where("name_count > 1")),
+        lambda: write_counted(counts.where("name_count > 1")),
         lambda: write_text_files(listed, root, folder, ["img_file"], NAME_LIST),
         lambda: write_report(refused, root, "refused_lists", warn=True),
     )
-    write_report(repeated, root, "repeated_names", warn=True)
-    counted = listed.join(repeated, entry, "left").fillna(1, "name_count")
+    write_report(repeated.rows, root, "repeated_names", warn=True)
+    counted = listed.join(for_join(repeated), entry, "left").fillna(1, "name_count")
     return counted.select("file_path", "list_path", "img_file", "name_count")
 
 

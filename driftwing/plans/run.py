@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from driftwing.functions.text import is_in, quote
 from driftwing.operators.columns import derive, project, summarise
-from driftwing.operators.lookup import lookup_table
+from driftwing.operators.lookup import for_join
 from driftwing.plans.fleet.deployments import validate_deployments
 from driftwing.plans.imagery.metadata import write_image_metadata
 from driftwing.plans.imagery.names import list_images
@@ -21,7 +21,7 @@ from driftwing.session import run_together
 from driftwing.sinks.products import ProductStore
 from driftwing.sinks.tables import gathered, write_table
 from driftwing.sources.inputs import read_input
-from driftwing.workspace import materialize, output_root, scratch_scope
+from driftwing.workspace import materialize, output_root, scratch_scope, write_counted
 
 COUNTS = ("trajectory_rows", "n_profiles", "profile_rows", "depth_lines", "image_rows")
 
@@ -137,10 +137,10 @@ def deployment_products_run(
     if data_mode is not None:
         staged = staged.where(f"data_mode = {quote(data_mode)}")
     with scratch_scope(spark):
-        verdicts = lookup_table(admit_series(staged, read_input(spark, data_dir, "deployments")))
-        homes = verdicts.where("status = 'done'").select(*SERIES_KEYS, "project", "season")
-        store = ProductStore(spark, root, homes)
+        verdicts = write_counted(admit_series(staged, read_input(spark, data_dir, "deployments")))
+        admitted = for_join(verdicts).where("status = 'done'")
+        store = ProductStore(spark, root, homes=admitted.select(*SERIES_KEYS, "project", "season"))
         series = materialize(clean_series(_admitted(staged, store), in_order=True))
         products = _Products(store, data_dir, series, image_mode=data_mode or "delayed")
         tallies = products.write([name for name, wanted in switches.items() if wanted])
-        return write_table(_summary(verdicts, tallies), f"{root}/run_summary")
+        return write_table(_summary(verdicts.rows, tallies), f"{root}/run_summary")

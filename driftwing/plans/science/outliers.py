@@ -155,13 +155,14 @@ def horizontal_outlier_profiles(
     spark: SparkSession,
     data_dir: str,
     *,
+    column: str = "salinity",
     multiplier: float = 3,
     depth_threshold: float = 400,
     fraction: float = 0.1,
 ) -> DataFrame:
-    """Find the profiles whose deep salinity is out of line with the dives before and after."""
+    """Find the profiles whose deep values are out of line with the dives before and after."""
     samples = read_samples(spark, data_dir)
-    verdicts = horizontal_outliers(samples, {"salinity": depth_threshold}, multiplier, fraction)
+    verdicts = horizontal_outliers(samples, {column: depth_threshold}, multiplier, fraction)
     judged = all_profiles(samples).join(verdicts.drop("variable"), PROFILE_KEY, "left")
     return judged.fillna({"n_cells": 0, "n_outliers": 0, "masked": False})
 

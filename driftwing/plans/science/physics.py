@@ -69,7 +69,7 @@ def add_potential_density(
         return f"-_p * {seawater.lapse_rate('_s', '_t', f'_p * {number(share)}')}"
 
     inputs = {"_s": salinity, "_t": temperature, "_p": "pressure"}
-    rows = derive(samples, **{name: or_nan(column) for name, column in inputs.items()})
+    rows = derive_once(samples, **{name: or_nan(column) for name, column in inputs.items()})
     rows = derive(derive(rows, _carried=cooling(1)), _t="_t + _carried / 2")
     for move, from_slope, from_carried in _GILL_STAGES:
         rows = derive(

@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from driftwing.operators.columns import derive, null_non_finite, project, stack, summarise
 from driftwing.operators.interpolate import interpolate
-from driftwing.operators.lookup import lookup_table
+from driftwing.operators.lookup import for_join
 from driftwing.operators.percentiles import exact_percentiles
 from driftwing.operators.ranking import first_rows
 from driftwing.operators.series import Series, by_time, running_total
 from driftwing.sinks.tables import gathered, replace_partitions
 from driftwing.sources.inputs import read_input
-from driftwing.workspace import output_root
+from driftwing.workspace import output_root, write_counted
 
 PROFILE_KEY = ["deployment", "profile_id"]
 SAMPLE_KEY = [*PROFILE_KEY, "sample_time"]
@@ -119,10 +119,10 @@ def profile_sample_extract(
     files = read_input(spark, data_dir, "profile_files")
     names = files.select("profile_id", "deployment", "file_name")
     leading = first_rows(names, ["deployment"], ["file_name", "profile_id"], last, "position")
-    chosen = lookup_table(leading.where(f"position >= {first}"))
+    chosen = write_counted(leading.where(f"position >= {first}"))
     archive = read_input(spark, data_dir, "profile_samples")
-    samples = archive.join(chosen, "profile_id", "left_semi").select(archive.columns)
+    samples = archive.join(for_join(chosen), "profile_id", "left_semi").select(archive.columns)
     path = f"{output_root(spark, out_dir)}/sample"
     written = replace_partitions(gathered(samples, *SAMPLE_KEY), path, ["deployment"], SAMPLE_KEY)
     sizes = summarise(written, ["profile_id"], n_samples="count(1)")
-    return chosen.join(sizes, "profile_id", "left").fillna(0, "n_samples")
+    return chosen.rows.join(sizes, "profile_id", "left").fillna(0, "n_samples")

@@ -6,7 +6,7 @@ from contextvars import copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings under `spark.driftwing.`, with their defaults.
 DEFAULTS = {
@@ -17,6 +17,8 @@ DEFAULTS = {
     # A lookup table is broadcast only within both of these measured sizes.
     "broadcastRows": 500_000,
     "broadcastBytes": 16 * 2**20,
+    # Unless the user chose a number of shuffle partitions, there is one per this much input.
+    "inputBytesPerPartition": 32 * 2**20,
     # The most distinct points that one task holds while fitting a robust line.
     "fitPointsPerTask": 200_000,
 }
@@ -29,6 +31,15 @@ TUNING = {
     "spark.sql.windowExec.buffer.in.memory.threshold": "131072",
 }
 
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+# The number of shuffle partitions that this library chose last, to tell it from the user's own.
+_CHOSEN_PARTITIONS = "spark.driftwing.chosenPartitions"
+
+
+def _choose_partitions(spark: SparkSession, count: int) -> None:
+    for name in (_CHOSEN_PARTITIONS, _SHUFFLE_PARTITIONS):
+        spark.conf.set(name, count)
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -50,18 +61,25 @@ def prepare(spark: SparkSession) -> SparkSession:
     into a daylight-saving gap when it formats them or counts their microseconds.
     """
     spark.conf.set("spark.sql.session.timeZone", "UTC")
-    tuning = dict(TUNING)
-    if is_local(spark):
-        tuning["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
-    for name, value in tuning.items():
+    if spark.conf.get(_SHUFFLE_PARTITIONS, None) is None:
+        _choose_partitions(spark, spark.sparkContext.defaultParallelism)
+    for name, value in TUNING.items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
     return spark
 
 
-def is_local(spark: SparkSession) -> bool:
-    """Whether the session runs on this machine alone."""
-    return spark.sparkContext.master.startswith("local")
+def make_room_for(scan: DataFrame) -> DataFrame:
+    """Raise the number of shuffle partitions to suit this input, unless the user has set it.
+
+    Spark's own default of 200 would put half a terabyte into each partition of a large archive.
+    """
+    spark = scan.sparkSession
+    if spark.conf.get(_CHOSEN_PARTITIONS, None) == str(task_count(spark)):
+        size = int(scan._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+        wanted = size // setting(spark, "inputBytesPerPartition")
+        _choose_partitions(spark, max(wanted, task_count(spark)))
+    return scan
 
 
 def setting(spark: SparkSession, name: str) -> int:
@@ -74,7 +92,7 @@ def task_count(spark: SparkSession) -> int:
 
     Adaptive execution merges partitions by their size, but not those asked for by number.
     """
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return int(spark.conf.get(_SHUFFLE_PARTITIONS))
 
 
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from driftwing.session import task_count
 from driftwing.sources.tables import note_path, read_partitions
-from driftwing.workspace import read_back, store, write_note
+from driftwing.workspace import read_back, write_counted, write_note
 
 log = logging.getLogger(__name__)
 
@@ -22,7 +22,7 @@ def write_table(rows: DataFrame, path: str) -> DataFrame:
 def write_report(rows: DataFrame, root: str, name: str, warn: bool = False) -> int:
     """Store `rows` under `{root}/reports/{name}`; with `warn`, any row makes for a warning."""
     path = f"{root}/reports/{name}"
-    count = store(rows, path=path).n_rows
+    count = write_counted(rows, path=path).n_rows
     level = logging.WARNING if warn and count else logging.INFO
     log.log(level, "%s: %d, listed in %s", name.replace("_", " ").capitalize(), count, path)
     return count

@@ -9,6 +9,7 @@ from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
+from driftwing.session import make_room_for
 from driftwing.sources import config, folders
 from driftwing.sources.tables import read_combined, read_table, table_path
 from driftwing.workspace import exists
@@ -35,4 +36,4 @@ def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
         parts.append(_LOOSE_READERS.get(name, read_combined)(spark, f"{data_dir}/{name}"))
     if not parts:
         raise FileNotFoundError(f"{data_dir} holds neither {name}.parquet nor a folder {name}")
-    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
+    return make_room_for(reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts))

@@ -6,6 +6,7 @@ Each application works in a folder of its own making, which it removes when Pyth
 """
 
 import atexit
+import logging
 import tempfile
 import threading
 import uuid
@@ -18,7 +19,7 @@ from py4j.protocol import Py4JError
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from driftwing.session import is_local
+log = logging.getLogger(__name__)
 
 _application_folders: dict[str, str] = {}
 _lock = threading.Lock()
@@ -73,7 +74,7 @@ def _shared_folder(spark: SparkSession) -> str:
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if shared:
         return shared
-    if is_local(spark):
+    if spark.sparkContext.master.startswith("local"):
         return f"file:{tempfile.gettempdir()}"
     raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach.")
 
@@ -100,7 +101,10 @@ def new_path(spark: SparkSession, label: str) -> str:
 
 def output_root(spark: SparkSession, out_dir: str | None) -> str:
     """Where a job writes: `out_dir`, or for a trial run a folder that goes with the application."""
-    return qualified(spark, out_dir) if out_dir else new_path(spark, "output")
+    if out_dir:
+        return qualified(spark, out_dir)
+    log.info("No output folder was given, so this run's files go when the application ends")
+    return new_path(spark, "output")
 
 
 def read_back(rows: DataFrame, path: str) -> DataFrame:
@@ -124,7 +128,7 @@ class Stored(NamedTuple):
     n_flagged: int
 
 
-def store(rows: DataFrame, flag: str = "false", path: str | None = None) -> Stored:
+def write_counted(rows: DataFrame, flag: str = "false", path: str | None = None) -> Stored:
     """`materialize`, or write to `path`, counting all rows and those for which `flag` holds."""
     path, seen = path or new_path(rows.sparkSession, "table"), Observation()
     counted = rows.observe(seen, F.expr("count(1) n_rows"), F.expr(f"count_if({flag}) n_flagged"))
@@ -152,7 +156,7 @@ def held(rows: DataFrame) -> Iterator[DataFrame]:
 
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
-    """Let all intermediate tables of a `with` block go with it, as a job that never ends must."""
+    """Let all intermediate tables made in a `with` block go with it; write results elsewhere."""
     with scratch_path(spark) as path:
         outer = _scope_folder.set(path)
         try:

@@ -41,6 +41,19 @@ def test_a_folder_tree_serves_as_an_object_listing(spark, tmp_path):
     assert values(listing, "object_name", "size_bytes") == [("dock/g/a.sbd", 3)]
 
 
+def test_shuffles_are_sized_by_the_input_unless_the_user_chose(spark):
+    def partitions_after_reading() -> int:
+        read_input(session, data_dir("sf0.01"), "sensor_rows")
+        return int(session.conf.get("spark.sql.shuffle.partitions"))
+
+    session = spark.newSession()
+    session.conf.set("spark.driftwing.inputBytesPerPartition", "1000")
+    session.conf.unset("spark.sql.shuffle.partitions")
+    assert partitions_after_reading() > 400
+    session.conf.set("spark.sql.shuffle.partitions", "3")
+    assert partitions_after_reading() == 3
+
+
 def test_a_missing_input_is_named(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="dba_files"):
         read_input(spark, str(tmp_path), "dba_files")
