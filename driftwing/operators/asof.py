@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 
 from driftwing.operators.columns import derive, project
 from driftwing.operators.series import AT, Neighbours, Series, unpad, with_neighbours
+from driftwing.workspace import materialize
 
 _NEAR = Neighbours.of("_match")
 
@@ -49,5 +50,5 @@ def match_positions(
 def join_asof(probes: DataFrame, rows: DataFrame, series: Series, on: str, rule: str) -> DataFrame:
     """`match_positions` for any probes: positions may repeat, and a null one matches nothing."""
     place = [*series.keys, on]
-    positions = probes.select(*place).where(f"{on} IS NOT NULL").distinct()
+    positions = materialize(probes.select(*place).where(f"{on} IS NOT NULL").distinct())
     return probes.join(match_positions(positions, rows, series, on, rule), place, "left")

@@ -21,7 +21,7 @@ from driftwing.sinks.products import ProductStore
 from driftwing.sinks.tables import write_report
 from driftwing.sinks.text_files import TextFile
 from driftwing.sources.inputs import read_input
-from driftwing.workspace import held, materialize, output_root, write_counted
+from driftwing.workspace import materialize, output_root, write_counted
 
 log = logging.getLogger(__name__)
 
@@ -44,13 +44,13 @@ METADATA_FILE = TextFile(
 def camera_series(
     staged: DataFrame, images: DataFrame, state: Iterable[str], data_mode: str = "delayed"
 ) -> DataFrame:
-    """The named parts of the glider's state, in one mode, for the deployments that have images."""
+    """The named parts of the glider's state in one mode, stored for deployments with images."""
     with_camera = lookup_table(images.select("deployment").distinct())
     rows = staged.where(f"data_mode = {quote(data_mode)}")
     variables = [GLIDER_STATE[name] for name in state]
     series = clean_series(rows.join(with_camera, "deployment", "left_semi"), variables)
     require_columns(series, variables, "image metadata")
-    return project(series, *ROW_KEY, *variables)
+    return materialize(project(series, *ROW_KEY, *variables))
 
 
 def _samples(series: DataFrame) -> DataFrame:
@@ -81,30 +81,34 @@ def _judge_deployments(dated: DataFrame, series: DataFrame) -> DataFrame:
     )
 
 
+def date_by_first_name(images: DataFrame) -> DataFrame:
+    """The images, stored, with `img_dt` read where their deployment's first name has its time."""
+    dated = with_image_time(images.join(naming_schemes(images), "deployment"), "time_position")
+    return materialize(dated.drop("first_name"))
+
+
 def write_image_metadata(
-    images: DataFrame, series: DataFrame, store: ProductStore, data_mode: str = "delayed"
+    dated: DataFrame, series: DataFrame, store: ProductStore, data_mode: str = "delayed"
 ) -> DataFrame:
-    """Write each deployment's image metadata from a stored, interpolated series, all or nothing.
+    """Write the metadata of the images of `date_by_first_name` from a stored, interpolated series.
 
-    A deployment's first name fixes where the time stands in all its names. One that does not fit
-    suggests a mix-up of files, so the whole deployment is refused and reported.
+    A name that does not fit suggests a mix-up of files, so its whole deployment is refused and
+    reported.
     """
     require_columns(series, (*ROW_KEY, *GLIDER_STATE.values()), "image metadata")
     if data_mode == "rt":
         log.warning("Image metadata will rest on thinned rt data")
     series = series.where(f"data_mode = {quote(data_mode)}")
-    dated = with_image_time(images.join(naming_schemes(images), "deployment"), "time_position")
-    with held(dated.drop("first_name")) as dated:
-        verdicts = write_counted(_judge_deployments(dated, series))
-        accepted = dated.join(for_join(verdicts).where("reason IS NULL"), "deployment", "left_semi")
-        matched = match_images(accepted, series)
-        refused, uneven = map(verdicts.rows.where, ("reason IS NOT NULL", "uneven_names"))
-        metadata, *_ = run_together(
-            store.spark,
-            lambda: materialize(project(matched, *images.columns, *MATCH_TIMES, *GLIDER_STATE)),
-            lambda: write_report(refused, store.root, "refused_imagery", warn=True),
-            lambda: write_report(uneven, store.root, "uneven_name_lengths", warn=True),
-        )
+    verdicts = write_counted(_judge_deployments(dated, series))
+    accepted = dated.join(for_join(verdicts).where("reason IS NULL"), "deployment", "left_semi")
+    refused, uneven = map(verdicts.rows.where, ("reason IS NOT NULL", "uneven_names"))
+    columns = ("file_path", "deployment", "img_file", *MATCH_TIMES, *GLIDER_STATE)
+    metadata, *_ = run_together(
+        store.spark,
+        lambda: materialize(project(match_images(accepted, series), *columns)),
+        lambda: write_report(refused, store.root, "refused_imagery", warn=True),
+        lambda: write_report(uneven, store.root, "uneven_name_lengths", warn=True),
+    )
     rows = derive(metadata, data_mode=quote(data_mode))
     store.write_text(rows, "imagery", ["img_dt", "img_file"], METADATA_FILE)
     return metadata
@@ -122,8 +126,12 @@ def image_metadata(
     store = ProductStore(spark, output_root(spark, out_dir))
     images = list_images(read_input(spark, data_dir, "image_files"), extension)
     staged = read_input(spark, data_dir, "sensor_rows")
-    with held(camera_series(staged, images, GLIDER_STATE, data_mode)) as series:
-        return write_image_metadata(images, series, store, data_mode)
+    dated, series = run_together(
+        spark,
+        lambda: date_by_first_name(images),
+        lambda: camera_series(staged, images, GLIDER_STATE, data_mode),
+    )
+    return write_image_metadata(dated, series, store, data_mode)
 
 
 def image_metadata_lenient(
@@ -135,8 +143,8 @@ def image_metadata_lenient(
     status = """CASE WHEN img_dt IS NULL THEN 'bad_name' WHEN glider_dt IS NULL THEN 'no_data'
                      ELSE 'ok' END AS status"""
     columns = ("file_path", "deployment", status, *MATCH_TIMES, *place)
-    with held(camera_series(read_input(spark, data_dir, "sensor_rows"), images, place)) as series:
-        metadata = materialize(project(match_images(with_image_time(images), series), *columns))
+    series = camera_series(read_input(spark, data_dir, "sensor_rows"), images, place)
+    metadata = materialize(project(match_images(with_image_time(images), series), *columns))
     failed = project(metadata.where("status != 'ok'"), "file_path", "deployment", reason="status")
     write_report(failed, output_root(spark, out_dir), "unmatched_images", warn=True)
     return metadata
@@ -152,7 +160,7 @@ def image_profile_coverage(
     seconds, series = run_together(
         spark,
         lambda: materialize(summarise(dated, ["deployment", "img_dt"], n="count(1)")),
-        lambda: materialize(camera_series(staged, images, ["depth"])),
+        lambda: camera_series(staged, images, ["depth"]),
     )
     along = by_time(seconds, ["deployment"], "img_dt")
     located = match_positions(seconds, _samples(series), along, "img_dt", nearest())

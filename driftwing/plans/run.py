@@ -9,7 +9,7 @@ from driftwing.functions.text import is_in, quote
 from driftwing.operators.columns import derive, project, summarise
 from driftwing.operators.lookup import for_join
 from driftwing.plans.fleet.deployments import validate_deployments
-from driftwing.plans.imagery.metadata import write_image_metadata
+from driftwing.plans.imagery.metadata import date_by_first_name, write_image_metadata
 from driftwing.plans.imagery.names import list_images
 from driftwing.plans.products.acoustics import DEPTH_HEADER_LINES, write_acoustics
 from driftwing.plans.products.cleaning import ROW_KEY, clean_series
@@ -78,7 +78,8 @@ class _Products:
     def imagery(self) -> DataFrame:
         images = list_images(read_input(self.store.spark, self.data_dir, "image_files"))
         images = _admitted(derive(images, data_mode=quote(self.image_mode)), self.store)
-        written = write_image_metadata(images, self.series, self.store, self.image_mode)
+        dated = date_by_first_name(images)
+        written = write_image_metadata(dated, self.series, self.store, self.image_mode)
         return summarise(written, SERIES_KEYS, image_rows="count(1)")
 
     def write(self, names: Sequence[str]) -> list[DataFrame]:
