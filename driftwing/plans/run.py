@@ -77,10 +77,10 @@ class _Products:
 
     def imagery(self) -> DataFrame:
         images = list_images(read_input(self.store.spark, self.data_dir, "image_files"))
-        images = _admitted(derive(images, data_mode=quote(self.image_mode)), self.store)
-        dated = date_by_first_name(images)
+        mode = quote(self.image_mode)
+        dated = date_by_first_name(_admitted(derive(images, data_mode=mode), self.store))
         written = write_image_metadata(dated, self.series, self.store, self.image_mode)
-        return summarise(written, SERIES_KEYS, image_rows="count(1)")
+        return summarise(derive(written, data_mode=mode), SERIES_KEYS, image_rows="count(1)")
 
     def write(self, names: Sequence[str]) -> list[DataFrame]:
         """Run the named steps side by side, and return tables of what they wrote."""

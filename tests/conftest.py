@@ -11,7 +11,7 @@ from pyspark.sql import SparkSession
 from driftwing import build_session
 from driftwing.session import prepare
 from tests.odd_rows import write_odd_fleet
-from tests.support import JobRun
+from tests.support import JobRun, plan_of
 
 # Test inputs are tiny, so quick compilation pays better than thorough compilation.
 JVM_OPTIONS = "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
@@ -22,6 +22,7 @@ def spark(tmp_path_factory) -> SparkSession:
     settings = {
         "spark.sql.shuffle.partitions": "4",
         "spark.sql.sources.parallelPartitionDiscovery.threshold": "1000",
+        "spark.sql.maxMetadataStringLength": "2000",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.driver.memory": "6g",
         "spark.driver.extraJavaOptions": JVM_OPTIONS,
@@ -62,7 +63,7 @@ def run(request, spark, fleet, tmp_path_factory) -> Iterator[Callable[[Callable]
         folder = outputs / job.__name__
         writes = "out_dir" in inspect.signature(job).parameters
         result = job(spark, fleet, out_dir=str(folder)) if writes else job(spark, fleet)
-        return JobRun(result.toArrow(), folder)
+        return JobRun(result.toArrow(), plan_of(result), folder)
 
     def start(job: Callable) -> Future:
         if job not in started:

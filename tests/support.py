@@ -1,9 +1,7 @@
 """Comparing Spark results with DuckDB ones, and building small inputs."""
 
 import os
-from contextlib import redirect_stdout
 from datetime import datetime, timedelta
-from io import StringIO
 from pathlib import Path
 from types import ModuleType
 from typing import NamedTuple
@@ -21,9 +19,10 @@ START = datetime(2023, 1, 10)
 
 
 class JobRun(NamedTuple):
-    """What a job returned, and the folder that it wrote to."""
+    """What a job returned, the plan of that result, and the folder that the job wrote to."""
 
     result: pa.Table
+    plan: str
     folder: Path
 
     def table(self, path: str) -> pa.Table:
@@ -118,12 +117,15 @@ def values(rows: DataFrame, *columns: str) -> list:
     return [tuple(row) if len(columns) > 1 else row[0] for row in found]
 
 
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan as it now stands, as text."""
+    return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
 def executed_plan(rows: DataFrame) -> str:
     """The physical plan as it stands after adaptive execution has run it."""
     rows.collect()
-    with redirect_stdout(StringIO()) as printed:
-        rows.explain()
-    return printed.getvalue().split("== Initial Plan ==")[0]
+    return plan_of(rows)
 
 
 def huber_loss(x, y, slope: float, intercept: float, sigma: float) -> float:
