@@ -10,7 +10,13 @@ from driftwing.operators.interpolate import interpolate
 from driftwing.operators.percentiles import exact_percentiles
 from driftwing.operators.series import by_time, with_previous
 from driftwing.plans.fleet.catalog import one_per_sensor
-from driftwing.plans.products.cleaning import ROW_KEY, dated_rows, last_per_time, read_clean
+from driftwing.plans.products.cleaning import (
+    PRECEDENCE,
+    ROW_KEY,
+    dated_rows,
+    last_per_time,
+    read_clean,
+)
 from driftwing.sensors import DATA_MODES, SENSOR_COLUMNS, SERIES_KEYS
 from driftwing.sinks.tables import write_table
 from driftwing.sources.inputs import read_input
@@ -101,15 +107,14 @@ def sketch_quartiles(clean: DataFrame) -> DataFrame:
     return quartiles.where("n_values > 0")
 
 
-def compare_modes(clean: DataFrame, variables: tuple[str, ...]) -> DataFrame:
+def compare_modes(staged: DataFrame, variables: tuple[str, ...]) -> DataFrame:
     """How far the real-time estimate of each variable is off, at the times of the full record."""
-    side_by_side = {
-        f"{mode}_{name}": f"max(if(data_mode = '{mode}', {name}, NULL))"
-        for mode in DATA_MODES
-        for name in variables
-    }
-    key = ["deployment", "sample_time"]
-    times = materialize(summarise(clean, key, in_full="any(data_mode = 'delayed')", **side_by_side))
+    readings, rank = (f"struct({', '.join(names)})" for names in (variables, PRECEDENCE))
+    kept = {m: f"max_by({readings}, if(data_mode = '{m}', {rank}, NULL))" for m in DATA_MODES}
+    side_by_side = {f"{mode}_{name}": f"{mode}.{name}" for mode in DATA_MODES for name in variables}
+    key = ["sample_time", "deployment"]
+    both = summarise(dated_rows(staged), key, **kept)
+    times = materialize(project(both, *key, in_full="delayed IS NOT NULL", **side_by_side))
     series = by_time(times, ["deployment"], "sample_time")
     estimates = interpolate(times, series, {name: name for name in side_by_side}).where("in_full")
     errors = {name: {"error": f"abs(rt_{name} - delayed_{name})"} for name in variables}
@@ -150,4 +155,4 @@ def approx_outlier_bounds(
 
 def realtime_delayed_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure the error in depth and attitude of products made at sea, against the full record."""
-    return compare_modes(read_clean(spark, data_dir), ("depth", "m_pitch", "m_roll"))
+    return compare_modes(read_input(spark, data_dir, "sensor_rows"), ("depth", "m_pitch", "m_roll"))

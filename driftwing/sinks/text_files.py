@@ -73,9 +73,13 @@ def _fill(template: str, values: Mapping[str, object]) -> str:
 def _publish(store: FileSystem, path: str, chunks: Iterable[bytes]) -> None:
     store.create_dir(dirname(path))
     draft = f"{dirname(path)}/.draft-{uuid.uuid4().hex}"
-    with store.open_output_stream(draft, compression=None) as stream:
-        for chunk in chunks:
-            stream.write(chunk)
+    stream = store.open_output_stream(draft, compression=None)
+    try:
+        with stream:
+            stream.writelines(chunks)
+    except Exception:
+        store.delete_file(draft)
+        raise
     store.move(draft, path)
 
 
