@@ -23,6 +23,16 @@ DEFAULTS = {
     "fitPointsPerTask": 200_000,
 }
 
+# Settings that only a new session can take. Long chains and streams generate the same code again
+# and again; the last two let Spark compile it once.
+AT_START = {
+    "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "5000",
+    "spark.sql.artifact.isolation.enabled": "false",
+}
+
 # Spark settings that the jobs are tuned for. A value that the user has set is left alone.
 TUNING = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
@@ -45,12 +55,7 @@ def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Create or fetch a session. Without `master`, the one given to `spark-submit` applies."""
-    defaults = {
-        "spark.ui.enabled": "false",
-        "spark.ui.showConsoleProgress": "false",
-        "spark.python.sql.dataFrameDebugging.enabled": "false",
-    }
-    builder = SparkSession.builder.appName("driftwing").config(map={**defaults, **(settings or {})})
+    builder = SparkSession.builder.appName("driftwing").config(map={**AT_START, **(settings or {})})
     return prepare((builder.master(master) if master else builder).getOrCreate())
 
 

@@ -13,8 +13,7 @@ from driftwing.session import prepare
 from tests.odd_rows import write_odd_fleet
 from tests.support import JobRun, plan_of
 
-# Test inputs are tiny, so quick compilation pays better than thorough compilation.
-JVM_OPTIONS = "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+JVM_OPTIONS = "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m -Xms3g"
 
 
 @pytest.fixture(scope="session")
