@@ -1,6 +1,6 @@
 """Number literals, missing values and polynomials."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from driftwing.functions.text import matches
 
@@ -13,6 +13,11 @@ def number(value: float) -> str:
     return f"({float(value)!r}D)"
 
 
+def numbers(values: Iterable[float]) -> str:
+    """`values` as a literal array of DOUBLE."""
+    return f"array({', '.join(map(number, values))})"
+
+
 def finite(value: str) -> str:
     """`value` with NaN and the infinities as null, the only missing value used here."""
     return f"if(abs({value}) < double('Infinity'), {value}, NULL)"

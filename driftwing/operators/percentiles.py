@@ -11,7 +11,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
-from driftwing.functions.numeric import number
+from driftwing.functions.numeric import number, numbers
 from driftwing.functions.text import quote
 from driftwing.operators.columns import derive, project, stack, summarise
 from driftwing.operators.lookup import for_join
@@ -74,7 +74,7 @@ def exact_percentiles(
     values = project(rows, *keys, _value=f"double({value})").where("_value IS NOT NULL")
     limit = setting(rows.sparkSession, "blockRows")
     if not summarise(values, keys, n="count(1)").where(f"n > {limit}").count():
-        listed = f"percentile(_value, array({', '.join(map(number, fractions.values()))}))"
+        listed = f"percentile(_value, {numbers(fractions.values())})"
         direct = {name: f"{listed}[{index}]" for index, name in enumerate(fractions)}
         return summarise(values, keys, **({count: "count(1)"} if count else {}), **direct)
 

@@ -7,10 +7,12 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from driftwing.functions.numeric import number
+from driftwing.functions.numeric import number, numbers
 from driftwing.operators.columns import derive, project
 from driftwing.operators.series import AT, Blocks, Series, cut, pad_values, unpad
 
+LONGEST_WRITTEN_SUM = 25
+
 
 @dataclass(frozen=True)
 class Filter:
@@ -31,23 +33,34 @@ def _centred(size: int, statistic: Callable[[str, str], str | Column]) -> Filter
     return Filter(size // 2, size // 2, statistic)
 
 
-def _mean_of(window: str, size: int, term: Callable[[str], str] = str) -> str:
-    terms = " + ".join(f"coalesce({term(f'get({window}, {i})')}, 0D)" for i in range(size))
-    return f"try_divide({terms}, size({window}))"
+def _sum_over(size: int, term: Callable[[int | str], str]) -> str:
+    """The sum of `term(i)` over a window's positions, written out for generated code if short."""
+    if size <= LONGEST_WRITTEN_SUM:
+        return f"({' + '.join(term(i) for i in range(size))})"
+    return f"aggregate(sequence(0, {size - 1}), 0D, (_sum, _i) -> _sum + {term('_i')})"
+
+
+def _moment(window: str, size: int, around: str = "0D", power: int = 1) -> str:
+    """The mean of a power of the window's values less `around`."""
+
+    def term(i: int | str) -> str:
+        offsets = [f"(get({window}, {i}) - {around})"] * power
+        return f"coalesce({' * '.join(offsets)}, 0D)"
+
+    return f"try_divide({_sum_over(size, term)}, size({window}))"
 
 
 def mean(size: int) -> Filter:
     """Moving mean. It is taken around the row's own value, so equal values give exactly that."""
-    return _centred(size, lambda w, own: f"{own} + {_mean_of(w, size, lambda x: f'{x} - {own}')}")
+    return _centred(size, lambda window, own: f"{own} + {_moment(window, size, own)}")
 
 
 def deviation(size: int) -> Filter:
     """Moving population standard deviation."""
 
     def statistic(window: str, own: str) -> str:
-        shift = _mean_of(window, size, lambda x: f"{x} - {own}")
-        square = _mean_of(window, size, lambda x: f"({x} - {own}) * ({x} - {own})")
-        return f"sqrt(greatest({square} - {shift} * {shift}, 0D))"
+        first, second = (_moment(window, size, own, power) for power in (1, 2))
+        return f"sqrt(greatest({second} - {first} * {first}, 0D))"
 
     return _centred(size, statistic)
 
@@ -87,10 +100,11 @@ def savitzky_golay(size: int, degree: int) -> Filter:
     if not 0 <= degree < size:
         raise ValueError(f"A window of {size} values cannot fit degree {degree}")
     weights = np.linalg.pinv(np.vander(np.linspace(-1, 1, size), degree + 1, increasing=True))[0]
+    listed = numbers(weights)
 
     def statistic(window: str, own: str) -> str:
-        terms = (f"{number(w)} * (get({window}, {i}) - {own})" for i, w in enumerate(weights))
-        return f"{own} + coalesce({' + '.join(terms)}, 0D)"
+        change = _sum_over(size, lambda i: f"{listed}[{i}] * (get({window}, {i}) - {own})")
+        return f"{own} + coalesce({change}, 0D)"
 
     return _centred(size, statistic)
 
@@ -174,7 +188,7 @@ def trailing_mean(
 
     def statistic(window: str, own: str) -> str:
         known = f"array_remove({window}, double('NaN'))"
-        return f"if(size({known}) >= {at_least}, {_mean_of(known, size)}, NULL)"
+        return f"if(size({known}) >= {at_least}, {_moment(known, size)}, NULL)"
 
     # NaN holds the place of a null, which windows would otherwise pass over.
     placed = derive(rows, _held=f"coalesce(double({column}), double('NaN'))")

@@ -22,8 +22,6 @@ from driftwing.workspace import materialize, write_counted
 
 AT, BLOCK, PAD, RANGE = "_at", "_block", "_pad", "_range"
 
-_EXTENT = {"_rows": "count(1)", "_from": f"double(min({AT}))", "_to": f"double(max({AT}))"}
-
 
 @dataclass(frozen=True)
 class Series:
@@ -115,39 +113,42 @@ class Blocks:
         return self._shuffled(both, self.series.in_order)
 
 
-def _evened(blocks: Blocks, **aggregates: str) -> tuple[Blocks, bool]:
-    """Blocks cut until each is small or has one position, and whether any is still too full."""
+def _evened(blocks: Blocks, along: str, aggregates: dict[str, str]) -> tuple[Blocks, bool]:
+    """Blocks cut until each is small or has one value of `along`, and whether any is still full."""
     limit, series = setting(blocks.rows.sparkSession, "blockRows"), blocks.series
-    counts = summarise(blocks.rows, (*blocks.ids, *series.keys), **_EXTENT, **aggregates)
+    extent = {"_rows": "count(1)", "_from": f"double(min({along}))", "_to": f"double(max({along}))"}
+    counts = summarise(blocks.rows, (*blocks.ids, *series.keys), **extent, **aggregates)
     counts = write_counted(counts, flag=f"_rows > {limit}")
-    crowded = counts.rows.where(f"_rows > {limit} AND _from < _to").select(*blocks.home, *_EXTENT)
+    crowded = counts.rows.where(f"_rows > {limit} AND _from < _to").select(*blocks.home, *extent)
     if not counts.n_flagged or crowded.isEmpty():
         return replace(blocks, summary=counts.rows), counts.n_flagged > 0
     name = f"{BLOCK}_{len(blocks.ids)}"
-    part = f"coalesce(width_bucket({AT}, _from, _to, ceil(8 * _rows / {limit})), 0)"
+    part = f"coalesce(width_bucket({along}, _from, _to, ceil(8 * _rows / {limit})), 0)"
     joined = blocks.rows.join(lookup_table(crowded), list(blocks.home), "left")
     finer = project(joined, *blocks.rows.columns, **{name: part})
-    return _evened(Blocks(series, (*blocks.ids, name), finer), **aggregates)
+    return _evened(Blocks(series, (*blocks.ids, name), finer), along, aggregates)
 
 
 def cut(rows: DataFrame, series: Series, **aggregates: str) -> Blocks:
-    """Cut the series into blocks, and summarise each with the given SQL aggregates.
+    """Cut the series into blocks, and summarise each by its `_rows` and the given SQL aggregates.
 
     Rows are counted before any are shuffled. A block with more than `spark.driftwing.blockRows`,
-    as from a burst of logging, is cut again until it is small or its rows share one position. If
-    only the last of those counts, they are thinned on the map side.
+    as from a burst of logging, is cut again until it is small. Too many rows at one position, as
+    from a stuck clock, are cut along the first of the ties, or if only the last of them counts,
+    thinned on the map side.
     """
     block = f"floor({AT} / {series.width})" if series.width else AT
     placed = derive(derive(rows, **{AT: series.axis}), **{BLOCK: block, PAD: "false"})
     blocks = Blocks(series, (BLOCK,), placed)
     if series.last_only:
-        blocks, too_full = _evened(blocks)
-        if too_full:
+        blocks, stuck = _evened(blocks, AT, {})
+        if stuck:
             blocks = replace(blocks, rows=keep_last(blocks.rows, [AT, *series.keys], series.ties))
     elif series.width:
         # Every row counts, so the pass that counts them can summarise them as well.
-        return _evened(blocks, **aggregates)[0]
-    return replace(blocks, summary=blocks.summarise(**_EXTENT, **aggregates))
+        blocks, stuck = _evened(blocks, AT, aggregates)
+        return _evened(blocks, series.ties[0], aggregates)[0] if stuck and series.ties else blocks
+    return replace(blocks, summary=blocks.summarise(_rows="count(1)", **aggregates))
 
 
 def unpad(padded: DataFrame, *helpers: str) -> DataFrame:
@@ -184,16 +185,19 @@ def look_around(rows: DataFrame, over: str, at: str, columns: Iterable[str]) ->
     return project(rows, "*", **found)
 
 
-def _edges(series: Series, columns: Sequence[str], pick: str) -> dict[str, str]:
+def _edges(columns: Sequence[str], ties: Sequence[str], pick: str) -> dict[str, str]:
     """Aggregates for each column's first (`min`) or last (`max`) known value in a block."""
-    has_ties = series.ties and not series.last_only
-    rank = f"struct({', '.join((AT, *series.ties))})" if has_ties else AT
     edges = {}
     for index, column in enumerate(columns):
-        at = f"{pick}({_if_known(column, AT)})"
-        value = f"{pick}_by({column}, {_if_known(column, rank)})"
-        edge = f"struct({index} AS _column, {at} AS {AT}, {value} AS _value)"
-        edges[f"_{pick}_{index}"] = f"if({at} IS NULL, NULL, {edge})"
+        if ties:
+            known = f"struct({index} AS _column, {AT}, {', '.join(ties)}, {column} AS _value)"
+            edge = f"{pick}({_if_known(column, known)})"
+        else:
+            # Plain numbers are aggregated by hash, where comparing structs takes a sort.
+            at = _if_known(column, AT)
+            found = f"{pick}({at}) AS {AT}, {pick}_by({column}, {at}) AS _value"
+            edge = _if_known(f"{pick}({at})", f"struct({index} AS _column, {found})")
+        edges[f"_{pick}_{index}"] = edge
     return edges
 
 
@@ -212,7 +216,8 @@ def with_neighbours(rows: DataFrame, series: Series, columns: Sequence[str]) ->
     Read them through `Neighbours.of(column)` and finish with `unpad`. Several columns must have
     a common type.
     """
-    firsts, lasts = _edges(series, columns, "min"), _edges(series, columns, "max")
+    ties = () if series.last_only else series.ties
+    firsts, lasts = _edges(columns, ties, "min"), _edges(columns, ties, "max")
     blocks = cut(rows, series, **firsts, **lasts)
     outside = [
         f"{shift}({edge}) IGNORE NULLS {blocks.across()}"
@@ -221,7 +226,7 @@ def with_neighbours(rows: DataFrame, series: Series, columns: Sequence[str]) ->
     ]
     carried = project(blocks.summary, *blocks.home, _pads=f"array({', '.join(outside)})")
     found = project(carried, *blocks.home, "inline(_pads)").where(f"{AT} IS NOT NULL")
-    pads = project(found, *blocks.home, AT, **pad_values(rows, columns))
+    pads = project(found, *blocks.home, AT, *ties, **pad_values(rows, columns))
     return look_around(blocks.padded(pads), blocks.within(), AT, columns)
 
 

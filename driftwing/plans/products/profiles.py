@@ -80,9 +80,10 @@ def locate_profiles(clean: DataFrame, spans: DataFrame) -> DataFrame:
         mean_seconds=f"{micros('end_time')} / 1e6 + avg({offset})",
     )
     fixes = track.where("profile_lat IS NOT NULL OR profile_lon IS NOT NULL")
-    midpoints = derive(materialize(centres), sample_time="profile_time")
-    located = values_at(midpoints, fixes, along_time(fixes), ["profile_lat", "profile_lon"])
-    return located.drop("sample_time")
+    midpoints = project(spans, *SERIES_KEYS, sample_time="profile_time").distinct()
+    places = values_at(midpoints, fixes, along_time(fixes), ["profile_lat", "profile_lon"])
+    places = places.withColumnRenamed("sample_time", "profile_time")
+    return centres.join(places, [*SERIES_KEYS, "profile_time"], "left")
 
 
 def profile_product(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:

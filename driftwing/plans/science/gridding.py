@@ -7,7 +7,7 @@ import numpy as np
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, SparkSession
 
-from driftwing.functions.numeric import floor_to, number
+from driftwing.functions.numeric import floor_to, number, numbers
 from driftwing.operators.columns import derive, project, summarise
 from driftwing.operators.lookup import lookup_table
 from driftwing.operators.percentiles import exact_percentiles
@@ -72,8 +72,7 @@ def grid_by_edges(
     if len(edges) < 2 or any(top >= bottom for top, bottom in pairwise(edges)):
         raise ValueError("Bin edges must be two or more rising depths")
     inside = samples.where(f"idepth >= {number(edges[0])} AND idepth < {number(edges[-1])}")
-    listed = f"array({', '.join(map(number, edges))})"
-    bounds = {"bin_top": f"{listed}[bin]", "bin_bottom": f"{listed}[bin + 1]"}
+    bounds = {"bin_top": f"{numbers(edges)}[bin]", "bin_bottom": f"{numbers(edges)}[bin + 1]"}
     return _cell_means(derive(_with_bin(inside, "idepth", edges), **bounds), variables)
 
 

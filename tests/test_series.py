@@ -86,6 +86,16 @@ def test_a_burst_within_one_block_is_cut_again_and_changes_nothing(strained):
     np.testing.assert_allclose(smooth.x, aligned(smooth, moving(smooth, smooth.value, 5).mean()))
 
 
+def test_rows_of_a_stuck_clock_are_cut_along_their_ties(strained):
+    stuck = [("k", at(5), n, float(n) if n % 150 == 20 else None) for n in range(400)]
+    schema = "key STRING, time TIMESTAMP_NTZ, n LONG, value DOUBLE"
+    rows = strained.createDataFrame(stuck, schema)
+    series = by_time(rows, ["key"], "time", "n")
+    assert max(values(cut(rows, series).summary, "_rows")) <= 100
+    filled = values(interpolate(rows, series, {"value": "value"}), "n", "value")
+    assert filled == [(n, n - (n - 20) % 150 if 20 <= n <= 320 else None) for n in range(400)]
+
+
 def test_interpolation_fills_gaps_up_to_the_limit_and_no_ends(strained):
     rows = points(strained, [(0, None), (1, 1.0), (2, None), (21, 21.0), (22, None), (42, 0.0)])
     filled = interpolate(rows, series_of(rows), {"value": "value"}, max_gap=20e6)
@@ -115,6 +125,7 @@ def test_moving_filters_and_their_chains_equal_pandas(rows, record, blocks):
     steps = {
         "mean": ("a", rolling.mean(5)),
         "std": ("a", rolling.deviation(5)),
+        "long_std": ("a", rolling.deviation(101)),
         "p75": ("a", rolling.percentile(5, 0.75)),
         "low": ("a", rolling.minimum(7)),
         "opened": ("low", rolling.maximum(7)),
@@ -124,6 +135,7 @@ def test_moving_filters_and_their_chains_equal_pandas(rows, record, blocks):
     expected = {
         "mean": moving(record, record.a, 5).mean(),
         "std": moving(record, record.a, 5).std(ddof=0),
+        "long_std": moving(record, record.a, 101).std(ddof=0),
         "p75": moving(record, record.a, 5).quantile(0.75),
         "opened": moving(record, low, 7).max(),
         "median": moving(record, record.b, 11).median(),
@@ -133,13 +145,15 @@ def test_moving_filters_and_their_chains_equal_pandas(rows, record, blocks):
         np.testing.assert_allclose(found[name], aligned(record, result), atol=1e-9, err_msg=name)
 
 
-def test_savitzky_golay_equals_a_polynomial_fit(rows, record):
-    steps = {"smooth": ("a", rolling.savitzky_golay(9, 3))}
+@pytest.mark.parametrize("half", [4, 20])
+def test_savitzky_golay_equals_a_polynomial_fit(rows, half):
+    steps = {"smooth": ("a", rolling.savitzky_golay(2 * half + 1, 3))}
     found = in_order(rolling.rolling(rows, series_of(rows), steps)).query("key == 'long'")
     known = found.a.dropna().to_numpy()
     expected = known.copy()
-    for centre in range(4, len(known) - 4):
-        expected[centre] = np.polyfit(range(-4, 5), known[centre - 4 : centre + 5], 3)[-1]
+    for centre in range(half, len(known) - half):
+        window = known[centre - half : centre + half + 1]
+        expected[centre] = np.polyfit(range(-half, half + 1), window, 3)[-1]
     np.testing.assert_allclose(found.smooth.dropna(), expected, atol=1e-9)
 
 
