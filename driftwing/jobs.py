@@ -55,6 +55,7 @@ _ALL = (
     late_files.late_file_merge,
     trajectory.trajectory_product,
     trajectory.dba_to_trajectory,
+    trajectory.segments_to_trajectory,
     trajectory.trajectory_date_slice,
     full_trajectory.trajectory_full_product,
     profiles.profile_product,

@@ -9,6 +9,7 @@ from driftwing.operators.columns import derive, project
 from driftwing.operators.rolling import rolling
 from driftwing.plans.science import optics, physics
 from driftwing.plans.science.samples import (
+    CONTROLLED_SAMPLES,
     SAMPLE_KEY,
     along_track,
     fill_gaps,
@@ -18,6 +19,7 @@ from driftwing.plans.science.samples import (
 )
 from driftwing.session import run_together
 from driftwing.sinks.tables import replace_partitions
+from driftwing.sources.tables import table_path
 from driftwing.workspace import held, materialize, output_root, scratch_scope
 
 _FILLED = "gaps filled linearly in time"
@@ -100,8 +102,11 @@ def quality_control(samples: DataFrame) -> DataFrame:
 def science_qc_dataset(
     spark: SparkSession, data_dir: str, *, out_dir: str | None = None
 ) -> DataFrame:
-    """Run the whole science chain and write the `science` data set; returns the new variables."""
-    path = f"{output_root(spark, out_dir)}/science"
+    """Run the whole science chain and write the table `science`; returns the new variables.
+
+    The gridding, oxygen and mixed-layer jobs can go on from that table in `out_dir`.
+    """
+    path = table_path(output_root(spark, out_dir), CONTROLLED_SAMPLES)
     with scratch_scope(spark):
         dataset = quality_control(read_samples(spark, data_dir))
         stored = replace_partitions(dataset, path, ["deployment"], ["sample_time", "profile_id"])

@@ -12,7 +12,7 @@ from driftwing.operators.columns import derive, project, summarise
 from driftwing.operators.lookup import lookup_table
 from driftwing.operators.percentiles import exact_percentiles
 from driftwing.operators.series import by_time, with_previous
-from driftwing.plans.science.samples import PROFILE_KEY, SAMPLE_KEY, read_samples
+from driftwing.plans.science.samples import PROFILE_KEY, RAW_SAMPLES, SAMPLE_KEY, read_samples
 from driftwing.sinks.text_files import TextFile, write_text_files
 from driftwing.workspace import materialize, output_root
 
@@ -98,9 +98,15 @@ def auto_bin_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     return bin_sizes(read_samples(spark, data_dir))
 
 
-def section_grid_auto(spark: SparkSession, data_dir: str) -> DataFrame:
+def section_grid_auto(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    table: str = RAW_SAMPLES,
+    variables: Sequence[str] = GRIDDED_VARIABLES,
+) -> DataFrame:
     """Grid each deployment on bins that follow its own sampling."""
-    return grid_by_sampling(read_samples(spark, data_dir))
+    return grid_by_sampling(read_samples(spark, data_dir, table), variables)
 
 
 def section_grid_custom(
@@ -109,8 +115,13 @@ def section_grid_custom(
     *,
     out_dir: str | None = None,
     edges: Sequence[float] = WIDENING_EDGES,
+    table: str = RAW_SAMPLES,
+    variables: Sequence[str] = GRIDDED_VARIABLES,
+    export: str = "flr_raw",
 ) -> DataFrame:
-    """Grid all deployments on the same bins, and export each one's fluorescence section."""
-    grid = materialize(grid_by_edges(read_samples(spark, data_dir), edges))
-    export_section(grid, edges, "flr_raw", output_root(spark, out_dir))
+    """Grid all deployments on the same bins, and export each one's section of one variable."""
+    if export not in variables:
+        raise ValueError(f"Only a gridded variable can be exported, not {export!r}")
+    grid = materialize(grid_by_edges(read_samples(spark, data_dir, table), edges, variables))
+    export_section(grid, edges, export, output_root(spark, out_dir))
     return grid

@@ -13,7 +13,13 @@ from driftwing.operators.lookup import lookup_table
 from driftwing.operators.series import by_range
 from driftwing.plans.science.filters import baseline_steps
 from driftwing.plans.science.outliers import mask_by_quartiles, mask_horizontal_outliers
-from driftwing.plans.science.samples import PROFILE_KEY, along_track, per_sample, read_samples
+from driftwing.plans.science.samples import (
+    PROFILE_KEY,
+    RAW_SAMPLES,
+    along_track,
+    per_sample,
+    read_samples,
+)
 
 
 @dataclass(frozen=True)
@@ -90,7 +96,10 @@ def mixed_layers(
 
     It is the least depth at which `dens0` differs by more than `threshold` from its value at
     `ref_depth`, the sample nearest `anchor_depth`, which is below the reach of daily warming.
+    Samples that have no `dens0` yet get it from their raw values.
     """
+    if "dens0" not in samples.columns:
+        samples = add_potential_density(samples)
     usable = derive(samples, z="if(dens0 IS NULL, NULL, double(idepth))")
     candidate = f"struct(abs(z - {number(anchor_depth)}), sample_time, z, dens0)"
     closest = summarise(usable, PROFILE_KEY, _best=f"min(if(z IS NULL, NULL, {candidate}))")
@@ -149,18 +158,22 @@ def density_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def mixed_layer_depth(spark: SparkSession, data_dir: str, *, threshold: float = 0.03) -> DataFrame:
+def mixed_layer_depth(
+    spark: SparkSession, data_dir: str, *, threshold: float = 0.03, table: str = RAW_SAMPLES
+) -> DataFrame:
     """Find how deep each profile is mixed, with the trend over the last ten profiles."""
-    layers = mixed_layers(add_potential_density(read_samples(spark, data_dir)), threshold)
+    layers = mixed_layers(read_samples(spark, data_dir, table), threshold)
     layers, in_turn = by_range(layers, ["deployment"], ["profile_id"])
     trend = rolling.trailing_mean(layers, in_turn, "mld", "mld_smoothed", size=10, at_least=3)
     return project(trend, *PROFILE_KEY, "ref_depth", "mld", "mld_smoothed")
 
 
-def mixed_layer_mask(spark: SparkSession, data_dir: str, *, threshold: float = 0.03) -> DataFrame:
+def mixed_layer_mask(
+    spark: SparkSession, data_dir: str, *, threshold: float = 0.03, table: str = RAW_SAMPLES
+) -> DataFrame:
     """Keep temperature and salinity only within each profile's mixed layer."""
-    samples = read_samples(spark, data_dir)
-    layers = mixed_layers(add_potential_density(samples), threshold).drop("ref_depth")
+    samples = read_samples(spark, data_dir, table)
+    layers = mixed_layers(samples, threshold).drop("ref_depth")
     marked = derive(
         samples.join(lookup_table(layers), PROFILE_KEY),
         in_layer="idepth <= mld",
@@ -170,7 +183,14 @@ def mixed_layer_mask(spark: SparkSession, data_dir: str, *, threshold: float = 0
     return per_sample(marked, "mld", "in_layer", "layer_temperature", "layer_salinity")
 
 
-def oxygen_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
+def oxygen_conversion(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    table: str = RAW_SAMPLES,
+    salinity: str = "salinity",
+    temperature: str = "temperature",
+) -> DataFrame:
     """Express dissolved oxygen in mL/L and against what the water could hold."""
-    converted = add_oxygen(read_samples(spark, data_dir))
+    converted = add_oxygen(read_samples(spark, data_dir, table), salinity, temperature)
     return per_sample(converted, "o2_ml_l", "solubility", "o2_percent", "aou_ml_l")

@@ -14,6 +14,8 @@ from driftwing.sinks.tables import gathered, replace_partitions
 from driftwing.sources.inputs import read_input
 from driftwing.workspace import output_root, write_counted
 
+RAW_SAMPLES, CONTROLLED_SAMPLES = "profile_samples", "science"
+
 PROFILE_KEY = ["deployment", "profile_id"]
 SAMPLE_KEY = [*PROFILE_KEY, "sample_time"]
 
@@ -22,9 +24,9 @@ OPTICAL_VARIABLES = ("bb700_raw", "flr_raw", "cdom", "par_raw")
 SCIENCE_VARIABLES = ("idepth", *CTD_VARIABLES, *OPTICAL_VARIABLES, "oxy4_oxygen")
 
 
-def read_samples(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The table `profile_samples`, with null for non-finite values."""
-    return null_non_finite(read_input(spark, data_dir, "profile_samples"))
+def read_samples(spark: SparkSession, data_dir: str, table: str = RAW_SAMPLES) -> DataFrame:
+    """The archived samples, or the quality-controlled ones, with null for non-finite values."""
+    return null_non_finite(read_input(spark, data_dir, table))
 
 
 def along_track(samples: DataFrame) -> Series:
@@ -120,7 +122,7 @@ def profile_sample_extract(
     names = files.select("profile_id", "deployment", "file_name")
     leading = first_rows(names, ["deployment"], ["file_name", "profile_id"], last, "position")
     chosen = write_counted(leading.where(f"position >= {first}"))
-    archive = read_input(spark, data_dir, "profile_samples")
+    archive = read_input(spark, data_dir, RAW_SAMPLES)
     samples = archive.join(for_join(chosen), "profile_id", "left_semi").select(archive.columns)
     path = f"{output_root(spark, out_dir)}/sample"
     written = replace_partitions(gathered(samples, *SAMPLE_KEY), path, ["deployment"], SAMPLE_KEY)

@@ -8,6 +8,7 @@ import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 
+from driftwing.plans.ingest.segments import segment_convert_merge
 from driftwing.plans.products import (
     acoustics,
     cleaning,
@@ -120,6 +121,13 @@ def test_a_trajectory_rerun_replaces_only_what_it_covers(spark, tmp_path):
     assert values(stored, "data_mode", "depth") == [("delayed", 2), ("rt", 3)]
 
 
+@pytest.mark.parametrize("job", [trajectory.segments_to_trajectory])
+def test_the_direct_chain_equals_the_way_through_merged_files(spark, run, job):
+    merged = str(run(segment_convert_merge).folder)
+    assert run(job).result.num_rows > 0
+    assert_same_table(run(job).result, trajectory.dba_to_trajectory(spark, merged).toArrow())
+
+
 def test_a_trajectory_shows_only_the_variables_of_its_own_files(spark, run):
     store = ProductStore(spark, str(run(trajectory.dba_to_trajectory).folder))
     held = trajectory.read_trajectory(store, PLAIN, "rt").columns

@@ -21,7 +21,7 @@ def test_result_equals_its_statement(run, fleet, job, statement):
     assert_same_table(run(job).result, run_sql(statement, fleet))
 
 
-def test_only_jobs_with_open_results_lack_a_statement():
+def test_only_jobs_with_a_check_of_their_own_lack_a_statement():
     def statements(job):
         return import_module(f"{job.__module__.rpartition('.')[0]}.sql")
 
@@ -32,6 +32,7 @@ def test_only_jobs_with_open_results_lack_a_statement():
         "fluorescence_processing",
         "salinity_calibration_fit",
         "salinity_calibrated",
+        "segments_to_trajectory",
     }
 
 

@@ -73,12 +73,23 @@ def test_the_sample_data_set_holds_the_chosen_profiles_unchanged(spark, run, fle
 
 
 def test_the_science_data_set_keeps_originals_and_history(spark, run):
-    stored = spark.read.parquet(str(run(dataset.science_qc_dataset).folder / "science"))
+    stored = spark.read.parquet(str(run(dataset.science_qc_dataset).folder / "science.parquet"))
     assert set(samples.SCIENCE_VARIABLES) < set(stored.columns)
     assert "iqr_multiplier=2.5" in stored.schema["salt_qc"].metadata["history"]
     assert all(stored.schema[name].metadata["history"] for name in dataset.HISTORY)
 
 
+def test_sections_and_oxygen_can_go_on_from_the_science_data_set(spark, run):
+    folder, steady = str(run(dataset.science_qc_dataset).folder), "deployment = 'steady'"
+    grid = gridding.section_grid_auto(spark, folder, table="science", variables=["salt_qc"])
+    assert set(values(grid.where(steady), "salt_qc")) == {float(np.float32(34.1))}
+    cleaned = {"salinity": "salt_qc", "temperature": "temp_qc"}
+    oxygen = physics.oxygen_conversion(spark, folder, table="science", **cleaned)
+    with_both = run(dataset.science_qc_dataset).result.select([*cleaned.values()]).drop_null()
+    defined = with_both.to_pandas().query("-273.15 < temp_qc < 298.15")
+    assert oxygen.dropna(subset="solubility").count() == len(defined)
+
+
 def test_a_section_file_has_a_column_for_every_bin(run):
     grid = run(gridding.section_grid_custom)
     header, *lines = csv.reader(grid.lines("steady-flr_raw.csv"))
