@@ -97,7 +97,7 @@ def _fit_shards(dealt: DataFrame, keys: list[str], epsilon: float) -> DataFrame:
         return shard[shard_key].head(1).assign(**dict(zip(numbers, line)))
 
     schema = project(dealt, *shard_key, **dict.fromkeys(numbers, "double(NULL)")).schema
-    shards = dealt.repartition(task_count(dealt.sparkSession), *shard_key).groupBy(*shard_key)
+    shards = dealt.repartition(task_count(dealt), *shard_key).groupBy(*shard_key)
     means = {name: f"avg({name})" for name in numbers}
     return summarise(shards.applyInPandas(fit, schema), keys, **means, _settled="count(1) = 1")
 

@@ -38,12 +38,15 @@ TUNING = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # The JVM never compiles longer methods than this, which the sea-water formulas can fill.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
     "spark.sql.windowExec.buffer.in.memory.threshold": "131072",
 }
 
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 # The number of shuffle partitions that this library chose last, to tell it from the user's own.
 _CHOSEN_PARTITIONS = "spark.driftwing.chosenPartitions"
+# The size that Spark assumes for a source without statistics.
+_UNKNOWN_BYTES = 2**63 - 1
 
 
 def _choose_partitions(spark: SparkSession, count: int) -> None:
@@ -74,16 +77,23 @@ def prepare(spark: SparkSession) -> SparkSession:
     return spark
 
 
+def input_bytes(rows: DataFrame) -> int:
+    """The size of the tables that `rows` are computed from, as far as Spark knows it."""
+    leaves = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    sizes = (int(leaves.apply(at).computeStats().sizeInBytes()) for at in range(leaves.size()))
+    return sum(size for size in sizes if size < _UNKNOWN_BYTES)
+
+
 def make_room_for(scan: DataFrame) -> DataFrame:
     """Raise the number of shuffle partitions to suit this input, unless the user has set it.
 
     Spark's own default of 200 would put half a terabyte into each partition of a large archive.
+    The number is only a ceiling: adaptive execution merges the partitions of smaller shuffles.
     """
     spark = scan.sparkSession
-    if spark.conf.get(_CHOSEN_PARTITIONS, None) == str(task_count(spark)):
-        size = int(scan._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-        wanted = size // setting(spark, "inputBytesPerPartition")
-        _choose_partitions(spark, max(wanted, task_count(spark)))
+    current = spark.conf.get(_SHUFFLE_PARTITIONS)
+    if spark.conf.get(_CHOSEN_PARTITIONS, None) == current:
+        _choose_partitions(spark, max(task_count(scan), int(current)))
     return scan
 
 
@@ -92,12 +102,15 @@ def setting(spark: SparkSession, name: str) -> int:
     return int(spark.conf.get(f"spark.driftwing.{name}", str(DEFAULTS[name])))
 
 
-def task_count(spark: SparkSession) -> int:
+def task_count(rows: DataFrame) -> int:
     """A partition count to state outright where few shuffled bytes stand for much work.
 
-    Adaptive execution merges partitions by their size, but not those asked for by number.
+    Adaptive execution does not merge partitions that are asked for by number, so the count
+    follows the size of this step's own input, and is otherwise just enough to use the cores.
     """
-    return int(spark.conf.get(_SHUFFLE_PARTITIONS))
+    spark = rows.sparkSession
+    cores = min(spark.sparkContext.defaultParallelism, int(spark.conf.get(_SHUFFLE_PARTITIONS)))
+    return max(cores, input_bytes(rows) // setting(spark, "inputBytesPerPartition"))
 
 
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:

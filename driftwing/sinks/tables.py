@@ -33,7 +33,7 @@ def gathered(rows: DataFrame, *order: str) -> DataFrame:
 
     `order` starts with the folder columns. The rows are read once more, to sample the ranges.
     """
-    return rows.repartitionByRange(task_count(rows.sparkSession), *order)
+    return rows.repartitionByRange(task_count(rows), *order)
 
 
 def write_partitions(

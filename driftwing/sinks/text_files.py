@@ -12,18 +12,16 @@ import uuid
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import ExitStack
 from dataclasses import dataclass
-from posixpath import dirname
-from urllib.parse import urlsplit
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyarrow.fs import FileSystem, LocalFileSystem
 from pyspark import TaskContext, cloudpickle
 from pyspark.sql import DataFrame
 
 from driftwing.operators.columns import project, summarise
 from driftwing.session import task_count
+from driftwing.sinks.stores import open_store, publish
 from driftwing.workspace import make_folder, materialize, scratch_path
 
 # Tasks receive this module's functions by value, so executors need not have the package.
@@ -54,35 +52,12 @@ def escape_name(value: str) -> str:
     return value.translate(_UNSAFE)
 
 
-def _open_store(address: str) -> tuple[FileSystem, str]:
-    """Arrow's file system and path for a qualified Hadoop address."""
-    scheme, host = urlsplit(address)[:2]
-    path = address.removeprefix(f"{scheme}:").removeprefix(f"//{host}")
-    if scheme == "file":
-        return LocalFileSystem(), path
-    store, top = FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}://{host}/")
-    return store, top.rstrip("/") + path
-
-
 def _fill(template: str, values: Mapping[str, object]) -> str:
     """The path for these values. No piece starts with `.` or `_`, so none climbs up or hides."""
     path = template.format_map({name: escape_name(str(value)) for name, value in values.items()})
     return re.sub("(?<![^/])[._]", lambda mark: f"%{ord(mark[0]):02X}", path)
 
 
-def _publish(store: FileSystem, path: str, chunks: Iterable[bytes]) -> None:
-    store.create_dir(dirname(path))
-    draft = f"{dirname(path)}/.draft-{uuid.uuid4().hex}"
-    stream = store.open_output_stream(draft, compression=None)
-    try:
-        with stream:
-            stream.writelines(chunks)
-    except Exception:
-        store.delete_file(draft)
-        raise
-    store.move(draft, path)
-
-
 def _runs(batch: pa.RecordBatch, group: Sequence[str]) -> Iterator[tuple[tuple, pa.RecordBatch]]:
     """The stretches of a sorted batch that belong to one group each."""
     changes = np.zeros(len(batch) - 1, dtype=bool)
@@ -102,7 +77,7 @@ def _spool(
     batches: Iterator[pa.RecordBatch], folder: str, group: Sequence[str], kinds: int
 ) -> Iterator[pa.RecordBatch]:
     """Write this task's lines to one spool per kind of file, and tell where each group's lie."""
-    store, folder = _open_store(folder)
+    store, folder = open_store(folder)
     task = TaskContext.get().partitionId()
     names = [uuid.uuid4().hex for _ in range(kinds)]
     stretches = {}
@@ -122,8 +97,8 @@ def _assemble(
     batches: Iterator[pa.RecordBatch], folder: str, root: str, files: Sequence[TextFile]
 ) -> Iterator[pa.RecordBatch]:
     """Join each file's header and spooled stretches under its final name."""
-    spool_store, folder = _open_store(folder)
-    store, root = _open_store(root)
+    spool_store, folder = open_store(folder)
+    store, root = open_store(root)
 
     def content(header: str, stretches: list[dict]) -> Iterator[bytes]:
         yield f"{header}\n".encode() if header else b""
@@ -136,7 +111,7 @@ def _assemble(
         for target in batch.to_pylist():
             file, stretches = files[target["kind"]], target.pop("stretches")
             header = file.header.replace("{n_lines}", str(target["n_lines"]))
-            _publish(store, f"{root}/{_fill(file.path, target)}", content(header, stretches))
+            publish(store, f"{root}/{_fill(file.path, target)}", content(header, stretches))
         yield batch.drop_columns("stretches")
 
 
@@ -159,7 +134,7 @@ def write_text_files(
             f"{target}, task BIGINT, spool STRING, start BIGINT, n_lines BIGINT, stop BIGINT",
         )
         targets = summarise(
-            stretches.repartition(task_count(spark), *group, "kind"),
+            stretches.repartition(task_count(rows), *group, "kind"),
             [*group, "kind"],
             n_lines="sum(n_lines)",
             stretches="sort_array(collect_list(struct(task, spool, start, stop)))",
@@ -174,10 +149,10 @@ def write_whole_files(files: DataFrame, root: str, path: str) -> None:
     """Write each row's `file_text` to `path`, a `str.format` template over its other columns."""
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        store, folder = _open_store(root)
+        store, folder = open_store(root)
         for batch in batches:
             for names, text in zip(batch.drop_columns("file_text").to_pylist(), batch["file_text"]):
-                _publish(store, f"{folder}/{_fill(path, names)}", [text.as_buffer()])
+                publish(store, f"{folder}/{_fill(path, names)}", [text.as_buffer()])
             yield pa.RecordBatch.from_pydict({"n_files": [len(batch)]})
 
     files.mapInArrow(write, "n_files BIGINT").write.format("noop").mode("append").save()

@@ -7,7 +7,8 @@ Each application works in a folder of its own making, which it removes when Pyth
 
 import atexit
 import logging
-import tempfile
+import os
+import re
 import threading
 import uuid
 from collections.abc import Iterator
@@ -71,11 +72,12 @@ def stored_bytes(spark: SparkSession, path: str) -> int:
 
 
 def _shared_folder(spark: SparkSession) -> str:
+    """`spark.checkpoint.dir`. Only a session that runs in a single JVM may do without it."""
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if shared:
         return shared
-    if spark.sparkContext.master.startswith("local"):
-        return f"file:{tempfile.gettempdir()}"
+    if re.fullmatch(r"local(\[.*])?", spark.sparkContext.master):
+        return os.environ.get("DRIFTWING_WORK_DIR") or spark.conf.get("spark.sql.warehouse.dir")
     raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach.")
 
 
@@ -119,6 +121,20 @@ def materialize(rows: DataFrame) -> DataFrame:
     return read_back(rows, path)
 
 
+def materialize_bucketed(rows: DataFrame, key: str, buckets: int) -> DataFrame:
+    """`materialize` in buckets of `key`, so that a join on it need not shuffle these rows.
+
+    Spark takes buckets only from its catalog. The entry is needed just to make the reader.
+    """
+    spark, name = rows.sparkSession, f"driftwing_{uuid.uuid4().hex}"
+    writer = rows.write.format("parquet").options(path=new_path(spark, "table"), compression="zstd")
+    writer.bucketBy(buckets, key).saveAsTable(name)
+    try:
+        return spark.table(name)
+    finally:
+        spark.sql(f"DROP TABLE {name}")
+
+
 class Stored(NamedTuple):
     """A table that was measured while it was written."""
 
