@@ -11,7 +11,7 @@ from pyspark.sql import SparkSession
 from driftwing import build_session
 from driftwing.session import prepare
 from tests.odd_rows import write_odd_fleet
-from tests.support import JobRun, plan_of
+from tests.support import JobRun, plan_of, recorded_plans, watch_actions
 
 JVM_OPTIONS = "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m -Xms3g"
 
@@ -31,6 +31,13 @@ def spark(tmp_path_factory) -> SparkSession:
     return build_session("local[*, 2]", settings)
 
 
+@pytest.fixture(scope="session", autouse=True)
+def watched_actions() -> Iterator[None]:
+    with pytest.MonkeyPatch.context() as patch:
+        watch_actions(patch)
+        yield
+
+
 @pytest.fixture
 def strained(spark) -> SparkSession:
     """A session in which small inputs take the ways meant for huge ones.
@@ -61,8 +68,9 @@ def run(request, spark, fleet, tmp_path_factory) -> Iterator[Callable[[Callable]
     def execute(job: Callable) -> JobRun:
         folder = outputs / job.__name__
         writes = "out_dir" in inspect.signature(job).parameters
-        result = job(spark, fleet, out_dir=str(folder)) if writes else job(spark, fleet)
-        return JobRun(result.toArrow(), plan_of(result), folder)
+        with recorded_plans() as plans:
+            result = job(spark, fleet, out_dir=str(folder)) if writes else job(spark, fleet)
+            return JobRun(result.toArrow(), plan_of(result), folder, plans)
 
     def start(job: Callable) -> Future:
         if job not in started:

@@ -1,6 +1,9 @@
 """Comparing Spark results with DuckDB ones, and building small inputs."""
 
 import os
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from datetime import datetime, timedelta
 from pathlib import Path
 from types import ModuleType
@@ -11,19 +14,24 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
+from pyspark.sql.classic.dataframe import DataFrame as ClassicFrame
+from pyspark.sql.streaming import DataStreamWriter
 
 from driftwing.jobs import JOBS
 
 START = datetime(2023, 1, 10)
 
+_plans: ContextVar[list[str] | None] = ContextVar("plans", default=None)
+
 
 class JobRun(NamedTuple):
-    """What a job returned, the plan of that result, and the folder that the job wrote to."""
+    """What a job returned, that result's plan, the folder it wrote to, and all its plans."""
 
     result: pa.Table
     plan: str
     folder: Path
+    plans: list[str]
 
     def table(self, path: str) -> pa.Table:
         """A Parquet table that the job wrote."""
@@ -122,6 +130,41 @@ def plan_of(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def watch_actions(patch: pytest.MonkeyPatch) -> None:
+    """Make every write and collect, also those of a stream's batches, report to `recorded_plans`."""
+
+    def watched(action):
+        def act(subject, *arguments, **options):
+            if (plans := _plans.get()) is not None:
+                plans.append(plan_of(subject if isinstance(subject, DataFrame) else subject._df))
+            return action(subject, *arguments, **options)
+
+        return act
+
+    for kind, names in (
+        (DataFrameWriter, "parquet save saveAsTable"),
+        (ClassicFrame, "collect count isEmpty toArrow toLocalIterator"),
+    ):
+        for name in names.split():
+            patch.setattr(kind, name, watched(getattr(kind, name)))
+
+    def in_this_context(writer, handle, register=DataStreamWriter.foreachBatch):
+        context = copy_context()
+        return register(writer, lambda *batch: context.run(handle, *batch))
+
+    patch.setattr(DataStreamWriter, "foreachBatch", in_this_context)
+
+
+@contextmanager
+def recorded_plans() -> Iterator[list[str]]:
+    """The physical plans of all actions within a `with` block."""
+    outer = _plans.set([])
+    try:
+        yield _plans.get()
+    finally:
+        _plans.reset(outer)
+
+
 def executed_plan(rows: DataFrame) -> str:
     """The physical plan as it stands after adaptive execution has run it."""
     rows.collect()
