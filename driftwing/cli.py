@@ -12,11 +12,11 @@ from driftwing.session import build_session
 
 
 class _Pairs(argparse.Action):
-    """Collects `OLD=NEW` words into a dictionary."""
+    """Collects `KEY=VALUE` words into a dictionary."""
 
     def __call__(self, parser, namespace, words, option_string=None):
         if not all("=" in word for word in words):
-            parser.error(f"{option_string} takes words of the form OLD=NEW")
+            parser.error(f"{option_string} takes words of the form KEY=VALUE")
         setattr(namespace, self.dest, dict(word.split("=", 1) for word in words))
 
 
@@ -29,7 +29,7 @@ def _option(annotation: object) -> dict | None:
     if get_origin(annotation) is Sequence:
         return {"nargs": "+", "type": get_args(annotation)[0]}
     if annotation == Mapping[str, str]:
-        return {"nargs": "+", "action": _Pairs, "metavar": "OLD=NEW"}
+        return {"nargs": "+", "action": _Pairs, "metavar": "KEY=VALUE"}
     return {"type": annotation} if annotation in (str, int, float) else None
 
 
@@ -46,7 +46,9 @@ def build_parser() -> argparse.ArgumentParser:
             option = _option(parameter.annotation)
             if parameter.kind is parameter.KEYWORD_ONLY and option:
                 flag = f"--{parameter.name.replace('_', '-')}"
-                command.add_argument(flag, default=argparse.SUPPRESS, **option)
+                # Without a folder of its own, a job's output would go when the command ends.
+                needed = parameter.name == "out_dir"
+                command.add_argument(flag, default=argparse.SUPPRESS, required=needed, **option)
     return parser
 
 

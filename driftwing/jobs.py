@@ -1,12 +1,13 @@
 """Every job by name, for the command line and for schedulers."""
 
 from driftwing.plans import run
-from driftwing.plans.fleet import catalog, deployments, filing, listings
+from driftwing.plans.fleet import catalog, configuration, deployments, filing, listings
 from driftwing.plans.imagery import metadata, names, settings
 from driftwing.plans.ingest import loading, per_file, segments
 from driftwing.plans.products import (
     acoustics,
     cleaning,
+    described,
     full_trajectory,
     late_files,
     profiles,
@@ -24,6 +25,7 @@ from driftwing.plans.science import (
     physics,
     quenching,
     samples,
+    sections,
 )
 from driftwing.streaming import files, refresh, rows, summaries
 
@@ -59,6 +61,7 @@ _ALL = (
     trajectory.trajectory_date_slice,
     full_trajectory.trajectory_full_product,
     profiles.profile_product,
+    described.described_products,
     profiles.profile_centers,
     acoustics.acoustics_support_files,
     acoustics.acoustics_depth_file,
@@ -77,6 +80,8 @@ _ALL = (
     settings.camera_config_timeline,
     settings.image_camera_settings,
     run.deployment_products_run,
+    run.raw_to_products_run,
+    configuration.config_load,
     samples.dive_numbering,
     samples.science_gap_fill,
     samples.variable_statistics,
@@ -116,6 +121,8 @@ _ALL = (
     calibration.salinity_calibration_fit,
     calibration.salinity_calibrated,
     dataset.science_qc_dataset,
+    dataset.science_calibrated_dataset,
+    sections.profiles_to_sections,
     files.stream_dba_ingest,
     files.stream_segment_pairing,
     rows.stream_dedupe_first,

@@ -1,7 +1,7 @@
 """Projections and schema checks."""
 
 from collections import Counter
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 from driftwing.functions.numeric import finite
 from driftwing.functions.text import identifier, quote
 
+# A transformation whose limits are worked out already, and which fits any rows with its columns.
+Step = Callable[[DataFrame], DataFrame]
+
 
 def _named(expressions: dict[str, str]) -> list[str]:
     return [f"{expression} AS {identifier(name)}" for name, expression in expressions.items()]

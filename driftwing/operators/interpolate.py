@@ -25,7 +25,12 @@ def _fill(rows: DataFrame, at: str, targets: Mapping[str, str], max_gap: float |
 
 
 def interpolate(
-    rows: DataFrame, series: Series, targets: Mapping[str, str], max_gap: float | None = None
+    rows: DataFrame,
+    series: Series,
+    targets: Mapping[str, str],
+    max_gap: float | None = None,
+    step: str | None = None,
+    carried: Sequence[str] = (),
 ) -> DataFrame:
     """Add each target column: its source column as DOUBLE, with the inner gaps filled.
 
@@ -33,11 +38,18 @@ def interpolate(
     and takes the earlier one if they share a position. Nothing is extrapolated. With `max_gap`,
     in units of the axis, known values further apart than that fill nothing. A target may have
     its source's name.
+
+    Two things can ride along in the same shuffle: a column `step` with the distance from the
+    previous row, and filling the nulls of the `carried` columns with the last value before them.
     """
-    if not targets:
+    sources = [*dict.fromkeys(targets.values()), *carried, *([step] if step else [])]
+    if not sources:
         return rows
-    padded = with_neighbours(rows, series, list(dict.fromkeys(targets.values())))
-    return unpad(_fill(padded, AT, targets, max_gap))
+    padded = with_neighbours(derive(rows, **{step: "0F"}) if step else rows, series, sources)
+    riders = {name: f"coalesce({name}, {Neighbours.of(name).before})" for name in carried}
+    riders |= {step: f"{AT} - {Neighbours.of(step).before_at}"} if step else {}
+    filled = _fill(derive(padded, **riders), AT, targets, max_gap)
+    return unpad(filled, *(helper for name in riders for helper in Neighbours.of(name)))
 
 
 def interpolate_within(

@@ -7,7 +7,9 @@ of them hold the wanted ranks, and only those are opened. One that is still crow
 divided into finer cells, so no task ever sorts more than that many values.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame
 
@@ -23,6 +25,8 @@ from driftwing.workspace import write_counted
 _FIRST_CELL = "coalesce(bigint(signum(_value)) * floor((log2(abs(_value)) + 1100) * 32), 0)"
 _FINER_CELL = "coalesce(width_bucket(_value, _from, _to, 10000), 0)"
 
+_largest_groups: ContextVar[dict[frozenset[str], int]] = ContextVar("largest_groups")
+
 
 def _holds(rank: str) -> str:
     return f"({rank} >= _below AND {rank} < _below + _count)"
@@ -56,6 +60,32 @@ def _values_at_ranks(
     return _ranked_cells(values, path, "_value").where(wanted)
 
 
+@contextmanager
+def known_group_sizes(rows: DataFrame, keys: Sequence[str]) -> Iterator[None]:
+    """Count the rows by each prefix of `keys` once, for all percentiles in a `with` block.
+
+    Those must be taken over these rows, or over no more rows per group.
+    """
+    counts = derive(rows, _n="1")
+    for length in range(len(keys), -1, -1):
+        inner = {f"_most_{n}": f"max(_most_{n})" for n in range(length + 1, len(keys) + 1)}
+        counts = summarise(counts, keys[:length], **inner, _n="sum(_n)")
+        counts = derive(counts, **{f"_most_{length}": "_n"})
+    most = counts.first()
+    sizes = {frozenset(keys[:n]): most[f"_most_{n}"] or 0 for n in range(1, len(keys) + 1)}
+    outer = _largest_groups.set(sizes)
+    try:
+        yield
+    finally:
+        _largest_groups.reset(outer)
+
+
+def _all_small(values: DataFrame, keys: Sequence[str], limit: int) -> bool:
+    if bounds := [size for known, size in _largest_groups.get({}).items() if known <= set(keys)]:
+        return min(bounds) <= limit
+    return not summarise(values, keys, n="count(1)").where(f"n > {limit}").count()
+
+
 def exact_percentiles(
     rows: DataFrame,
     keys: Sequence[str],
@@ -73,7 +103,7 @@ def exact_percentiles(
         raise ValueError("Percentile fractions must lie between 0 and 1")
     values = project(rows, *keys, _value=f"double({value})").where("_value IS NOT NULL")
     limit = setting(rows.sparkSession, "blockRows")
-    if not summarise(values, keys, n="count(1)").where(f"n > {limit}").count():
+    if _all_small(values, keys, limit):
         listed = f"percentile(_value, {numbers(fractions.values())})"
         direct = {name: f"{listed}[{index}]" for index, name in enumerate(fractions)}
         return summarise(values, keys, **({count: "count(1)"} if count else {}), **direct)

@@ -4,9 +4,11 @@ With r the residual, a fit minimises the sum of sigma * (1 + H(r / sigma)), wher
 up to `epsilon` and linear beyond it (Huber 1981, chapter 7). The problem is convex, and two
 alternating steps never raise the sum: sigma becomes the root mean square of the residuals
 clipped at epsilon * sigma, and the line is refitted with the clipped points weighted down.
+
+Every refit also yields a feasible point of the dual problem, and so a lower bound of the least
+possible sum. In a task or on the cluster, a fit stops once it is within `TOLERANCE` of its bound.
 """
 
-import logging
 import sys
 from collections.abc import Sequence
 
@@ -21,15 +23,16 @@ from driftwing.operators.lookup import for_join
 from driftwing.session import setting, task_count
 from driftwing.workspace import materialize, write_counted
 
-log = logging.getLogger(__name__)
-
 # Tasks receive this module's functions by value, so executors need not have the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # Sigma tends to zero when most points lie exactly on one line; it stops here.
 LEAST_SIGMA = 1e-9
-LOCAL_STEPS, LOCAL_TOLERANCE = 5000, 1e-7
-CLUSTER_STEPS, CLUSTER_TOLERANCE = 200, 1e-3
+# A sum may exceed the least one by this share, and by this much per point.
+TOLERANCE, TOLERANCE_PER_POINT = 1e-4, 1e-8
+# A line that has not settled after this many steps is refused.
+MOST_STEPS = 20_000
+_LINE = ("slope", "intercept", "sigma")
 
 
 def _weighted_line(x: np.ndarray, y: np.ndarray, weight: np.ndarray) -> tuple[float, float]:
@@ -41,77 +44,96 @@ def _weighted_line(x: np.ndarray, y: np.ndarray, weight: np.ndarray) -> tuple[fl
 
 def fit_points(
     x: np.ndarray, y: np.ndarray, count: np.ndarray, epsilon: float
-) -> tuple[float, float, float]:
+) -> tuple[float, float, float] | None:
     """Slope, intercept and sigma for points that fit in memory, each standing `count` times."""
     slope, intercept = _weighted_line(x, y, count)
-    miss, sigma = np.abs(y - intercept - slope * x), np.inf
-    for _ in range(LOCAL_STEPS):
-        last_miss, last_sigma = miss, sigma
-        clipped = np.minimum(miss, epsilon * sigma)
-        sigma = max(np.sqrt(count @ clipped**2 / count.sum()), LEAST_SIGMA)
-        slope, intercept = _weighted_line(x, y, count / np.maximum(miss / (epsilon * sigma), 1))
+    miss, sigma, n = np.abs(y - intercept - slope * x), np.inf, count.sum()
+    for _ in range(MOST_STEPS):
+        sigma = max(np.sqrt(count @ np.minimum(miss, epsilon * sigma) ** 2 / n), LEAST_SIGMA)
+        weight = 1 / np.maximum(miss / (epsilon * sigma), 1)
+        slope, intercept = _weighted_line(x, y, count * weight)
         miss = np.abs(y - intercept - slope * x)
-        if max(np.abs(miss - last_miss).max(), abs(sigma - last_sigma)) < LOCAL_TOLERANCE * sigma:
-            break
-    return float(slope), float(intercept), float(sigma)
+        clipped, pull = np.minimum(miss, epsilon * sigma), weight * miss
+        loss = n * sigma + count @ (clipped * (2 * miss - clipped)) / sigma
+        scale = max(pull.max() / epsilon, np.sqrt(count @ pull**2 / n), LEAST_SIGMA)
+        if loss <= (1 + TOLERANCE) * 2 * (count @ (pull * miss)) / scale + TOLERANCE_PER_POINT * n:
+            return float(slope), float(intercept), float(sigma)
+    return None
 
 
 def _step_on_cluster(
     points: DataFrame, lines: DataFrame, keys: list[str], epsilon: float
 ) -> DataFrame:
-    """One improvement of every line, as a join and an aggregation over all its points."""
-    joined = derive(points.join(lines, keys), _dx="_x - _centre", _r="_y - intercept - slope * _x")
+    """Judge every line, and improve it unless it is `_settled`, in one pass over all its points.
+
+    The bound needs the weights by which a line was fitted, so it carries the line before: `_last`.
+    """
     limit = f"({number(epsilon)} * sigma)"
+    last_miss = "abs(_y - _last.intercept - _last.slope * _x)"
+    joined = derive(points.join(lines, keys), _dx="_x - _centre", _r="_y - intercept - slope * _x")
+    weighed = derive(
+        joined,
+        _w=f"_count / greatest(abs(_r) / {limit}, 1)",
+        _clipped=f"least(abs(_r), {limit})",
+        _pull=f"abs(_r) / greatest({last_miss} / ({number(epsilon)} * _last.sigma), 1)",
+    )
     sums = summarise(
-        derive(joined, _w=f"_count / greatest(abs(_r) / {limit}, 1)"),
+        weighed,
         [*keys, "slope", "intercept", "sigma", "_centre"],
         _mx="sum(_w * _dx) / sum(_w)",
         _mr="sum(_w * _r) / sum(_w)",
         _mxx="sum(_w * _dx * _dx) / sum(_w)",
         _mxr="sum(_w * _dx * _r) / sum(_w)",
-        _scale=f"sqrt(sum(_count * pow(least(abs(_r), {limit}), 2)) / sum(_count))",
+        _scale="sqrt(sum(_count * _clipped * _clipped) / sum(_count))",
+        _loss="sum(_count * (sigma + _clipped * (2 * abs(_r) - _clipped) / sigma))",
+        _bound=f"""2 * sum(_count * _pull * abs(_r)) / greatest(max(_pull) / {number(epsilon)},
+            sqrt(sum(_count * _pull * _pull) / sum(_count)), {number(LEAST_SIGMA)})""",
+        _slack=f"{number(TOLERANCE_PER_POINT)} * sum(_count)",
+        _refitted="count(_last) > 0",
     )
-    sums = derive(
+    judged = derive(
         sums,
         _tilt="coalesce(try_divide(_mxr - _mx * _mr, _mxx - _mx * _mx), 0)",
-        _scale=f"greatest(_scale, {number(LEAST_SIGMA)})",
+        _settled=f"_refitted AND _loss <= {number(1 + TOLERANCE)} * _bound + _slack",
     )
-    moved = "abs(_mr) + abs(_tilt) * sqrt(_mxx) + abs(_scale - sigma)"
     stepped = derive(
-        sums,
-        slope="slope + _tilt",
-        intercept="intercept + _mr - _tilt * (_centre + _mx)",
-        sigma="_scale",
-        _settled=f"{moved} < {number(CLUSTER_TOLERANCE)} * sigma",
+        judged,
+        slope="if(_settled, slope, slope + _tilt)",
+        intercept="if(_settled, intercept, intercept + _mr - _tilt * (_centre + _mx))",
+        sigma=f"if(_settled, sigma, greatest(_scale, {number(LEAST_SIGMA)}))",
+        _last=f"struct({', '.join(_LINE)})",
     )
     return stepped.select(lines.columns)
 
 
 def _fit_shards(dealt: DataFrame, keys: list[str], epsilon: float) -> DataFrame:
     """Each group's mean over the lines of its `_shard`s, which is final if it has only one."""
-    shard_key, numbers = [*keys, "_shard"], ("slope", "intercept", "sigma", "_centre")
+    shard_key, numbers = [*keys, "_shard"], (*_LINE, "_centre")
 
     def fit(shard: pd.DataFrame) -> pd.DataFrame:
         x, y, count = shard.sort_values(["_x", "_y"])[["_x", "_y", "_count"]].to_numpy().T
-        line = (*fit_points(x, y, count, epsilon), x.mean())
-        return shard[shard_key].head(1).assign(**dict(zip(numbers, line)))
+        line = fit_points(x, y, count, epsilon) or (np.nan,) * len(_LINE)
+        return shard[shard_key].head(1).assign(**dict(zip(numbers, (*line, x.mean()))))
 
     schema = project(dealt, *shard_key, **dict.fromkeys(numbers, "double(NULL)")).schema
     shards = dealt.repartition(task_count(dealt), *shard_key).groupBy(*shard_key)
     means = {name: f"avg({name})" for name in numbers}
-    return summarise(shards.applyInPandas(fit, schema), keys, **means, _settled="count(1) = 1")
+    final = "count(1) = 1 OR count(slope) = 0"
+    return summarise(shards.applyInPandas(fit, schema), keys, **means, _settled=final)
 
 
 def _settle(points: DataFrame, lines: DataFrame, keys: list[str], epsilon: float) -> DataFrame:
-    """Improve the lines over all their points until none of them moves any more."""
-    stored = write_counted(lines)
-    for _ in range(CLUSTER_STEPS):
-        stepped = _step_on_cluster(points, for_join(stored), keys, epsilon)
-        stored = write_counted(stepped, flag="NOT _settled")
+    """Improve the lines over all their points; each leaves the passes once it has settled."""
+    moving, passes = derive(lines, _last=f"if(false, struct({', '.join(_LINE)}), NULL)"), []
+    for _ in range(MOST_STEPS):
+        stored = write_counted(_step_on_cluster(points, moving, keys, epsilon), "NOT _settled")
+        moving = for_join(stored).where("NOT _settled")
+        passes.append(stored.path)
         if not stored.n_flagged:
-            return stored.rows
-    log.warning("%d lines were still moving after %d passes", stored.n_flagged, CLUSTER_STEPS)
-    return stored.rows
+            break
+    settled = lines.sparkSession.read.schema(stored.rows.schema).parquet(*passes).where("_settled")
+    refused = stored.rows.where("NOT _settled").select(*keys)
+    return settled.drop("_last").unionByName(refused, allowMissingColumns=True)
 
 
 def huber_lines(
@@ -121,7 +143,8 @@ def huber_lines(
 
     Equal points are counted first. A group of up to `spark.driftwing.fitPointsPerTask` distinct
     points is solved inside one task. A larger one is dealt at random over several tasks, and the
-    mean of their lines, already close, is improved by passes over all its points until it rests.
+    mean of their lines, already close, is improved by passes over all its points until it settles.
+    A line that does not settle is null, so any line that is returned is as good as the best.
     """
     if epsilon <= 1:
         raise ValueError("The Huber fit needs an epsilon above 1")
@@ -137,4 +160,4 @@ def huber_lines(
         lines, many = materialize(lines), materialize(dealt.where("_shards > 1"))
         improved = _settle(many, lines.where("NOT _settled"), keys, epsilon)
         lines = lines.where("_settled").unionByName(improved)
-    return lines.select(*keys, "slope", "intercept", "sigma")
+    return lines.select(*keys, *_LINE)

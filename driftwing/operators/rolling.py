@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from driftwing.functions.numeric import number, numbers
-from driftwing.operators.columns import derive, project
+from driftwing.operators.columns import derive, project, summarise
 from driftwing.operators.series import AT, Blocks, Series, cut, pad_values, unpad
 
 LONGEST_WRITTEN_SUM = 25
@@ -119,34 +119,37 @@ def custom(size: int, statistic: Callable[[Column], Column]) -> Filter:
 
 
 def _halo(blocks: Blocks, columns: list[str], reach: int) -> DataFrame:
-    """Pad rows: for every block and column, the `reach` known values on either side of it."""
-
-    def head(array: str) -> str:
-        return f"slice({array}, 1, {reach})"
-
-    def tail(array: str) -> str:
-        return f"slice({array}, greatest(size({array}) - {reach} + 1, 1), {reach})"
+    """Pad rows: for every block and column, the `reach` known values on either side of it.
 
+    Spark applies the limit on a block's first and last values on the map side, so only those few
+    are shuffled.
+    """
     home, order = blocks.home, (AT, *blocks.series.ties)
-    # `cut` has bounded the blocks, and with them these lists.
-    known = {
-        column: f"sort_array(collect_list(struct({', '.join(order)}, double({column}) AS _value))"
-        f" FILTER (WHERE {column} IS NOT NULL))"
-        for column in columns
-    }
-    ends = ", ".join(
-        f"struct({index} AS _column, {head(column)} AS _head, {tail(column)} AS _tail)"
+    sides = ", ".join(
+        f"struct({index} AS _column, {is_head} AS _is_head, double({column}) AS _value)"
         for index, column in enumerate(columns)
+        for is_head in (True, False)
+    )
+    known = project(blocks.counting, *home, *order, f"inline(array({sides}))")
+    inward = [*(f"if(_is_head, {x}, NULL)" for x in order), *(f"{x} DESC" for x in order)]
+    end = ", ".join((*blocks.ids, "_column", "_is_head", *blocks.series.keys))
+    place = f"row_number() OVER (PARTITION BY {end} ORDER BY {', '.join(inward)})"
+    ends = summarise(
+        derive(known.where("_value IS NOT NULL"), _place=place).where(f"_place <= {reach}"),
+        (*home, "_column", "_is_head"),
+        _end=f"sort_array(collect_list(struct({', '.join(order)}, _value)))",
     )
-    edges = project(blocks.summarise(**known), *home, f"inline(array({ends}))")
-    earlier = blocks.across(f"ROWS BETWEEN {reach} PRECEDING AND 1 PRECEDING", ["_column"])
-    later = blocks.across(f"ROWS BETWEEN 1 FOLLOWING AND {reach} FOLLOWING", ["_column"])
+    split_by = ["_column", "_is_head"]
+    earlier = blocks.across(f"ROWS BETWEEN {reach} PRECEDING AND 1 PRECEDING", split_by)
+    later = blocks.across(f"ROWS BETWEEN 1 FOLLOWING AND {reach} FOLLOWING", split_by)
     around = derive(
-        edges.where("size(_head) > 0"),
-        _tail=f"flatten(collect_list(_tail) {earlier})",
-        _head=f"flatten(collect_list(_head) {later})",
+        ends,
+        _tails=f"flatten(collect_list(_end) {earlier})",
+        _heads=f"flatten(collect_list(_end) {later})",
     )
-    pads = project(around, *home, "_column", f"inline(concat({tail('_tail')}, {head('_head')}))")
+    tail = f"slice(_tails, greatest(size(_tails) - {reach} + 1, 1), {reach})"
+    nearest = f"inline(if(_is_head, slice(_heads, 1, {reach}), {tail}))"
+    pads = project(around, *home, "_column", nearest)
     return project(pads, *home, *order, **pad_values(blocks.rows, columns))
 
 

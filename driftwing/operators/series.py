@@ -102,10 +102,14 @@ class Blocks:
         followed = derive(rows, _next=f"lead({AT}) {self.within()}")
         return followed.where(f"{PAD} OR NOT _next <=> {AT}").drop("_next")
 
+    @property
+    def counting(self) -> DataFrame:
+        """The rows that count."""
+        return self._shuffled(self.rows) if self.series.last_only else self.rows
+
     def summarise(self, **aggregates: str) -> DataFrame:
         """One row per block with the given SQL aggregates of the rows that count."""
-        rows = self._shuffled(self.rows) if self.series.last_only else self.rows
-        return summarise(rows, (*self.ids, *self.series.keys), **aggregates)
+        return summarise(self.counting, (*self.ids, *self.series.keys), **aggregates)
 
     def padded(self, pads: DataFrame) -> DataFrame:
         """The rows that count and the pad rows, null in every column they lack, block by block."""

@@ -106,8 +106,8 @@ def write_image_metadata(
     metadata, *_ = run_together(
         store.spark,
         lambda: materialize(project(match_images(accepted, series), *columns)),
-        lambda: write_report(refused, store.root, "refused_imagery", warn=True),
-        lambda: write_report(uneven, store.root, "uneven_name_lengths", warn=True),
+        lambda: store.report(refused, "refused_imagery", ["deployment"]),
+        lambda: store.report(uneven, "uneven_name_lengths", ["deployment"]),
     )
     rows = derive(metadata, data_mode=quote(data_mode))
     store.write_text(rows, "imagery", ["img_dt", "img_file"], METADATA_FILE)
@@ -123,9 +123,10 @@ def image_metadata(
     data_mode: str = "delayed",
 ) -> DataFrame:
     """Write the position, depth and attitude of every image, where a deployment's names all fit."""
-    store = ProductStore(spark, output_root(spark, out_dir))
     images = list_images(read_input(spark, data_dir, "image_files"), extension)
     staged = read_input(spark, data_dir, "sensor_rows")
+    own_mode = staged.where(f"data_mode = {quote(data_mode)}")
+    store = ProductStore.covering(own_mode, output_root(spark, out_dir))
     dated, series = run_together(
         spark,
         lambda: date_by_first_name(images),

@@ -76,8 +76,8 @@ def write_acoustics(
     return written.select(*SERIES_KEYS, "n_lines")
 
 
-def _stored_series(spark: SparkSession, data_dir: str, variables: tuple[str, ...]) -> DataFrame:
-    series = clean_series(read_input(spark, data_dir, "sensor_rows"), variables)
+def _stored_series(staged: DataFrame, variables: tuple[str, ...]) -> DataFrame:
+    series = clean_series(staged, variables)
     require_columns(series, variables, "acoustics files")
     return materialize(project(series, *ROW_KEY, *variables))
 
@@ -86,8 +86,9 @@ def acoustics_support_files(
     spark: SparkSession, data_dir: str, *, out_dir: str | None = None
 ) -> DataFrame:
     """Write each deployment's pitch, roll and position files, and return their fields."""
-    series = _stored_series(spark, data_dir, SUPPORT_INPUTS)
-    write_acoustics(series, ProductStore(spark, output_root(spark, out_dir)), depth=False)
+    staged = read_input(spark, data_dir, "sensor_rows")
+    series = _stored_series(staged, SUPPORT_INPUTS)
+    write_acoustics(series, ProductStore.covering(staged, output_root(spark, out_dir)), depth=False)
     return project(series, *ROW_KEY, **SUPPORT_FIELDS)
 
 
@@ -95,8 +96,9 @@ def acoustics_depth_file(
     spark: SparkSession, data_dir: str, *, out_dir: str | None = None
 ) -> DataFrame:
     """Write each deployment's depth line file, and return its numbered lines."""
-    series = _stored_series(spark, data_dir, ("idepth",))
-    store = ProductStore(spark, output_root(spark, out_dir))
+    staged = read_input(spark, data_dir, "sensor_rows")
+    series = _stored_series(staged, ("idepth",))
+    store = ProductStore.covering(staged, output_root(spark, out_dir))
     headers = project(
         write_acoustics(series, store, support=False),
         *SERIES_KEYS,

@@ -20,9 +20,10 @@ from driftwing.operators.ranking import keep_last
 from driftwing.operators.series import Series, by_time
 from driftwing.sensors import INTERPOLATED, SENSOR_COLUMNS, SERIES_KEYS
 from driftwing.session import run_together
+from driftwing.sinks.datasets import in_pieces
 from driftwing.sinks.tables import gathered, replace_partitions, write_report
 from driftwing.sources.inputs import read_input
-from driftwing.workspace import output_root
+from driftwing.workspace import materialize, output_root
 
 ROW_KEY = (*SERIES_KEYS, "sample_time")
 # The same key for grouping. With the time in front, a sort rarely has to compare the names.
@@ -70,13 +71,16 @@ def clean_rows(staged: DataFrame) -> DataFrame:
 
 
 def clean_series(
-    staged: DataFrame, names: Iterable[str] = tuple(INTERPOLATED), in_order: bool = False
+    staged: DataFrame,
+    names: Iterable[str] = tuple(INTERPOLATED),
+    in_order: bool = False,
+    with_gaps: bool = False,
 ) -> DataFrame:
     """`clean_rows` with the named interpolated variables, in a single shuffle of the full rows.
 
     Flight and science values are logged at different moments, so hardly a row has both. A
     variable that is staged already is kept, and one whose sensor is missing is left out. For
-    `in_order` see `Series`.
+    `in_order` see `Series`. `with_gaps` adds `gap`, the seconds since the previous row.
     """
     rows = dated_rows(staged)
     targets = {
@@ -84,10 +88,23 @@ def clean_series(
         for name in names
         if name not in rows.columns and INTERPOLATED[name] in rows.columns
     }
-    if not targets:
+    if not targets and not with_gaps:
         return gathered(clean_rows(staged), *ROW_KEY) if in_order else clean_rows(staged)
     series = replace(last_per_time(rows), in_order=in_order)
-    return list_other_sensors(interpolate(rows, series, targets))
+    filled = interpolate(rows, series, targets, step="gap" if with_gaps else None)
+    return list_other_sensors(derive(filled, gap="gap / 1e6") if with_gaps else filled)
+
+
+def store_series(
+    staged: DataFrame, names: Iterable[str] = tuple(INTERPOLATED), with_gaps: bool = False
+) -> DataFrame:
+    """`clean_series`, stored `in_pieces`, so that no Parquet product has to order it again."""
+    return materialize(in_pieces(clean_series(staged, names, True, with_gaps), *ROW_KEY))
+
+
+def series_in(rows: DataFrame) -> DataFrame:
+    """The deployments and modes that occur in `rows`."""
+    return rows.select(*SERIES_KEYS).distinct()
 
 
 def read_clean(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,19 +112,21 @@ def read_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean_rows(read_input(spark, data_dir, "sensor_rows"))
 
 
-def write_clean_table(series: DataFrame, path: str) -> DataFrame:
-    """Store a clean series by deployment, mode and month, replacing the months that it covers."""
+def write_clean_table(series: DataFrame, path: str, covered: DataFrame | None = None) -> DataFrame:
+    """Store a clean series by deployment, mode and month, replacing the `covered` ones whole."""
     monthly = derive(series, month=month_of("sample_time"))
-    return replace_partitions(monthly, path, CLEAN_FOLDERS, ["sample_time"])
+    return replace_partitions(monthly, path, CLEAN_FOLDERS, ["sample_time"], covered)
 
 
 def count_removed(staged: DataFrame, clean: DataFrame) -> DataFrame:
     """Per deployment and mode, how many rows cleaning removed as `n_epoch` and as `n_repeats`."""
-    before = summarise(
-        staged, SERIES_KEYS, n_epoch=f"count_if(sample_time = {EPOCH})", _n="count(sample_time)"
+    epoch = f"sample_time = {EPOCH}"
+    tally = project(staged, *SERIES_KEYS, epoch=epoch, n=f"if(NOT {epoch}, 1, 0)")
+    tally = tally.union(project(clean, *SERIES_KEYS, "false", "-1"))
+    counts = summarise(
+        tally, SERIES_KEYS, n_epoch="count_if(epoch)", n_repeats="sum(n)", _own="max(n)"
     )
-    both = before.join(summarise(clean, SERIES_KEYS, _kept="count(1)"), list(SERIES_KEYS), "left")
-    return project(both, *SERIES_KEYS, "n_epoch", n_repeats="_n - n_epoch - coalesce(_kept, 0)")
+    return counts.where("_own >= 0").drop("_own")
 
 
 def coalesce_repeats(staged: DataFrame) -> DataFrame:
@@ -137,10 +156,11 @@ def clean_interpolate(
     Rows without a time are set aside, and the numbers of removed rows are reported.
     """
     root, staged = output_root(spark, out_dir), read_input(spark, data_dir, "sensor_rows")
+    covered, undated = series_in(staged), staged.where("sample_time IS NULL")
     clean, _ = run_together(
         spark,
-        lambda: write_clean_table(clean_series(staged, in_order=True), f"{root}/clean"),
-        lambda: write_report(staged.where("sample_time IS NULL"), root, "undated_rows", warn=True),
+        lambda: write_clean_table(clean_series(staged, in_order=True), f"{root}/clean", covered),
+        lambda: write_report(undated, root, "undated_rows", warn=True, covered=covered),
     )
     write_report(count_removed(staged, clean), root, "removed_rows")
     return project(clean, *ROW_KEY, *PRECEDENCE, "idepth", "imdepth", "impitch", "imroll")

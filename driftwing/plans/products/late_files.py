@@ -13,8 +13,8 @@ from driftwing.operators.lookup import lookup_table
 from driftwing.plans.products import cleaning
 from driftwing.plans.products.cleaning import CLEAN_FOLDERS, PRECEDENCE, ROW_KEY, TIME_FIRST
 from driftwing.sensors import INTERPOLATED, SERIES_KEYS
+from driftwing.sinks.tables import finish_update, update_partitions
 from driftwing.sources.inputs import read_input
-from driftwing.sources.tables import read_partitions
 from driftwing.workspace import held, materialize, output_root
 
 # A smaller change of an interpolated depth, in metres, is not reported.
@@ -68,11 +68,11 @@ def merge_late_rows(staged: DataFrame, path: str) -> DataFrame:
     """Upsert staged rows into the clean table at `path`, and return the rows that changed.
 
     The table ends up as if it had been built from all rows at once, so merging the same rows
-    again changes nothing.
+    again changes nothing. A merge that was stopped half-way is completed first.
     """
     late = cleaning.list_other_sensors(cleaning.dated_rows(staged))
     touched = lookup_table(late.select(*SERIES_KEYS).distinct())
-    stored = read_partitions(late.sparkSession, path).join(touched, list(SERIES_KEYS), "left_semi")
+    stored = finish_update(late.sparkSession, path).join(touched, list(SERIES_KEYS), "left_semi")
     sensors = present(late, INTERPOLATED.values())
     months = materialize(_months(stored, late, sensors))
     reached = lookup_table(months.where("reached").select(*CLEAN_FOLDERS).distinct())
@@ -87,7 +87,8 @@ def merge_late_rows(staged: DataFrame, path: str) -> DataFrame:
     compared = (*PRECEDENCE, "imdepth")
     with held(project(in_reach(stored), *ROW_KEY, was=f"struct({', '.join(compared)})")) as before:
         series = cleaning.clean_series(rows, in_order=True).where("source_file IS NOT NULL")
-        after = in_reach(cleaning.write_clean_table(series, path))
+        monthly = derive(series, month=month_of("sample_time"))
+        after = in_reach(update_partitions(monthly, path, CLEAN_FOLDERS, ["sample_time"]))
         judged = derive(after.join(before, list(TIME_FIRST), "left"), change_kind=_CHANGE_KIND)
         changed = judged.where("change_kind IS NOT NULL")
         return materialize(project(changed, *ROW_KEY, "change_kind", *compared))
@@ -104,5 +105,5 @@ def late_file_merge(
     staged = read_input(spark, data_dir, "sensor_rows")
     is_late = f"{seconds_between('sample_time', 'arrived_at')} > {late_hours * 3600}"
     timely = cleaning.clean_series(staged.where(f"NOT {is_late}"), in_order=True)
-    cleaning.write_clean_table(timely, path)
+    cleaning.write_clean_table(timely, path, cleaning.series_in(staged))
     return merge_late_rows(staged.where(is_late), path)

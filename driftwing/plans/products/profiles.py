@@ -4,24 +4,33 @@ from pyspark.sql import DataFrame, SparkSession
 
 from driftwing.functions.numeric import finite
 from driftwing.functions.text import quote
-from driftwing.functions.times import micros, seconds_between
+from driftwing.functions.times import clock_micros, from_micros, micros, seconds_between
 from driftwing.operators.columns import derive, project, summarise
 from driftwing.operators.interpolate import values_at
 from driftwing.operators.intervals import join_hours, join_spans, span_hours
 from driftwing.operators.lookup import is_small
 from driftwing.operators.ranking import keep_last
 from driftwing.plans.ingest.per_file import SHORTEST_PROFILE_SECONDS
-from driftwing.plans.products.cleaning import ROW_KEY, along_time, clean_rows, clean_series
-from driftwing.plans.products.trajectory import COMMON_INTERPOLATED, common_variables
+from driftwing.plans.products.cleaning import ROW_KEY, along_time, clean_rows
+from driftwing.plans.products.description import (
+    about,
+    fill_attributes,
+    list_series,
+    measure_coverage,
+)
+from driftwing.plans.products.trajectory import common_series, common_variables
 from driftwing.sensors import SERIES_KEYS
 from driftwing.session import run_together
+from driftwing.sinks.datasets import PIECE, in_pieces
 from driftwing.sinks.products import ProductStore
-from driftwing.sinks.tables import gathered, write_report
+from driftwing.sinks.tables import gathered
 from driftwing.sources.inputs import read_input
-from driftwing.workspace import materialize, output_root
+from driftwing.workspace import materialize, output_root, scratch_scope
 
 SPAN_TIMES = ("profile_time", "start_time", "end_time")
 NAME_TIME_LAYOUT = "yyyyMMdd'T'HHmmss"
+# Averaging offsets keeps the digits that a sum of whole epoch times would lose.
+_MEAN_SECONDS = f"{micros('end_time')} / 1e6 + avg({seconds_between('end_time', 'sample_time')})"
 
 
 def _with_names(spans: DataFrame) -> DataFrame:
@@ -33,31 +42,78 @@ def named_spans(spans: DataFrame) -> DataFrame:
     """One span per `profile_name`. Names tell whole seconds; of several in one the last counts."""
     key = ["profile_name", *SERIES_KEYS]
     chosen = keep_last(_with_names(spans), key, [*SPAN_TIMES, "direction"])
-    return project(chosen, *key, "start_time", "end_time", "direction AS profile_direction")
+    return project(chosen, *key, *SPAN_TIMES, "direction AS profile_direction")
+
+
+def cut_profiles(series: DataFrame, spans: DataFrame) -> DataFrame:
+    """The rows of a stored series with each of the `named_spans` that holds them, `in_pieces`."""
+    hours = span_hours(named_spans(spans), series, SERIES_KEYS, "sample_time")
+    cut = join_hours(series, hours, SERIES_KEYS, "sample_time")
+    # Unlike a broadcast join, a shuffle join does not leave the rows in their pieces.
+    return cut if is_small(hours) else materialize(in_pieces(gathered(cut, *ROW_KEY), *ROW_KEY))
 
 
 def write_profiles(
-    series: DataFrame, spans: DataFrame, store: ProductStore, footprint: DataFrame
-) -> None:
+    cut: DataFrame, spans: DataFrame, descriptions: DataFrame, store: ProductStore
+) -> DataFrame:
     """Write `{deployment}-{data_mode}-profiles`, and report the names that spans share.
 
     Rows are sorted by name, so Parquet statistics find one profile without a file of its own. A
-    turning sample belongs to both its profiles. `series` is partitioned by range; for `footprint`
-    see `span_hours`.
+    turning sample belongs to both its profiles. The files carry the global attributes as they were
+    configured; `write_profile_index` fills them for each profile.
     """
-    hours = span_hours(named_spans(spans), footprint, SERIES_KEYS, "sample_time")
-    cut = join_hours(series, hours, SERIES_KEYS, "sample_time")
-    if not is_small(hours):
-        # Unlike a broadcast join, a shuffle join does not leave the rows in their ranges.
-        cut = gathered(cut, *ROW_KEY)
-    rows = common_variables(cut, "profile_name", "profile_direction")
+    variables, kept = common_variables(cut), ["profile_name", "profile_direction", "time"]
+    rows = derive(cut, time="sample_time").select(*SERIES_KEYS, PIECE, *kept, *variables.values())
+    if "given_attributes" in descriptions.columns:
+        descriptions = derive(descriptions, about=about("given_attributes"))
     names = summarise(_with_names(spans), [*SERIES_KEYS, "profile_name"], n_spans="count(1)")
-    shared = names.where("n_spans > 1")
-    run_together(
+    order = ["profile_name", "time"]
+    written, _ = run_together(
         store.spark,
-        lambda: store.write(rows, "profiles", ["profile_name", "time"]),
-        lambda: write_report(shared, store.root, "shared_profile_names", warn=True),
+        lambda: store.write(rows, "profiles", descriptions, kept, order, variables),
+        lambda: store.report(names.where("n_spans > 1"), "shared_profile_names"),
+    )
+    return written
+
+
+def _centres(clean: DataFrame, spans: DataFrame) -> DataFrame:
+    """`profile_lat` and `profile_lon` at each distinct `profile_time` of the spans."""
+    fixes = project(clean, *ROW_KEY, profile_lat="latitude", profile_lon="longitude")
+    fixes = fixes.where("profile_lat IS NOT NULL OR profile_lon IS NOT NULL")
+    midpoints = project(spans, *SERIES_KEYS, sample_time="profile_time").distinct()
+    places = values_at(midpoints, fixes, along_time(fixes), ["profile_lat", "profile_lon"])
+    return places.withColumnRenamed("sample_time", "profile_time")
+
+
+def index_profiles(series: DataFrame, spans: DataFrame, cut: DataFrame) -> DataFrame:
+    """A stored row for each of `cut_profiles`: its direction, coverage, mean time and centre."""
+    if "gap" in cut.columns:
+        inside = f"gap <= {seconds_between('start_time', 'sample_time')}"
+        cut = derive(cut, gap=f"if({inside}, gap, NULL)")
+    coverage = measure_coverage(
+        cut,
+        [*SERIES_KEYS, "profile_name", "profile_time", "end_time"],
+        n_rows="count(1)",
+        profile_direction="max(profile_direction)",
+        mean_seconds=_MEAN_SECONDS,
     )
+    timed = derive(coverage, mean_time=from_micros(clock_micros("mean_seconds")))
+    return materialize(timed.join(_centres(series, spans), [*SERIES_KEYS, "profile_time"], "left"))
+
+
+def write_profile_index(
+    index: DataFrame, descriptions: DataFrame, store: ProductStore
+) -> DataFrame:
+    """Write `{deployment}-{data_mode}-profile-index`: what each single profile says of itself."""
+    given = project(descriptions, *SERIES_KEYS, global_attributes="given_attributes")
+    kept = ["profile_name", "profile_direction", "mean_time", "profile_time"]
+    kept += ["profile_lat", "profile_lon", "n_rows", "global_attributes"]
+    rows = fill_attributes(index.join(given, list(SERIES_KEYS))).select(*SERIES_KEYS, *kept)
+    rows = in_pieces(rows.hint("rebalance", *SERIES_KEYS), *SERIES_KEYS)
+    layouts = derive(
+        descriptions, variables="slice(variables, 1, 0)", about=about("given_attributes")
+    )
+    return store.write(rows, "profile-index", layouts, kept, ["profile_name"], {})
 
 
 def read_profile(store: ProductStore, profile_name: str) -> DataFrame:
@@ -70,29 +126,32 @@ def read_profile(store: ProductStore, profile_name: str) -> DataFrame:
 def locate_profiles(clean: DataFrame, spans: DataFrame) -> DataFrame:
     """Each distinct span that has rows, with their mean time and the position at its midpoint."""
     key = [*SERIES_KEYS, *SPAN_TIMES]
-    track = materialize(project(clean, *ROW_KEY, profile_lat="latitude", profile_lon="longitude"))
-    # Averaging offsets keeps the digits that a sum of whole epoch times would lose.
-    offset = seconds_between("end_time", "sample_time")
-    centres = summarise(
+    track = materialize(clean.select(*ROW_KEY, "latitude", "longitude"))
+    means = summarise(
         join_spans(track, spans.select(*key).distinct(), SERIES_KEYS, "sample_time"),
         key,
         n_samples="count(1)",
-        mean_seconds=f"{micros('end_time')} / 1e6 + avg({offset})",
+        mean_seconds=_MEAN_SECONDS,
     )
-    fixes = track.where("profile_lat IS NOT NULL OR profile_lon IS NOT NULL")
-    midpoints = project(spans, *SERIES_KEYS, sample_time="profile_time").distinct()
-    places = values_at(midpoints, fixes, along_time(fixes), ["profile_lat", "profile_lon"])
-    places = places.withColumnRenamed("sample_time", "profile_time")
-    return centres.join(places, [*SERIES_KEYS, "profile_time"], "left")
+    return means.join(_centres(track, spans), [*SERIES_KEYS, "profile_time"], "left")
+
+
+def staged_to_profiles(
+    spark: SparkSession, data_dir: str, root: str, data_mode: str | None = None
+) -> ProductStore:
+    """Clean the staged rows of a data folder, in one mode or in all, and write their profiles."""
+    staged, spans = (read_input(spark, data_dir, name) for name in ("sensor_rows", "profile_spans"))
+    staged = staged.where(f"data_mode = {quote(data_mode)}") if data_mode else staged
+    store = ProductStore.covering(staged, root)
+    with scratch_scope(spark):
+        series = common_series(staged)
+        write_profiles(cut_profiles(series, spans), spans, list_series(series), store)
+    return store
 
 
 def profile_product(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
     """Write every dive and climb as a named profile, the form in which archives take the data."""
-    staged, spans = (read_input(spark, data_dir, name) for name in ("sensor_rows", "profile_spans"))
-    series = clean_series(staged, COMMON_INTERPOLATED, in_order=True)
-    store = ProductStore(spark, output_root(spark, out_dir))
-    write_profiles(series, spans, store, footprint=staged)
-    profiles = store.table("profiles")
+    profiles = staged_to_profiles(spark, data_dir, output_root(spark, out_dir)).table("profiles")
     identity = (*SERIES_KEYS, "profile_name", "time AS sample_time", "profile_direction")
     return project(profiles, *identity, "idepth", "lat", "lon", "temperature", "salinity")
 

@@ -2,12 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from driftwing.functions.numeric import extremes, number
-from driftwing.functions.text import is_in, quote
-from driftwing.functions.times import micros, seconds_between
+from driftwing.functions.numeric import number
+from driftwing.functions.text import is_in
+from driftwing.functions.times import micros
 from driftwing.operators.columns import derive, present, project, stack, summarise
 from driftwing.operators.interpolate import interpolate
-from driftwing.operators.percentiles import exact_percentiles
 from driftwing.operators.series import by_time, with_previous
 from driftwing.plans.fleet.catalog import one_per_sensor
 from driftwing.plans.products.cleaning import (
@@ -17,6 +16,7 @@ from driftwing.plans.products.cleaning import (
     last_per_time,
     read_clean,
 )
+from driftwing.plans.products.description import TITLE, fill_attributes, measure_coverage
 from driftwing.sensors import DATA_MODES, SENSOR_COLUMNS, SERIES_KEYS
 from driftwing.sinks.tables import write_table
 from driftwing.sources.inputs import read_input
@@ -25,56 +25,14 @@ from driftwing.workspace import materialize, output_root
 # A sketch of this accuracy misses a rank by at most one part in that many.
 SKETCH_ACCURACY = 5000
 
-_ISO_TIME = quote("yyyy-MM-dd'T'HH:mm:ss'Z'")
-_CORNERS = ", ', ', ".join(
-    f"lat_{lat}, ' ', lon_{lon}"
-    for lat, lon in (("min", "min"), ("max", "min"), ("max", "max"), ("min", "max"), ("min", "min"))
-)
 
-# The global attributes that are filled from the data where they were left blank.
-COVERAGE_ATTRIBUTES = {
-    "geospatial_bounds": f"concat('POLYGON ((', {_CORNERS}, '))')",
-    "geospatial_lat_min": "lat_min",
-    "geospatial_lat_max": "lat_max",
-    "geospatial_lon_min": "lon_min",
-    "geospatial_lon_max": "lon_max",
-    "geospatial_vertical_min": "vertical_min",
-    "geospatial_vertical_max": "vertical_max",
-    "time_coverage_start": f"date_format(coverage_start, {_ISO_TIME})",
-    "time_coverage_end": f"date_format(coverage_end, {_ISO_TIME})",
-    "time_coverage_duration": "concat('PT', cast(duration_seconds AS DECIMAL(18, 3)), 'S')",
-    "time_coverage_resolution": "concat('PT', cast(resolution_seconds AS DECIMAL(18, 3)), 'S')",
-}
-
-
-def measure_coverage(staged: DataFrame) -> DataFrame:
-    """Per deployment and mode, the clean rows' extent in space and time, and their median gap."""
+def _logged_coverage(staged: DataFrame) -> DataFrame:
+    """`measure_coverage` of each deployment and mode, by its logged positions and depths."""
     rows, now = dated_rows(staged), micros("sample_time")
     stepped = with_previous(rows, last_per_time(rows), now, "previous")
     place = {"lat": "latitude", "lon": "longitude", "vertical": "depth"}
-    gap = f"({now} - previous) / 1e6"
-    clean = materialize(project(stepped, *ROW_KEY, *place.values(), gap=gap))
-    coverage = summarise(
-        clean,
-        SERIES_KEYS,
-        **extremes(**place),
-        coverage_start="min(sample_time)",
-        coverage_end="max(sample_time)",
-        duration_seconds=seconds_between("min(sample_time)", "max(sample_time)"),
-    )
-    medians = exact_percentiles(clean, SERIES_KEYS, "gap", {"resolution_seconds": 0.5})
-    return coverage.join(medians, list(SERIES_KEYS), "left")
-
-
-def fill_attributes(coverage: DataFrame) -> DataFrame:
-    """`global_attributes` per deployment and mode, with the blank coverage entries filled."""
-    entries = (f"'{name}', string({value})" for name, value in COVERAGE_ATTRIBUTES.items())
-    fill = "(name, value) -> if(trim(value) != '', value, coalesce(_measured[name], value))"
-    return project(
-        derive(coverage, _measured=f"map({', '.join(entries)})"),
-        *SERIES_KEYS,
-        global_attributes=f"transform_values(global_attributes, {fill})",
-    )
+    clean = project(stepped, *ROW_KEY, *place.values(), gap=f"({now} - previous) / 1e6")
+    return measure_coverage(materialize(clean), SERIES_KEYS, place)
 
 
 def out_of_range(clean: DataFrame, sensor_defs: DataFrame) -> DataFrame:
@@ -131,12 +89,12 @@ def coverage_attributes(
     spark: SparkSession, data_dir: str, *, out_dir: str | None = None
 ) -> DataFrame:
     """Measure where and when each product has data, and write its `attributes` filled with that."""
-    measured = measure_coverage(read_input(spark, data_dir, "sensor_rows"))
+    measured = _logged_coverage(read_input(spark, data_dir, "sensor_rows"))
     given = read_input(spark, data_dir, "deployments").select("deployment", "global_attributes")
     coverage = materialize(measured.join(given, "deployment", "left"))
-    write_table(fill_attributes(coverage), f"{output_root(spark, out_dir)}/attributes")
-    title = "if(trim(global_attributes['title']) != '', global_attributes['title'], NULL) AS title"
-    return project(coverage, *SERIES_KEYS, title, *measured.columns[len(SERIES_KEYS) :])
+    attributes = fill_attributes(coverage).select(*SERIES_KEYS, "global_attributes")
+    write_table(attributes, f"{output_root(spark, out_dir)}/attributes")
+    return project(coverage, *SERIES_KEYS, f"{TITLE} title", *measured.columns[len(SERIES_KEYS) :])
 
 
 def valid_range_flags(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,7 +3,7 @@
 from driftwing.operators.sql import finite, interpolated
 from driftwing.plans.fleet.sql import CHOSEN_DEFINITIONS
 from driftwing.plans.ingest.sql import PARSED_MERGED_FILES, TRACK_OF_PARSED, WATER_OF_PARSED, sensor
-from driftwing.sensors import SENSOR_COLUMNS
+from driftwing.sensors import COMMON_VARIABLES, SENSOR_COLUMNS
 
 SERIES = "deployment, data_mode"
 
@@ -181,3 +181,42 @@ errors AS (
     FROM paired)
 SELECT deployment, variable, count(*) AS n_compared, avg(off) AS mean_error, max(off) AS max_error
 FROM errors WHERE data_mode = 'delayed' AND off IS NOT NULL GROUP BY ALL"""
+
+_EXTENT = """count(*) AS n_rows, min(time) AS coverage_start, max(time) AS coverage_end,
+    min(lat) AS lat_min, max(lat) AS lat_max, min(lon) AS lon_min, max(lon) AS lon_max,
+    min(idepth) AS vertical_min, max(idepth) AS vertical_max"""
+DESCRIBED_PRODUCTS = f"""
+WITH rows AS MATERIALIZED ({TRAJECTORY_PRODUCT}),
+spans AS ({NAMED_SPANS}),
+moments AS (FROM (SELECT {SERIES}, time AS sample_time, latitude, longitude FROM rows)
+            FULL JOIN (SELECT {SERIES}, profile_time AS sample_time FROM spans)
+            USING ({SERIES}, sample_time)),
+centres AS (SELECT {SERIES}, sample_time AS profile_time,
+                   {interpolated("latitude", SERIES)} AS profile_lat,
+                   {interpolated("longitude", SERIES)} AS profile_lon FROM moments),
+products AS (
+    SELECT {SERIES}, concat_ws('-', {SERIES}, 'trajectory') AS product_name,
+           'trajectory' AS product_kind, {_EXTENT}, NULL AS profile_lat, NULL AS profile_lon
+    FROM rows GROUP BY 1, 2
+    UNION ALL
+    SELECT {SERIES}, profile_name, 'profile', {_EXTENT}, max(profile_lat), max(profile_lon)
+    FROM spans JOIN centres USING ({SERIES}, profile_time) JOIN rows USING ({SERIES})
+    WHERE time BETWEEN start_time AND end_time GROUP BY 1, 2, 3),
+held AS (
+    SELECT {SERIES}, unnest(range({len(COMMON_VARIABLES)})) AS place,
+           unnest({list(COMMON_VARIABLES)}) AS sensor,
+           unnest({list(COMMON_VARIABLES.values())}) AS name,
+           unnest([{", ".join(f"count({name})" for name in COMMON_VARIABLES.values())}]) AS n
+    FROM rows GROUP BY 1, 2),
+lists AS (
+    SELECT {SERIES}, coalesce(string_agg(concat(name, '[', units, ']'), ',' ORDER BY place)
+                              FILTER (n > 0), '') AS variables
+    FROM held LEFT JOIN ({CHOSEN_DEFINITIONS}) USING (sensor) GROUP BY ALL),
+given AS (
+    SELECT deployment, global_attributes['title'] AS text,
+           list_sort(list_distinct([item.nc_var_name FOR item IN instruments])) AS names
+    FROM deployments)
+SELECT products.* EXCLUDE (profile_lat, profile_lon), variables,
+       coalesce(array_to_string(names, ','), '') AS instruments,
+       CASE WHEN trim(text, ' ') != '' THEN text END AS title, profile_lat, profile_lon
+FROM products JOIN lists USING ({SERIES}) LEFT JOIN given USING (deployment)"""

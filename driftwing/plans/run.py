@@ -1,6 +1,6 @@
-"""The main run: validate deployments, clean their staged rows once, and write their products."""
+"""The main runs: validate deployments, clean their rows once, and write all their products."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,99 +8,125 @@ from pyspark.sql import DataFrame, SparkSession
 from driftwing.functions.text import is_in, quote
 from driftwing.operators.columns import derive, project, summarise
 from driftwing.operators.lookup import for_join
+from driftwing.plans.fleet.configuration import read_configuration, store_configuration
 from driftwing.plans.fleet.deployments import validate_deployments
 from driftwing.plans.imagery.metadata import date_by_first_name, write_image_metadata
 from driftwing.plans.imagery.names import list_images
+from driftwing.plans.ingest import segments
+from driftwing.plans.ingest.loading import stage_files
 from driftwing.plans.products.acoustics import DEPTH_HEADER_LINES, write_acoustics
-from driftwing.plans.products.cleaning import ROW_KEY, clean_series
-from driftwing.plans.products.full_trajectory import write_full_trajectory
-from driftwing.plans.products.profiles import write_profiles
+from driftwing.plans.products.cleaning import series_in, store_series
+from driftwing.plans.products.description import describe_series, needs_gaps
+from driftwing.plans.products.full_trajectory import list_variables, write_full_trajectory
+from driftwing.plans.products.profiles import (
+    cut_profiles,
+    index_profiles,
+    write_profile_index,
+    write_profiles,
+)
 from driftwing.plans.products.trajectory import write_trajectory
 from driftwing.sensors import DATA_MODES, SERIES_KEYS
-from driftwing.session import run_together
+from driftwing.session import computed_once, run_together
 from driftwing.sinks.products import ProductStore
-from driftwing.sinks.tables import gathered, write_table
+from driftwing.sinks.tables import write_report, write_table
+from driftwing.sources.config import Configuration, parse_configs
 from driftwing.sources.inputs import read_input
-from driftwing.workspace import materialize, output_root, scratch_scope, write_counted
+from driftwing.workspace import Stored, materialize, output_root, scratch_scope, write_counted
 
 COUNTS = ("trajectory_rows", "n_profiles", "profile_rows", "depth_lines", "image_rows")
 
-# The counts that are taken from each Parquet product as it is stored.
-_STORED_COUNTS = {
-    "trajectory": {"trajectory_rows": "count(1)"},
-    "profiles": {"n_profiles": "count(DISTINCT profile_name)", "profile_rows": "count(1)"},
-}
 
-
-def admit_series(staged: DataFrame, deployments: DataFrame) -> DataFrame:
-    """Each deployment and mode in `staged`, with `done` or the reason for refusal as `status`."""
-    configured = validate_deployments(deployments)
-    return project(
-        staged.select(*SERIES_KEYS).distinct().join(configured, "deployment", "left"),
+def admit_series(rows: DataFrame, deployments: DataFrame, unconfigured: str) -> Stored:
+    """Each deployment and mode in `rows`, with `done` or the reason for refusal as `status`."""
+    verdicts = project(
+        series_in(rows).join(validate_deployments(deployments), "deployment", "left"),
         *SERIES_KEYS,
         "project",
         "season",
         "folder",
         status=f"""CASE WHEN NOT {is_in("data_mode", DATA_MODES)} THEN 'bad_mode'
-                        WHEN valid IS NULL THEN 'no_config'
+                        WHEN valid IS NULL THEN '{unconfigured}'
                         WHEN NOT valid THEN 'invalid' ELSE 'done' END""",
     )
+    return write_counted(verdicts)
+
 
+def _store_for(verdicts: Stored, root: str) -> ProductStore:
+    admitted = for_join(verdicts).where("status = 'done'").select(*SERIES_KEYS, "project", "season")
+    return ProductStore(admitted.sparkSession, root, admitted, filed=True)
 
-def _admitted(rows: DataFrame, store: ProductStore) -> DataFrame:
-    return rows.join(store.homes, list(SERIES_KEYS), "left_semi")
 
+def _chosen(rows: DataFrame, deployments: Sequence[str] | None, data_mode: str | None) -> DataFrame:
+    if data_mode not in (None, *DATA_MODES):
+        raise ValueError(f"The mode must be one of {', '.join(DATA_MODES)}, not {data_mode!r}")
+    if deployments is not None:
+        rows = rows.where(is_in("deployment", deployments))
+    return rows if data_mode is None else rows.where(f"data_mode = {quote(data_mode)}")
 
-@dataclass(frozen=True)
+
+@dataclass
 class _Products:
-    """The product steps on one stored clean series. Those that write text return their counts."""
+    """The product steps on one stored clean series. Each returns tables of what it wrote."""
 
     store: ProductStore
-    data_dir: str
+    configuration: Configuration
     series: DataFrame
+    spans_dir: str
+    images_dir: str
     image_mode: str
 
-    def trajectory(self) -> None:
-        write_trajectory(gathered(self.series, *ROW_KEY), self.store)
+    def __post_init__(self) -> None:
+        self.descriptions = computed_once(lambda: describe_series(self.series, self.configuration))
+
+    def trajectory(self) -> list[DataFrame]:
+        written = write_trajectory(self.series, self.descriptions(), self.store)
+        return [written.withColumnRenamed("n_rows", "trajectory_rows")]
+
+    def full_trajectory(self) -> list[DataFrame]:
+        variables = materialize(list_variables(self.series, self.configuration.sensor_defs))
+        write_full_trajectory(self.series, variables, self.descriptions(), self.store)
+        return []
+
+    def profiles(self) -> list[DataFrame]:
+        spans = self.store.own(read_input(self.store.spark, self.spans_dir, "profile_spans"))
+        cut = cut_profiles(self.series, spans)
 
-    def full_trajectory(self) -> None:
-        sensor_defs = read_input(self.store.spark, self.data_dir, "sensor_defs")
-        write_full_trajectory(self.series, sensor_defs, self.store)
+        def rows() -> DataFrame:
+            written = write_profiles(cut, spans, self.descriptions(), self.store)
+            return written.withColumnRenamed("n_rows", "profile_rows")
 
-    def profiles(self) -> None:
-        spans = read_input(self.store.spark, self.data_dir, "profile_spans")
-        write_profiles(self.series, _admitted(spans, self.store), self.store, self.series)
+        def index() -> DataFrame:
+            profiles = index_profiles(self.series, spans, cut)
+            written = write_profile_index(profiles, self.descriptions(), self.store)
+            return written.withColumnRenamed("n_rows", "n_profiles")
 
-    def acoustics(self) -> DataFrame:
+        return run_together(self.store.spark, rows, index)
+
+    def acoustics(self) -> list[DataFrame]:
         written = write_acoustics(self.series, self.store)
-        return project(written, *SERIES_KEYS, depth_lines=f"n_lines + {DEPTH_HEADER_LINES}")
+        return [project(written, *SERIES_KEYS, depth_lines=f"n_lines + {DEPTH_HEADER_LINES}")]
 
-    def imagery(self) -> DataFrame:
-        images = list_images(read_input(self.store.spark, self.data_dir, "image_files"))
+    def imagery(self) -> list[DataFrame]:
+        images = list_images(read_input(self.store.spark, self.images_dir, "image_files"))
         mode = quote(self.image_mode)
-        dated = date_by_first_name(_admitted(derive(images, data_mode=mode), self.store))
+        dated = date_by_first_name(self.store.own(derive(images, data_mode=mode)))
         written = write_image_metadata(dated, self.series, self.store, self.image_mode)
-        return summarise(derive(written, data_mode=mode), SERIES_KEYS, image_rows="count(1)")
-
-    def write(self, names: Sequence[str]) -> list[DataFrame]:
-        """Run the named steps side by side, and return tables of what they wrote."""
-        returned = run_together(self.store.spark, *(getattr(self, name) for name in names))
-        stored = (
-            summarise(self.store.table(name), SERIES_KEYS, **counts)
-            for name, counts in _STORED_COUNTS.items()
-            if name in names
-        )
-        return [*(tally for tally in returned if tally is not None), *stored]
+        return [summarise(derive(written, data_mode=mode), SERIES_KEYS, image_rows="count(1)")]
 
+    def write(self, switches: Mapping[str, bool]) -> list[DataFrame]:
+        """Run the steps that are switched on, side by side."""
+        steps = (getattr(self, name) for name, wanted in switches.items() if wanted)
+        return [tally for tallies in run_together(self.store.spark, *steps) for tally in tallies]
 
-def _summary(verdicts: DataFrame, tallies: Sequence[DataFrame]) -> DataFrame:
+
+def _summary(verdicts: DataFrame, tallies: Sequence[DataFrame], counts: Sequence[str]) -> DataFrame:
     """The verdicts with all counts: zero where nothing was written, null where refused."""
-    rows = project(verdicts, *SERIES_KEYS, "status", "folder", **dict.fromkeys(COUNTS, "0L"))
+    rows = project(verdicts, *SERIES_KEYS, "status", "folder", **dict.fromkeys(counts, "0L"))
     for tally in tallies:
         rows = rows.unionByName(tally, allowMissingColumns=True)
-    totals = {"folder": "max(folder)", **{name: f"sum({name})" for name in COUNTS}}
+    totals = {"folder": "max(folder)", **{name: f"sum({name})" for name in counts}}
     if_done = {name: f"if(max(status) = 'done', {total}, NULL)" for name, total in totals.items()}
-    return summarise(rows, SERIES_KEYS, status="max(status)", **if_done).where("status IS NOT NULL")
+    return summarise(rows, SERIES_KEYS, status="max(status)", **if_done)
 
 
 def deployment_products_run(
@@ -118,30 +144,73 @@ def deployment_products_run(
 ) -> DataFrame:
     """Write the chosen products of the chosen deployments and mode, by default all of each.
 
-    Products go to each deployment's own folder. A refused deployment gets a status and stops no
-    other. Every product replaces its earlier version, so a run that was stopped is simply started
-    again; the returned summary is written last, as `run_summary`. Images are matched to the
-    delayed record unless `data_mode` asks for the real-time one.
+    Products go below `out_dir` into the returned `folder`. A refused deployment gets a status and
+    stops no other. Every product replaces its earlier version, so a run that was stopped is simply
+    started again; the returned summary is written last, as `run_summary`. Images are matched to
+    the delayed record unless `data_mode` asks for the real-time one.
     """
-    if data_mode not in (None, *DATA_MODES):
-        raise ValueError(f"The mode must be one of {', '.join(DATA_MODES)}, not {data_mode!r}")
-    switches = {
-        "trajectory": trajectory,
-        "full_trajectory": full_trajectory,
-        "profiles": profiles,
-        "acoustics": acoustics,
-        "imagery": imagery,
-    }
-    root, staged = output_root(spark, out_dir), read_input(spark, data_dir, "sensor_rows")
-    if deployments is not None:
-        staged = staged.where(is_in("deployment", deployments))
-    if data_mode is not None:
-        staged = staged.where(f"data_mode = {quote(data_mode)}")
+    switches = dict(trajectory=trajectory, full_trajectory=full_trajectory, profiles=profiles)
+    switches |= dict(acoustics=acoustics, imagery=imagery)
+    staged = _chosen(read_input(spark, data_dir, "sensor_rows"), deployments, data_mode)
+    configuration = read_configuration(spark, data_dir)
+    root = output_root(spark, out_dir)
+    with scratch_scope(spark):
+        verdicts = admit_series(staged, configuration.deployments, "no_config")
+        store = _store_for(verdicts, root)
+        series = store_series(store.own(staged), with_gaps=needs_gaps(configuration))
+        products = _Products(
+            store, configuration, series, data_dir, data_dir, data_mode or "delayed"
+        )
+        summary = _summary(verdicts.rows, products.write(switches), COUNTS)
+        return write_table(summary, f"{root}/run_summary")
+
+
+def _stage_raw_files(raw: DataFrame, store: ProductStore) -> tuple[DataFrame, DataFrame]:
+    """Merge, write and stage raw files. Returns the staged rows and the count of merged files."""
+    files = materialize(segments.merged_files(materialize(segments.merge_segments(raw))))
+    covered = store.covered.select(*SERIES_KEYS)
+    staged, *_ = run_together(
+        store.spark,
+        lambda: stage_files(files, store.root, overwrite=True, covered=covered),
+        lambda: segments.write_merged_files(files, store.root),
+        lambda: store.report(segments.raw_rejects(raw), "rejected_raw_input"),
+    )
+    return store.own(staged.rows), summarise(files, SERIES_KEYS, merged_files="count(1)")
+
+
+def raw_to_products_run(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    out_dir: str | None = None,
+    deployments: Sequence[str] | None = None,
+    data_mode: str | None = None,
+    trajectory: bool = True,
+    full_trajectory: bool = True,
+    profiles: bool = True,
+    acoustics: bool = True,
+    imagery: bool = True,
+) -> DataFrame:
+    """Go from YAML configuration, raw files and images to all products in one run.
+
+    It does the work of `config_load`, `segment_convert_merge`, `dba_stage_load` and
+    `deployment_products_run`, and leaves all their output in `out_dir`, from where any other job
+    can go on. A deployment with a missing or broken configuration file is refused alone.
+    """
+    switches = dict(trajectory=trajectory, full_trajectory=full_trajectory, profiles=profiles)
+    switches |= dict(acoustics=acoustics, imagery=imagery)
+    raw = _chosen(read_input(spark, data_dir, "segment_files"), deployments, data_mode)
+    yaml_files = _chosen(read_input(spark, data_dir, "config_files"), deployments, None)
+    root = output_root(spark, out_dir)
     with scratch_scope(spark):
-        verdicts = write_counted(admit_series(staged, read_input(spark, data_dir, "deployments")))
-        admitted = for_join(verdicts).where("status = 'done'")
-        store = ProductStore(spark, root, homes=admitted.select(*SERIES_KEYS, "project", "season"))
-        series = materialize(clean_series(_admitted(staged, store), in_order=True))
-        products = _Products(store, data_dir, series, image_mode=data_mode or "delayed")
-        tallies = products.write([name for name, wanted in switches.items() if wanted])
-        return write_table(_summary(verdicts.rows, tallies), f"{root}/run_summary")
+        configuration = store_configuration(parse_configs(yaml_files), root)
+        verdicts = admit_series(raw, configuration.deployments, "bad_config")
+        refused = verdicts.rows.where("status != 'done'").select(*SERIES_KEYS, "status")
+        write_report(refused, root, "refused_series", warn=True, covered=series_in(verdicts.rows))
+        store = _store_for(verdicts, root)
+        staged, merged = _stage_raw_files(store.own(raw), store)
+        series = store_series(staged, with_gaps=needs_gaps(configuration))
+        products = _Products(store, configuration, series, root, data_dir, data_mode or "delayed")
+        tallies = [merged, *products.write(switches)]
+        summary = _summary(verdicts.rows, tallies, ("merged_files", *COUNTS))
+        return write_table(summary, f"{root}/run_summary")

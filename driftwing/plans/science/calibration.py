@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from driftwing.functions.numeric import number
 from driftwing.functions.times import seconds_between, strict_time
 from driftwing.operators.asof import join_asof, nearest
 from driftwing.operators.columns import derive, null_non_finite, project, summarise
@@ -59,7 +60,9 @@ def _nearest_levels(casts: DataFrame, candidates: DataFrame, width: float) -> Da
     return join_asof(casts, levels, by_value(PROFILE_KEY, "level", width), "level", earliest)
 
 
-def match_bottles(bottles: DataFrame, samples: DataFrame, by: str) -> DataFrame:
+def match_bottles(
+    bottles: DataFrame, samples: DataFrame, by: str, salinity: str = "salinity"
+) -> DataFrame:
     """Pair each usable bottle with one glider sample, in two as-of joins.
 
     The sample nearest in time picks the profile, and within that the sample nearest `by` depth or
@@ -69,7 +72,8 @@ def match_bottles(bottles: DataFrame, samples: DataFrame, by: str) -> DataFrame:
     usable = check_bottles(bottles, by).where("reason IS NULL")
     bottle = ("bottle_id", "deployment", "cast_at")
     casts = materialize(project(usable, *bottle, level=by, bottle_salinity="sal"))
-    candidates = project(samples, *SAMPLE_KEY, "salinity", level=f"double({column})").dropna()
+    offered = project(samples, *SAMPLE_KEY, salinity=salinity, level=f"double({column})")
+    candidates = offered.dropna()
     placed = materialize(_nearest_profiles(casts, candidates))
     matched = _nearest_levels(placed, candidates, width)
     gaps = ("time_gap_seconds", f"abs(level - glider_level) AS {by}_gap")
@@ -77,28 +81,45 @@ def match_bottles(bottles: DataFrame, samples: DataFrame, by: str) -> DataFrame:
     return project(matched, *bottle, "profile_id", "sample_time", *gaps, *salinities)
 
 
-def fit_calibrations(matches: DataFrame, by: str, epsilon: float = 1.5) -> DataFrame:
+def fit_calibrations(
+    matches: DataFrame, by: str, epsilon: float = 1.5, least_spread: float = 0
+) -> DataFrame:
     """Per deployment with matches, `n_pairs` close ones and the robust line through them.
 
-    `slope`, `intercept` and `sigma` are null where the pairs are too few or all alike.
+    `slope`, `intercept` and `sigma` are null where the pairs are too few, the glider's values lie
+    within `least_spread` of each other, or the fit did not settle.
     """
     close = f"time_gap_seconds <= {LONGEST_TIME_GAP} AND {by}_gap <= {WIDEST_GAP[by]}"
     trusted = f"if({close}, glider_salinity, NULL)"
     pairs = materialize(project(matches, "deployment", x=trusted, y="bottle_salinity"))
-    counts = summarise(pairs, ["deployment"], n_pairs="count(x)", varied="min(x) < max(x)")
+    varied = f"max(x) - min(x) > {number(least_spread)}"
+    counts = summarise(pairs, ["deployment"], n_pairs="count(x)", varied=varied)
     lines = huber_lines(pairs, ["deployment"], "x", "y", epsilon)
     enough = f"n_pairs >= {FEWEST_PAIRS} AND varied"
     line = {name: f"if({enough}, {name}, NULL)" for name in ("slope", "intercept", "sigma")}
     return project(counts.join(lines, "deployment", "left"), "deployment", "n_pairs", **line)
 
 
-def apply_calibrations(samples: DataFrame, calibrations: DataFrame) -> DataFrame:
+def save_calibrations(fits: DataFrame, deployments: DataFrame, root: str) -> DataFrame:
+    """Save the lines as `calibrations` and report the `deployments` without one; returns both."""
+    fits = materialize(deployments.join(fits, "deployment", "left").fillna(0, "n_pairs"))
+    unfitted = fits.where("slope IS NULL").select("deployment", "n_pairs")
+    run_together(
+        fits.sparkSession,
+        lambda: write_table(fits.where("slope IS NOT NULL"), f"{root}/calibrations"),
+        lambda: write_report(unfitted, root, "uncalibrated_deployments", warn=True),
+    )
+    return fits
+
+
+def apply_calibrations(
+    samples: DataFrame, calibrations: DataFrame, salinity: str = "salinity"
+) -> DataFrame:
     """Add each deployment's line, whether it is `calibrated`, and the resulting `salinity_qc`."""
-    lines = lookup_table(calibrations.select("deployment", "slope", "intercept"))
     return derive(
-        samples.join(lines, "deployment", "left"),
+        samples.join(lookup_table(calibrations), "deployment", "left"),
         calibrated="slope IS NOT NULL",
-        salinity_qc="coalesce(intercept + slope * salinity, salinity)",
+        salinity_qc=f"coalesce(intercept + slope * {salinity}, {salinity})",
     )
 
 
@@ -146,17 +167,9 @@ def salinity_calibration_fit(
 
     The saved table `calibrations` is what `apply_calibrations` takes.
     """
-    root = output_root(spark, out_dir)
-    fits = materialize(fit_calibrations(_matches(spark, data_dir, "depth"), "depth", epsilon))
+    fits = fit_calibrations(_matches(spark, data_dir, "depth"), "depth", epsilon)
     sampled = read_input(spark, data_dir, "bottle_samples").select("deployment").distinct()
-    unfitted = sampled.join(fits, "deployment", "left").where("slope IS NULL")
-    too_few = project(unfitted, "deployment", n_pairs="coalesce(n_pairs, 0)")
-    saved, _ = run_together(
-        spark,
-        lambda: write_table(fits.where("slope IS NOT NULL"), f"{root}/calibrations"),
-        lambda: write_report(too_few, root, "too_few_pairs", warn=True),
-    )
-    return saved
+    return save_calibrations(fits, sampled, output_root(spark, out_dir)).where("slope IS NOT NULL")
 
 
 def salinity_calibrated(

@@ -1,28 +1,43 @@
-"""The quality-controlled science data set, with the history of every variable it adds."""
+"""The quality-controlled science data sets, with the history of every variable they add.
 
+The chains never join two tables of samples. Limits and verdicts are worked out side by side, as
+small tables, and are then applied to the one table that goes through the moving filters.
+"""
+
+from collections.abc import Callable
 from dataclasses import asdict, replace
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from driftwing.operators.columns import derive, project
+from driftwing.operators.columns import Step, derive, project
+from driftwing.operators.interpolate import interpolate
+from driftwing.operators.lookup import lookup_table
+from driftwing.operators.percentiles import known_group_sizes
 from driftwing.operators.rolling import rolling
-from driftwing.plans.science import optics, physics
+from driftwing.plans.science import calibration, optics, physics, quenching
 from driftwing.plans.science.samples import (
     CONTROLLED_SAMPLES,
+    DIVE,
+    PROFILE_KEY,
     SAMPLE_KEY,
     along_track,
     fill_gaps,
-    number_dives,
-    per_sample,
+    profile_starts,
     read_samples,
 )
+from driftwing.plans.science.settings import Changes, ScienceSettings, science_settings
 from driftwing.session import run_together
-from driftwing.sinks.tables import replace_partitions
+from driftwing.sinks.tables import gathered, replace_partitions, write_report
+from driftwing.sources.inputs import read_input
 from driftwing.sources.tables import table_path
 from driftwing.workspace import held, materialize, output_root, scratch_scope
 
 _FILLED = "gaps filled linearly in time"
+NEW_VARIABLES = ("dive", "temp_qc", "salt_qc", "dens0", "flr_qc", "bbp700", "bbp700_spikes")
+# Cleaned salinities that lie closer together than this differ by rounding only.
+LEAST_SALINITY_SPREAD = 1e-9
 
 
 def _describe(steps: str, parameters: object, **more: float) -> str:
@@ -30,84 +45,163 @@ def _describe(steps: str, parameters: object, **more: float) -> str:
     return f"{steps} ({', '.join(settings)})"
 
 
-def _physics_history(name: str) -> str:
-    return _describe(
-        f"{_FILLED}; quartile limits; outlying profiles masked; median despiking;"
-        " Savitzky-Golay smoothing",
-        physics.PHYSICS_CLEANING[name],
-        profile_multiplier=physics.PROFILE_MULTIPLIER,
-        profile_fraction=physics.PROFILE_FRACTION,
+def history(settings: ScienceSettings) -> dict[str, str]:
+    """How each of the `NEW_VARIABLES` is made. The text is stored as its column's metadata."""
+    steps = "quartile limits; outlying profiles masked; despiking; Savitzky-Golay smoothing"
+    limits = {name: getattr(settings, name) for name in ("profile_multiplier", "profile_fraction")}
+    temperature, salinity = (
+        _describe(f"{_FILLED}; {steps}", how, **limits)
+        for how in (settings.temperature, settings.salinity)
+    )
+    backscatter = _describe(
+        "quartile limits; fouled profiles masked; total backscatter with temp_qc and salt_qc;"
+        " in-situ dark count; despiking",
+        settings.backscatter,
     )
+    fluorescence = _describe(
+        "fouled profiles masked; factory and in-situ dark counts; scaling; despiking",
+        settings.fluorescence,
+    )
+    return {
+        "dive": "profile_id: profiles counted along time, two to a dive",
+        "temp_qc": f"temperature: {temperature}; {_FILLED}",
+        "salt_qc": f"salinity: {salinity}",
+        "dens0": "salt_qc, temp_qc and filled pressure: EOS-80 potential density at 0 dbar",
+        "flr_qc": f"fluorescence: {fluorescence}; the baseline",
+        "bbp700": f"bb700_raw: {backscatter}; the baseline",
+        "bbp700_spikes": f"bb700_raw: {backscatter}; the spikes",
+    }
 
 
-_BACKSCATTER_HISTORY = _describe(
-    "quartile limits; fouled profiles masked; total backscatter with temp_qc and salt_qc;"
-    " in-situ dark count; minimum-maximum despiking",
-    optics.BACKSCATTER,
-    dark_fraction=optics.DARK_FRACTION,
-)
-_FLUORESCENCE_HISTORY = _describe(
-    "fouled profiles masked; factory and in-situ dark counts; scaling; median despiking",
-    optics.FLUORESCENCE,
-    dark_fraction=optics.DARK_FRACTION,
-)
+def _smoothed_water(samples: DataFrame, settings: ScienceSettings) -> DataFrame:
+    copies = {"temp_qc": "temperature", "salt_qc": "salinity", "_pressure": "pressure"}
+    columns = {"temp_qc": settings.temperature, "salt_qc": settings.salinity}
+    limits = (settings.profile_multiplier, settings.profile_fraction)
+    with held(fill_gaps(derive(samples, **copies), list(copies))) as filled:
+        return materialize(physics.clean_physics(filled, columns, *limits))
 
-# Each new variable and how it was made. The text is stored as the column's `history` metadata.
-HISTORY = {
-    "dive": "profile_id: profiles counted along time, two to a dive",
-    "temp_qc": f"temperature: {_physics_history('temp_qc')}; {_FILLED}",
-    "salt_qc": f"salinity: {_physics_history('salt_qc')}",
-    "dens0": "salt_qc, temp_qc and filled pressure: EOS-80 potential density at 0 dbar",
-    "flr_qc": f"flr_raw: {_FLUORESCENCE_HISTORY}; the baseline",
-    "bbp700": f"bb700_raw: {_BACKSCATTER_HISTORY}; the baseline",
-    "bbp700_spikes": f"bb700_raw: {_BACKSCATTER_HISTORY}; the spikes",
-}
-
-
-def _water(samples: DataFrame) -> DataFrame:
-    """Cleaned temperature and salinity, and potential density, stored per sample."""
-    inputs = ("temp_qc", "salt_qc", "pressure")
-    filled = fill_gaps(derive(samples, temp_qc="temperature", salt_qc="salinity"), inputs)
-    with (
-        held(per_sample(filled, "idepth", *inputs)) as stored,
-        held(physics.clean_physics(stored, physics.PHYSICS_CLEANING)) as cleaned,
-    ):
-        dense = physics.add_potential_density(fill_gaps(cleaned, ["temp_qc"]), "salt_qc", "temp_qc")
-        return materialize(per_sample(dense, "temp_qc", "salt_qc", "dens0"))
-
-
-def quality_control(samples: DataFrame) -> DataFrame:
-    """The samples with all the variables of `HISTORY` added, partitioned by deployment and time.
-
-    The water chain and the optical chain meet only in backscatter, so they run side by side, and
-    both optical sensors are despiked in one last shuffle.
+
+def clean_water(
+    samples: DataFrame, settings: ScienceSettings, *beside: Callable[[], Step]
+) -> DataFrame:
+    """The samples, stored, with `dive`, `temp_qc`, `salt_qc` and `dens0`.
+
+    The steps `beside` are worked out at the same time, and are applied before storing.
     """
-    water, optical, dives = run_together(
+    smoothed, starts, *steps = run_together(
         samples.sparkSession,
-        lambda: _water(samples),
-        lambda: optics.calibrate_fluorescence(optics.screen_backscatter(samples)),
-        lambda: number_dives(samples.select(*SAMPLE_KEY)),
+        lambda: _smoothed_water(samples, settings),
+        lambda: profile_starts(samples),
+        *beside,
     )
-    joined = materialize(optical.join(water, SAMPLE_KEY).join(dives, SAMPLE_KEY))
-    steps = {
-        **optics.FLUORESCENCE.despiking("chlorophyll", "flr_qc"),
-        **optics.BACKSCATTER.despiking("bback", "bbp700"),
-    }
-    calibrated = optics.calibrate_backscatter(joined, "temp_qc", "salt_qc")
-    despiked = rolling(calibrated, replace(along_track(joined), in_order=True), steps)
-    added = (F.col(name).alias(name, metadata={"history": how}) for name, how in HISTORY.items())
-    return derive(despiked, bbp700_spikes="bback - bbp700").select(*samples.columns, *added)
+    track = along_track(samples)
+    refilled = interpolate(starts(smoothed), track, {"temp_qc": "temp_qc"}, carried=["profile_no"])
+    dense = physics.add_potential_density(refilled, "salt_qc", "temp_qc", "_pressure")
+    water = derive(dense, dive=DIVE).drop("_pressure", "profile_no", "theta")
+    return materialize(reduce(DataFrame.transform, steps, water))
+
+
+def despiked_in_order(samples: DataFrame, steps: dict) -> DataFrame:
+    """The `rolling` steps as a chain's last shuffle, which leaves the rows ready for writing."""
+    return rolling(samples, replace(along_track(samples), in_order=True), steps)
+
+
+def quality_control(samples: DataFrame, settings: ScienceSettings = ScienceSettings()) -> DataFrame:
+    """The samples with all `NEW_VARIABLES` added, partitioned by deployment and time."""
+    backscatter, fluorescence = settings.backscatter, settings.fluorescence
+    with known_group_sizes(samples, PROFILE_KEY):
+        cleaned = clean_water(
+            samples,
+            settings,
+            lambda: optics.backscatter_screen(samples, backscatter),
+            lambda: optics.fluorescence_calibration(samples, fluorescence),
+        )
+        calibrated = optics.calibrate_backscatter(cleaned, "temp_qc", "salt_qc", backscatter)
+    steps = fluorescence.despiking("chlorophyll", "flr_qc")
+    steps |= backscatter.despiking("bback", "bbp700")
+    despiked = derive(despiked_in_order(calibrated, steps), bbp700_spikes="bback - bbp700")
+    return despiked.select(*samples.columns, *NEW_VARIABLES)
+
+
+def write_samples(
+    samples: DataFrame,
+    root: str,
+    name: str,
+    settings: ScienceSettings,
+    covered: DataFrame | None = None,
+) -> DataFrame:
+    """Store samples that are partitioned by range as a table by deployment, with their history."""
+    texts = history(settings)
+    columns = (
+        F.col(x).alias(
+            x, metadata={"history": texts[x]}
+        ) if x in texts else x for x in samples.columns
+    )
+    path, order = table_path(root, name), ["sample_time", "profile_id"]
+    return replace_partitions(samples.select(*columns), path, ["deployment"], order, covered)
 
 
 def science_qc_dataset(
-    spark: SparkSession, data_dir: str, *, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, *, out_dir: str | None = None, settings: Changes = None
 ) -> DataFrame:
     """Run the whole science chain and write the table `science`; returns the new variables.
 
-    The gridding, oxygen and mixed-layer jobs can go on from that table in `out_dir`.
+    The gridding, oxygen and mixed-layer jobs can go on from that table in `out_dir`. `settings`
+    changes limits, windows and factory constants, as in `salinity.iqr_multiplier=3`.
     """
-    path = table_path(output_root(spark, out_dir), CONTROLLED_SAMPLES)
+    root, settings = output_root(spark, out_dir), science_settings(settings)
     with scratch_scope(spark):
-        dataset = quality_control(read_samples(spark, data_dir))
-        stored = replace_partitions(dataset, path, ["deployment"], ["sample_time", "profile_id"])
-    return project(stored, *SAMPLE_KEY, *HISTORY)
+        dataset = quality_control(read_samples(spark, data_dir), settings)
+        stored = write_samples(dataset, root, CONTROLLED_SAMPLES, settings)
+    return project(stored, *SAMPLE_KEY, *NEW_VARIABLES)
+
+
+def _fit_to_bottles(water: DataFrame, bottles: DataFrame, root: str, epsilon: float) -> DataFrame:
+    """Each deployment's `n_pairs` and line. Lines are saved, and unusable input is reported."""
+    matches = calibration.match_bottles(bottles, water, "depth", "salt_qc")
+    fits = calibration.fit_calibrations(matches, "depth", epsilon, LEAST_SALINITY_SPREAD)
+    unusable = calibration.check_bottles(bottles, "depth").where("reason IS NOT NULL")
+    write_report(unusable, root, "unusable_bottles", warn=True)
+    return calibration.save_calibrations(fits, water.select("deployment").distinct(), root)
+
+
+def science_calibrated_dataset(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    out_dir: str | None = None,
+    settings: Changes = None,
+    epsilon: float = 1.5,
+    layer_threshold: float = 0.03,
+    night: str = "following",
+    delay_hours: float = 2,
+    lit_metres: int = quenching.LIT_METRES,
+) -> DataFrame:
+    """Finish the science chain on cleaned values, and write the table `calibrated_science`.
+
+    Cleaned salinity is calibrated against the ship's bottles, as `salinity_qc`. The mixed layer
+    and oxygen saturation follow from cleaned values, and despiked fluorescence is corrected for
+    quenching. The lines are saved as `calibrations`.
+    """
+    root, settings = output_root(spark, out_dir), science_settings(settings)
+    samples, bottles = read_samples(spark, data_dir), read_input(spark, data_dir, "bottle_samples")
+    sensors = (settings.fluorescence, settings.backscatter)
+    with scratch_scope(spark), known_group_sizes(samples, PROFILE_KEY):
+        water = clean_water(
+            samples, settings, lambda: optics.fluorescence_calibration(samples, sensors[0])
+        )
+        corrected, fits, layers = run_together(
+            spark,
+            lambda: quenching.despike_and_correct(water, night, delay_hours, lit_metres, *sensors),
+            lambda: _fit_to_bottles(water, bottles, root, epsilon),
+            lambda: lookup_table(physics.mixed_layers(water, layer_threshold).drop("ref_depth")),
+        )
+        layered = physics.add_oxygen(corrected, "salt_qc", "temp_qc").join(layers, PROFILE_KEY)
+        new = ("temp_qc", "salt_qc", "dens0", "mld", "o2_percent", "aou_ml_l", "flr_corrected")
+        new += ("n_pairs", "slope", "intercept", "sigma", "salinity_qc")
+        dataset = calibration.apply_calibrations(layered, fits, "salt_qc")
+        ordered = gathered(
+            dataset.select(*samples.columns, "dive", *new), "deployment", "sample_time"
+        )
+        stored = write_samples(ordered, root, "calibrated_science", settings)
+    return project(stored, *SAMPLE_KEY, *new)

@@ -45,9 +45,11 @@ def _cell_means(binned: DataFrame, variables: Sequence[str]) -> DataFrame:
     return summarise(binned, [*PROFILE_KEY, "bin_top", "bin_bottom"], n_samples="count(1)", **means)
 
 
-def grid_by_sampling(samples: DataFrame, variables: Sequence[str] = GRIDDED_VARIABLES) -> DataFrame:
-    """Means per profile and depth bin, each band of a deployment cut by its `bin_sizes`."""
-    sizes = lookup_table(bin_sizes(samples).select("deployment", "band_top", "bin_size"))
+def grid_by_sampling(
+    samples: DataFrame, variables: Sequence[str] = GRIDDED_VARIABLES, sizes: DataFrame | None = None
+) -> DataFrame:
+    """Means per profile and depth bin, each band cut by the given or else its own `bin_sizes`."""
+    sizes = lookup_table(bin_sizes(samples)) if sizes is None else sizes
     banded = derive(samples.where("idepth >= 0"), band_top=floor_to("idepth", BAND_METRES))
     topped = derive(
         banded.join(sizes, ["deployment", "band_top"]),

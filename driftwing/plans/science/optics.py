@@ -8,12 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from driftwing.functions import scattering
 from driftwing.functions.numeric import finite, number, or_nan, scale_and_offset
-from driftwing.operators.columns import derive, derive_once
+from driftwing.operators.columns import Step, derive, derive_once
 from driftwing.operators.lookup import lookup_table
 from driftwing.operators.percentiles import column_percentiles
 from driftwing.operators.rolling import Filter
 from driftwing.plans.science.filters import baseline_steps, despike
-from driftwing.plans.science.outliers import mask_by_quartiles, mask_fouled_profiles
+from driftwing.plans.science.outliers import fouling_mask, quartile_mask
 from driftwing.plans.science.samples import per_sample, read_samples
 
 DARK_FRACTION = 0.95
@@ -30,14 +30,19 @@ class OpticalSensor:
     dark_band: tuple[float, float]
     deep_multiplier: float = 1
     spike_window: int = 11
+    dark_fraction: float = DARK_FRACTION
 
     def scaled(self, counts: str) -> str:
         """Counts in physical units."""
         return scale_and_offset(counts, self.factory_dark, self.scale)
 
-    def without_fouling(self, samples: DataFrame, column: str) -> DataFrame:
-        """`mask_fouled_profiles` by this sensor's rule."""
-        return mask_fouled_profiles(samples, column, self.deep_statistic, self.deep_multiplier)
+    def fouling_mask(self, samples: DataFrame, column: str) -> Step:
+        """The step that masks fouled profiles, by this sensor's rule."""
+        return fouling_mask(samples, column, self.deep_statistic, self.deep_multiplier)
+
+    def dark_correction(self, samples: DataFrame, column: str) -> Step:
+        """The step that subtracts the in-situ dark count, by this sensor's rule."""
+        return dark_correction(samples, {column: self.dark_band}, self.dark_fraction)
 
     def despiking(self, column: str, baseline: str) -> dict[str, tuple[str, Filter]]:
         """`baseline_steps` by this sensor's rule."""
@@ -62,10 +67,10 @@ BACKSCATTER = BackscatterSensor(49, 3.217e-5, "median", "minmax", dark_band=(200
 FLUORESCENCE = OpticalSensor(53, 0.0121, "mean", "median", dark_band=(300, 400))
 
 
-def subtract_dark(
+def dark_correction(
     samples: DataFrame, bands: Mapping[str, tuple[float, float]], fraction: float = DARK_FRACTION
-) -> DataFrame:
-    """Subtract from each column its in-situ dark count, which is added as `{column}_dark`.
+) -> Step:
+    """A step that subtracts from each column its in-situ dark count, added as `{column}_dark`.
 
     Sensors drift from their factory dark count. The new one is a percentile of the deployment's
     values in a band of clear, deep water. A deployment that never got there stays as it is.
@@ -75,7 +80,7 @@ def subtract_dark(
     deep = samples.where(" OR ".join(in_band.values()))
     darks = lookup_table(column_percentiles(deep, ["deployment"], values, {"dark": fraction}))
     corrected = {name: f"{name} - coalesce({name}_dark, 0)" for name in bands}
-    return derive(samples.join(darks, "deployment", "left"), **corrected)
+    return lambda rows: derive(rows.join(darks, "deployment", "left"), **corrected)
 
 
 def add_total_backscatter(
@@ -107,11 +112,12 @@ def add_total_backscatter(
     return derive(water, bback=f"{particles} + {own}").drop("_t", "_s", "_n", "_model")
 
 
-def screen_backscatter(samples: DataFrame, sensor: BackscatterSensor = BACKSCATTER) -> DataFrame:
-    """Add `bb700_screened`: the raw counts without outliers and without fouled profiles."""
-    counts = derive(samples, bb700_screened="bb700_raw")
-    bounded = mask_by_quartiles(counts, {"bb700_screened": sensor.iqr_multiplier})
-    return sensor.without_fouling(bounded, "bb700_screened").drop("bad_profile")
+def backscatter_screen(samples: DataFrame, sensor: BackscatterSensor = BACKSCATTER) -> Step:
+    """A step that adds `bb700_screened`: the raw counts without outliers and fouled profiles."""
+    copy = {"bb700_screened": "bb700_raw"}
+    bound = quartile_mask(derive(samples, **copy), {"bb700_screened": sensor.iqr_multiplier})
+    unfoul = sensor.fouling_mask(bound(derive(samples, **copy)), "bb700_screened")
+    return lambda rows: unfoul(bound(derive(rows, **copy))).drop("bad_profile")
 
 
 def calibrate_backscatter(
@@ -119,17 +125,24 @@ def calibrate_backscatter(
 ) -> DataFrame:
     """Add to screened samples the total `bback`, less its dark count `bback_dark`."""
     total = add_total_backscatter(screened, "bb700_screened", temperature, salinity, sensor)
-    return subtract_dark(total, {"bback": sensor.dark_band}).drop("beta", "beta_sw")
+    return sensor.dark_correction(total, "bback")(total).drop("beta", "beta_sw")
 
 
-def calibrate_fluorescence(samples: DataFrame, sensor: OpticalSensor = FLUORESCENCE) -> DataFrame:
-    """Add `bad_profile`, and elsewhere `chlorophyll`: the counts less both dark counts, scaled."""
-    screened = sensor.without_fouling(derive(samples, _counts="flr_raw"), "_counts")
-    corrected = subtract_dark(screened, {"_counts": sensor.dark_band})
+def fluorescence_calibration(
+    samples: DataFrame, sensor: OpticalSensor = FLUORESCENCE, counts: str = "flr_raw"
+) -> Step:
+    """A step that adds `bad_profile`, and elsewhere `chlorophyll`: counts less the dark, scaled."""
+    unfoul = sensor.fouling_mask(derive(samples, _counts=counts), "_counts")
+    darken = sensor.dark_correction(unfoul(derive(samples, _counts=counts)), "_counts")
     # An in-situ dark count taken from raw counts already includes the factory's.
     by_factory, in_situ = sensor.scaled("_counts"), f"_counts * {number(sensor.scale)}"
-    scaled = derive(corrected, chlorophyll=f"if(_counts_dark IS NULL, {by_factory}, {in_situ})")
-    return scaled.drop("_counts", "_counts_dark")
+
+    def calibrate(rows: DataFrame) -> DataFrame:
+        corrected = darken(unfoul(derive(rows, _counts=counts)))
+        scaled = derive(corrected, chlorophyll=f"if(_counts_dark IS NULL, {by_factory}, {in_situ})")
+        return scaled.drop("_counts", "_counts_dark")
+
+    return calibrate
 
 
 def total_backscatter(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -144,14 +157,15 @@ def dark_count_correction(
     """Take the drift out of backscatter and fluorescence counts, by what they read at depth."""
     samples = derive(read_samples(spark, data_dir), bb700="bb700_raw", flr="flr_raw")
     bands = {"bb700": BACKSCATTER.dark_band, "flr": FLUORESCENCE.dark_band}
-    corrected = subtract_dark(samples, bands, fraction)
+    corrected = dark_correction(samples, bands, fraction)(samples)
     named = derive(corrected, bb700_corrected="bb700", flr_corrected="flr")
     return per_sample(named, "bb700_dark", "flr_dark", "bb700_corrected", "flr_corrected")
 
 
 def backscatter_processing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Screen, calibrate and despike backscatter, giving its baseline and its particle spikes."""
-    screened = screen_backscatter(read_samples(spark, data_dir))
+    samples = read_samples(spark, data_dir)
+    screened = backscatter_screen(samples)(samples)
     calibrated = calibrate_backscatter(screened, "temperature", "salinity")
     processed = derive(
         BACKSCATTER.despiked(calibrated, "bback", "bbp700", "bbp700_spikes"),
@@ -163,6 +177,7 @@ def backscatter_processing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fluorescence_cleaning(spark: SparkSession, data_dir: str) -> DataFrame:
     """Screen, calibrate and despike fluorescence, up to but without the quenching correction."""
-    calibrated = calibrate_fluorescence(read_samples(spark, data_dir))
+    samples = read_samples(spark, data_dir)
+    calibrated = fluorescence_calibration(samples)(samples)
     cleaned = FLUORESCENCE.despiked(calibrated, "chlorophyll", "flr_clean", "flr_spikes")
     return per_sample(cleaned, "bad_profile", "flr_clean", "flr_spikes")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from driftwing.functions.numeric import floor_to, number
 from driftwing.operators import rolling
-from driftwing.operators.columns import derive, project, stack, summarise
+from driftwing.operators.columns import Step, derive, project, stack, summarise
 from driftwing.operators.lookup import lookup_table
 from driftwing.operators.percentiles import column_percentiles, exact_percentiles
 from driftwing.operators.series import by_range
@@ -24,21 +24,28 @@ def _exceeds(value: str, limit: str) -> str:
     return f"coalesce({value} > {limit} + abs({limit}) * 1e-12, false)"
 
 
-def _mask_by(samples: DataFrame, limits: DataFrame, outside: Mapping[str, str]) -> DataFrame:
-    """Null each column where its condition on the deployment's `limits` holds."""
+def _mask_by(limits: DataFrame, outside: Mapping[str, str]) -> Step:
+    """A step that nulls each column where its condition on the deployment's `limits` holds."""
     masked = {name: f"if({condition}, NULL, {name})" for name, condition in outside.items()}
-    joined = samples.join(lookup_table(limits), "deployment", "left")
-    return project(joined, **{name: masked.get(name, name) for name in samples.columns})
+    stored = lookup_table(limits)
+    return lambda rows: project(
+        rows.join(stored, "deployment", "left"), **{x: masked.get(x, x) for x in rows.columns}
+    )
 
 
-def mask_by_quartiles(samples: DataFrame, multipliers: Mapping[str, float]) -> DataFrame:
-    """Null the values of each column that lie over that many interquartile ranges outside it."""
+def quartile_mask(samples: DataFrame, multipliers: Mapping[str, float]) -> Step:
+    """`mask_by_quartiles` with the limits of these samples, as a step."""
     columns, outside = {name: name for name in multipliers}, {}
     for name, multiplier in multipliers.items():
         reach = f"{number(multiplier)} * ({name}_q3 - {name}_q1)"
         outside[name] = f"{name} < {name}_q1 - {reach} OR {name} > {name}_q3 + {reach}"
     quartiles = column_percentiles(samples, ["deployment"], columns, {"q1": 0.25, "q3": 0.75})
-    return _mask_by(samples, quartiles, outside)
+    return _mask_by(quartiles, outside)
+
+
+def mask_by_quartiles(samples: DataFrame, multipliers: Mapping[str, float]) -> DataFrame:
+    """Null the values of each column that lie over that many interquartile ranges outside it."""
+    return quartile_mask(samples, multipliers)(samples)
 
 
 def mask_by_deviation(samples: DataFrame, multipliers: Mapping[str, float]) -> DataFrame:
@@ -49,7 +56,7 @@ def mask_by_deviation(samples: DataFrame, multipliers: Mapping[str, float]) -> D
         moments[f"{name}_mean"] = f"least(greatest(avg({name}), min({name})), max({name}))"
         moments[f"{name}_reach"] = f"{number(multiplier)} * stddev_pop({name})"
         outside[name] = _exceeds(f"abs({name} - {name}_mean)", f"{name}_reach")
-    return _mask_by(samples, summarise(samples, ["deployment"], **moments), outside)
+    return _mask_by(summarise(samples, ["deployment"], **moments), outside)(samples)
 
 
 def horizontal_outliers(
@@ -109,15 +116,17 @@ def fouled_profiles(
     statistic: str,
     multiplier: float,
     depth: float = DEEP_WATER_METRES,
+    listed: DataFrame | None = None,
 ) -> DataFrame:
-    """Judge every profile by its optical signal below `depth`, where the water should be clear.
+    """Judge the profiles that have an optical signal below `depth`, where water should be clear.
 
     `deep_value` is the profile's mean or median there. It is `bad` if that exceeds `deep_limit`,
-    the same statistic over the deployment's profiles plus `multiplier` standard deviations.
+    the same statistic over the deployment's profiles plus `multiplier` standard deviations. Any
+    `listed` profiles get a row too.
     """
     below = samples.where(f"idepth > {number(depth)}")
     deep = _typical(below, PROFILE_KEY, column, statistic, "deep_value")
-    profiles = materialize(all_profiles(samples).join(deep, PROFILE_KEY, "left"))
+    profiles = materialize(deep if listed is None else listed.join(deep, PROFILE_KEY, "left"))
     centres = _typical(profiles, ["deployment"], "deep_value", statistic, "centre")
     spreads = summarise(profiles, ["deployment"], spread="stddev_pop(deep_value)")
     limit = f"centre + {number(multiplier)} * spread"
@@ -126,14 +135,12 @@ def fouled_profiles(
     return derive(judged, bad=_exceeds("deep_value", "deep_limit"))
 
 
-def mask_fouled_profiles(
-    samples: DataFrame, column: str, statistic: str, multiplier: float
-) -> DataFrame:
-    """Null `column` in the bad `fouled_profiles`, and mark their samples as `bad_profile`."""
+def fouling_mask(samples: DataFrame, column: str, statistic: str, multiplier: float) -> Step:
+    """A step that nulls `column` in the bad `fouled_profiles`, and marks them as `bad_profile`."""
     verdicts = fouled_profiles(samples, column, statistic, multiplier).where("bad")
-    flagged = samples.join(lookup_table(verdicts.select(*PROFILE_KEY, "bad")), PROFILE_KEY, "left")
-    masked = derive(flagged, **{column: f"if(bad, NULL, {column})"}, bad_profile="bad IS NOT NULL")
-    return masked.drop("bad")
+    stored = lookup_table(verdicts.select(*PROFILE_KEY, "bad"))
+    masked = {column: f"if(bad, NULL, {column})", "bad_profile": "bad IS NOT NULL"}
+    return lambda rows: derive(rows.join(stored, PROFILE_KEY, "left"), **masked).drop("bad")
 
 
 def outlier_mask_iqr(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -172,7 +179,8 @@ def bad_optical_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     samples = read_samples(spark, data_dir)
 
     def judge(column: str, statistic: str, multiplier: float) -> DataFrame:
-        verdicts = fouled_profiles(samples, column, statistic, multiplier)
+        listed = all_profiles(samples)
+        verdicts = fouled_profiles(samples, column, statistic, multiplier, listed=listed)
         findings = ("deep_value", "deep_limit", "bad")
         return project(verdicts, *PROFILE_KEY, f"'{column}' AS variable", *findings)
 

@@ -66,7 +66,10 @@ def clean_physics(
 
 
 def add_potential_density(
-    samples: DataFrame, salinity: str = "salinity", temperature: str = "temperature"
+    samples: DataFrame,
+    salinity: str = "salinity",
+    temperature: str = "temperature",
+    pressure: str = "pressure",
 ) -> DataFrame:
     """Add `theta` and `dens0`: the temperature and density of each sample lifted to the surface."""
 
@@ -74,7 +77,7 @@ def add_potential_density(
         """The change over the whole lift, at the rate found at this share of the pressure."""
         return f"-_p * {seawater.lapse_rate('_s', '_t', f'_p * {number(share)}')}"
 
-    inputs = {"_s": salinity, "_t": temperature, "_p": "pressure"}
+    inputs = {"_s": salinity, "_t": temperature, "_p": pressure}
     rows = derive_once(samples, **{name: or_nan(column) for name, column in inputs.items()})
     rows = derive(derive(rows, _carried=cooling(1)), _t="_t + _carried / 2")
     for move, from_slope, from_carried in _GILL_STAGES:

@@ -13,13 +13,18 @@ from driftwing.operators import rolling
 from driftwing.operators.columns import derive, project, summarise
 from driftwing.operators.lookup import lookup_table
 from driftwing.operators.series import by_range, running_total, with_previous
-from driftwing.plans.science.optics import BACKSCATTER, FLUORESCENCE, calibrate_fluorescence
+from driftwing.plans.science.optics import (
+    BACKSCATTER,
+    FLUORESCENCE,
+    OpticalSensor,
+    fluorescence_calibration,
+)
 from driftwing.plans.science.samples import PROFILE_KEY, along_track, per_sample, read_samples
 from driftwing.session import run_together
 from driftwing.workspace import materialize
 
 BIN_METRES = 5
-# Quenching is strongest within the first of these depths and is never sought below the second.
+# Quenching is strongest within the first of these depths and by default is sought above the second.
 SURFACE_METRES, LIT_METRES = 10, 100
 # A stray particle must not be turned into chlorophyll, so backscatter is despiked first.
 BACKSCATTER_WINDOW = 5
@@ -49,7 +54,7 @@ def day_night_cycles(samples: DataFrame, delay_hours: float = 1) -> DataFrame:
     return numbered.select(*periods.columns, "cycle_no")
 
 
-def _night_profiles(cells: DataFrame) -> DataFrame:
+def _night_profiles(cells: DataFrame, lit_metres: int) -> DataFrame:
     """Per night, its mean fluorescence and ratio in every bin; an empty bin takes its nearest."""
     means = summarise(
         cells.where("NOT is_day"),
@@ -63,7 +68,7 @@ def _night_profiles(cells: DataFrame) -> DataFrame:
         known="collect_list(struct(bin, flr, flr / beta AS ratio))",
     )
     nearest = "array_min(transform(known, cell -> struct(abs(cell.bin - bin) AS off, cell))).cell"
-    bins = f"sequence(0, {LIT_METRES // BIN_METRES - 1})"
+    bins = f"sequence(0, {(lit_metres - 1) // BIN_METRES})"
     return project(nights, "deployment", "night_no", night=f"transform({bins}, bin -> {nearest})")
 
 
@@ -71,8 +76,8 @@ def _quenching_depths(days: DataFrame) -> DataFrame:
     """Per day profile that is dimmer than the night near the surface, where that deficit ends.
 
     Candidates are the five bins with the least difference and those where it changes sign. The
-    one towards which the difference falls most steeply from its surface peak wins. A profile has
-    twenty bins at most, which bounds these windows.
+    one towards which the difference falls most steeply from its surface peak wins. The lit bins of
+    one profile bound these windows.
     """
     profile = "PARTITION BY deployment, profile_id"
     at_surface = f"bin < {SURFACE_METRES // BIN_METRES} OR above IS NULL"
@@ -91,19 +96,23 @@ def _quenching_depths(days: DataFrame) -> DataFrame:
 
 
 def correct_quenching(
-    samples: DataFrame, cycles: DataFrame, fluorescence: str, night: str = "preceding"
+    samples: DataFrame,
+    cycles: DataFrame,
+    fluorescence: str,
+    night: str = "preceding",
+    lit_metres: int = LIT_METRES,
 ) -> DataFrame:
     """Add `is_day`, `quenching_depth`, the layer above it as `quenched`, and `flr_corrected`.
 
     The samples are a stored table with backscatter as `beta`. Each day is corrected by the
     `preceding` or the `following` night of `day_night_cycles`; one without that night is left
-    alone. A value is only ever raised.
+    alone. A value is only ever raised, and only above the depth `lit_metres`.
     """
     if night not in ("preceding", "following"):
         raise ValueError(f"The night must be 'preceding' or 'following', not {night!r}")
     night_no = "cycle_no + int(is_day)" if night == "following" else "cycle_no"
     periods = lookup_table(project(cycles, *PROFILE_KEY, "is_day", night_no=night_no))
-    lit_bin = f"if(idepth < {LIT_METRES}, int(floor(greatest(idepth, 0) / {BIN_METRES})), NULL)"
+    lit_bin = f"if(idepth < {lit_metres}, int(floor(greatest(idepth, 0) / {BIN_METRES})), NULL)"
     placed = derive(samples.join(periods, PROFILE_KEY, "left"), bin=lit_bin)
     cells = summarise(
         placed.dropna(subset=["bin", "is_day", fluorescence, "beta"]),
@@ -112,7 +121,7 @@ def correct_quenching(
         flr=f"avg({fluorescence})",
         beta="avg(beta)",
     )
-    nights = lookup_table(_night_profiles(cells))
+    nights = lookup_table(_night_profiles(cells, lit_metres))
     days = cells.where("is_day").join(nights, ["deployment", "night_no"])
     # Rounding keeps equal deficits equal, whatever the order in which their means were summed.
     deficits = project(days, *PROFILE_KEY, "bin", deficit="round(night[bin].flr - flr, 9)")
@@ -128,12 +137,33 @@ def correct_quenching(
     return project(corrected, *samples.columns, *CORRECTION_COLUMNS)
 
 
-def _with_backscatter(samples: DataFrame, *kept: str, **steps: tuple) -> DataFrame:
-    """The `kept` columns and despiked backscatter, stored; further rolling `steps` ride along."""
-    scaled = derive(samples, _beta=BACKSCATTER.scaled("bb700_raw"))
+def _with_backscatter(samples: DataFrame, sensor: OpticalSensor, **steps: tuple) -> DataFrame:
+    """The samples with despiked backscatter `beta`, stored; further rolling `steps` ride along."""
+    scaled = derive(samples, _beta=sensor.scaled("bb700_raw"))
     steps["beta"] = ("_beta", rolling.median(BACKSCATTER_WINDOW))
-    smoothed = rolling.rolling(scaled, along_track(scaled), steps)
-    return materialize(per_sample(smoothed, "idepth", *kept, *steps))
+    return materialize(rolling.rolling(scaled, along_track(scaled), steps).drop("_beta"))
+
+
+def despike_and_correct(
+    calibrated: DataFrame,
+    night: str,
+    delay_hours: float,
+    lit_metres: int = LIT_METRES,
+    fluorescence: OpticalSensor = FLUORESCENCE,
+    backscatter: OpticalSensor = BACKSCATTER,
+) -> DataFrame:
+    """Add to samples with `chlorophyll` its baseline `flr_clean`, and `correct_quenching` that."""
+    despiking = fluorescence.despiking("chlorophyll", "flr_clean")
+    stored, cycles = run_together(
+        calibrated.sparkSession,
+        lambda: _with_backscatter(calibrated, backscatter, **despiking),
+        lambda: day_night_cycles(calibrated, delay_hours),
+    )
+    return correct_quenching(stored, cycles, "flr_clean", night, lit_metres)
+
+
+def _optical_samples(spark: SparkSession, data_dir: str) -> DataFrame:
+    return per_sample(read_samples(spark, data_dir), "lat", "lon", "idepth", "flr_raw", "bb700_raw")
 
 
 def day_night_periods(spark: SparkSession, data_dir: str, *, delay_hours: float = 1) -> DataFrame:
@@ -158,31 +188,37 @@ def night_fluorescence_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quenching_correction(
-    spark: SparkSession, data_dir: str, *, night: str = "preceding", delay_hours: float = 1
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    night: str = "preceding",
+    delay_hours: float = 1,
+    lit_metres: int = LIT_METRES,
 ) -> DataFrame:
     """Restore the fluorescence that daylight suppressed, and mark the layer in which it did.
 
     `flr` is chlorophyll by the factory calibration alone, and `flr_corrected` its correction.
     """
-    samples = read_samples(spark, data_dir)
+    samples = derive(_optical_samples(spark, data_dir), flr=FLUORESCENCE.scaled("flr_raw"))
     stored, cycles = run_together(
         spark,
-        lambda: _with_backscatter(derive(samples, flr=FLUORESCENCE.scaled("flr_raw")), "flr"),
+        lambda: _with_backscatter(samples.drop("lat", "lon", "flr_raw"), BACKSCATTER),
         lambda: day_night_cycles(samples, delay_hours),
     )
-    return correct_quenching(stored, cycles, "flr", night).drop("beta")
+    corrected = correct_quenching(stored, cycles, "flr", night, lit_metres)
+    return per_sample(corrected, "idepth", "flr", *CORRECTION_COLUMNS)
 
 
 def fluorescence_processing(
-    spark: SparkSession, data_dir: str, *, night: str = "following", delay_hours: float = 2
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    night: str = "following",
+    delay_hours: float = 2,
+    lit_metres: int = LIT_METRES,
 ) -> DataFrame:
     """The whole way from counts to chlorophyll: cleaning, as `flr_clean`, and then quenching."""
-    samples = read_samples(spark, data_dir)
-    despiking = FLUORESCENCE.despiking("chlorophyll", "flr_clean")
-
-    def clean() -> DataFrame:
-        scaled = calibrate_fluorescence(samples)
-        return _with_backscatter(scaled, "bad_profile", **despiking)
-
-    stored, cycles = run_together(spark, clean, lambda: day_night_cycles(samples, delay_hours))
-    return correct_quenching(stored, cycles, "flr_clean", night).drop("beta")
+    samples = _optical_samples(spark, data_dir)
+    calibrated = fluorescence_calibration(samples)(samples)
+    corrected = despike_and_correct(calibrated, night, delay_hours, lit_metres)
+    return per_sample(corrected, "idepth", "bad_profile", "flr_clean", *CORRECTION_COLUMNS)

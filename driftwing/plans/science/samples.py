@@ -4,12 +4,12 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from driftwing.operators.columns import derive, null_non_finite, project, stack, summarise
+from driftwing.operators.columns import Step, derive, null_non_finite, project, stack, summarise
 from driftwing.operators.interpolate import interpolate
-from driftwing.operators.lookup import for_join
+from driftwing.operators.lookup import for_join, lookup_table
 from driftwing.operators.percentiles import exact_percentiles
 from driftwing.operators.ranking import first_rows
-from driftwing.operators.series import Series, by_time, running_total
+from driftwing.operators.series import Series, by_time, number_rows, running_total
 from driftwing.sinks.tables import gathered, replace_partitions
 from driftwing.sources.inputs import read_input
 from driftwing.workspace import output_root, write_counted
@@ -18,6 +18,7 @@ RAW_SAMPLES, CONTROLLED_SAMPLES = "profile_samples", "science"
 
 PROFILE_KEY = ["deployment", "profile_id"]
 SAMPLE_KEY = [*PROFILE_KEY, "sample_time"]
+DIVE = "profile_no / 2 + 0.5"
 
 CTD_VARIABLES = ("salinity", "temperature", "pressure", "density")
 OPTICAL_VARIABLES = ("bb700_raw", "flr_raw", "cdom", "par_raw")
@@ -51,6 +52,14 @@ def fill_gaps(samples: DataFrame, columns: Sequence[str]) -> DataFrame:
     return interpolate(samples, along_track(samples), {name: name for name in columns})
 
 
+def profile_starts(samples: DataFrame) -> Step:
+    """A step that adds `profile_no` to each profile's first sample, for others to carry forward."""
+    starts = summarise(samples, PROFILE_KEY, sample_time="min(sample_time)")
+    numbers = number_rows(starts, ["deployment"], ["sample_time", "profile_id"], "profile_no")
+    numbers = lookup_table(numbers)
+    return lambda rows: rows.join(numbers, SAMPLE_KEY, "left")
+
+
 def number_dives(samples: DataFrame) -> DataFrame:
     """Add `profile_no`, the number of profiles begun so far, and `dive`: 1, 1.5, 2 and so on.
 
@@ -61,7 +70,7 @@ def number_dives(samples: DataFrame) -> DataFrame:
     marked = derive(samples, _is_sample="true").unionByName(starts, allowMissingColumns=True)
     track = by_time(marked, ["deployment"], "sample_time", "profile_id", "_is_sample")
     counted = running_total(marked, track, "NOT _is_sample", "profile_no").where("_is_sample")
-    return derive(counted, dive="profile_no / 2 + 0.5").drop("_is_sample")
+    return derive(counted, dive=DIVE).drop("_is_sample")
 
 
 def dive_numbering(spark: SparkSession, data_dir: str, *, dive: float | None = None) -> DataFrame:
@@ -125,6 +134,7 @@ def profile_sample_extract(
     archive = read_input(spark, data_dir, RAW_SAMPLES)
     samples = archive.join(for_join(chosen), "profile_id", "left_semi").select(archive.columns)
     path = f"{output_root(spark, out_dir)}/sample"
-    written = replace_partitions(gathered(samples, *SAMPLE_KEY), path, ["deployment"], SAMPLE_KEY)
+    ordered, covered = gathered(samples, *SAMPLE_KEY), files.select("deployment").distinct()
+    written = replace_partitions(ordered, path, ["deployment"], SAMPLE_KEY, covered)
     sizes = summarise(written, ["profile_id"], n_samples="count(1)")
     return chosen.rows.join(sizes, "profile_id", "left").fillna(0, "n_samples")

@@ -6,6 +6,7 @@ chains read like the jobs they check.
 
 from driftwing.functions.sql import DENSITY, LAPSE_RATE, SURFACE_DENSITY, WATER_SCATTERING
 from driftwing.operators.sql import finite, interpolated, polynomial
+from driftwing.plans.products.sql import NAMED_SPANS, TRAJECTORY_PRODUCT
 from driftwing.plans.science.samples import SCIENCE_VARIABLES
 
 PROFILE = "deployment, profile_id"
@@ -135,10 +136,10 @@ def _backscatter(rows: str, temperature: str, salinity: str) -> str:
     return _with(rows, bbp700_spikes="bback - bbp700")
 
 
-def _fluorescence(rows: str) -> str:
-    rows = _set(_without_fouled(_with(rows, flr="flr_raw"), "flr", "avg"), flr="flr - 53")
+def _fluorescence(rows: str, offset: float = 53, scale: float = 0.0121) -> str:
+    rows = _set(_without_fouled(_with(rows, flr="flr_raw"), "flr", "avg"), flr=f"flr - {offset}")
     dark = _percentile("flr", 0.95, "idepth BETWEEN 300 AND 400")
-    rows = _set(rows, flr=f"(flr - coalesce({dark}, 0)) * 0.0121")
+    rows = _set(rows, flr=f"(flr - coalesce({dark}, 0)) * {scale}")
     return _with(rows, flr_clean=_moving("median(flr)", "flr", 11))
 
 
@@ -407,3 +408,26 @@ QUALIFY row_number() OVER (PARTITION BY bottle_id ORDER BY {by}_gap, sample_time
 
 BOTTLE_MATCHUP_DEPTH = _bottle_matchup("depth", "idepth")
 BOTTLE_MATCHUP_DENSITY = _bottle_matchup("density", "density")
+
+# The first two tables stand in for the archive in all the statements that follow them.
+PROFILES_TO_SECTIONS = f"""
+WITH profile_samples AS MATERIALIZED (
+    SELECT deployment, profile_name AS profile_id, time AS sample_time, lat, lon,
+           round(idepth, 6) AS idepth, pressure, temperature, salinity, density, cdom, oxy4_oxygen,
+           chlorophyll_a AS flr_raw, beta700 AS bb700_raw, NULL::FLOAT AS par_raw
+    FROM ({TRAJECTORY_PRODUCT}) JOIN ({NAMED_SPANS}) USING (deployment, data_mode)
+    WHERE data_mode = 'delayed' AND time BETWEEN start_time AND end_time),
+profile_files AS (SELECT '' AS profile_id, 0 AS profile_direction),
+water AS MATERIALIZED ({_set(_WATER, temp_qc=_filled("temp_qc"))}),
+dense AS MATERIALIZED ({_potential_density("FROM water", "salt_qc", "temp_qc", "pressure")}),
+glow AS (SELECT {KEY}, flr_clean FROM ({_fluorescence(SAMPLES, 0, 1)})),
+dives AS (SELECT {PROFILE}, arg_min(dive, sample_time) AS dive
+          FROM ({DIVE_NUMBERING}) GROUP BY ALL),
+steps AS (SELECT *, unnest(range(ceil(50 / bin_size)::INT)) AS n FROM ({AUTO_BIN_SIZES})),
+bins AS (SELECT deployment, band_top + n * bin_size AS bin_top,
+                least(bin_top + bin_size, band_top + 50) AS bin_bottom FROM steps)
+SELECT deployment, profile_id AS profile_name, dive, bin_top, bin_bottom, count(*) AS n_samples,
+       avg(temp_qc) AS temp_qc, avg(salt_qc) AS salt_qc, avg(dens0) AS dens0,
+       avg(flr_clean) AS flr_qc, avg(cdom) AS cdom
+FROM dense JOIN glow USING ({KEY}) JOIN dives USING ({PROFILE}) JOIN bins USING (deployment)
+WHERE idepth >= bin_top AND idepth < bin_bottom GROUP BY ALL"""

@@ -1,8 +1,10 @@
 """Session set-up, the library's own settings, and running independent actions side by side."""
 
+import threading
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
+from functools import cache
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -19,6 +21,10 @@ DEFAULTS = {
     "broadcastBytes": 16 * 2**20,
     # Unless the user chose a number of shuffle partitions, there is one per this much input.
     "inputBytesPerPartition": 32 * 2**20,
+    # A stream takes at most this much stored input in one batch.
+    "batchBytes": 64 * 2**30,
+    # A task that lists a folder tree goes on into this many folders before it hands the rest back.
+    "foldersPerTask": 2000,
     # The most distinct points that one task holds while fitting a robust line.
     "fitPointsPerTask": 200_000,
 }
@@ -113,6 +119,17 @@ def task_count(rows: DataFrame) -> int:
     return max(cores, input_bytes(rows) // setting(spark, "inputBytesPerPartition"))
 
 
+def computed_once(compute: Callable[[], Any]) -> Callable[[], Any]:
+    """`compute` for actions that run together: the first to ask runs it, and the others wait."""
+    lock, cached = threading.Lock(), cache(compute)
+
+    def result() -> Any:
+        with lock:
+            return cached()
+
+    return result
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark actions at once and return their results in order."""
     inherit = inheritable_thread_target(spark)

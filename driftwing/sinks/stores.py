@@ -1,18 +1,26 @@
 """Files that tasks read and write themselves, on any store that Arrow can reach."""
 
+import re
 import sys
 import uuid
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from itertools import pairwise
 from posixpath import dirname
+from string import Formatter
 from urllib.parse import urlsplit
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow.fs import FileSystem, LocalFileSystem
 from pyspark import cloudpickle
 
 # Tasks receive this module's functions by value, so executors need not have the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+# Names taken from data have these characters escaped, as Spark does in its partition folders.
+_UNSAFE = {code: f"%{code:02X}" for code in (*range(32), 127, *b"\"#%'*/:=?\\{[]^")}
+
 
 def open_store(address: str) -> tuple[FileSystem, str]:
     """Arrow's file system and path for a qualified Hadoop address."""
@@ -42,3 +50,22 @@ def publish(store: FileSystem, path: str, chunks: Iterable[bytes]) -> None:
         store.delete_file(draft)
         raise
     store.move(draft, path)
+
+
+def fill_path(template: str, values: Mapping[str, object]) -> str:
+    """The path for these values. No piece is empty or starts with `.` or `_`, to climb or hide."""
+    names = (name for _, name, _, _ in Formatter().parse(template) if name)
+    path = template.format_map({x: str(values[x]).translate(_UNSAFE) or "%" for x in names})
+    return re.sub("(?<![^/])[._]", lambda mark: f"%{ord(mark[0]):02X}", path)
+
+
+def runs_of(
+    batches: Iterable[pa.RecordBatch], group: Sequence[str]
+) -> Iterator[tuple[tuple, pa.RecordBatch]]:
+    """The stretches of sorted batches that belong to one group, and so to one file, each."""
+    for batch in filter(len, batches):
+        changes = np.zeros(len(batch) - 1, dtype=bool)
+        for name in group:
+            changes |= np.asarray(pc.not_equal(batch[name][1:], batch[name][:-1]))
+        for start, end in pairwise([0, *(np.flatnonzero(changes) + 1), len(batch)]):
+            yield tuple(batch[name][start].as_py() for name in group), batch[start:end]

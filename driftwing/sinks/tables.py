@@ -3,15 +3,28 @@
 import json
 import logging
 from collections.abc import Sequence
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
+from driftwing.functions.text import folder_of
+from driftwing.operators.columns import project
 from driftwing.session import task_count
 from driftwing.sources.tables import note_path, read_partitions
-from driftwing.workspace import read_back, write_counted, write_note
+from driftwing.workspace import (
+    exists,
+    materialize,
+    no_rows,
+    read_back,
+    read_note,
+    write_counted,
+    write_note,
+)
 
 log = logging.getLogger(__name__)
 
+_PENDING = "_pending.json"
+
 
 def write_table(rows: DataFrame, path: str) -> DataFrame:
     """Store `rows` as the table at `path`, in place of its earlier version."""
@@ -19,10 +32,20 @@ def write_table(rows: DataFrame, path: str) -> DataFrame:
     return read_back(rows, path)
 
 
-def write_report(rows: DataFrame, root: str, name: str, warn: bool = False) -> int:
-    """Store `rows` under `{root}/reports/{name}`; with `warn`, any row makes for a warning."""
+def write_report(
+    rows: DataFrame, root: str, name: str, warn: bool = False, covered: DataFrame | None = None
+) -> int:
+    """Store `rows` under `{root}/reports/{name}`; with `warn`, any row makes for a warning.
+
+    With `covered`, the report has a folder for each of its rows, and the others' entries stay.
+    """
     path = f"{root}/reports/{name}"
-    count = write_counted(rows, path=path).n_rows
+    if covered is None:
+        count = write_counted(rows, path=path).n_rows
+    else:
+        found = write_counted(rows.hint("rebalance", *covered.columns))
+        write_partitions(found.rows, path, covered.columns, covered=covered)
+        count = found.n_rows
     level = logging.WARNING if warn and count else logging.INFO
     log.log(level, "%s: %d, listed in %s", name.replace("_", " ").capitalize(), count, path)
     return count
@@ -36,19 +59,40 @@ def gathered(rows: DataFrame, *order: str) -> DataFrame:
     return rows.repartitionByRange(task_count(rows), *order)
 
 
+def note_schema(
+    rows: DataFrame, path: str, folders: Sequence[str] = (), name: str = "table"
+) -> None:
+    """Note a table's columns beside it, so that it can be read even when it has no files."""
+    note = {"schema": rows.schema.jsonValue(), "folders": list(folders)}
+    write_note(rows.sparkSession, note_path(path, name), json.dumps(note))
+
+
+def _files_of(rows: DataFrame, path: str, covered: DataFrame) -> DataFrame:
+    """The files with rows of the `covered` partitions in the table that `rows` go to."""
+    # Spark reads the folder of an empty name back as null.
+    keys = {name: f"coalesce({name}, '')" for name in covered.columns}
+    files = project(read_back(rows, path), **keys, file="_metadata.file_path").distinct()
+    return files.join(covered, covered.columns, "left_semi").select("file")
+
+
 def write_partitions(
     rows: DataFrame,
     path: str,
     folders: Sequence[str],
     order: Sequence[str] = (),
-    name: str = "table",
+    covered: DataFrame | None = None,
 ) -> None:
-    """Replace those partitions of the table at `path` that `rows` cover, and keep the others.
+    """Replace those partitions of the table at `path` that have `rows`, and keep the others.
+
+    `covered` holds values of the leading `folders`, such as the deployments in a job's input.
+    All their partitions are replaced, also those whose new version has no rows.
 
     Each file is sorted by `order`. Rows stay in the tasks they are in; if those are ranges, as
     from `gathered`, the files of a folder follow each other in order too. The schema is noted
-    last, under the table's `name`, which also marks the write as finished.
+    last, which also marks the write as finished.
     """
+    rerun = covered is not None and exists(rows.sparkSession, path)
+    earlier = materialize(_files_of(rows, path, covered)) if rerun else None
     (
         rows.sortWithinPartitions(*folders, *order)
         .write.mode("overwrite")
@@ -56,13 +100,42 @@ def write_partitions(
         .partitionBy(*folders)
         .parquet(path)
     )
-    note = {"schema": rows.schema.jsonValue(), "folders": list(folders)}
-    write_note(rows.sparkSession, note_path(path, name), json.dumps(note))
+    if rerun:
+        outdated = project(earlier.intersect(_files_of(rows, path, covered)), folder_of("file"))
+        for [folder] in materialize(outdated.distinct()).toLocalIterator():
+            write_table(no_rows(rows.sparkSession, rows.drop(*folders).schema), unquote(folder))
+    note_schema(rows, path, folders)
 
 
 def replace_partitions(
-    rows: DataFrame, path: str, folders: Sequence[str], order: Sequence[str] = ()
+    rows: DataFrame,
+    path: str,
+    folders: Sequence[str],
+    order: Sequence[str] = (),
+    covered: DataFrame | None = None,
 ) -> DataFrame:
     """`write_partitions`, returning the whole table as it then stands."""
-    write_partitions(rows, path, folders, order)
+    write_partitions(rows, path, folders, order, covered)
     return read_partitions(rows.sparkSession, path)
+
+
+def update_partitions(
+    rows: DataFrame, path: str, folders: Sequence[str], order: Sequence[str] = ()
+) -> DataFrame:
+    """`replace_partitions` with rows that are computed from the table itself.
+
+    A stop in the middle of that would destroy their source. So they are first stored whole in a
+    journal beside the table, from which `finish_update` can always complete the job.
+    """
+    write_table(rows, f"{path}-journal")
+    write_note(rows.sparkSession, f"{path}/{_PENDING}", json.dumps([folders, order]))
+    return finish_update(rows.sparkSession, path)
+
+
+def finish_update(spark: SparkSession, path: str) -> DataFrame:
+    """Complete a pending `update_partitions`, if there is one, and return the table."""
+    note = f"{path}/{_PENDING}"
+    if exists(spark, note) and (pending := read_note(spark, note)):
+        write_partitions(spark.read.parquet(f"{path}-journal"), path, *json.loads(pending))
+        write_note(spark, note, "")
+    return read_partitions(spark, path)

@@ -6,14 +6,12 @@ copying bytes in small buffers. A file appears under its name only once it is wh
 executor or a repeated run leaves no half-written or doubled file.
 """
 
-import re
 import sys
 import uuid
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Iterator, Sequence
 from contextlib import ExitStack
 from dataclasses import dataclass
 
-import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import TaskContext, cloudpickle
@@ -21,7 +19,7 @@ from pyspark.sql import DataFrame
 
 from driftwing.operators.columns import project, summarise
 from driftwing.session import task_count
-from driftwing.sinks.stores import open_store, publish
+from driftwing.sinks.stores import fill_path, open_store, publish, runs_of
 from driftwing.workspace import make_folder, materialize, scratch_path
 
 # Tasks receive this module's functions by value, so executors need not have the package.
@@ -29,10 +27,6 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 COPY_BUFFER_BYTES = 8 * 2**20
 
-# The characters that Spark escapes in partition folders. Names taken from data get the same
-# treatment, so they cannot leave their folder and text files land beside the Parquet ones.
-_UNSAFE = {code: f"%{code:02X}" for code in (*range(32), 127, *b"\"#%'*/:=?\\{[]^")}
-
 
 @dataclass(frozen=True)
 class TextFile:
@@ -47,27 +41,6 @@ class TextFile:
     header: str = ""
 
 
-def escape_name(value: str) -> str:
-    """`value` as Spark spells it in a folder name."""
-    return value.translate(_UNSAFE)
-
-
-def _fill(template: str, values: Mapping[str, object]) -> str:
-    """The path for these values. No piece starts with `.` or `_`, so none climbs up or hides."""
-    path = template.format_map({name: escape_name(str(value)) for name, value in values.items()})
-    return re.sub("(?<![^/])[._]", lambda mark: f"%{ord(mark[0]):02X}", path)
-
-
-def _runs(batch: pa.RecordBatch, group: Sequence[str]) -> Iterator[tuple[tuple, pa.RecordBatch]]:
-    """The stretches of a sorted batch that belong to one group each."""
-    changes = np.zeros(len(batch) - 1, dtype=bool)
-    for name in group:
-        changes |= pc.not_equal(batch[name][1:], batch[name][:-1]).to_numpy(zero_copy_only=False)
-    cuts = [0, *(np.flatnonzero(changes) + 1), len(batch)]
-    for start, end in zip(cuts, cuts[1:]):
-        yield tuple(batch[name][start].as_py() for name in group), batch[start:end]
-
-
 def _joined(lines: pa.Array) -> pa.Buffer:
     whole = pa.ListArray.from_arrays([0, len(lines)], lines)
     return pc.binary_join(whole, pa.scalar("", lines.type))[0].as_buffer()
@@ -83,7 +56,7 @@ def _spool(
     stretches = {}
     with ExitStack() as stack:
         spools = [stack.enter_context(store.open_output_stream(f"{folder}/{n}")) for n in names]
-        for key, run in (run for batch in batches if len(batch) for run in _runs(batch, group)):
+        for key, run in runs_of(batches, group):
             for kind, spool in enumerate(spools):
                 start = dict(kind=kind, task=task, spool=names[kind], start=spool.tell(), n_lines=0)
                 stretch = stretches.setdefault((key, kind), dict(zip(group, key), **start))
@@ -111,17 +84,25 @@ def _assemble(
         for target in batch.to_pylist():
             file, stretches = files[target["kind"]], target.pop("stretches")
             header = file.header.replace("{n_lines}", str(target["n_lines"]))
-            publish(store, f"{root}/{_fill(file.path, target)}", content(header, stretches))
+            path = f"{root}/{fill_path(file.path, target)}"
+            if stretches or store.get_file_info(path).is_file:
+                publish(store, path, content(header, stretches))
         yield batch.drop_columns("stretches")
 
 
 def write_text_files(
-    rows: DataFrame, root: str, group: Sequence[str], order: Sequence[str], *files: TextFile
+    rows: DataFrame,
+    root: str,
+    group: Sequence[str],
+    order: Sequence[str],
+    *files: TextFile,
+    covered: DataFrame | None = None,
 ) -> DataFrame:
     """Write each kind of file once per value of the non-null text columns `group`.
 
     Lines follow `order`. The rows are sampled before they are shuffled, so pass a stored table.
-    Returns a row per file: the group, `kind` (its position in `files`) and `n_lines`.
+    Returns a row per file: the group, `kind` (its position in `files`) and `n_lines`. If
+    a group in `covered` has files from an earlier run but no rows now, they lose their lines.
     """
     spark, group = rows.sparkSession, list(group)
     lines = {f"_line_{kind}": rf"concat({file.line}, '\n')" for kind, file in enumerate(files)}
@@ -133,16 +114,21 @@ def write_text_files(
             lambda batches: _spool(batches, folder, group, len(files)),
             f"{target}, task BIGINT, spool STRING, start BIGINT, n_lines BIGINT, stop BIGINT",
         )
+        if covered is not None:
+            kinds = f"explode(sequence(0L, {len(files) - 1})) AS kind"
+            blanks = project(covered, *group, kinds, n_lines="0L")
+            stretches = stretches.unionByName(blanks, allowMissingColumns=True)
+        stretch = "if(spool IS NULL, NULL, struct(task, spool, start, stop))"
         targets = summarise(
             stretches.repartition(task_count(rows), *group, "kind"),
             [*group, "kind"],
             n_lines="sum(n_lines)",
-            stretches="sort_array(collect_list(struct(task, spool, start, stop)))",
+            stretches=f"sort_array(collect_list({stretch}))",
         )
         written = targets.mapInArrow(
             lambda batches: _assemble(batches, folder, root, files), f"{target}, n_lines BIGINT"
         )
-        return materialize(written)
+        return materialize(written).where("n_lines > 0")
 
 
 def write_whole_files(files: DataFrame, root: str, path: str) -> None:
@@ -152,7 +138,7 @@ def write_whole_files(files: DataFrame, root: str, path: str) -> None:
         store, folder = open_store(root)
         for batch in batches:
             for names, text in zip(batch.drop_columns("file_text").to_pylist(), batch["file_text"]):
-                publish(store, f"{folder}/{_fill(path, names)}", [text.as_buffer()])
+                publish(store, f"{folder}/{fill_path(path, names)}", [text.as_buffer()])
             yield pa.RecordBatch.from_pydict({"n_files": [len(batch)]})
 
     files.mapInArrow(write, "n_files BIGINT").write.format("noop").mode("append").save()

@@ -1,48 +1,138 @@
-"""YAML configuration, read into the `sensor_defs` and `deployments` tables. Needs PyYAML."""
+"""Each deployment's four YAML files, read into settings and into the configuration tables.
+
+Every scalar stays the text that was written, since `0055` is a serial number and `1.10` a version.
+A file that cannot be read gets a reason and refuses only its own deployment. Needs PyYAML.
+"""
 
 import json
+import logging
+import sys
+from collections.abc import Iterator
+from typing import NamedTuple
 
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import StructType
 
+from driftwing.functions.text import quote
 from driftwing.operators.columns import derive, project, summarise
-from driftwing.session import prepare
-from driftwing.sources.folders import Layout
+from driftwing.session import task_count
+from driftwing.sources.folders import CONFIG_FILES, list_files, with_text
+from driftwing.workspace import materialize
+
+try:
+    import yaml
+except ImportError:
+    yaml = None
+
+log = logging.getLogger(__name__)
+
+# Tasks receive this module's functions by value, so executors need not have the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+KINDS = ("deployment", "global_attributes", "instruments", "sensor_defs")
+# Aliases of aliases can make a few lines stand for billions of values. A file whose aliases add
+# more than this many is broken.
+MOST_ALIASED_VALUES = 2_000_000
+
+_NULLS = ("", "~", "null", "Null", "NULL")
+_PARSED = "reason STRING, json STRING, settings ARRAY<STRUCT<path: STRING, value: STRING>>"
 _ATTRS = "MAP<STRING, STRING>"
-_SENSOR = f"STRUCT<dtype STRING, type STRING, nc_var_name STRING, dimension STRING, attrs {_ATTRS}>"
+_SENSOR = f"dtype STRING, type STRING, nc_var_name STRING, dimension STRING, attrs {_ATTRS}"
 _PLATFORM = "STRUCT<id STRING, depth_rating STRING, os_version STRING, instrument STRING>"
+_INSTRUMENT = f"nc_var_name STRING, type STRING, attrs {_ATTRS}"
+
+
+class Configuration(NamedTuple):
+    """The tables that describe products. Definitions with a `deployment` hold for that one only."""
+
+    deployments: DataFrame
+    sensor_defs: DataFrame
+
+
+def _expand(node, allowance: Iterator[int]):
+    """A YAML node as dictionaries, lists, texts and None. Of a repeated key the last counts."""
+    if next(allowance, None) is None:
+        raise ValueError("its aliases stand for too many values")
+    if isinstance(node, yaml.ScalarNode):
+        return None if not node.style and node.value in _NULLS else node.value
+    if isinstance(node, yaml.SequenceNode):
+        return [_expand(item, allowance) for item in node.value]
+    if not all(isinstance(key, yaml.ScalarNode) for key, _ in node.value):
+        raise ValueError("a key is a list or a mapping")
+    return {key.value: _expand(value, allowance) for key, value in node.value}
+
+
+def _settings(value, path: str = "") -> Iterator[tuple[str, str | None]]:
+    """Each scalar with its JSON Pointer."""
+    if isinstance(value, dict | list):
+        for key, inner in value.items() if isinstance(value, dict) else enumerate(value):
+            yield from _settings(inner, f"{path}/{str(key).replace('~', '~0').replace('/', '~1')}")
+    else:
+        yield path, value
+
+
+def _parse(text: str | None, is_list: bool) -> dict:
+    try:
+        node = yaml.compose(text or "", getattr(yaml, "CBaseLoader", yaml.BaseLoader))
+        if node is None:
+            return {"reason": "it is empty"}
+        content = _expand(node, iter(range(len(text) + MOST_ALIASED_VALUES)))
+    except RecursionError:
+        return {"reason": "an alias contains itself, or it is nested without end"}
+    except (yaml.YAMLError, ValueError) as error:
+        return {"reason": " ".join(str(error).split())}
+    if not isinstance(content, list if is_list else dict):
+        return {"reason": f"it is not a {'list' if is_list else 'mapping'}"}
+    return {"json": json.dumps(content), "settings": list(_settings(content))}
 
-# The files in a deployment's configuration folder, and the shape of each.
-_DOCUMENTS = {
-    "deployment": f"STRUCT<platform {_PLATFORM}, global_attributes {_ATTRS}>",
-    "global_attributes": _ATTRS,
-    "instruments": f"ARRAY<STRUCT<nc_var_name STRING, type STRING, attrs {_ATTRS}>>",
-}
-_CONFIG_FILES = Layout(
-    r"([^/]+)/[^/]+/([^/]+)/data/data-config/([^/]+)\.yml",
-    ("project", "deployment", "document"),
-    ("project", "deployment", "document", "file_text"),
-)
 
+def _parsed(files: DataFrame, is_list: str) -> DataFrame:
+    """Replace `file_text` by the `reason` why it is broken, or else its `json` and `settings`."""
+    if yaml is None:
+        raise ImportError("Reading YAML configuration needs PyYAML, the extra driftwing[yaml]")
+    schema = StructType.fromDDL(_PARSED)
+    arrow_type = to_arrow_type(schema)
 
-def _with_json(files: DataFrame) -> DataFrame:
-    """Add each YAML file as JSON, with every scalar kept as it was written."""
+    def parse(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        for texts, shapes in batches:
+            for text, shape in zip(texts, shapes):
+                yield pa.array([_parse(text.as_py(), shape.as_py())], arrow_type)
 
-    def convert(text: str) -> str:
-        import yaml
+    parsed = F.arrow_udf(parse, schema).asNondeterministic()("file_text", F.expr(is_list))
+    dealt = files.repartition(task_count(files))
+    return dealt.withColumn("_parsed", parsed).select("*", "_parsed.*").drop("_parsed", "file_text")
 
-        return json.dumps(yaml.load(text, Loader=yaml.BaseLoader))
 
-    return derive(files, json=F.udf(convert, "STRING", useArrow=True)("file_text"))
+def parse_configs(files: DataFrame) -> DataFrame:
+    """A stored row for each deployment in `files` and each `config_kind` that it needs.
+
+    `status` is `ok`, with `json` and `settings`, or `missing` or `broken`, with a `reason`.
+    """
+    kinds = f"explode(array({', '.join(map(quote, KINDS))})) AS config_kind"
+    needed = derive(
+        project(files.select("deployment").distinct(), "deployment", kinds),
+        file_path="concat(deployment, '/data/data-config/', config_kind, '.yml')",
+    )
+    offered = project(files, "deployment", "file_path", "file_text", _found="true")
+    found = needed.join(offered, ["deployment", "file_path"], "left")
+    judged = derive(
+        _parsed(found, "config_kind = 'instruments'"),
+        status="if(_found, if(json IS NULL, 'broken', 'ok'), 'missing')",
+        reason="if(_found, reason, 'there is no such file')",
+    )
+    return materialize(judged.drop("_found"))
 
 
-def read_sensor_definitions(spark: SparkSession, path: str) -> DataFrame:
-    """One row per entry of the YAML files at `path`, which map sensor names to definitions."""
-    files = prepare(spark).read.text(path, wholetext=True).toDF("file_text")
-    entries = f"explode(from_json(json, 'MAP<STRING, {_SENSOR}>')) AS (sensor, entry)"
+def _definitions(parsed: DataFrame, *kept: str) -> DataFrame:
+    """Each entry is decoded alone, so that one of the wrong shape spoils no other."""
+    entries = project(parsed, *kept, f"explode(from_json(json, '{_ATTRS}')) AS (sensor, entry)")
     return project(
-        project(_with_json(files), entries),
+        derive(entries, entry=f"from_json(entry, '{_SENSOR}')"),
+        *kept,
         "sensor",
         dtype="nullif(entry.dtype, '')",
         var_type="nullif(entry.type, '')",
@@ -52,25 +142,56 @@ def read_sensor_definitions(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def read_deployment_configs(spark: SparkSession, root: str) -> DataFrame:
-    """One row per `{root}/{project}/{season}/{deployment}/data/data-config` folder.
+def accepted_configuration(parsed: DataFrame) -> Configuration:
+    """The tables of those deployments in `parse_configs` whose files are all ok.
 
-    A global attribute given in `deployment.yml` overrides the one in `global_attributes.yml`.
+    The project is that of `global_attributes.yml`. Any attribute there yields to one of the same
+    name in `deployment.yml`. `platform_attributes` holds all entries of the platform.
     """
-    files = _CONFIG_FILES.read(spark, root).where(F.col("document").isin(*_DOCUMENTS))
-    parsed = {
-        f"_{name}": f"from_json(max(if(document = '{name}', json, NULL)), '{shape}')"
-        for name, shape in _DOCUMENTS.items()
-    }
-    configs = summarise(_with_json(files), ["deployment", "project"], **parsed)
-    own = "coalesce(_deployment.global_attributes, map())"
-    shared = f"map_filter(_global_attributes, (name, value) -> NOT map_contains_key({own}, name))"
-    instrument = "struct(item.nc_var_name, item.type AS var_type, item.attrs)"
-    return project(
-        configs,
+    texts = {f"_{kind}": f"max(if(config_kind = '{kind}', json, NULL))" for kind in KINDS[:-1]}
+    whole = summarise(parsed, ["deployment"], _ok="every(status = 'ok')", **texts).where("_ok")
+    own = f"from_json(_deployment, 'global_attributes {_ATTRS}').global_attributes"
+    items = "from_json(_instruments, 'ARRAY<STRING>')"
+    decoded = derive(
+        whole,
+        _shared=f"from_json(_global_attributes, '{_ATTRS}')",
+        _own=f"coalesce({own}, map())",
+        _items=f"transform({items}, item -> from_json(item, '{_INSTRUMENT}'))",
+    )
+    inherited = "map_filter(_shared, (name, value) -> NOT map_contains_key(_own, name))"
+    deployments = project(
+        decoded,
         "deployment",
-        "project",
-        platform="_deployment.platform",
-        global_attributes=f"map_concat(coalesce({shared}, map()), {own})",
-        instruments=f"transform(_instruments, item -> {instrument})",
+        project="_shared['project']",
+        platform=f"from_json(_deployment, 'platform {_PLATFORM}').platform",
+        global_attributes=f"map_concat({inherited}, _own)",
+        instruments="transform(_items, x -> struct(x.nc_var_name, x.type AS var_type, x.attrs))",
+        platform_attributes=f"from_json(_deployment, 'platform {_ATTRS}').platform",
     )
+    listed = parsed.where("config_kind = 'sensor_defs'").join(whole, "deployment", "left_semi")
+    return Configuration(deployments, _definitions(listed, "deployment"))
+
+
+def read_config_files(spark: SparkSession, root: str) -> DataFrame:
+    """The files in all `{deployment}/data/data-config` folders below `root`, named from there."""
+    return CONFIG_FILES.read(spark, root).withColumnRenamed("own_path", "file_path")
+
+
+def read_deployments(spark: SparkSession, root: str) -> DataFrame:
+    """The deployments whose configuration folders below `root` are in order; others are logged."""
+    parsed = parse_configs(read_config_files(spark, root))
+    count, example = project(parsed.where("status != 'ok'"), "count(1)", "min(file_path)").first()
+    if count:
+        log.warning("%d configuration files are missing or broken, such as %s", count, example)
+    return accepted_configuration(parsed).deployments
+
+
+def read_sensor_definitions(spark: SparkSession, root: str) -> DataFrame:
+    """One row per entry of the YAML files below `root`, which hold for the whole fleet.
+
+    No deployment could go on without them, so a broken one is an error.
+    """
+    files = list_files(spark, root).where(r"file_path RLIKE '\\.ya?ml$'")
+    parsed = _parsed(with_text(files, root), "false")
+    checked = "if(json IS NULL, raise_error(concat(file_path, ' is broken: ', reason)), json)"
+    return _definitions(derive(parsed, json=checked))

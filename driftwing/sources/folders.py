@@ -1,68 +1,187 @@
-"""Inputs that arrive as loose files, read into the same rows as their packed tables."""
+"""Inputs that arrive as loose files, read into the same rows as their packed tables.
 
+Spark's own file sources hold the whole listing in one process, and pass over empty files and names
+that start with a dot or an underscore. An empty file is a failed transfer that jobs must see, so
+folders are listed here by tasks, into a table.
+"""
+
+import logging
+import sys
+from collections.abc import Iterator
 from dataclasses import dataclass
 from urllib.parse import urlsplit
 
+import pyarrow as pa
+from pyarrow.fs import FileSelector, FileType
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from driftwing.functions.text import matches, quote
+from driftwing.functions.times import from_micros
 from driftwing.operators.columns import derive, project
 from driftwing.sensors import SERIES_KEYS
-from driftwing.session import prepare
-from driftwing.workspace import qualified
+from driftwing.session import prepare, setting, task_count
+from driftwing.sinks.stores import open_store
+from driftwing.workspace import qualified, write_counted
+
+log = logging.getLogger(__name__)
+
+# Tasks receive this module's functions by value, so executors need not have the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 BOTTLE_SCHEMA = """bottle_id BIGINT, deployment STRING, cast_time STRING,
     depth DOUBLE, density DOUBLE, sal DOUBLE"""
-_FILE_SCHEMA = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
+_WATCHED = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
+# A folder that is still to be listed has no size.
+_ENTRY = "file_path STRING, size_bytes BIGINT, modified BIGINT"
+_READ_BYTES = 16 * 2**20
+
+
+def _explore(root: str, folders: list[str], budget: int) -> Iterator[pa.RecordBatch]:
+    """The files in these folders and below, and the folders that `budget` listings do not reach."""
 
+    def entries(paths: list[str], sizes: list, times: list) -> pa.RecordBatch:
+        columns = [pa.array(paths, pa.string()), *(pa.array(x, pa.int64()) for x in (sizes, times))]
+        return pa.record_batch(columns, ["file_path", "size_bytes", "modified"])
 
-def scan_files(spark: SparkSession, root: str, *, stream: bool = False) -> DataFrame:
-    """Every file below `root`: `file_path` from there, `size_bytes`, `arrived_at`, `file_text`.
+    store, top = open_store(root)
+    for _ in range(len(folders) + budget):
+        if not folders:
+            break
+        folder = folders.pop()
+        found = store.get_file_info(FileSelector(f"{top}/{folder}"))
+        folders += [f"{folder}{x.base_name}/" for x in found if x.type == FileType.Directory]
+        files = [(folder + x.base_name, x.size, x.mtime_ns // 1000) for x in found if x.is_file]
+        if files:
+            yield entries(*zip(*files))
+    yield entries(folders, [None] * len(folders), [None] * len(folders))
 
-    Files are opened only if `file_text` is used. Like all of Spark's file sources, this passes
-    over empty files and names that start with a dot or an underscore.
+
+def list_files(spark: SparkSession, root: str) -> DataFrame:
+    """Every file below `root`, at any depth: `file_path` from there, `size_bytes`, `arrived_at`.
+
+    A task lists `spark.driftwing.foldersPerTask` folders beyond those it was given, and hands the
+    rest back to be dealt out again. A small tree thus takes one job, and a large one many tasks.
     """
-    root = qualified(prepare(spark), root)
-    reader = (spark.readStream if stream else spark.read).format("binaryFile").schema(_FILE_SCHEMA)
-    files = reader.option("recursiveFileLookup", True).load(root)
-    address = urlsplit(root)
-    depth = root.removeprefix(f"{address.scheme}:").removeprefix(f"//{address.netloc}").count("/")
-    above = rf"\A[^:]+:(?://[^/]*)?(?:/[^/]+){{{depth}}}/"
-    return project(
-        files,
-        file_path=f"regexp_replace(path, {quote(above)}, '')",
-        size_bytes="length",
-        arrived_at="cast(modificationTime AS TIMESTAMP_NTZ)",
-        file_text="make_valid_utf8(string(content))",
-    )
+    root, budget = qualified(prepare(spark), root), setting(spark, "foldersPerTask")
+
+    def explore(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from _explore(root, batch["file_path"].to_pylist(), budget)
+
+    frontier, rounds = spark.sql("SELECT '' AS file_path"), []
+    while not rounds or rounds[-1].n_flagged:
+        rounds.append(write_counted(frontier.mapInArrow(explore, _ENTRY), "size_bytes IS NULL"))
+        tasks = min(rounds[-1].n_flagged, 4 * spark.sparkContext.defaultParallelism)
+        frontier = rounds[-1].rows.where("size_bytes IS NULL").repartition(max(tasks, 1))
+    files = spark.read.schema(_ENTRY).parquet(*(listed.path for listed in rounds))
+    files = files.where("size_bytes IS NOT NULL")
+    return project(files, "file_path", "size_bytes", arrived_at=from_micros("modified"))
+
+
+def with_text(files: DataFrame, root: str) -> DataFrame:
+    """Add `file_text` to rows of `list_files`. Only the files whose text is used are opened."""
+    spark = files.sparkSession
+    root = qualified(spark, root)
+
+    def read(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        store, top = open_store(root)
+        for paths in batches:
+            contents, size = [], 0
+            for path in paths.to_pylist():
+                if size > _READ_BYTES:
+                    yield pa.array(contents, pa.binary())
+                    contents, size = [], 0
+                with store.open_input_file(f"{top}/{path}") as file:
+                    contents.append(file.read())
+                size += len(contents[-1])
+            yield pa.array(contents, pa.binary())
+
+    # A row stands for a whole file, so Spark's own idea of this table's size is far too small.
+    [total] = project(files, "coalesce(sum(size_bytes), 0)").first()
+    tasks = max(task_count(files), total // setting(spark, "inputBytesPerPartition"))
+    content = F.arrow_udf(read, "BINARY")("file_path").cast("string")
+    return files.repartition(tasks).withColumn("file_text", F.make_valid_utf8(content))
 
 
 @dataclass(frozen=True)
 class Layout:
-    """Where one kind of file lies: a pattern whose groups are the `fields`, and its columns."""
+    """Where one kind of file lies, and its columns.
 
-    pattern: str
+    A path may start with any folders and then follows one of the `patterns`, whose groups are the
+    `fields`. The first pattern that fits counts.
+    """
+
+    patterns: tuple[str, ...]
     fields: tuple[str, ...]
     columns: tuple[str, ...]
 
-    def read(self, spark: SparkSession, root: str, *, stream: bool = False) -> DataFrame:
-        """The files below `root` that follow this layout, as a batch or as a stream."""
-        files = scan_files(spark, root, stream=stream).where(matches("file_path", self.pattern))
-        pieces = {
-            name: f"regexp_extract(file_path, {quote(self.pattern)}, {group})"
-            for group, name in enumerate(self.fields, start=1)
-        }
-        return derive(files, **pieces).select(*self.columns)
+    def _placed(self, files: DataFrame) -> DataFrame:
+        """Add the fields, which are null for a file that fits no pattern."""
+        patterns = [f"(?:[^/]+/)*?{pattern}" for pattern in self.patterns]
+
+        def field(group: int) -> str:
+            cases = (
+                f"WHEN {matches('file_path', pattern)}"
+                f" THEN regexp_extract(file_path, {quote(rf'(?s)\A{pattern}\z')}, {group})"
+                for pattern in patterns
+            )
+            return f"nullif(CASE {' '.join(cases)} END, '')"
+
+        return derive(files, **{name: field(group) for group, name in enumerate(self.fields, 1)})
+
+    def misplaced(self, files: DataFrame) -> DataFrame:
+        """The rows of `list_files` that do not follow this layout."""
+        return self._placed(files).where(f"{self.fields[0]} IS NULL").select(files.columns)
+
+    def read(self, spark: SparkSession, root: str) -> DataFrame:
+        """The files below `root` that follow this layout. Any others make for a warning."""
+        listed = list_files(spark, root)
+        count, example = project(self.misplaced(listed), "count(1)", "min(file_path)").first()
+        if count:
+            log.warning("%d files below %s are misplaced, such as %s", count, root, example)
+        files = self._placed(listed).dropna(subset=self.fields[0])
+        files = with_text(files, root) if "file_text" in self.columns else files
+        return files.select(*self.columns)
+
+    def watch(self, spark: SparkSession, root: str) -> DataFrame:
+        """The same files as an endless stream, by Spark's file source: not the empty or hidden."""
+        root = qualified(prepare(spark), root)
+        reader = spark.readStream.format("binaryFile").schema(_WATCHED)
+        reader = reader.options(
+            recursiveFileLookup=True, maxBytesPerTrigger=setting(spark, "batchBytes")
+        )
+        address = urlsplit(root)
+        below = root.removeprefix(f"{address.scheme}:").removeprefix(f"//{address.netloc}")
+        above = rf"\A[^:]+:(?://[^/]*)?(?:/[^/]+){{{below.count('/')}}}/"
+        files = project(
+            # Spark would otherwise ignore a file that is a week older than the newest one.
+            reader.option("maxFileAge", "36500d").load(root),
+            file_path=f"regexp_replace(path, {quote(above)}, '')",
+            size_bytes="length",
+            arrived_at="cast(modificationTime AS TIMESTAMP_NTZ)",
+            file_text="make_valid_utf8(string(content))",
+        )
+        return self._placed(files).dropna(subset=self.fields[0]).select(*self.columns)
 
 
 _SENSOR_FILE = ("file_path", *SERIES_KEYS, "arrived_at", "file_text")
-SEGMENT_FILES = Layout(r"([^/]+)/data/binary/([^/]+)/[^/]+", SERIES_KEYS, _SENSOR_FILE)
-MERGED_FILES = Layout(r"([^/]+)/data/ascii/([^/]+)/[^/]+", SERIES_KEYS, _SENSOR_FILE)
+_DEPLOYMENT = "([^/]+-[0-9]{8})"
+SEGMENT_FILES = Layout(("([^/]+)/data/binary/([^/]+)/.+",), SERIES_KEYS, _SENSOR_FILE)
+MERGED_FILES = Layout(("([^/]+)/data/ascii/([^/]+)/.+",), SERIES_KEYS, _SENSOR_FILE)
+CONFIG_FILES = Layout(
+    ("(([^/]+)/data/data-config/.+)",),
+    ("own_path", "deployment"),
+    ("own_path", "deployment", "file_text"),
+)
 SETTINGS_FILES = Layout(
-    r"([^/]+)/([^/]+)", ("deployment", "file_name"), ("deployment", "file_name", "file_text")
+    (f"{_DEPLOYMENT}/(?:[^/]+/)*([^/]+)", "([^/]+)/([^/]+)"),
+    ("deployment", "file_name"),
+    ("deployment", "file_name", "file_text"),
 )
 IMAGE_FILES = Layout(
-    r"(?:[^/]+/)*?([^/]+)/([^/]+)/images/.+",
+    ("([^/]+)/([^/]+)(?<!-[0-9]{8})/images/.+", f"{_DEPLOYMENT}/(?:([^/]+)/)?.+"),
     ("deployment", "cam_type"),
     ("file_path", "deployment", "cam_type", "size_bytes"),
 )
@@ -70,8 +189,7 @@ IMAGE_FILES = Layout(
 
 def list_objects(spark: SparkSession, root: str) -> DataFrame:
     """A bucket or folder tree as an object listing."""
-    files = scan_files(spark, root)
-    return project(files, "file_path AS object_name", "size_bytes", "arrived_at AS updated_at")
+    return list_files(spark, root).toDF("object_name", "size_bytes", "updated_at")
 
 
 def read_bottle_sheets(spark: SparkSession, path: str) -> DataFrame:

@@ -16,7 +16,8 @@ from driftwing.workspace import exists
 
 # How each input is read from loose files. Any other is a folder of Parquet data sets.
 _LOOSE_READERS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
-    "deployments": config.read_deployment_configs,
+    "config_files": config.read_config_files,
+    "deployments": config.read_deployments,
     "sensor_defs": config.read_sensor_definitions,
     "store_objects": folders.list_objects,
     "segment_files": folders.SEGMENT_FILES.read,

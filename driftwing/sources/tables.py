@@ -26,6 +26,11 @@ def is_complete(spark: SparkSession, path: str, name: str = "table") -> bool:
     return exists(spark, note_path(path, name))
 
 
+def noted_schema(spark: SparkSession, path: str, name: str = "table") -> StructType:
+    """The columns of a table as its writer noted them."""
+    return StructType.fromJson(json.loads(read_note(spark, note_path(path, name)))["schema"])
+
+
 def read_partitions(spark: SparkSession, path: str, name: str = "table") -> DataFrame:
     """A table with the very columns that `write_partitions` was given, even if it has no rows."""
     note = json.loads(read_note(spark, note_path(path, name)))

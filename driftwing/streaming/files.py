@@ -1,24 +1,23 @@
 """Streams of files: loading merged files, and pairing raw ones."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from driftwing.functions.times import from_micros, seconds_between
+from driftwing.functions.times import from_micros, micros, seconds_between
 from driftwing.operators.columns import derive, project, summarise
 from driftwing.plans.ingest.loading import parse_files, staged_rows
 from driftwing.plans.ingest.segments import with_roles
 from driftwing.sensors import SERIES_KEYS
 from driftwing.session import run_together
+from driftwing.sinks.tables import write_table
 from driftwing.sinks.upserts import UpsertTable
 from driftwing.sources.inputs import read_input
 from driftwing.sources.sensor_text import rejects
-from driftwing.streaming.runner import DELIVERIES, replay, start
-from driftwing.workspace import held, output_root
+from driftwing.streaming.runner import DELIVERIES, WHOLE_FILES, replay, start
+from driftwing.workspace import materialize, output_root, read_back
 
-# How long a file waits for its partner, and how far deliveries may be out of arrival order.
+# How long a file waits for its partner.
 WAIT_HOURS = 6
-DISORDER_HOURS = 1
 
 
 def summarise_files(parsed: DataFrame) -> DataFrame:
@@ -36,7 +35,7 @@ def summarise_files(parsed: DataFrame) -> DataFrame:
 def start_ingest(files: DataFrame, root: str, every: str | None = None) -> StreamingQuery:
     """Parse each merged file once, adding to the tables `staged`, `rejects` and `files`.
 
-    For a growing folder of text files, pass `MERGED_FILES.read(spark, folder, stream=True)`.
+    For a growing folder of text files, pass `MERGED_FILES.watch(spark, folder)`.
     """
 
     def ingest(batch: DataFrame, batch_id: int) -> None:
@@ -44,15 +43,15 @@ def start_ingest(files: DataFrame, root: str, every: str | None = None) -> Strea
         staged, rejected, ledger = (
             UpsertTable(spark, f"{root}/{name}") for name in ("staged", "rejects", "files")
         )
-        with held(parse_files(batch)) as parsed:
-            run_together(
-                spark,
-                lambda: staged.commit(staged_rows(parsed), batch_id),
-                lambda: rejected.commit(rejects(parsed), batch_id),
-                lambda: ledger.commit(summarise_files(parsed), batch_id),
-            )
+        parsed = materialize(parse_files(batch))
+        run_together(
+            spark,
+            lambda: staged.commit(staged_rows(parsed), batch_id),
+            lambda: rejected.commit(rejects(parsed), batch_id),
+            lambda: ledger.commit(summarise_files(parsed), batch_id),
+        )
 
-    return start(files.writeStream.foreachBatch(ingest), root, every)
+    return start(files, ingest, root, every)
 
 
 def read_ingested(spark: SparkSession, root: str, table: str = "files") -> DataFrame:
@@ -60,66 +59,97 @@ def read_ingested(spark: SparkSession, root: str, table: str = "files") -> DataF
     return UpsertTable(spark, f"{root}/{table}").current()
 
 
-def start_pairing(files: DataFrame, root: str, every: str | None = None) -> StreamingQuery:
-    """Append each flight file to `pairs`: with its science file, or alone once the wait is over.
+def _pairs(spark: SparkSession, root: str) -> UpsertTable:
+    return UpsertTable(spark, f"{root}/pairs", ("file_path",))
 
-    Watermarks on `arrived_at` bound the state to the files of the last few hours. Time moves only
-    with arrivals, so a quiet dock should send heartbeats: rows with a time and no `file_path`.
-    """
-    timed = derive(with_roles(files), at="cast(arrived_at AS TIMESTAMP_LTZ)")
-    flight, science = (
-        timed.where(f"file_role = '{role}' OR file_path IS NULL")
-        .selectExpr("coalesce(flight_path, '') AS pair", "file_path", "deployment", "at")
-        .withWatermark("at", f"{DISORDER_HOURS} hours")
-        .alias(role)
-        for role in ("flight", "science")
+
+def _waiting_list(root: str, batch_id: int) -> str:
+    """Batches take turns with two lists, so one that is repeated still finds its predecessor's."""
+    return f"{root}/waiting/{batch_id % 2}"
+
+
+def _new_pairs(known: DataFrame, batch_id: int) -> DataFrame:
+    """The pairs among files with their `batch` that came in time and that this batch completes."""
+    science = project(
+        known.where("file_role = 'science'"),
+        "flight_path AS file_path",
+        science="struct(file_path, arrived_at, batch)",
     )
-    wait = f"INTERVAL {WAIT_HOURS} HOURS"
-    partners = f"""flight.pair = science.pair
-        AND science.at >= flight.at - {wait} AND science.at <= flight.at + {wait}"""
-    pairs = project(
-        flight.join(science, F.expr(partners), "left"),
-        "flight.file_path",
-        "flight.deployment",
-        state="if(science.at IS NULL, 'flight_only', 'paired')",
+    met = known.where("file_role = 'flight'").join(science, "file_path")
+    return project(
+        met.where(f"greatest(batch, science.batch) = {batch_id}"),
+        "file_path",
+        "deployment",
+        state="'paired'",
         science_path="science.file_path",
-        wait_seconds=seconds_between("flight.at", "science.at"),
-    )
+        wait_seconds=seconds_between("arrived_at", "science.arrived_at"),
+    ).where(f"abs(wait_seconds) <= {WAIT_HOURS * 3600}")
 
-    def emit(batch: DataFrame, batch_id: int) -> None:
-        table = UpsertTable(batch.sparkSession, f"{root}/pairs")
-        table.commit(batch.where("file_path IS NOT NULL"), batch_id)
 
-    return start(pairs.writeStream.foreachBatch(emit), root, every)
+def _alone(flights: DataFrame) -> DataFrame:
+    blank = {"science_path": "string(NULL)", "wait_seconds": "double(NULL)"}
+    return project(flights, "file_path", "deployment", state="'flight_only'", **blank)
+
+
+def start_pairing(files: DataFrame, root: str, every: str | None = None) -> StreamingQuery:
+    """Add each flight file to `pairs`: with its science file, or alone once the wait is over.
+
+    A wait is over when a batch brings a file that arrived after it. There is no watermark, so no
+    file is ever too late: a timely partner that is only reported afterwards corrects the row.
+    """
+
+    def pair(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        seen = UpsertTable(spark, f"{root}/seen", time="arrived_at")
+        arrivals = materialize(with_roles(batch).where("file_role IS NOT NULL"))
+        known = derive(arrivals, batch=f"{batch_id}L")
+        flights = arrivals.where("file_role = 'flight'")
+        if batch_id:
+            known = known.unionByName(seen.versions_near(arrivals, batch_id, WAIT_HOURS))
+            flights = flights.unionByName(read_back(flights, _waiting_list(root, batch_id - 1)))
+        paired = materialize(_new_pairs(known, batch_id))
+        unpaired = flights.join(paired, "file_path", "left_anti")
+        [now] = project(arrivals, f"max({micros('arrived_at')})").first()
+        over = f"{micros('arrived_at')} < {now - WAIT_HOURS * 3600 * 10**6}" if now else "false"
+        run_together(
+            spark,
+            lambda: seen.commit(arrivals, batch_id),
+            lambda: write_table(unpaired.where(f"NOT ({over})"), _waiting_list(root, batch_id)),
+        )
+        _pairs(spark, root).commit(paired.unionByName(_alone(unpaired.where(over))), batch_id)
+
+    return start(files.select("file_path", "deployment", "arrived_at"), pair, root, every)
 
 
 def read_pairs(spark: SparkSession, root: str) -> DataFrame:
     """The flight files that `start_pairing` has released so far."""
-    return UpsertTable(spark, f"{root}/pairs").current()
+    return _pairs(spark, root).current()
 
 
-def closing_heartbeat(files: DataFrame) -> DataFrame:
-    """The heartbeat by which every wait among `files` has run out."""
-    late = f"max(arrived_at) + INTERVAL {WAIT_HOURS + DISORDER_HOURS + 1} HOURS"
-    return project(files, arrived_at=late).dropna()
+def read_waiting(spark: SparkSession, root: str) -> DataFrame:
+    """The flight files that still wait, as they will be released if nothing more comes."""
+    return _alone(spark.read.parquet(_waiting_list(root, _pairs(spark, root).next_batch() - 1)))
 
 
 def stream_dba_ingest(
     spark: SparkSession, data_dir: str, *, out_dir: str | None = None, deliveries: int = DELIVERIES
 ) -> DataFrame:
     """Load merged sensor files as they arrive, exactly once each; returns what each file gave."""
-    root = output_root(spark, out_dir)
-    replay(read_input(spark, data_dir, "dba_files"), root, start_ingest, deliveries)
+    root, files = output_root(spark, out_dir), read_input(spark, data_dir, "dba_files")
+    replay(files, WHOLE_FILES, root, start_ingest, deliveries)
     return read_ingested(spark, root)
 
 
 def stream_segment_pairing(
     spark: SparkSession, data_dir: str, *, out_dir: str | None = None, deliveries: int = DELIVERIES
 ) -> DataFrame:
-    """Pair the raw files of a finished record as they arrived, no file waiting over six hours."""
+    """Pair the raw files as they arrived, no file waiting over six hours.
+
+    The last flight files, whose wait is still open, are returned as alone. They stay on the
+    waiting list, so a partner that comes in time for the next run still finds them.
+    """
     root = output_root(spark, out_dir)
     files = read_input(spark, data_dir, "segment_files")
     arrivals = files.select("file_path", "deployment", "arrived_at")
-    closed = arrivals.unionByName(closing_heartbeat(files), allowMissingColumns=True)
-    replay(closed, root, start_pairing, deliveries)
-    return read_pairs(spark, root)
+    replay(arrivals, WHOLE_FILES, root, start_pairing, deliveries)
+    return read_pairs(spark, root).unionByName(read_waiting(spark, root))

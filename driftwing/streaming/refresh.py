@@ -1,11 +1,13 @@
 """The scheduled real-time chain: merge new raw files, load them, and refresh the trajectories."""
 
+import sys
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from driftwing.functions.times import micros
 from driftwing.operators.columns import derive, project, summarise
-from driftwing.operators.lookup import lookup_table
+from driftwing.operators.lookup import for_join
 from driftwing.plans.ingest.loading import parse_files, staged_rows
 from driftwing.plans.ingest.segments import merge_segments, with_kept, with_roles
 from driftwing.plans.products.cleaning import clean_series
@@ -14,7 +16,9 @@ from driftwing.sinks.products import ProductStore
 from driftwing.sinks.upserts import UpsertTable
 from driftwing.sources.inputs import read_input
 from driftwing.streaming.runner import DELIVERIES, arrival_cuts
-from driftwing.workspace import exists, output_root, scratch_scope
+from driftwing.workspace import materialize, output_root, scratch_scope, write_counted
+
+_DIGEST = "xxhash64(file_path, file_text)"
 
 
 @dataclass(frozen=True)
@@ -31,28 +35,18 @@ class RealtimeChain:
     def _table(self, name: str, *keys: str) -> UpsertTable:
         return UpsertTable(self.spark, f"{self.root}/{name}", keys)
 
-    def _next_run(self) -> int:
-        if not exists(self.spark, f"{self.root}/runs/batch=0/_SUCCESS"):
-            return 0
-        return project(self.runs(), "max(run_no) + 1").first()[0]
-
-    def _due(self, files: DataFrame, run: int) -> DataFrame:
-        """The files of those pairs that are new, or whose science file has come since."""
-        if run == 0:
-            return files
-        roles = with_roles(files)
-        pairs = summarise(
-            roles,
-            ["flight_path"],
-            has_flight="any(file_role = 'flight')",
-            has_science="any(file_role = 'science')",
-        )
-        merged = self._table("merged").versions(before=run)
-        # A pair that was merged whole is also done with as a flight file alone.
-        covered = "explode(array(false, has_science)) AS has_science"
-        done = project(merged, "file_path AS flight_path", covered)
-        due = pairs.where("has_flight").join(done, ["flight_path", "has_science"], "left_anti")
-        return roles.join(due, "flight_path", "left_semi")
+    def due(self, files: DataFrame) -> DataFrame:
+        """The files of those pairs in which a file is new, or has come again with other content."""
+        run, roles = self._table("runs").next_batch(), with_roles(files)
+        offered = project(roles.where("file_role IS NOT NULL"), "flight_path", digest=_DIGEST)
+        if run:
+            merged = self._table("merged", "file_path")
+            last = merged.latest(
+                merged.versions(before=run).select("file_path", "digests", "batch")
+            )
+            done = project(last, "file_path AS flight_path", "explode(digests) AS digest")
+            offered = offered.join(done, ["flight_path", "digest"], "left_anti")
+        return roles.join(offered, "flight_path", "left_semi")
 
     def _live_segments(self) -> DataFrame:
         """Each segment that counts, with the `batch` in which it was last merged."""
@@ -62,24 +56,30 @@ class RealtimeChain:
         return project(kept, "deployment", "output_name", source_file="file_path", batch="run")
 
     def _rows_of(self, segments: DataFrame) -> DataFrame:
-        key = ["deployment", "source_file", "batch"]
-        staged = self._table("staged").versions().join(lookup_table(segments), key)
-        return derive(staged, source_file="output_name").drop("batch", "output_name")
+        """The staged rows of these segments. Runs from before the oldest of them are not opened."""
+        segments = write_counted(segments)
+        [oldest] = project(segments.rows, "min(batch)").first()
+        staged = self._table("staged").versions(since=sys.maxsize if oldest is None else oldest)
+        own = staged.join(for_join(segments), ["deployment", "source_file", "batch"])
+        return derive(own, source_file="output_name").drop("batch", "output_name")
 
     def refresh(self, files: DataFrame) -> None:
         """One run over the raw files received so far.
 
-        Only new segments, and those whose science file came late, are merged and parsed, and only
-        their deployments' trajectories are written again.
+        Only the segments that are `due` are merged and parsed, and only their deployments'
+        trajectories are written again.
         """
-        run = self._next_run()
-        merged = self._table("merged").commit(merge_segments(self._due(files, run)), run)
-        converted = merged.where("status != 'skipped'")
-        self._table("staged").commit(staged_rows(parse_files(converted)), run)
-        touched = converted.select("deployment").distinct()
+        run, segments = self._table("runs").next_batch(), self._table("merged", "file_path")
         with scratch_scope(self.spark):
-            segments = self._live_segments().join(touched, "deployment", "left_semi")
-            staged_to_trajectory(self._rows_of(segments), ProductStore(self.spark, self.root))
+            due = materialize(self.due(files))
+            digests = summarise(due, ["flight_path"], digests=f"collect_list({_DIGEST})")
+            digests = digests.withColumnRenamed("flight_path", "file_path")
+            segments.commit(merge_segments(due).join(digests, "file_path"), run)
+            merged = segments.batch(run)
+            converted = merged.where("status != 'skipped'")
+            self._table("staged").commit(staged_rows(parse_files(converted)), run)
+            live = self._live_segments().join(merged, "deployment", "left_semi")
+            staged_to_trajectory(self._rows_of(live), ProductStore.covering(merged, self.root))
         entry = project(
             merged,
             run_no=str(run),
@@ -109,8 +109,8 @@ def realtime_refresh_run(
     """
     files = read_input(spark, data_dir, "segment_files").where("data_mode = 'rt'")
     chain = RealtimeChain(spark, output_root(spark, out_dir))
-    for cut in arrival_cuts(files, runs):
-        chain.refresh(files.where(f"arrived_at <= {cut}"))
+    for cut in arrival_cuts(chain.due(files), runs):
+        chain.refresh(files.where(f"{micros('arrived_at')} <= {cut}"))
     chain.refresh(files)
     attitude = ("imdepth", "impitch", "imroll")
     series = clean_series(chain.staged(), attitude)

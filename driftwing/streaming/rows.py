@@ -2,7 +2,7 @@
 
 A repeat or a late neighbour may come at any time, so these jobs must remember every row. They
 keep that memory in their own output table rather than in the state store, and each batch reads
-back only the hours that it touches.
+back only the weeks that it touches.
 """
 
 from collections.abc import Sequence
@@ -10,8 +10,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from driftwing.functions.times import from_micros, micros
-from driftwing.operators.columns import derive, project, summarise
+from driftwing.functions.times import micros
+from driftwing.operators.columns import derive, project
 from driftwing.operators.interpolate import interpolate
 from driftwing.operators.ranking import keep_first
 from driftwing.plans.products.cleaning import (
@@ -24,11 +24,10 @@ from driftwing.plans.products.cleaning import (
 from driftwing.sensors import INTERPOLATED, SERIES_KEYS
 from driftwing.sinks.upserts import UpsertTable
 from driftwing.sources.inputs import read_input
-from driftwing.streaming.runner import DELIVERIES, replay, start
-from driftwing.workspace import materialize, output_root, scratch_scope
+from driftwing.streaming.runner import DELIVERIES, STAGED_ROWS, replay, start
+from driftwing.workspace import materialize, output_root
 
 HOUR_MICROS = 3600 * 10**6
-HOURS_PER_YEAR = 8766
 
 FIRST_ARRIVAL = ("arrived_at", *PRECEDENCE)
 LAST_IN_FILES = tuple(f"{name} DESC" for name in PRECEDENCE)
@@ -38,7 +37,7 @@ _HOUR = f"{micros('sample_time')} DIV {HOUR_MICROS}"
 
 
 def _table(spark: SparkSession, root: str) -> UpsertTable:
-    return UpsertTable(spark, f"{root}/rows", TIME_FIRST)
+    return UpsertTable(spark, f"{root}/rows", TIME_FIRST, "sample_time")
 
 
 def _within_hours(rows: DataFrame, arrivals: DataFrame, reach: int) -> DataFrame:
@@ -48,22 +47,6 @@ def _within_hours(rows: DataFrame, arrivals: DataFrame, reach: int) -> DataFrame
     return derive(rows, hour=_HOUR).join(near, [*SERIES_KEYS, "hour"], "left_semi").drop("hour")
 
 
-def _stored_near(table: UpsertTable, arrivals: DataFrame, batch_id: int, reach: int) -> DataFrame:
-    """`_within_hours` of the earlier batches' rows, skipping files by their time statistics.
-
-    There is a time range for each year, so that a stray row from 1970 does not open all files.
-    """
-    years = derive(arrivals, year=f"{_HOUR} DIV {HOURS_PER_YEAR}")
-    spans = summarise(years, ["year"], first=f"min({_HOUR})", last=f"max({_HOUR})").collect()
-    ranges = [
-        f"sample_time > {from_micros(str((first - reach - 1) * HOUR_MICROS))}"
-        f" AND sample_time < {from_micros(str((last + reach + 1) * HOUR_MICROS))}"
-        for _, first, last in spans
-    ]
-    stored = table.versions(before=batch_id).where(" OR ".join(ranges) or "false")
-    return _within_hours(stored, arrivals, reach)
-
-
 def _winners(
     table: UpsertTable, arrivals: DataFrame, batch_id: int, order: Sequence[str], reach: int = 0
 ) -> DataFrame:
@@ -73,7 +56,7 @@ def _winners(
     """
     rivals = derive(arrivals, batch=str(batch_id))
     if batch_id:
-        stored = _stored_near(table, arrivals, batch_id, reach)
+        stored = _within_hours(table.versions_near(arrivals, batch_id, reach + 1), arrivals, reach)
         rivals = rivals.unionByName(stored.select(rivals.columns))
     return keep_first(rivals, TIME_FIRST, [*order, "batch"])
 
@@ -86,7 +69,7 @@ def _start_upserts(
         winners = _winners(table, batch, batch_id, order)
         table.commit(winners.where(f"batch = {batch_id}").drop("batch"), batch_id)
 
-    return start(dated_rows(rows).writeStream.foreachBatch(upsert), root, every)
+    return start(dated_rows(rows), upsert, root, every)
 
 
 def start_dedupe(rows: DataFrame, root: str, every: str | None = None) -> StreamingQuery:
@@ -108,14 +91,13 @@ def start_interpolation(rows: DataFrame, root: str, every: str | None = None) ->
 
     def refresh(batch: DataFrame, batch_id: int) -> None:
         table = _table(batch.sparkSession, root)
-        with scratch_scope(batch.sparkSession):
-            context = materialize(_winners(table, batch, batch_id, LAST_IN_FILES, reach=2))
-            filled = interpolate(context, along_time(context), ATTITUDE, max_gap=HOUR_MICROS)
-            affected = _within_hours(filled, context.where(f"batch = {batch_id}"), 1)
-            table.commit(affected.select(*batch.columns, *ATTITUDE), batch_id)
+        context = materialize(_winners(table, batch, batch_id, LAST_IN_FILES, reach=2))
+        filled = interpolate(context, along_time(context), ATTITUDE, max_gap=HOUR_MICROS)
+        affected = _within_hours(filled, context.where(f"batch = {batch_id}"), 1)
+        table.commit(affected.select(*batch.columns, *ATTITUDE), batch_id)
 
     needed = dated_rows(rows).select(*ROW_KEY, *PRECEDENCE, *ATTITUDE.values())
-    return start(needed.writeStream.foreachBatch(refresh), root, every)
+    return start(needed, refresh, root, every)
 
 
 def read_rows(spark: SparkSession, root: str) -> DataFrame:
@@ -127,8 +109,8 @@ def stream_dedupe_first(
     spark: SparkSession, data_dir: str, *, out_dir: str | None = None, deliveries: int = DELIVERIES
 ) -> DataFrame:
     """Hand on each sample the first time it is heard, for consumers that cannot take one back."""
-    root = output_root(spark, out_dir)
-    replay(read_input(spark, data_dir, "sensor_rows"), root, start_dedupe, deliveries)
+    root, staged = output_root(spark, out_dir), read_input(spark, data_dir, "sensor_rows")
+    replay(staged, STAGED_ROWS, root, start_dedupe, deliveries)
     return project(read_rows(spark, root), *ROW_KEY, *FIRST_ARRIVAL, "m_depth", "sci_water_temp")
 
 
@@ -136,8 +118,8 @@ def stream_clean_upsert(
     spark: SparkSession, data_dir: str, *, out_dir: str | None = None, deliveries: int = DELIVERIES
 ) -> DataFrame:
     """Keep a clean table of all sensors current as rows come in; returns its depth and attitude."""
-    root = output_root(spark, out_dir)
-    replay(read_input(spark, data_dir, "sensor_rows"), root, start_clean_upsert, deliveries)
+    root, staged = output_root(spark, out_dir), read_input(spark, data_dir, "sensor_rows")
+    replay(staged, STAGED_ROWS, root, start_clean_upsert, deliveries)
     return project(read_rows(spark, root), *ROW_KEY, *PRECEDENCE, "depth", *ATTITUDE.values())
 
 
@@ -148,5 +130,5 @@ def stream_interpolation(
     root = output_root(spark, out_dir)
     staged = read_input(spark, data_dir, "sensor_rows")
     needed = staged.select(*ROW_KEY, *FIRST_ARRIVAL, *ATTITUDE.values())
-    replay(needed, root, start_interpolation, deliveries)
+    replay(needed, STAGED_ROWS, root, start_interpolation, deliveries)
     return project(read_rows(spark, root), *ROW_KEY, *ATTITUDE)

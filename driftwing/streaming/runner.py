@@ -1,65 +1,119 @@
-"""Starting streams, and replaying an archive through them."""
+"""Starting streams, and feeding them what is new in a table or folder."""
 
-from collections.abc import Callable
-from itertools import pairwise
+import math
+import uuid
+from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from driftwing.functions.times import from_micros, micros
-from driftwing.operators.columns import project
-from driftwing.session import prepare
-from driftwing.workspace import exists
+from driftwing.functions.times import micros
+from driftwing.operators.columns import derive, project, summarise
+from driftwing.operators.lookup import lookup_table
+from driftwing.sensors import SERIES_KEYS
+from driftwing.session import input_bytes, prepare, setting
+from driftwing.workspace import (
+    exists,
+    make_folder,
+    materialize,
+    rename,
+    scratch_path,
+    scratch_scope,
+)
 
 DELIVERIES = 2
 
 Starter = Callable[[DataFrame, str], StreamingQuery]
 
 
-def start(writer: DataStreamWriter, root: str, every: str | None) -> StreamingQuery:
-    """Start a stream that keeps its progress below `root`.
+class Identity(NamedTuple):
+    """The columns that name the file from which a row comes, and the row within that file."""
+
+    file: Sequence[str]
+    row: Sequence[str] = ()
+
+
+WHOLE_FILES = Identity(["file_path"])
+STAGED_ROWS = Identity([*SERIES_KEYS, "source_file"], ["row_no"])
+
+
+def start(
+    rows: DataFrame, handle: Callable[[DataFrame, int], None], root: str, every: str | None
+) -> StreamingQuery:
+    """Start a stream that hands each batch to `handle` and keeps its progress below `root`.
 
     It runs at the interval `every`, such as `"10 minutes"`, or without one takes what has arrived
     and stops, which suits a scheduler.
     """
+
+    def handle_tidily(batch: DataFrame, batch_id: int) -> None:
+        with scratch_scope(batch.sparkSession):
+            handle(batch, batch_id)
+
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    return writer.option("checkpointLocation", f"{root}/progress").trigger(**trigger).start()
+    writer = rows.writeStream.foreachBatch(handle_tidily).trigger(**trigger)
+    return writer.option("checkpointLocation", f"{root}/progress").start()
 
 
 def read_landing(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
-    """The Parquet files that appear anywhere below `folder`, as a stream."""
-    reader = prepare(spark).readStream.schema(schema).option("recursiveFileLookup", True)
-    return reader.parquet(folder)
+    """The Parquet files that appear below `folder`, in batches of `spark.driftwing.batchBytes`."""
+    options = {"recursiveFileLookup": True, "maxBytesPerTrigger": setting(spark, "batchBytes")}
+    return prepare(spark).readStream.schema(schema).options(**options).parquet(folder)
 
 
-def arrival_cuts(table: DataFrame, parts: int) -> list[str]:
-    """Times, as SQL, that cut a table into up to `parts` similar stretches of `arrived_at`."""
+def arrival_cuts(table: DataFrame, parts: int) -> list[int]:
+    """Microseconds that cut a table into up to `parts` similar stretches of `arrived_at`."""
     if parts < 2:
         return []
     shares = ", ".join(str(index / parts) for index in range(1, parts))
     [cuts] = project(table, f"percentile_approx({micros('arrived_at')}, array({shares}))").first()
-    return [from_micros(str(cut)) for cut in sorted(set(cuts or ()))]
+    return sorted(set(cuts or ()))
+
+
+def _stretch(cuts: Sequence[int], first: int = 0) -> str:
+    """The number of `cuts` that lie before a row's arrival, by a binary search in SQL."""
+    if not cuts:
+        return str(first)
+    half = len(cuts) // 2
+    earlier, later = _stretch(cuts[:half], first), _stretch(cuts[half + 1 :], first + half + 1)
+    return f"if({micros('arrived_at')} <= {cuts[half]}, {earlier}, {later})"
+
+
+def not_landed(table: DataFrame, landed: DataFrame, identity: Identity) -> DataFrame:
+    """The rows, and further copies of rows, that `landed` lacks, whenever they arrived.
+
+    Files are compared by their numbers of rows first, so only new and grown ones are shuffled.
+    """
+    file, key = list(identity.file), [*identity.file, *identity.row]
+    tally = project(table, *file, n="1").union(project(landed, *file, n="-1"))
+    grown = lookup_table(summarise(tally, file, n="sum(n)").where("n > 0"))
+    had = summarise(landed.join(grown, file, "left_semi"), key, _had="count(1)")
+    copy = f"row_number() OVER (PARTITION BY {', '.join(key)} ORDER BY arrived_at)"
+    offered = derive(table.join(grown, file, "left_semi"), _copy=copy)
+    return offered.join(had, key, "left").where("_copy > coalesce(_had, 0)").select(table.columns)
 
 
-def replay(table: DataFrame, root: str, starter: Starter, deliveries: int = DELIVERIES) -> None:
-    """Feed an archived table to a stream in order of arrival, to fill or rebuild its output.
+def replay(
+    table: DataFrame, identity: Identity, root: str, starter: Starter, deliveries: int = DELIVERIES
+) -> None:
+    """Feed a stream those rows of a table that it has not had yet, in order of arrival.
 
-    The table lands in `{root}/landing` in several deliveries, which bounds the size of a batch.
-    The stream stops after each and resumes from its saved progress. Only rows that arrived after
-    the last landed one are delivered, so a replay can itself be stopped and started again.
+    They are cut, in one pass, into at least `deliveries` parts, and into more if a part would be
+    too large for a batch. Each lands in `{root}/landing` and is worked off before the next. A
+    replay can be stopped, and called again whenever the table has grown.
     """
-    spark, landing = table.sparkSession, f"{root}/landing"
-    delivery = 0
-    while exists(spark, f"{landing}/{delivery:06d}/_SUCCESS"):
-        delivery += 1
-    if delivery:
-        landed = spark.read.parquet(*(f"{landing}/{index:06d}" for index in range(delivery)))
-        [last] = project(landed, f"max({micros('arrived_at')})").first()
-        table = table if last is None else table.where(f"arrived_at > {from_micros(str(last))}")
-    for after, until in pairwise([None, *arrival_cuts(table, deliveries), None]):
-        rows = table.where(f"arrived_at > {after}") if after else table
-        rows = rows.where(f"arrived_at <= {until}") if until else rows
-        rows.write.mode("overwrite").parquet(f"{landing}/{delivery:06d}")
-        starter(read_landing(spark, landing, table.schema), root).awaitTermination()
-        delivery += 1
+    spark, landing, name = table.sparkSession, f"{root}/landing", uuid.uuid4().hex
+    with scratch_scope(spark), scratch_path(spark, beside=root) as outgoing:
+        if exists(spark, landing):
+            landed = spark.read.schema(table.schema).option("recursiveFileLookup", True)
+            table = materialize(not_landed(table, landed.parquet(landing), identity))
+        needed = math.ceil(2 * input_bytes(table) / setting(spark, "batchBytes"))
+        cuts = arrival_cuts(table, max(deliveries, needed))
+        derive(table, part=_stretch(cuts)).write.partitionBy("part").parquet(outgoing)
+        make_folder(spark, landing)
+        for part in range(len(cuts) + 1):
+            if exists(spark, f"{outgoing}/part={part}"):
+                rename(spark, f"{outgoing}/part={part}", f"{landing}/{name}-{part}")
+            starter(read_landing(spark, landing, table.schema), root).awaitTermination()

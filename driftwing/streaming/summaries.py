@@ -1,50 +1,73 @@
 """Running summaries of a stream of staged rows.
 
-These are stateful aggregations in update mode. They set no watermark, as that would drop late
-rows; their state is one small row per series and hour or half hour, spread by time over all
-tasks. Each batch writes only the summaries that it changed.
+A watermark would drop late rows, and without one Spark's state store would grow for ever. So these
+streams keep no state: each batch is summarised, added to the stored summaries of the hours or half
+hours that it touches, and stored in their place.
 """
 
+from collections.abc import Callable, Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from driftwing.functions.numeric import extremes
 from driftwing.functions.times import micros, seconds_between
 from driftwing.operators.columns import derive, project, summarise
-from driftwing.plans.products.cleaning import ROW_KEY, dated_rows
+from driftwing.plans.products.cleaning import PRECEDENCE, ROW_KEY, dated_rows
 from driftwing.sensors import SERIES_KEYS
 from driftwing.sinks.upserts import UpsertTable
 from driftwing.sources.inputs import read_input
-from driftwing.streaming.runner import DELIVERIES, replay, start
-from driftwing.workspace import output_root
+from driftwing.streaming.runner import DELIVERIES, STAGED_ROWS, replay, start
+from driftwing.workspace import materialize, output_root
 
 # A longer pause in logging than this ends a session.
 PAUSE_SECONDS = 30 * 60
 
 
-def _start_updates(summary: DataFrame, root: str, table: str, every: str | None) -> StreamingQuery:
-    def store(batch: DataFrame, batch_id: int) -> None:
-        UpsertTable(batch.sparkSession, f"{root}/{table}").commit(batch, batch_id)
+def _hours(spark: SparkSession, root: str) -> UpsertTable:
+    return UpsertTable(spark, f"{root}/hours", (*SERIES_KEYS, "hour_start"), "hour_start")
+
+
+def _slots(spark: SparkSession, root: str) -> UpsertTable:
+    return UpsertTable(spark, f"{root}/slots", (*SERIES_KEYS, "slot"), "opens")
+
+
+def _add_to(
+    table_at: Callable[[SparkSession, str], UpsertTable], root: str, totals: Mapping[str, str]
+) -> Callable[[DataFrame, int], None]:
+    """A handler for batches of one-row summaries; `totals` tells how each column adds up."""
+    merged = {name: f"{function}({name})" for name, function in totals.items()}
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        table = table_at(batch.sparkSession, root)
+        news = summarise(batch, table.keys, **merged)
+        if batch_id:
+            news = materialize(news)
+            stored = table.versions_near(news, batch_id).join(news, list(table.keys), "left_semi")
+            news = summarise(news.unionByName(table.latest(stored)), table.keys, **merged)
+        table.commit(news, batch_id)
 
-    return start(summary.writeStream.outputMode("update").foreachBatch(store), root, every)
+    return add
 
 
 def start_hourly_coverage(rows: DataFrame, root: str, every: str | None = None) -> StreamingQuery:
     """Keep the table `hours`: rows, fixes and the range of position and depth in each hour."""
-    hour = "cast(date_trunc('HOUR', sample_time) AS TIMESTAMP_NTZ)"
-    hours = summarise(
-        derive(dated_rows(rows), hour_start=hour),
-        [*SERIES_KEYS, "hour_start"],
-        n_rows="count(1)",
-        n_fixes="count(latitude, longitude)",
-        **extremes(lat="latitude", lon="longitude", depth="depth"),
+    ranged = {"lat": "latitude", "lon": "longitude", "depth": "double(depth)"}
+    ends = {f"{name}_{end}": (end, x) for name, x in ranged.items() for end in ("min", "max")}
+    single = project(
+        dated_rows(rows),
+        *SERIES_KEYS,
+        hour_start="cast(date_trunc('HOUR', sample_time) AS TIMESTAMP_NTZ)",
+        n_rows="1L",
+        n_fixes="bigint(latitude IS NOT NULL AND longitude IS NOT NULL)",
+        **{name: value for name, (_, value) in ends.items()},
     )
-    return _start_updates(hours, root, "hours", every)
+    totals = {"n_rows": "sum", "n_fixes": "sum"} | {name: end for name, (end, _) in ends.items()}
+    return start(single, _add_to(_hours, root, totals), root, every)
 
 
 def read_hourly_coverage(spark: SparkSession, root: str) -> DataFrame:
     """The summaries that `start_hourly_coverage` has written, each in its latest state."""
-    return UpsertTable(spark, f"{root}/hours", ("hour_start", *SERIES_KEYS)).current()
+    return _hours(spark, root).current()
 
 
 def start_sessions(rows: DataFrame, root: str, every: str | None = None) -> StreamingQuery:
@@ -53,20 +76,22 @@ def start_sessions(rows: DataFrame, root: str, every: str | None = None) -> Stre
     A slot is as long as the longest pause, so its rows always belong to one session. Spark's
     session window would do the same, but with all rows of a glider in one task.
     """
-    slots = summarise(
-        derive(dated_rows(rows), slot=f"floor({micros('sample_time')} / {PAUSE_SECONDS}e6)"),
-        [*SERIES_KEYS, "slot"],
-        opens="min(sample_time)",
-        closes="max(sample_time)",
-        n_rows="count(1)",
-        max_depth="double(max(m_depth))",
+    single = project(
+        dated_rows(rows),
+        *SERIES_KEYS,
+        slot=f"floor({micros('sample_time')} / {PAUSE_SECONDS}e6)",
+        opens="sample_time",
+        closes="sample_time",
+        n_rows="1L",
+        max_depth="double(m_depth)",
     )
-    return _start_updates(slots, root, "slots", every)
+    totals = {"opens": "min", "closes": "max", "n_rows": "sum", "max_depth": "max"}
+    return start(single, _add_to(_slots, root, totals), root, every)
 
 
 def read_sessions(spark: SparkSession, root: str) -> DataFrame:
     """The sessions so far, from slots joined end to end; the calendar bounds these windows."""
-    slots = UpsertTable(spark, f"{root}/slots", ("slot", *SERIES_KEYS)).current()
+    slots = _slots(spark, root).current()
     along = "PARTITION BY deployment, data_mode ORDER BY slot"
     stepped = derive(slots, previous=f"lag(closes) OVER ({along})")
     paused = f"{seconds_between('previous', 'opens')} > {PAUSE_SECONDS}"
@@ -81,7 +106,8 @@ def read_sessions(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _arrivals(spark: SparkSession, data_dir: str, *sensors: str) -> DataFrame:
-    return project(read_input(spark, data_dir, "sensor_rows"), *ROW_KEY, "arrived_at", *sensors)
+    staged = read_input(spark, data_dir, "sensor_rows")
+    return staged.select(*ROW_KEY, *PRECEDENCE, "arrived_at", *sensors)
 
 
 def stream_hourly_coverage(
@@ -90,7 +116,7 @@ def stream_hourly_coverage(
     """Show hour by hour how much each glider has sent, from where and from how deep."""
     root = output_root(spark, out_dir)
     rows = _arrivals(spark, data_dir, "latitude", "longitude", "depth")
-    replay(rows, root, start_hourly_coverage, deliveries)
+    replay(rows, STAGED_ROWS, root, start_hourly_coverage, deliveries)
     return read_hourly_coverage(spark, root)
 
 
@@ -99,5 +125,5 @@ def stream_surfacing_sessions(
 ) -> DataFrame:
     """Cut the incoming record wherever logging paused for over half an hour, as at the surface."""
     root = output_root(spark, out_dir)
-    replay(_arrivals(spark, data_dir, "m_depth"), root, start_sessions, deliveries)
+    replay(_arrivals(spark, data_dir, "m_depth"), STAGED_ROWS, root, start_sessions, deliveries)
     return read_sessions(spark, root)

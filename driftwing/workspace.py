@@ -19,6 +19,7 @@ from typing import NamedTuple
 from py4j.protocol import Py4JError
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 log = logging.getLogger(__name__)
 
@@ -44,6 +45,24 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def as_pattern(path: str) -> str:
+    """The glob that matches just `path`."""
+    return re.sub(r"[][*?{}\\]", r"\\\g<0>", path)
+
+
+def matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The paths that exist of those made of `folder` and a match of the glob `pattern`."""
+    file_system, location = _locate(spark, as_pattern(folder) + pattern)
+    return [found.getPath().toString() for found in file_system.globStatus(location) or ()]
+
+
+def rename(spark: SparkSession, path: str, target: str) -> None:
+    """Give a finished file or folder its final name, on the same file system."""
+    file_system, location = _locate(spark, path)
+    if not file_system.rename(location, _locate(spark, target)[1]):
+        raise OSError(f"Could not rename {path} to {target}")
+
+
 def make_folder(spark: SparkSession, path: str) -> str:
     """Create `path` with its parents unless it exists."""
     file_system, location = _locate(spark, path)
@@ -114,6 +133,12 @@ def read_back(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """An empty table that Spark knows to be empty, and so leaves out of plans."""
+    columns = (F.lit(None).cast(field.dataType).alias(field.name) for field in schema)
+    return spark.range(0).select(*columns).limit(0)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` now and return them as a stored table, without their lineage."""
     path = new_path(rows.sparkSession, "table")
@@ -153,9 +178,12 @@ def write_counted(rows: DataFrame, flag: str = "false", path: str | None = None)
 
 
 @contextmanager
-def scratch_path(spark: SparkSession) -> Iterator[str]:
-    """An unused path for the length of a `with` block; what is put there goes with it."""
-    path = new_path(spark, "scratch")
+def scratch_path(spark: SparkSession, beside: str | None = None) -> Iterator[str]:
+    """An unused path for the length of a `with` block; what is put there goes with it.
+
+    To rename things from it into an output folder, have it made `beside` that folder's contents.
+    """
+    path = f"{beside}/scratch-{uuid.uuid4().hex}" if beside else new_path(spark, "scratch")
     try:
         yield path
     finally:

@@ -257,7 +257,26 @@ def _camera_configs() -> list[dict]:
     return [{"deployment": PLAIN, "file_name": n, "file_text": text} for n, text in texts.items()]
 
 
+def config_files(deployment: str = PLAIN, /, **changed: str | None) -> list[dict]:
+    """The four rows of `config_files` that a deployment needs, with some texts changed."""
+    texts = {
+        "deployment": "platform: {id: edge, hull: 0055}\nglobal_attributes: {title: Own}",
+        "global_attributes": "project: POLAR\ntitle: Shared\ntime_coverage_start: ' '",
+        "instruments": "- {nc_var_name: ctd, attrs: {serial_number: 0733}}",
+        "sensor_defs": "M_Depth: {dtype: f4, nc_var_name: z, attrs: {units: m}}\nodd: 1",
+    }
+    return [
+        {
+            "file_path": f"{deployment}/data/data-config/{kind}.yml",
+            "deployment": deployment,
+            "file_text": text,
+        }
+        for kind, text in (texts | changed).items()
+    ]
+
+
 ODD_ROWS = {
+    "config_files": config_files,
     "deployments": _deployments,
     "sensor_defs": _sensor_defs,
     "store_objects": _store_objects,

@@ -1,5 +1,6 @@
 """Comparing Spark results with DuckDB ones, and building small inputs."""
 
+import json
 import os
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -12,11 +13,14 @@ from typing import NamedTuple
 import duckdb
 import numpy as np
 import pyarrow as pa
+import pyarrow.dataset as ds
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql.classic.dataframe import DataFrame as ClassicFrame
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import StructType
 
 from driftwing.jobs import JOBS
 
@@ -35,7 +39,7 @@ class JobRun(NamedTuple):
 
     def table(self, path: str) -> pa.Table:
         """A Parquet table that the job wrote."""
-        return pq.read_table(self.folder / path)
+        return stored_table(self.folder / path)
 
     def report(self, name: str) -> list[dict]:
         """The rows of one of its reports."""
@@ -47,6 +51,36 @@ class JobRun(NamedTuple):
         return file.read_text().splitlines()
 
 
+def stored_table(path: Path) -> pa.Table:
+    """All rows in the files of a table or data set, read without the library and without Spark."""
+    if not (path / "_table.json").exists():
+        return pq.read_table(path, partitioning=None)
+    note = json.loads((path / "_table.json").read_text())
+    schema = to_arrow_schema(StructType.fromJson(note["schema"]).toNullable())
+    folders = ds.partitioning(pa.schema(map(schema.field, note["folders"])), flavor="hive")
+    table = pq.read_table(path, schema=schema, partitioning=folders)
+    columns = {
+        x: table[x].fill_null("") if x in note["folders"] else table[x] for x in schema.names
+    }
+    return pa.table(columns)
+
+
+def stored_contents(folder: Path) -> dict[str, list]:
+    """The rows of every folder of Parquet files, and the lines of every text file, below `folder`.
+
+    Folders without rows and text files with nothing but their header are left out.
+    """
+    found: dict[str, list] = {}
+    for file in sorted(folder.rglob("[!._]*.*")):
+        if file.is_file() and file.suffix == ".parquet":
+            rows = map(repr, pq.ParquetFile(file).read().to_pylist())
+            found.setdefault(str(file.parent.relative_to(folder)), []).extend(rows)
+        elif file.suffix in (".csv", ".evl"):
+            header_lines = 2 if file.suffix == ".evl" else 1
+            found[str(file.relative_to(folder))] = file.read_text().splitlines()[header_lines:]
+    return {name: sorted(rows) for name, rows in found.items() if rows}
+
+
 def stated_jobs(statements: ModuleType) -> list:
     """Test parameters `job, statement` for each job that has one in its package's `sql` module."""
     return [
@@ -131,7 +165,7 @@ def plan_of(rows: DataFrame) -> str:
 
 
 def watch_actions(patch: pytest.MonkeyPatch) -> None:
-    """Make every write and collect, also those of a stream's batches, report to `recorded_plans`."""
+    """Make every write and collect, also in a stream's batches, report to `recorded_plans`."""
 
     def watched(action):
         def act(subject, *arguments, **options):

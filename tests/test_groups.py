@@ -4,6 +4,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from driftwing.operators import robust_fit
 from driftwing.operators.columns import lower_case_names, require_columns
 from driftwing.operators.lookup import lookup_table
 from driftwing.operators.percentiles import exact_percentiles
@@ -102,6 +103,15 @@ def test_a_group_too_large_for_a_task_is_fitted_as_well(strained):
         assert line[0] == pytest.approx(1.02, abs=0.01)
 
 
+@pytest.mark.parametrize("limit", [20, 1000])
+def test_a_line_that_does_not_settle_is_refused(strained, monkeypatch, limit):
+    monkeypatch.setattr(robust_fit, "MOST_STEPS", 2)
+    strained.conf.set("spark.driftwing.fitPointsPerTask", str(limit))
+    rows = [("g", float(x), float(y)) for x, y in zip(*noisy_line(80, seed=2))]
+    pairs = strained.createDataFrame(rows, "key STRING, x DOUBLE, y DOUBLE")
+    assert values(huber_lines(pairs, ["key"], "x", "y"), "key", "slope") == [("g", None)]
+
+
 def test_schema_checks_name_the_offending_columns(spark):
     rows = spark.range(1).selectExpr("1 AS Depth", "2 AS DEPTH", "3 AS pitch")
     with pytest.raises(ValueError, match="differ only in case: depth"):

@@ -6,7 +6,15 @@ import pytest
 from driftwing.plans.ingest import loading, per_file, segments, sql
 from driftwing.plans.products.profiles import profile_product
 from tests.odd_rows import PLAIN, sensor_file, sensor_text
-from tests.support import assert_same_table, run_sql, stated_jobs, values, write_files, write_tables
+from tests.support import (
+    assert_same_table,
+    run_sql,
+    stated_jobs,
+    stored_table,
+    values,
+    write_files,
+    write_tables,
+)
 
 
 @pytest.mark.parametrize(("job", "statement"), stated_jobs(sql))
@@ -83,6 +91,21 @@ def test_staged_tables_stay_until_overwriting_is_asked_for(spark, tmp_path):
     assert values(reloaded, "m_depth") == [3, 4]
 
 
+def test_overwriting_empties_old_profiles_and_spares_the_other_modes_rejects(spark, tmp_path):
+    def load(mode: str, *lines: str) -> tuple[int, list]:
+        files = [
+            sensor_file("a.dat", sensor_text("m_present_time m_depth", *lines), data_mode=mode)
+        ]
+        folder = write_tables(tmp_path / f"{mode}-{len(lines)}", dba_files=files)
+        loading.dba_stage_load(spark, folder, out_dir=str(tmp_path), overwrite=True)
+        rejected = stored_table(tmp_path / "reports/rejected_input")["line"].to_pylist()
+        return len(stored_table(tmp_path / "profile_spans.parquet")), sorted(rejected)
+
+    assert load("rt", "100 1", "900 50", "first") == (1, ["first"])
+    assert load("delayed", "100 1", "second") == (1, ["first", "second"])
+    assert load("rt", "100 1") == (0, ["second"])
+
+
 def test_loading_an_empty_folder_fails_clearly(spark, tmp_path):
     (tmp_path / "dba_files").mkdir()
     with pytest.raises(FileNotFoundError, match="no sensor text files"):

@@ -1,7 +1,9 @@
 """Cleaning, and the products made from the clean series."""
 
 import csv
+import json
 import math
+from collections import Counter
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -12,6 +14,7 @@ from driftwing.plans.ingest.segments import segment_convert_merge
 from driftwing.plans.products import (
     acoustics,
     cleaning,
+    described,
     full_trajectory,
     late_files,
     profiles,
@@ -19,16 +22,20 @@ from driftwing.plans.products import (
     sql,
     trajectory,
 )
+from driftwing.sensors import INTERPOLATED
+from driftwing.sinks import tables
 from driftwing.sinks.products import ProductStore
 from driftwing.sources.tables import read_partitions, read_table
 from driftwing.workspace import qualified
-from tests.odd_rows import PLAIN, staged
+from tests.odd_rows import PLAIN, span, staged
 from tests.support import (
     assert_same_table,
     data_dir,
     executed_plan,
     run_sql,
     stated_jobs,
+    stored_contents,
+    stored_table,
     values,
     write_tables,
 )
@@ -89,6 +96,35 @@ def test_a_merge_rewrites_only_the_months_it_reaches_and_can_be_repeated(spark,
     assert values(read_partitions(spark, path), "imdepth") == [0, 1, 2, 3, 4, 8, 10, 12]
 
 
+def test_a_merge_that_is_killed_while_it_commits_loses_nothing(spark, tmp_path, monkeypatch):
+    def killed(rows, target: str, *_):
+        assert target == str(path)
+        [month] = path.rglob("*.parquet")
+        pq.write_table(pq.ParquetFile(month).read()[:0], month)
+        raise InterruptedError
+
+    rows = [staged(0, m_depth=0), staged(20, 2, m_depth=2), staged(10, source_file="late.dat")]
+    table = read_table(spark, write_tables(tmp_path, sensor_rows=rows), "sensor_rows")
+    path, late = tmp_path / "clean", table.where("source_file = 'late.dat'")
+    timely = cleaning.clean_series(table.where("source_file = 'a.dat'"))
+    cleaning.write_clean_table(timely, str(path))
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(tables, "write_partitions", killed)
+        late_files.merge_late_rows(late, str(path))
+    late_files.merge_late_rows(late, str(path))
+    assert values(read_partitions(spark, str(path)), "imdepth") == [0, 1, 2]
+
+
+def test_cleaning_less_input_again_equals_a_fresh_run(spark, tmp_path):
+    def clean(out: str, *rows: dict) -> dict:
+        folder = write_tables(tmp_path / f"in-{len(rows)}", sensor_rows=list(rows))
+        cleaning.clean_interpolate(spark, folder, out_dir=str(tmp_path / out))
+        return stored_contents(tmp_path / out)
+
+    clean("again", staged(0), staged(40 * 86400, 2), staged(None, 3))
+    assert clean("again", staged(0)) == clean("fresh", staged(0))
+
+
 def test_a_stuck_clock_is_thinned_before_its_rows_are_shuffled(strained, tmp_path):
     strained.conf.set("spark.driftwing.blockRows", "20")
     rows = [staged(0, n, depth=n) for n in range(100)] + [staged(1, 100), staged(2, 101, depth=1)]
@@ -102,7 +138,7 @@ def test_the_parts_of_a_trajectory_follow_each_other_in_time(strained, tmp_path)
     rows = [staged((37 * index) % 500, index, depth=index) for index in range(500)]
     folder = write_tables(tmp_path, sensor_rows=rows)
     trajectory.trajectory_product(strained, folder, out_dir=str(tmp_path / "out"))
-    parts = sorted(tmp_path.glob(f"out/**/dataset={PLAIN}-delayed-trajectory/*.parquet"))
+    parts = sorted(tmp_path.glob(f"out/products/{PLAIN}/{PLAIN}-delayed-trajectory/*.parquet"))
     times = [time for part in parts for time in pq.ParquetFile(part).read()["time"].to_pylist()]
     assert len(parts) > 1 and len(times) == 500 and times == sorted(times)
 
@@ -111,10 +147,10 @@ def test_a_trajectory_rerun_replaces_only_what_it_covers(spark, tmp_path):
     def write(*rows: tuple):
         schema = "deployment STRING, data_mode STRING, source_file STRING, row_no INT, DEPTH FLOAT"
         dated = spark.createDataFrame(rows, schema).selectExpr("*", "localtimestamp() sample_time")
+        store = ProductStore.covering(dated, qualified(spark, tmp_path))
         trajectory.staged_to_trajectory(dated, store)
         return store.table("trajectory")
 
-    store = ProductStore(spark, qualified(spark, tmp_path))
     write(("g", "rt", "a", 1, 1.0), ("g", "delayed", "a", 1, 2.0))
     stored = write(("g", "rt", "a", 1, 3.0))
     assert stored.columns == ["deployment", "data_mode", "time", "depth", "idepth"]
@@ -128,27 +164,96 @@ def test_the_direct_chain_equals_the_way_through_merged_files(spark, run, job):
     assert_same_table(run(job).result, trajectory.dba_to_trajectory(spark, merged).toArrow())
 
 
-def test_a_trajectory_shows_only_the_variables_of_its_own_files(spark, run):
-    store = ProductStore(spark, str(run(trajectory.dba_to_trajectory).folder))
-    held = trajectory.read_trajectory(store, PLAIN, "rt").columns
-    assert {"time", "lat", "temperature", "salinity"} <= set(held)
-    assert not {"m_pitch", "impitch", "cdom"} & set(held)
+def test_a_trajectory_file_has_only_the_variables_of_its_own_files(run):
+    written = run(trajectory.dba_to_trajectory).table(f"products/{PLAIN}/{PLAIN}-rt-trajectory")
+    assert {"time", "lat", "temperature", "salinity"} <= set(written.column_names)
+    assert all(column.null_count < len(written) for column in written.columns)
 
 
 def test_the_full_trajectory_is_named_typed_and_described(spark, run):
     product = run(full_trajectory.trajectory_full_product)
-    store = ProductStore(spark, str(product.folder))
-    full = full_trajectory.read_full_trajectory(store, PLAIN, "delayed")
+    full = ProductStore(spark, str(product.folder)).read(PLAIN, "delayed", "trajectory-full")
     types = dict(full.dtypes)
-    assert types["temperature"] == "float" and types["lat"] == types["imdepth"] == "double"
-    assert types["flag.a`b"] == "tinyint" and types["x_äö"] == "string"
-    assert full.schema["pressure"].metadata["units"] == "dbar"
-    [row] = full.where("size(other_variables) > 0").collect()
-    assert row["temperature__x_overflow"] == 300
-    assert [entry.as_tinyint for entry in row.other_variables if entry.sensor == "x_flag"] == [1, 0]
+    assert types["flag.a`b"] == "tinyint" and types["x_äö"] == "string" and types["lat"] == "double"
+    [row] = full.where("size(spare_readings) > 0").collect()
+    assert row["flag.a`b"] == 1 and {("x_flag", 0), ("x_overflow", 300)} <= set(row.spare_readings)
+    assert "x_overflow" in {row["sensor"] for row in product.report("misfit_readings")}
     assert len(product.report("name_clashes")) == pc.sum(product.result["name_clash"]).as_py() > 0
 
 
+def test_the_full_trajectory_holds_every_reading(run):
+    product = run(full_trajectory.trajectory_full_product)
+    for deployment in (PLAIN, BUSIEST):
+        full = product.table(f"products/{deployment}/{deployment}-delayed-trajectory-full")
+        found = Counter(
+            entry["sensor"] for entry in pc.list_flatten(full["spare_readings"]).to_pylist()
+        )
+        for field, column in zip(full.schema, full.columns):
+            if field.metadata and (
+                sensor := field.metadata[b"sensor"].decode()
+            ) not in INTERPOLATED:
+                found[sensor] += pc.count(column).as_py()
+        listed = delayed_rows(product.result, deployment, "sensor")
+        assert found == {row["sensor"]: row["n_values"] for row in listed}
+    assert full.schema.field("pressure").metadata[b"units"] == b"dbar"
+    assert full.schema.field("temperature").type == pa.float32()
+
+
+def test_one_deployments_readings_change_nobodys_types(spark, tmp_path):
+    rows = [
+        staged(0, deployment=name, other_sensors={"x": x}) for name, x in (("a", 1), ("b", 200))
+    ]
+    folder = write_tables(tmp_path, sensor_rows=rows, sensor_defs=[{"sensor": "x", "dtype": "i1"}])
+    full_trajectory.trajectory_full_product(spark, folder, out_dir=str(tmp_path))
+    columns = [
+        stored_table(tmp_path / f"products/{x}/{x}-delayed-trajectory-full")["x"] for x in "ab"
+    ]
+    assert [(x.type, x.to_pylist()) for x in columns] == [(pa.int8(), [1]), (pa.int8(), [None])]
+
+
+def test_described_products_can_be_understood_from_their_files_alone(run, fleet):
+    product, home = run(described.described_products), f"products/{BUSIEST}/{BUSIEST}-delayed"
+    listed = {row["product_name"]: row for row in delayed_rows(product.result, BUSIEST, "n_rows")}
+    whole = listed.pop(f"{BUSIEST}-delayed-trajectory")
+    for name, first_variable in (("profiles", 5), ("trajectory", 3)):
+        schema = product.table(f"{home}-{name}").schema
+        fields, about = list(schema)[first_variable:], json.loads(schema.metadata[b"description"])
+        units = (f"{x.name}[{(x.metadata or {}).get(b'units', b'').decode()}]" for x in fields)
+        assert ",".join(units) == whole["variables"] and about["platform"]["id"]
+        assert {
+            x["nc_var_name"] for x in about["instruments"]
+        } == set(whole["instruments"].split(","))
+    assert float(about["global_attributes"]["geospatial_lat_max"]) == whole["lat_max"]
+
+    rows = product.table(f"{home}-profiles").to_pandas().groupby("profile_name").time
+    index = product.table(f"{home}-profile-index").to_pylist()
+    assert len(index) == len(listed)
+    for profile in index:
+        times, attributes = rows.get_group(profile["profile_name"]), dict(
+            profile["global_attributes"]
+        )
+        assert profile["profile_lat"] == listed[profile["profile_name"]]["profile_lat"]
+        assert abs(times.mean() - profile["mean_time"]).total_seconds() < 1e-3
+        assert attributes["time_coverage_end"] == f"{times.max():%Y-%m-%dT%H:%M:%SZ}"
+
+
+def test_a_blank_resolution_is_each_products_own_median_gap(spark, tmp_path):
+    folder = write_tables(
+        tmp_path,
+        deployments=[{"deployment": PLAIN, "global_attributes": {"time_coverage_resolution": " "}}],
+        sensor_defs=[],
+        sensor_rows=[staged(second, second) for second in (0, 60, 120, 180, 181, 184)],
+        profile_spans=[span(150, 190)],
+    )
+    described.described_products(spark, folder, out_dir=folder)
+    home = f"products/{PLAIN}/{PLAIN}-delayed"
+    assert b"PT60.000S" in stored_table(
+        tmp_path / f"{home}-trajectory"
+    ).schema.metadata[b"description"]
+    [own] = stored_table(tmp_path / f"{home}-profile-index")["global_attributes"].to_pylist()
+    assert own == [("time_coverage_resolution", "PT2.000S")]
+
+
 def test_a_profile_is_found_by_its_name(spark, run):
     product, name = run(profiles.profile_product), f"{PLAIN}_20230110T003020_delayed"
     profile = profiles.read_profile(ProductStore(spark, str(product.folder)), name)

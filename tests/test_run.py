@@ -1,7 +1,9 @@
 """The main run, and the command line."""
 
+import json
 from importlib import import_module
 
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 
@@ -10,8 +12,9 @@ from driftwing.jobs import JOBS
 from driftwing.plans import run as main_run
 from driftwing.plans import sql
 from driftwing.plans.run import deployment_products_run
+from driftwing.session import run_together
 from tests.odd_rows import PLAIN, span, staged
-from tests.support import assert_same_table, run_sql, stated_jobs, write_tables
+from tests.support import assert_same_table, run_sql, stated_jobs, stored_contents, write_tables
 
 QUICK = {"full_trajectory": False, "profiles": False, "imagery": False}
 
@@ -33,6 +36,9 @@ def test_only_jobs_with_a_check_of_their_own_lack_a_statement():
         "salinity_calibration_fit",
         "salinity_calibrated",
         "segments_to_trajectory",
+        "config_load",
+        "raw_to_products_run",
+        "science_calibrated_dataset",
     }
 
 
@@ -48,19 +54,80 @@ def small_fleet(tmp_path) -> str:
             staged(0, deployment="b-20230110"),
         ],
         profile_spans=[span(0, 9)],
+        sensor_defs=[],
     )
 
 
 def test_products_lie_in_the_folders_of_accepted_deployments_only(run):
     products = run(deployment_products_run)
-    home = products.folder / f"products/project=POLAR/season=2022-23/deployment={PLAIN}"
-    names = ("acoustics", "imagery", "profiles", "trajectory", "trajectory-full", "variables")
-    assert {path.name for path in home.glob("*-delayed-*")} == {
-        f"dataset={PLAIN}-delayed-{name}" for name in names
+    folders = {
+        row["deployment"]: row["folder"]
+        for row in products.result.to_pylist()
+        if row["trajectory_rows"]
     }
+    home = products.folder / folders[PLAIN]
+    names = ("acoustics", "imagery", "profiles", "profile-index", "trajectory", "trajectory-full")
+    assert {
+        path.name for path in home.glob("*-delayed-*")
+    } == {f"{PLAIN}-delayed-{x}" for x in names}
     assert not list(home.glob("*-Delayed-*"))
-    written = {row["folder"] for row in products.result.to_pylist() if row["trajectory_rows"]}
-    assert len(list(products.folder.glob("products/*/*/deployment=*"))) == len(written)
+    assert len(list(products.folder.glob("[A-Z]*/*/*"))) == len(folders)
+
+
+def test_a_rerun_on_less_input_equals_a_fresh_run_and_spares_others(spark, tmp_path):
+    def products(out: str, rows: list, spans: list, images: list) -> dict:
+        folder = write_tables(
+            tmp_path / f"in-{out}-{len(rows)}",
+            deployments=[{"deployment": name, "project": "POLAR"} for name in (PLAIN, other)],
+            sensor_defs=[],
+            sensor_rows=rows,
+            profile_spans=spans,
+            image_files=[{"file_path": name, "deployment": PLAIN} for name in images],
+        )
+        deployment_products_run(spark, folder, out_dir=str(tmp_path / out))
+        return stored_contents(tmp_path / out)
+
+    other, few = "b-20230110", [staged(0, depth=1), staged(None, data_mode="rt")]
+    many = [*few, staged(9, 2, m_roll=1), staged(0, 2, data_mode="rt"), staged(0, deployment=other)]
+    before, fresh = run_together(
+        spark,
+        lambda: products("again", many, [span(0, 9)] * 2, ["a 20230110-000001.jpg"]),
+        lambda: products("fresh", few, [], []),
+    )
+    spared = {name: rows for name, rows in before.items() if other in name}
+    assert spared and products("again", few, [], []) == fresh | spared
+
+
+@pytest.mark.parametrize("job", [main_run.raw_to_products_run])
+def test_the_run_from_raw_files_equals_the_separate_jobs(spark, run, fleet, tmp_path, job):
+    merged, configured = run(JOBS["segment_convert_merge"]), run(JOBS["config_load"])
+    JOBS["dba_stage_load"](spark, str(merged.folder), out_dir=str(tmp_path))
+    pq.write_table(configured.table("deployments.parquet"), tmp_path / "deployments.parquet")
+    (tmp_path / "image_files.parquet").symlink_to(f"{fleet}/image_files.parquet")
+    expected = run_sql(f"FROM ({sql.DEPLOYMENT_PRODUCTS_RUN}) WHERE status = 'done'", str(tmp_path))
+    done = run(job).result.filter(pc.field("merged_files") > 0)
+    assert_same_table(done.drop_columns("merged_files"), expected)
+    kept = merged.result.to_pandas().query("kept").groupby(["deployment", "data_mode"]).size()
+    assert all(
+        row["merged_files"] == kept[row["deployment"], row["data_mode"]] for row in done.to_pylist()
+    )
+    refused = run(job).result.filter(pc.field("status") != "done")
+    assert "bad_config" in refused["status"].to_pylist()
+    assert refused["folder"].null_count == len(refused)
+    assert len(run(job).report("refused_series")) == len(refused)
+
+
+def test_products_from_raw_files_carry_their_own_deployments_configuration(run):
+    products = run(main_run.raw_to_products_run)
+    home = f"POLAR/2022-23/{PLAIN}/{PLAIN}-rt"
+    common, full = (products.table(f"{home}-trajectory{x}").schema for x in ("", "-full"))
+    about = json.loads(common.metadata[b"description"])
+    assert common.field("m_depth").metadata == {b"units": b"m"} and full.field("z").type == "float"
+    assert about["platform"]["hull"] == "0055" and about["global_attributes"]["title"] == "Own"
+    assert about["global_attributes"]["time_coverage_start"].endswith("Z")
+    assert about["instruments"][0]["attrs"] == {"serial_number": "0733"}
+    assert products.table("sensor_rows.parquet")["arrived_at"].null_count == 0
+    assert products.report("rejected_raw_input") and list(products.folder.rglob("*.dat"))
 
 
 def test_later_runs_finish_and_extend_a_stopped_one(spark, small_fleet, tmp_path, monkeypatch):
@@ -75,11 +142,11 @@ def test_later_runs_finish_and_extend_a_stopped_one(spark, small_fleet, tmp_path
     assert list(out.rglob("*-trajectory")) and not (out / "run_summary").exists()
     [summary] = deployment_products_run(spark, small_fleet, **options).collect()
     assert tuple(summary) == (PLAIN, "delayed", "done", f"POLAR/2022-23/{PLAIN}", 2, 0, 0, 4, 0)
-    assert len(list(out.rglob("dataset=*"))) == 2
+    assert len(list(out.glob("POLAR/*/*/*"))) == 2
     options.update(data_mode="rt", acoustics=False)
     [summary] = deployment_products_run(spark, small_fleet, **options).collect()
     assert (summary.data_mode, summary.trajectory_rows) == ("rt", 1)
-    assert len(list(out.rglob("dataset=*"))) == 3
+    assert len(list(out.glob("POLAR/*/*/*"))) == 3
 
 
 def test_an_unknown_mode_is_refused_before_any_write(spark, small_fleet, tmp_path):
@@ -90,8 +157,10 @@ def test_an_unknown_mode_is_refused_before_any_write(spark, small_fleet, tmp_pat
 
 def test_options_follow_the_job_parameters():
     def parse(line: str) -> dict:
-        options = vars(cli.build_parser().parse_args(line.split()))
-        return {name: options[name] for name in options.keys() - {"job", "data_dir", "save"}}
+        options = vars(cli.build_parser().parse_args([*line.split(), "--out-dir", "out"]))
+        return {
+            name: options[name] for name in options.keys() - {"job", "data_dir", "save", "out_dir"}
+        }
 
     assert parse("deployment_products_run in --deployments a b --no-imagery") == {
         "deployments": ["a", "b"],
@@ -101,6 +170,9 @@ def test_options_follow_the_job_parameters():
         "replacements": {"a": "b", "c": ""}
     }
     assert parse("section_grid_custom in --edges 0 2.5") == {"edges": [0, 2.5]}
+    assert parse("science_qc_dataset in --settings a.b=3") == {"settings": {"a.b": "3"}}
+    with pytest.raises(SystemExit):
+        cli.build_parser().parse_args(["trajectory_product", "in"])
 
 
 def test_the_command_line_runs_a_job_and_saves_its_result(spark, small_fleet, tmp_path):

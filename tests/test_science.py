@@ -12,16 +12,21 @@ from driftwing.plans.science import (
     dataset,
     filters,
     gridding,
+    light,
     optics,
+    outliers,
     physics,
     quenching,
     samples,
+    sections,
     sql,
 )
+from driftwing.plans.science.settings import science_settings
 from driftwing.sources.tables import read_partitions
 from tests.odd_rows import sample
 from tests.support import (
     assert_same_table,
+    at,
     data_dir,
     huber_loss,
     least_huber_loss,
@@ -54,6 +59,7 @@ def test_dives_count_profiles_as_they_begin(strained, tmp_path):
     folder = write_tables(tmp_path, profile_samples=rows, profile_files=[])
     dives = values(samples.dive_numbering(strained, folder), "sample_time", "dive")
     assert [dive for _, dive in dives] == [1, 1, 1.5, 1.5, 1.5, 2]
+    assert values(samples.dive_numbering(strained, folder, dive=1.5), "profile_id") == [1, 2, 2]
 
 
 def test_rolling_statistics_take_a_size_and_an_own_statistic(spark, tmp_path):
@@ -76,7 +82,7 @@ def test_the_science_data_set_keeps_originals_and_history(spark, run):
     stored = spark.read.parquet(str(run(dataset.science_qc_dataset).folder / "science.parquet"))
     assert set(samples.SCIENCE_VARIABLES) < set(stored.columns)
     assert "iqr_multiplier=2.5" in stored.schema["salt_qc"].metadata["history"]
-    assert all(stored.schema[name].metadata["history"] for name in dataset.HISTORY)
+    assert all(stored.schema[name].metadata["history"] for name in dataset.NEW_VARIABLES)
 
 
 def test_sections_and_oxygen_can_go_on_from_the_science_data_set(spark, run):
@@ -194,7 +200,7 @@ def test_fitted_lines_are_optimal_and_saved(run, fleet, job):
         assert n_pairs == len(x)
         assert huber_loss(x, y, *line) <= 1.0001 * least_huber_loss(x, y)
     assert_same_table(fit.table("calibrations"), fit.result)
-    assert {"deployment": "steady", "n_pairs": 2} in fit.report("too_few_pairs")
+    assert {"deployment": "steady", "n_pairs": 2} in fit.report("uncalibrated_deployments")
 
 
 @pytest.mark.parametrize("job", [calibration.salinity_calibrated])
@@ -225,3 +231,135 @@ def test_bottle_sheets_have_the_day_first(spark, tmp_path):
     assert values(matches, "bottle_id", "profile_id", "depth_gap") == [(1, 1, 1)]
     assert pd.read_parquet(out / "reports/unusable_bottles").reason.tolist() == ["bad_time"]
     assert pd.read_parquet(out / "reports/bottle_matches").values.tolist() == [["g", 1, 300]]
+
+
+def test_a_mixed_layer_ends_where_density_has_changed_enough(spark, tmp_path):
+    # A tenth of salinity is worth about 0.08 kg/m3, so 0.02 stays within 0.03 and 0.06 does not.
+    levels = {2: 33, 9: 34, 20: 34.02, 30: 34.06, 40: 35}
+    rows = [
+        sample("g", 1, depth, idepth=depth, pressure=0, temperature=5, salinity=salinity)
+        for depth, salinity in levels.items()
+    ]
+    layers = physics.mixed_layer_depth(spark, write_tables(tmp_path, profile_samples=rows))
+    assert values(layers, "ref_depth", "mld") == [(9, 30)]
+
+
+def test_archived_density_is_compared_with_the_unesco_check_value(spark, tmp_path):
+    water = {"salinity": 35, "temperature": 5, "pressure": 0}
+    rows = [
+        sample("g", 1, n, density=1027.67547 + off, **water) for n, off in enumerate((0.5, -1.5))
+    ]
+    [row] = physics.density_comparison(
+        spark, write_tables(tmp_path, profile_samples=rows)
+    ).collect()
+    assert row[2:] == pytest.approx((2, -0.5, 1.5, 0), abs=1e-3)
+
+
+def test_light_that_fades_by_a_tenth_per_metre_reaches_46_metres(spark, tmp_path):
+    volts = {depth: 0.0108 + 6.202e-4 * 800 * np.exp(-0.1 * depth) for depth in range(6, 50, 4)}
+    rows = [sample("g", 1, 43200 + depth, idepth=depth, par_raw=x) for depth, x in volts.items()]
+    [row] = light.photic_depth(spark, write_tables(tmp_path, profile_samples=rows)).collect()
+    assert (row.kd, row.surface_par, row.euphotic_depth) == pytest.approx((0.1, 800, 46.05), 1e-3)
+
+
+def test_only_the_profile_that_is_off_at_depth_is_an_outlier(spark, tmp_path):
+    off = {(20, 450), (20, 550), (40, 50)}
+    rows = [
+        sample(
+            "g",
+            profile,
+            1000 * profile + depth,
+            idepth=depth,
+            salinity=34 + ((profile, depth) in off),
+        )
+        for profile in range(60)
+        for depth in (50, 450, 550)
+    ]
+    judged = outliers.horizontal_outlier_profiles(
+        spark, write_tables(tmp_path, profile_samples=rows)
+    )
+    assert values(judged.where("masked"), "profile_id", "n_cells", "n_outliers") == [(20, 2, 2)]
+
+
+def test_the_profiles_of_the_section_job_serve_the_separate_jobs(spark, run):
+    chain, key = run(sections.profiles_to_sections), ["deployment", "bin_top", "n_samples"]
+    folder = str(chain.folder)
+    assert_same_table(
+        gridding.section_grid_auto(spark, folder).select(key).toArrow(), chain.result.select(key)
+    )
+    alone = optics.fluorescence_cleaning(spark, folder).selectExpr(
+        *samples.SAMPLE_KEY, "flr_clean flr_qc"
+    )
+    assert_same_table(alone.toArrow(), chain.table("science.parquet").select(alone.columns), 1e-6)
+    assert samples.dive_numbering(spark, folder).count() == alone.count()
+
+
+@pytest.mark.parametrize("job", [dataset.science_calibrated_dataset])
+def test_the_calibrated_data_set_equals_the_separate_jobs_on_cleaned_values(
+    run, fleet, tmp_path, job
+):
+    def assert_same(expected, *columns: str) -> None:
+        columns = [*samples.SAMPLE_KEY, *columns]
+        assert_same_table(run(job).result.select(columns), expected.select(columns))
+
+    science = run(dataset.science_qc_dataset).table("science.parquet")
+    assert_same(science, "temp_qc", "salt_qc", "dens0")
+    assert_same(run(quenching.fluorescence_processing).result, "flr_corrected")
+    cleaned = science.to_pandas().assign(
+        temperature=science["temp_qc"], salinity=science["salt_qc"]
+    )
+    cleaned.to_parquet(tmp_path / "profile_samples.parquet")
+    (tmp_path / "bottle_samples.parquet").symlink_to(f"{fleet}/bottle_samples.parquet")
+    assert_same(run_sql(sql.OXYGEN_CONVERSION, str(tmp_path)), "o2_percent", "aou_ml_l")
+    layers = sql.MIXED_LAYER_DEPTH.replace(
+        sql._DENSE_SAMPLES, "SELECT * REPLACE (idepth::DOUBLE AS idepth) FROM profile_samples"
+    )
+    assert_same(
+        run_sql(f"FROM profile_samples JOIN ({layers}) USING ({sql.PROFILE})", str(tmp_path)), "mld"
+    )
+
+    pairs = close_pairs(str(tmp_path), sql.BOTTLE_MATCHUP_DEPTH, "depth_gap <= 5")
+    rows = run(job).result.to_pandas()
+    lines = rows[
+        ["deployment", "n_pairs", "slope", "intercept", "sigma"]
+    ].dropna().drop_duplicates()
+    assert sorted(lines.deployment) == sorted(pairs) != [] and rows.n_pairs.notna().all()
+    for deployment, n_pairs, *line in lines.values:
+        assert n_pairs == len(pairs[deployment][0])
+        assert huber_loss(
+            *pairs[deployment], *line
+        ) <= 1.0002 * least_huber_loss(*pairs[deployment])
+    np.testing.assert_allclose(
+        rows.salinity_qc, (rows.intercept + rows.slope * rows.salt_qc).fillna(rows.salt_qc)
+    )
+    assert run(job).report("unusable_bottles") and run(job).report("uncalibrated_deployments")
+
+
+def test_a_known_drift_is_calibrated_away_despite_spikes_and_a_wrong_bottle(spark, tmp_path):
+    truth = 33 + np.arange(100) / 50
+    read = (truth - 0.5) / 0.98 + (np.arange(100) % 25 == 10)
+    rows = [sample("g", 1, 60 * n, idepth=n, salinity=x, temperature=5) for n, x in enumerate(read)]
+    bottles = [
+        {
+            "bottle_id": n,
+            "deployment": "g",
+            "cast_time": f"{at(60 * n):%d/%m/%Y %H:%M}",
+            "depth": n,
+            "sal": truth[n] + 3 * (n == 50),
+        }
+        for n in range(10, 90, 5)
+    ]
+    folder = write_tables(tmp_path, profile_samples=rows, bottle_samples=bottles)
+    found = dataset.science_calibrated_dataset(
+        spark, folder, settings={"salinity.spike_window": "3"}
+    )
+    calibrated = [value for _, value in values(found, "sample_time", "salinity_qc")]
+    assert np.abs(calibrated - truth).max() < 0.02 < np.abs(read - truth).min()
+
+
+def test_settings_are_changed_by_name():
+    changed = science_settings({"fluorescence.scale": "0.5", "salinity.spike_method": "minmax"})
+    assert (changed.fluorescence.scale, changed.salinity.spike_method) == (0.5, "minmax")
+    assert "scale=0.5" in dataset.history(changed)["flr_qc"]
+    with pytest.raises(ValueError, match="no science setting 'colour'"):
+        science_settings({"salinity.colour": "blue"})

@@ -4,12 +4,13 @@ from pathlib import Path
 
 from pyspark import TaskContext
 
+from driftwing.sinks import upserts
 from driftwing.sinks.tables import write_partitions
 from driftwing.sinks.text_files import TextFile, write_text_files, write_whole_files
 from driftwing.sinks.upserts import UpsertTable
 from driftwing.sources.tables import is_complete, read_partitions
 from driftwing.workspace import held, materialize, qualified
-from tests.support import values
+from tests.support import stored_table, values
 
 
 def test_a_file_spread_over_tasks_comes_out_whole_and_in_order(strained, tmp_path):
@@ -59,6 +60,31 @@ def test_partitions_are_replaced_one_by_one_and_keep_their_type(spark, tmp_path)
     assert write(("007", 3)) == [("", 2), ("007", 3)]
 
 
+def test_covered_partitions_are_replaced_even_by_nothing(spark, tmp_path):
+    def write(rows: list, *covered: str):
+        table = spark.createDataFrame(rows, "key STRING, month STRING, n INT")
+        keys = spark.createDataFrame([(key,) for key in covered], "key STRING")
+        write_partitions(table, str(path), ["key", "month"], covered=keys)
+        return sorted(stored_table(path)["n"].to_pylist())
+
+    path, odd = tmp_path / "a table", "ü 5%/{x}"
+    assert write(
+        [(odd, "jan", 1), (odd, "feb", 2), ("", "jan", 3), ("b", "jan", 4)]
+    ) == [1, 2, 3, 4]
+    assert write([(odd, "feb", 5)], odd, "") == [4, 5]
+
+
+def test_old_batches_are_read_from_few_compacted_folders(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(upserts, "FAN_IN", 2)
+    table = UpsertTable(spark, str(tmp_path), ("key",))
+    for batch in range(7):
+        table.commit(spark.sql(f"SELECT {batch % 3} AS key, {batch} AS n"), batch)
+    folders = {Path(file).parent.name for file in table.current().inputFiles()}
+    assert folders == {"batches=0-3", "batches=4-5", "batches=6-6"} and table.next_batch() == 7
+    assert values(table.current(), "n") == [4, 5, 6]
+    assert values(table.latest(table.versions(before=3)), "n") == [0, 1, 2]
+
+
 def test_a_repeated_batch_replaces_only_itself(spark, tmp_path):
     table = UpsertTable(spark, str(tmp_path), ("key",))
     for batch, rows in ((0, [("a", 1), ("b", 1)]), (1, [("c", 9)]), (1, [("b", 2)])):

@@ -4,6 +4,7 @@ import pytest
 
 from driftwing.plans.fleet.catalog import one_per_sensor
 from driftwing.plans.fleet.deployments import flatten_instruments
+from driftwing.session import task_count
 from driftwing.sources.inputs import read_input
 from driftwing.sources.tables import read_table
 from tests.odd_rows import sensor_file
@@ -34,6 +35,31 @@ def test_images_are_listed_at_any_depth(spark, tmp_path):
     ]
 
 
+def test_empty_hidden_and_deep_files_are_read_and_misplaced_ones_reported(
+    strained, tmp_path, caplog
+):
+    strained.conf.set("spark.driftwing.foldersPerTask", "2")
+    home = "POLAR/2022-23/g-20230101/data/binary/rt"
+    texts = {
+        f"{home}/.rc": "1", f"{home}/_a.sbd": "2", f"{home}/e.sbd": "", f"{home}/old/b.sbd": "3"
+    }
+    write_files(tmp_path / "segment_files", {**texts, "g-20230101/lost.sbd": "4"})
+    files = read_input(strained, str(tmp_path), "segment_files")
+    assert values(files, "file_path", "file_text", "deployment", "data_mode") == [
+        (path, text, "g-20230101", "rt") for path, text in texts.items()
+    ]
+    assert "1 files below" in caplog.text and "g-20230101/lost.sbd" in caplog.text
+
+
+def test_images_need_no_folder_of_that_name(spark, tmp_path):
+    paths = ("2023/g-20230101/a.jpg", "g-20230101/shadowgraph/Dir1/b.jpg")
+    write_files(tmp_path / "image_files", dict.fromkeys(paths, ""))
+    images = read_input(spark, str(tmp_path), "image_files")
+    assert values(images, "deployment", "cam_type") == [
+        ("g-20230101", None), ("g-20230101", "shadowgraph")
+    ]
+
+
 def test_a_folder_tree_serves_as_an_object_listing(spark, tmp_path):
     write_files(tmp_path / "store_objects", {"dock/g/a.sbd": "abc"})
     listing = read_input(spark, str(tmp_path), "store_objects")
@@ -50,6 +76,7 @@ def test_shuffles_are_sized_by_the_input_unless_the_user_chose(spark):
     session.conf.set("spark.driftwing.inputBytesPerPartition", "1000")
     session.conf.unset("spark.sql.shuffle.partitions")
     assert partitions_after_reading() > 400
+    assert task_count(session.range(9)) <= session.sparkContext.defaultParallelism
     session.conf.set("spark.sql.shuffle.partitions", "3")
     assert partitions_after_reading() == 3
 
@@ -88,14 +115,16 @@ def test_deployments_come_from_their_configuration_folders(spark, tmp_path):
         tmp_path / "deployments/POLAR/2022-23/g-20221205/data/data-config",
         {
             "deployment.yml": "platform: {id: g, instrument: ctd}\nglobal_attributes: {title: Own}",
-            "global_attributes.yml": "title: ' '\nproduct_version: 0.0",
+            "global_attributes.yml": "title: ' '\nproduct_version: 0.0\nproject: POLAR",
+            "sensor_defs.yml": "{}",
             "instruments.yml": "- {nc_var_name: ctd, attrs: {calibration_date: 2011-04-21}}",
         },
     )
+    write_files(tmp_path / "deployments/h-20221205/data/data-config", {"deployment.yml": "a: ["})
     deployments = read_input(spark, str(tmp_path), "deployments")
-    assert deployments.dtypes == read_table(spark, data_dir("sf0.001"), "deployments").dtypes
+    assert deployments.dtypes[:-1] == read_table(spark, data_dir("sf0.001"), "deployments").dtypes
     [row] = deployments.collect()
     assert (row.deployment, row.project) == ("g-20221205", "POLAR")
-    assert row.global_attributes == {"title": "Own", "product_version": "0.0"}
+    assert row.global_attributes == {"title": "Own", "product_version": "0.0", "project": "POLAR"}
     [instrument] = flatten_instruments(deployments).collect()
     assert instrument.on_platform and instrument.calibration_date.year == 2011

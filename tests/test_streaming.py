@@ -3,6 +3,8 @@
 from functools import partial
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -13,13 +15,14 @@ from driftwing.sinks.upserts import UpsertTable
 from driftwing.sources.folders import MERGED_FILES
 from driftwing.sources.tables import read_table
 from driftwing.streaming import files, refresh, rows, sql
-from driftwing.streaming.runner import read_landing
+from driftwing.streaming.runner import STAGED_ROWS, read_landing, replay
 from tests.odd_rows import PLAIN, sensor_file, sensor_text, staged
 from tests.support import (
     assert_same_table,
     at,
     run_sql,
     stated_jobs,
+    stored_table,
     values,
     write_files,
     write_tables,
@@ -37,11 +40,11 @@ def stop_once(monkeypatch, tmp_path):
     commit, stopped = UpsertTable.commit, set()
 
     def commit_then_stop(table, batch_rows, batch):
-        stored, root = commit(table, batch_rows, batch), table.path.rpartition("/")[0]
+        commit(table, batch_rows, batch)
+        root = table.path.rpartition("/")[0]
         if batch == 1 and str(tmp_path) in root and root not in stopped:
             stopped.add(root)
             raise InterruptedError
-        return stored
 
     monkeypatch.setattr(UpsertTable, "commit", commit_then_stop)
 
@@ -83,6 +86,62 @@ def test_every_stream_stopped_within_a_batch_resumes_exactly(spark, jumbled, tmp
             assert_same_table(result, run_sql(getattr(sql, name.upper()), jumbled))
 
 
+def test_three_runs_on_growing_input_equal_one_run_on_all(spark, jumbled, tmp_path, subtests):
+    def third(count: int) -> str:
+        """A random share of the rows, so later runs bring equal and older arrivals, and copies."""
+        tables = {}
+        for name in ("sensor_rows", "segment_files", "dba_files"):
+            table = pq.read_table(f"{jumbled}/{name}.parquet")
+            table = pa.concat_tables([table, table[:20]]) if name == "sensor_rows" else table
+            order = np.random.default_rng(3).permutation(len(table))
+            tables[name] = table.take(order[: count * len(table) // 3]).to_pylist()
+        return write_tables(tmp_path / f"third-{count}", **tables)
+
+    def grow(name: str):
+        for folder in folders:
+            result = JOBS[name](spark, folder, out_dir=str(tmp_path / name), deliveries=1)
+        return result.toArrow()
+
+    folders, names = [*map(third, (1, 2, 3))], [name for name in JOBS if name.startswith("stream_")]
+    for name, result in zip(names, run_together(spark, *(partial(grow, name) for name in names))):
+        with subtests.test(name):
+            assert_same_table(result, run_sql(getattr(sql, name.upper()), folders[-1]))
+
+
+def test_a_waiting_file_finds_its_partner_in_the_next_run_and_is_emitted_once(spark, tmp_path):
+    def states(**arrivals: int) -> list:
+        raw = [sensor_file(name.replace("_", "."), "", hours) for name, hours in arrivals.items()]
+        folder = write_tables(tmp_path / str(len(raw)), segment_files=raw)
+        pairs = files.stream_segment_pairing(spark, folder, out_dir=str(tmp_path), deliveries=1)
+        return [state for _, state in values(pairs, "file_path", "state")]
+
+    assert states(a_sbd=0, z_sbd=-9) == ["flight_only"] * 2
+    assert states(
+        a_sbd=0, z_sbd=-9, a_tbd=1, b_sbd=2, b_tbd=3
+    ) == ["paired", "paired", "flight_only"]
+    assert stored_table(tmp_path / "pairs").num_rows == 3
+
+
+def test_a_batch_reads_no_more_rows_after_ten_times_the_history(spark, tmp_path, monkeypatch):
+    def spy(table, *asked):
+        found = read(table, *asked)
+        opened.extend(found.inputFiles() if str(tmp_path) in table.path else ())
+        return found
+
+    def rows_read(weeks: int) -> int:
+        history = [staged(-21600 * step, step) for step in range(28 * weeks)]
+        for known in (history, [*history, staged(600, source_file="b.dat")]):
+            opened.clear()
+            folder = write_tables(tmp_path / f"in-{len(known)}", sensor_rows=known)
+            table, root = read_table(spark, folder, "sensor_rows"), str(tmp_path / str(weeks))
+            replay(table, STAGED_ROWS, root, rows.start_clean_upsert, deliveries=1)
+        return sum(pq.read_metadata(file).num_rows for file in opened)
+
+    read, opened = UpsertTable._read, []
+    monkeypatch.setattr(UpsertTable, "_read", spy)
+    assert 0 < rows_read(2) == rows_read(20) <= 28
+
+
 def test_each_first_arrival_is_appended_once(run):
     dedupe = run(rows.stream_dedupe_first)
     assert dedupe.table("rows").num_rows == dedupe.result.num_rows
@@ -95,14 +154,14 @@ def test_rows_that_are_sent_again_are_not_written_again(spark, tmp_path):
         schema = read_table(spark, folder, "sensor_rows").schema
         arrivals = read_landing(spark, str(tmp_path / "landing"), schema)
         rows.start_clean_upsert(arrivals, str(tmp_path)).awaitTermination()
-    assert values(spark.read.parquet(str(tmp_path / "rows")), "batch") == [0, 0]
+    assert stored_table(tmp_path / "rows")["batch"].to_pylist() == [0, 0]
 
 
 def test_a_growing_folder_of_text_files_is_ingested_once(spark, tmp_path):
     for depth in (1, 2):
         text = sensor_text("m_depth", str(depth), "garbled")
         write_files(tmp_path / "in" / PLAIN / "data/ascii/rt", {f"{depth}.dat": text})
-        arrivals = MERGED_FILES.read(spark, str(tmp_path / "in"), stream=True)
+        arrivals = MERGED_FILES.watch(spark, str(tmp_path / "in"))
         files.start_ingest(arrivals, str(tmp_path / "out")).awaitTermination()
     assert values(files.read_ingested(spark, str(tmp_path / "out"), "staged"), "m_depth") == [1, 2]
     assert files.read_ingested(spark, str(tmp_path / "out"), "rejects").count() == 2
@@ -126,3 +185,14 @@ def test_a_late_science_file_merges_its_segment_again(spark, tmp_path):
     chain.refresh(raw)
     assert values(store.read(PLAIN, "rt", "trajectory"), "temperature") == [None, None, None, 7]
     assert values(chain.runs(), "run_no", "n_segments", "n_rows") == [(0, 2, 3), (1, 1, 3)]
+
+
+def test_a_file_that_is_sent_again_in_full_is_merged_again(spark, tmp_path):
+    def depths(n_lines: int) -> list:
+        text = sensor_text("m_present_time m_depth", *("10 1", "20 2", "30 3")[:n_lines])
+        folder = write_tables(tmp_path / str(n_lines), segment_files=[sensor_file("a.sbd", text)])
+        return values(refresh.realtime_refresh_run(spark, folder, out_dir=out, runs=1), "imdepth")
+
+    out = str(tmp_path / "out")
+    assert [depths(1), depths(3), depths(3)] == [[1], [1, 2, 3], [1, 2, 3]]
+    assert values(refresh.RealtimeChain(spark, out).runs(), "n_segments") == [0, 1, 1]

@@ -5,14 +5,30 @@ import re
 import pytest
 
 from driftwing.jobs import JOBS
-
-# Operators that pair all rows, put all rows into one task, or call Python row by row.
-UNSCALABLE = ("CartesianProduct", "BroadcastNestedLoopJoin", "SinglePartition", "BatchEvalPython")
+from driftwing.session import run_together
+from driftwing.workspace import materialize
+from tests.support import plan_of, recorded_plans
+
+# Pairing all rows, calling Python row by row, or sending one task anything but partial totals.
+UNSCALABLE = re.compile(
+    r"CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython"
+    r"|Exchange SinglePartition.*+\n(?!.*functions=\[partial_)"
+)
 
 
 @pytest.mark.parametrize("job", JOBS.values())
-def test_no_result_rests_on_an_operator_that_cannot_scale(run, job):
-    assert [operator for operator in UNSCALABLE if operator in run(job).plan] == []
+def test_no_step_of_a_job_rests_on_an_operator_that_cannot_scale(run, job):
+    assert run(job).plans and UNSCALABLE.findall("\n".join(run(job).plans)) == []
+
+
+@pytest.mark.parametrize(
+    "planted",
+    ["range(9) CROSS JOIN range(9) AS t(b)", "(SELECT rank() OVER (ORDER BY id) r FROM range(9))"],
+)
+def test_such_an_operator_is_seen_behind_a_write(spark, planted):
+    with recorded_plans() as plans:
+        [stored] = run_together(spark, lambda: materialize(spark.sql(f"SELECT * FROM {planted}")))
+    assert UNSCALABLE.search("".join(plans)) and not UNSCALABLE.search(plan_of(stored))
 
 
 @pytest.mark.parametrize(
@@ -35,3 +51,7 @@ def test_name_prefixes_reach_the_scan(run):
 
 def test_two_chained_filters_on_two_variables_share_one_shuffle(run):
     assert run(JOBS["physics_cleaning"]).plan.count("REPARTITION") == 1
+
+
+def test_a_moving_filter_takes_the_ends_of_its_blocks_on_the_map_side(run):
+    assert re.search("WindowGroupLimit.*Partial", run(JOBS["despike_median"]).plan)
