@@ -24,7 +24,7 @@ from driftwing.session import task_count
 # At 22 bits the broadcast table has 1 GiB; at the default of 17 it has 32 MiB.
 SLOT_BITS = range(10, 23)
 _STRIPES = 256
-_WORDS_PER_BATCH = 2**21
+_WORDS_PER_BATCH = 2**20
 # A task hands on its 32-bit counts before any of them could overflow.
 _BYTES_PER_COUNT = 2**29
 

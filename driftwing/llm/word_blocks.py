@@ -14,6 +14,7 @@ The most frequent word is sent once per block, like the rarest, so no key is hot
 
 import zlib
 from collections.abc import Callable, Iterator
+from itertools import chain, islice
 from typing import NamedTuple
 
 import numpy as np
@@ -35,6 +36,7 @@ _PARCEL = "STRUCT<bucket: BIGINT, words: ARRAY<BINARY>, counts: ARRAY<INT>>"
 _BLOCK = f"""block BIGINT, doc_ids ARRAY<BIGINT>, lengths ARRAY<INT>, slots ARRAY<BINARY>,
     parcels ARRAY<{_PARCEL}>"""
 
+# Gives the words of each text, dictionary-encoded.
 Splitter = Callable[[pa.Array], pa.ListArray]
 
 
@@ -80,25 +82,32 @@ def _inverse(order: np.ndarray) -> np.ndarray:
     return np.argsort(order).astype(np.uint32)
 
 
-def _explode(block: pa.Table, split: Splitter, n_buckets: int) -> dict[str, pa.Array]:
-    pieces = [split(x["text"].combine_chunks()) for x in text_blocks(block.to_batches(), _SPLIT_BYTES)]
-    lengths = np.concatenate([lengths_of(piece) for piece in pieces])
-    encoded = pa.chunked_array([pc.dictionary_encode(piece.flatten()) for piece in pieces])
-    encoded = encoded.unify_dictionaries().combine_chunks()
-    words, slots = encoded.dictionary.cast(pa.binary()), encoded.indices.to_numpy()
-    counted = np.repeat(block["counted"].to_numpy(), lengths)
-    counts = np.bincount(slots[counted], minlength=len(words))
+def _explode(rows: pa.Table, split: Splitter) -> tuple:
+    """Some documents' ids, lengths and words, and for each word whether it is counted."""
+    words = split(rows["text"].combine_chunks())
+    lengths = lengths_of(words)
+    doc_ids = pa.concat_arrays(rows["doc_id"].chunks)
+    return doc_ids, lengths, words.flatten(), np.repeat(rows["counted"].to_numpy(), lengths)
 
-    buckets = np.fromiter(map(zlib.crc32, words.to_pylist()), np.int64) % n_buckets
+
+def _block_columns(pieces: Iterator[tuple], n_buckets: int) -> dict[str, pa.Array]:
+    doc_ids, lengths, encoded, counted = zip(*pieces)
+    encoded = pa.chunked_array(encoded).unify_dictionaries().chunks
+    words, slots = encoded[0].dictionary.cast(pa.binary()), [x.indices.to_numpy() for x in encoded]
+    uses = sum(np.bincount(piece, minlength=len(words)) for piece in slots)
+    counts = sum(np.bincount(x[wanted], minlength=len(words)) for x, wanted in zip(slots, counted))
+
+    buckets = np.fromiter(map(zlib.crc32, np.asarray(words)), np.int64) % n_buckets
     by_bucket = np.argsort(buckets, kind="stable")
     used, sizes = np.unique(buckets, return_counts=True)
     parcels = (words.take(by_bucket), pa.array(counts[by_bucket], pa.int32()))
     # Positions hold a word's rank by frequency, which compresses well; a table leads to its slot.
-    by_rank = np.argsort(-np.bincount(slots, minlength=len(words)), kind="stable")
+    by_rank = np.argsort(-uses, kind="stable")
+    ranks = np.concatenate([*map(_inverse(by_rank).take, slots)])
     return {
-        "doc_ids": block["doc_id"].combine_chunks(),
-        "lengths": pa.array(lengths, pa.int32()),
-        "slots": pa.array(_pack(_inverse(by_rank)[slots]) + _pack(_inverse(by_bucket)[by_rank])),
+        "doc_ids": pa.concat_arrays(doc_ids),
+        "lengths": pa.array(np.concatenate(lengths), pa.int32()),
+        "slots": pa.array(_pack(ranks) + _pack(_inverse(by_bucket)[by_rank])),
         "parcels": pa.StructArray.from_arrays(
             [used, *(lists_of(values, sizes) for values in parcels)], ["bucket", "words", "counts"]
         ),
@@ -110,13 +119,15 @@ def cut_blocks(docs: DataFrame, split: Splitter, block_bytes: int = BLOCK_BYTES)
 
     Only the rows for which the column `counted` holds add to the words' counts.
     """
-    tasks = task_count(docs)
+    tasks, piece_bytes = task_count(docs), min(block_bytes, _SPLIT_BYTES)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        first = TaskContext.get().partitionId() << 32
-        for number, block in enumerate(text_blocks(batches, block_bytes), first):
-            columns = _explode(block, split, 2 * tasks).items()
-            yield pa.record_batch({"block": [number]} | {k: lists_of(v, [len(v)]) for k, v in columns})
+        pieces = (_explode(rows, split) for rows in text_blocks(batches, piece_bytes))
+        for number, first in enumerate(pieces, TaskContext.get().partitionId() << 32):
+            own = chain([first], islice(pieces, block_bytes // piece_bytes - 1))
+            columns = {k: lists_of(v, [len(v)]) for k, v in _block_columns(own, 2 * tasks).items()}
+            yield pa.record_batch({"block": [number], **columns})
+        pa.default_memory_pool().release_unused()
 
     rows = spread(docs.select(F.col("doc_id").cast("bigint"), "text", "counted"))
     most = int(docs.sparkSession.conf.get("spark.sql.sources.bucketing.maxBuckets"))
@@ -170,10 +181,13 @@ def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[Block]:
         for at in range(len(batch)):
             row = {name: batch[name][at : at + 1].flatten() for name in batch.column_names[1:]}
             planes, replies = row["slots"].to_pylist(), row["replies"]
+            answers = replies.field("answers").take(np.argsort(replies.field("bucket"))).flatten()
+            by_rank = _unpack(planes[4:])
             yield Block(
                 doc_ids=row["doc_ids"],
                 lengths=row["lengths"].to_numpy(),
-                slots=_unpack(planes[4:])[_unpack(planes[:4])],
-                words=row["words"].flatten(),
-                answers=replies.field("answers").take(np.argsort(replies.field("bucket"))).flatten(),
+                slots=_unpack(planes[:4]),
+                words=row["words"].flatten().take(by_rank),
+                answers=answers.take(by_rank),
             )
+            pa.default_memory_pool().release_unused()
