@@ -48,6 +48,7 @@ TUNING = {
     "spark.sql.windowExec.buffer.in.memory.threshold": "131072",
 }
 
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 # The number of shuffle partitions that this library chose last, to tell it from the user's own.
 _CHOSEN_PARTITIONS = "spark.driftwing.chosenPartitions"
@@ -77,7 +78,9 @@ def prepare(spark: SparkSession) -> SparkSession:
     spark.conf.set("spark.sql.session.timeZone", "UTC")
     if spark.conf.get(_SHUFFLE_PARTITIONS, None) is None:
         _choose_partitions(spark, spark.sparkContext.defaultParallelism)
-    for name, value in TUNING.items():
+    # Spark would list a table's folders with one task for each, up to ten thousand.
+    listing = {_LISTING_TASKS: 2 * spark.sparkContext.defaultParallelism}
+    for name, value in (TUNING | listing).items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
     return spark

@@ -48,6 +48,19 @@ def test_salt_makes_water_scatter_about_thirty_percent_more(evaluate):
     assert scattering.water_backscatter_ratio(124) == pytest.approx(6.3762, abs=1e-4)
 
 
+def test_pure_water_scatters_as_measured(evaluate):
+    # Morel's (1968) measurements at 90 degrees and 20 C, per metre and steradian, by wavelength.
+    measured = {366: 4.53e-4, 405: 2.90e-4, 436: 2.12e-4, 546: 0.835e-4, 578: 0.660e-4}
+    modelled = evaluate(
+        *(
+            scattering.water_scattering("0D", "20D", index, 90, wavelength)
+            for wavelength in measured
+            for index in [scattering.refractive_index("0D", "20D", wavelength)]
+        )
+    )
+    assert list(modelled) == pytest.approx(list(measured.values()), rel=0.02)
+
+
 def test_degrees_and_minutes_keep_their_sign(evaluate):
     readings = ("-6330D", "30D", "-30D", "18000D", "0D")
     assert evaluate(*map(position.decimal_degrees, readings)) == [-63.5, 0.5, -0.5, 180, 0]
