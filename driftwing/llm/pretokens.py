@@ -52,6 +52,11 @@ def independent_chunks(texts: pa.Array) -> pa.ListArray:
     return lists_of(chunks, np.diff(np.searchsorted(offsets, bounds)))
 
 
+def is_one_word(chunks: pa.Array) -> pa.BooleanArray:
+    """Whether each chunk is plainly a single pre-token: Latin letters, perhaps after a space."""
+    return pc.match_substring_regex(chunks, r"^ ?[A-Za-zÀ-ÖØ-öø-ÿ]+$")
+
+
 def pretokens(texts: pa.Array) -> pa.ListArray:
     """The matches of `PATTERN` in each text, dictionary-encoded.
 
@@ -59,7 +64,7 @@ def pretokens(texts: pa.Array) -> pa.ListArray:
     """
     chunks = independent_chunks(texts)
     distinct = pc.dictionary_encode(chunks.flatten())
-    plain = pc.match_substring_regex(distinct.dictionary, r"^ ?[A-Za-zÀ-ÖØ-öø-ÿ]+$")
+    plain = is_one_word(distinct.dictionary)
     others = distinct.dictionary.filter(pc.invert(plain)).to_pylist()
     matches = pa.array(map(regex.compile(PATTERN).findall, others), pa.list_(pa.string()))
     words = distinct.dictionary.filter(plain)

@@ -10,7 +10,6 @@ manifest, and readers go by it, so files of failed attempts are never read.
 """
 
 import hashlib
-import json
 import struct
 from collections.abc import Callable, Iterable, Iterator
 from pathlib import Path
@@ -18,16 +17,14 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
-from driftwing.llm.arrays import concat_lists, lengths_of, lists_of, offsets_of
+from driftwing.llm.arrays import lengths_of, offsets_of
 from driftwing.llm.corpus import MIB, text_blocks, whole_text
-from driftwing.llm.pretokens import independent_chunks
+from driftwing.llm.token_encoder import TokenEncoder, splits_by_pattern
 from driftwing.llm.wavelet import BitPlane, access, all_ids, build_planes, count, occurrences
 from driftwing.operators.columns import project, summarise
 from driftwing.session import task_count
@@ -36,8 +33,6 @@ from driftwing.workspace import materialize, qualified
 
 MAGIC = b"WAVELET1"
 _MANIFEST = "file STRING, start BIGINT, n_tokens BIGINT, n_docs BIGINT"
-_REMEMBERED_CHUNKS = 2**20
-_CHUNKS_PER_CALL = 256
 _TASKS_PER_SUM = 1024
 
 
@@ -74,51 +69,6 @@ def _open_shard(address: str, start: int) -> Shard:
     return Shard(doc_ids, lengths, [BitPlane(plane, int(lengths.sum())) for plane in planes], start)
 
 
-class _Encoder:
-    """A tokenizer that encodes each distinct chunk of text once, for as long as it remembers it."""
-
-    def __init__(self, definition: str, in_chunks: bool) -> None:
-        self.tokenizer, self.in_chunks = Tokenizer.from_str(definition), in_chunks
-        self.tokenizer.encode_special_tokens = True
-        self.tokenizer.no_truncation()
-        self.tokenizer.no_padding()
-        self._forget()
-
-    def _forget(self) -> None:
-        self.chunks, self.ids = pa.array([], pa.string()), pa.array([], pa.list_(pa.uint32()))
-
-    def _encode_each(self, chunks: list[str]) -> pa.ListArray:
-        encoded = self.tokenizer.encode(chunks, is_pretokenized=True, add_special_tokens=False)
-        lengths = np.bincount(np.array(encoded.word_ids, np.int64), minlength=len(chunks))
-        return lists_of(pa.array(encoded.ids, pa.uint32()), lengths)
-
-    def encode(self, texts: pa.Array) -> pa.ListArray:
-        """The ids of each text."""
-        if not self.in_chunks:
-            each = (self.tokenizer.encode(text, add_special_tokens=False) for text in texts.tolist())
-            return pa.array((encoded.ids for encoded in each), self.ids.type)
-        if len(self.chunks) > _REMEMBERED_CHUNKS or self.chunks.nbytes > 32 * MIB:
-            self._forget()
-        chunks, known = independent_chunks(texts), len(self.chunks)
-        numbered = pc.dictionary_encode(pa.concat_arrays([self.chunks, chunks.flatten()]))
-        self.chunks = numbered.dictionary
-        calls = range(known, len(self.chunks), _CHUNKS_PER_CALL)
-        new = (self._encode_each(self.chunks[at : at + _CHUNKS_PER_CALL].tolist()) for at in calls)
-        self.ids = pa.concat_arrays([self.ids, *new])
-        return concat_lists(self.ids.take(numbered.indices[known:]), lengths_of(chunks))
-
-
-def _splits_by_pattern(definition: dict) -> bool:
-    """Whether a tokenizer does nothing to a text before the byte-level pattern splits it."""
-    splitter = definition["pre_tokenizer"] or {}
-    return (
-        (splitter.get("type"), splitter.get("add_prefix_space")) == ("ByteLevel", False)
-        and splitter.get("use_regex", True)
-        and not definition["normalizer"]
-        and all(token["special"] for token in definition["added_tokens"])
-    )
-
-
 def _with_starts(shards: DataFrame) -> DataFrame:
     """The manifest. The running sum has two levels, so that no task gets all shards."""
     shards = shards.withColumn("band", F.expr(f"task DIV {_TASKS_PER_SUM}"))
@@ -142,13 +92,13 @@ def write_token_files(
     """
     spark, folder = docs.sparkSession, qualified(docs.sparkSession, folder)
     definition = Path(tokenizer_path).read_text(encoding="utf-8")
-    in_chunks = _splits_by_pattern(json.loads(definition))
+    in_chunks = splits_by_pattern(definition)
     shared = spark.sparkContext.broadcast(definition)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         (store, root), task, encoder = open_store(folder), TaskContext.get().partitionId(), None
         for number, block in enumerate(text_blocks(batches, shard_bytes)):
-            encoder = encoder or _Encoder(shared.value, in_chunks)
+            encoder = encoder or TokenEncoder(shared.value, in_chunks)
             encoded = encoder.encode(block["text"].combine_chunks())
             lengths = lengths_of(encoded)
             ids = np.insert(encoded.flatten().to_numpy(), offsets_of(lengths)[1:], end_id)
