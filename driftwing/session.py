@@ -21,6 +21,8 @@ DEFAULTS = {
     "broadcastBytes": 16 * 2**20,
     # Unless the user chose a number of shuffle partitions, there is one per this much input.
     "inputBytesPerPartition": 32 * 2**20,
+    # Spark keeps an entry for each pair of tasks in a shuffle, so their number has a ceiling.
+    "mostTasks": 200_000,
     # A stream takes at most this much stored input in one batch.
     "batchBytes": 64 * 2**30,
     # A task that lists a folder tree goes on into this many folders before it hands the rest back.
@@ -111,15 +113,18 @@ def setting(spark: SparkSession, name: str) -> int:
     return int(spark.conf.get(f"spark.driftwing.{name}", str(DEFAULTS[name])))
 
 
-def task_count(rows: DataFrame) -> int:
+def task_count(rows: DataFrame, n_bytes: int | None = None) -> int:
     """A partition count to state outright where few shuffled bytes stand for much work.
 
     Adaptive execution does not merge partitions that are asked for by number, so the count
     follows the size of this step's own input, and is otherwise just enough to use the cores.
+    Where rows only stand for files, `n_bytes` gives the size of those.
     """
     spark = rows.sparkSession
     cores = min(spark.sparkContext.defaultParallelism, int(spark.conf.get(_SHUFFLE_PARTITIONS)))
-    return max(cores, input_bytes(rows) // setting(spark, "inputBytesPerPartition"))
+    n_bytes = input_bytes(rows) if n_bytes is None else n_bytes
+    wanted = n_bytes // setting(spark, "inputBytesPerPartition")
+    return max(cores, min(wanted, setting(spark, "mostTasks")))
 
 
 def computed_once(compute: Callable[[], Any]) -> Callable[[], Any]:

@@ -82,8 +82,7 @@ def list_files(spark: SparkSession, root: str) -> DataFrame:
 
 def with_text(files: DataFrame, root: str) -> DataFrame:
     """Add `file_text` to rows of `list_files`. Only the files whose text is used are opened."""
-    spark = files.sparkSession
-    root = qualified(spark, root)
+    root = qualified(files.sparkSession, root)
 
     def read(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         store, top = open_store(root)
@@ -100,7 +99,7 @@ def with_text(files: DataFrame, root: str) -> DataFrame:
 
     # A row stands for a whole file, so Spark's own idea of this table's size is far too small.
     [total] = project(files, "coalesce(sum(size_bytes), 0)").first()
-    tasks = max(task_count(files), total // setting(spark, "inputBytesPerPartition"))
+    tasks = task_count(files, total)
     content = F.arrow_udf(read, "BINARY")("file_path").cast("string")
     return files.repartition(tasks).withColumn("file_text", F.make_valid_utf8(content))
 
