@@ -53,13 +53,15 @@ def _explore(root: str, folders: list[str], budget: int) -> Iterator[pa.RecordBa
         found = store.get_file_info(FileSelector(f"{top}/{folder}"))
         folders += [f"{folder}{x.base_name}/" for x in found if x.type == FileType.Directory]
         files = [(folder + x.base_name, x.size, x.mtime_ns // 1000) for x in found if x.is_file]
+        if folder and not found:
+            files = [(folder, 0, (store.get_file_info(f"{top}/{folder}").mtime_ns or 0) // 1000)]
         if files:
             yield entries(*zip(*files))
     yield entries(folders, [None] * len(folders), [None] * len(folders))
 
 
-def list_files(spark: SparkSession, root: str) -> DataFrame:
-    """Every file below `root`, at any depth: `file_path` from there, `size_bytes`, `arrived_at`.
+def list_objects(spark: SparkSession, root: str) -> DataFrame:
+    """Every file below `root`, and every empty folder with a closing slash, as `store_objects`.
 
     A task lists `spark.driftwing.foldersPerTask` folders beyond those it was given, and hands the
     rest back to be dealt out again. A small tree thus takes one job, and a large one many tasks.
@@ -77,7 +79,13 @@ def list_files(spark: SparkSession, root: str) -> DataFrame:
         frontier = rounds[-1].rows.where("size_bytes IS NULL").repartition(max(tasks, 1))
     files = spark.read.schema(_ENTRY).parquet(*(listed.path for listed in rounds))
     files = files.where("size_bytes IS NOT NULL")
-    return project(files, "file_path", "size_bytes", arrived_at=from_micros("modified"))
+    return project(files, "file_path object_name", "size_bytes", updated_at=from_micros("modified"))
+
+
+def list_files(spark: SparkSession, root: str) -> DataFrame:
+    """Every file below `root`, at any depth: `file_path` from there, `size_bytes`, `arrived_at`."""
+    files = list_objects(spark, root).where("NOT endswith(object_name, '/')")
+    return files.toDF("file_path", "size_bytes", "arrived_at")
 
 
 def with_text(files: DataFrame, root: str) -> DataFrame:
@@ -186,11 +194,6 @@ IMAGE_FILES = Layout(
 )
 
 
-def list_objects(spark: SparkSession, root: str) -> DataFrame:
-    """A bucket or folder tree as an object listing."""
-    return list_files(spark, root).toDF("object_name", "size_bytes", "updated_at")
-
-
 def read_bottle_sheets(spark: SparkSession, path: str) -> DataFrame:
     """Bottle samples from CSV files with a header. Cast times stay text until they are checked."""
     options = {"header": True, "enforceSchema": False, "multiLine": True, "escape": '"'}

@@ -14,14 +14,7 @@ from driftwing.operators.columns import derive, project, summarise
 from driftwing.operators.lookup import lookup_table
 from driftwing.sensors import SERIES_KEYS
 from driftwing.session import input_bytes, prepare, setting
-from driftwing.workspace import (
-    exists,
-    make_folder,
-    materialize,
-    rename,
-    scratch_path,
-    scratch_scope,
-)
+from driftwing.workspace import exists, materialize, no_rows, rename, scratch_path, scratch_scope
 
 DELIVERIES = 2
 
@@ -112,7 +105,9 @@ def replay(
         needed = math.ceil(2 * input_bytes(table) / setting(spark, "batchBytes"))
         cuts = arrival_cuts(table, max(deliveries, needed))
         derive(table, part=_stretch(cuts)).write.partitionBy("part").parquet(outgoing)
-        make_folder(spark, landing)
+        if not exists(spark, landing):
+            # Even without any rows there is then a first batch, which sets up the output.
+            no_rows(spark, table.schema).write.parquet(landing)
         for part in range(len(cuts) + 1):
             if exists(spark, f"{outgoing}/part={part}"):
                 rename(spark, f"{outgoing}/part={part}", f"{landing}/{name}-{part}")

@@ -61,10 +61,15 @@ def test_images_need_no_folder_of_that_name(spark, tmp_path):
 
 
 def test_a_folder_tree_serves_as_an_object_listing(spark, tmp_path):
-    write_files(tmp_path / "store_objects", {"dock/g/a.sbd": "abc"})
+    write_files(tmp_path / "store_objects", {"dock/g/a.sbd": "abc", "dock/g/.rc": ""})
+    (tmp_path / "store_objects/dock/h").mkdir()
     listing = read_input(spark, str(tmp_path), "store_objects")
     assert listing.dtypes == read_table(spark, data_dir("sf0.001"), "store_objects").dtypes
-    assert values(listing, "object_name", "size_bytes") == [("dock/g/a.sbd", 3)]
+    assert values(listing, "object_name", "size_bytes") == [
+        ("dock/g/.rc", 0),
+        ("dock/g/a.sbd", 3),
+        ("dock/h/", 0),
+    ]
 
 
 def test_shuffles_are_sized_by_the_input_unless_the_user_chose(spark):

@@ -108,6 +108,12 @@ def test_three_runs_on_growing_input_equal_one_run_on_all(spark, jumbled, tmp_pa
             assert_same_table(result, run_sql(getattr(sql, name.upper()), folders[-1]))
 
 
+def test_streams_over_empty_tables_give_no_rows(spark, tmp_path):
+    folder = write_tables(tmp_path, sensor_rows=[], segment_files=[], dba_files=[])
+    jobs = [partial(job, spark, folder) for name, job in JOBS.items() if name.startswith("stream_")]
+    assert all(result.isEmpty() for result in run_together(spark, *jobs))
+
+
 def test_a_waiting_file_finds_its_partner_in_the_next_run_and_is_emitted_once(spark, tmp_path):
     def states(**arrivals: int) -> list:
         raw = [sensor_file(name.replace("_", "."), "", hours) for name, hours in arrivals.items()]
