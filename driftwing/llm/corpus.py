@@ -40,6 +40,20 @@ def in_fold(fold: int, folds: int = 5) -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)
 
 
+def by_lot(lot: Column, n_rows: Column, count: int) -> Column:
+    """Holds for the rows with the least of a 64-bit hash: for about twice `count` of `n_rows`.
+
+    Without this filter, every task would send its own best `count` rows to one place.
+    """
+    return lot / 2.0**64 + 0.5 <= (2 * count + 64) / F.greatest(n_rows, F.lit(1))
+
+
+def draw(rows: DataFrame, count: int, *key: str) -> DataFrame:
+    """At most `count` rows, drawn by the hash of their `key`, and so the same in every run."""
+    lot = F.xxhash64(*key)
+    return rows.where(by_lot(lot, F.lit(rows.count()), count)).orderBy(lot, *rows.columns).limit(count)
+
+
 def annotate(docs: DataFrame, start: Callable[[], Annotator], columns: str) -> DataFrame:
     """Add `columns`, computed from each document's text, without a shuffle.
 

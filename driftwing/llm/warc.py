@@ -23,7 +23,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from driftwing.llm.arrays import offsets_of
-from driftwing.llm.corpus import MIB, spread, whole_text
+from driftwing.llm.corpus import MIB, draw, spread, whole_text
 from driftwing.llm.warc_records import (
     dictionary_frame,
     info_record,
@@ -70,7 +70,7 @@ def _with_originals(pages: DataFrame, min_payload_bytes: int) -> DataFrame:
 def _train_dictionary(pages: DataFrame, date: str, size: int, n_samples: int) -> bytes:
     """A dictionary from records drawn by hash; none if they are too few to learn from."""
     heads = pages.withColumn("payload", F.substring("payload", 1, _SAMPLE_BYTES))
-    drawn = heads.orderBy(F.xxhash64("page_id", "url"), "payload").limit(n_samples).collect()
+    drawn = draw(heads, n_samples, "page_id", "url").collect()
     records = [page_record(page.asDict(), date) for page in drawn]
     try:
         return zstandard.train_dictionary(size, records, k=1024, d=8).as_bytes()
