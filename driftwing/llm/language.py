@@ -14,7 +14,7 @@ import zstandard
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from driftwing.llm.corpus import Annotator, annotate, spread, whole_text
+from driftwing.llm.corpus import Annotator, annotate, by_lot, spread, whole_text
 from driftwing.operators.columns import summarise
 from driftwing.workspace import write_counted
 
@@ -54,17 +54,18 @@ def fit_dictionaries(
     `max_languages` languages are refused, which bounds what is collected and broadcast.
     """
     known = docs.select("lang", whole_text()).where(F.col("lang").isNotNull())
-    known = known.where(F.col("text").rlike(_LETTER)).withColumn("draw", F.xxhash64("text"))
-    turn = F.row_number().over(Window.partitionBy("lang").orderBy("draw"))
-    ranked = known.select("lang", "draw").distinct().withColumn("turn", turn)
-    drawn = write_counted(ranked.where(f"turn <= {texts_per_language}"), "turn = 1")
-    if drawn.n_flagged > max_languages:
-        raise ValueError(f"{drawn.n_flagged} languages are more than max_languages allows")
+    known = known.where(F.col("text").rlike(_LETTER)).withColumn("lot", F.xxhash64("text"))
+    sizes = write_counted(summarise(known, ["lang"], n="approx_count_distinct(lot)"))
+    if sizes.n_rows > max_languages:
+        raise ValueError(f"{sizes.n_rows} languages are more than max_languages allows")
 
     length = 4 * dictionary_bytes // texts_per_language
     middle = f"substring(text, greatest((length(text) - {length}) DIV 2, 1), {length})"
-    chosen = known.join(F.broadcast(drawn.rows), ["lang", "draw"])
-    excerpts = summarise(chosen, ["lang", "turn"], excerpt=f"min({middle})").toArrow()
+    sized = known.join(F.broadcast(sizes.rows), "lang")
+    shortlist = sized.where(by_lot(F.col("lot"), F.col("n"), texts_per_language))
+    turn = F.row_number().over(Window.partitionBy("lang").orderBy("lot"))
+    ranked = summarise(shortlist, ["lang", "lot"], excerpt=f"min({middle})").withColumn("turn", turn)
+    excerpts = ranked.where(f"turn <= {texts_per_language}").toArrow()
     excerpts = excerpts.sort_by([("lang", "ascending"), ("turn", "ascending")])
     by_language: dict[str, list[str]] = {}
     for lang, excerpt in zip(excerpts["lang"], _letters_only(excerpts["excerpt"])):
