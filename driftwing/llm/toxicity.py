@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from driftwing.llm.arrays import lengths_of, lists_of, offsets_of, plain_words
 from driftwing.llm.block_max import BlockMaxIndex, build_index, nearest
-from driftwing.llm.corpus import MIB, Annotator, annotate, spread, text_blocks, whole_text
+from driftwing.llm.corpus import MIB, Annotator, annotate, draw, spread, text_blocks, whole_text
 from driftwing.operators.columns import summarise
 from driftwing.workspace import Stored, materialize, scratch_scope, write_counted
 
@@ -86,7 +86,7 @@ def _draw_examples(docs: DataFrame, labels: DataFrame, count: int) -> Stored:
     """At most `count` distinct labelled texts, drawn by hash, with the toxic ones counted."""
     verdicts = labels.where("toxic IS NOT NULL").join(docs.select("doc_id"), "doc_id", "left_semi")
     verdicts = summarise(verdicts, ["doc_id"], toxic="bool_or(boolean(toxic))")
-    drawn = F.broadcast(verdicts.orderBy(F.xxhash64("doc_id")).limit(count))
+    drawn = F.broadcast(draw(materialize(verdicts), count, "doc_id"))
     texts = materialize(docs.select("doc_id", whole_text()).join(drawn, "doc_id"))
     distinct = summarise(texts, ["text"], doc_id="min(doc_id)", toxic="bool_or(toxic)")
     return write_counted(distinct, "toxic")
