@@ -15,7 +15,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from driftwing.llm.arrays import concat_lists, lengths_of, lists_of
+from driftwing.functions.text import identifier
+from driftwing.llm.arrays import concat_lists, lists_of
 from driftwing.llm.corpus import whole_text
 from driftwing.llm.pretokens import pretokens
 from driftwing.llm.word_blocks import BLOCK_BYTES, ask_once, cut_blocks, unpack
@@ -75,7 +76,7 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], block_bytes: int = BLOCK_BY
 
     def encode_words(words: pa.Array, _: pa.Array) -> pa.Array:
         known = shared.value
-        encoded = (np.array(encode_word(word, known), packed) for word in words.to_pylist())
+        encoded = (np.array(encode_word(word, known), packed) for word in np.asarray(words))
         return pa.array((ids.tobytes() for ids in encoded), pa.binary())
 
     def reassemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -95,20 +96,18 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], block_bytes: int = BLOCK_BY
 def decode(encoded: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     """Add `decoded`, the bytes that each row's `ids` stand for, replacing a column of that name.
 
-    The ids are joined to the broadcast token-byte table in the task that holds them, so their
-    order needs no shuffle. A null list, or one with a null or unknown id, gives null.
+    This is a map-side join: every task gets the token-byte table, indexed by id, so the ids keep
+    their order without a shuffle. A null list, or one with a null or unknown id, gives null.
     """
     _check(ranks)
     tokens = {rank: token for token, rank in ranks.items()}
-    table = pa.array(map(tokens.get, range(max(tokens) + 1)), pa.binary())
-    shared = encoded.sparkSession.sparkContext.broadcast(table)
-
-    @F.arrow_udf("BINARY")
-    def join_token_bytes(ids: pa.Array) -> pa.Array:
-        token_bytes, flat = shared.value, ids.flatten()
-        listed = pc.and_(pc.greater_equal(flat, 0), pc.less(flat, len(token_bytes)))
-        pieces = token_bytes.take(pc.if_else(listed, flat, None))
-        texts = pc.binary_join(lists_of(pieces, pc.list_value_length(ids).fill_null(0)), b"")
-        return pc.if_else(ids.is_valid(), texts, None)
-
-    return encoded.withColumn("decoded", join_token_bytes("ids"))
+    ids = range(max(tokens) + 1)
+    table = pa.table({"id": ids, "bytes": pa.array(map(tokens.get, ids), pa.binary())})
+    # Spark joins strings byte by byte, whether or not a piece is valid UTF-8 by itself.
+    by_id = "sort_array(collect_list(struct(id, string(bytes) AS piece))).piece"
+    token_bytes = encoded.sparkSession.createDataFrame(table).selectExpr(by_id).scalar()
+    rows = encoded.select(F.struct("*").alias("row"), token_bytes.alias("token_bytes"))
+    pieces = "transform(row.ids, id -> coalesce(get(token_bytes, id), '')) AS pieces"
+    decoded = "if(array_contains(pieces, ''), NULL, binary(array_join(pieces, ''))) AS decoded"
+    kept = (f"row.{identifier(name)}" for name in encoded.drop("decoded").columns)
+    return rows.selectExpr("row", pieces).selectExpr(*kept, decoded)
