@@ -81,7 +81,8 @@ def log_odds(counts: np.ndarray) -> np.ndarray:
     for bit in range(4):
         branches = np.log(slots.reshape(len(slots), 2 << bit, -1).sum(axis=2) + _PSEUDO_COUNT)
         taken = halves >> (3 - bit)
-        odds[:, :, bit] = np.rint((branches[:, taken] - branches[:, taken ^ 1]) / _UNIT).clip(-127, 127)
+        units = (branches[:, taken] - branches[:, taken ^ 1]) / _UNIT
+        odds[:, :, bit] = np.rint(units).clip(-127, 127)
     return odds.view(np.uint32).ravel()
 
 

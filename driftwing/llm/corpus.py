@@ -51,7 +51,8 @@ def by_lot(lot: Column, n_rows: Column, count: int) -> Column:
 def draw(rows: DataFrame, count: int, *key: str) -> DataFrame:
     """At most `count` rows, drawn by the hash of their `key`, and so the same in every run."""
     lot = F.xxhash64(*key)
-    return rows.where(by_lot(lot, F.lit(rows.count()), count)).orderBy(lot, *rows.columns).limit(count)
+    shortlist = rows.where(by_lot(lot, F.lit(rows.count()), count))
+    return shortlist.orderBy(lot, *rows.columns).limit(count)
 
 
 def annotate(docs: DataFrame, start: Callable[[], Annotator], columns: str) -> DataFrame:

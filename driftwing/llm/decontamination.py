@@ -120,6 +120,8 @@ def _overlaps(docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds) -> Data
     passes = F.expr(f"{_FILTER_ROW} = filter_row AND filter_bits & {_FILTER_BIT} != 0")
     likely = _seeds(texts, seeds).join(F.broadcast(bit_set), passes, "left_semi")
     hits = project(likely, "doc_id", "text_hash", "at", "seed", found=_surroundings(seeds))
+    # Dealing out the hits evens out a run of leaking texts, and keeps the long verification out
+    # of the generated loop over all words.
     verified = (
         hits.hint("rebalance")
         .join(for_join(passages), "seed")

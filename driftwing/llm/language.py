@@ -64,8 +64,8 @@ def fit_dictionaries(
     sized = known.join(F.broadcast(sizes.rows), "lang")
     shortlist = sized.where(by_lot(F.col("lot"), F.col("n"), texts_per_language))
     turn = F.row_number().over(Window.partitionBy("lang").orderBy("lot"))
-    ranked = summarise(shortlist, ["lang", "lot"], excerpt=f"min({middle})").withColumn("turn", turn)
-    excerpts = ranked.where(f"turn <= {texts_per_language}").toArrow()
+    distinct = summarise(shortlist, ["lang", "lot"], excerpt=f"min({middle})")
+    excerpts = distinct.withColumn("turn", turn).where(f"turn <= {texts_per_language}").toArrow()
     excerpts = excerpts.sort_by([("lang", "ascending"), ("turn", "ascending")])
     by_language: dict[str, list[str]] = {}
     for lang, excerpt in zip(excerpts["lang"], _letters_only(excerpts["excerpt"])):

@@ -48,7 +48,7 @@ def independent_chunks(texts: pa.Array) -> pa.ListArray:
     cuts[2:-1] |= visible[:-2] & newline[1:-1] & visible[2:]
 
     offsets = np.flatnonzero(cuts).astype(np.int32)
-    chunks = pa.Array.from_buffers(pa.string(), len(offsets) - 1, [None, pa.py_buffer(offsets), data])
+    chunks = pa.StringArray.from_buffers(len(offsets) - 1, pa.py_buffer(offsets), data)
     return lists_of(chunks, np.diff(np.searchsorted(offsets, bounds)))
 
 

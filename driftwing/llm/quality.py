@@ -162,7 +162,9 @@ def fit_references(
         rank = F.row_number().over(Window.partitionBy("lang", "kind").orderBy(F.desc("n"), "item"))
         of_class = F.col("kind").isin(*CLASSES)
         top = counts.where(~of_class).withColumn("rank", rank).where(f"rank <= {common_words}")
-        medians = summarise(counts.where(of_class), ["lang", "kind"], n="percentile(int(item), .5, n)")
+        medians = summarise(
+            counts.where(of_class), ["lang", "kind"], n="percentile(int(item), .5, n)"
+        )
         rows = top.drop("rank").union(medians.selectExpr("lang", "'class'", "kind", "n")).collect()
 
     found: dict[str, dict[str, dict[str, float]]] = {}

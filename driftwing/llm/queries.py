@@ -33,6 +33,18 @@ def with_language(docs: DataFrame) -> DataFrame:
     return identify_language(docs, fit_dictionaries(docs.where(~in_fold(CLASSIFIER_FOLD))))
 
 
+def with_tokens(docs: DataFrame) -> DataFrame:
+    """Each row's `doc_id` and `ids`, with digests of them and of the bytes that they decode to."""
+    ranks = bpe.read_ranks(tokenizer_file(BPE_RANKS))
+    return bpe.decode(bpe.encode(docs, ranks), ranks).selectExpr(
+        "doc_id",
+        "bigint(size(ids)) AS n_tokens",
+        "sha2(array_join(CAST(ids AS ARRAY<STRING>), ','), 256) AS ids_sha256",
+        "sha2(decoded, 256) AS decoded_sha256",
+        "ids",
+    )
+
+
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's fingerprint and near-duplicate group."""
     groups = near_duplicate_groups(read_corpus(spark, data_dir))
@@ -58,13 +70,7 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Digests of each document's token ids, and of the bytes that they decode to."""
-    ranks = bpe.read_ranks(tokenizer_file(BPE_RANKS))
-    return bpe.decode(bpe.encode(read_corpus(spark, data_dir), ranks), ranks).selectExpr(
-        "doc_id",
-        "bigint(size(ids)) AS n_tokens",
-        "sha2(array_join(CAST(ids AS ARRAY<STRING>), ','), 256) AS ids_sha256",
-        "sha2(decoded, 256) AS decoded_sha256",
-    )
+    return with_tokens(read_corpus(spark, data_dir)).drop("ids")
 
 
 def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:

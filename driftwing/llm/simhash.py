@@ -19,7 +19,7 @@ from xxhash import xxh64_intdigest
 
 from driftwing.llm.components import connected_components
 from driftwing.llm.corpus import annotate, spread
-from driftwing.operators.columns import summarise
+from driftwing.operators.columns import derive_once, summarise
 from driftwing.operators.ranking import keep_first
 from driftwing.workspace import materialize
 
@@ -68,11 +68,12 @@ def _walk(points: DataFrame, steps: int, segment_bits: int) -> DataFrame:
     moves = [(0, 0), *((at, by) for at in range(0, 64, segment_bits) for by in (-1, 1))]
     listed = ", ".join(f"struct({at} AS axis, {by} AS move)" for at, by in moves)
     count = f"(shiftrightunsigned(cell, axis) & {2**segment_bits - 1})"
+    moved = f"cell ^ shiftleft({count} ^ ({count} + move), axis)"
     for step in range(steps):
         points = (
             points.selectExpr("*", f"inline(array({listed}))")
             .where(f"{count} + move BETWEEN 0 AND {segment_bits}")
-            .selectExpr("fingerprint", f"cell ^ shiftleft({count} ^ ({count} + move), axis) AS cell")
+            .selectExpr("fingerprint", f"{moved} AS cell")
         )
         points = points.distinct() if step else points
     return points
@@ -89,8 +90,7 @@ def close_pairs(
     """
     if segment_bits not in (1, 2, 4, 8, 16, 32) or max_distance < 0:
         raise ValueError("segment_bits must divide 32, and max_distance must not be negative")
-    # The generator keeps the long formula from being copied into the filter of every step.
-    points = fingerprints.selectExpr("fingerprint", f"explode(array({_cell(segment_bits)})) AS cell")
+    points = derive_once(fingerprints.select("fingerprint"), cell=_cell(segment_bits))
     left = _walk(points, max_distance // 2, segment_bits).withColumnRenamed("fingerprint", "a")
     right = _walk(points, -(-max_distance // 2), segment_bits).withColumnRenamed("fingerprint", "b")
     met = left.join(right.hint("merge"), "cell")
@@ -119,8 +119,10 @@ def near_duplicate_groups(
     bits. Null and blank texts have fingerprint zero and link like any other. Repeated rows each
     get a row and each count. A null doc_id never names a group. Other columns are ignored.
     """
-    marked = materialize(add_fingerprints(docs.select("doc_id", "text"), shingle_words).drop("text"))
-    return marked.join(_groups(marked, max_distance, segment_bits), "fingerprint", "left").selectExpr(
+    rows = docs.select("doc_id", "text")
+    marked = materialize(add_fingerprints(rows, shingle_words).drop("text"))
+    grouped = marked.join(_groups(marked, max_distance, segment_bits), "fingerprint", "left")
+    return grouped.selectExpr(
         "doc_id",
         "fingerprint",
         "coalesce(component_id, doc_id) AS component_id",

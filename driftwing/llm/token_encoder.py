@@ -32,13 +32,13 @@ def splits_by_pattern(definition: str) -> bool:
 
 
 def _spelled_by_byte(chunks: pa.Array) -> list[str]:
-    data = np.frombuffer(b"".join(chunks.cast(pa.binary()).to_numpy(zero_copy_only=False)), np.uint8)
+    data = np.frombuffer(b"".join(np.asarray(chunks.cast(pa.binary()))), np.uint8)
     ends = offsets_of(pc.binary_length(chunks).to_numpy())[1:]
     return np.insert(_SPELLING[data], ends, 0).tobytes().decode("utf-16-le").split("\0")[:-1]
 
 
 class TokenEncoder:
-    """A tokenizer that, if it `splits_by_pattern`, encodes each chunk once while it remembers it."""
+    """A tokenizer that, if it `splits_by_pattern`, remembers the ids of recent chunks."""
 
     def __init__(self, definition: str, in_chunks: bool) -> None:
         self.tokenizer, self.in_chunks = Tokenizer.from_str(definition), in_chunks

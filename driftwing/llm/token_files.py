@@ -110,7 +110,8 @@ def write_token_files(
             entry = dict(file=name, task=task, number=number, n_tokens=len(ids), n_docs=len(block))
             yield pa.RecordBatch.from_pylist([entry])
 
-    texts = docs.select(F.col("doc_id").cast("bigint"), whole_text(), F.xxhash64("text").alias("tie"))
+    texts = docs.select(F.col("doc_id").cast("bigint"), whole_text())
+    texts = texts.withColumn("tie", F.xxhash64("text"))
     ordered = texts.repartitionByRange(task_count(texts), "doc_id", "tie")
     written = ordered.sortWithinPartitions("doc_id", "tie").mapInArrow(
         write, "file STRING, task BIGINT, number BIGINT, n_tokens BIGINT, n_docs BIGINT"
@@ -135,10 +136,8 @@ def _from_shards(
             shard = _open_shard(f"{folder}/shards/{entry['file']}", entry["start"])
             yield pa.record_batch(read(shard))
 
-    # Each row stands for a whole shard, so the rows are dealt out by number and not by size.
-    n_shards = manifest.count()
-    tasks = max(min(task_count(manifest), n_shards), n_shards // 4, 1)
-    return manifest.repartition(tasks).mapInArrow(read_all, schema)
+    [n_bytes] = project(manifest, "coalesce(2 * sum(n_tokens), 0)").first()
+    return manifest.repartition(task_count(manifest, n_bytes)).mapInArrow(read_all, schema)
 
 
 def read_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -7,6 +7,7 @@ likelihood-ratio test. A term is a word or the stem of a longer one, which cover
 The examples are indexed once (`block_max`) and broadcast; documents are scored where they lie.
 """
 
+import sys
 from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -28,7 +29,7 @@ STEM_LENGTHS = range(3, 10)
 _SOFTENING = 0.1
 # Each side starts with this much weight, so that a few faint votes decide nothing.
 _PRIOR_WEIGHT = 0.5
-# Log-odds per log weight of clean and of toxic votes, and with no votes, before any labels are seen.
+# Log-odds per log weight of clean and of toxic votes, and a constant, before any label is seen.
 _UNCALIBRATED = (-1.0, 1.0, -1.0)
 
 
@@ -64,7 +65,7 @@ def _term_counts(texts: pa.Array, known: pa.Array | None = None) -> Iterator[tup
     for length in (None, *STEM_LENGTHS):
         spelled = words.vocabulary
         if length:
-            stems = pc.binary_join_element_wise(pc.utf8_slice_codeunits(spelled, 0, length), "-", "")
+            stems = pc.utf8_replace_slice(spelled, length, sys.maxsize, "-")
             spelled = pc.if_else(pc.greater(letters, length), stems, None)
         terms = pc.unique(spelled).drop_null() if known is None else known
         used = pc.index_in(spelled, terms).fill_null(-1).to_numpy()[words.slot]
@@ -215,9 +216,9 @@ def fit_toxicity(
         terms, idf = _telling_terms(examples, settings)
         vectors = _vectors(examples.rows, terms, idf)
         table = _within_bounds(vectors, settings)
-        used, weights = table["terms"].combine_chunks(), table["weights"].combine_chunks()
-        rows = np.repeat(np.arange(len(table)), lengths_of(used))
-        index = build_index(rows, used.flatten().to_numpy(), weights.flatten().to_numpy(), len(terms))
+        used, weights = (pc.list_flatten(table[name]).to_numpy() for name in ("terms", "weights"))
+        rows = np.repeat(np.arange(len(table)), lengths_of(table["terms"]))
+        index = build_index(rows, used, weights, len(terms))
         doc_ids, toxic = table["doc_id"].to_numpy(), table["toxic"].to_numpy().astype(np.int8)
         model = ToxicityModel(terms, idf, tuple(index), doc_ids, toxic, settings.neighbours)
         return _calibrated(model, vectors, table["draw"].combine_chunks())

@@ -34,6 +34,7 @@ from driftwing.llm.warc_records import (
 )
 from driftwing.operators.columns import summarise
 from driftwing.operators.lookup import lookup_table
+from driftwing.session import task_count
 from driftwing.sinks.stores import open_file, open_store, publish
 from driftwing.workspace import materialize, qualified
 
@@ -115,7 +116,7 @@ def write_archives(
             for batch in batches
             for page in batch.to_pylist()
         )
-        for number, held in enumerate(_up_to(records, lambda record: len(record[2]), archive_bytes)):
+        for number, held in enumerate(_up_to(records, lambda entry: len(entry[2]), archive_bytes)):
             page_ids, urls, frames = zip(*held)
             # A repeated attempt replaces a file only with the very same bytes.
             content = hashlib.sha1(b"".join(frames)).hexdigest()[:16]
@@ -124,7 +125,9 @@ def write_archives(
             publish(store, f"{root}/archives/{name}", [head, *frames])
             lengths = list(map(len, frames))
             offsets = len(head) + offsets_of(lengths)[:-1]
-            yield pa.record_batch([page_ids, urls, [name] * len(held), offsets, lengths], index_schema)
+            yield pa.record_batch(
+                [page_ids, urls, [name] * len(held), offsets, lengths], index_schema
+            )
 
     records = spread(_with_originals(pages, min_payload_bytes))
     records.mapInArrow(write, _INDEX).write.parquet(f"{folder}/index")
@@ -153,9 +156,10 @@ def read_records(spark: SparkSession, folder: str) -> DataFrame:
             if expected:
                 raise ValueError(f"{name} does not hold as many records as the index lists")
 
-    files = read_index(spark, folder).groupBy("file").count()
-    # Each row stands for a whole archive, so the rows are dealt out by number and not by size.
-    return files.repartition(max(files.count(), 1)).mapInArrow(read, _RECORDS)
+    index = read_index(spark, folder)
+    [n_bytes] = index.selectExpr("coalesce(sum(length), 0)").first()
+    files = index.groupBy("file").count().repartition(task_count(index, n_bytes))
+    return files.mapInArrow(read, _RECORDS)
 
 
 def fetch_record(spark: SparkSession, folder: str, file: str, offset: int, length: int) -> dict:

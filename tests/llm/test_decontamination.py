@@ -41,7 +41,9 @@ def test_overlaps_equal_those_of_all_windows(request, session):
 
 def test_planted_passages_are_found_without_python(spark):
     with recorded_plans() as plans:
-        found = queries.benchmark_overlaps(spark, data_dir("sf0.01")).where("contaminated").collect()
+        found = queries.benchmark_overlaps(
+            spark, data_dir("sf0.01")
+        ).where("contaminated").collect()
     items = shared_table("benchmark")["text"].to_pylist()
     texts = {row["doc_id"]: row["text"] for row in shared_table("documents").to_pylist()}
     planted = {doc for doc, text in texts.items() if any(item in text for item in items)}

@@ -59,7 +59,9 @@ def test_unseen_prose_costs_little_more_than_its_entropy(table):
 
 @pytest.mark.parametrize("rate", ["_MIXER_RATE", "_MAP_RATE"])
 def test_mixer_and_map_each_learn_to_distrust_wrong_predictors(table, monkeypatch, rate):
-    garbled, own = [bytes(random.Random(1).choices(prose(1, 99).encode(), k=6400))], vars(model)[rate]
+    garbled, own = [
+        bytes(random.Random(1).choices(prose(1, 99).encode(), k=6400))
+    ], vars(model)[rate]
     monkeypatch.setattr(model, "_MIXER_RATE", 0)
     monkeypatch.setattr(model, "_MAP_RATE", 0)
     frozen = model.code_lengths(garbled, table, BITS)
@@ -82,7 +84,9 @@ def test_scores_equal_those_of_one_machine_scoring_each_text_alone(strained):
     found = scored.withColumn("bits", F.col("score") / -np.log10(2))
     found = rows_of(found, "doc_id", "n_tokens", "bits")
     assert [row[:2] for row in found] == [row[:2] for row in expected]
-    assert sorted(row[2] for row in found) == pytest.approx(sorted(row[2] for row in expected), 1e-5)
+    assert sorted(row[2] for row in found) == pytest.approx(
+        sorted(row[2] for row in expected), 1e-5
+    )
 
 
 def test_without_training_every_byte_costs_eight_bits(spark):

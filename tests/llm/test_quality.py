@@ -17,7 +17,9 @@ def test_counts_equal_their_statement(spark, corpus):
 
 def test_known_distances():
     counts = np.array([[7, 0], [0, 3], [5, 5], [0, 0]])
-    assert jensen_shannon(counts, np.array([1.0, 0])) == pytest.approx([0, 1, 0.557923, 0], abs=1e-6)
+    assert jensen_shannon(counts, np.array([1.0, 0])) == pytest.approx(
+        [0, 1, 0.557923, 0], abs=1e-6
+    )
 
 
 def test_verdicts_agree_with_the_labels(spark):

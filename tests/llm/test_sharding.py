@@ -30,7 +30,9 @@ def test_impossible_tables_are_refused(shards, size):
 
 
 def test_odd_rows_are_placed_by_their_key_without_a_shuffle(strained):
-    placed = assign_shards(documents(strained, odd_rows(), "slot", "shard"), range(5), table_size=101)
+    placed = assign_shards(
+        documents(strained, odd_rows(), "slot", "shard"), range(5), table_size=101
+    )
     rows, owners = placed.collect(), fill_table(range(5), 101)
     assert len(rows) == len(odd_rows()) and all(row.shard == owners[row.slot] for row in rows)
     assert len({(row.doc_id, row.shard) for row in rows}) == len({row.doc_id for row in rows})

@@ -40,12 +40,16 @@ def test_fingerprints_follow_their_definition(spark):
     assert len(found) == len(odd_rows()) and all(got == expected for got, expected in found)
 
 
-@pytest.mark.parametrize(("max_distance", "segment_bits"), [(0, 2), (1, 1), (2, 2), (2, 32), (3, 8)])
+@pytest.mark.parametrize(
+    ("max_distance", "segment_bits"), [(0, 2), (1, 1), (2, 2), (2, 32), (3, 8)]
+)
 def test_the_grid_join_finds_exactly_the_close_pairs(spark, max_distance, segment_bits):
     draw, prints = random.Random(1), set()
     for centre in (0, 2**64 - 1, 2**63, *(draw.getrandbits(64) for _ in range(5))):
         unstable = [0, 1, 62, 63, *draw.sample(range(2, 62), 4)]
-        prints |= {centre ^ sum(1 << bit for bit in draw.sample(unstable, n % 5)) for n in range(25)}
+        prints |= {
+            centre ^ sum(1 << bit for bit in draw.sample(unstable, n % 5)) for n in range(25)
+        }
     signed = sorted(value - (value >> 63 << 64) for value in prints)
     table = spark.createDataFrame([(value,) for value in signed], "fingerprint BIGINT")
     found = simhash.close_pairs(table, max_distance, segment_bits).distinct()
@@ -66,7 +70,9 @@ def test_groups_equal_those_of_all_pairs(spark, corpus):
     prints = {row["doc_id"]: simhash.fingerprint((row["text"] or "").encode(), 3) for row in texts}
     links = [(a, b) for a, b in combinations(prints, 2) if distance(prints[a], prints[b]) <= 2]
     least = least_reachable(prints, links)
-    assert rows_of(queries.simhash_groups(spark, corpus), "doc_id", "fingerprint", "component_id") == (
+    assert rows_of(
+        queries.simhash_groups(spark, corpus), "doc_id", "fingerprint", "component_id"
+    ) == (
         in_order((doc, f"{prints[doc] % 2**64:016x}", least[doc]) for doc in prints)
     )
 

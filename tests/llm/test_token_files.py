@@ -45,7 +45,9 @@ def test_places_and_checksums_equal_those_of_the_library(spark, corpus):
 def test_odd_rows_in_tiny_shards_can_be_read_counted_and_searched(strained, tmp_path, name):
     folder, encode = str(tmp_path), library(name)
     docs = documents(strained, odd_rows(), "tie", "start")
-    assert token_files.write_token_files(docs, folder, tokenizer_file(name), shard_bytes=80).count() > 5
+    assert token_files.write_token_files(
+        docs, folder, tokenizer_file(name), shard_bytes=80
+    ).count() > 5
     stored = token_files.read_documents(strained, folder).orderBy("start").collect()
     ids = [np.frombuffer(row.ids, "<u4").tolist() for row in stored]
     doc_ids, whole = [row.doc_id for row in stored], np.concatenate(ids)

@@ -30,7 +30,9 @@ def payloads(corpus: str) -> dict[int, bytes]:
 def test_records_equal_their_statement(archived, corpus):
     records, _ = archived
     assert_same_table(records.drop_columns("payload_digest"), run_sql(sql.ARCHIVED_RECORDS, corpus))
-    assert {row["page_id"]: base64.b32decode(row["payload_digest"]) for row in records.to_pylist()} == {
+    assert {
+        row["page_id"]: base64.b32decode(row["payload_digest"]) for row in records.to_pylist()
+    } == {
         page: hashlib.sha1(payload).digest() for page, payload in payloads(corpus).items()
     }
 
@@ -47,7 +49,9 @@ def test_each_record_is_one_frame_that_the_leading_dictionary_shrinks(archived,
         record = zstandard.ZstdDecompressor(dictionary).decompress(frame, allow_extra_data=False)
         head, _, body = record.split(b"\r\n\r\n", 2)
         assert head.startswith(b"WARC/1.1\r\n")
-        assert body == (b"" if b"Type: revisit" in head else expected[entry["page_id"]]) + b"\r\n" * 2
+        assert body == (
+            b"" if b"Type: revisit" in head else expected[entry["page_id"]]
+        ) + b"\r\n" * 2
         stored, plain = stored + len(frame), plain + len(zstandard.compress(record))
     assert stored < 0.8 * plain
 
@@ -63,7 +67,9 @@ def test_odd_pages_come_back_and_small_ones_are_never_revisits(strained, tmp_pat
         (page, (html or "").encode()) for page, _, html in rows[:-4] + rows[-2:]
     )
     revisits = warc.resolve_revisits(records).where("record_type = 'revisit'")
-    assert rows_of(revisits, "page_id", "payload_bytes", "refers_to") == [(40, 15, 41), (None, 15, 41)]
+    assert rows_of(
+        revisits, "page_id", "payload_bytes", "refers_to"
+    ) == [(40, 15, 41), (None, 15, 41)]
     entry = index.where("page_id = -9").select("file", "offset", "length").first()
     assert warc.fetch_record(strained, str(tmp_path), *entry)["payload"] == b"below"
 
