@@ -7,11 +7,9 @@ Each stage takes `(spark, docs, sf_dir)`, where `sf_dir` is the data folder that
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from driftwing.llm import bpe
 from driftwing.llm.corpus import read_corpus
 from driftwing.llm.decontamination import drop_contaminated
-from driftwing.llm.pretokens import tokenizer_file
-from driftwing.llm.queries import BPE_RANKS, TOXIC_FROM, with_language, with_toxicity
+from driftwing.llm.queries import TOXIC_FROM, with_language, with_tokens, with_toxicity
 from driftwing.llm.simhash import drop_near_duplicates
 from driftwing.workspace import materialize
 
@@ -43,11 +41,8 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """`doc_id`, `n_tokens` and `ids` of every row, and a digest of what the ids decode to."""
-    ranks = bpe.read_ranks(tokenizer_file(BPE_RANKS))
-    return bpe.decode(bpe.encode(docs, ranks), ranks).selectExpr(
-        "doc_id", "bigint(size(ids)) AS n_tokens", "ids", "sha2(decoded, 256) AS decoded_sha256"
-    )
+    """`doc_id`, `n_tokens` and `ids` of every row, with digests by which to verify them."""
+    return with_tokens(docs)
 
 
 STAGES = [
