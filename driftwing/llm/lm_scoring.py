@@ -60,7 +60,7 @@ def fit_predictors(texts: DataFrame, slot_bits: int) -> np.ndarray:
         for batch in batches:
             for cells in batch["cells"]:
                 totals += np.frombuffer(zstandard.decompress(cells.as_py()), np.uint32)
-        yield pa.record_batch({"stripe": batch["stripe"][:1], "cells": [log_odds(totals).tobytes()]})
+        yield batch.select(["stripe"])[:1].append_column("cells", [log_odds(totals).tobytes()])
 
     schema = "stripe BIGINT, cells BINARY"
     partial = spread(texts.select("text")).mapInArrow(count, schema)
@@ -118,8 +118,8 @@ def score_texts(
 
     schema = """doc_id BIGINT, n_words BIGINT, known_words BIGINT, word_score DOUBLE, n_bytes INT,
         bits DOUBLE"""
-    scored = ask_once(blocks, lambda _, counts: counts, "BIGINT").mapInArrow(score, schema)
-    return scored.select(
+    counted = ask_once(blocks, lambda _, counts: counts, "BIGINT", with_words=True)
+    return counted.mapInArrow(score, schema).select(
         "doc_id",
         (F.col("n_words") + 1).alias("n_tokens"),
         (F.col("known_words") + int(n_ends > 0)).alias("n_known"),

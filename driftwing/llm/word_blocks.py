@@ -27,11 +27,12 @@ from pyspark.sql import functions as F
 
 from driftwing.llm.arrays import lengths_of, lists_of
 from driftwing.llm.corpus import MIB, spread, text_blocks
-from driftwing.session import task_count
+from driftwing.session import input_bytes, task_count
 from driftwing.workspace import materialize_bucketed
 
 BLOCK_BYTES = 32 * MIB
 _SPLIT_BYTES = 2 * MIB
+_INPUT_PER_WORD_BUCKET = 8 * MIB
 _PARCEL = "STRUCT<bucket: BIGINT, words: ARRAY<BINARY>, counts: ARRAY<INT>>"
 _BLOCK = f"""block BIGINT, doc_ids ARRAY<BIGINT>, lengths ARRAY<INT>, slots ARRAY<BINARY>,
     parcels ARRAY<{_PARCEL}>"""
@@ -41,10 +42,11 @@ Splitter = Callable[[pa.Array], pa.ListArray]
 
 
 class WordBlocks(NamedTuple):
-    """The stored blocks, and the number of buckets that their table has."""
+    """The stored blocks, the buckets of their table, and the tasks that their words need."""
 
     rows: DataFrame
     n_buckets: int
+    n_tasks: int
 
 
 class Block(NamedTuple):
@@ -53,7 +55,7 @@ class Block(NamedTuple):
     doc_ids: pa.Array
     lengths: np.ndarray
     slots: np.ndarray
-    words: pa.Array
+    words: pa.Array | None
     answers: pa.Array
 
     def stretches(self, n_words: int) -> Iterator["Block"]:
@@ -98,7 +100,9 @@ def _block_columns(pieces: Iterator[tuple], n_buckets: int) -> dict[str, pa.Arra
     counts = sum(np.bincount(x[wanted], minlength=len(words)) for x, wanted in zip(slots, counted))
 
     buckets = np.fromiter(map(zlib.crc32, np.asarray(words)), np.int64) % n_buckets
-    by_bucket = np.argsort(buckets, kind="stable")
+    # Words in alphabetical order compress better, and so do their answers.
+    alphabetical = pc.sort_indices(words).to_numpy()
+    by_bucket = alphabetical[np.argsort(buckets[alphabetical], kind="stable")]
     used, sizes = np.unique(buckets, return_counts=True)
     parcels = (words.take(by_bucket), pa.array(counts[by_bucket], pa.int32()))
     # Positions hold a word's rank by frequency, which compresses well; a table leads to its slot.
@@ -114,30 +118,37 @@ def _block_columns(pieces: Iterator[tuple], n_buckets: int) -> dict[str, pa.Arra
     }
 
 
+def _as_row(number: int, columns: dict[str, pa.Array]) -> pa.RecordBatch:
+    lists = {name: lists_of(values, [len(values)]) for name, values in columns.items()}
+    return pa.record_batch({"block": [number], **lists})
+
+
 def cut_blocks(docs: DataFrame, split: Splitter, block_bytes: int = BLOCK_BYTES) -> WordBlocks:
     """Explode `doc_id` and non-null `text` into the words that `split` finds, and store them.
 
     Only the rows for which the column `counted` holds add to the words' counts.
     """
     tasks, piece_bytes = task_count(docs), min(block_bytes, _SPLIT_BYTES)
+    word_buckets = max(8 * tasks, input_bytes(docs) // _INPUT_PER_WORD_BUCKET)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = (_explode(rows, split) for rows in text_blocks(batches, piece_bytes))
         for number, first in enumerate(pieces, TaskContext.get().partitionId() << 32):
             own = chain([first], islice(pieces, block_bytes // piece_bytes - 1))
-            columns = {k: lists_of(v, [len(v)]) for k, v in _block_columns(own, 2 * tasks).items()}
-            yield pa.record_batch({"block": [number], **columns})
+            yield _as_row(number, _block_columns(own, word_buckets))
         pa.default_memory_pool().release_unused()
 
     rows = spread(docs.select(F.col("doc_id").cast("bigint"), "text", "counted"))
     most = int(docs.sparkSession.conf.get("spark.sql.sources.bucketing.maxBuckets"))
-    n_buckets = min(4 * tasks, most)
-    return WordBlocks(materialize_bucketed(rows.mapInArrow(cut, _BLOCK), "block", n_buckets), n_buckets)
+    # A bucket is one task. With many more buckets than blocks, few get more than one.
+    n_buckets = min(max(4 * tasks, 16 * input_bytes(docs) // BLOCK_BYTES), most)
+    stored = materialize_bucketed(rows.mapInArrow(cut, _BLOCK), "block", n_buckets)
+    return WordBlocks(stored, n_buckets, 2 * tasks)
 
 
 def _by_bucket(blocks: WordBlocks):
     parcels = blocks.rows.selectExpr("block", "inline(parcels)")
-    return parcels.repartition(task_count(parcels), "bucket").groupBy("bucket")
+    return parcels.repartition(blocks.n_tasks, "bucket").groupBy("bucket")
 
 
 def _merge(parcels: pa.Table) -> tuple[pa.DictionaryArray, pa.Array]:
@@ -158,7 +169,10 @@ def word_counts(blocks: WordBlocks) -> DataFrame:
 
 
 def ask_once(
-    blocks: WordBlocks, answer: Callable[[pa.Array, pa.Array], pa.Array], answer_type: str
+    blocks: WordBlocks,
+    answer: Callable[[pa.Array, pa.Array], pa.Array],
+    answer_type: str,
+    with_words: bool = False,
 ) -> DataFrame:
     """The blocks, for `unpack`, with `answer(words, counts)` computed once per distinct word."""
 
@@ -171,7 +185,8 @@ def ask_once(
     schema = f"block BIGINT, bucket BIGINT, answers ARRAY<{answer_type}>"
     replies = _by_bucket(blocks).applyInArrow(reply, schema).repartition(blocks.n_buckets, "block")
     gathered = replies.groupBy("block").agg(F.expr("collect_list(struct(bucket, answers)) replies"))
-    stored = blocks.rows.selectExpr("block", "doc_ids", "lengths", "slots", "parcels.words")
+    words = ["parcels.words"] if with_words else []
+    stored = blocks.rows.select("block", "doc_ids", "lengths", "slots", *words)
     return stored.join(gathered.hint("merge"), "block", "left")
 
 
@@ -187,7 +202,7 @@ def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[Block]:
                 doc_ids=row["doc_ids"],
                 lengths=row["lengths"].to_numpy(),
                 slots=_unpack(planes[:4]),
-                words=row["words"].flatten().take(by_rank),
+                words=row["words"].flatten().take(by_rank) if "words" in row else None,
                 answers=answers.take(by_rank),
             )
             pa.default_memory_pool().release_unused()
