@@ -23,8 +23,10 @@ END = b"\n"
 STEP_BYTES = 64
 _MIXER_RATE, _MAP_RATE = 0.003, 0.002
 _MAP_BINS = 8
-_TEXTS_AT_ONCE = 128
-_COUNT_BYTES = 2**16
+# Final log-odds are held within this, so that the odds of four bits can be multiplied as floats.
+_SUREST = 20
+_TEXTS_AT_ONCE = 64
+_COUNT_BYTES = 2**14
 # Log-odds are stored as whole numbers of this unit, from counts that start at the pseudo-count.
 _UNIT, _PSEUDO_COUNT = 1 / 12, 0.3
 _LEAD_IN = END * 8
@@ -45,15 +47,18 @@ def _cells(values: np.ndarray, history: np.ndarray, slot_bits: int) -> np.ndarra
     """Where each predictor counts the high and the low half of these bytes."""
     blanks = (history - _EACH_BYTE * np.uint64(0x21)) & ~history & _EACH_BYTE * np.uint64(0x80)
     masks = [*(np.uint64(256**order - 1) for order in ORDERS), blanks ^ (blanks - np.uint64(1))]
-    high, low = (values >> 4).astype(np.int32), (values & 15).astype(np.int32)
-    after_high = (high + 1) << 4 | low
-    cells = np.empty((PREDICTORS, 2, *values.shape), np.int32)
+    values = values.astype(np.uint64)
+    high, after_high = values >> np.uint64(4), values + np.uint64(16)
+    cells = np.empty((PREDICTORS, 2, *values.shape), np.uint64)
     for number, mask in enumerate(masks):
-        slots = ((history & mask) * _GOLDEN >> np.uint64(64 - slot_bits)).astype(np.int32)
-        first = (slots | number << slot_bits) << 4
+        first = history & mask
+        first *= _GOLDEN
+        first >>= np.uint64(64 - slot_bits)
+        first |= np.uint64(number << slot_bits)
+        first <<= np.uint64(4)
         np.bitwise_or(first, high, out=cells[number, 0])
         np.bitwise_xor(first, after_high, out=cells[number, 1])
-    return cells
+    return cells.view(np.int64)
 
 
 def table_cells(slot_bits: int) -> int:
@@ -91,22 +96,36 @@ def _mix(
 ) -> np.ndarray:
     """The cost in nats of each byte of one step, after which `weights` and `gains` have learned.
 
-    Axes: p predictor, b bit, t text, s byte of the step. The second set of weights is added to
-    the first where `gate` is 1.
+    `inputs` are by predictor, bit, text and byte of the step; `weights` by bit, text, set and
+    predictor. The second set is added to the first where `gate` is 1.
     """
-    mixed = np.einsum("pbts,pbt->bts", inputs, weights[0])
-    mixed += gate * np.einsum("pbts,pbt->bts", inputs, weights[1])
-    bins = np.minimum(np.abs(mixed), _MAP_BINS - 1).astype(np.intp)
-    bins += np.arange(0, gains.size, _MAP_BINS)[:, None]
-    against = np.exp(np.minimum(-mixed * gains.take(bins), 60))
-    inverse = 1 + against
-    error = against / inverse
-
-    weights[0] += _MIXER_RATE * _UNIT**2 * np.einsum("pbts,bts->pbt", inputs, error)
-    weights[1] += _MIXER_RATE * _UNIT**2 * np.einsum("pbts,bts->pbt", inputs, error * gate)
-    slopes = np.bincount(bins.ravel(), (error * mixed).ravel(), gains.size).reshape(gains.shape)
+    by_set = weights @ inputs.transpose(1, 2, 0, 3)
+    mixed = by_set[:, :, 1] * gate
+    mixed += by_set[:, :, 0]
+    bins = np.abs(mixed).clip(0, _MAP_BINS - 1).astype(np.int32)
+    bins += np.arange(0, gains.size, _MAP_BINS, dtype=np.int32)[:, None]
+    bins = bins.astype(np.intp)
+    error = (-gains).take(bins, mode="wrap")
+    error *= mixed
+    np.exp(error.clip(-_SUREST, _SUREST, out=error), out=error)
+    inverse = 1 + error
+    error /= inverse
+
+    mixed *= error
+    slopes = np.bincount(bins.ravel(), mixed.ravel(), gains.size).reshape(gains.shape)
     np.clip(gains + _MAP_RATE * slopes, 0.25, 2, out=gains, casting="same_kind")
-    return np.log(inverse).sum(axis=0)
+    errors = np.stack([error, error * gate]).transpose(1, 2, 0, 3)
+    weights += _MIXER_RATE * _UNIT**2 * (errors @ inputs.transpose(1, 2, 3, 0))
+    return np.log(inverse.reshape(4, 2, *gate.shape).prod(axis=0)).sum(axis=0)
+
+
+def _by_bit(packed: np.ndarray) -> np.ndarray:
+    """The four signed bytes of each number, along the axis of the half-bytes."""
+    packed = packed.view(np.int32)
+    inputs = np.empty((PREDICTORS, 2, 4, *packed.shape[2:]), np.float32)
+    for bit in range(4):
+        inputs[:, :, bit] = packed << 8 * (3 - bit) >> 24
+    return inputs.reshape(PREDICTORS, 8, *packed.shape[2:])
 
 
 def code_lengths(texts: list[bytes], table: np.ndarray, slot_bits: int) -> np.ndarray:
@@ -116,17 +135,15 @@ def code_lengths(texts: list[bytes], table: np.ndarray, slot_bits: int) -> np.nd
     longest_first = np.argsort(-lengths, kind="stable")
     for first in range(0, len(texts), _TEXTS_AT_ONCE):
         group = longest_first[first : first + _TEXTS_AT_ONCE]
-        weights = np.zeros((2, PREDICTORS, 8, len(group)), np.float32)
-        weights[0] = np.multiply(START_WEIGHTS, _UNIT)[:, None, None]
+        weights = np.zeros((8, len(group), 2, PREDICTORS), np.float32)
+        weights[:, :, 0] = np.multiply(START_WEIGHTS, _UNIT)
         gains = np.ones((len(group), _MAP_BINS), np.float32)
         for done in range(0, lengths[group[0]], STEP_BYTES):
             group = group[lengths[group] > done]
             at, n = starts[group, None] + done + places, len(group)
             seen = history[at].astype(np.uint64)
-            packed = table.take(_cells(values[at], seen, slot_bits))
-            by_bit = packed.view(np.int8).reshape(PREDICTORS, 2, -1, 4).swapaxes(2, 3)
-            inputs = by_bit.astype(np.float32, order="C").reshape(PREDICTORS, 8, n, STEP_BYTES)
+            inputs = _by_bit(table.take(_cells(values[at], seen, slot_bits), mode="wrap"))
             word_begins = (seen.astype(np.uint8) <= ord(" ")).astype(np.float32)
-            costs = _mix(inputs, word_begins, weights[..., :n], gains[:n])
+            costs = _mix(inputs, word_begins, weights[:, :n], gains[:n])
             nats[group] += costs.sum(axis=1, where=done + places < lengths[group, None])
     return nats / np.log(2)
