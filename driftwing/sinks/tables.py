@@ -44,8 +44,11 @@ def write_report(
         count = write_counted(rows, path=path).n_rows
     else:
         found = write_counted(rows.hint("rebalance", *covered.columns))
-        write_partitions(found.rows, path, covered.columns, covered=covered)
         count = found.n_rows
+        if count or exists(rows.sparkSession, path):
+            write_partitions(found.rows, path, covered.columns, covered=covered)
+        else:
+            note_schema(rows, path, covered.columns)
     level = logging.WARNING if warn and count else logging.INFO
     log.log(level, "%s: %d, listed in %s", name.replace("_", " ").capitalize(), count, path)
     return count

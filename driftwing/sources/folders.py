@@ -88,8 +88,11 @@ def list_files(spark: SparkSession, root: str) -> DataFrame:
     return files.toDF("file_path", "size_bytes", "arrived_at")
 
 
-def with_text(files: DataFrame, root: str) -> DataFrame:
-    """Add `file_text` to rows of `list_files`. Only the files whose text is used are opened."""
+def with_text(files: DataFrame, root: str, n_bytes: int = 0) -> DataFrame:
+    """Add `file_text` to rows of `list_files`, whose files have `n_bytes` in all.
+
+    Only the files whose text is used are opened.
+    """
     root = qualified(files.sparkSession, root)
 
     def read(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -105,11 +108,9 @@ def with_text(files: DataFrame, root: str) -> DataFrame:
                 size += len(contents[-1])
             yield pa.array(contents, pa.binary())
 
-    # A row stands for a whole file, so Spark's own idea of this table's size is far too small.
-    [total] = project(files, "coalesce(sum(size_bytes), 0)").first()
-    tasks = task_count(files, total)
     content = F.arrow_udf(read, "BINARY")("file_path").cast("string")
-    return files.repartition(tasks).withColumn("file_text", F.make_valid_utf8(content))
+    dealt = files.repartition(task_count(files, n_bytes), "file_path")
+    return dealt.withColumn("file_text", F.make_valid_utf8(content))
 
 
 @dataclass(frozen=True)
@@ -138,18 +139,15 @@ class Layout:
 
         return derive(files, **{name: field(group) for group, name in enumerate(self.fields, 1)})
 
-    def misplaced(self, files: DataFrame) -> DataFrame:
-        """The rows of `list_files` that do not follow this layout."""
-        return self._placed(files).where(f"{self.fields[0]} IS NULL").select(files.columns)
-
     def read(self, spark: SparkSession, root: str) -> DataFrame:
         """The files below `root` that follow this layout. Any others make for a warning."""
-        listed = list_files(spark, root)
-        count, example = project(self.misplaced(listed), "count(1)", "min(file_path)").first()
+        listed, stray = self._placed(list_files(spark, root)), f"{self.fields[0]} IS NULL"
+        totals = (f"count_if({stray})", f"min(if({stray}, file_path, NULL))", "sum(size_bytes)")
+        count, example, n_bytes = project(listed, *totals).first()
         if count:
             log.warning("%d files below %s are misplaced, such as %s", count, root, example)
-        files = self._placed(listed).dropna(subset=self.fields[0])
-        files = with_text(files, root) if "file_text" in self.columns else files
+        files = listed.where(f"NOT {stray}")
+        files = with_text(files, root, n_bytes or 0) if "file_text" in self.columns else files
         return files.select(*self.columns)
 
     def watch(self, spark: SparkSession, root: str) -> DataFrame:
