@@ -3,7 +3,7 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from types import UnionType
 from typing import get_args, get_origin
 
@@ -33,11 +33,11 @@ def _option(annotation: object) -> dict | None:
     return {"type": annotation} if annotation in (str, int, float) else None
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Mapping[str, Callable] = JOBS) -> argparse.ArgumentParser:
     """A sub-command per job, with an option for each of the job's keyword parameters."""
-    parser = argparse.ArgumentParser(prog="driftwing", description="Glider data jobs on Spark.")
+    parser = argparse.ArgumentParser(prog="driftwing", description="Data jobs on Spark.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         about = inspect.getdoc(job)
         command = commands.add_parser(name, help=about.splitlines()[0], description=about)
         command.add_argument("data_dir", help="the folder that holds the input tables")
@@ -52,10 +52,10 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Callable] = JOBS) -> None:
     """Run one job."""
-    options = vars(build_parser().parse_args(arguments))
-    job, save = JOBS[options.pop("job")], options.pop("save")
+    options = vars(build_parser(jobs).parse_args(arguments))
+    job, save = jobs[options.pop("job")], options.pop("save")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("driftwing").setLevel(logging.INFO)
     result = job(build_session(), **options)
