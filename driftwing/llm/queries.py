@@ -80,7 +80,7 @@ def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     return identified.select("doc_id", held_out, "lang_pred", "score", "margin", "rejected")
 
 
-def shard_placement(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def shard_placement(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
     """Write the documents in shards, and tell from the files where each one lies."""
     assigned = sharding.assign_shards(read_corpus(spark, data_dir), range(N_SHARDS))
     stored = sharding.write_shards(assigned, f"{output_root(spark, out_dir)}/shards")
@@ -100,7 +100,7 @@ def benchmark_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return find_contamination(docs, benchmark)
 
 
-def warc_round_trip(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def warc_round_trip(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
     """Archive all pages, and describe each one's record as it is read back."""
     folder = f"{output_root(spark, out_dir)}/warc"
     warc.write_archives(read_corpus(spark, data_dir, "pages"), folder)
@@ -108,10 +108,27 @@ def warc_round_trip(spark: SparkSession, data_dir: str, out_dir: str | None = No
 
 
 def token_file_round_trip(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, *, out_dir: str | None = None
 ) -> DataFrame:
     """Write all token ids, and give each document's place and checksum as it is read back."""
     docs, folder = read_corpus(spark, data_dir), f"{output_root(spark, out_dir)}/tokens"
     token_files.write_token_files(docs, folder, tokenizer_file(OUTPUT_TOKENIZER))
     stored = token_files.read_documents(spark, folder)
     return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+QUERIES = {
+    query.__name__: query
+    for query in (
+        simhash_groups,
+        toxicity_scores,
+        quality_verdicts,
+        bpe_round_trip,
+        language_predictions,
+        shard_placement,
+        language_model_scores,
+        benchmark_overlaps,
+        warc_round_trip,
+        token_file_round_trip,
+    )
+}

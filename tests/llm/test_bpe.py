@@ -10,7 +10,7 @@ import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from driftwing.llm import bpe, queries
+from driftwing.llm import bpe, queries, word_blocks
 from driftwing.llm.pretokens import PATTERN, pretokens, tokenizer_file
 from driftwing.llm.word_blocks import ask_once, cut_blocks
 from tests.llm.texts import documents, in_order, odd_rows, rows_of
@@ -47,7 +47,8 @@ def test_ids_and_digests_equal_those_of_the_library(spark, corpus, library):
     assert rows_of(result, *result.columns) == in_order(map(expected, rows))
 
 
-def test_odd_rows_in_tiny_blocks_encode_and_decode(strained, ranks, library):
+def test_odd_rows_in_tiny_blocks_encode_and_decode(strained, ranks, library, monkeypatch):
+    monkeypatch.setattr(word_blocks, "_SPLIT_BYTES", 20)
     docs = documents(strained, odd_rows(), "ids", "block", "counted")
     decoded = bpe.decode(bpe.encode(docs, ranks, block_bytes=40), ranks)
     assert rows_of(decoded, "doc_id", "ids", "decoded") == in_order(

@@ -6,10 +6,11 @@ import pyarrow as pa
 import pytest
 
 import corpus_pipeline
+from driftwing import cli
 from driftwing.llm import queries
 from driftwing.workspace import materialize
 from tests.llm.texts import odd_rows, shared_table, write_corpus
-from tests.support import recorded_plans
+from tests.support import recorded_plans, stored_table
 
 CLASHING = ("score", "evidence", "rejected", "margin", "fingerprint", "row", "seed", "ids")
 
@@ -44,22 +45,13 @@ def test_each_stage_drops_its_own_case_and_keeps_clean_documents(spark, tmp_path
     assert set(tokens.collect()) == set(kept.selectExpr("doc_id", "sha2(text, 256)").collect())
 
 
-@pytest.mark.parametrize(
-    "query",
-    [
-        queries.simhash_groups,
-        queries.toxicity_scores,
-        queries.quality_verdicts,
-        queries.bpe_round_trip,
-        queries.language_predictions,
-        queries.shard_placement,
-        queries.language_model_scores,
-        queries.benchmark_overlaps,
-        queries.warc_round_trip,
-        queries.token_file_round_trip,
-        corpus_pipeline.run,
-    ],
-)
+def test_the_command_line_runs_a_query(spark, corpus, tmp_path):
+    options = ["--out-dir", str(tmp_path), "--save", str(tmp_path / "result")]
+    cli.main(["shard_placement", corpus, *options], queries.QUERIES)
+    assert len(stored_table(tmp_path / "result")) == len(stored_table(tmp_path / "shards")) > 0
+
+
+@pytest.mark.parametrize("query", [*queries.QUERIES.values(), corpus_pipeline.run])
 def test_empty_tables_give_no_rows_and_no_plan_pairs_all_rows(spark, tmp_path, query):
     names = ("documents", "labels", "benchmark", "pages")
     folder = write_corpus(tmp_path, **{name: shared_table(name)[:0] for name in names})

@@ -40,7 +40,8 @@ def test_odd_rows_are_placed_by_their_key_without_a_shuffle(strained):
 
 
 def test_every_document_is_written_whole_to_its_own_shard(spark, corpus, tmp_path):
-    placed, owners = queries.shard_placement(spark, corpus, str(tmp_path)), fill_table(range(64))
+    placed = queries.shard_placement(spark, corpus, out_dir=str(tmp_path))
+    owners = fill_table(range(64))
     for row in placed.collect():
         hashed = int.from_bytes(xxh64_digest(b"%d" % row.doc_id, 42), signed=True)
         assert row.shard == owners[hashed % TABLE_SIZE]

@@ -19,7 +19,7 @@ PAGE = "page_id BIGINT, url STRING, html STRING"
 @pytest.fixture(scope="module")
 def archived(spark, corpus, tmp_path_factory):
     folder = tmp_path_factory.mktemp("archived")
-    return queries.warc_round_trip(spark, corpus, str(folder)).toArrow(), folder / "warc"
+    return queries.warc_round_trip(spark, corpus, out_dir=str(folder)).toArrow(), folder / "warc"
 
 
 def payloads(corpus: str) -> dict[int, bytes]:
