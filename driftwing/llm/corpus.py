@@ -15,6 +15,7 @@ from driftwing.session import input_bytes, make_room_for, task_count
 from driftwing.sources.tables import read_table
 
 MIB = 2**20
+_ANNOTATED_BYTES = 4 * MIB
 
 Annotator = Callable[[pa.Array], dict]
 
@@ -66,8 +67,11 @@ def annotate(docs: DataFrame, start: Callable[[], Annotator], columns: str) -> D
 
     def compute(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         annotator = start()
-        for texts in batches:
-            yield pa.RecordBatch.from_pydict(annotator(texts), fields).to_struct_array()
+        for block in text_blocks((pa.record_batch({"text": x}) for x in batches), _ANNOTATED_BYTES):
+            found = annotator(block["text"].combine_chunks())
+            yield pa.RecordBatch.from_pydict(found, fields).to_struct_array()
+        # An idle worker would otherwise keep this memory from the executor's other work.
+        pa.default_memory_pool().release_unused()
 
     # Spark would evaluate a deterministic function again in every filter on its result.
     once = F.arrow_udf(compute, schema).asNondeterministic()
