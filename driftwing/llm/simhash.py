@@ -20,6 +20,7 @@ from xxhash import xxh64_intdigest
 from driftwing.llm.components import connected_components
 from driftwing.llm.corpus import annotate, spread
 from driftwing.operators.columns import derive_once, summarise
+from driftwing.operators.lookup import lookup_table
 from driftwing.operators.ranking import keep_first
 from driftwing.workspace import materialize
 
@@ -135,11 +136,16 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Exactly one row of each of the `near_duplicate_groups`, with all its columns unchanged.
 
-    The least doc_id stays, a null one only if there is no other, and the least text breaks ties.
+    The least doc_id stays, a null one only if there is no other, and a hash of the text breaks
+    ties. The choice is made without the texts. They are shuffled only if too many rows go to
+    broadcast their numbers, and then once and evenly, however large a group is.
     """
     rows = docs.select(F.struct("*").alias("row"), "doc_id", "text")
-    marked = materialize(add_fingerprints(rows, shingle_words).drop("text"))
-    grouped = marked.join(_groups(marked, max_distance, segment_bits), "fingerprint", "left")
-    leading = grouped.where("root IS NOT NULL AND doc_id <=> component_id")
-    chosen = keep_first(leading, ["root"], ["row.text"])
-    return grouped.where("root IS NULL").unionByName(chosen).select("row.*")
+    labels = {"tie": F.xxhash64("text"), "row_no": F.monotonically_increasing_id()}
+    # The numbers are read only from the stored table, so a repeated task cannot change them.
+    marked = materialize(add_fingerprints(rows, shingle_words).withColumns(labels).drop("text"))
+    groups = _groups(marked, max_distance, segment_bits)
+    members = materialize(marked.drop("row").join(groups, "fingerprint"))
+    chosen = keep_first(members.where("doc_id <=> component_id"), ["root"], ["tie", "row_no"])
+    surplus = lookup_table(members.select("row_no").join(chosen, "row_no", "left_anti"))
+    return marked.join(surplus, "row_no", "left_anti").select("row.*")

@@ -1,6 +1,7 @@
 """Fingerprints, the grid join and components, each against brute force."""
 
 import random
+import re
 from itertools import combinations
 
 import pyarrow.parquet as pq
@@ -88,3 +89,13 @@ def test_one_row_of_each_group_stays_with_its_own_columns(spark):
     result = simhash.drop_near_duplicates(docs)
     assert result.dtypes == docs.dtypes
     assert rows_of(result, "doc_id", "text", "root") == in_order((*row, "own") for row in kept)
+
+
+@pytest.mark.parametrize(("session", "keys"), [("spark", []), ("strained", ["row_no"] * 2)])
+def test_texts_are_shuffled_at_most_once_and_never_by_their_group(request, session, keys):
+    copies = [(doc, "one text in many rows") for doc in range(10, 400)]
+    docs = documents(request.getfixturevalue(session), [(1, prose(1, 50)), *copies])
+    result = simhash.drop_near_duplicates(docs)
+    plan = result._jdf.queryExecution().executedPlan().toString()
+    assert re.findall(r"Exchange hashpartitioning\((\w+)", plan) == keys
+    assert rows_of(result, "doc_id") == [(1,), (10,)]
