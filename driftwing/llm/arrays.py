@@ -28,6 +28,14 @@ def lengths_of(lists: pa.ListArray) -> np.ndarray:
     return pc.list_value_length(lists).to_numpy()
 
 
+def joined_bytes(values: pa.Array) -> np.ndarray:
+    """The bytes of all values of a binary array without nulls, in a row and without a copy."""
+    _, offsets, data = values.buffers()
+    offsets = np.frombuffer(offsets, np.int64 if values.type == pa.large_binary() else np.int32)
+    first, last = offsets[[values.offset, values.offset + len(values)]]
+    return np.frombuffer(data, np.uint8)[first:last]
+
+
 def concat_lists(lists: pa.ListArray, counts) -> pa.ListArray:
     """Join each next `count` lists into one."""
     return lists_of(lists.flatten(), np.diff(offsets_of(lengths_of(lists))[offsets_of(counts)]))

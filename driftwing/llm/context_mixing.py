@@ -1,10 +1,11 @@
 """The arithmetic of a context-mixing model (Mahoney, 2005), on whole batches of texts at once.
 
-Each predictor hashes a context, and the part of the byte seen so far, to a slot that counts which
-half-byte came next. Those counts give the log-odds of every bit. A mixer adds up the predictors'
-log-odds with weights that are gated by the bit's place and by whether a word begins, and an
-adaptive map refines its confidence. Weights and map learn online as a text is read. They start
-afresh for every text, so a score does not depend on the texts beside it.
+Each predictor hashes a context, and the part of the byte seen so far, to a slot that counts what
+came next. Those counts give the log-odds of every bit. The last few bytes are contexts in a table;
+the current word's log-odds come from `word_contexts`. A mixer adds up the log-odds with weights
+that are gated by the bit's place and by whether the word so far is familiar, and an adaptive map
+refines its confidence. Weights and map learn online as a text is read. They start afresh for every
+text, so a score does not depend on the texts beside it.
 
 All log-odds are those of the bit that really came, so the bits themselves are never unpacked.
 """
@@ -13,10 +14,11 @@ import numpy as np
 
 from driftwing.llm.arrays import offsets_of
 
-# Contexts are the last so many bytes, and lastly the current word, as far as eight bytes reach.
+# Contexts are the last so many bytes, and lastly the current word.
 ORDERS = (2, 3, 5)
 PREDICTORS = len(ORDERS) + 1
-START_WEIGHTS = (0.1, 0.25, 0.3, 0.4)
+# The weights within a strange word, and what is added to them within a familiar one.
+START_WEIGHTS = ((0.15, 0.4, 0.3, 0.3), (-0.15, -0.35, -0.15, 0.5))
 END = b"\n"
 
 # Weights and map are updated after this many bytes.
@@ -30,29 +32,26 @@ _COUNT_BYTES = 2**14
 # Log-odds are stored as whole numbers of this unit, from counts that start at the pseudo-count.
 _UNIT, _PSEUDO_COUNT = 1 / 12, 0.3
 _LEAD_IN = END * 8
-_EACH_BYTE = np.uint64(0x0101010101010101)
-_GOLDEN = np.uint64(0x9E3779B97F4A7C15)
+GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 
 
 def _lay_out(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """The texts in one run: each byte, the eight before it as a number, starts and lengths."""
-    run = _LEAD_IN + (END + _LEAD_IN).join(texts) + END * (1 + STEP_BYTES)
-    lengths = np.fromiter(map(len, texts), np.int64, len(texts)) + len(END)
+    run = _LEAD_IN + _LEAD_IN.join(texts) + END * STEP_BYTES
+    lengths = np.fromiter(map(len, texts), np.int64, len(texts))
     history = np.ndarray(len(run) - len(_LEAD_IN), ">u8", run, strides=(1,))
     starts = offsets_of(lengths + len(_LEAD_IN))[:-1]
     return np.frombuffer(run, np.uint8)[len(_LEAD_IN) :], history, starts, lengths
 
 
 def _cells(values: np.ndarray, history: np.ndarray, slot_bits: int) -> np.ndarray:
-    """Where each predictor counts the high and the low half of these bytes."""
-    blanks = (history - _EACH_BYTE * np.uint64(0x21)) & ~history & _EACH_BYTE * np.uint64(0x80)
-    masks = [*(np.uint64(256**order - 1) for order in ORDERS), blanks ^ (blanks - np.uint64(1))]
+    """Where each order counts the high and the low half of these bytes."""
     values = values.astype(np.uint64)
     high, after_high = values >> np.uint64(4), values + np.uint64(16)
-    cells = np.empty((PREDICTORS, 2, *values.shape), np.uint64)
-    for number, mask in enumerate(masks):
-        first = history & mask
-        first *= _GOLDEN
+    cells = np.empty((len(ORDERS), 2, *values.shape), np.uint64)
+    for number, order in enumerate(ORDERS):
+        first = history & np.uint64(256**order - 1)
+        first *= GOLDEN
         first >>= np.uint64(64 - slot_bits)
         first |= np.uint64(number << slot_bits)
         first <<= np.uint64(4)
@@ -62,12 +61,12 @@ def _cells(values: np.ndarray, history: np.ndarray, slot_bits: int) -> np.ndarra
 
 
 def table_cells(slot_bits: int) -> int:
-    """The size of the table of all predictors."""
-    return PREDICTORS * 16 << slot_bits
+    """The size of the table of all orders."""
+    return len(ORDERS) * 16 << slot_bits
 
 
 def add_counts(counts: np.ndarray, texts: list[bytes], slot_bits: int) -> None:
-    """Count every half-byte of these texts, and of their ends, in each of its contexts."""
+    """Count every half-byte of these texts in each of its contexts."""
     values, history, starts, lengths = _lay_out(texts)
     edges = np.zeros(len(values), np.int8)
     edges[starts], edges[starts + lengths] = 1, -1
@@ -79,15 +78,19 @@ def add_counts(counts: np.ndarray, texts: list[bytes], slot_bits: int) -> None:
         np.add.at(counts, cells.ravel(), counts.dtype.type(1))
 
 
+def bit_odds(taken: np.ndarray, other: np.ndarray, step: int = 1) -> np.ndarray:
+    """The log-odds of a bit from its own count and its opposite's, in multiples of `step` units."""
+    steps = (np.log(taken + _PSEUDO_COUNT) - np.log(other + _PSEUDO_COUNT)) / (step * _UNIT)
+    return (step * np.rint(steps).clip(-(127 // step), 127 // step)).astype(np.int8)
+
+
 def log_odds(counts: np.ndarray) -> np.ndarray:
     """For each cell, the log-odds of the four bits that lead to it, packed into 32 bits."""
     slots, halves = counts.reshape(-1, 16), np.arange(16)
     odds = np.empty((len(slots), 16, 4), np.int8)
     for bit in range(4):
-        branches = np.log(slots.reshape(len(slots), 2 << bit, -1).sum(axis=2) + _PSEUDO_COUNT)
-        taken = halves >> (3 - bit)
-        units = (branches[:, taken] - branches[:, taken ^ 1]) / _UNIT
-        odds[:, :, bit] = np.rint(units).clip(-127, 127)
+        branches, taken = slots.reshape(len(slots), 2 << bit, -1).sum(axis=2), halves >> (3 - bit)
+        odds[:, :, bit] = bit_odds(branches[:, taken], branches[:, taken ^ 1])
     return odds.view(np.uint32).ravel()
 
 
@@ -119,31 +122,37 @@ def _mix(
     return np.log(inverse.reshape(4, 2, *gate.shape).prod(axis=0)).sum(axis=0)
 
 
-def _by_bit(packed: np.ndarray) -> np.ndarray:
-    """The four signed bytes of each number, along the axis of the half-bytes."""
-    packed = packed.view(np.int32)
+def _by_bit(by_order: np.ndarray, by_word: np.ndarray) -> np.ndarray:
+    """The mixer's inputs: the signed bytes of the packed log-odds, along an axis of their own."""
+    halves = np.moveaxis(by_word.view(np.uint32).reshape(*by_word.shape, 2), -1, 0)
+    packed = np.concatenate([by_order, halves[None]]).view(np.int32)
     inputs = np.empty((PREDICTORS, 2, 4, *packed.shape[2:]), np.float32)
     for bit in range(4):
         inputs[:, :, bit] = packed << 8 * (3 - bit) >> 24
     return inputs.reshape(PREDICTORS, 8, *packed.shape[2:])
 
 
-def code_lengths(texts: list[bytes], table: np.ndarray, slot_bits: int) -> np.ndarray:
-    """The bits that the model needs for each text and its end."""
+def code_lengths(
+    texts: list[bytes], word_odds: np.ndarray, table: np.ndarray, slot_bits: int
+) -> np.ndarray:
+    """The bits that the model needs for each text.
+
+    `word_odds` has a number for every byte of the texts: the word predictor's eight log-odds, and
+    in its lowest bit whether the word so far is familiar.
+    """
     values, history, starts, lengths = _lay_out(texts)
-    nats, places = np.zeros(len(texts)), np.arange(STEP_BYTES)
+    nats, places, offsets = np.zeros(len(texts)), np.arange(STEP_BYTES), offsets_of(lengths)
     longest_first = np.argsort(-lengths, kind="stable")
     for first in range(0, len(texts), _TEXTS_AT_ONCE):
         group = longest_first[first : first + _TEXTS_AT_ONCE]
-        weights = np.zeros((8, len(group), 2, PREDICTORS), np.float32)
-        weights[:, :, 0] = np.multiply(START_WEIGHTS, _UNIT)
+        weights = np.tile(np.float32(START_WEIGHTS) * _UNIT, (8, len(group), 1, 1))
         gains = np.ones((len(group), _MAP_BINS), np.float32)
         for done in range(0, lengths[group[0]], STEP_BYTES):
             group = group[lengths[group] > done]
             at, n = starts[group, None] + done + places, len(group)
-            seen = history[at].astype(np.uint64)
-            inputs = _by_bit(table.take(_cells(values[at], seen, slot_bits), mode="wrap"))
-            word_begins = (seen.astype(np.uint8) <= ord(" ")).astype(np.float32)
-            costs = _mix(inputs, word_begins, weights[:, :n], gains[:n])
+            cells = _cells(values[at], history[at].astype(np.uint64), slot_bits)
+            by_word = word_odds.take(offsets[group, None] + done + places, mode="clip")
+            inputs = _by_bit(table.take(cells, mode="wrap"), by_word & ~1)
+            costs = _mix(inputs, (by_word & 1).astype(np.float32), weights[:, :n], gains[:n])
             nats[group] += costs.sum(axis=1, where=done + places < lengths[group, None])
     return nats / np.log(2)

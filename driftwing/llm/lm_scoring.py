@@ -1,8 +1,8 @@
 """Language-model scores: context mixing over bytes, beside a word-frequency baseline.
 
-Both are counted over all training documents. The baseline's vocabulary grows with the corpus and
-is joined by `word_blocks`. The predictors' hashed tables are counted in each task, summed by
-stripe, and broadcast; their size is set by `slot_bits` alone.
+Both are counted over all training documents. The counts of words, and of the bits that follow each
+beginning of a word, grow with the corpus and stay distributed (`word_blocks`, `word_contexts`).
+Only the table of the short byte contexts, whose size `slot_bits` sets, is summed and broadcast.
 """
 
 import math
@@ -15,23 +15,37 @@ import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from driftwing.llm.arrays import lengths_of, lists_of, spaced_words
+from driftwing.llm.arrays import joined_bytes, lengths_of, lists_of, offsets_of, spaced_words
 from driftwing.llm.context_mixing import END, add_counts, code_lengths, log_odds, table_cells
 from driftwing.llm.corpus import MIB, spread, text_blocks, whole_text
-from driftwing.llm.word_blocks import BLOCK_BYTES, ask_once, cut_blocks, unpack, word_counts
+from driftwing.llm.word_blocks import Block, ask_once, cut_blocks, unpack
+from driftwing.llm.word_contexts import corpus_odds, odds_by_word
 from driftwing.session import task_count
+from driftwing.workspace import materialize
 
-# At 22 bits the broadcast table has 1 GiB; at the default of 17 it has 32 MiB.
+# At 22 bits the broadcast table has 768 MiB; at the default of 17 it has 24 MiB.
 SLOT_BITS = range(10, 23)
 _STRIPES = 256
 _WORDS_PER_BATCH = 2**20
 # A task hands on its 32-bit counts before any of them could overflow.
 _BYTES_PER_COUNT = 2**29
+_MEASURES = """doc_id BIGINT, counted BOOLEAN, n_tokens BIGINT, n_known BIGINT, log_counts DOUBLE,
+    n_distinct DOUBLE, n_bytes INT, bits DOUBLE"""
 
 
-def _words(texts: pa.Array) -> pa.ListArray:
+def spelled(text: bytes) -> bytes:
+    """A text as the model reads it: each word with A-Z in lower case and a space, then the end."""
+    return b" ".join([*text.lower().split(), END])
+
+
+def _tokens(texts: pa.Array) -> pa.ListArray:
+    """Each `spelled` text, cut after every space."""
     words = spaced_words(pc.ascii_lower(texts))
-    return lists_of(pc.dictionary_encode(words.flatten()), lengths_of(words))
+    encoded, lengths = pc.dictionary_encode(words.flatten()), lengths_of(words)
+    spaced = pc.binary_join_element_wise(encoded.dictionary, "", " ")
+    slots = np.insert(encoded.indices.to_numpy(), offsets_of(lengths)[1:], len(spaced))
+    vocabulary = pa.concat_arrays([spaced, pa.array([END], spaced.type)])
+    return lists_of(pa.DictionaryArray.from_arrays(slots, vocabulary), lengths + 1)
 
 
 def fit_predictors(texts: DataFrame, slot_bits: int) -> np.ndarray:
@@ -47,7 +61,7 @@ def fit_predictors(texts: DataFrame, slot_bits: int) -> np.ndarray:
         counts, n_bytes = np.zeros(table_cells(slot_bits), np.uint32), 0
         for block in text_blocks(batches, 4 * MIB):
             encoded = block["text"].cast(pa.binary()).to_pylist()
-            add_counts(counts, [b" ".join(text.lower().split()) for text in encoded], slot_bits)
+            add_counts(counts, list(map(spelled, encoded)), slot_bits)
             n_bytes += block.nbytes
             if n_bytes > _BYTES_PER_COUNT:
                 yield stripes_of(counts)
@@ -71,8 +85,40 @@ def fit_predictors(texts: DataFrame, slot_bits: int) -> np.ndarray:
     return table.ravel()
 
 
+def _in_a_row(word_odds: pa.Array, slots: np.ndarray) -> np.ndarray:
+    return joined_bytes(word_odds.take(slots)).view(np.int64)
+
+
+def _measure(block: Block, table: np.ndarray, slot_bits: int) -> Iterator[pa.RecordBatch]:
+    """The `_MEASURES` of a block's texts.
+
+    Each use of a token adds its share of that token to `n_distinct`. The training texts' sum is
+    thus the size of their vocabulary, which spares shuffling the words once more to count them.
+    """
+    counts, word_odds = block.answers.to_numpy(), odds_by_word(block.words, block.enclosed)
+    known, log_counts, shares = counts > 0, np.log10(counts + 0.5), 1 / np.maximum(counts, 1)
+    for part in block.stretches(_WORDS_PER_BATCH):
+        pa.default_memory_pool().release_unused()
+        starts = offsets_of(part.lengths)[:-1]
+        texts = pc.binary_join(lists_of(part.words.take(part.slots), part.lengths), b"")
+        yield pa.record_batch(
+            {
+                "doc_id": part.doc_ids,
+                "counted": part.counted,
+                "n_tokens": part.lengths.astype(np.int64),
+                "n_known": np.add.reduceat(known[part.slots], starts, dtype=np.int64),
+                "log_counts": np.add.reduceat(log_counts[part.slots], starts),
+                "n_distinct": np.add.reduceat(shares[part.slots], starts),
+                "n_bytes": pc.binary_length(texts),
+                "bits": code_lengths(
+                    texts.to_pylist(), _in_a_row(word_odds, part.slots), table, slot_bits
+                ),
+            }
+        )
+
+
 def score_texts(
-    docs: DataFrame, training: Column, slot_bits: int = 17, block_bytes: int = BLOCK_BYTES
+    docs: DataFrame, training: Column, slot_bits: int = 17, block_bytes: int = 20 * MIB
 ) -> DataFrame:
     """Score every row with models of the rows for which `training` holds (null: it does not).
 
@@ -80,7 +126,7 @@ def score_texts(
 
     - `n_tokens`; `n_known`, those seen in training; and `train_tokens`, all that were seen;
     - `base_score`, the log10 probability by word frequencies with half a count added to each;
-    - `score`, the log10 probability by context mixing, of the words with single spaces between;
+    - `score`, the log10 probability by context mixing, of the text as it is `spelled`;
     - `bits_per_byte`, the same per byte, which is the figure to filter on.
 
     A null or empty text is just its end. Without training rows every byte costs eight bits.
@@ -90,41 +136,21 @@ def score_texts(
     texts = docs.select("doc_id", whole_text(), training.eqNullSafe(True).alias("counted"))
     table = fit_predictors(texts.where("counted"), slot_bits)
     shared = docs.sparkSession.sparkContext.broadcast(table)
-    blocks = cut_blocks(texts, _words, block_bytes)
-
-    n_ends = texts.where("counted").count()
-    n_words, n_distinct = word_counts(blocks).selectExpr("sum(n)", "count_if(n > 0)").first()
-    train_tokens = (n_words or 0) + n_ends
-    log_total = math.log10(train_tokens + 0.5 * (n_distinct + (n_ends > 0) + 1))
+    blocks = cut_blocks(texts, _tokens, block_bytes)
 
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in unpack(batches):
-            counts = block.answers.to_numpy()
-            known, log_shares = counts > 0, np.log10(counts + 0.5) - log_total
-            for part in block.stretches(_WORDS_PER_BATCH):
-                n = len(part.lengths)
-                rows = np.repeat(np.arange(n), part.lengths)
-                spelled = pc.binary_join(lists_of(part.words.take(part.slots), part.lengths), b" ")
-                yield pa.record_batch(
-                    {
-                        "doc_id": part.doc_ids,
-                        "n_words": part.lengths.astype(np.int64),
-                        "known_words": np.bincount(rows[known[part.slots]], minlength=n),
-                        "word_score": np.bincount(rows, log_shares[part.slots], n).astype(float),
-                        "n_bytes": pc.binary_length(spelled),
-                        "bits": code_lengths(spelled.to_pylist(), shared.value, slot_bits),
-                    }
-                )
-
-    schema = """doc_id BIGINT, n_words BIGINT, known_words BIGINT, word_score DOUBLE, n_bytes INT,
-        bits DOUBLE"""
-    counted = ask_once(blocks, lambda _, counts: counts, "BIGINT", with_words=True)
-    return counted.mapInArrow(score, schema).select(
-        "doc_id",
-        (F.col("n_words") + 1).alias("n_tokens"),
-        (F.col("known_words") + int(n_ends > 0)).alias("n_known"),
+            yield from _measure(block, shared.value, slot_bits)
+
+    answered = ask_once(blocks, lambda _, counts: counts, "BIGINT", corpus_odds(blocks))
+    measures = materialize(answered.mapInArrow(measure, _MEASURES))
+    totals = measures.where("counted").selectExpr("sum(n_tokens)", "round(sum(n_distinct))")
+    train_tokens, n_distinct = (total or 0 for total in totals.first())
+    log_total = math.log10(train_tokens + 0.5 * (n_distinct + 1))
+    return measures.select(
+        *("doc_id", "n_tokens", "n_known"),
         F.lit(train_tokens).cast("bigint").alias("train_tokens"),
-        (F.col("word_score") + (math.log10(n_ends + 0.5) - log_total)).alias("base_score"),
+        (F.col("log_counts") - F.col("n_tokens") * log_total).alias("base_score"),
         (F.col("bits") * -math.log10(2)).alias("score"),
-        (F.col("bits") / (F.col("n_bytes") + len(END))).alias("bits_per_byte"),
+        (F.col("bits") / F.col("n_bytes")).alias("bits_per_byte"),
     )

@@ -34,18 +34,21 @@ BLOCK_BYTES = 32 * MIB
 _SPLIT_BYTES = 2 * MIB
 _INPUT_PER_WORD_BUCKET = 8 * MIB
 _PARCEL = "STRUCT<bucket: BIGINT, words: ARRAY<BINARY>, counts: ARRAY<INT>>"
-_BLOCK = f"""block BIGINT, doc_ids ARRAY<BIGINT>, lengths ARRAY<INT>, slots ARRAY<BINARY>,
-    parcels ARRAY<{_PARCEL}>"""
+_BLOCK = f"""block BIGINT, doc_ids ARRAY<BIGINT>, counted ARRAY<BOOLEAN>, lengths ARRAY<INT>,
+    slots ARRAY<BINARY>, parcels ARRAY<{_PARCEL}>"""
 
 # Gives the words of each text, dictionary-encoded.
 Splitter = Callable[[pa.Array], pa.ListArray]
+# Gives a value for each of some distinct items, from them and their counts in the whole corpus.
+Answer = Callable[[pa.Array, pa.Array], pa.Array]
 
 
 class WordBlocks(NamedTuple):
-    """The stored blocks, the buckets of their table, and the tasks that their words need."""
+    """The stored blocks, the buckets of their table, and the buckets and tasks of their words."""
 
     rows: DataFrame
     n_buckets: int
+    word_buckets: int
     n_tasks: int
 
 
@@ -53,19 +56,23 @@ class Block(NamedTuple):
     """Documents with `lengths` words each. Position i holds `words[slots[i]]`."""
 
     doc_ids: pa.Array
+    counted: pa.Array
     lengths: np.ndarray
     slots: np.ndarray
     words: pa.Array | None
     answers: pa.Array
+    enclosed: pa.Array | None
 
     def stretches(self, n_words: int) -> Iterator["Block"]:
         """The same documents, a few at a time: about `n_words` words, and at least one whole."""
         ends = np.cumsum(self.lengths, dtype=np.int64)
         cuts = [0, *(np.flatnonzero(np.diff(ends // n_words)) + 1), len(ends)]
         for start, stop in zip(cuts, cuts[1:]):
-            slots = self.slots[ends[start] - self.lengths[start] : ends[stop - 1]]
             yield self._replace(
-                doc_ids=self.doc_ids[start:stop], lengths=self.lengths[start:stop], slots=slots
+                doc_ids=self.doc_ids[start:stop],
+                counted=self.counted[start:stop],
+                lengths=self.lengths[start:stop],
+                slots=self.slots[ends[start] - self.lengths[start] : ends[stop - 1]],
             )
 
 
@@ -85,19 +92,19 @@ def _inverse(order: np.ndarray) -> np.ndarray:
 
 
 def _explode(rows: pa.Table, split: Splitter) -> tuple:
-    """Some documents' ids, lengths and words, and for each word whether it is counted."""
+    """Some documents' ids, whether each is counted, their lengths, and their words."""
     words = split(rows["text"].combine_chunks())
-    lengths = lengths_of(words)
     doc_ids = pa.concat_arrays(rows["doc_id"].chunks)
-    return doc_ids, lengths, words.flatten(), np.repeat(rows["counted"].to_numpy(), lengths)
+    return doc_ids, rows["counted"].to_numpy(), lengths_of(words), words.flatten()
 
 
 def _block_columns(pieces: Iterator[tuple], n_buckets: int) -> dict[str, pa.Array]:
-    doc_ids, lengths, encoded, counted = zip(*pieces)
+    doc_ids, counted, lengths, encoded = zip(*pieces)
     encoded = pa.chunked_array(encoded).unify_dictionaries().chunks
     words, slots = encoded[0].dictionary.cast(pa.binary()), [x.indices.to_numpy() for x in encoded]
     uses = sum(np.bincount(piece, minlength=len(words)) for piece in slots)
-    counts = sum(np.bincount(x[wanted], minlength=len(words)) for x, wanted in zip(slots, counted))
+    wanted = map(np.repeat, counted, lengths)
+    counts = sum(np.bincount(x[mask], minlength=len(words)) for x, mask in zip(slots, wanted))
 
     buckets = np.fromiter(map(zlib.crc32, np.asarray(words)), np.int64) % n_buckets
     # Words in alphabetical order compress better, and so do their answers.
@@ -110,6 +117,7 @@ def _block_columns(pieces: Iterator[tuple], n_buckets: int) -> dict[str, pa.Arra
     ranks = np.concatenate([*map(_inverse(by_rank).take, slots)])
     return {
         "doc_ids": pa.concat_arrays(doc_ids),
+        "counted": pa.array(np.concatenate(counted)),
         "lengths": pa.array(np.concatenate(lengths), pa.int32()),
         "slots": pa.array(_pack(ranks) + _pack(_inverse(by_bucket)[by_rank])),
         "parcels": pa.StructArray.from_arrays(
@@ -143,51 +151,46 @@ def cut_blocks(docs: DataFrame, split: Splitter, block_bytes: int = BLOCK_BYTES)
     # A bucket is one task. With many more buckets than blocks, few get more than one.
     n_buckets = min(max(4 * tasks, 16 * input_bytes(docs) // BLOCK_BYTES), most)
     stored = materialize_bucketed(rows.mapInArrow(cut, _BLOCK), "block", n_buckets)
-    return WordBlocks(stored, n_buckets, 2 * tasks)
+    return WordBlocks(stored, n_buckets, word_buckets, 2 * tasks)
 
 
-def _by_bucket(blocks: WordBlocks):
-    parcels = blocks.rows.selectExpr("block", "inline(parcels)")
-    return parcels.repartition(blocks.n_tasks, "bucket").groupBy("bucket")
+def exchange(blocks: WordBlocks, parcels: DataFrame, answer: Answer, answer_type: str) -> DataFrame:
+    """Each block's `replies` to its parcels, partitioned like the stored blocks.
 
+    A parcel has a `block` and a `bucket`, and lists of `items` and their `counts`.
+    """
 
-def _merge(parcels: pa.Table) -> tuple[pa.DictionaryArray, pa.Array]:
-    """The words of a bucket's parcels, and the total count of each distinct one."""
-    words = pc.dictionary_encode(parcels["words"].combine_chunks().flatten())
-    counts = parcels["counts"].combine_chunks().flatten()
-    return words, pa.array(np.bincount(words.indices, counts).astype(np.int64))
-
-
-def word_counts(blocks: WordBlocks) -> DataFrame:
-    """Each distinct `word` of the corpus, with its count `n`."""
-
-    def count(parcels: pa.Table) -> pa.Table:
-        words, totals = _merge(parcels)
-        return pa.table({"word": words.dictionary, "n": totals})
+    def reply(bucket: pa.Table) -> pa.Table:
+        items = pc.dictionary_encode(bucket["items"].combine_chunks().flatten())
+        totals = np.bincount(items.indices, bucket["counts"].combine_chunks().flatten())
+        answers = answer(items.dictionary, pa.array(totals.astype(np.int64))).take(items.indices)
+        replies = lists_of(answers, lengths_of(bucket["items"]))
+        return bucket.select(["block", "bucket"]).append_column("answers", replies)
 
-    return _by_bucket(blocks).applyInArrow(count, "word BINARY, n BIGINT")
+    schema = f"block BIGINT, bucket BIGINT, answers ARRAY<{answer_type}>"
+    by_bucket = parcels.repartition(blocks.n_tasks, "bucket").groupBy("bucket")
+    replies = by_bucket.applyInArrow(reply, schema).repartition(blocks.n_buckets, "block")
+    return replies.groupBy("block").agg(F.expr("collect_list(struct(bucket, answers)) replies"))
 
 
 def ask_once(
-    blocks: WordBlocks,
-    answer: Callable[[pa.Array, pa.Array], pa.Array],
-    answer_type: str,
-    with_words: bool = False,
+    blocks: WordBlocks, answer: Answer, answer_type: str, enclosed: DataFrame | None = None
 ) -> DataFrame:
-    """The blocks, for `unpack`, with `answer(words, counts)` computed once per distinct word."""
+    """The blocks, for `unpack`, with an `answer` computed once per distinct word.
+
+    The result of another `exchange` can be `enclosed`; the blocks then bring their words too.
+    """
+    parcels = blocks.rows.selectExpr("block", "inline(parcels) AS (bucket, items, counts)")
+    replies = exchange(blocks, parcels, answer, answer_type)
+    answered = blocks.rows.join(replies.hint("merge"), "block", "left")
+    if enclosed is not None:
+        further = enclosed.withColumnRenamed("replies", "enclosed").hint("merge")
+        answered = answered.selectExpr("*", "parcels.words").join(further, "block", "left")
+    return answered.drop("parcels")
 
-    def reply(parcels: pa.Table) -> pa.Table:
-        words, totals = _merge(parcels)
-        answers = answer(words.dictionary, totals).take(words.indices)
-        replies = lists_of(answers, lengths_of(parcels["words"]))
-        return parcels.select(["block", "bucket"]).append_column("answers", replies)
 
-    schema = f"block BIGINT, bucket BIGINT, answers ARRAY<{answer_type}>"
-    replies = _by_bucket(blocks).applyInArrow(reply, schema).repartition(blocks.n_buckets, "block")
-    gathered = replies.groupBy("block").agg(F.expr("collect_list(struct(bucket, answers)) replies"))
-    words = ["parcels.words"] if with_words else []
-    stored = blocks.rows.select("block", "doc_ids", "lengths", "slots", *words)
-    return stored.join(gathered.hint("merge"), "block", "left")
+def _in_order(replies: pa.StructArray) -> pa.Array:
+    return replies.field("answers").take(np.argsort(replies.field("bucket"))).flatten()
 
 
 def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[Block]:
@@ -195,14 +198,15 @@ def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[Block]:
     for batch in batches:
         for at in range(len(batch)):
             row = {name: batch[name][at : at + 1].flatten() for name in batch.column_names[1:]}
-            planes, replies = row["slots"].to_pylist(), row["replies"]
-            answers = replies.field("answers").take(np.argsort(replies.field("bucket"))).flatten()
+            planes = row["slots"].to_pylist()
             by_rank = _unpack(planes[4:])
             yield Block(
                 doc_ids=row["doc_ids"],
+                counted=row["counted"],
                 lengths=row["lengths"].to_numpy(),
                 slots=_unpack(planes[:4]),
                 words=row["words"].flatten().take(by_rank) if "words" in row else None,
-                answers=answers.take(by_rank),
+                answers=_in_order(row["replies"]).take(by_rank),
+                enclosed=_in_order(row["enclosed"]) if "enclosed" in row else None,
             )
             pa.default_memory_pool().release_unused()

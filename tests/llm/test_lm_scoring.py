@@ -1,32 +1,65 @@
 """The baseline against SQL, and context mixing by what must hold of a probability model."""
 
 import random
+import re
 import zlib
+from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from driftwing.llm import context_mixing as model
-from driftwing.llm import queries, sql
-from driftwing.llm.lm_scoring import score_texts
+from driftwing.llm import queries, sql, word_contexts
+from driftwing.llm.lm_scoring import score_texts, spelled
 from tests.llm.texts import documents, in_order, odd_rows, prose, rows_of, write_corpus
 from tests.support import assert_same_table, run_sql
 
 BITS = 12
 
 
-def table_of(texts: list[bytes]) -> np.ndarray:
-    counts = np.zeros(model.table_cells(BITS), np.int64)
-    model.add_counts(counts, texts, BITS)
-    assert counts.sum() == 2 * model.PREDICTORS * sum(len(text) + 1 for text in texts)
-    return model.log_odds(counts)
+def tokens_of(texts: list[bytes]) -> list[bytes]:
+    return [token for text in texts for token in re.findall(rb"[^ ]* |[^ ]+", text)]
+
+
+def paths_of(token: bytes) -> list[str]:
+    """The bits up to and including each bit of a token's first nine bytes."""
+    bits = "".join(f"{byte:08b}" for byte in token[:9])
+    return [bits[: at + 1] for at in range(len(bits))]
+
+
+class PlainModel:
+    """The model on one machine, with the beginnings of words counted in a dictionary, unhashed."""
+
+    def __init__(self, texts: list[bytes]) -> None:
+        counts = np.zeros(model.table_cells(BITS), np.int64)
+        model.add_counts(counts, texts, BITS)
+        assert counts.sum() == 2 * len(model.ORDERS) * sum(map(len, texts))
+        self.table, self.paths = model.log_odds(counts), Counter()
+        beginnings = Counter(x[: n + 1] for x in tokens_of(texts) for n in range(len(x[:9])))
+        for beginning, count in beginnings.items():
+            self.paths.update(dict.fromkeys(paths_of(beginning)[-8:], count - 1))
+
+    def word_odds(self, token: bytes) -> np.ndarray:
+        counts = np.zeros((2, len(token), 8), np.int64)
+        for at, path in enumerate(paths_of(token)):
+            opposite = path[:-1] + "10"[int(path[-1])]
+            counts[:, at // 8, at % 8] = self.paths[path], self.paths[opposite]
+        odds, first = model.bit_odds(*counts), counts[:, :, 0]
+        odds[:, 0] = model.bit_odds(*first, step=2) + (first.sum(axis=0) >= 64)
+        return odds.view(np.int64).ravel()
+
+    def bits(self, *texts: bytes) -> np.ndarray:
+        odds = {token: self.word_odds(token) for token in set(tokens_of(texts))}
+        in_a_row = np.concatenate([odds[token] for token in tokens_of(texts)])
+        return model.code_lengths(list(texts), in_a_row, self.table, BITS)
 
 
 @pytest.fixture(scope="module")
-def table() -> np.ndarray:
-    return table_of([prose(seed, 300).encode() for seed in range(50)])
+def plain() -> PlainModel:
+    return PlainModel([spelled(prose(seed, 300).encode()) for seed in range(50)])
 
 
 def test_the_baseline_equals_its_statement(spark, corpus, tmp_path):
@@ -39,48 +72,60 @@ def test_the_baseline_equals_its_statement(spark, corpus, tmp_path):
     assert np.isfinite(found["score"]).all() and max(found["score"].to_pylist()) < 0
 
 
-def test_the_probabilities_of_all_next_bytes_add_up_to_one(table, monkeypatch):
+def test_hashed_word_contexts_give_the_odds_of_plain_counts():
+    texts = [spelled((text or "")[:30_000].encode()) for _, text in odd_rows()] * 3
+    plain, counts = PlainModel(texts), Counter(tokens_of(texts)) | Counter([b"unseen "])
+    words = pa.array([b"skipped", *counts])[1:]
+    cells = word_contexts.count_cells(words, np.array([*counts.values()]))
+    found = word_contexts.odds_by_word(words, word_contexts.cell_odds(*map(pa.array, cells)))
+    assert found.to_pylist() == [plain.word_odds(word).tobytes() for word in counts]
+
+
+@pytest.mark.parametrize("beginning", [b"", b"ba", b"zq", b"bakelimon"])
+def test_the_probabilities_of_all_next_bytes_add_up_to_one(plain, monkeypatch, beginning):
     steps, mix = [], model._mix
     monkeypatch.setattr(model, "_mix", lambda *inputs: steps.append(mix(*inputs)) or steps[-1])
-    lead, total = prose(99, 200).encode()[: 5 * model.STEP_BYTES + 9], 0
+    lead, total = prose(99, 200).encode()[: 5 * model.STEP_BYTES - 1] + b" " + beginning, 0
     for byte in range(256):
-        model.code_lengths([lead + bytes([byte])], table, BITS)
-        total += np.exp(-steps[-1][0, 9])
+        plain.bits(lead + bytes([byte]))
+        total += np.exp(-steps[-1][0, len(beginning)])
     assert total == pytest.approx(1, abs=1e-4)
 
 
-def test_unseen_prose_costs_little_more_than_its_entropy(table):
-    text = prose(99, 5000).encode()
-    garbled = bytes(random.Random(1).sample(text, len(text)))
-    fluent, noisy = model.code_lengths([text, garbled], table, BITS)
+def test_unseen_prose_costs_little_more_than_its_entropy(plain):
+    text = spelled(prose(99, 5000).encode())
+    fluent, noisy = plain.bits(text, bytes(random.Random(1).sample(text, len(text))))
     entropy = 5000 * (2 + 2.5 * np.log2(10))
     assert entropy * 0.98 < fluent < entropy * 1.1 and noisy > 2 * fluent
 
 
 @pytest.mark.parametrize("rate", ["_MIXER_RATE", "_MAP_RATE"])
-def test_mixer_and_map_each_learn_to_distrust_wrong_predictors(table, monkeypatch, rate):
-    garbled, own = [
-        bytes(random.Random(1).choices(prose(1, 99).encode(), k=6400))
-    ], vars(model)[rate]
+def test_mixer_and_map_each_learn_to_distrust_wrong_predictors(plain, monkeypatch, rate):
+    garbled, own = bytes(random.Random(1).choices(prose(1, 99).encode(), k=6400)), vars(model)[rate]
     monkeypatch.setattr(model, "_MIXER_RATE", 0)
     monkeypatch.setattr(model, "_MAP_RATE", 0)
-    frozen = model.code_lengths(garbled, table, BITS)
+    frozen = plain.bits(garbled)
     monkeypatch.setattr(model, rate, own)
-    assert model.code_lengths(garbled, table, BITS) < 0.95 * frozen
+    assert plain.bits(garbled) < 0.95 * frozen
 
 
-def test_scores_equal_those_of_one_machine_scoring_each_text_alone(strained):
-    def spelled(text: str | None) -> bytes:
-        return b" ".join((text or "").encode().lower().split())
+def test_words_are_still_learned_when_the_table_is_full(spark):
+    draw = random.Random(5)
+    words = ["".join(draw.choices("abcdefghijklmnopqrstuvwxyz", k=8)) for _ in range(20_500)]
+    taught, new = words[:20_000], words[20_000:]
+    rows = [(1, " ".join(draw.sample(taught, 500))), (2, " ".join(new))]
+    docs = documents(spark, rows + [(3, " ".join(taught))] * 8)
+    scored = score_texts(docs, F.col("doc_id") == 3, slot_bits=10, block_bytes=2**18)
+    costs = dict(rows_of(scored, "doc_id", "bits_per_byte"))
+    assert costs[1] < 0.6 * costs[2]
 
-    rows = odd_rows()
-    table = table_of([spelled(text) for doc, text in rows if doc is not None and doc > 3])
-    docs = documents(strained, rows, "score", "counted")
+
+def test_scores_equal_those_of_one_machine_scoring_each_text_alone(strained):
+    rows = [(doc, spelled((text or "").encode())) for doc, text in odd_rows()]
+    plain = PlainModel([text for doc, text in rows if doc is not None and doc > 3])
+    docs = documents(strained, odd_rows(), "score", "counted")
     scored = score_texts(docs, F.col("doc_id") > 3, BITS, block_bytes=60)
-    expected = in_order(
-        (doc, len(spelled(text).split()) + 1, *model.code_lengths([spelled(text)], table, BITS))
-        for doc, text in rows
-    )
+    expected = in_order((doc, len(text.split()) + 1, *plain.bits(text)) for doc, text in rows)
     found = scored.withColumn("bits", F.col("score") / -np.log10(2))
     found = rows_of(found, "doc_id", "n_tokens", "bits")
     assert [row[:2] for row in found] == [row[:2] for row in expected]
