@@ -1,6 +1,7 @@
 """Linear interpolation along a series."""
 
 from collections.abc import Mapping, Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 
@@ -18,6 +19,15 @@ def _filled(column: str, at: str, max_gap: float | None = None) -> str:
     return f"coalesce(double({column}), {line})"
 
 
+def _value_at(column: str, at: str) -> str:
+    """A column's value, known or interpolated, at a position between a probe's neighbours."""
+    near = Neighbours.of(column)
+    return (
+        f"CASE {at} WHEN {near.before_at} THEN {near.before}"
+        f" WHEN {near.after_at} THEN {near.after} ELSE {_filled(column, at)} END"
+    )
+
+
 def _fill(rows: DataFrame, at: str, targets: Mapping[str, str], max_gap: float | None) -> DataFrame:
     filled = {name: _filled(source, at, max_gap) for name, source in targets.items()}
     helpers = (name for source in targets.values() for name in Neighbours.of(source))
@@ -65,9 +75,26 @@ def values_at(
     """Extend each probe by the `columns` of `rows` at its own position, known or interpolated."""
     mixed = derive(probes, _probe="true").unionByName(rows, allowMissingColumns=True)
     asked = with_neighbours(mixed, series, columns).where("_probe")
-    values = {
-        column: f"CASE {AT} WHEN {near.before_at} THEN {near.before}"
-        f" WHEN {near.after_at} THEN {near.after} ELSE {_filled(column, AT)} END"
-        for column, near in zip(columns, map(Neighbours.of, columns))
-    }
-    return project(asked, *probes.columns, **values)
+    return project(asked, *probes.columns, **{column: _value_at(column, AT) for column in columns})
+
+
+def values_of_nearest(
+    probes: DataFrame, rows: DataFrame, series: Series, targets: Mapping[str, str], position: str
+) -> DataFrame:
+    """Extend each probe by the `position` of its nearest row and that row's `interpolate` targets.
+
+    No row lies between the two, so they share their neighbours, and one sort serves both the match
+    and the interpolation. Of two equally near rows the later counts. The axis has whole numbers,
+    and no two probes of a series share one.
+    """
+    # On a doubled axis the probes take the odd places, where they never compete with a row.
+    axis = f"2 * ({series.axis}) - int(_row IS NULL)"
+    doubled = replace(series, axis=axis, width=2 * series.width)
+    mixed = derive(rows, _row="0F").unionByName(probes, allowMissingColumns=True)
+    asked = with_neighbours(mixed, doubled, [*dict.fromkeys(targets.values()), "_row"])
+    near = Neighbours.of("_row")
+    earlier, later = near.before_at, f"coalesce({near.after_at}, {near.before_at})"
+    nearest = f"if({AT} + 1 - {earlier} < {later} - {AT} - 1, {earlier}, {later})"
+    matched = unpad(derive(asked.where("_row IS NULL"), _nearest=nearest))
+    values = {name: _value_at(source, "_nearest") for name, source in targets.items()}
+    return project(matched, *probes.columns, **{position: "_nearest DIV 2"}, **values)

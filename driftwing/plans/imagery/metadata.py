@@ -1,21 +1,24 @@
 """Where the glider was, and how it lay in the water, when each image was taken."""
 
 import logging
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
 from driftwing.functions.numeric import floor_to
 from driftwing.functions.text import csv_field, delimited, quote
-from driftwing.functions.times import seconds_between
-from driftwing.operators.asof import join_asof, match_positions, nearest
+from driftwing.functions.times import from_micros, seconds_between
+from driftwing.operators.asof import join_asof, nearest
 from driftwing.operators.columns import derive, project, require_columns, summarise
+from driftwing.operators.interpolate import values_of_nearest
 from driftwing.operators.intervals import join_hours, span_hours
 from driftwing.operators.lookup import for_join, lookup_table
 from driftwing.operators.series import by_time
 from driftwing.plans.imagery.names import list_images, naming_schemes, with_image_time
-from driftwing.plans.products.cleaning import ROW_KEY, clean_series
+from driftwing.plans.products.cleaning import ROW_KEY, dated_rows, last_per_time
 from driftwing.plans.products.profiles import named_spans
+from driftwing.sensors import INTERPOLATED
 from driftwing.session import run_together
 from driftwing.sinks.products import ProductStore
 from driftwing.sinks.tables import write_report
@@ -41,40 +44,61 @@ METADATA_FILE = TextFile(
 )
 
 
-def camera_series(
-    staged: DataFrame, images: DataFrame, state: Iterable[str], data_mode: str = "delayed"
-) -> DataFrame:
-    """The named parts of the glider's state in one mode, stored for deployments with images."""
-    with_camera = lookup_table(images.select("deployment").distinct())
-    rows = staged.where(f"data_mode = {quote(data_mode)}")
-    variables = [GLIDER_STATE[name] for name in state]
-    series = clean_series(rows.join(with_camera, "deployment", "left_semi"), variables)
-    require_columns(series, variables, "image metadata")
-    return materialize(project(series, *ROW_KEY, *variables))
-
+def read_rows(spark: SparkSession, data_dir: str, data_mode: str = "delayed") -> DataFrame:
+    """The staged rows of one mode."""
+    return read_input(spark, data_dir, "sensor_rows").where(f"data_mode = {quote(data_mode)}")
 
-def _samples(series: DataFrame) -> DataFrame:
-    state = {name: source for name, source in GLIDER_STATE.items() if source in series.columns}
-    return project(series, "deployment", img_dt="sample_time", glider_dt="sample_time", **state)
 
+def locate_moments(moments: DataFrame, staged: DataFrame, state: Iterable[str]) -> DataFrame:
+    """Add `glider_dt` and the named `state` to stored, distinct `deployment` and `img_dt`.
 
-def match_images(images: DataFrame, series: DataFrame) -> DataFrame:
-    """Add the time and state of the nearest row in a stored series of one mode, however far off."""
-    along = by_time(images, ["deployment"], "img_dt")
-    matched = join_asof(images, _samples(series), along, "img_dt", nearest())
+    The `staged` rows of one mode are cleaned, interpolated and matched in the same blocks, so the
+    clean series is never stored.
+    """
+    rows, variables = dated_rows(staged), {name: GLIDER_STATE[name] for name in state}
+    sources = {name: x if x in rows.columns else INTERPOLATED[x] for name, x in variables.items()}
+    require_columns(rows, sources.values(), "image metadata")
+    with_camera = lookup_table(moments.select("deployment").distinct())
+    rows = rows.join(with_camera, "deployment", "left_semi")
+    along = replace(last_per_time(rows), keys=("deployment",))
+    probes = derive(moments, sample_time="img_dt")
+    found = values_of_nearest(probes, rows, along, sources, "glider_dt")
+    return derive(found, glider_dt=from_micros("glider_dt")).drop("sample_time")
+
+
+def _with_delay(matched: DataFrame) -> DataFrame:
     whole_seconds = f"floor({seconds_between('glider_dt', 'img_dt')})"
     return derive(matched, diff_dt_seconds=f"double({whole_seconds})")
 
 
-def _judge_deployments(dated: DataFrame, series: DataFrame) -> DataFrame:
+def match_to_staged(
+    images: DataFrame, staged: DataFrame, state: Iterable[str] = tuple(GLIDER_STATE)
+) -> DataFrame:
+    """Add the time and state of the nearest clean row of one mode, however far off."""
+    place = ["deployment", "img_dt"]
+    moments = materialize(images.select(place).where("img_dt IS NOT NULL").distinct())
+    return _with_delay(images.join(locate_moments(moments, staged, state), place, "left"))
+
+
+def match_to_series(images: DataFrame, series: DataFrame) -> DataFrame:
+    """`match_to_staged` for a job that has stored the clean, interpolated series already."""
+    require_columns(series, (*ROW_KEY, *GLIDER_STATE.values()), "image metadata")
+    times = {"img_dt": "sample_time", "glider_dt": "sample_time"}
+    samples = project(series, "deployment", **times, **GLIDER_STATE)
+    along = by_time(images, ["deployment"], "img_dt")
+    return _with_delay(join_asof(images, samples, along, "img_dt", nearest()))
+
+
+def _judge_deployments(dated: DataFrame, rows: DataFrame) -> DataFrame:
     names = summarise(
         dated,
         ["deployment", "time_position"],
         n_unparsed="count_if(img_dt IS NULL)",
         uneven_names="min(length(img_file)) != max(length(img_file))",
     )
+    sizes = summarise(dated_rows(rows), ["deployment"], n_rows="count(1)")
     return derive(
-        names.join(summarise(series, ["deployment"], n_rows="count(1)"), "deployment", "left"),
+        names.join(sizes, "deployment", "left"),
         reason="""CASE WHEN time_position IS NULL THEN 'no_space'
                        WHEN n_unparsed > 0 THEN 'bad_name'
                        WHEN n_rows IS NULL THEN 'no_data' END""",
@@ -88,29 +112,32 @@ def date_by_first_name(images: DataFrame) -> DataFrame:
 
 
 def write_image_metadata(
-    dated: DataFrame, series: DataFrame, store: ProductStore, data_mode: str = "delayed"
+    dated: DataFrame,
+    rows: DataFrame,
+    store: ProductStore,
+    data_mode: str = "delayed",
+    match: Callable[[DataFrame, DataFrame], DataFrame] = match_to_series,
 ) -> DataFrame:
-    """Write the metadata of the images of `date_by_first_name` from a stored, interpolated series.
+    """Write the metadata of the images of `date_by_first_name`, by their `match` to `rows`.
 
     A name that does not fit suggests a mix-up of files, so its whole deployment is refused and
     reported.
     """
-    require_columns(series, (*ROW_KEY, *GLIDER_STATE.values()), "image metadata")
     if data_mode == "rt":
         log.warning("Image metadata will rest on thinned rt data")
-    series = series.where(f"data_mode = {quote(data_mode)}")
-    verdicts = write_counted(_judge_deployments(dated, series))
+    rows = rows.where(f"data_mode = {quote(data_mode)}")
+    verdicts = write_counted(_judge_deployments(dated, rows))
     accepted = dated.join(for_join(verdicts).where("reason IS NULL"), "deployment", "left_semi")
     refused, uneven = map(verdicts.rows.where, ("reason IS NOT NULL", "uneven_names"))
     columns = ("file_path", "deployment", "img_file", *MATCH_TIMES, *GLIDER_STATE)
     metadata, *_ = run_together(
         store.spark,
-        lambda: materialize(project(match_images(accepted, series), *columns)),
+        lambda: materialize(project(match(accepted, rows), *columns)),
         lambda: store.report(refused, "refused_imagery", ["deployment"]),
         lambda: store.report(uneven, "uneven_name_lengths", ["deployment"]),
     )
-    rows = derive(metadata, data_mode=quote(data_mode))
-    store.write_text(rows, "imagery", ["img_dt", "img_file"], METADATA_FILE)
+    lines = derive(metadata, data_mode=quote(data_mode))
+    store.write_text(lines, "imagery", ["img_dt", "img_file"], METADATA_FILE)
     return metadata
 
 
@@ -124,15 +151,10 @@ def image_metadata(
 ) -> DataFrame:
     """Write the position, depth and attitude of every image, where a deployment's names all fit."""
     images = list_images(read_input(spark, data_dir, "image_files"), extension)
-    staged = read_input(spark, data_dir, "sensor_rows")
-    own_mode = staged.where(f"data_mode = {quote(data_mode)}")
-    store = ProductStore.covering(own_mode, output_root(spark, out_dir))
-    dated, series = run_together(
-        spark,
-        lambda: date_by_first_name(images),
-        lambda: camera_series(staged, images, GLIDER_STATE, data_mode),
-    )
-    return write_image_metadata(dated, series, store, data_mode)
+    staged = read_rows(spark, data_dir, data_mode)
+    store = ProductStore.covering(staged, output_root(spark, out_dir))
+    dated = date_by_first_name(images)
+    return write_image_metadata(dated, staged, store, data_mode, match_to_staged)
 
 
 def image_metadata_lenient(
@@ -144,8 +166,8 @@ def image_metadata_lenient(
     status = """CASE WHEN img_dt IS NULL THEN 'bad_name' WHEN glider_dt IS NULL THEN 'no_data'
                      ELSE 'ok' END AS status"""
     columns = ("file_path", "deployment", status, *MATCH_TIMES, *place)
-    series = camera_series(read_input(spark, data_dir, "sensor_rows"), images, place)
-    metadata = materialize(project(match_images(with_image_time(images), series), *columns))
+    matched = match_to_staged(with_image_time(images), read_rows(spark, data_dir), place)
+    metadata = materialize(project(matched, *columns))
     failed = project(metadata.where("status != 'ok'"), "file_path", "deployment", reason="status")
     write_report(failed, output_root(spark, out_dir), "unmatched_images", warn=True)
     return metadata
@@ -157,14 +179,8 @@ def image_profile_coverage(
     """Count each dive's and climb's images by depth band, to show which water the camera saw."""
     images = list_images(read_input(spark, data_dir, "image_files"))
     dated = with_image_time(images).where("img_dt IS NOT NULL")
-    staged = read_input(spark, data_dir, "sensor_rows")
-    seconds, series = run_together(
-        spark,
-        lambda: materialize(summarise(dated, ["deployment", "img_dt"], n="count(1)")),
-        lambda: camera_series(staged, images, ["depth"]),
-    )
-    along = by_time(seconds, ["deployment"], "img_dt")
-    located = match_positions(seconds, _samples(series), along, "img_dt", nearest())
+    seconds = materialize(summarise(dated, ["deployment", "img_dt"], n="count(1)"))
+    located = locate_moments(seconds, read_rows(spark, data_dir), ["depth"])
     band_top = floor_to("greatest(round(depth, 6), 0)", band_metres)
     banded = derive(located.where("depth IS NOT NULL"), band_top=band_top)
     spans = named_spans(read_input(spark, data_dir, "profile_spans").where("data_mode = 'delayed'"))

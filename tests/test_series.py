@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from driftwing.operators import rolling
 from driftwing.operators.asof import join_asof, latest, nearest
-from driftwing.operators.interpolate import interpolate, values_at
+from driftwing.operators.interpolate import interpolate, values_at, values_of_nearest
 from driftwing.operators.intervals import join_spans
 from driftwing.operators.series import by_range, by_time, cut, running_total, with_previous
 from tests.support import at, values
@@ -109,6 +109,22 @@ def test_values_at_probes_are_known_interpolated_or_null(strained):
     assert found == [(-1, None), (0, 0), (25, 2.5), (25, 2.5), (100, 10), (101, None)]
 
 
+def test_probes_get_the_interpolated_value_of_their_nearest_row(strained):
+    logged = [(0, 1, 7.0), (0, 2, 0.0), (40, 1, 9.0), (40, 2, None), (100, 1, 10.0), (200, 1, None)]
+    schema = "key STRING, time TIMESTAMP_NTZ, n LONG, value DOUBLE"
+    rows = strained.createDataFrame([("k", at(t), *rest) for t, *rest in logged], schema)
+    series = replace(by_time(rows, ["key"], "time", "n"), last_only=True)
+    probes = points(strained, [(t, float(t)) for t in (-5, 19, 20, 40, 69, 70, 150, 999)], "asked")
+    found = values_of_nearest(probes, rows, series, {"filled": "value"}, "position")
+    found = found.withColumn("matched", F.expr(f"asked + (position - {series.axis}) / 1e6"))
+    assert [row[1:] for row in values(found, "asked", "matched", "filled")] == [
+        *[(0, 0)] * 2,
+        *[(40, 4)] * 3,
+        (100, 10),
+        *[(200, None)] * 2,
+    ]
+
+
 def test_running_total_and_previous_cross_blocks(rows, record):
     counted = running_total(rows, series_of(rows), "a IS NOT NULL", "seen")
     found = in_order(with_previous(counted, series_of(rows), "a", "previous"))
