@@ -11,6 +11,7 @@ All log-odds are those of the bit that really came, so the bits themselves are n
 """
 
 import numpy as np
+from numpy.lib.stride_tricks import sliding_window_view
 
 from driftwing.llm.arrays import offsets_of
 
@@ -24,14 +25,19 @@ END = b"\n"
 # Weights and map are updated after this many bytes.
 STEP_BYTES = 64
 _MIXER_RATE, _MAP_RATE = 0.003, 0.002
-_MAP_BINS = 8
-# Final log-odds are held within this, so that the odds of four bits can be multiplied as floats.
-_SUREST = 20
+# The map is piecewise linear: the sum, by learned gains, of the log-odds held within each knot.
+# The limits keep its result within 20, so that the odds of four bits can be multiplied as floats.
+_KNOTS = np.float32([[2], [12]])
+_START_GAINS, _LEAST_GAINS, _GREATEST_GAINS = np.float32([[0, 1], [-0.2, 0.25], [1, 1.5]])
+# A text's weights are one matrix, from predictor and bit to set and bit. Only equal bits connect.
+_SAME_BIT = np.tile(np.eye(8, dtype=np.float32), (PREDICTORS, 2))
 _TEXTS_AT_ONCE = 64
 _COUNT_BYTES = 2**14
 # Log-odds are stored as whole numbers of this unit, from counts that start at the pseudo-count.
 _UNIT, _PSEUDO_COUNT = 1 / 12, 0.3
 _LEAD_IN = END * 8
+_CONTEXT_MASKS = np.uint64([[256**order - 1] for order in ORDERS])
+_ORDER_NUMBERS = np.arange(len(ORDERS), dtype=np.uint64)[:, None]
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -46,17 +52,15 @@ def _lay_out(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np
 
 def _cells(values: np.ndarray, history: np.ndarray, slot_bits: int) -> np.ndarray:
     """Where each order counts the high and the low half of these bytes."""
-    values = values.astype(np.uint64)
-    high, after_high = values >> np.uint64(4), values + np.uint64(16)
-    cells = np.empty((len(ORDERS), 2, *values.shape), np.uint64)
-    for number, order in enumerate(ORDERS):
-        first = history & np.uint64(256**order - 1)
-        first *= GOLDEN
-        first >>= np.uint64(64 - slot_bits)
-        first |= np.uint64(number << slot_bits)
-        first <<= np.uint64(4)
-        np.bitwise_or(first, high, out=cells[number, 0])
-        np.bitwise_xor(first, after_high, out=cells[number, 1])
+    slots = history.astype(np.uint64).ravel() & _CONTEXT_MASKS
+    slots *= GOLDEN
+    slots >>= 64 - slot_bits
+    slots |= _ORDER_NUMBERS << slot_bits
+    slots <<= 4
+    values = values.astype(np.uint64).ravel()
+    cells = np.empty((len(ORDERS), 2, len(values)), np.uint64)
+    np.bitwise_or(slots, values >> 4, out=cells[:, 0])
+    np.bitwise_xor(slots, values + 16, out=cells[:, 1])
     return cells.view(np.int64)
 
 
@@ -73,8 +77,7 @@ def add_counts(counts: np.ndarray, texts: list[bytes], slot_bits: int) -> None:
     inside = np.cumsum(edges, dtype=np.int8).view(bool)
     for start in range(0, len(values), _COUNT_BYTES):
         part = slice(start, start + _COUNT_BYTES)
-        seen = history[part].astype(np.uint64)[inside[part]]
-        cells = _cells(values[part][inside[part]], seen, slot_bits)
+        cells = _cells(values[part][inside[part]], history[part][inside[part]], slot_bits)
         np.add.at(counts, cells.ravel(), counts.dtype.type(1))
 
 
@@ -99,37 +102,33 @@ def _mix(
 ) -> np.ndarray:
     """The cost in nats of each byte of one step, after which `weights` and `gains` have learned.
 
-    `inputs` are by predictor, bit, text and byte of the step; `weights` by bit, text, set and
-    predictor. The second set is added to the first where `gate` is 1.
+    The first axis is always the text. The second set of weights counts where `gate` is 1.
     """
-    by_set = weights @ inputs.transpose(1, 2, 0, 3)
-    mixed = by_set[:, :, 1] * gate
-    mixed += by_set[:, :, 0]
-    bins = np.abs(mixed).clip(0, _MAP_BINS - 1).astype(np.int32)
-    bins += np.arange(0, gains.size, _MAP_BINS, dtype=np.int32)[:, None]
-    bins = bins.astype(np.intp)
-    error = (-gains).take(bins, mode="wrap")
-    error *= mixed
-    np.exp(error.clip(-_SUREST, _SUREST, out=error), out=error)
+    n, inputs = len(inputs), inputs.swapaxes(1, 2)
+    by_set = weights.swapaxes(1, 2) @ inputs
+    mixed = by_set[:, 8:] * gate
+    mixed += by_set[:, :8]
+    pieces = mixed.reshape(1, -1).clip(-_KNOTS, _KNOTS).reshape(len(_KNOTS), n, -1).swapaxes(0, 1)
+    error = np.exp(-gains @ pieces)
     inverse = 1 + error
     error /= inverse
 
-    mixed *= error
-    slopes = np.bincount(bins.ravel(), mixed.ravel(), gains.size).reshape(gains.shape)
-    np.clip(gains + _MAP_RATE * slopes, 0.25, 2, out=gains, casting="same_kind")
-    errors = np.stack([error, error * gate]).transpose(1, 2, 0, 3)
-    weights += _MIXER_RATE * _UNIT**2 * (errors @ inputs.transpose(1, 2, 3, 0))
-    return np.log(inverse.reshape(4, 2, *gate.shape).prod(axis=0)).sum(axis=0)
+    gains += _MAP_RATE * (error @ pieces.swapaxes(1, 2))
+    gains.clip(_LEAST_GAINS, _GREATEST_GAINS, out=gains)
+    by_set[:, :8] = error = error.reshape(mixed.shape)
+    np.multiply(error, gate, out=by_set[:, 8:])
+    weights += _MIXER_RATE * _UNIT**2 * _SAME_BIT * (inputs @ by_set.swapaxes(1, 2))
+    return np.log(inverse.reshape(n, 4, -1).prod(axis=1)).reshape(n, 2, -1).sum(axis=1)
 
 
-def _by_bit(by_order: np.ndarray, by_word: np.ndarray) -> np.ndarray:
-    """The mixer's inputs: the signed bytes of the packed log-odds, along an axis of their own."""
-    halves = np.moveaxis(by_word.view(np.uint32).reshape(*by_word.shape, 2), -1, 0)
-    packed = np.concatenate([by_order, halves[None]]).view(np.int32)
-    inputs = np.empty((PREDICTORS, 2, 4, *packed.shape[2:]), np.float32)
-    for bit in range(4):
-        inputs[:, :, bit] = packed << 8 * (3 - bit) >> 24
-    return inputs.reshape(PREDICTORS, 8, *packed.shape[2:])
+def _inputs(by_order: np.ndarray, by_word: np.ndarray) -> np.ndarray:
+    """The packed log-odds as floats: by text and byte, and then eight for each predictor."""
+    packed = np.empty((*by_word.shape, PREDICTORS), np.int64)
+    halves = packed.view(np.uint32).reshape(by_word.size, -1)
+    for number, half in enumerate(by_order.reshape(-1, by_word.size)):
+        halves[:, number] = half
+    packed[..., -1] = by_word
+    return packed.view(np.int8).astype(np.float32)
 
 
 def code_lengths(
@@ -142,17 +141,18 @@ def code_lengths(
     """
     values, history, starts, lengths = _lay_out(texts)
     nats, places, offsets = np.zeros(len(texts)), np.arange(STEP_BYTES), offsets_of(lengths)
+    values, history = (sliding_window_view(run, STEP_BYTES) for run in (values, history))
+    start_weights = np.kron(START_WEIGHTS, _UNIT * np.eye(8)).T.astype(np.float32, order="C")
     longest_first = np.argsort(-lengths, kind="stable")
     for first in range(0, len(texts), _TEXTS_AT_ONCE):
         group = longest_first[first : first + _TEXTS_AT_ONCE]
-        weights = np.tile(np.float32(START_WEIGHTS) * _UNIT, (8, len(group), 1, 1))
-        gains = np.ones((len(group), _MAP_BINS), np.float32)
+        weights, gains = (np.tile(x, (len(group), 1, 1)) for x in (start_weights, _START_GAINS))
         for done in range(0, lengths[group[0]], STEP_BYTES):
             group = group[lengths[group] > done]
-            at, n = starts[group, None] + done + places, len(group)
-            cells = _cells(values[at], history[at].astype(np.uint64), slot_bits)
-            by_word = word_odds.take(offsets[group, None] + done + places, mode="clip")
-            inputs = _by_bit(table.take(cells, mode="wrap"), by_word & ~1)
-            costs = _mix(inputs, (by_word & 1).astype(np.float32), weights[:, :n], gains[:n])
-            nats[group] += costs.sum(axis=1, where=done + places < lengths[group, None])
+            at, n = starts[group] + done, len(group)
+            by_order = table.take(_cells(values[at], history[at], slot_bits), mode="wrap")
+            by_word = word_odds.take((offsets[group] + done)[:, None] + places, mode="clip")
+            familiar = (by_word & 1).astype(np.float32)[:, None]
+            costs = _mix(_inputs(by_order, by_word & ~1), familiar, weights[:n], gains[:n])
+            nats[group] += (costs * (places < (lengths[group] - done)[:, None])).sum(axis=1)
     return nats / np.log(2)

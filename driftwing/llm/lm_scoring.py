@@ -26,7 +26,7 @@ from driftwing.workspace import materialize
 # At 22 bits the broadcast table has 768 MiB; at the default of 17 it has 24 MiB.
 SLOT_BITS = range(10, 23)
 _STRIPES = 256
-_WORDS_PER_BATCH = 2**20
+_WORDS_PER_BATCH = 2**19
 # A task hands on its 32-bit counts before any of them could overflow.
 _BYTES_PER_COUNT = 2**29
 _MEASURES = """doc_id BIGINT, counted BOOLEAN, n_tokens BIGINT, n_known BIGINT, log_counts DOUBLE,
@@ -97,8 +97,9 @@ def _measure(block: Block, table: np.ndarray, slot_bits: int) -> Iterator[pa.Rec
     """
     counts, word_odds = block.answers.to_numpy(), odds_by_word(block.words, block.enclosed)
     known, log_counts, shares = counts > 0, np.log10(counts + 0.5), 1 / np.maximum(counts, 1)
-    for part in block.stretches(_WORDS_PER_BATCH):
-        pa.default_memory_pool().release_unused()
+    pa.default_memory_pool().release_unused()
+    # Texts are mixed side by side, which wastes least if they are of like length.
+    for part in block.longest_first().stretches(_WORDS_PER_BATCH):
         starts = offsets_of(part.lengths)[:-1]
         texts = pc.binary_join(lists_of(part.words.take(part.slots), part.lengths), b"")
         yield pa.record_batch(

@@ -63,6 +63,16 @@ class Block(NamedTuple):
     answers: pa.Array
     enclosed: pa.Array | None
 
+    def longest_first(self) -> "Block":
+        """The same documents, by descending number of words."""
+        order = np.argsort(-self.lengths, kind="stable")
+        return self._replace(
+            doc_ids=self.doc_ids.take(order),
+            counted=self.counted.take(order),
+            lengths=self.lengths[order],
+            slots=lists_of(pa.array(self.slots), self.lengths).take(order).flatten().to_numpy(),
+        )
+
     def stretches(self, n_words: int) -> Iterator["Block"]:
         """The same documents, a few at a time: about `n_words` words, and at least one whole."""
         ends = np.cumsum(self.lengths, dtype=np.int64)
