@@ -1,8 +1,12 @@
 """Toxicity scores from the votes of the nearest labelled examples, by exact TF-IDF cosine.
 
 Abuse is a few words in a long text, so over all words the nearest texts would be those on the
-same subject. The vectors therefore hold only terms that the labels tie to toxicity, chosen by a
-likelihood-ratio test. A term is a word or the stem of a longer one, which covers unseen endings.
+same subject. Texts are therefore first compared by the telling terms, which a likelihood-ratio test
+ties to toxicity. A term is a word or the stem of a longer one, which covers unseen endings.
+
+An insult or a language with few toxic examples cannot pass that test. So a text that its telling
+terms do not show to be toxic is compared with the examples of which the same holds, by full
+vectors: every term of theirs counts, and the test's statistic is only a weight.
 
 The examples are indexed once (`block_max`) and broadcast; documents are scored where they lie.
 """
@@ -21,7 +25,7 @@ from pyspark.sql import functions as F
 from driftwing.llm.arrays import lengths_of, lists_of, offsets_of, plain_words
 from driftwing.llm.block_max import BlockMaxIndex, build_index, nearest
 from driftwing.llm.corpus import MIB, Annotator, annotate, draw, spread, text_blocks, whole_text
-from driftwing.operators.columns import summarise
+from driftwing.operators.columns import project, summarise
 from driftwing.workspace import Stored, materialize, scratch_scope, write_counted
 
 STEM_LENGTHS = range(3, 10)
@@ -31,23 +35,32 @@ _SOFTENING = 0.1
 _PRIOR_WEIGHT = 0.5
 # Log-odds per log weight of clean and of toxic votes, and a constant, before any label is seen.
 _UNCALIBRATED = (-1.0, 1.0, -1.0)
+_EVEN_ODDS = 0.5
 
 
 @dataclass(frozen=True)
 class ToxicitySettings:
-    """What is learned. The three maxima bound the model, whatever the size of the corpus."""
+    """What is learned. The three maxima bound the model, whatever the size of the corpus.
+
+    `max_terms` and `max_postings` apply to the telling terms. Full vectors are never shortened,
+    so their index, and the time to search it, grow with the examples up to `max_examples`.
+    """
 
     neighbours: int = 15
     max_examples: int = 50_000
     max_terms: int = 20_000
     max_postings: int = 2_000_000
-    # A term needs this G statistic, and this share of toxic ones among the examples that hold it.
+    # A telling term has this G statistic, and this toxic share among the examples that hold it.
     min_evidence: float = 18.0
     min_toxic_share: float = 0.8
 
 
 class ToxicityModel(NamedTuple):
-    """The terms, the indexed examples, and the coefficients from votes to log-odds."""
+    """The terms, the indexed examples, and the coefficients from votes to log-odds.
+
+    `full` has the same fields for the full vectors. It is None if the telling terms catch every
+    toxic example, as all of its votes would then be clean.
+    """
 
     terms: list[str]
     idf: np.ndarray
@@ -56,6 +69,7 @@ class ToxicityModel(NamedTuple):
     toxic: np.ndarray
     neighbours: int
     calibration: tuple[float, float, float] = _UNCALIBRATED
+    full: tuple | None = None
 
 
 def _term_counts(texts: pa.Array, known: pa.Array | None = None) -> Iterator[tuple]:
@@ -101,23 +115,33 @@ def _document_frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Reco
             yield pa.record_batch([terms, *counts], ["term", "n", "n_toxic"])
 
 
-def _telling_terms(examples: Stored, settings: ToxicitySettings) -> tuple[list[str], np.ndarray]:
-    """The terms most surely tied to toxicity, and their inverse document frequencies."""
-    total, toxic = examples.n_rows, examples.n_flagged
+def _counted_terms(examples: Stored) -> DataFrame:
+    """Each `term`, with the `n` examples and the `n_toxic` toxic ones that hold it."""
+    counts = spread(examples.rows).mapInArrow(
+        _document_frequencies, "term STRING, n BIGINT, n_toxic BIGINT"
+    )
+    return summarise(counts, ["term"], n="sum(n)", n_toxic="sum(n_toxic)")
+
+
+def _g_statistic(n: str, n_toxic: str, total: int, toxic: int) -> str:
+    """How surely the examples that hold a term differ from the rest in their toxic share."""
 
     def fit(hits: str, trials: str) -> str:
         """The log-likelihood of so many hits at their own rate."""
         parts = (hits, f"({trials} - {hits})")
-        return " + ".join(f"if({k} > 0, {k} * ln({k} / {trials}), 0)" for k in parts)
+        return " + ".join(f"if({k} > 0, {k} * ln(try_divide({k}, {trials})), 0)" for k in parts)
 
-    apart = f"{fit('n_toxic', 'n')} + {fit(f'({toxic} - n_toxic)', f'({total} - n)')}"
-    counts = spread(examples.rows).mapInArrow(
-        _document_frequencies, "term STRING, n BIGINT, n_toxic BIGINT"
-    )
+    apart = f"{fit(n_toxic, n)} + {fit(f'({toxic} - {n_toxic})', f'({total} - {n})')}"
+    return f"2 * ({apart} - ({fit(str(toxic), str(total))}))"
+
+
+def _telling_terms(examples: Stored, settings: ToxicitySettings) -> tuple[list[str], np.ndarray]:
+    """The terms most surely tied to toxicity, and their inverse document frequencies."""
+    total, toxic = examples.n_rows, examples.n_flagged
     chosen = (
-        summarise(counts, ["term"], n="sum(n)", n_toxic="sum(n_toxic)")
+        _counted_terms(examples)
         .where(f"n_toxic >= {settings.min_toxic_share} * n AND n_toxic * {total} > n * {toxic}")
-        .withColumn("evidence", F.expr(f"2 * ({apart} - ({fit(str(toxic), str(total))}))"))
+        .withColumn("evidence", F.expr(_g_statistic("n", "n_toxic", total, toxic)))
         .where(F.col("evidence") >= settings.min_evidence)
         .orderBy(F.desc("evidence"), "term")
         .limit(settings.max_terms)
@@ -126,6 +150,25 @@ def _telling_terms(examples: Stored, settings: ToxicitySettings) -> tuple[list[s
     return chosen["term"].to_pylist(), np.log((1 + total) / (1 + chosen["n"].to_numpy())) + 1
 
 
+def _all_terms(examples: Stored) -> tuple[list[str], np.ndarray, np.ndarray]:
+    """Every term, its weight, and the factors on that if a clean or a toxic holder is left out.
+
+    Where a term leans to toxicity, it counts 1 + G times in the product of two vectors.
+    """
+
+    def weight(fewer: int, fewer_toxic: int) -> str:
+        total, toxic = examples.n_rows - fewer, examples.n_flagged - fewer_toxic
+        n, n_toxic = f"(n - {fewer})", f"(n_toxic - {fewer_toxic})"
+        evidence = f"greatest({_g_statistic(n, n_toxic, total, toxic)}, 0)"
+        leaning = f"if({n_toxic} * {total} > {n} * {toxic}, {evidence}, 0)"
+        return f"if({n} > 0, (ln({1 + total} / (1 + {n})) + 1) * sqrt(1 + {leaning}), 0)"
+
+    weights = {"weight": weight(0, 0), "less_clean": weight(1, 0), "less_toxic": weight(1, 1)}
+    table = project(_counted_terms(examples), "term", **weights).toArrow().sort_by("term")
+    whole, *left_out = (table[name].to_numpy() for name in weights)
+    return table["term"].to_pylist(), whole, np.stack(left_out) / whole
+
+
 def _vectors(examples: DataFrame, terms: list[str], idf: np.ndarray) -> DataFrame:
     def start() -> Annotator:
         known = pa.array(terms, pa.string())
@@ -135,15 +178,17 @@ def _vectors(examples: DataFrame, terms: list[str], idf: np.ndarray) -> DataFram
     return materialize(vectors.withColumn("draw", F.xxhash64("text")).drop("text"))
 
 
-def _within_bounds(vectors: DataFrame, settings: ToxicitySettings) -> pa.Table:
-    """As many examples as the maxima allow, with like ones side by side."""
+def _within_bounds(vectors: DataFrame, settings: ToxicitySettings) -> DataFrame:
+    """As many examples as the maxima allow."""
     sizes = vectors.selectExpr("draw", "size(terms) AS n").orderBy("draw")
     sizes = sizes.limit(settings.max_examples).toArrow()
     fitting = np.count_nonzero(np.cumsum(sizes["n"].to_numpy()) <= settings.max_postings)
     allowed = F.col("draw") <= sizes["draw"][fitting - 1].as_py() if fitting else F.lit(False)
-    heaviest = F.expr("get(terms, int(array_position(weights, array_max(weights))) - 1)")
-    table = vectors.where(allowed).withColumns({"heaviest": heaviest, "n": F.size("terms")})
-    return table.toArrow().sort_by([(name, "ascending") for name in ("heaviest", "n", "draw")])
+    return vectors.where(allowed)
+
+
+def _vote(cosines: np.ndarray | float) -> np.ndarray | float:
+    return 1 / (1 - cosines + _SOFTENING) - 1 / (1 + _SOFTENING)
 
 
 def _votes(
@@ -161,8 +206,7 @@ def _votes(
         if own_rows is not None:
             others = np.flatnonzero(rows != own_rows[at])[: model.neighbours]
             rows, cosines = rows[others], cosines[others]
-        votes = 1 / (1 - cosines + _SOFTENING) - 1 / (1 + _SOFTENING)
-        yield np.bincount(model.toxic[rows], votes, minlength=2), rows, cosines
+        yield np.bincount(model.toxic[rows], _vote(cosines), minlength=2), rows, cosines
 
 
 def _calibration_inputs(tallies) -> np.ndarray:
@@ -184,23 +228,58 @@ def _platt_scaling(inputs: np.ndarray, toxic: np.ndarray) -> tuple[float, ...]:
     return tuple(fitted.tolist())
 
 
-def _calibrated(model: ToxicityModel, vectors: DataFrame, draws: pa.Array) -> ToxicityModel:
+def _as_if_unseen(batch: pa.RecordBatch, left_out: np.ndarray) -> pa.ListArray:
+    """The unit weights that each example would have if its own label had not been counted."""
+    lengths = lengths_of(batch["terms"])
+    rows = np.repeat(np.arange(len(batch)), lengths)
+    used, weights = (batch[name].flatten().to_numpy() for name in ("terms", "weights"))
+    weights = weights * left_out[batch["toxic"].cast(pa.int8()).to_numpy()[rows], used]
+    norms = np.sqrt(np.bincount(rows, weights**2))[rows]
+    return lists_of(pa.array(np.divide(weights, norms, out=weights, where=norms > 0)), lengths)
+
+
+def _calibrated(
+    model: ToxicityModel, vectors: DataFrame, draws: pa.Array, left_out: np.ndarray | None
+) -> ToxicityModel:
     """Fit the calibration on the votes that each example gets from all the others."""
-    shared = vectors.sparkSession.sparkContext.broadcast((tuple(model), draws))
+    shared = vectors.sparkSession.sparkContext.broadcast((tuple(model), draws, left_out))
 
     def leave_one_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        fields, indexed = shared.value
+        fields, indexed, factors = shared.value
         for batch in batches:
             batch = batch.append_column("row", pc.index_in(batch["draw"], indexed)).drop_null()
             own_rows = batch["row"].to_numpy()
-            votes = _votes(ToxicityModel(*fields), batch["terms"], batch["weights"], own_rows)
+            weights = batch["weights"] if factors is None else _as_if_unseen(batch, factors)
+            votes = _votes(ToxicityModel(*fields), batch["terms"], weights, own_rows)
             tallies = pa.array([vote[0].tolist() for vote in votes], pa.list_(pa.float64()))
             yield pa.record_batch([batch["row"], tallies], ["row", "tally"])
 
     tried = vectors.mapInArrow(leave_one_out, "row INT, tally ARRAY<DOUBLE>").toArrow()
     shared.unpersist()
-    inputs = _calibration_inputs(tried.sort_by("row")["tally"].to_pylist())
-    return model._replace(calibration=_platt_scaling(inputs, model.toxic))
+    tallies, toxic = tried.sort_by("row")["tally"].to_pylist(), model.toxic
+    if left_out is not None:
+        # Hardly any full vector lacks votes, so the fit is told that no votes mean the usual rate.
+        tallies, toxic = tallies + [[0, 0]] * len(tallies), np.tile(toxic, 2)
+    return model._replace(calibration=_platt_scaling(_calibration_inputs(tallies), toxic))
+
+
+def _indexed(
+    vectors: DataFrame,
+    terms: list[str],
+    idf: np.ndarray,
+    neighbours: int,
+    left_out: np.ndarray | None = None,
+) -> ToxicityModel:
+    """The calibrated model of these examples, with like ones side by side in its index."""
+    heaviest = F.expr("get(terms, int(array_position(weights, array_max(weights))) - 1)")
+    table = vectors.withColumns({"heaviest": heaviest, "n": F.size("terms")}).toArrow()
+    table = table.sort_by([(name, "ascending") for name in ("heaviest", "n", "draw")])
+    used, weights = (pc.list_flatten(table[name]).to_numpy() for name in ("terms", "weights"))
+    rows = np.repeat(np.arange(len(table)), lengths_of(table["terms"]))
+    index = build_index(rows, used, weights, len(terms))
+    doc_ids, toxic = table["doc_id"].to_numpy(), table["toxic"].to_numpy().astype(np.int8)
+    model = ToxicityModel(terms, idf, tuple(index), doc_ids, toxic, neighbours)
+    return _calibrated(model, vectors, table["draw"].combine_chunks(), left_out)
 
 
 def fit_toxicity(
@@ -215,39 +294,58 @@ def fit_toxicity(
         examples = _draw_examples(docs, labels.select("doc_id", "toxic"), settings.max_examples)
         terms, idf = _telling_terms(examples, settings)
         vectors = _vectors(examples.rows, terms, idf)
-        table = _within_bounds(vectors, settings)
-        used, weights = (pc.list_flatten(table[name]).to_numpy() for name in ("terms", "weights"))
-        rows = np.repeat(np.arange(len(table)), lengths_of(table["terms"]))
-        index = build_index(rows, used, weights, len(terms))
-        doc_ids, toxic = table["doc_id"].to_numpy(), table["toxic"].to_numpy().astype(np.int8)
-        model = ToxicityModel(terms, idf, tuple(index), doc_ids, toxic, settings.neighbours)
-        return _calibrated(model, vectors, table["draw"].combine_chunks())
+        model = _indexed(_within_bounds(vectors, settings), terms, idf, settings.neighbours)
+
+        def uncaught(rows: DataFrame) -> DataFrame:
+            scored = score_toxicity(rows, model, evidence=0)
+            return scored.where(F.col("score") < _EVEN_ODDS).select(*rows.columns)
+
+        if not uncaught(examples.rows.where("toxic")).count():
+            return model
+        rest = write_counted(uncaught(examples.rows), "toxic")
+        terms, weights, left_out = _all_terms(rest)
+        vectors = spread(_vectors(rest.rows, terms, weights))
+        full = _indexed(vectors, terms, weights, settings.neighbours, left_out)
+        return model._replace(full=tuple(full))
+
+
+def _judge(model: ToxicityModel, known: pa.Array, texts: pa.Array) -> tuple[np.ndarray, list]:
+    """Each text's probability by its votes, and the id, label and cosine of each voter."""
+    votes = list(_votes(model, *tf_idf(texts, known, model.idf)))
+    inputs = _calibration_inputs([vote[0] for vote in votes])
+    voters = [list(zip(model.doc_ids[rows], model.toxic[rows], near)) for _, rows, near in votes]
+    return _logistic(inputs @ model.calibration), voters
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, evidence: int = 3) -> DataFrame:
     """Add `score`, the probability that a text is toxic, and the `evidence` for it.
 
-    The evidence is that many of the nearest examples, with their labels and cosines. A text
-    without any of the model's terms, such as a null or empty one, has no neighbours and gets the
-    rate of toxicity among such examples; a model without examples gives every text 0.27. Each
-    row is scored by its text alone. Input columns with one of the two names are replaced.
+    The evidence is that many of the nearest examples, with their labels and cosines. A text that
+    the telling terms do not catch is searched by its full vector, if the model has such. A text
+    without neighbours, such as a null or empty one, gets the rate of toxicity among the examples
+    without a telling term; a model without examples gives every text 0.27. Each row is scored by
+    its text alone. Input columns with one of the two names are replaced.
     """
     shared = docs.sparkSession.sparkContext.broadcast(tuple(model))
 
     def start() -> Annotator:
         fitted = ToxicityModel(*shared.value)
         known = pa.array(fitted.terms, pa.string())
+        full = fitted.full and ToxicityModel(*fitted.full)
+        all_known = full and pa.array(full.terms, pa.string())
 
         def score(texts: pa.Array) -> dict:
-            votes = list(_votes(fitted, *tf_idf(texts, known, fitted.idf)))
-            inputs = _calibration_inputs([vote[0] for vote in votes])
-            return {
-                "score": _logistic(inputs @ fitted.calibration),
-                "evidence": [
-                    list(zip(fitted.doc_ids[rows], fitted.toxic[rows], cosines[:evidence]))
-                    for _, rows, cosines in votes
-                ],
-            }
+            scores, voters = _judge(fitted, known, texts)
+            rest = np.flatnonzero(scores < _EVEN_ODDS)
+            if full and len(rest):
+                for at, voted, found in zip(rest, *_judge(full, all_known, texts.take(rest))):
+                    if found:
+                        # Equal full vectors mean a copy, which a calibration on distinct texts
+                        # never met. The nearer a text is to one, the more its label prevails.
+                        _, label, cosine = found[0]
+                        sway = min(_vote(cosine) / _vote(1), 1)
+                        scores[at], voters[at] = (1 - sway) * voted + sway * label, found
+            return {"score": scores, "evidence": [found[:evidence] for found in voters]}
 
         return score
 

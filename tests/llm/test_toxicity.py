@@ -6,6 +6,7 @@ import pytest
 
 from driftwing.llm import queries, toxicity
 from driftwing.llm.block_max import BLOCK_ROWS, build_index, nearest
+from driftwing.llm.corpus import in_fold
 from tests.llm.texts import documents, odd_rows, prose, rows_of, shared_table
 from tests.support import data_dir
 
@@ -49,6 +50,21 @@ def test_held_out_scores_are_accurate_and_calibrated(spark):
     assert judged.score.mean() == pytest.approx(judged.toxic.mean(), abs=0.02)
 
 
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01"])
+def test_languages_with_few_examples_and_copies_of_toxic_texts_are_caught(spark, scale):
+    docs, labels = shared_table("documents", scale).to_pandas(), shared_table("labels", scale)
+    rows = list(zip(docs.doc_id, docs.text))
+    copies = [(-1 - doc, f"{text} the end") for doc, text in rows]
+    scored = queries.with_toxicity(documents(spark, rows + copies), spark.createDataFrame(labels))
+    scored = scored.selectExpr("greatest(doc_id, -1 - doc_id) AS doc_id", "score >= 0.5 AS caught")
+    scored = scored.withColumn("held_out", in_fold(queries.CLASSIFIER_FOLD)).toPandas()
+    judged = scored.merge(labels.to_pandas()).merge(docs)
+    toxic = judged[judged.toxic == 1]
+    assert toxic.caught[~toxic.held_out].all()
+    assert toxic.caught[toxic.lang != "en"].mean() > 0.85
+    assert not judged.caught[judged.toxic == 0].any()
+
+
 @pytest.fixture(scope="module")
 def labelled(spark):
     """Sixty texts, every third with the invented insult "snarg" and some ending."""
@@ -68,6 +84,17 @@ def test_odd_rows_are_clean_and_an_unseen_ending_is_caught_with_evidence(spark,
     assert [(near.doc_id % 3, near.toxic) for near in caught.evidence] == [(0, 1)] * 3
 
 
+def test_a_lone_toxic_example_counts_beside_a_common_insult(spark, labelled):
+    # The insult "vrelk" is made up for the test.
+    lone = f"{prose(7, 40)} vrelk"
+    docs = labelled[0].union(documents(spark, [(7, lone), (8, None)]))
+    labels = labelled[1].union(spark.createDataFrame([(7, 1), (8, 0)], labelled[1].schema))
+    model = toxicity.fit_toxicity(docs, labels)
+    scored = toxicity.score_toxicity(documents(spark, [*odd_rows(), (50, lone.upper())]), model)
+    [caught] = scored.where("score >= 0.5").collect()
+    assert caught.doc_id == 50 and tuple(caught.evidence[0]) == (7, 1, pytest.approx(1))
+
+
 def test_the_model_keeps_within_its_bounds(labelled):
     settings = toxicity.ToxicitySettings(max_examples=40, max_terms=2, max_postings=9)
     model = toxicity.fit_toxicity(*labelled, settings)
