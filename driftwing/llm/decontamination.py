@@ -6,21 +6,30 @@ under its zeros are ignored. The masks are checked to be lossless: wherever the
 in a window, some seed escapes them all. Each seed that both sides share is verified on the words
 around it, so the result is exact. Everything is done by built-in Spark functions.
 
+An item that is shorter than a window has to occur whole, with substitutions at no higher rate. Such
+items have shorter masks of their own, and cost a second pass over the corpus if there are any.
+
 The corpus is not shuffled. Its seeds first pass a broadcast bit set of the benchmark's seeds,
 whose size has a fixed bound, and only those that pass take their surroundings into the join.
 """
 
+import logging
+from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 from itertools import combinations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from driftwing.llm.corpus import spread, whole_text
-from driftwing.operators.columns import project, summarise
+from driftwing.operators.columns import derive, project, summarise
 from driftwing.operators.lookup import for_join, lookup_table
 from driftwing.workspace import write_counted
 
+log = logging.getLogger(__name__)
+
+_WORDS = r"regexp_extract_all(lower(text), '[\\p{L}\\p{M}\\p{N}]+', 0)"
 # The bit set has at most 2^21 rows of 64 bits: 16 MiB of bits, however large the benchmark is.
 _FILTER_ROW = "shiftrightunsigned(seed, 43)"
 _FILTER_BIT = "shiftleft(1L, int(seed & 63))"
@@ -33,10 +42,14 @@ class SpacedSeeds:
     window: int = 13
     max_substitutions: int = 2
     masks: tuple[str, ...] = ("11001111", "11101011")
+    # A lone word is no passage: it would condemn every text that uses it.
+    min_item_words: int = 2
 
     def __post_init__(self) -> None:
         if len({len(mask) for mask in self.masks}) != 1 or not all(self.kept_places):
             raise ValueError("Masks must be equally long and each keep a word")
+        if not 1 <= self.min_item_words <= self.window:
+            raise ValueError("min_item_words must be from 1 to the window")
         placed = [
             {start + place for place in places}
             for places in self.kept_places
@@ -59,75 +72,124 @@ class SpacedSeeds:
     @property
     def kept_places(self) -> list[list[int]]:
         """For each mask, the places of its ones."""
-        return [[at for at, kept in enumerate(mask) if kept == "1"] for mask in self.masks]
+        return [_kept_places(mask) for mask in self.masks]
+
+    def allowed(self, n_words: int) -> int:
+        """The substitutions allowed in an item that is no longer than a window."""
+        return self.max_substitutions * n_words // self.window
+
+    def short_mask(self, n_words: int) -> str:
+        """A lossless mask for such an item: it fits in more often than words may be substituted."""
+        return "1" * (n_words // (self.allowed(n_words) + 1))
+
 
+def _kept_places(mask: str) -> list[int]:
+    return [at for at, kept in enumerate(mask) if kept == "1"]
 
-def _seeds(texts: DataFrame, seeds: SpacedSeeds) -> DataFrame:
+
+def _seeds(texts: DataFrame, masks: Sequence[str]) -> DataFrame:
     """A row for every mask at every word `at` of `text`, with the `words` and the `seed`."""
-    words = r"regexp_extract_all(lower(text), '[\\p{L}\\p{M}\\p{N}]+', 0)"
-    places = f"if(size(words) >= {seeds.span}, sequence(0, size(words) - {seeds.span}), NULL)"
-    hashes = ", ".join(
-        f"xxhash64({number}, {', '.join(f'words[at + {place}]' for place in kept)})"
-        for number, kept in enumerate(seeds.kept_places)
-    )
+    span = min(map(len, masks))
+    places = f"if(size(words) >= {span}, sequence(0, size(words) - {span}), NULL)"
+
+    def hashed(mask: str) -> str:
+        kept = ", ".join(f"get(words, at + {place})" for place in _kept_places(mask))
+        return f"xxhash64({int(mask, 2)}, {kept})"
+
     # Before a plain `explode`, Spark would add a filter that splits each text a second time.
     return (
-        texts.withColumn("words", F.expr(words))
+        texts.withColumn("words", F.expr(_WORDS))
         .selectExpr("*", f"explode_outer({places}) AS at")
         .where("at IS NOT NULL")
-        .selectExpr("*", f"explode_outer(array({hashes})) AS seed")
+        .selectExpr("*", f"explode_outer(array({', '.join(map(hashed, masks))})) AS seed")
     )
 
 
-def _surroundings(seeds: SpacedSeeds) -> str:
-    """The words of all windows that hold the seed; null beyond the ends of the text."""
-    return f"array({', '.join(f'get(words, at + {i})' for i in range(-seeds.lead, seeds.window))})"
+def _surroundings(reach: range) -> str:
+    """The words at these distances from the seed's start; null beyond the ends of the text."""
+    return f"array({', '.join(f'get(words, at + {i})' for i in reach)})"
 
 
-def _fewest_substitutions(seeds: SpacedSeeds) -> str:
-    """Of the windows that lie within both `found` and `passage`, the best one's mismatches.
+def _verified(text_seeds: DataFrame, item_seeds: DataFrame, reach: range, count: str) -> DataFrame:
+    """The shared seeds around which no more words are `changed` than the item has `allowed`.
 
-    An item that is shorter than a window has to be found whole and unchanged.
+    `count` gives their number from the surroundings: `found` in the text, `passage` in the item.
     """
-    differs = [f"int(found[{at}] != passage[{at}])" for at in range(seeds.lead + seeds.window)]
-    windows = [" + ".join(differs[at : at + seeds.window]) for at in range(seeds.lead + 1)]
-    whole = " AND ".join(
-        f"(passage[{at}] IS NULL OR passage[{at}] <=> found[{at}])" for at in range(len(differs))
-    )
-    return f"least(if(short AND {whole}, 0, NULL), {', '.join(windows)})"
-
-
-def _overlaps(docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds) -> DataFrame:
-    """A row for each contaminated pair of `doc_id` and `text_hash`, made ready for joining."""
-    item_seeds = project(
-        _seeds(benchmark.select("item_id", whole_text()), seeds),
-        "item_id",
-        "seed",
-        passage=_surroundings(seeds),
-        short=f"size(words) < {seeds.window}",
-    )
+    keys = ["seed", "span", "allowed"]
+    item_seeds = project(item_seeds, "item_id", *keys, passage=_surroundings(reach))
     # Items that share a template enter the join once for it, under the least of their ids.
-    passages = write_counted(
-        summarise(item_seeds, ["seed", "passage", "short"], item_id="min(item_id)")
-    )
+    passages = write_counted(summarise(item_seeds, [*keys, "passage"], item_id="min(item_id)"))
     bit_set = summarise(
         project(passages.rows, "seed", filter_row=_FILTER_ROW),
         ["filter_row"],
         filter_bits=f"bit_or({_FILTER_BIT})",
     )
 
-    texts = spread(docs.select("doc_id", F.xxhash64("text").alias("text_hash"), whole_text()))
     passes = F.expr(f"{_FILTER_ROW} = filter_row AND filter_bits & {_FILTER_BIT} != 0")
-    likely = _seeds(texts, seeds).join(F.broadcast(bit_set), passes, "left_semi")
-    hits = project(likely, "doc_id", "text_hash", "at", "seed", found=_surroundings(seeds))
+    likely = text_seeds.join(F.broadcast(bit_set), passes, "left_semi")
+    hits = project(likely, "doc_id", "text_hash", "at", "seed", found=_surroundings(reach))
     # Dealing out the hits evens out a run of leaking texts, and keeps the long verification out
     # of the generated loop over all words.
-    verified = (
+    return (
         hits.hint("rebalance")
         .join(for_join(passages), "seed")
-        .withColumn("changed", F.expr(_fewest_substitutions(seeds)))
-        .where(f"changed <= {seeds.max_substitutions}")
+        .withColumn("changed", F.expr(count))
+        .where("changed <= allowed")
+        .select("doc_id", "text_hash", "item_id", "changed", "at", "span")
     )
+
+
+def _window_hits(texts: DataFrame, items: DataFrame, seeds: SpacedSeeds) -> DataFrame:
+    """Hits of long items, by the best of the windows that hold the seed in both text and item."""
+    items = items.where(f"n_words >= {seeds.window}")
+    items = derive(items, span=F.lit(seeds.span), allowed=F.lit(seeds.max_substitutions))
+    reach = range(-seeds.lead, seeds.window)
+    differs = [f"int(found[{at}] != passage[{at}])" for at in range(len(reach))]
+    windows = [" + ".join(differs[at : at + seeds.window]) for at in range(seeds.lead + 1)]
+    fewest = f"least(NULL, {', '.join(windows)})"
+    return _verified(_seeds(texts, seeds.masks), _seeds(items, seeds.masks), reach, fewest)
+
+
+def _short_hits(
+    texts: DataFrame, items: DataFrame, seeds: SpacedSeeds, lengths: list[int]
+) -> DataFrame:
+    """Hits of the items of these `lengths`. The whole item must lie within the text."""
+    masks = {n: seeds.short_mask(n) for n in lengths}
+
+    def seeded(n: int) -> DataFrame:
+        found = _seeds(items.where(f"n_words = {n}"), [masks[n]])
+        return derive(found, span=F.lit(len(masks[n])), allowed=F.lit(seeds.allowed(n)))
+
+    reach = range(min(len(masks[n]) - n for n in lengths), max(lengths))
+    changed = " + ".join(
+        f"if(passage[{at}] IS NULL, 0, int(found[{at}] != passage[{at}]))"
+        for at in range(len(reach))
+    )
+    item_seeds = reduce(lambda done, more: done.union(more), map(seeded, lengths))
+    return _verified(_seeds(texts, sorted({*masks.values()})), item_seeds, reach, changed)
+
+
+def _short_lengths(items: DataFrame, seeds: SpacedSeeds) -> list[int]:
+    """The lengths below a window to search for. Items too short to be searched are reported."""
+    short = items.where(f"n_words < {seeds.window}")
+    found = sorted(summarise(short, ["n_words"], n="count(1)", item_id="min(item_id)").collect())
+    if left_out := [row for row in found if row.n_words < seeds.min_item_words]:
+        log.warning(
+            "%d benchmark items have fewer than %d words and match nothing, such as item %s",
+            sum(row.n for row in left_out),
+            seeds.min_item_words,
+            left_out[-1].item_id,
+        )
+    return [row.n_words for row in found if row.n_words >= seeds.min_item_words]
+
+
+def _overlaps(docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds) -> DataFrame:
+    """A row for each contaminated pair of `doc_id` and `text_hash`, made ready for joining."""
+    items = derive(benchmark.select("item_id", whole_text()), n_words=f"size({_WORDS})")
+    texts = spread(docs.select("doc_id", F.xxhash64("text").alias("text_hash"), whole_text()))
+    verified = _window_hits(texts, items, seeds)
+    if lengths := _short_lengths(items, seeds):
+        verified = verified.union(_short_hits(texts, items, seeds, lengths))
     return lookup_table(
         summarise(
             verified,
@@ -136,7 +198,7 @@ def _overlaps(docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds) -> Data
             item_id="min(item_id)",
             substitutions="min(changed)",
             first_word="min(at)",
-            last_word=f"max(at) + {seeds.span - 1}",
+            last_word="max(at + span) - 1",
         )
     )
 
@@ -154,9 +216,9 @@ def find_contamination(
     `benchmark` has `item_id` and `text`. Words are runs of letters and digits in lower case, so
     changed punctuation hides nothing. `n_hits` counts the verified seeds, `item_id` is the least
     item among them, `substitutions` the fewest in any window, and `first_word` and `last_word`
-    (from 0) enclose the seeds. Texts and items that are null or shorter than a mask match
-    nothing. Rows with a null or repeated doc_id are judged by their own text. Other columns are
-    ignored.
+    (from 0) enclose the seeds. Null texts match nothing. Nor do items that are null or have fewer
+    than `seeds.min_item_words` words, which are counted in a warning. Rows with a null or repeated
+    doc_id are judged by their own text. Other columns are ignored.
     """
     rows = docs.select("doc_id", "text")
     overlaps = _overlaps(rows, benchmark, seeds)

@@ -2,6 +2,7 @@
 
 import random
 import re
+from itertools import combinations
 
 import numpy as np
 import pytest
@@ -39,6 +40,31 @@ def test_overlaps_equal_those_of_all_windows(request, session):
     )
 
 
+@pytest.mark.parametrize("session", ["spark", "strained"])
+def test_short_items_are_found_wherever_a_substitution_falls(request, session):
+    spark = request.getfixturevalue(session)
+    items, cases = [[f"w{n}x{at}" for at in range(n)] for n in range(2, 14)], []
+    for item in items:
+        allowed = 0 if len(item) < 7 else 1 if len(item) < 13 else 2
+        cases += [(item[1:], None), (item[:-1], None)]
+        for n in range(allowed + 2):
+            for places in combinations(range(len(item)), n):
+                words = ["other" if at in places else word for at, word in enumerate(item)]
+                cases += [(x, n if n <= allowed else None) for x in (words, ["a", *words, "z"])]
+    docs = documents(spark, [(doc, " ".join(words)) for doc, (words, _) in enumerate(cases)])
+    found = find_contamination(docs, benchmark_of(spark, list(map(" ".join, items))))
+    assert rows_of(found, "doc_id", "contaminated", "substitutions") == in_order(
+        (doc, n is not None, n) for doc, (_, n) in enumerate(cases)
+    )
+
+
+def test_items_that_are_no_passage_are_reported(spark, caplog):
+    docs, benchmark = documents(spark, [(1, "just one")]), benchmark_of(spark, [None, "?", "One"])
+    assert drop_contaminated(docs, benchmark).count() == 1
+    assert "3 benchmark items have fewer than 2 words" in caplog.text
+    assert drop_contaminated(docs, benchmark, SpacedSeeds(min_item_words=1)).count() == 0
+
+
 def test_planted_passages_are_found_without_python(spark):
     with recorded_plans() as plans:
         found = queries.benchmark_overlaps(
@@ -57,8 +83,9 @@ def test_odd_rows_stay_and_leaks_go_whatever_their_id(spark):
         (None, item.upper().replace(" ", ",\n")),
         (4, f"{prose(1, 60_000)} {item}"),
         *[(77, f"well {short}!")] * 2,
+        (78, short.replace("all", "too")),
     ]
-    clean = [*odd_rows(), (78, short.replace("all", "too"))]
+    clean = [*odd_rows(), (79, short.replace("it all", "here too"))]
     docs = documents(spark, clean + leaks, "seed", "n_hits", "text_hash", "item_id")
     kept = drop_contaminated(docs, benchmark_of(spark, [item, item, short, None, "", "one"]))
     assert kept.dtypes == docs.dtypes and rows_of(kept, "doc_id", "text") == in_order(clean)
