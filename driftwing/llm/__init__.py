@@ -1,8 +1,9 @@
 """Operators that prepare a text corpus for training language models.
 
 Filtering      `toxicity`, `language`, `quality`, `lm_scoring`
-Duplicates     `simhash`, `decontamination`
-Output         `bpe`, `token_files`, `sharding`, `warc`
+Duplicates     `simhash`, `decontamination`, `periodic_runs`
+Selection      `resampling`
+Output         `bpe`, `word_bpe`, `token_files`, `sharding`, `warc`
 
 `queries` applies each of them to the tables of a data folder. Nothing else in the library
 depends on this package.

@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from driftwing.llm import bpe, sharding, token_files, warc
+from driftwing.llm import bpe, resampling, sharding, token_files, warc, word_bpe
 from driftwing.llm.corpus import in_fold, read_corpus
 from driftwing.llm.decontamination import find_contamination
 from driftwing.llm.language import fit_dictionaries, identify_language
 from driftwing.llm.lm_scoring import score_texts
+from driftwing.llm.periodic_runs import find_runs
 from driftwing.llm.pretokens import tokenizer_file
 from driftwing.llm.quality import fit_references, judge_quality
 from driftwing.llm.simhash import near_duplicate_groups
@@ -20,6 +21,7 @@ LANGUAGE_MODEL_FOLD = 1
 TOXIC_FROM = 0.5
 BPE_RANKS = "byte_bpe_multi_50k.tiktoken"
 OUTPUT_TOKENIZER = "byte_bpe_50k.json"
+WORD_TOKENIZER = "word_bpe_49k.json"
 N_SHARDS = 64
 
 
@@ -117,6 +119,43 @@ def token_file_round_trip(
     return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
+def importance_draws(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's likeness to the benchmark, and its rank if it is among those drawn."""
+    docs = read_corpus(spark, data_dir).select("doc_id", "text")
+    gains = resampling.fit_gains(docs, read_corpus(spark, data_dir, "benchmark"))
+    ranked = resampling.rank_draws(resampling.weigh(docs, gains).drop("text"))
+    return ranked.select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def report_runs(docs: DataFrame) -> DataFrame:
+    """Each row's strongest periodic run, with digests of all its runs and its collapsed text."""
+    lines = r"transform(runs, x -> concat(concat_ws(',', x.start, x.length, x.period), '\n'))"
+    return find_runs(docs.select("doc_id", "text")).selectExpr(
+        "doc_id",
+        "bigint(size(runs)) AS n_runs",
+        "strongest.*",
+        "1000 * strongest.length DIV strongest.period AS exponent_milli",
+        f"sha2(array_join({lines}, ''), 256) AS runs_sha256",
+        "sha2(collapsed, 256) AS collapsed_sha256",
+    )
+
+
+def periodic_run_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which documents say the same words over and over, where, and how often."""
+    return report_runs(read_corpus(spark, data_dir))
+
+
+def word_bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Digests of each document's ids in the word-end vocabulary, and of their decoded text."""
+    vocabulary = word_bpe.read_vocabulary(tokenizer_file(WORD_TOKENIZER))
+    return word_bpe.round_trip(read_corpus(spark, data_dir), vocabulary).selectExpr(
+        "doc_id",
+        "bigint(size(ids)) AS n_tokens",
+        "sha2(array_join(CAST(ids AS ARRAY<STRING>), ' '), 256) AS ids_sha256",
+        "sha2(decoded, 256) AS decoded_sha256",
+    )
+
+
 QUERIES = {
     query.__name__: query
     for query in (
@@ -130,5 +169,8 @@ QUERIES = {
         benchmark_overlaps,
         warc_round_trip,
         token_file_round_trip,
+        importance_draws,
+        periodic_run_report,
+        word_bpe_round_trip,
     )
 }
