@@ -13,6 +13,7 @@ import hashlib
 import io
 from collections.abc import Iterable, Iterator
 from datetime import UTC, datetime
+from operator import itemgetter
 
 import pyarrow as pa
 import zstandard
@@ -32,7 +33,7 @@ from driftwing.llm.warc_records import (
     parse_pages,
     read_pages,
 )
-from driftwing.operators.columns import summarise
+from driftwing.operators.columns import derive, project, summarise
 from driftwing.operators.lookup import lookup_table
 from driftwing.session import task_count
 from driftwing.sinks.stores import open_file, open_store, publish
@@ -41,8 +42,7 @@ from driftwing.workspace import materialize, qualified
 _INDEX = "page_id BIGINT, url STRING, file STRING, offset BIGINT, length BIGINT"
 _RECORDS = """page_id BIGINT, url STRING, record_type STRING, record_id STRING,
     refers_to_record STRING, payload_digest STRING, payload BINARY"""
-# The dictionary learns from at most this much of each sampled payload.
-_SAMPLE_BYTES = 16 * 1024
+_BLANK_PAGE = {"page_id": None, "url": None, "payload": b""}
 
 
 def _up_to(items: Iterable, size_of, limit: int) -> Iterator[list]:
@@ -68,15 +68,26 @@ def _with_originals(pages: DataFrame, min_payload_bytes: int) -> DataFrame:
     return keyed.join(repeated, "key", "left").selectExpr(*pages.columns, original)
 
 
-def _train_dictionary(pages: DataFrame, date: str, size: int, n_samples: int) -> bytes:
-    """A dictionary from records drawn by hash; none if they are too few to learn from."""
-    heads = pages.withColumn("payload", F.substring("payload", 1, _SAMPLE_BYTES))
-    drawn = draw(heads, n_samples, "page_id", "url").collect()
-    records = [page_record(page.asDict(), date) for page in drawn]
+def _sample(pages: DataFrame, count: int, max_bytes: int) -> list[dict]:
+    """Whole pages drawn by hash. Their sizes are looked at first, so no more is ever collected."""
+    numbered = derive(pages, lot="xxhash64(page_id, url, payload)")
+    sizes = project(numbered, "lot", size="length(payload) + coalesce(octet_length(url), 0)")
+    chosen = set()
+    for lot, size in draw(sizes, count, "lot").collect():
+        if size <= max_bytes and lot not in chosen:
+            chosen.add(lot)
+            max_bytes -= size
+    drawn = numbered.where(f"lot IN ({', '.join([*map(str, chosen), 'NULL'])})").distinct()
+    return sorted((page.asDict() for page in drawn.collect()), key=itemgetter("lot"))
+
+
+def _train_dictionary(sample: list[dict], date: str, size: int) -> bytes:
+    """A trained dictionary, or the records themselves if they are too few to learn from."""
+    records = [page_record(page, date) for page in sample or [_BLANK_PAGE]]
     try:
         return zstandard.train_dictionary(size, records, k=1024, d=8).as_bytes()
     except zstandard.ZstdError:
-        return b""
+        return b"".join(records)[:size]
 
 
 def write_archives(
@@ -86,6 +97,7 @@ def write_archives(
     min_payload_bytes: int = 0,
     dictionary_bytes: int = 110 * 1024,
     dictionary_samples: int = 1000,
+    sample_bytes: int = 16 * MIB,
     archive_bytes: int = 64 * MIB,
     level: int = 3,
 ) -> DataFrame:
@@ -95,7 +107,11 @@ def write_archives(
     page_id (then url; null is least) is a response and the others revisit it. Rows that repeat
     that page in full are responses too. Null html is empty, a null url is `about:blank`, and a
     null page_id is left out of the record. Other columns are ignored. Records are dated
-    `captured_at`, by default now. An empty table gives an empty index and no archive.
+    `captured_at`, by default now. An empty table gives an empty index and no archive, and a very
+    long page is one record like any other.
+
+    The dictionary is learned from whole pages: at most `dictionary_samples`, with at most
+    `sample_bytes` in all.
     """
     spark, folder = pages.sparkSession, qualified(pages.sparkSession, folder)
     date = (captured_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
@@ -104,12 +120,13 @@ def write_archives(
         F.make_valid_utf8("url").alias("url"),
         whole_text("html").cast("binary").alias("payload"),
     )
-    dictionary = _train_dictionary(pages, date, dictionary_bytes, dictionary_samples)
+    sample = _sample(pages, dictionary_samples, sample_bytes)
+    dictionary = _train_dictionary(sample, date, dictionary_bytes)
     index_schema = to_arrow_schema(StructType.fromDDL(_INDEX))
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, root = open_store(folder)
-        trained = zstandard.ZstdCompressionDict(dictionary) if dictionary else None
+        trained = zstandard.ZstdCompressionDict(dictionary)
         compress = zstandard.ZstdCompressor(level, trained, write_checksum=True).compress
         records = (
             (page["page_id"], page["url"], compress(page_record(page, date)))

@@ -103,9 +103,9 @@ def parse_pages(stream: BinaryIO) -> Iterator[dict]:
 
 
 def dictionary_frame(dictionary: bytes) -> bytes:
-    """The skippable frame that leads an archive. It is left out if there is no dictionary."""
+    """The skippable frame that leads an archive."""
     packed = zstandard.compress(dictionary)
-    return struct.pack(_FRAME_HEAD, _DICTIONARY_MAGIC, len(packed)) + packed if dictionary else b""
+    return struct.pack(_FRAME_HEAD, _DICTIONARY_MAGIC, len(packed)) + packed
 
 
 def open_decompressor(archive: BinaryIO) -> zstandard.ZstdDecompressor:

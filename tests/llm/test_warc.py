@@ -10,7 +10,7 @@ import zstandard
 from pyspark.errors import PythonException
 
 from driftwing.llm import queries, sql, warc
-from tests.llm.texts import in_order, odd_rows, rows_of
+from tests.llm.texts import in_order, odd_rows, prose, rows_of
 from tests.support import assert_same_table, run_sql
 
 PAGE = "page_id BIGINT, url STRING, html STRING"
@@ -83,3 +83,15 @@ def test_files_of_failed_attempts_are_ignored_and_cut_ones_noticed(spark, tmp_pa
     archive.write_bytes(archive.read_bytes()[: last.offset])
     with pytest.raises(PythonException, match="as many records"):
         warc.read_records(spark, str(tmp_path)).count()
+
+
+@pytest.mark.parametrize("sample_bytes", [10, 10**6])
+def test_even_an_archive_of_one_page_starts_with_its_dictionary(spark, tmp_path, sample_bytes):
+    html = prose(1, 5000) + "</html>"
+    pages = spark.createDataFrame([(1, "u", html)], PAGE)
+    [entry] = warc.write_archives(pages, str(tmp_path), sample_bytes=sample_bytes).collect()
+    archive = (tmp_path / "archives" / entry.file).read_bytes()
+    magic, length = struct.unpack_from("<II", archive)
+    dictionary = zstandard.decompress(archive[8 : 8 + length])
+    assert magic == 0x184D2A5D and (html.encode() in dictionary) == (sample_bytes > len(html))
+    assert rows_of(warc.read_records(spark, str(tmp_path)), "payload") == [(html.encode(),)]
