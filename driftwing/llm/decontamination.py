@@ -8,12 +8,12 @@ around it, so the result is exact. Everything is done by built-in Spark function
 
 An item that is shorter than a window has to occur whole, with substitutions at no higher rate. Such
 items have shorter masks of their own, and cost a second pass over the corpus if there are any.
+Every item is searched, and each hit is reported with its length. Only the verdict has a threshold.
 
 The corpus is not shuffled. Its seeds first pass a broadcast bit set of the benchmark's seeds,
 whose size has a fixed bound, and only those that pass take their surroundings into the join.
 """
 
-import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
@@ -25,10 +25,9 @@ from pyspark.sql import functions as F
 from driftwing.llm.corpus import spread, whole_text
 from driftwing.operators.columns import derive, project, summarise
 from driftwing.operators.lookup import for_join, lookup_table
+from driftwing.operators.ranking import keep_last
 from driftwing.workspace import write_counted
 
-log = logging.getLogger(__name__)
-
 _WORDS = r"regexp_extract_all(lower(text), '[\\p{L}\\p{M}\\p{N}]+', 0)"
 # The bit set has at most 2^21 rows of 64 bits: 16 MiB of bits, however large the benchmark is.
 _FILTER_ROW = "shiftrightunsigned(seed, 43)"
@@ -42,14 +41,14 @@ class SpacedSeeds:
     window: int = 13
     max_substitutions: int = 2
     masks: tuple[str, ...] = ("11001111", "11101011")
-    # A lone word is no passage: it would condemn every text that uses it.
-    min_item_words: int = 2
+    # Fewer words in a row are shared by chance, as "of the" is, and condemn no text.
+    min_overlap_words: int = 7
 
     def __post_init__(self) -> None:
         if len({len(mask) for mask in self.masks}) != 1 or not all(self.kept_places):
             raise ValueError("Masks must be equally long and each keep a word")
-        if not 1 <= self.min_item_words <= self.window:
-            raise ValueError("min_item_words must be from 1 to the window")
+        if not 1 <= self.min_overlap_words <= self.window:
+            raise ValueError("min_overlap_words must be from 1 to the window")
         placed = [
             {start + place for place in places}
             for places in self.kept_places
@@ -115,7 +114,7 @@ def _verified(text_seeds: DataFrame, item_seeds: DataFrame, reach: range, count:
 
     `count` gives their number from the surroundings: `found` in the text, `passage` in the item.
     """
-    keys = ["seed", "span", "allowed"]
+    keys = ["seed", "span", "allowed", "overlap_words"]
     item_seeds = project(item_seeds, "item_id", *keys, passage=_surroundings(reach))
     # Items that share a template enter the join once for it, under the least of their ids.
     passages = write_counted(summarise(item_seeds, [*keys, "passage"], item_id="min(item_id)"))
@@ -135,7 +134,7 @@ def _verified(text_seeds: DataFrame, item_seeds: DataFrame, reach: range, count:
         .join(for_join(passages), "seed")
         .withColumn("changed", F.expr(count))
         .where("changed <= allowed")
-        .select("doc_id", "text_hash", "item_id", "changed", "at", "span")
+        .select("doc_id", "text_hash", "item_id", "changed", "at", "span", "overlap_words")
     )
 
 
@@ -169,38 +168,26 @@ def _short_hits(
     return _verified(_seeds(texts, sorted({*masks.values()})), item_seeds, reach, changed)
 
 
-def _short_lengths(items: DataFrame, seeds: SpacedSeeds) -> list[int]:
-    """The lengths below a window to search for. Items too short to be searched are reported."""
-    short = items.where(f"n_words < {seeds.window}")
-    found = sorted(summarise(short, ["n_words"], n="count(1)", item_id="min(item_id)").collect())
-    if left_out := [row for row in found if row.n_words < seeds.min_item_words]:
-        log.warning(
-            "%d benchmark items have fewer than %d words and match nothing, such as item %s",
-            sum(row.n for row in left_out),
-            seeds.min_item_words,
-            left_out[-1].item_id,
-        )
-    return [row.n_words for row in found if row.n_words >= seeds.min_item_words]
-
-
 def _overlaps(docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds) -> DataFrame:
-    """A row for each contaminated pair of `doc_id` and `text_hash`, made ready for joining."""
+    """The longest overlaps of each pair of `doc_id` and `text_hash`, made ready for joining."""
     items = derive(benchmark.select("item_id", whole_text()), n_words=f"size({_WORDS})")
+    items = derive(items, overlap_words=f"least(n_words, {seeds.window})")
     texts = spread(docs.select("doc_id", F.xxhash64("text").alias("text_hash"), whole_text()))
     verified = _window_hits(texts, items, seeds)
-    if lengths := _short_lengths(items, seeds):
+    short = items.where(f"n_words BETWEEN 1 AND {seeds.window - 1}").select("n_words").distinct()
+    if lengths := sorted(n_words for [n_words] in short.collect()):
         verified = verified.union(_short_hits(texts, items, seeds, lengths))
-    return lookup_table(
-        summarise(
-            verified,
-            ["doc_id", "text_hash"],
-            n_hits="count(1)",
-            item_id="min(item_id)",
-            substitutions="min(changed)",
-            first_word="min(at)",
-            last_word="max(at + span) - 1",
-        )
+    by_length = summarise(
+        verified,
+        ["doc_id", "text_hash", "overlap_words"],
+        n_hits="count(1)",
+        item_id="min(item_id)",
+        substitutions="min(changed)",
+        first_word="min(at)",
+        last_word="max(at + span) - 1",
     )
+    longest = keep_last(by_length, ["doc_id", "text_hash"], ["overlap_words"])
+    return lookup_table(derive(longest, contaminated=f"overlap_words >= {seeds.min_overlap_words}"))
 
 
 def _same_row(docs: DataFrame, overlaps: DataFrame):
@@ -214,19 +201,23 @@ def find_contamination(
     """One row per input row: `doc_id`, `contaminated`, and the evidence.
 
     `benchmark` has `item_id` and `text`. Words are runs of letters and digits in lower case, so
-    changed punctuation hides nothing. `n_hits` counts the verified seeds, `item_id` is the least
-    item among them, `substitutions` the fewest in any window, and `first_word` and `last_word`
-    (from 0) enclose the seeds. Null texts match nothing. Nor do items that are null or have fewer
-    than `seeds.min_item_words` words, which are counted in a warning. Rows with a null or repeated
-    doc_id are judged by their own text. Other columns are ignored.
+    changed punctuation hides nothing. `overlap_words` is the length of the longest overlap: a
+    window, or a whole shorter item. From `seeds.min_overlap_words` on, the text is contaminated.
+    Of the overlaps of that length, `n_hits` counts the verified seeds, `item_id` is the least
+    item, `substitutions` the fewest in any, and `first_word` and `last_word` (from 0) enclose the
+    seeds.
+
+    Null and empty texts and items match nothing, and very long ones are searched whole. Rows with
+    a null or repeated doc_id are judged by their own text. An empty benchmark leaves all rows
+    clean, and an empty corpus gives none. Other columns are ignored.
     """
     rows = docs.select("doc_id", "text")
     overlaps = _overlaps(rows, benchmark, seeds)
     return rows.join(overlaps, _same_row(rows, overlaps), "left").select(
         rows["doc_id"],
-        F.col("n_hits").isNotNull().alias("contaminated"),
+        F.coalesce("contaminated", F.lit(False)).alias("contaminated"),
         F.coalesce("n_hits", F.lit(0)).alias("n_hits"),
-        *("item_id", "substitutions", "first_word", "last_word"),
+        *("item_id", "substitutions", "first_word", "last_word", "overlap_words"),
     )
 
 
@@ -234,5 +225,5 @@ def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds = SpacedSeeds()
 ) -> DataFrame:
     """The rows that `find_contamination` finds clean, with all their columns unchanged."""
-    overlaps = _overlaps(docs, benchmark, seeds)
+    overlaps = _overlaps(docs, benchmark, seeds).where("contaminated")
     return docs.join(overlaps, _same_row(docs, overlaps), "left_anti")

@@ -52,17 +52,22 @@ def test_short_items_are_found_wherever_a_substitution_falls(request, session):
                 words = ["other" if at in places else word for at, word in enumerate(item)]
                 cases += [(x, n if n <= allowed else None) for x in (words, ["a", *words, "z"])]
     docs = documents(spark, [(doc, " ".join(words)) for doc, (words, _) in enumerate(cases)])
-    found = find_contamination(docs, benchmark_of(spark, list(map(" ".join, items))))
+    benchmark = benchmark_of(spark, list(map(" ".join, items)))
+    found = find_contamination(docs, benchmark, SpacedSeeds(min_overlap_words=2))
     assert rows_of(found, "doc_id", "contaminated", "substitutions") == in_order(
         (doc, n is not None, n) for doc, (_, n) in enumerate(cases)
     )
 
 
-def test_items_that_are_no_passage_are_reported(spark, caplog):
-    docs, benchmark = documents(spark, [(1, "just one")]), benchmark_of(spark, [None, "?", "One"])
-    assert drop_contaminated(docs, benchmark).count() == 1
-    assert "3 benchmark items have fewer than 2 words" in caplog.text
-    assert drop_contaminated(docs, benchmark, SpacedSeeds(min_item_words=1)).count() == 0
+def test_common_phrases_are_reported_with_their_length_but_condemn_no_text(spark):
+    passage = prose(1, 20)
+    docs = documents(spark, [(1, "just one"), (2, "one of the few"), (3, f"of the {passage}")])
+    benchmark = benchmark_of(spark, [None, "?", "One", "Of the", passage])
+    found = find_contamination(docs, benchmark)
+    expected = [(1, False, 1, 2), (2, False, 2, 3), (3, True, 13, 4)]
+    assert rows_of(found, "doc_id", "contaminated", "overlap_words", "item_id") == expected
+    assert rows_of(drop_contaminated(docs, benchmark), "doc_id") == [(1,), (2,)]
+    assert drop_contaminated(docs, benchmark, SpacedSeeds(min_overlap_words=1)).count() == 0
 
 
 def test_planted_passages_are_found_without_python(spark):
