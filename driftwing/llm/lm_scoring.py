@@ -131,8 +131,8 @@ def score_texts(
     - `bits_per_byte`, the same per byte, which is the figure to filter on.
 
     A null or empty text is just its end. Without training rows every byte costs eight bits.
-    Rows with a null or repeated doc_id are scored and counted one by one. Other columns are
-    ignored.
+    Rows with a null or repeated doc_id are scored and counted one by one. A very long text is
+    counted and scored whole, and an empty table gives no rows. Other columns are ignored.
     """
     texts = docs.select("doc_id", whole_text(), training.eqNullSafe(True).alias("counted"))
     table = fit_predictors(texts.where("counted"), slot_bits)

@@ -9,7 +9,8 @@ words, and for each position the slot of its word among them:
    word of the corpus, and shuffles the answers back to the blocks, whose positions never move.
 3. `unpack` gives a task the block's words and answers, to be reassembled by position.
 
-The most frequent word is sent once per block, like the rarest, so no key is hot.
+The most frequent word is sent once per block. Where even that would be too much for one task, the
+blocks first pool their words in groups, and those again, so no key is hot at any size.
 """
 
 import zlib
@@ -27,10 +28,13 @@ from pyspark.sql import functions as F
 
 from driftwing.llm.arrays import lengths_of, lists_of
 from driftwing.llm.corpus import MIB, spread, text_blocks
+from driftwing.operators.columns import derive
 from driftwing.session import input_bytes, task_count
-from driftwing.workspace import materialize_bucketed
+from driftwing.workspace import materialize, materialize_bucketed
 
 BLOCK_BYTES = 32 * MIB
+# A task takes the words of about this many blocks, or groups of blocks, at most.
+FAN_IN = 4096
 _SPLIT_BYTES = 2 * MIB
 _INPUT_PER_WORD_BUCKET = 8 * MIB
 _PARCEL = "STRUCT<bucket: BIGINT, words: ARRAY<BINARY>, counts: ARRAY<INT>>"
@@ -50,6 +54,7 @@ class WordBlocks(NamedTuple):
     n_buckets: int
     word_buckets: int
     n_tasks: int
+    n_blocks: int
 
 
 class Block(NamedTuple):
@@ -161,7 +166,50 @@ def cut_blocks(docs: DataFrame, split: Splitter, block_bytes: int = BLOCK_BYTES)
     # A bucket is one task. With many more buckets than blocks, few get more than one.
     n_buckets = min(max(4 * tasks, 16 * input_bytes(docs) // BLOCK_BYTES), most)
     stored = materialize_bucketed(rows.mapInArrow(cut, _BLOCK), "block", n_buckets)
-    return WordBlocks(stored, n_buckets, word_buckets, 2 * tasks)
+    return WordBlocks(stored, n_buckets, word_buckets, 2 * tasks, stored.count())
+
+
+def _totals(parcels: pa.Table) -> tuple[pa.DictionaryArray, pa.Array]:
+    """All items of some parcels, and the summed count of each distinct one."""
+    items = pc.dictionary_encode(parcels["items"].combine_chunks().flatten())
+    totals = np.bincount(items.indices, parcels["counts"].combine_chunks().flatten())
+    return items, pa.array(totals.astype(np.int64))
+
+
+def _addressed(parcels: pa.Table, answers: pa.Array) -> pa.Table:
+    replies = lists_of(answers, lengths_of(parcels["items"]))
+    return parcels.select(["block", "bucket"]).append_column("answers", replies)
+
+
+def _pool(parcels: pa.Table) -> pa.Table:
+    """A group's parcels for one bucket as a single parcel, with its items in order."""
+    items, totals = _totals(parcels)
+    order = pc.sort_indices(items.dictionary)
+    lists = (lists_of(values.take(order), [len(order)]) for values in (items.dictionary, totals))
+    address = (parcels["pool"][:1], parcels["bucket"][:1])
+    return pa.table([*address, *lists], ["block", "bucket", "items", "counts"])
+
+
+def _hand_down(parcels: pa.Table, pooled: pa.Table) -> pa.Table:
+    items, _ = _totals(parcels)
+    places = _inverse(pc.sort_indices(items.dictionary).to_numpy())[items.indices]
+    return _addressed(parcels, pooled["answers"].combine_chunks().flatten().take(places))
+
+
+def _replies(blocks: WordBlocks, parcels: DataFrame, answer: Answer, schema: str) -> DataFrame:
+    def reply(bucket: pa.Table) -> pa.Table:
+        items, totals = _totals(bucket)
+        return _addressed(bucket, answer(items.dictionary, totals).take(items.indices))
+
+    if blocks.n_blocks <= FAN_IN:
+        by_bucket = parcels.repartition(blocks.n_tasks, "bucket").groupBy("bucket")
+        return by_bucket.applyInArrow(reply, schema)
+    pools = blocks._replace(n_blocks=-(-blocks.n_blocks // FAN_IN))
+    pooling = materialize(parcels.withColumn("pool", F.pmod(F.xxhash64("block"), pools.n_blocks)))
+    by_pool = pooling.repartition(blocks.n_tasks, "pool", "bucket").groupBy("pool", "bucket")
+    pooled = by_pool.applyInArrow(_pool, derive(parcels, counts="array(bigint(NULL))").schema)
+    answered = materialize(_replies(pools, pooled, answer, schema))
+    return by_pool.cogroup(answered.groupBy("block", "bucket")).applyInArrow(_hand_down, schema)
 
 
 def exchange(blocks: WordBlocks, parcels: DataFrame, answer: Answer, answer_type: str) -> DataFrame:
@@ -169,17 +217,8 @@ def exchange(blocks: WordBlocks, parcels: DataFrame, answer: Answer, answer_type
 
     A parcel has a `block` and a `bucket`, and lists of `items` and their `counts`.
     """
-
-    def reply(bucket: pa.Table) -> pa.Table:
-        items = pc.dictionary_encode(bucket["items"].combine_chunks().flatten())
-        totals = np.bincount(items.indices, bucket["counts"].combine_chunks().flatten())
-        answers = answer(items.dictionary, pa.array(totals.astype(np.int64))).take(items.indices)
-        replies = lists_of(answers, lengths_of(bucket["items"]))
-        return bucket.select(["block", "bucket"]).append_column("answers", replies)
-
     schema = f"block BIGINT, bucket BIGINT, answers ARRAY<{answer_type}>"
-    by_bucket = parcels.repartition(blocks.n_tasks, "bucket").groupBy("bucket")
-    replies = by_bucket.applyInArrow(reply, schema).repartition(blocks.n_buckets, "block")
+    replies = _replies(blocks, parcels, answer, schema).repartition(blocks.n_buckets, "block")
     return replies.groupBy("block").agg(F.expr("collect_list(struct(bucket, answers)) replies"))
 
 

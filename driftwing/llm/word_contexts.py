@@ -3,8 +3,8 @@
 A table of fixed size would fill up with the beginnings of a large corpus's words and stop
 learning. These counts are therefore sparse, and are never gathered in one place. A *cell* is the
 hash of a word's beginning, followed by the next byte. Each block sends its distinct cells to the
-buckets of their hashes, and gets back the log-odds of their bits over the whole corpus. Even the
-most frequent beginning is at most 256 cells of a block.
+buckets of their hashes, and gets back the log-odds of their bits over the whole corpus. Every
+byte of every word is counted, and even the most frequent beginning is at most 256 cells of a block.
 """
 
 from collections.abc import Iterator
@@ -22,10 +22,15 @@ _HASH_BITS = 48
 _WORDS_AT_ONCE = 2**13
 # A beginning is familiar once it was counted this often.
 _FAMILIAR = 64
-# Longer beginnings are nearly all unique, so the bytes after them are left to the other predictors.
-# They share one cell, which is never counted and so has even odds.
-_LONGEST_CONTEXT = 8
-_UNCOUNTED = 2 ** (_HASH_BITS + 8) - 1
+# A beginning longer than this is nearly always unique, so its last few bytes stand for it.
+WHOLE_BYTES, TAIL_BYTES = 8, 3
+
+
+def _scrambled(numbers: np.ndarray) -> np.ndarray:
+    numbers = numbers * GOLDEN
+    for shift in (32, 29):
+        numbers = (numbers ^ numbers >> shift) * GOLDEN
+    return numbers
 
 
 def _cells(words: pa.Array) -> np.ndarray:
@@ -34,12 +39,12 @@ def _cells(words: pa.Array) -> np.ndarray:
     values = joined_bytes(words).astype(np.uint64)
     starts = np.repeat(offsets_of(lengths)[:-1], lengths)
     places = (np.arange(len(values)) - starts).view(np.uint64)
-    terms = (places + 1 << 8 | values) * GOLDEN
-    for shift in (32, 29):
-        terms = (terms ^ terms >> shift) * GOLDEN
+    terms = _scrambled(places + 1 << 8 | values)
     before = np.cumsum(terms) - terms
-    hashes = (before - before[starts]) >> 64 - _HASH_BITS
-    return np.where(places > _LONGEST_CONTEXT, _UNCOUNTED, (hashes << 8 | values).view(np.int64))
+    hashes, late = before - before[starts], np.flatnonzero(places > WHOLE_BYTES)
+    tails = sum(values[late - 1 - back] << 8 * back for back in range(TAIL_BYTES))
+    hashes[late] = _scrambled(~tails)
+    return (hashes >> 64 - _HASH_BITS << 8 | values).view(np.int64)
 
 
 def _numbered_cells(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -54,7 +59,6 @@ def count_cells(words: pa.Array, counts: np.ndarray) -> tuple[np.ndarray, np.nda
     cells, numbers = _numbered_cells(words)
     totals, order = np.zeros(len(cells), counts.dtype), np.argsort(cells)
     np.add.at(totals, numbers, np.repeat(counts, pc.binary_length(words)))
-    totals[cells == _UNCOUNTED] = 0
     return cells[order], totals[order]
 
 

@@ -1,5 +1,6 @@
 """The baseline against SQL, and context mixing by what must hold of a probability model."""
 
+import math
 import random
 import re
 import zlib
@@ -12,7 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from driftwing.llm import context_mixing as model
-from driftwing.llm import queries, sql, word_contexts
+from driftwing.llm import queries, sql, word_blocks, word_contexts
 from driftwing.llm.lm_scoring import score_texts, spelled
 from tests.llm.texts import documents, in_order, odd_rows, prose, rows_of, write_corpus
 from tests.support import assert_same_table, run_sql
@@ -24,10 +25,15 @@ def tokens_of(texts: list[bytes]) -> list[bytes]:
     return [token for text in texts for token in re.findall(rb"[^ ]* |[^ ]+", text)]
 
 
-def paths_of(token: bytes) -> list[str]:
-    """The bits up to and including each bit of a token's first nine bytes."""
-    bits = "".join(f"{byte:08b}" for byte in token[:9])
-    return [bits[: at + 1] for at in range(len(bits))]
+def cells_of(token: bytes) -> list[str]:
+    """Each byte's bits after its context: the token so far, or its last three of many."""
+    contexts = (token[:at] if at <= 8 else [token[at - 3 : at]] for at in range(len(token)))
+    return [f"{context}{byte:08b}" for context, byte in zip(contexts, token)]
+
+
+def paths_of(*cells: str) -> list[str]:
+    """Each cell up to and including each of its bits."""
+    return [cell[: len(cell) - 7 + bit] for cell in cells for bit in range(8)]
 
 
 class PlainModel:
@@ -38,13 +44,12 @@ class PlainModel:
         model.add_counts(counts, texts, BITS)
         assert counts.sum() == 2 * len(model.ORDERS) * sum(map(len, texts))
         self.table, self.paths = model.log_odds(counts), Counter()
-        beginnings = Counter(x[: n + 1] for x in tokens_of(texts) for n in range(len(x[:9])))
-        for beginning, count in beginnings.items():
-            self.paths.update(dict.fromkeys(paths_of(beginning)[-8:], count - 1))
+        for cell, count in Counter(x for word in tokens_of(texts) for x in cells_of(word)).items():
+            self.paths.update(dict.fromkeys(paths_of(cell), count - 1))
 
     def word_odds(self, token: bytes) -> np.ndarray:
         counts = np.zeros((2, len(token), 8), np.int64)
-        for at, path in enumerate(paths_of(token)):
+        for at, path in enumerate(paths_of(*cells_of(token))):
             opposite = path[:-1] + "10"[int(path[-1])]
             counts[:, at // 8, at % 8] = self.paths[path], self.paths[opposite]
         odds, first = model.bit_odds(*counts), counts[:, :, 0]
@@ -120,7 +125,9 @@ def test_words_are_still_learned_when_the_table_is_full(spark):
     assert costs[1] < 0.6 * costs[2]
 
 
-def test_scores_equal_those_of_one_machine_scoring_each_text_alone(strained):
+@pytest.mark.parametrize("fan_in", [3, word_blocks.FAN_IN])
+def test_scores_equal_those_of_one_machine_scoring_each_text_alone(strained, monkeypatch, fan_in):
+    monkeypatch.setattr(word_blocks, "FAN_IN", fan_in)
     rows = [(doc, spelled((text or "").encode())) for doc, text in odd_rows()]
     plain = PlainModel([text for doc, text in rows if doc is not None and doc > 3])
     docs = documents(strained, odd_rows(), "score", "counted")
@@ -134,6 +141,49 @@ def test_scores_equal_those_of_one_machine_scoring_each_text_alone(strained):
     )
 
 
+def bit_by_bit(training: list[bytes], text: bytes) -> float:
+    """A text's bits, with unhashed counts in dictionaries and one scalar update for each bit."""
+
+    def contexts(spelling: bytes) -> list[list[str]]:
+        led, by_word = b"\n" * 5 + spelling, (x for t in tokens_of([spelling]) for x in cells_of(t))
+        return [
+            [*(f"{n}{led[at + 5 - n : at + 5]}{byte:08b}" for n in (2, 3, 5)), next(by_word)]
+            for at, byte in enumerate(spelling)
+        ]
+
+    def stretch(path: str, step: int) -> float:
+        ratio = (counts[path] + 0.3) / (counts[path[:-1] + "10"[int(path[-1])]] + 0.3)
+        return step * round(12 * math.log(ratio) / step) / 12
+
+    counts, cells = Counter(), [row for each in training for row in contexts(each)]
+    counts.update(path for row in cells for path in paths_of(*row[:3]))
+    for cell, n in Counter(row[3] for row in cells).items():
+        counts.update(dict.fromkeys(paths_of(cell), n - 1))
+    weights, gains, total = np.array([model.START_WEIGHTS] * 8), np.array([0.0, 1]), 0
+    for at, row in enumerate(contexts(text)):
+        if at % 64 == 0:
+            gains = gains.clip([-0.2, 0.25], [1, 1.5])
+            weights_now, gains_now = weights.copy(), gains.copy()
+        gate = np.array([1, counts[row[3][:-8] + "0"] + counts[row[3][:-8] + "1"] >= 64])
+        for bit, paths in enumerate(zip(*map(paths_of, row))):
+            inputs = np.array([*map(stretch, paths, (1, 1, 1, 1 if bit else 2))])
+            pieces = np.clip(gate @ weights_now[bit] @ inputs, [-2, -12], [2, 12])
+            missed = 1 / (1 + math.exp(gains_now @ pieces))
+            total -= math.log2(1 - missed)
+            gains += 0.002 * missed * pieces
+            weights[bit] += 0.003 * missed * np.outer(gate, inputs)
+    return total
+
+
+def test_scores_equal_those_of_a_loop_over_single_bits(spark):
+    texts = [prose(seed, 150, "ba ke li") for seed in range(6)]
+    docs = documents(spark, list(enumerate(texts)))
+    scored = rows_of(score_texts(docs, F.col("doc_id") < 4, 18), "doc_id", "bits_per_byte")
+    spellings = [f"{text} \n".encode() for text in texts]
+    expected = [bit_by_bit(spellings[:4], each) / len(each) for each in spellings]
+    assert [bits for _, bits in scored] == pytest.approx(expected, rel=1e-4)
+
+
 def test_without_training_every_byte_costs_eight_bits(spark):
     scored = score_texts(documents(spark, [(1, "a b"), (2, None)]), F.lit(False), BITS).collect()
     assert [row.bits_per_byte for row in scored] == pytest.approx([8, 8])
