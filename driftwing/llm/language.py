@@ -106,6 +106,7 @@ def identify_language(
     `score` is its probability if each byte saved doubles the odds. A tie goes to the language
     that sorts first. Null texts, texts without a letter, and all texts if no language is known
     are `und`, with score and margin zero, and rejected. Each row is judged by its text alone.
+    A very long text counts whole, and an empty table stays empty.
     """
     names = np.array([*dictionaries.languages, UNDETERMINED], object)
     shared = docs.sparkSession.sparkContext.broadcast(dictionaries.samples)

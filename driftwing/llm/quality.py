@@ -214,6 +214,7 @@ def judge_quality(
     `reference` is the nearest language (the first of equals), `char_distance` and `word_distance`
     are the distances from it, and `divergent` says that one is too great. Without references
     they are null and false. Each row is judged by its text alone, whatever its `lang` claims.
+    A very long text counts whole, and an empty table stays empty.
     """
     shared = docs.sparkSession.sparkContext.broadcast((_class_table(), [*map(tuple, references)]))
 

@@ -46,7 +46,8 @@ def assign_shards(
     """Add each row's `slot`, by the hash of its `key` as text, and the `shard` that owns it.
 
     Nothing is shuffled. Rows with equal keys share a shard, and so do all with a null key. Input
-    columns with one of the two names are replaced.
+    columns with one of the two names are replaced. Texts are not read, so their length does not
+    matter, and an empty table stays empty.
     """
     owners = pa.array(fill_table(shards, table_size), pa.int32())
     slots = pa.array(range(table_size), pa.int32())

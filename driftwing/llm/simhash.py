@@ -119,6 +119,7 @@ def near_duplicate_groups(
     `component_id` is the least doc_id reachable over links of at most `max_distance` differing
     bits. Null and blank texts have fingerprint zero and link like any other. Repeated rows each
     get a row and each count. A null doc_id never names a group. Other columns are ignored.
+    A very long text counts whole, and an empty table gives no rows.
     """
     rows = docs.select("doc_id", "text")
     marked = materialize(add_fingerprints(rows, shingle_words).drop("text"))

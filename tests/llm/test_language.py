@@ -1,6 +1,7 @@
 """Language identification against held-out documents, and its rejections."""
 
 import pytest
+import zstandard
 
 from driftwing.llm import queries
 from driftwing.llm.language import Dictionaries, fit_dictionaries, identify_language
@@ -33,6 +34,27 @@ def test_the_whole_text_decides_and_odd_rows_are_undetermined(spark):
     assert (accepted[12], accepted[50]) == ("aa", "bb") and 7 not in accepted
 
 
+def plain_size(text: bytes, sample: bytes) -> int:
+    options = {"source_size": 1024, "dict_size": len(sample), "min_match": 4}
+    settings = zstandard.ZstdCompressionParameters.from_level(5, **options)
+    dictionary = zstandard.ZstdCompressionDict(sample, zstandard.DICT_TYPE_RAWCONTENT)
+    dictionary.precompute_compress(compression_params=settings)
+    compressor = zstandard.ZstdCompressor(dict_data=dictionary, compression_params=settings)
+    return sum(len(compressor.compress(text[at : at + 1024])) for at in range(0, len(text), 1024))
+
+
+def test_verdicts_equal_those_of_compressing_each_text_by_hand(spark):
+    samples = {"aa": prose(1, 3000).encode(), "bb": prose(1, 3000, OTHER).encode()}
+    texts = [f"{prose(n, 20 * n + 1)} {prose(n, 200, OTHER)}" for n in range(2, 40)]
+    docs = documents(spark, [(n, f"{text.upper()}!") for n, text in enumerate(texts)])
+    for row in identify_language(docs, Dictionaries([*samples], [*samples.values()])).collect():
+        letters = f"{texts[row.doc_id]} ".encode()
+        (least, best), (second, _) = sorted((plain_size(letters, samples[x]), x) for x in samples)
+        margin = max(1 - least / min(second, plain_size(letters, b"")), 0)
+        assert (row.lang_pred, row.rejected) == (best, margin < 0.02)
+        assert (row.margin, row.score) == pytest.approx((margin, 1 / (1 + 2 ** (least - second))))
+
+
 def test_a_tie_goes_to_the_first_language_and_is_rejected(spark):
     twins = Dictionaries(["aa", "bb"], [prose(1, 900).encode()] * 2)
     found = identify_language(documents(spark, [(1, prose(2, 90))]), twins)

@@ -1,5 +1,10 @@
 """Counts against SQL, the distance against known values, and verdicts against labels."""
 
+import math
+import re
+from collections import Counter
+from statistics import median
+
 import numpy as np
 import pytest
 
@@ -22,6 +27,48 @@ def test_known_distances():
     )
 
 
+def plain_classes(text: str) -> list[int]:
+    patterns = ("[a-z]", "[A-Z]", "[0-9]", " ", "[.,]", "[!?]", "[#+]", r"\x00")
+    return [len(re.findall(pattern, text)) for pattern in patterns]
+
+
+def plain_comparison(counts: list, reference: list, limit: float, guard: int) -> tuple[float, bool]:
+    pairs = [(a / sum(counts), b / sum(reference)) for a, b in zip(counts, reference)]
+    squared = sum(x * math.log2(2 * x / sum(pair)) / 2 for pair in pairs for x in pair if x)
+    noise = (len(counts) - 1) / (4 * math.log(2) * sum(counts))
+    return math.sqrt(squared), sum(counts) >= guard and squared > limit**2 + noise
+
+
+def test_distances_and_verdicts_equal_those_worked_out_text_by_text(spark):
+    def words(*texts: str) -> Counter:
+        return Counter(re.findall("[a-z0-9]+", " ".join(texts).lower()))
+
+    def compared(text: str, lang: str) -> tuple:
+        own = [each for _, each, its_lang in rows if its_lang == lang]
+        steps = ([math.ceil(1000 * n / len(each)) for n in plain_classes(each)] for each in own)
+        by_class = plain_comparison(plain_classes(text), [*map(median, zip(*steps))], 0.18, 40)
+        both = words(text), words(*own)
+        common = sorted(both[1], key=lambda word: (-both[1][word], word))[:16]
+        counts = ([*(x[w] for w in common), x.total() - sum(x[w] for w in common)] for x in both)
+        by_word = plain_comparison(*counts, 0.22, 25)
+        return by_class[0] + by_word[0], lang, by_class[0], by_word[0], by_class[1] or by_word[1]
+
+    # The language "cc" has the very texts of "bb", so that the two tie.
+    syllables = {"aa": "ba ke li mo", "bb": "zu ra fi", "cc": "zu ra fi"}
+    rows = [
+        (n, prose(n, 10 + 30 * n, pool) + " Yes, 42 #+!" * (n % 3) ** 5, lang)
+        for lang, pool in syllables.items()
+        for n in range(12)
+    ]
+    docs = documents(spark, rows)
+    judged = judge_quality(docs, fit_references(docs)).collect()
+    for row in judged:
+        _, lang, *distances, divergent = min(compared(row.text, lang) for lang in syllables)
+        assert (row.reference, row.kept) == (lang, not (divergent or row.base_failed))
+        assert [row.char_distance, row.word_distance] == pytest.approx(distances)
+    assert {row.divergent for row in judged} == {True, False}
+
+
 def test_verdicts_agree_with_the_labels(spark):
     verdicts = queries.quality_verdicts(spark, data_dir("sf0.01")).toPandas()
     judged = verdicts[~verdicts.base_failed].merge(shared_table("labels").to_pandas())

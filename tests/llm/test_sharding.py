@@ -4,7 +4,7 @@ from collections import Counter
 
 import pyarrow.parquet as pq
 import pytest
-from xxhash import xxh64_digest
+from xxhash import xxh64_digest, xxh64_intdigest
 
 from driftwing.llm import queries
 from driftwing.llm.sharding import TABLE_SIZE, assign_shards, fill_table
@@ -18,6 +18,19 @@ def test_shards_own_equally_many_slots_in_any_order():
     assert fill_table([5, 2, 9, 2], 101) == fill_table([2, 5, 9], 101)
 
 
+@pytest.mark.parametrize(("shards", "size"), [([4], 2), ([0, 3, 9], 11), (range(64), 1009)])
+def test_the_table_equals_that_from_written_out_preferences(shards, size):
+    def preferences(shard: int) -> list[int]:
+        first, step = (xxh64_intdigest(b"%d" % shard, seed) for seed in (1, 2))
+        return [(first + turn * (step % (size - 1) + 1)) % size for turn in range(size)]
+
+    wishes, owners = {shard: preferences(shard) for shard in shards}, {}
+    for turn in range(size):
+        shard = shards[turn % len(shards)]
+        owners[next(slot for slot in wishes[shard] if slot not in owners)] = shard
+    assert fill_table(shards, size) == [owners[slot] for slot in range(size)]
+
+
 def test_removing_a_shard_moves_few_slots_of_the_others():
     before, after = fill_table(range(64)), fill_table(set(range(64)) - {17})
     assert sum(old not in (17, new) for old, new in zip(before, after)) < 0.01 * TABLE_SIZE
