@@ -1,47 +1,66 @@
 """From raw documents to the token ids of a clean training corpus.
 
 Each stage takes `(spark, docs, sf_dir)`, where `sf_dir` is the data folder that also holds the
-`labels` and the `benchmark`. All but the last return the rows that they keep, unchanged.
+`labels` and the `benchmark`. All but the last return the rows that they keep, unchanged, whatever
+further columns those have. Every stage reads whole texts, and leaves an empty table empty.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from driftwing.llm.corpus import read_corpus
-from driftwing.llm.decontamination import drop_contaminated
+from driftwing.llm.decontamination import SpacedSeeds, drop_contaminated
 from driftwing.llm.queries import TOXIC_FROM, with_language, with_tokens, with_toxicity
 from driftwing.llm.simhash import drop_near_duplicates
 from driftwing.workspace import materialize
 
 
-def _set_aside(docs: DataFrame) -> DataFrame:
-    """What the classifiers read, and the whole `row`, where their results cannot touch it."""
-    return docs.select("doc_id", "text", "lang", F.struct("*").alias("row"))
+def _set_aside(docs: DataFrame, *read: str) -> DataFrame:
+    """What a classifier reads, and the whole `row`, where its results cannot touch it."""
+    return docs.select("doc_id", "text", *read, F.struct("*").alias("row"))
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents that are more likely clean than toxic; all, if none has a label."""
+    """Keep the documents that are more likely clean than toxic; all, if none has a label.
+
+    A null or empty text gets no votes, and so stays unless most such texts are toxic. Repeated
+    rows share their fate.
+    """
     scored = with_toxicity(_set_aside(docs), read_corpus(spark, sf_dir, "labels"))
     return scored.where(F.col("score") < TOXIC_FROM).select("row.*")
 
 
 def drop_unidentified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents whose language is clear. Null texts and those without a letter go."""
-    return with_language(_set_aside(docs)).where("NOT rejected").select("row.*")
+    """Keep the documents whose language is clear. Null texts and those without a letter go.
+
+    A tie between languages is not clear. Repeated rows share their fate.
+    """
+    return with_language(_set_aside(docs, "lang")).where("NOT rejected").select("row.*")
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row, with the least doc_id, of each group of exact, near or repeated copies."""
+    """Keep one row, with the least doc_id, of each group of exact, near or repeated copies.
+
+    All null, empty and blank texts are one such group.
+    """
     return drop_near_duplicates(docs, shingle_words=3, max_distance=2)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents that hold no passage of a benchmark item."""
-    return drop_contaminated(docs, read_corpus(spark, sf_dir, "benchmark"))
+    """Keep the documents that hold no passage of a benchmark item, nor all of a shorter one.
+
+    An item too short to be told from chance drops nothing. Null and empty texts stay, and repeated
+    rows share their fate.
+    """
+    seeds = SpacedSeeds(min_overlap_words=7)
+    return drop_contaminated(docs, read_corpus(spark, sf_dir, "benchmark"), seeds)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """`doc_id`, `n_tokens` and `ids` of every row, with digests by which to verify them."""
+    """`doc_id`, `n_tokens` and `ids` of every row, with digests by which to verify them.
+
+    A null or empty text has no ids, and a repeated row is encoded as often as it occurs.
+    """
     return with_tokens(docs)
 
 
