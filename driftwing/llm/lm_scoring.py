@@ -119,7 +119,7 @@ def _measure(block: Block, table: np.ndarray, slot_bits: int) -> Iterator[pa.Rec
 
 
 def score_texts(
-    docs: DataFrame, training: Column, slot_bits: int = 17, block_bytes: int = 20 * MIB
+    docs: DataFrame, training: Column, slot_bits: int = 17, block_bytes: int = 14 * MIB
 ) -> DataFrame:
     """Score every row with models of the rows for which `training` holds (null: it does not).
 
