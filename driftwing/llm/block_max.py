@@ -1,80 +1,142 @@
-"""Exact nearest neighbours among sparse vectors by a block-max index (Ding and Suel, 2011).
+"""Exact nearest neighbours among sparse vectors, by a block-max inverted index.
 
-The indexed rows are cut into blocks. Beside a term's postings in a block stands their greatest
-weight, from which a query gets an upper bound for each block. Blocks are opened from the highest
-bound down, until none is left that could change the result.
+The search is MaxScore (Turtle and Flood, 1995) with bounds per block (Ding and Suel, 2011). The
+short lists of rare terms weigh most and are read whole. The long lists hold nearly all postings.
+They are cut into blocks of rows. What they can add to a row is bounded by their greatest weights in
+its block, and by the lengths of the two vectors within them. A block is opened only if by both
+bounds one of its rows might still enter the result.
+
+Many queries are searched at once, so that each block is opened once for all that need it.
 """
 
 from typing import NamedTuple
 
 import numpy as np
 
-from driftwing.llm.arrays import ranges
+from driftwing.llm.arrays import offsets_of, ranges
+
+BLOCK_ROWS = 32
+# Products are compared in whole units of this size, so the order of summing cannot decide a tie.
+_UNIT = 1e-9
+# So many of a query's most promising blocks are opened first, to raise the bar for the others.
+_FIRST_BLOCKS = 4
+# A list is long if it holds more than one in so many rows.
+_LONG_SHARE = 16
+_CELLS_AT_ONCE = 2**19
+
+
+class SparseLists(NamedTuple):
+    """Lists of these `lengths`, one after the other, of distinct numbers with positive weights."""
 
-BLOCK_ROWS = 64
-# Products are compared after rounding, so that the order of summing cannot decide a tie.
-_DECIMALS = 9
+    lengths: np.ndarray
+    numbers: np.ndarray
+    weights: np.ndarray
+
+    @property
+    def owners(self) -> np.ndarray:
+        """For each entry, the list that it is in."""
+        return np.repeat(np.arange(len(self.lengths), dtype=np.int32), self.lengths)
 
 
-class BlockMaxIndex(NamedTuple):
-    """Postings sorted by term and row. A run is the postings of one term in one block."""
+class _Block(NamedTuple):
+    """The postings of the long lists within one block: a weight for each of its terms and rows."""
 
-    term_runs: np.ndarray
-    run_block: np.ndarray
-    run_max: np.ndarray
-    run_postings: np.ndarray
-    rows: np.ndarray
+    terms: np.ndarray
     weights: np.ndarray
 
 
-def build_index(
-    rows: np.ndarray, terms: np.ndarray, weights: np.ndarray, n_terms: int
-) -> BlockMaxIndex:
-    """Index positive weights. Bounds are tightest if similar rows have neighbouring numbers."""
-    order = np.lexsort((rows, terms))
-    rows, terms, weights = rows[order].astype(np.int32), terms[order], weights[order]
-    blocks = rows // BLOCK_ROWS
-    starts = np.flatnonzero(np.diff(terms, prepend=-1) | np.diff(blocks, prepend=-1))
-    return BlockMaxIndex(
-        term_runs=np.searchsorted(terms[starts], np.arange(n_terms + 1)),
-        run_block=blocks[starts],
-        run_max=np.maximum.reduceat(weights, starts),
-        run_postings=np.append(starts, len(rows)),
-        rows=rows,
-        weights=weights,
-    )
-
-
-def nearest(
-    index: BlockMaxIndex, terms: np.ndarray, weights: np.ndarray, count: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """The `count` rows with the greatest positive product with a query, and those products.
-
-    They are ordered from the best down. Of equal products, the lower row comes first.
+class BlockMaxIndex:
+    """An index of `n_rows` vectors, given as each term's list of rows.
+
+    `n_matching` counts the postings of all query terms so far, and `n_opened` those that were read.
     """
-    first, last = index.term_runs[terms], index.term_runs[terms + 1]
-    runs, run_weight = ranges(first, last), np.repeat(weights, last - first)
-    bounds = np.bincount(index.run_block[runs], run_weight * index.run_max[runs])
-    blocks = np.argsort(-bounds, kind="stable")
-    run_turn = np.argsort(blocks)[index.run_block[runs]]
-
-    best, products = np.empty(0, np.int64), np.empty(0)
-    opened, hopeful = 0, np.count_nonzero(bounds)
-    while opened < hopeful:
-        stop = min(8 * (opened + 1), hopeful)
-        due = np.flatnonzero((run_turn >= opened) & (run_turn < stop))
-        begin, end = index.run_postings[runs[due]], index.run_postings[runs[due] + 1]
-        postings = ranges(begin, end)
-        places = np.repeat(run_turn[due] - opened, end - begin) * BLOCK_ROWS
-        sums = np.bincount(
-            places + index.rows[postings] % BLOCK_ROWS,
-            np.repeat(run_weight[due], end - begin) * index.weights[postings],
-        ).round(_DECIMALS)
-        found = np.flatnonzero(sums >= products[-1] if len(best) == count else sums)
-        found_rows = blocks[opened + found // BLOCK_ROWS] * BLOCK_ROWS + found % BLOCK_ROWS
-        best, products = np.append(best, found_rows), np.append(products, sums[found])
-        leading = np.lexsort((best, -products))[:count]
-        best, products, opened = best[leading], products[leading], stop
-        if len(best) == count:
-            hopeful = np.count_nonzero(bounds > products[-1] - 10.0**-_DECIMALS)
-    return best, products
+
+    def __init__(self, postings: SparseLists, n_rows: int) -> None:
+        self.n_matching = self.n_opened = 0
+        self.lengths, is_long = postings.lengths, postings.lengths > 4 + n_rows // _LONG_SHARE
+        self.long_number = np.where(is_long, np.cumsum(is_long) - 1, -1)
+        in_long = np.repeat(is_long, self.lengths)
+        long = SparseLists(self.lengths[is_long], *(entries[in_long] for entries in postings[1:]))
+        self.row_at = self._like_with_like(long, (n_rows // BLOCK_ROWS + 1) * BLOCK_ROWS)
+        self.place_of = np.argsort(self.row_at).astype(np.int32)
+        self.short_offsets = offsets_of(self.lengths * ~is_long)
+        self.short_places = self.place_of[postings.numbers[~in_long]]
+        self.short_weights = postings.weights[~in_long]
+        self._cut_into_blocks(long._replace(numbers=self.place_of[long.numbers]))
+
+    @staticmethod
+    def _like_with_like(long: SparseLists, n_places: int) -> np.ndarray:
+        """Rows by their commonest term and their weight in long lists, which tightens bounds."""
+        commonest = np.zeros(n_places, long.lengths.dtype)
+        np.maximum.at(commonest, long.numbers, np.repeat(long.lengths, long.lengths))
+        return np.lexsort((np.bincount(long.numbers, long.weights**2, n_places), commonest))
+
+    def _cut_into_blocks(self, long: SparseLists) -> None:
+        n_blocks, owners = len(self.row_at) // BLOCK_ROWS, long.owners
+        homes, within = np.divmod(long.numbers, BLOCK_ROWS)
+        cuts = np.cumsum(np.bincount(homes, minlength=n_blocks))[:-1]
+        self.maxima, self.sizes = np.zeros((2, len(long.lengths), n_blocks))
+        self.blocks = []
+        for number, own in enumerate(np.split(np.argsort(homes), cuts)):
+            terms, slots, sizes = np.unique(owners[own], return_inverse=True, return_counts=True)
+            weights = np.zeros((len(terms), BLOCK_ROWS))
+            weights[slots, within[own]] = long.weights[own]
+            self.maxima[terms, number], self.sizes[terms, number] = weights.max(axis=1), sizes
+            self.blocks.append(_Block(terms, weights))
+        self.norms = np.array([np.linalg.norm(block.weights, axis=0) for block in self.blocks])
+
+    def _by_short_lists(self, queries: SparseLists) -> np.ndarray:
+        first, last = self.short_offsets[queries.numbers], self.short_offsets[queries.numbers + 1]
+        postings, shape = ranges(first, last), (len(queries.lengths), len(self.row_at))
+        cells = np.repeat(queries.owners * shape[1], last - first) + self.short_places[postings]
+        parts = np.repeat(queries.weights, last - first) * self.short_weights[postings]
+        self.n_opened += len(postings)
+        return np.bincount(cells, parts, shape[0] * shape[1]).astype(float).reshape(shape)
+
+    def _add_long_lists(self, queries: SparseLists, products: np.ndarray, count: int) -> None:
+        """Complete the products in all blocks that could hold one of a query's best rows."""
+        numbers = self.long_number[queries.numbers]
+        wanted = np.zeros((len(self.maxima) + 1, len(products)))
+        wanted[numbers, queries.owners] = queries.weights
+        wanted, by_block = wanted[:-1], products.reshape(len(products), -1, BLOCK_ROWS)
+        by_maxima = wanted.T @ self.maxima
+        by_norms = np.linalg.norm(wanted, axis=0)[:, None, None] * self.norms
+        ceilings = (by_block + np.minimum(by_maxima[:, :, None], by_norms)).max(axis=2)
+        closed = by_maxima > 0
+        promising = ceilings >= np.sort(ceilings, axis=1)[:, -_FIRST_BLOCKS:][:, :1]
+        for turn in (promising, ~promising):
+            bar = np.partition(products, -count, axis=1)[:, [-count]]
+            due = closed & turn & (ceilings >= bar - 2 * _UNIT)
+            for number in np.flatnonzero(due.any(axis=0)):
+                block, askers = self.blocks[number], np.flatnonzero(due[:, number])
+                by_block[askers, number] += wanted[block.terms][:, askers].T @ block.weights
+            closed &= ~due
+        self.n_opened += int(((wanted.T > 0) @ self.sizes)[~closed].sum())
+
+    def _search(self, queries: SparseLists, count: int, without: np.ndarray) -> np.ndarray:
+        """Each query's best rows, as numbers that order by product and then by lower row."""
+        self.n_matching += int(self.lengths[queries.numbers].sum())
+        products, width = self._by_short_lists(queries), len(self.row_at)
+        products[np.arange(len(products)), self.place_of[without]] = -np.inf
+        self._add_long_lists(queries, products, count)
+        units = np.rint(products.clip(0) / _UNIT).astype(np.int64)
+        return np.sort(np.partition(self.row_at - units * width, count - 1)[:, :count])
+
+    def nearest(
+        self, queries: SparseLists, count: int, without: np.ndarray | None = None
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """For each list of terms, the `count` rows with the greatest products, and those products.
+
+        The best comes first, and of equal ones the lower row. A product of zero fills the places
+        for which no row shares a term. `without` names a row to leave out for each query.
+        """
+        n_queries, width, offsets = len(queries.lengths), len(self.row_at), offsets_of(queries[0])
+        without = np.full(n_queries, width - 1) if without is None else without
+        step = max(_CELLS_AT_ONCE // max(width, len(self.maxima)), 1)
+        found = np.empty((n_queries, min(count, width)), np.int64)
+        for start in range(0, n_queries, step):
+            own = slice(start, min(start + step, n_queries))
+            entries = (x[offsets[own.start] : offsets[own.stop]] for x in queries[1:])
+            part = SparseLists(queries.lengths[own], *entries)
+            found[own] = self._search(part, found.shape[1], without[own])
+        return found % width, -(found // width) * _UNIT

@@ -1,216 +1,154 @@
 """Toxicity scores from the votes of the nearest labelled examples, by exact TF-IDF cosine.
 
-Abuse is a few words in a long text, so over all words the nearest texts would be those on the
-same subject. Texts are therefore first compared by the telling terms, which a likelihood-ratio test
-ties to toxicity. A term is a word or the stem of a longer one, which covers unseen endings.
+Every text is searched by all its terms. A term is a word or the stem of a longer one, which covers
+unseen endings. Abuse is a few words in a long text, so by plain TF-IDF the nearest texts would be
+those on the same subject. A term's inverse document frequency is therefore raised by how surely a
+likelihood-ratio test ties it to toxicity.
 
-An insult or a language with few toxic examples cannot pass that test. So a text that its telling
-terms do not show to be toxic is compared with the examples of which the same holds, by full
-vectors: every term of theirs counts, and the test's statistic is only a weight.
-
-The examples are indexed once (`block_max`) and broadcast; documents are scored where they lie.
+Spark inverts the examples into lists by term. These are measured and broadcast, each task lays
+them out as a `block_max` index, and documents are scored where they lie.
 """
 
-import sys
 from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from xxhash import xxh3_64_intdigest
 
-from driftwing.llm.arrays import lengths_of, lists_of, offsets_of, plain_words
-from driftwing.llm.block_max import BlockMaxIndex, build_index, nearest
+from driftwing.llm.arrays import lengths_of, lists_of, plain_words
+from driftwing.llm.block_max import BlockMaxIndex, SparseLists
 from driftwing.llm.corpus import MIB, Annotator, annotate, draw, spread, text_blocks, whole_text
-from driftwing.operators.columns import project, summarise
-from driftwing.workspace import Stored, materialize, scratch_scope, write_counted
+from driftwing.operators.columns import summarise
+from driftwing.workspace import materialize, scratch_scope, write_counted
 
-STEM_LENGTHS = range(3, 10)
+STEM_LENGTHS = (4, 6)
 # A vote weighs 1 / (cosine distance + this), less the weight of a text that shares no term.
-_SOFTENING = 0.1
+_SOFTENING = 0.01
 # Each side starts with this much weight, so that a few faint votes decide nothing.
 _PRIOR_WEIGHT = 0.5
 # Log-odds per log weight of clean and of toxic votes, and a constant, before any label is seen.
 _UNCALIBRATED = (-1.0, 1.0, -1.0)
-_EVEN_ODDS = 0.5
+# A posting has a row and a count, and at worst a term with a hash and a length to itself.
+_POSTING_BYTES = 20
 
 
 @dataclass(frozen=True)
 class ToxicitySettings:
-    """What is learned. The three maxima bound the model, whatever the size of the corpus.
+    """`max_examples` bounds the model and the time per text, whatever the size of the corpus.
 
-    `max_terms` and `max_postings` apply to the telling terms. Full vectors are never shortened,
-    so their index, and the time to search it, grow with the examples up to `max_examples`.
+    Examples are never shortened. If their index could exceed `max_index_bytes`, it is refused.
     """
 
     neighbours: int = 15
-    max_examples: int = 50_000
-    max_terms: int = 20_000
-    max_postings: int = 2_000_000
-    # A telling term has this G statistic, and this toxic share among the examples that hold it.
-    min_evidence: float = 18.0
-    min_toxic_share: float = 0.8
+    max_examples: int = 4000
+    max_index_bytes: int = 256 * MIB
 
 
 class ToxicityModel(NamedTuple):
-    """The terms, the indexed examples, and the coefficients from votes to log-odds.
+    """The examples by `doc_id`, their inverted lists, and the step from votes to log-odds.
 
-    `full` has the same fields for the full vectors. It is None if the telling terms catch every
-    toxic example, as all of its votes would then be clean.
+    The list of each hash in `terms` has `lengths` entries of example `rows` and their `counts`.
     """
 
-    terms: list[str]
-    idf: np.ndarray
-    index: tuple
     doc_ids: np.ndarray
     toxic: np.ndarray
+    terms: np.ndarray
+    lengths: np.ndarray
+    rows: np.ndarray
+    counts: np.ndarray
     neighbours: int
-    calibration: tuple[float, float, float] = _UNCALIBRATED
-    full: tuple | None = None
+    calibration: tuple[float, ...] = _UNCALIBRATED
 
 
-def _term_counts(texts: pa.Array, known: pa.Array | None = None) -> Iterator[tuple]:
-    """For whole words and each length of stem: terms, and (row, term, count) of their uses."""
-    words = plain_words(texts)
-    letters = pc.utf8_length(words.vocabulary)
+def _term_counts(texts: pa.Array) -> SparseLists:
+    """The 64-bit hash and the count of each text's distinct words and stems."""
+    words, found = plain_words(texts), []
+    uses, repeats = np.unique(words.row << 32 | words.slot, return_counts=True)
+    rows, slots, letters = uses >> 32, uses & 0xFFFFFFFF, pc.utf8_length(words.vocabulary)
     for length in (None, *STEM_LENGTHS):
-        spelled = words.vocabulary
+        terms, keys, counts = words.vocabulary, uses, repeats
         if length:
-            stems = pc.utf8_replace_slice(spelled, length, sys.maxsize, "-")
-            spelled = pc.if_else(pc.greater(letters, length), stems, None)
-        terms = pc.unique(spelled).drop_null() if known is None else known
-        used = pc.index_in(spelled, terms).fill_null(-1).to_numpy()[words.slot]
-        keys, counts = np.unique((words.row << 32 | used)[used >= 0], return_counts=True)
-        yield terms, keys >> 32, keys & 0xFFFFFFFF, counts
-
-
-def tf_idf(texts: pa.Array, terms: pa.Array, idf: np.ndarray) -> tuple[pa.ListArray, pa.ListArray]:
-    """Each text's term numbers and weights (1 + ln count) x idf, scaled to unit length."""
-    _, *found = zip(*_term_counts(texts, terms))
-    rows, used, counts = map(np.concatenate, found)
-    weights = (1 + np.log(counts)) * idf[used]
-    weights /= np.sqrt(np.bincount(rows, weights**2))[rows]
-    order, lengths = np.lexsort((used, rows)), np.bincount(rows, minlength=len(texts))
-    return lists_of(pa.array(used[order]), lengths), lists_of(pa.array(weights[order]), lengths)
-
-
-def _draw_examples(docs: DataFrame, labels: DataFrame, count: int) -> Stored:
-    """At most `count` distinct labelled texts, drawn by hash, with the toxic ones counted."""
-    verdicts = labels.where("toxic IS NOT NULL").join(docs.select("doc_id"), "doc_id", "left_semi")
-    verdicts = summarise(verdicts, ["doc_id"], toxic="bool_or(boolean(toxic))")
-    drawn = F.broadcast(draw(materialize(verdicts), count, "doc_id"))
-    texts = materialize(docs.select("doc_id", whole_text()).join(drawn, "doc_id"))
-    distinct = summarise(texts, ["text"], doc_id="min(doc_id)", toxic="bool_or(toxic)")
-    return write_counted(distinct, "toxic")
-
-
-def _document_frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for block in text_blocks(batches, 4 * MIB):
-        toxic = block["toxic"].to_numpy()
-        for terms, rows, used, _ in _term_counts(block["text"].combine_chunks()):
-            counts = (np.bincount(held, minlength=len(terms)) for held in (used, used[toxic[rows]]))
-            yield pa.record_batch([terms, *counts], ["term", "n", "n_toxic"])
-
-
-def _counted_terms(examples: Stored) -> DataFrame:
-    """Each `term`, with the `n` examples and the `n_toxic` toxic ones that hold it."""
-    counts = spread(examples.rows).mapInArrow(
-        _document_frequencies, "term STRING, n BIGINT, n_toxic BIGINT"
-    )
-    return summarise(counts, ["term"], n="sum(n)", n_toxic="sum(n_toxic)")
-
-
-def _g_statistic(n: str, n_toxic: str, total: int, toxic: int) -> str:
-    """How surely the examples that hold a term differ from the rest in their toxic share."""
-
-    def fit(hits: str, trials: str) -> str:
-        """The log-likelihood of so many hits at their own rate."""
-        parts = (hits, f"({trials} - {hits})")
-        return " + ".join(f"if({k} > 0, {k} * ln(try_divide({k}, {trials})), 0)" for k in parts)
-
-    apart = f"{fit(n_toxic, n)} + {fit(f'({toxic} - {n_toxic})', f'({total} - {n})')}"
-    return f"2 * ({apart} - ({fit(str(toxic), str(total))}))"
-
-
-def _telling_terms(examples: Stored, settings: ToxicitySettings) -> tuple[list[str], np.ndarray]:
-    """The terms most surely tied to toxicity, and their inverse document frequencies."""
-    total, toxic = examples.n_rows, examples.n_flagged
-    chosen = (
-        _counted_terms(examples)
-        .where(f"n_toxic >= {settings.min_toxic_share} * n AND n_toxic * {total} > n * {toxic}")
-        .withColumn("evidence", F.expr(_g_statistic("n", "n_toxic", total, toxic)))
-        .where(F.col("evidence") >= settings.min_evidence)
-        .orderBy(F.desc("evidence"), "term")
-        .limit(settings.max_terms)
-        .toArrow()
-    )
-    return chosen["term"].to_pylist(), np.log((1 + total) / (1 + chosen["n"].to_numpy())) + 1
-
-
-def _all_terms(examples: Stored) -> tuple[list[str], np.ndarray, np.ndarray]:
-    """Every term, its weight, and the factors on that if a clean or a toxic holder is left out.
-
-    Where a term leans to toxicity, it counts 1 + G times in the product of two vectors.
+            stems = pc.dictionary_encode(pc.utf8_replace_slice(terms, length, 2**31, "-"))
+            longer = letters.to_numpy()[slots] > length
+            stemmed = (rows << 32 | stems.indices.to_numpy()[slots])[longer]
+            terms = stems.dictionary
+            keys, counts = np.unique(np.repeat(stemmed, repeats[longer]), return_counts=True)
+        hashes = np.fromiter(map(xxh3_64_intdigest, np.asarray(terms.cast(pa.binary()))), np.uint64)
+        found.append((keys >> 32, hashes.view(np.int64)[keys & 0xFFFFFFFF], counts))
+    rows, hashes, counts = map(np.concatenate, zip(*found))
+    order = np.argsort(rows, kind="stable")
+    return SparseLists(np.bincount(rows, minlength=len(texts)), hashes[order], counts[order])
+
+
+def _term_weights(n, n_toxic, total, toxic) -> np.ndarray:
+    """The weight of terms that `n` of `total` examples hold, `n_toxic` of the `toxic` among them.
+
+    In the product of two vectors a term counts 1 + G x lean^2 times its plain TF-IDF. G is the
+    test statistic, and the lean runs from 0 at the usual share of toxic holders towards 1. Close to
+    1 it counts far more again, so that a single sure insult stands out of a whole book.
     """
 
-    def weight(fewer: int, fewer_toxic: int) -> str:
-        total, toxic = examples.n_rows - fewer, examples.n_flagged - fewer_toxic
-        n, n_toxic = f"(n - {fewer})", f"(n_toxic - {fewer_toxic})"
-        evidence = f"greatest({_g_statistic(n, n_toxic, total, toxic)}, 0)"
-        leaning = f"if({n_toxic} * {total} > {n} * {toxic}, {evidence}, 0)"
-        return f"if({n} > 0, (ln({1 + total} / (1 + {n})) + 1) * sqrt(1 + {leaning}), 0)"
-
-    weights = {"weight": weight(0, 0), "less_clean": weight(1, 0), "less_toxic": weight(1, 1)}
-    table = project(_counted_terms(examples), "term", **weights).toArrow().sort_by("term")
-    whole, *left_out = (table[name].to_numpy() for name in weights)
-    return table["term"].to_pylist(), whole, np.stack(left_out) / whole
-
-
-def _vectors(examples: DataFrame, terms: list[str], idf: np.ndarray) -> DataFrame:
-    def start() -> Annotator:
-        known = pa.array(terms, pa.string())
-        return lambda texts: dict(zip(("terms", "weights"), tf_idf(texts, known, idf)))
-
-    vectors = annotate(spread(examples), start, "terms ARRAY<BIGINT>, weights ARRAY<DOUBLE>")
-    return materialize(vectors.withColumn("draw", F.xxhash64("text")).drop("text"))
-
-
-def _within_bounds(vectors: DataFrame, settings: ToxicitySettings) -> DataFrame:
-    """As many examples as the maxima allow."""
-    sizes = vectors.selectExpr("draw", "size(terms) AS n").orderBy("draw")
-    sizes = sizes.limit(settings.max_examples).toArrow()
-    fitting = np.count_nonzero(np.cumsum(sizes["n"].to_numpy()) <= settings.max_postings)
-    allowed = F.col("draw") <= sizes["draw"][fitting - 1].as_py() if fitting else F.lit(False)
-    return vectors.where(allowed)
-
-
-def _vote(cosines: np.ndarray | float) -> np.ndarray | float:
-    return 1 / (1 - cosines + _SOFTENING) - 1 / (1 + _SOFTENING)
-
-
-def _votes(
-    model: ToxicityModel, terms: pa.ListArray, weights: pa.ListArray, own_rows=None
-) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Per vector, the weight of its clean and its toxic votes, the voters, and their cosines."""
-    index, offsets = BlockMaxIndex(*model.index), offsets_of(lengths_of(terms))
-    terms, weights = terms.flatten().to_numpy(), weights.flatten().to_numpy()
-    for at, (start, stop) in enumerate(zip(offsets, offsets[1:])):
-        if start == stop:
-            yield np.zeros(2), terms[:0], weights[:0]
-            continue
-        count = model.neighbours + (own_rows is not None)
-        rows, cosines = nearest(index, terms[start:stop], weights[start:stop], count)
+    def entropy_sum(*counts) -> np.ndarray:
+        return sum(count * np.log(np.maximum(count, 1)) for count in counts)
+
+    cells = entropy_sum(n_toxic, n - n_toxic, toxic - n_toxic, total - n - toxic + n_toxic, total)
+    evidence = np.maximum(2 * (cells - entropy_sum(n, total - n, toxic, total - toxic)), 0)
+    lean = np.maximum(n_toxic * total / (n + 1) - toxic, 0) / np.maximum(total - toxic, 1)
+    emphasis = 1 + evidence * (lean**2 + 128 * lean**16)
+    return (np.log((1 + total) / (1 + n)) + 1) * np.sqrt(emphasis)
+
+
+def _unit_length(counts: np.ndarray, weights: np.ndarray, texts: np.ndarray) -> np.ndarray:
+    raw = (1 + np.log(counts)) * weights
+    return raw / np.sqrt(np.bincount(texts, raw**2))[texts]
+
+
+class Neighbourhood:
+    """A task's searchable form of a model."""
+
+    def __init__(self, model: ToxicityModel) -> None:
+        self.model, self.numbers = model, pd.Index(model.terms)
+        lists = SparseLists(model.lengths, model.rows, model.counts)
+        # One more entry stands for all terms that no example holds.
+        self.n = np.append(model.lengths, 0)
+        self.n_toxic = np.bincount(lists.owners[model.toxic[model.rows] > 0], minlength=len(self.n))
+        self.totals = len(model.toxic), int(model.toxic.sum())
+        self.weights = _term_weights(self.n, self.n_toxic, *self.totals)
+        weights = _unit_length(model.counts, self.weights[lists.owners], model.rows)
+        self.index = BlockMaxIndex(SparseLists(self.n, model.rows, weights), len(model.toxic))
+
+    def nearest(
+        self, texts: pa.Array, own_rows: np.ndarray | None = None
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The rows and cosines of each text's nearest examples.
+
+        Texts that are the examples in `own_rows` are weighted and searched as if they were not.
+        """
+        used = _term_counts(texts)
+        numbers, owners = self.numbers.get_indexer(used.numbers) % len(self.n), used.owners
+        weights, (total, toxic) = self.weights[numbers], self.totals
         if own_rows is not None:
-            others = np.flatnonzero(rows != own_rows[at])[: model.neighbours]
-            rows, cosines = rows[others], cosines[others]
-        yield np.bincount(model.toxic[rows], _vote(cosines), minlength=2), rows, cosines
+            own = self.model.toxic[own_rows][owners]
+            others = self.n[numbers] - 1, self.n_toxic[numbers] - own
+            weights = _term_weights(*others, total - 1, toxic - own)
+        vectors = SparseLists(used.lengths, numbers, _unit_length(used.weights, weights, owners))
+        return self.index.nearest(vectors, self.model.neighbours, own_rows)
+
+    def tallies(self, rows: np.ndarray, cosines: np.ndarray) -> list[np.ndarray]:
+        """The weight of each text's clean votes, and that of its toxic ones."""
+        votes = 1 / (1 - cosines + _SOFTENING) - 1 / (1 + _SOFTENING)
+        toxic = np.append(self.model.toxic, 0).take(rows, mode="clip")
+        return [(votes * (toxic == side)).sum(axis=1) for side in (0, 1)]
 
 
-def _calibration_inputs(tallies) -> np.ndarray:
-    logs = np.log(np.reshape(tallies, (-1, 2)) + _PRIOR_WEIGHT)
+def _calibration_inputs(tallies: list[np.ndarray]) -> np.ndarray:
+    logs = np.log(np.column_stack(tallies) + _PRIOR_WEIGHT)
     return np.column_stack([logs, np.ones(len(logs))])
 
 
@@ -218,134 +156,122 @@ def _logistic(log_odds: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(log_odds / 2)
 
 
-def _platt_scaling(inputs: np.ndarray, toxic: np.ndarray) -> tuple[float, ...]:
-    """Logistic regression of the labels on the votes, held near `_UNCALIBRATED` if they are few."""
+def _platt_scaling(inputs: np.ndarray, toxic: np.ndarray, toxic_share: float) -> tuple[float, ...]:
+    """Logistic regression of the labels on the votes, held near `_UNCALIBRATED` if they are few.
+
+    The toxic examples together get the weight `toxic_share`, however many of them were drawn.
+    """
+    shares = np.array([1 - toxic_share, toxic_share])
+    weights = len(toxic) * shares[toxic] / np.bincount(toxic)[toxic]
     fitted = np.zeros(len(_UNCALIBRATED))
     for _ in range(50):
         p = _logistic(inputs @ fitted)
-        curvature = inputs.T @ (inputs * (p * (1 - p))[:, None]) + np.eye(len(fitted))
-        fitted -= np.linalg.solve(curvature, inputs.T @ (p - toxic) + fitted - _UNCALIBRATED)
+        curvature = inputs.T @ (inputs * (weights * p * (1 - p))[:, None]) + np.eye(len(fitted))
+        slope = inputs.T @ (weights * (p - toxic)) + fitted - _UNCALIBRATED
+        fitted -= np.linalg.solve(curvature, slope)
     return tuple(fitted.tolist())
 
 
-def _as_if_unseen(batch: pa.RecordBatch, left_out: np.ndarray) -> pa.ListArray:
-    """The unit weights that each example would have if its own label had not been counted."""
-    lengths = lengths_of(batch["terms"])
-    rows = np.repeat(np.arange(len(batch)), lengths)
-    used, weights = (batch[name].flatten().to_numpy() for name in ("terms", "weights"))
-    weights = weights * left_out[batch["toxic"].cast(pa.int8()).to_numpy()[rows], used]
-    norms = np.sqrt(np.bincount(rows, weights**2))[rows]
-    return lists_of(pa.array(np.divide(weights, norms, out=weights, where=norms > 0)), lengths)
-
-
-def _calibrated(
-    model: ToxicityModel, vectors: DataFrame, draws: pa.Array, left_out: np.ndarray | None
-) -> ToxicityModel:
-    """Fit the calibration on the votes that each example gets from all the others."""
-    shared = vectors.sparkSession.sparkContext.broadcast((tuple(model), draws, left_out))
+def _draw_examples(docs: DataFrame, labels: DataFrame, count: int) -> tuple[DataFrame, float]:
+    """At most `count` distinct labelled texts, drawn by hash, and the toxic share of all labels."""
+    verdicts = labels.where("toxic IS NOT NULL").join(docs.select("doc_id"), "doc_id", "left_semi")
+    known = write_counted(summarise(verdicts, ["doc_id"], toxic="bool_or(boolean(toxic))"), "toxic")
+    n_toxic = min(known.n_flagged, max(count // 2, count - known.n_rows + known.n_flagged))
+    sides = (("toxic", n_toxic), ("NOT toxic", count - n_toxic))
+    drawn = DataFrame.union(*(draw(known.rows.where(side), n, "doc_id") for side, n in sides))
+    texts = materialize(docs.select("doc_id", whole_text()).join(F.broadcast(drawn), "doc_id"))
+    distinct = summarise(texts, ["text"], doc_id="min(doc_id)", toxic="bigint(bool_or(toxic))")
+    examples = materialize(distinct.withColumn("lot", F.xxhash64("text")))
+    return examples, known.n_flagged / max(known.n_rows, 1)
+
+
+def _numbered(batches: Iterator[pa.RecordBatch], lots: pa.Array) -> Iterator[tuple]:
+    """Batches of examples as their texts and their rows in the model."""
+    for block in text_blocks(batches, 2 * MIB):
+        yield block["text"].combine_chunks(), pc.index_in(block["lot"], lots).to_numpy()
+
+
+def _inverted(examples: DataFrame, lots: pa.Array, max_bytes: int) -> list[np.ndarray]:
+    """The `terms`, `lengths`, `rows` and `counts` of a model, collected once they are measured."""
+
+    def postings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for texts, rows in _numbered(batches, lots):
+            used = _term_counts(texts)
+            packed = rows[used.owners].astype(np.int64) << 32 | used.weights
+            yield pa.record_batch({"term": used.numbers, "posting": packed})
+
+    stored = write_counted(spread(examples).mapInArrow(postings, "term BIGINT, posting BIGINT"))
+    if stored.n_rows * _POSTING_BYTES > max_bytes:
+        raise ValueError(
+            f"An index of {stored.n_rows} postings may not fit into {max_bytes} bytes;"
+            " lower max_examples or raise max_index_bytes"
+        )
+    lists = summarise(stored.rows, ["term"], postings="sort_array(collect_list(posting))")
+    lists = lists.toArrow().sort_by("term")
+    counts, rows = pc.list_flatten(lists["postings"]).to_numpy().view("<i4").reshape(-1, 2).T
+    return [lists["term"].to_numpy(), lengths_of(lists["postings"]), rows, counts]
+
+
+def _calibration(
+    model: ToxicityModel, examples: DataFrame, lots: pa.Array, toxic_share: float
+) -> tuple[float, ...]:
+    """Fitted on the votes that each example gets from all the others."""
+    shared = examples.sparkSession.sparkContext.broadcast(tuple(model))
 
     def leave_one_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        fields, indexed, factors = shared.value
-        for batch in batches:
-            batch = batch.append_column("row", pc.index_in(batch["draw"], indexed)).drop_null()
-            own_rows = batch["row"].to_numpy()
-            weights = batch["weights"] if factors is None else _as_if_unseen(batch, factors)
-            votes = _votes(ToxicityModel(*fields), batch["terms"], weights, own_rows)
-            tallies = pa.array([vote[0].tolist() for vote in votes], pa.list_(pa.float64()))
-            yield pa.record_batch([batch["row"], tallies], ["row", "tally"])
-
-    tried = vectors.mapInArrow(leave_one_out, "row INT, tally ARRAY<DOUBLE>").toArrow()
-    shared.unpersist()
-    tallies, toxic = tried.sort_by("row")["tally"].to_pylist(), model.toxic
-    if left_out is not None:
-        # Hardly any full vector lacks votes, so the fit is told that no votes mean the usual rate.
-        tallies, toxic = tallies + [[0, 0]] * len(tallies), np.tile(toxic, 2)
-    return model._replace(calibration=_platt_scaling(_calibration_inputs(tallies), toxic))
-
-
-def _indexed(
-    vectors: DataFrame,
-    terms: list[str],
-    idf: np.ndarray,
-    neighbours: int,
-    left_out: np.ndarray | None = None,
-) -> ToxicityModel:
-    """The calibrated model of these examples, with like ones side by side in its index."""
-    heaviest = F.expr("get(terms, int(array_position(weights, array_max(weights))) - 1)")
-    table = vectors.withColumns({"heaviest": heaviest, "n": F.size("terms")}).toArrow()
-    table = table.sort_by([(name, "ascending") for name in ("heaviest", "n", "draw")])
-    used, weights = (pc.list_flatten(table[name]).to_numpy() for name in ("terms", "weights"))
-    rows = np.repeat(np.arange(len(table)), lengths_of(table["terms"]))
-    index = build_index(rows, used, weights, len(terms))
-    doc_ids, toxic = table["doc_id"].to_numpy(), table["toxic"].to_numpy().astype(np.int8)
-    model = ToxicityModel(terms, idf, tuple(index), doc_ids, toxic, neighbours)
-    return _calibrated(model, vectors, table["draw"].combine_chunks(), left_out)
+        around = Neighbourhood(ToxicityModel(*shared.value))
+        for texts, rows in _numbered(batches, lots):
+            tallies = around.tallies(*around.nearest(texts, rows))
+            yield pa.record_batch([rows, *tallies], ["row", "clean", "toxic"])
+
+    tried = spread(examples).mapInArrow(leave_one_out, "row INT, clean DOUBLE, toxic DOUBLE")
+    _, *tallies = map(np.asarray, tried.toArrow().sort_by("row").columns)
+    shared.destroy()
+    return _platt_scaling(_calibration_inputs(tallies), model.toxic, toxic_share)
 
 
 def fit_toxicity(
     docs: DataFrame, labels: DataFrame, settings: ToxicitySettings = ToxicitySettings()
 ) -> ToxicityModel:
-    """Learn from a sample of at most `settings.max_examples` of the labelled documents.
+    """Learn from at most `settings.max_examples` labelled documents, half toxic if possible.
 
     `labels` has `doc_id` and `toxic`. Null labels and ids, and labels without a document, are
-    ignored. Equal texts are one example, which is toxic if any of their labels says so.
+    ignored. Equal texts are one example, which is toxic if any of their labels says so. Examples
+    count with their whole text, however long. Empty tables give a model without examples.
     """
     with scratch_scope(docs.sparkSession):
-        examples = _draw_examples(docs, labels.select("doc_id", "toxic"), settings.max_examples)
-        terms, idf = _telling_terms(examples, settings)
-        vectors = _vectors(examples.rows, terms, idf)
-        model = _indexed(_within_bounds(vectors, settings), terms, idf, settings.neighbours)
-
-        def uncaught(rows: DataFrame) -> DataFrame:
-            scored = score_toxicity(rows, model, evidence=0)
-            return scored.where(F.col("score") < _EVEN_ODDS).select(*rows.columns)
-
-        if not uncaught(examples.rows.where("toxic")).count():
-            return model
-        rest = write_counted(uncaught(examples.rows), "toxic")
-        terms, weights, left_out = _all_terms(rest)
-        vectors = spread(_vectors(rest.rows, terms, weights))
-        full = _indexed(vectors, terms, weights, settings.neighbours, left_out)
-        return model._replace(full=tuple(full))
-
-
-def _judge(model: ToxicityModel, known: pa.Array, texts: pa.Array) -> tuple[np.ndarray, list]:
-    """Each text's probability by its votes, and the id, label and cosine of each voter."""
-    votes = list(_votes(model, *tf_idf(texts, known, model.idf)))
-    inputs = _calibration_inputs([vote[0] for vote in votes])
-    voters = [list(zip(model.doc_ids[rows], model.toxic[rows], near)) for _, rows, near in votes]
-    return _logistic(inputs @ model.calibration), voters
+        labels = labels.select("doc_id", "toxic")
+        examples, toxic_share = _draw_examples(docs, labels, settings.max_examples)
+        roster = examples.select("doc_id", "toxic", "lot").toArrow()
+        roster = roster.sort_by([(name, "ascending") for name in roster.column_names])
+        lots, known = roster["lot"].combine_chunks(), map(np.asarray, roster.columns[:2])
+        lists = _inverted(examples, lots, settings.max_index_bytes)
+        model = ToxicityModel(*known, *lists, settings.neighbours)
+        return model._replace(calibration=_calibration(model, examples, lots, toxic_share))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, evidence: int = 3) -> DataFrame:
-    """Add `score`, the probability that a text is toxic, and the `evidence` for it.
+    """Add `score`, the calibrated probability that a text is toxic, and the `evidence` for it.
 
-    The evidence is that many of the nearest examples, with their labels and cosines. A text that
-    the telling terms do not catch is searched by its full vector, if the model has such. A text
-    without neighbours, such as a null or empty one, gets the rate of toxicity among the examples
-    without a telling term; a model without examples gives every text 0.27. Each row is scored by
-    its text alone. Input columns with one of the two names are replaced.
+    The evidence is that many of the nearest examples, with their labels and cosines; of equally
+    near ones the smaller `doc_id` comes first. A text that shares no term with any example, such
+    as a null or empty one, has none and gets the score of no votes, which is 0.27 in a model
+    without examples. A very long text is searched whole. Each row is scored by its text alone, and
+    an empty table stays empty. Input columns with one of the two names are replaced.
     """
     shared = docs.sparkSession.sparkContext.broadcast(tuple(model))
 
     def start() -> Annotator:
         fitted = ToxicityModel(*shared.value)
-        known = pa.array(fitted.terms, pa.string())
-        full = fitted.full and ToxicityModel(*fitted.full)
-        all_known = full and pa.array(full.terms, pa.string())
+        around = Neighbourhood(fitted)
 
         def score(texts: pa.Array) -> dict:
-            scores, voters = _judge(fitted, known, texts)
-            rest = np.flatnonzero(scores < _EVEN_ODDS)
-            if full and len(rest):
-                for at, voted, found in zip(rest, *_judge(full, all_known, texts.take(rest))):
-                    if found:
-                        # Equal full vectors mean a copy, which a calibration on distinct texts
-                        # never met. The nearer a text is to one, the more its label prevails.
-                        _, label, cosine = found[0]
-                        sway = min(_vote(cosine) / _vote(1), 1)
-                        scores[at], voters[at] = (1 - sway) * voted + sway * label, found
-            return {"score": scores, "evidence": [found[:evidence] for found in voters]}
+            rows, cosines = around.nearest(texts)
+            log_odds = _calibration_inputs(around.tallies(rows, cosines)) @ fitted.calibration
+            shown = (cosines > 0) & (np.arange(rows.shape[1]) < evidence)
+            facts = [fitted.doc_ids[rows[shown]], fitted.toxic[rows[shown]], cosines[shown]]
+            voters = pa.StructArray.from_arrays(facts, ["doc_id", "toxic", "cosine"])
+            return {"score": _logistic(log_odds), "evidence": lists_of(voters, shown.sum(axis=1))}
 
         return score
 

@@ -5,9 +5,11 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from driftwing.llm import queries, sharding, simhash, token_files, warc
+from driftwing.llm import quality, queries, sharding, simhash, token_files, warc, word_bpe
+from driftwing.llm.decontamination import find_contamination
 from driftwing.llm.lm_scoring import score_texts
 from driftwing.llm.pretokens import tokenizer_file
+from driftwing.llm.resampling import resample
 from tests.llm.texts import documents, prose, rows_of
 
 
@@ -22,6 +24,18 @@ def tokenized(docs: DataFrame, folder: str) -> DataFrame:
     return token_files.read_documents(docs.sparkSession, folder)
 
 
+def word_ids(docs: DataFrame, _: str) -> DataFrame:
+    return word_bpe.encode(docs, word_bpe.read_vocabulary(tokenizer_file(queries.WORD_TOKENIZER)))
+
+
+def labels(docs: DataFrame) -> DataFrame:
+    return docs.selectExpr("doc_id", "int(doc_id % 3 = 0) AS toxic")
+
+
+def items(docs: DataFrame) -> DataFrame:
+    return docs.selectExpr("doc_id AS item_id", "left(text, 300) AS text").where("item_id < 3")
+
+
 OPERATORS = {
     "warc": archived,
     "token_files": tokenized,
@@ -29,6 +43,13 @@ OPERATORS = {
     "bpe": lambda docs, _: queries.with_tokens(docs),
     "lm_scoring": lambda docs, _: score_texts(docs, F.lit(True), slot_bits=10),
     "simhash": lambda docs, _: simhash.near_duplicate_groups(docs),
+    "toxicity": lambda docs, _: queries.with_toxicity(docs, labels(docs)),
+    "quality": lambda docs, _: quality.judge_quality(docs, quality.fit_references(docs)),
+    "language": lambda docs, _: queries.with_language(docs),
+    "decontamination": lambda docs, _: find_contamination(docs, items(docs)),
+    "resampling": lambda docs, _: resample(docs, items(docs)),
+    "periodic_runs": lambda docs, _: queries.report_runs(docs),
+    "word_bpe": word_ids,
 }
 
 
@@ -40,7 +61,7 @@ def test_a_first_attempt_that_dies_leaves_no_trace(strained, tmp_path, name):
             raise ConnectionError("The executor is lost, as far as this test goes")
 
     strained.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "5")
-    docs = documents(strained, [(n, prose(n % 30, 2000)) for n in range(40)]).coalesce(1)
+    docs = documents(strained, [(n, prose(n % 30, 2000), "aa") for n in range(40)]).coalesce(1)
     expected = OPERATORS[name](docs, str(tmp_path / "calm"))
     found = OPERATORS[name](docs.mapInArrow(die_at_the_end, docs.schema), str(tmp_path / "rough"))
     assert rows_of(found, *found.columns) == rows_of(expected, *expected.columns)

@@ -1,44 +1,85 @@
-"""The block-max index against a dense product, and the scores against held-out labels."""
+"""The index and the whole search against dense products, and the scores against held-out labels."""
+
+import math
+import re
+from collections import Counter
 
 import numpy as np
-import pyarrow as pa
 import pytest
 
 from driftwing.llm import queries, toxicity
-from driftwing.llm.block_max import BLOCK_ROWS, build_index, nearest
+from driftwing.llm.block_max import BLOCK_ROWS, BlockMaxIndex, SparseLists
 from driftwing.llm.corpus import in_fold
 from tests.llm.texts import documents, odd_rows, prose, rows_of, shared_table
 from tests.support import data_dir
 
 
+def as_lists(dense: np.ndarray) -> SparseLists:
+    return SparseLists(np.count_nonzero(dense, axis=1), np.nonzero(dense)[1], dense[dense > 0])
+
+
 @pytest.mark.parametrize("levels", [2, 1000])
 def test_the_index_gives_the_neighbours_of_a_dense_product(levels):
     random = np.random.default_rng(levels)
-    dense = random.integers(1, levels, (3000, 30)) * (random.random((3000, 30)) < 0.1)
+    held = random.random((3000, 30)) < np.geomspace(0.001, 0.5, 30)
+    dense = random.integers(1, levels, (3000, 30)) * held
     dense = dense / np.maximum(np.linalg.norm(dense, axis=1, keepdims=True), 1)
-    dense = dense[np.argsort(dense.argmax(axis=1), kind="stable")]
-    index = build_index(*np.nonzero(dense), dense[dense > 0], 30)
-    for query in dense[::20]:
+    index = BlockMaxIndex(as_lists(dense.T), len(dense))
+    for query, rows, found in zip(dense[::10], *index.nearest(as_lists(dense[::10]), 7)):
         products = (dense @ query).round(9)
         expected = [row for row in np.argsort(-products, kind="stable")[:7] if products[row]]
-        rows, found = nearest(index, np.flatnonzero(query), query[query > 0], 7)
-        assert rows.tolist() == expected and found == pytest.approx(products[expected])
+        assert rows[found > 0].tolist() == expected
+        assert found[found > 0] == pytest.approx(products[expected])
+    assert index.n_opened < index.n_matching
 
 
 def test_blocks_that_cannot_matter_are_not_opened():
-    rows = np.arange(100 * BLOCK_ROWS)
-    index = build_index(rows, np.zeros_like(rows), 1 / (1 + rows), 1)
+    index = BlockMaxIndex(as_lists(1 / (1 + np.arange(100 * BLOCK_ROWS))[None]), 100 * BLOCK_ROWS)
     # Weights raised behind the back of their block's maximum would win if they were ever read.
-    index.weights[20 * BLOCK_ROWS :] = 9
-    assert nearest(index, np.array([0]), np.array([1.0]), 3)[0].tolist() == [0, 1, 2]
-
-
-def test_weights_are_unit_length_tf_idf_of_words_and_stems():
-    texts, terms = pa.array(["Grok, GROK! groksome", "", "other"]), pa.array(["grok", "grok-"])
-    used, weights = toxicity.tf_idf(texts, terms, np.array([1.0, 3.0]))
-    expected = np.array([1 + np.log(2), 3])
-    assert used.to_pylist() == [[0, 1], [], []]
-    assert weights[0].as_py() == pytest.approx(expected / np.linalg.norm(expected))
+    for block in index.blocks:
+        block.weights[block.weights < 1 / (20 * BLOCK_ROWS)] = 9
+    assert index.nearest(as_lists(np.ones((1, 1))), 3)[0].tolist() == [[0, 1, 2]]
+    assert index.n_opened < 0.05 * index.n_matching
+
+
+def plain_terms(text: str) -> Counter:
+    words = re.findall(r"[^\W_]+", text.lower())
+    return Counter(words + [f"{word[:n]}-" for word in words for n in (4, 6) if len(word) > n])
+
+
+def plain_vectors(texts: list[str], examples: list[tuple[str, int]]) -> list[dict]:
+    sides = Counter(label for _, label in examples)
+    holders = Counter((term, label) for text, label in examples for term in plain_terms(text))
+
+    def weight(term: str) -> float:
+        n, total = holders[term, 0] + holders[term, 1], len(examples)
+        table = [(holders[term, x], n * sides[x] / total) for x in sides]
+        table += [(sides[x] - holders[term, x], (total - n) * sides[x] / total) for x in sides]
+        g = 2 * sum(seen * math.log(seen / expected) for seen, expected in table if seen)
+        lean = max(holders[term, 1] / (n + 1) - sides[1] / total, 0) / (sides[0] / total)
+        emphasis = 1 + g * (lean**2 + 128 * lean**16)
+        return (math.log((1 + total) / (1 + n)) + 1) * math.sqrt(emphasis)
+
+    raw = [{x: (1 + math.log(n)) * weight(x) for x, n in plain_terms(t).items()} for t in texts]
+    lengths = (math.hypot(*vector.values()) for vector in raw)
+    return [{x: value / length for x, value in v.items()} for v, length in zip(raw, lengths)]
+
+
+def test_neighbours_and_scores_equal_those_of_comparing_each_text_with_all_examples(spark):
+    docs, labels = (shared_table(name, "sf0.001").to_pandas() for name in ("documents", "labels"))
+    examples = docs.merge(labels).groupby("text").agg({"doc_id": "min", "toxic": "max"})
+    vectors = plain_vectors([*docs.text], list(examples.toxic.items()))
+    by_text, rows = dict(zip(docs.text, vectors)), documents(spark, [*zip(docs.doc_id, docs.text)])
+    model = toxicity.fit_toxicity(rows, spark.createDataFrame(labels))
+    for row in toxicity.score_toxicity(rows, model, evidence=15).collect():
+        own = by_text[row.text]
+        cosines = (sum(own.get(x, 0) * y for x, y in by_text[t].items()) for t in examples.index)
+        found = zip(examples.doc_id, examples.toxic, (round(cosine, 9) for cosine in cosines))
+        near = sorted((x for x in found if x[2]), key=lambda x: (-x[2], x[0]))[:15]
+        assert np.array(row.evidence) == pytest.approx(np.array(near), abs=2e-9)
+        votes = [sum(1 / (1.01 - c) - 1 / 1.01 for _, y, c in near if y == x) for x in (0, 1)]
+        log_odds = np.dot([*np.log(np.add(votes, 0.5)), 1], model.calibration)
+        assert row.score == pytest.approx(1 / (1 + math.exp(-log_odds)), abs=1e-6)
 
 
 def test_held_out_scores_are_accurate_and_calibrated(spark):
@@ -96,9 +137,11 @@ def test_a_lone_toxic_example_counts_beside_a_common_insult(spark, labelled):
 
 
 def test_the_model_keeps_within_its_bounds(labelled):
-    settings = toxicity.ToxicitySettings(max_examples=40, max_terms=2, max_postings=9)
-    model = toxicity.fit_toxicity(*labelled, settings)
-    assert len(model.terms) == 2 and len(model.doc_ids) <= 40 and 0 < len(model.index[-1]) <= 9
+    model = toxicity.fit_toxicity(*labelled, toxicity.ToxicitySettings(max_examples=30))
+    assert (len(model.doc_ids), model.toxic.sum()) == (30, 15)
+    size = sum(lists.nbytes for lists in (model.terms, model.lengths, model.rows, model.counts))
+    with pytest.raises(ValueError, match="lower max_examples"):
+        toxicity.fit_toxicity(*labelled, toxicity.ToxicitySettings(15, 30, size - 1))
 
 
 def test_held_out_labels_teach_nothing(spark, labelled):
