@@ -8,6 +8,7 @@ import json
 import logging
 import sys
 from collections.abc import Iterator
+from dataclasses import dataclass
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -37,6 +38,8 @@ KINDS = ("deployment", "global_attributes", "instruments", "sensor_defs")
 # Aliases of aliases can make a few lines stand for billions of values. A file whose aliases add
 # more than this many is broken.
 MOST_ALIASED_VALUES = 2_000_000
+# So is one with more levels than this, which would exhaust the stack of whatever reads it.
+MOST_LEVELS = 400
 
 _NULLS = ("", "~", "null", "Null", "NULL")
 _PARSED = "reason STRING, json STRING, settings ARRAY<STRUCT<path: STRING, value: STRING>>"
@@ -53,17 +56,68 @@ class Configuration(NamedTuple):
     sensor_defs: DataFrame
 
 
-def _expand(node, allowance: Iterator[int]):
-    """A YAML node as dictionaries, lists, texts and None. Of a repeated key the last counts."""
-    if next(allowance, None) is None:
-        raise ValueError("its aliases stand for too many values")
-    if isinstance(node, yaml.ScalarNode):
-        return None if not node.style and node.value in _NULLS else node.value
-    if isinstance(node, yaml.SequenceNode):
-        return [_expand(item, allowance) for item in node.value]
-    if not all(isinstance(key, yaml.ScalarNode) for key, _ in node.value):
-        raise ValueError("a key is a list or a mapping")
-    return {key.value: _expand(value, allowance) for key, value in node.value}
+@dataclass
+class _Node:
+    """A value, its `text` if it is a scalar, and its size and height with aliases expanded."""
+
+    value: object
+    text: str | None = None
+    size: int = 1
+    height: int = 0
+    is_open: bool = False
+    key: str | None = None
+
+    def add(self, child: "_Node") -> None:
+        """Take the next item, key or value. Of a repeated key the last counts."""
+        self.size, self.height = self.size + child.size, max(self.height, child.height + 1)
+        if isinstance(self.value, list):
+            self.value.append(child.value)
+        elif self.key is not None:
+            self.value[self.key], self.key = child.value, None
+        elif child.text is None:
+            raise ValueError("a key is a list or a mapping")
+        else:
+            self.key = child.text
+
+
+def _node_at(event, anchors: dict[str, _Node]) -> _Node:
+    """The node that an event starts or refers to. Of two anchors with one name the later counts."""
+    if isinstance(event, yaml.AliasEvent):
+        if event.anchor not in anchors or anchors[event.anchor].is_open:
+            raise ValueError(f"the alias {event.anchor} is unknown or contains itself")
+        return anchors[event.anchor]
+    if isinstance(event, yaml.ScalarEvent):
+        is_null = not event.style and event.value in _NULLS
+        node = _Node(None if is_null else event.value, event.value)
+    else:
+        node = _Node([] if isinstance(event, yaml.SequenceStartEvent) else {}, is_open=True)
+    anchors[event.anchor] = node
+    return node
+
+
+def _documents(text: str) -> list:
+    """A text's documents as dictionaries, lists, texts and None.
+
+    They are built from the parser's events, as its own builder recurses without any limit.
+    """
+    path, anchors = [_Node([])], {}
+    for event in yaml.parse(text, getattr(yaml, "CBaseLoader", yaml.BaseLoader)):
+        if isinstance(event, yaml.CollectionEndEvent):
+            node = path.pop()
+            node.is_open = False
+        elif isinstance(event, yaml.NodeEvent):
+            node = _node_at(event, anchors)
+        else:
+            continue
+        if len(path) + node.height > MOST_LEVELS:
+            raise ValueError(f"it is nested more than {MOST_LEVELS} levels deep")
+        if node.size > len(text) + MOST_ALIASED_VALUES:
+            raise ValueError("its aliases stand for too many values")
+        if node.is_open:
+            path.append(node)
+        else:
+            path[-1].add(node)
+    return path[0].value
 
 
 def _settings(value, path: str = "") -> Iterator[tuple[str, str | None]]:
@@ -77,14 +131,12 @@ def _settings(value, path: str = "") -> Iterator[tuple[str, str | None]]:
 
 def _parse(text: str | None, is_list: bool) -> dict:
     try:
-        node = yaml.compose(text or "", getattr(yaml, "CBaseLoader", yaml.BaseLoader))
-        if node is None:
-            return {"reason": "it is empty"}
-        content = _expand(node, iter(range(len(text) + MOST_ALIASED_VALUES)))
-    except RecursionError:
-        return {"reason": "an alias contains itself, or it is nested without end"}
+        documents = _documents(text or "")
     except (yaml.YAMLError, ValueError) as error:
         return {"reason": " ".join(str(error).split())}
+    if len(documents) != 1:
+        return {"reason": "it has several documents" if documents else "it is empty"}
+    [content] = documents
     if not isinstance(content, list if is_list else dict):
         return {"reason": f"it is not a {'list' if is_list else 'mapping'}"}
     return {"json": json.dumps(content), "settings": list(_settings(content))}
