@@ -1,6 +1,7 @@
 """Zone-less UTC times: glider clocks, microsecond arithmetic and strict parsing."""
 
 import re
+from datetime import date, timedelta
 
 from driftwing.functions.text import matches
 
@@ -28,6 +29,17 @@ def month_of(time: str) -> str:
     return f"date_format({time}, 'yyyy-MM')"
 
 
+def day_bounds(first_day: date, last_day: date) -> tuple[str, str]:
+    """The midnights before and after a range of calendar days."""
+    return f"TIMESTAMP_NTZ'{first_day}'", f"TIMESTAMP_NTZ'{last_day + timedelta(days=1)}'"
+
+
+def on_days(time: str, first_day: date, last_day: date) -> str:
+    """Whether a time lies on one of a range of days, in a form that reaches the file scan."""
+    start, end = day_bounds(first_day, last_day)
+    return f"({time} >= {start} AND {time} < {end})"
+
+
 def clock_micros(seconds: str) -> str:
     """A clock reading in seconds as the nearest whole number of microseconds."""
     return f"floor({seconds} * 1e6 + 0.5D)"

@@ -207,3 +207,6 @@ SELECT file_path, min(previous) AS start_time, max(sample_time) AS end_time,
        make_timestamp((epoch_us(start_time) + epoch_us(end_time)) // 2) AS profile_time,
        count(*) + 1 AS n_samples
 FROM runs GROUP BY file_path, direction, run HAVING total_seconds >= 300"""
+
+# Where a file is cut makes no difference.
+DBA_PARSE_RANGES = DBA_PARSE_LONG

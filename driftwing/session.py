@@ -1,8 +1,9 @@
 """Session set-up, the library's own settings, and running independent actions side by side."""
 
 import threading
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from contextvars import copy_context
 from functools import cache
 from typing import Any
@@ -23,8 +24,11 @@ DEFAULTS = {
     "inputBytesPerPartition": 32 * 2**20,
     # Spark keeps an entry for each pair of tasks in a shuffle, so their number has a ceiling.
     "mostTasks": 200_000,
-    # A stream takes at most this much stored input in one batch.
+    # A stream takes at most this much stored input in one batch, and this many loose files.
     "batchBytes": 64 * 2**30,
+    "batchFiles": 500_000,
+    # A loose merged file that is larger than this is read in byte ranges of this size.
+    "pieceBytes": 16 * 2**20,
     # A task that lists a folder tree goes on into this many folders before it hands the rest back.
     "foldersPerTask": 2000,
     # The most distinct points that one task holds while fitting a robust line.
@@ -57,6 +61,8 @@ _CHOSEN_PARTITIONS = "spark.driftwing.chosenPartitions"
 # The size that Spark assumes for a source without statistics.
 _UNKNOWN_BYTES = 2**63 - 1
 
+_configuring = threading.Lock()
+
 
 def _choose_partitions(spark: SparkSession, count: int) -> None:
     for name in (_CHOSEN_PARTITIONS, _SHUFFLE_PARTITIONS):
@@ -113,6 +119,18 @@ def setting(spark: SparkSession, name: str) -> int:
     return int(spark.conf.get(f"spark.driftwing.{name}", str(DEFAULTS[name])))
 
 
+@contextmanager
+def configured(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Change a setting for a moment, as to start a stream, which keeps those that it finds."""
+    with _configuring:
+        before = spark.conf.get(name)
+        spark.conf.set(name, value)
+        try:
+            yield
+        finally:
+            spark.conf.set(name, before)
+
+
 def task_count(rows: DataFrame, n_bytes: int | None = None) -> int:
     """A partition count to state outright where few shuffled bytes stand for much work.
 

@@ -18,6 +18,8 @@ from pyspark import cloudpickle
 # Tasks receive this module's functions by value, so executors need not have the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+# The key in a Parquet file's metadata under which Spark looks for its own form of the schema.
+SPARK_SCHEMA = "org.apache.spark.sql.parquet.row.metadata"
 # Names taken from data have these characters escaped, as Spark does in its partition folders.
 _UNSAFE = {code: f"%{code:02X}" for code in (*range(32), 127, *b"\"#%'*/:=?\\{[]^")}
 

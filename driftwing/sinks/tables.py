@@ -3,14 +3,16 @@
 import json
 import logging
 from collections.abc import Sequence
+from functools import partial
+from itertools import batched
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
-from driftwing.functions.text import folder_of
+from driftwing.functions.text import folder_of, identifier
 from driftwing.operators.columns import project
-from driftwing.session import task_count
-from driftwing.sources.tables import note_path, read_partitions
+from driftwing.session import run_together, task_count
+from driftwing.sources.tables import is_complete, note_path, read_partitions
 from driftwing.workspace import (
     exists,
     materialize,
@@ -24,6 +26,7 @@ from driftwing.workspace import (
 log = logging.getLogger(__name__)
 
 _PENDING = "_pending.json"
+_WRITES_AT_ONCE = 32
 
 
 def write_table(rows: DataFrame, path: str) -> DataFrame:
@@ -105,8 +108,11 @@ def write_partitions(
     )
     if rerun:
         outdated = project(earlier.intersect(_files_of(rows, path, covered)), folder_of("file"))
-        for [folder] in materialize(outdated.distinct()).toLocalIterator():
-            write_table(no_rows(rows.sparkSession, rows.drop(*folders).schema), unquote(folder))
+        nothing = no_rows(rows.sparkSession, rows.drop(*folders).schema)
+        stale = materialize(outdated.distinct()).toLocalIterator()
+        writes = (partial(write_table, nothing, unquote(folder)) for [folder] in stale)
+        for some in batched(writes, _WRITES_AT_ONCE):
+            run_together(rows.sparkSession, *some)
     note_schema(rows, path, folders)
 
 
@@ -117,9 +123,26 @@ def replace_partitions(
     order: Sequence[str] = (),
     covered: DataFrame | None = None,
 ) -> DataFrame:
-    """`write_partitions`, returning the whole table as it then stands."""
+    """`write_partitions`, returning what then stands in the `covered` partitions, or in all."""
     write_partitions(rows, path, folders, order, covered)
-    return read_partitions(rows.sparkSession, path)
+    stored = read_partitions(rows.sparkSession, path)
+    return stored if covered is None else within(stored, covered)
+
+
+def within(rows: DataFrame, covered: DataFrame) -> DataFrame:
+    """The rows that match one of `covered`, with their columns in the same order."""
+    return rows.join(covered, covered.columns, "left_semi").select(*map(identifier, rows.columns))
+
+
+def with_stored(rows: DataFrame, path: str, covered: DataFrame, spared: DataFrame) -> DataFrame:
+    """`rows`, and a copy of the stored ones that are to outlast replacing the `covered` partitions.
+
+    Those are the rows that match one of `spared`.
+    """
+    if not is_complete(rows.sparkSession, path):
+        return rows
+    stored = within(read_partitions(rows.sparkSession, path), covered)
+    return rows.unionByName(materialize(within(stored, spared)))
 
 
 def update_partitions(

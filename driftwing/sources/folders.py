@@ -9,12 +9,11 @@ import logging
 import sys
 from collections.abc import Iterator
 from dataclasses import dataclass
-from urllib.parse import urlsplit
 
 import pyarrow as pa
 from pyarrow.fs import FileSelector, FileType
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from driftwing.functions.text import matches, quote
@@ -23,7 +22,10 @@ from driftwing.operators.columns import derive, project
 from driftwing.sensors import SERIES_KEYS
 from driftwing.session import prepare, setting, task_count
 from driftwing.sinks.stores import open_store
-from driftwing.workspace import qualified, write_counted
+from driftwing.sources.changes import watch_files
+from driftwing.sources.ranges import from_files, read_pieces
+from driftwing.sources.sensor_text import ROWS_BEFORE
+from driftwing.workspace import materialize, qualified, write_counted
 
 log = logging.getLogger(__name__)
 
@@ -32,10 +34,14 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 BOTTLE_SCHEMA = """bottle_id BIGINT, deployment STRING, cast_time STRING,
     depth DOUBLE, density DOUBLE, sal DOUBLE"""
-_WATCHED = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
+# The files that Spark's readers take for part of a table.
+VISIBLE = "size_bytes > 0 AND NOT file_path RLIKE '(^|/)[._]'"
+# A merged file whose raw files are gone is replaced by this text, and is then read as absent.
+WITHDRAWAL_NOTE = "withdrawn: its raw files are gone\n"
+
 # A folder that is still to be listed has no size.
 _ENTRY = "file_path STRING, size_bytes BIGINT, modified BIGINT"
-_READ_BYTES = 16 * 2**20
+_NOTE_SIZED = f"size_bytes = {len(WITHDRAWAL_NOTE)}"
 
 
 def _explore(root: str, folders: list[str], budget: int) -> Iterator[pa.RecordBatch]:
@@ -88,29 +94,24 @@ def list_files(spark: SparkSession, root: str) -> DataFrame:
     return files.toDF("file_path", "size_bytes", "arrived_at")
 
 
+def _text(spark: SparkSession, root: str) -> Column:
+    content = from_files(qualified(spark, root), lambda file, size: file.read(size), "size_bytes")
+    return F.make_valid_utf8(content.cast("string"))
+
+
 def with_text(files: DataFrame, root: str, n_bytes: int = 0) -> DataFrame:
     """Add `file_text` to rows of `list_files`, whose files have `n_bytes` in all.
 
-    Only the files whose text is used are opened.
+    Only the files whose text is used are opened. One that has grown since it was listed is read
+    as far as it went then, and one that has gone has no text.
     """
-    root = qualified(files.sparkSession, root)
-
-    def read(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        store, top = open_store(root)
-        for paths in batches:
-            contents, size = [], 0
-            for path in paths.to_pylist():
-                if size > _READ_BYTES:
-                    yield pa.array(contents, pa.binary())
-                    contents, size = [], 0
-                with store.open_input_file(f"{top}/{path}") as file:
-                    contents.append(file.read())
-                size += len(contents[-1])
-            yield pa.array(contents, pa.binary())
-
-    content = F.arrow_udf(read, "BINARY")("file_path").cast("string")
     dealt = files.repartition(task_count(files, n_bytes), "file_path")
-    return dealt.withColumn("file_text", F.make_valid_utf8(content))
+    return derive(dealt, file_text=_text(files.sparkSession, root))
+
+
+def _without_notes(files: DataFrame, root: str) -> DataFrame:
+    notes = with_text(files.where(_NOTE_SIZED), root).where(F.col("file_text") == WITHDRAWAL_NOTE)
+    return materialize(files.join(notes, "file_path", "left_anti"))
 
 
 @dataclass(frozen=True)
@@ -118,12 +119,13 @@ class Layout:
     """Where one kind of file lies, and its columns.
 
     A path may start with any folders and then follows one of the `patterns`, whose groups are the
-    `fields`. The first pattern that fits counts.
+    `fields`. The first pattern that fits counts. Large files are read in pieces if `splittable`.
     """
 
     patterns: tuple[str, ...]
     fields: tuple[str, ...]
     columns: tuple[str, ...]
+    splittable: bool = False
 
     def _placed(self, files: DataFrame) -> DataFrame:
         """Add the fields, which are null for a file that fits no pattern."""
@@ -139,42 +141,54 @@ class Layout:
 
         return derive(files, **{name: field(group) for group, name in enumerate(self.fields, 1)})
 
-    def read(self, spark: SparkSession, root: str) -> DataFrame:
-        """The files below `root` that follow this layout. Any others make for a warning."""
-        listed, stray = self._placed(list_files(spark, root)), f"{self.fields[0]} IS NULL"
-        totals = (f"count_if({stray})", f"min(if({stray}, file_path, NULL))", "sum(size_bytes)")
-        count, example, n_bytes = project(listed, *totals).first()
-        if count:
-            log.warning("%d files below %s are misplaced, such as %s", count, root, example)
+    def open(self, listed: DataFrame, root: str, piece_bytes: int | None = None) -> DataFrame:
+        """The columns of some listed or watched files. Misplaced ones make for a warning.
+
+        If any file is cut, at `piece_bytes` or else `spark.driftwing.pieceBytes`, there is also the
+        column `rows_before`, which is null for the whole ones.
+        """
+        spark, stray = listed.sparkSession, f"{self.fields[0]} IS NULL"
+        piece_bytes = piece_bytes or setting(spark, "pieceBytes")
+        large = f"{self.splittable} AND size_bytes > {piece_bytes}"
+        found = project(
+            listed,
+            n_stray=f"count_if({stray})",
+            stray=f"min(if({stray}, file_path, NULL))",
+            whole_bytes=f"coalesce(sum(if({large}, 0, size_bytes)), 0)",
+            cut_bytes=f"sum(if({large}, size_bytes, 0))",
+            notes=f"any({_NOTE_SIZED})",
+        ).first()
+        if found.n_stray:
+            message = "%d files below %s are misplaced, such as %s"
+            log.warning(message, found.n_stray, root, found.stray)
         files = listed.where(f"NOT {stray}")
-        files = with_text(files, root, n_bytes or 0) if "file_text" in self.columns else files
-        return files.select(*self.columns)
-
-    def watch(self, spark: SparkSession, root: str) -> DataFrame:
-        """The same files as an endless stream, by Spark's file source: not the empty or hidden."""
-        root = qualified(prepare(spark), root)
-        reader = spark.readStream.format("binaryFile").schema(_WATCHED)
-        reader = reader.options(
-            recursiveFileLookup=True, maxBytesPerTrigger=setting(spark, "batchBytes")
-        )
-        address = urlsplit(root)
-        below = root.removeprefix(f"{address.scheme}:").removeprefix(f"//{address.netloc}")
-        above = rf"\A[^:]+:(?://[^/]*)?(?:/[^/]+){{{below.count('/')}}}/"
-        files = project(
-            # Spark would otherwise ignore a file that is a week older than the newest one.
-            reader.option("maxFileAge", "36500d").load(root),
-            file_path=f"regexp_replace(path, {quote(above)}, '')",
-            size_bytes="length",
-            arrived_at="cast(modificationTime AS TIMESTAMP_NTZ)",
-            file_text="make_valid_utf8(string(content))",
-        )
-        return self._placed(files).dropna(subset=self.fields[0]).select(*self.columns)
+        if "file_text" not in self.columns:
+            return files.select(*self.columns)
+        files = _without_notes(files, root) if found.notes else files
+        whole = with_text(files.where(f"NOT ({large})"), root, found.whole_bytes)
+        if not found.cut_bytes:
+            return whole.select(*self.columns)
+        cut = read_pieces(files.where(large), qualified(spark, root), piece_bytes, found.cut_bytes)
+        return whole.unionByName(cut, allowMissingColumns=True).select(*self.columns, ROWS_BEFORE)
+
+    def read(self, spark: SparkSession, root: str, piece_bytes: int | None = None) -> DataFrame:
+        """`open` all files below `root`."""
+        return self.open(self._placed(list_files(spark, root)), root, piece_bytes)
+
+    def watch(self, spark: SparkSession, root: str, ledger: str, once: bool = False) -> DataFrame:
+        """`watch_files` with this layout's columns. The fields of a misplaced file are null."""
+        files = self._placed(watch_files(spark, root, ledger, once))
+        if "file_text" not in self.columns:
+            return files
+        return derive(files, file_text=F.when(F.expr("change != 'withdrawn'"), _text(spark, root)))
 
 
 _SENSOR_FILE = ("file_path", *SERIES_KEYS, "arrived_at", "file_text")
 _DEPLOYMENT = "([^/]+-[0-9]{8})"
 SEGMENT_FILES = Layout(("([^/]+)/data/binary/([^/]+)/.+",), SERIES_KEYS, _SENSOR_FILE)
-MERGED_FILES = Layout(("([^/]+)/data/ascii/([^/]+)/.+",), SERIES_KEYS, _SENSOR_FILE)
+MERGED_FILES = Layout(
+    ("([^/]+)/data/ascii/([^/]+)/.+",), SERIES_KEYS, _SENSOR_FILE, splittable=True
+)
 CONFIG_FILES = Layout(
     ("(([^/]+)/data/data-config/.+)",),
     ("own_path", "deployment"),

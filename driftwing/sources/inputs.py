@@ -5,13 +5,16 @@ new files come loose, and packing them later spares Spark from listing millions
 """
 
 from collections.abc import Callable
+from dataclasses import replace
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
+from driftwing.operators.columns import Step, derive
 from driftwing.session import make_room_for
 from driftwing.sources import config, folders
-from driftwing.sources.tables import read_combined, read_table, table_path
+from driftwing.sources.combined import read_combined
+from driftwing.sources.tables import read_table, table_path
 from driftwing.workspace import exists
 
 # How each input is read from loose files. Any other is a folder of Parquet data sets.
@@ -28,13 +31,42 @@ _LOOSE_READERS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
 }
 
 
-def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The named input from its packed table, its loose files, or both."""
+def _packed_and_loose(
+    spark: SparkSession, data_dir: str, name: str, packed: Step, loose: Callable[[str], DataFrame]
+) -> DataFrame:
     parts = []
     if exists(spark, table_path(data_dir, name)):
-        parts.append(read_table(spark, data_dir, name))
+        parts.append(packed(read_table(spark, data_dir, name)))
     if exists(spark, f"{data_dir}/{name}"):
-        parts.append(_LOOSE_READERS.get(name, read_combined)(spark, f"{data_dir}/{name}"))
+        parts.append(loose(f"{data_dir}/{name}"))
     if not parts:
         raise FileNotFoundError(f"{data_dir} holds neither {name}.parquet nor a folder {name}")
     return make_room_for(reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts))
+
+
+def read_input(spark: SparkSession, data_dir: str, name: str, **options) -> DataFrame:
+    """The named input from its packed table, its loose files, or both.
+
+    `options` go to the reader of the loose files.
+    """
+    loose = partial(_LOOSE_READERS.get(name, read_combined), spark, **options)
+    return _packed_and_loose(spark, data_dir, name, lambda table: table, loose)
+
+
+def read_raw_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """`segment_files` with a `version` that changes with the file.
+
+    That of a loose file comes from its size and time, so it is known without opening the file.
+    """
+    layout = replace(folders.SEGMENT_FILES, columns=(*folders.SEGMENT_FILES.columns, "size_bytes"))
+
+    def versioned(files: DataFrame, *marks: str) -> DataFrame:
+        return derive(files, version=f"xxhash64(file_path, {', '.join(marks)})").drop("size_bytes")
+
+    return _packed_and_loose(
+        spark,
+        data_dir,
+        "segment_files",
+        lambda table: versioned(table, "file_text"),
+        lambda folder: versioned(layout.read(spark, folder), "size_bytes", "arrived_at"),
+    )

@@ -21,6 +21,11 @@ _TAG_LINES = r"\A(?:[ \n]*+[^ \n]++(?<=:)[^\n]*+)*+[ \n]*+"
 _LINE_BREAK = r"\n[ \n]*+"
 _NUMBERS = rf"(?:(?:NaN|{NUMBER_PATTERN})(?: ++|\z))++"
 
+# The data lines of a row of `with_header`; null if it is unreadable.
+BODY_LINES = f"if(readable, array_remove(split(body, {quote(_LINE_BREAK)}), ''), NULL)"
+# Where a row holds only a piece of a file, this column counts the data lines before the piece.
+ROWS_BEFORE = "rows_before"
+
 
 def fields(line: str) -> str:
     """The fields of a line that `with_header` or `data_lines` produced."""
@@ -68,8 +73,7 @@ def data_lines(headed: DataFrame, keep_empty: bool = False) -> DataFrame:
     lines keeps one row, in which all four columns are null.
     """
     explode = "posexplode_outer" if keep_empty else "posexplode"
-    pieces = f"if(readable, array_remove(split(body, {quote(_LINE_BREAK)}), ''), NULL)"
-    lines = project(headed, "*", f"{explode}({pieces}) AS (row_no, line)").drop("body")
+    lines = project(headed, "*", f"{explode}({BODY_LINES}) AS (row_no, line)").drop("body")
     numbers = f"if({matches('line', _NUMBERS)}, cast({fields('line')} AS ARRAY<DOUBLE>), NULL)"
     complete = (
         "size(_numbers) = size(names)"
@@ -79,7 +83,8 @@ def data_lines(headed: DataFrame, keep_empty: bool = False) -> DataFrame:
     parsed = derive_once(lines, _numbers=numbers)
     checked = derive_once(parsed, readings=f"if({complete}, _numbers, NULL)").drop("_numbers")
     good = "if(line IS NULL, NULL, readings IS NOT NULL)"
-    return derive(checked, row_no="row_no + 1L", good=good)
+    earlier = f"coalesce({ROWS_BEFORE}, 0)" if ROWS_BEFORE in headed.columns else "0"
+    return derive(checked, row_no=f"{earlier} + row_no + 1L", good=good)
 
 
 def sensor_lines(headed: DataFrame, sensors: Sequence[str], keep_empty: bool = False) -> DataFrame:

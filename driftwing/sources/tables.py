@@ -1,14 +1,15 @@
 """Parquet tables. Those of a data folder lie at `{data_dir}/{name}.parquet`."""
 
 import json
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql.types import StructType
 
 from driftwing.functions.text import identifier
 from driftwing.operators.columns import project
 from driftwing.session import prepare
-from driftwing.workspace import exists, read_note
+from driftwing.workspace import as_pattern, exists, read_note
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -31,7 +32,15 @@ def noted_schema(spark: SparkSession, path: str, name: str = "table") -> StructT
     return StructType.fromJson(json.loads(read_note(spark, note_path(path, name)))["schema"])
 
 
-def read_partitions(spark: SparkSession, path: str, name: str = "table") -> DataFrame:
+def _scan(reader: DataFrameReader, path: str, files: Sequence[str]) -> DataFrame:
+    if not files:
+        return reader.parquet(path)
+    return reader.option("basePath", path).parquet(*(as_pattern(f"{path}/{x}") for x in files))
+
+
+def read_partitions(
+    spark: SparkSession, path: str, name: str = "table", files: Sequence[str] = ()
+) -> DataFrame:
     """A table with the very columns that `write_partitions` was given, even if it has no rows."""
     note = json.loads(read_note(spark, note_path(path, name)))
     schema = StructType.fromJson(note["schema"])
@@ -40,17 +49,17 @@ def read_partitions(spark: SparkSession, path: str, name: str = "table") -> Data
         f"coalesce({column}, '') AS {column}" if column in note["folders"] else identifier(column)
         for column in schema.names
     )
-    return project(prepare(spark).read.schema(schema).parquet(path), *columns)
+    return project(_scan(prepare(spark).read.schema(schema), path, files), *columns)
+
 
+def read_table(
+    spark: SparkSession, data_dir: str, name: str, files: Sequence[str] = ()
+) -> DataFrame:
+    """The named table, whether a job of this library or anything else wrote it.
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The named table, whether a job of this library or anything else wrote it."""
+    With `files`, which are paths of files or folders within the table, no others are even listed.
+    """
     path = table_path(data_dir, name)
     if is_complete(spark, path):
-        return read_partitions(spark, path)
-    return prepare(spark).read.parquet(path)
-
-
-def read_combined(spark: SparkSession, folder: str) -> DataFrame:
-    """All Parquet data sets below `folder` as one table; null where a set lacks a column."""
-    return prepare(spark).read.options(mergeSchema=True, recursiveFileLookup=True).parquet(folder)
+        return read_partitions(spark, path, files=files)
+    return _scan(prepare(spark).read, path, files)

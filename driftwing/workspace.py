@@ -45,6 +45,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether a folder stands at `path`."""
+    file_system, location = _locate(spark, path)
+    return file_system.isDirectory(location)
+
+
 def as_pattern(path: str) -> str:
     """The glob that matches just `path`."""
     return re.sub(r"[][*?{}\\]", r"\\\g<0>", path)
