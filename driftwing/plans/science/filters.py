@@ -2,12 +2,20 @@
 
 from collections.abc import Callable, Mapping
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 
+from driftwing.functions.numeric import number
 from driftwing.operators import rolling
-from driftwing.operators.columns import project, stack, summarise
+from driftwing.operators.columns import derive, project, stack, summarise
+from driftwing.operators.long_windows import DEVIATION, MEAN, moving_aggregates, moving_statistics
 from driftwing.plans.science.samples import PROFILE_KEY, along_track, per_sample, read_samples
 
+# Beyond this size, sliding along a series is cheaper than an array in every row.
+LONGEST_ARRAY_WINDOW = 51
+# Times this, the median absolute deviation of normal values is their standard deviation.
+MAD_TO_DEVIATION = 1.4826
+
 
 def apply_filters(
     samples: DataFrame, column: str, filters: Mapping[str, rolling.Filter]
@@ -75,16 +83,66 @@ def rolling_statistics(
 
     Each entry of `custom` adds a column, computed by that function from the window's array.
     """
-    filters = {
-        "roll_mean": rolling.mean(size),
-        "roll_median": rolling.median(size),
-        "roll_std": rolling.deviation(size),
-        "roll_min": rolling.minimum(size),
-        "roll_max": rolling.maximum(size),
-        "roll_p75": rolling.percentile(size, 0.75),
-        **{name: rolling.custom(size, statistic) for name, statistic in (custom or {}).items()},
+    statistics = {
+        "roll_mean": (MEAN, rolling.mean(size)),
+        "roll_median": (0.5, rolling.median(size)),
+        "roll_std": (DEVIATION, rolling.deviation(size)),
+        "roll_min": (0, rolling.minimum(size)),
+        "roll_max": (1, rolling.maximum(size)),
+        "roll_p75": (0.75, rolling.percentile(size, 0.75)),
     }
-    return per_sample(apply_filters(read_samples(spark, data_dir), column, filters), *filters)
+    sliding, filters = ({name: x[form] for name, x in statistics.items()} for form in (0, 1))
+    own = {name: rolling.custom(size, statistic) for name, statistic in (custom or {}).items()}
+    samples = read_samples(spark, data_dir)
+    if size <= LONGEST_ARRAY_WINDOW:
+        return per_sample(apply_filters(samples, column, filters | own), *statistics, *own)
+    samples = per_sample(apply_filters(samples, column, own) if own else samples, column, *own)
+    slid = moving_statistics(samples, along_track(samples), column, size, sliding)
+    return per_sample(slid, *statistics, *own)
+
+
+def moving_envelope(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    column: str = "salinity",
+    size: int = 2001,
+    tail: float = 0.05,
+) -> DataFrame:
+    """Follow a variable's median and usual range over many dives, to show drift and fouling.
+
+    The range leaves out the share `tail` of the window's values at either end.
+    """
+    samples = per_sample(read_samples(spark, data_dir), column)
+    percentiles = {"slow_low": tail, "slow_median": 0.5, "slow_high": 1 - tail}
+    slid = moving_statistics(samples, along_track(samples), column, size, percentiles)
+    return per_sample(derive(slid, anomaly=f"{column} - slow_median"), *percentiles, "anomaly")
+
+
+def despike_hampel(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    column: str = "salinity",
+    size: int = 11,
+    limit: float = 3,
+) -> DataFrame:
+    """Replace by the moving median just those values that lie far from it (Hampel's filter).
+
+    Far is more than `limit` standard deviations, judged by the window's median absolute deviation.
+    No built-in function gives that `spread`, so this also shows how to pass one's own.
+    """
+
+    def middle(values: np.ndarray) -> float:
+        ordered = np.sort(values)
+        return (ordered[len(values) // 2] + ordered[(len(values) - 1) // 2]) / 2
+
+    own = {"baseline": middle, "spread": lambda window: middle(abs(window - middle(window)))}
+    samples = per_sample(read_samples(spark, data_dir), column)
+    measured = moving_aggregates(samples, along_track(samples), column, size, own)
+    far = f"abs({column} - baseline) > {number(limit * MAD_TO_DEVIATION)} * spread"
+    judged = derive(measured, is_spike=far, cleaned=f"if({far}, baseline, {column})")
+    return per_sample(judged, *own, "is_spike", "cleaned")
 
 
 def savitzky_golay_smooth(

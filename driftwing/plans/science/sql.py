@@ -210,6 +210,20 @@ FROM ({SAMPLES})
 WINDOW w AS (PARTITION BY deployment, salinity IS NULL ORDER BY sample_time, profile_id
              ROWS BETWEEN 2 PRECEDING AND 2 FOLLOWING)"""
 
+MOVING_ENVELOPE = f"""
+SELECT {KEY}, {_moving("quantile_cont(salinity, 0.05)", "salinity", 2001)} AS slow_low,
+       {_moving("median(salinity)", "salinity", 2001)} AS slow_median,
+       {_moving("quantile_cont(salinity, 0.95)", "salinity", 2001)} AS slow_high,
+       salinity - slow_median AS anomaly
+FROM ({SAMPLES})"""
+
+DESPIKE_HAMPEL = f"""
+SELECT {KEY}, baseline, spread, abs(salinity - baseline) > 3 * 1.4826::DOUBLE * spread AS is_spike,
+       if(is_spike, baseline, salinity) AS cleaned
+FROM (SELECT *, {_moving("median(salinity)", "salinity", 11)} AS baseline,
+             {_moving("mad(salinity)", "salinity", 11)} AS spread
+      FROM ({SAMPLES}))"""
+
 SAVITZKY_GOLAY_SMOOTH = f"""
 SELECT {KEY}, {_smoothed("salinity", _LINE)} AS smooth_order1,
        {_smoothed("salinity", _PARABOLA)} AS smooth_order2
