@@ -4,6 +4,8 @@ from driftwing.functions.numeric import number
 from driftwing.functions.times import micros
 
 AXIAL_TILT_DEGREES = 23.44
+# In billionths of a degree.
+FULL_TURN, _HALF_TURN = 360 * 10**9, 180 * 10**9
 
 
 def is_fix(latitude: str, longitude: str) -> str:
@@ -17,6 +19,47 @@ def decimal_degrees(degrees_minutes: str) -> str:
     return f"(signum({degrees_minutes}) * (floor({size} / 100) + {size} % 100 / 60))"
 
 
+def to_billionths(longitude: str) -> str:
+    """A longitude in whole billionths of a degree, from -180 degrees up to but excluding 180."""
+    return f"(pmod(floor({longitude} * 1e9 + 0.5D) + {_HALF_TURN}, {FULL_TURN}) - {_HALF_TURN})"
+
+
+def from_billionths(count: str) -> str:
+    """That many billionths as degrees."""
+    return f"({count} / 1e9)"
+
+
+def wrapped(longitude: str) -> str:
+    """Any longitude rounded to nine decimals and brought to -180 <= x < 180."""
+    return from_billionths(to_billionths(longitude))
+
+
+def shorter_way(start: str, end: str) -> str:
+    """The degrees east from one longitude to another, negative if the way west is shorter."""
+    east = f"{to_billionths(end)} - {to_billionths(start)}"
+    return from_billionths(f"({_HALF_TURN} - pmod({_HALF_TURN} - ({east}), {FULL_TURN}))")
+
+
+def unit_vector(latitude: str, longitude: str) -> str:
+    """A position as an array of its three coordinates on the unit sphere."""
+    north, east = f"radians({latitude})", f"radians({longitude})"
+    return f"array(cos({north}) * cos({east}), cos({north}) * sin({east}), sin({north}))"
+
+
+def great_circle_weights(start: str, end: str, share: str) -> str:
+    """The two weights by which unit vectors add up to the direction at a `share` of the way.
+
+    Null for equal or opposite vectors, between which no one way is the shortest.
+    """
+    apart, together = (
+        f"sqrt({' + '.join(f'pow({start}[{x}] {sign} {end}[{x}], 2)' for x in range(3))})"
+        for sign in "-+"
+    )
+    angle = f"2 * atan2({apart}, {together})"
+    weights = f"array(sin((1 - {share}) * {angle}), sin({share} * {angle}))"
+    return f"if(least({apart}, {together}) > 1e-12, {weights}, NULL)"
+
+
 def daylight_hours(time: str, latitude: str) -> str:
     """Hours from sunrise to sunset: 0 in polar night, 24 under the midnight sun."""
     year_angle = f"radians(360 * (dayofyear({time}) + 10) / 365)"

@@ -95,18 +95,55 @@ TRAJECTORY_DATE_SLICE = f"""
 SELECT {SERIES}, sample_time, depth, idepth FROM ({CLEAN_SERIES})
 WHERE sample_time::DATE BETWEEN '2023-01-10' AND '2023-01-13'"""
 
+STORED_DATE_SLICE = f"""
+SELECT {SERIES}, sample_time, lat AS ilatitude, lon AS ilongitude, idepth, imdepth, impitch, imroll
+FROM ({CLEAN_SERIES}) WHERE sample_time::DATE BETWEEN '2023-01-10' AND '2023-01-13'"""
+
+
+def wrapped(longitude: str) -> str:
+    """The longitude to nine decimals, from -180 up to 180."""
+    return f"((floor(({longitude}) * 1e9 + 0.5) + 900e9) % 360e9 - 180e9) / 1e9"
+
+
+def wrapped_track(clean: str) -> str:
+    """The positions and covering arcs of some clean rows."""
+    along = f"PARTITION BY {SERIES} ORDER BY sample_time"
+    return f"""
+WITH marked AS (
+    SELECT {SERIES}, sample_time, epoch_us(sample_time) AS t,
+           CASE WHEN abs(latitude) <= 90 AND abs(longitude) <= 180
+                THEN {{t: t, y: latitude, x: {wrapped("longitude")}}} END AS fix
+    FROM ({clean})),
+around AS (
+    SELECT *, lag(fix IGNORE NULLS) OVER ({along}) AS a, lead(fix IGNORE NULLS) OVER ({along}) AS b
+    FROM marked),
+legs AS (SELECT *, (t - a.t) / (b.t - a.t) AS share, -{wrapped("a.x - b.x")} AS east FROM around),
+places AS (SELECT DISTINCT {SERIES}, fix.x AS x FROM marked WHERE fix IS NOT NULL),
+arcs AS (
+    SELECT {SERIES}, w.x AS lon_west, arg_max(e.x, (e.x - w.x + 360) % 360) AS lon_east,
+           max(round((e.x - w.x + 360) % 360, 9)) AS lon_width
+    FROM places w JOIN places e USING ({SERIES}) GROUP BY {SERIES}, w.x
+    QUALIFY row_number() OVER (PARTITION BY {SERIES} ORDER BY lon_width, lon_west) = 1)
+SELECT {SERIES}, sample_time, coalesce(fix.y, a.y + (b.y - a.y) * share) AS lat,
+       coalesce(fix.x, {wrapped("a.x + east * share")}) AS lon, lon_west, lon_east, lon_width
+FROM legs LEFT JOIN arcs USING ({SERIES})"""
+
+
+DATELINE_TRACK = wrapped_track(CLEAN_ROWS)
+
+ALL_READINGS = f"""
+FROM ({COLUMN_READINGS}
+      UNION ALL
+      SELECT {SERIES}, sample_time, lower(unnest(map_keys(other_sensors))),
+             unnest(map_values(other_sensors))
+      FROM ({CLEAN_ROWS}))
+WHERE isfinite(reading)"""
+
 TRAJECTORY_FULL_PRODUCT = f"""
-WITH readings AS (
-    {COLUMN_READINGS}
-    UNION ALL
-    SELECT {SERIES}, sample_time, lower(unnest(map_keys(other_sensors))),
-           unnest(map_values(other_sensors))
-    FROM ({CLEAN_ROWS})),
-sensors AS (
+WITH sensors AS (
     SELECT {SERIES}, sensor, coalesce(variable, sensor) AS variable, type_code, units,
            count(*) AS n_values, min(reading) AS min_value, max(reading) AS max_value
-    FROM readings LEFT JOIN ({CHOSEN_DEFINITIONS}) USING (sensor)
-    WHERE isfinite(reading) GROUP BY ALL)
+    FROM ({ALL_READINGS}) LEFT JOIN ({CHOSEN_DEFINITIONS}) USING (sensor) GROUP BY ALL)
 SELECT *, count(*) OVER (PARTITION BY {SERIES}, variable) > 1 AS name_clash FROM sensors"""
 
 PROFILE_PRODUCT = f"""
