@@ -7,6 +7,7 @@ so a lost executor leaves nothing half-written or doubled.
 """
 
 import json
+import re
 import sys
 import uuid
 from collections.abc import Iterable, Iterator, Sequence
@@ -25,7 +26,14 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from driftwing.operators.columns import derive, project, summarise
 from driftwing.session import task_count
-from driftwing.sinks.stores import fill_path, open_file, open_store, publish, runs_of
+from driftwing.sinks.stores import (
+    SPARK_SCHEMA,
+    fill_path,
+    open_file,
+    open_store,
+    publish,
+    runs_of,
+)
 from driftwing.workspace import materialize, qualified, scratch_path
 
 # Tasks receive this module's functions by value, so executors need not have the package.
@@ -37,8 +45,9 @@ PIECE = "_piece"
 LISTED, SPARE = "other_sensors", "spare_readings"
 # The key in each file's metadata under which the description stands, as JSON.
 DESCRIPTION = "description"
+# The key under which stand the data set's own name, and what each variable was made from.
+ORIGINS = "origins"
 
-_SPARK_SCHEMA = "org.apache.spark.sql.parquet.row.metadata"
 _ROW_GROUP_BYTES = 64 * 2**20
 _ROWS_AT_ONCE = 8192
 _TYPES = {
@@ -120,9 +129,11 @@ def _described(schema: pa.Schema, layout: dict) -> pa.Schema:
     for_spark = from_arrow_schema(schema, prefer_timestamp_ntz=True)
     for field in for_spark:
         field.metadata = attributes.get(field.name, {})
+    sources = [{**variable, "attrs": None} for variable in layout["variables"] or ()]
+    origins = json.dumps({**layout["names"], "variables": sources})
     return pa.schema(
         [field.with_metadata(attributes.get(field.name, {})) for field in schema],
-        {DESCRIPTION: layout["about"] or "{}", _SPARK_SCHEMA: for_spark.json()},
+        {DESCRIPTION: layout["about"] or "{}", ORIGINS: origins, SPARK_SCHEMA: for_spark.json()},
     )
 
 
@@ -146,6 +157,12 @@ def _layout_file(folder: str, key: Iterable[str]) -> str:
     return f"{folder}/{sha256(json.dumps(list(key)).encode()).hexdigest()}"
 
 
+def _write_no_rows(store: FileSystem, path: str, like: str) -> None:
+    schema = pq.read_schema(like, filesystem=store)
+    pq.write_table(schema.empty_table(), empty := pa.BufferOutputStream())
+    publish(store, path, [empty.getvalue()])
+
+
 def _name_parts(store: FileSystem, folder: str, drafts: list[str]) -> None:
     """Give drafts their names. Further parts of an earlier, longer version now hold no rows."""
     present = {x.base_name for x in store.get_file_info(FileSelector(folder, allow_not_found=True))}
@@ -156,9 +173,28 @@ def _name_parts(store: FileSystem, folder: str, drafts: list[str]) -> None:
         elif name not in present:
             raise FileNotFoundError(f"A part of {folder} has been lost")
     for name in present.intersection(names):
-        schema = pq.read_schema(f"{folder}/part-00000.parquet", filesystem=store)
-        pq.write_table(schema.empty_table(), empty := pa.BufferOutputStream())
-        publish(store, f"{folder}/{name}", [empty.getvalue()])
+        _write_no_rows(store, f"{folder}/{name}", like=f"{folder}/part-00000.parquet")
+
+
+def empty_datasets(names: DataFrame, root: str, paths: Sequence[str]) -> None:
+    """Give each data set that exists at one of the templates `paths` a new version without rows.
+
+    That goes for its parts, and for the text files that are named after the folder above it.
+    """
+
+    def empty(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        store, top = open_store(root)
+        for batch in batches:
+            for folder in (fill_path(path, x) for x in batch.to_pylist() for path in paths):
+                own_text = re.escape(folder.split("/")[-2]) + r"-.*\.(csv|evl)"
+                for file in store.get_file_info(FileSelector(f"{top}/{folder}", True)):
+                    if re.fullmatch(r"part-\d+\.parquet", file.base_name):
+                        _write_no_rows(store, file.path, like=file.path)
+                    elif re.fullmatch(own_text, file.base_name):
+                        publish(store, file.path, [])
+            yield batch
+
+    names.mapInArrow(empty, names.schema).write.format("noop").mode("append").save()
 
 
 def write_datasets(
@@ -187,6 +223,7 @@ def write_datasets(
         for batch in batches:
             found = [{**x, "folder": fill_path(path, x), "typed": typed} for x in batch.to_pylist()]
             for layout in found:
+                layout["names"] = {name: layout[name] for name in group}
                 file = _layout_file(folder, map(layout.get, group))
                 publish(store, file, [json.dumps(layout).encode()])
             folders = pa.array([layout["folder"] for layout in found], pa.string())
