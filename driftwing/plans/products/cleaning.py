@@ -156,13 +156,13 @@ def clean_interpolate(
     Rows without a time are set aside, and the numbers of removed rows are reported.
     """
     root, staged = output_root(spark, out_dir), read_input(spark, data_dir, "sensor_rows")
-    covered, undated = series_in(staged), staged.where("sample_time IS NULL")
+    covered, undated = lookup_table(series_in(staged)), staged.where("sample_time IS NULL")
     clean, _ = run_together(
         spark,
         lambda: write_clean_table(clean_series(staged, in_order=True), f"{root}/clean", covered),
         lambda: write_report(undated, root, "undated_rows", warn=True, covered=covered),
     )
-    write_report(count_removed(staged, clean), root, "removed_rows")
+    write_report(count_removed(staged, clean), root, "removed_rows", covered=covered)
     return project(clean, *ROW_KEY, *PRECEDENCE, "idepth", "imdepth", "impitch", "imroll")
 
 

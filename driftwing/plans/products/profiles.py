@@ -151,7 +151,8 @@ def staged_to_profiles(
 
 def profile_product(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
     """Write every dive and climb as a named profile, the form in which archives take the data."""
-    profiles = staged_to_profiles(spark, data_dir, output_root(spark, out_dir)).table("profiles")
+    store = staged_to_profiles(spark, data_dir, output_root(spark, out_dir))
+    profiles = store.own(store.table("profiles"))
     identity = (*SERIES_KEYS, "profile_name", "time AS sample_time", "profile_direction")
     return project(profiles, *identity, "idepth", "lat", "lon", "temperature", "salinity")
 

@@ -7,9 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from driftwing.functions.text import is_in, quote
 from driftwing.operators.columns import derive, project, summarise
-from driftwing.operators.lookup import for_join
+from driftwing.plans.admission import admit_series, retire_others, store_for
 from driftwing.plans.fleet.configuration import read_configuration, store_configuration
-from driftwing.plans.fleet.deployments import validate_deployments
 from driftwing.plans.imagery.metadata import date_by_first_name, write_image_metadata
 from driftwing.plans.imagery.names import list_images
 from driftwing.plans.ingest import segments
@@ -31,31 +30,11 @@ from driftwing.sinks.products import ProductStore
 from driftwing.sinks.tables import write_report, write_table
 from driftwing.sources.config import Configuration, parse_configs
 from driftwing.sources.inputs import read_input
-from driftwing.workspace import Stored, materialize, output_root, scratch_scope, write_counted
+from driftwing.workspace import materialize, output_root, scratch_scope
 
 COUNTS = ("trajectory_rows", "n_profiles", "profile_rows", "depth_lines", "image_rows")
 
 
-def admit_series(rows: DataFrame, deployments: DataFrame, unconfigured: str) -> Stored:
-    """Each deployment and mode in `rows`, with `done` or the reason for refusal as `status`."""
-    verdicts = project(
-        series_in(rows).join(validate_deployments(deployments), "deployment", "left"),
-        *SERIES_KEYS,
-        "project",
-        "season",
-        "folder",
-        status=f"""CASE WHEN NOT {is_in("data_mode", DATA_MODES)} THEN 'bad_mode'
-                        WHEN valid IS NULL THEN '{unconfigured}'
-                        WHEN NOT valid THEN 'invalid' ELSE 'done' END""",
-    )
-    return write_counted(verdicts)
-
-
-def _store_for(verdicts: Stored, root: str) -> ProductStore:
-    admitted = for_join(verdicts).where("status = 'done'").select(*SERIES_KEYS, "project", "season")
-    return ProductStore(admitted.sparkSession, root, admitted, filed=True)
-
-
 def _chosen(rows: DataFrame, deployments: Sequence[str] | None, data_mode: str | None) -> DataFrame:
     if data_mode not in (None, *DATA_MODES):
         raise ValueError(f"The mode must be one of {', '.join(DATA_MODES)}, not {data_mode!r}")
@@ -145,9 +124,10 @@ def deployment_products_run(
     """Write the chosen products of the chosen deployments and mode, by default all of each.
 
     Products go below `out_dir` into the returned `folder`. A refused deployment gets a status and
-    stops no other. Every product replaces its earlier version, so a run that was stopped is simply
-    started again; the returned summary is written last, as `run_summary`. Images are matched to
-    the delayed record unless `data_mode` asks for the real-time one.
+    stops no other, and any products that it had lose their rows. Every product replaces its earlier
+    version, so a run that was stopped is simply started again; the returned summary is written
+    last, as `run_summary`. Images are matched to the delayed record unless `data_mode` asks for
+    the real-time one.
     """
     switches = dict(trajectory=trajectory, full_trajectory=full_trajectory, profiles=profiles)
     switches |= dict(acoustics=acoustics, imagery=imagery)
@@ -156,7 +136,8 @@ def deployment_products_run(
     root = output_root(spark, out_dir)
     with scratch_scope(spark):
         verdicts = admit_series(staged, configuration.deployments, "no_config")
-        store = _store_for(verdicts, root)
+        store = store_for(verdicts, root)
+        retire_others(store, series_in(verdicts.rows))
         series = store_series(store.own(staged), with_gaps=needs_gaps(configuration))
         products = _Products(
             store, configuration, series, data_dir, data_dir, data_mode or "delayed"
@@ -165,15 +146,17 @@ def deployment_products_run(
         return write_table(summary, f"{root}/run_summary")
 
 
-def _stage_raw_files(raw: DataFrame, store: ProductStore) -> tuple[DataFrame, DataFrame]:
+def _stage_raw_files(
+    raw: DataFrame, store: ProductStore, covered: DataFrame
+) -> tuple[DataFrame, DataFrame]:
     """Merge, write and stage raw files. Returns the staged rows and the count of merged files."""
     files = materialize(segments.merged_files(materialize(segments.merge_segments(raw))))
-    covered = store.covered.select(*SERIES_KEYS)
+    rejected = segments.raw_rejects(raw)
     staged, *_ = run_together(
         store.spark,
         lambda: stage_files(files, store.root, overwrite=True, covered=covered),
-        lambda: segments.write_merged_files(files, store.root),
-        lambda: store.report(segments.raw_rejects(raw), "rejected_raw_input"),
+        lambda: segments.write_merged_files(files, store.root, covered),
+        lambda: write_report(rejected, store.root, "rejected_raw_input", True, covered),
     )
     return store.own(staged.rows), summarise(files, SERIES_KEYS, merged_files="count(1)")
 
@@ -206,9 +189,10 @@ def raw_to_products_run(
         configuration = store_configuration(parse_configs(yaml_files), root)
         verdicts = admit_series(raw, configuration.deployments, "bad_config")
         refused = verdicts.rows.where("status != 'done'").select(*SERIES_KEYS, "status")
-        write_report(refused, root, "refused_series", warn=True, covered=series_in(verdicts.rows))
-        store = _store_for(verdicts, root)
-        staged, merged = _stage_raw_files(store.own(raw), store)
+        store, covered = store_for(verdicts, root), verdicts.rows.select(*SERIES_KEYS)
+        write_report(refused, root, "refused_series", warn=True, covered=covered)
+        retire_others(store, covered)
+        staged, merged = _stage_raw_files(store.own(raw), store, covered)
         series = store_series(staged, with_gaps=needs_gaps(configuration))
         products = _Products(store, configuration, series, root, data_dir, data_mode or "delayed")
         tallies = [merged, *products.write(switches)]

@@ -11,7 +11,7 @@ from driftwing.operators.robust_fit import huber_lines
 from driftwing.operators.series import by_time, by_value
 from driftwing.plans.science.samples import PROFILE_KEY, SAMPLE_KEY, per_sample, read_samples
 from driftwing.session import run_together
-from driftwing.sinks.tables import write_report, write_table
+from driftwing.sinks.tables import write_partitions, write_report, write_table
 from driftwing.sources.folders import read_bottle_sheets
 from driftwing.sources.inputs import read_input
 from driftwing.workspace import materialize, output_root
@@ -104,10 +104,11 @@ def save_calibrations(fits: DataFrame, deployments: DataFrame, root: str) -> Dat
     """Save the lines as `calibrations` and report the `deployments` without one; returns both."""
     fits = materialize(deployments.join(fits, "deployment", "left").fillna(0, "n_pairs"))
     unfitted = fits.where("slope IS NULL").select("deployment", "n_pairs")
+    lines, covered = fits.where("slope IS NOT NULL"), fits.select("deployment")
     run_together(
         fits.sparkSession,
-        lambda: write_table(fits.where("slope IS NOT NULL"), f"{root}/calibrations"),
-        lambda: write_report(unfitted, root, "uncalibrated_deployments", warn=True),
+        lambda: write_partitions(lines, f"{root}/calibrations", ["deployment"], covered=covered),
+        lambda: write_report(unfitted, root, "uncalibrated_deployments", True, covered),
     )
     return fits
 

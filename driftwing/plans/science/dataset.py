@@ -150,9 +150,11 @@ def science_qc_dataset(
     changes limits, windows and factory constants, as in `salinity.iqr_multiplier=3`.
     """
     root, settings = output_root(spark, out_dir), science_settings(settings)
+    samples = read_samples(spark, data_dir)
+    covered = lookup_table(samples.select("deployment").distinct())
     with scratch_scope(spark):
-        dataset = quality_control(read_samples(spark, data_dir), settings)
-        stored = write_samples(dataset, root, CONTROLLED_SAMPLES, settings)
+        dataset = quality_control(samples, settings)
+        stored = write_samples(dataset, root, CONTROLLED_SAMPLES, settings, covered)
     return project(stored, *SAMPLE_KEY, *NEW_VARIABLES)
 
 
@@ -186,6 +188,7 @@ def science_calibrated_dataset(
     root, settings = output_root(spark, out_dir), science_settings(settings)
     samples, bottles = read_samples(spark, data_dir), read_input(spark, data_dir, "bottle_samples")
     sensors = (settings.fluorescence, settings.backscatter)
+    covered = lookup_table(samples.select("deployment").distinct())
     with scratch_scope(spark), known_group_sizes(samples, PROFILE_KEY):
         water = clean_water(
             samples, settings, lambda: optics.fluorescence_calibration(samples, sensors[0])
@@ -203,5 +206,5 @@ def science_calibrated_dataset(
         ordered = gathered(
             dataset.select(*samples.columns, "dive", *new), "deployment", "sample_time"
         )
-        stored = write_samples(ordered, root, "calibrated_science", settings)
+        stored = write_samples(ordered, root, "calibrated_science", settings, covered)
     return project(stored, *SAMPLE_KEY, *new)

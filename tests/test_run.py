@@ -1,6 +1,7 @@
 """The main run, and the command line."""
 
 import json
+from functools import partial
 from importlib import import_module
 
 import pyarrow.compute as pc
@@ -14,7 +15,15 @@ from driftwing.plans import sql
 from driftwing.plans.run import deployment_products_run
 from driftwing.session import run_together
 from tests.odd_rows import PLAIN, span, staged
-from tests.support import assert_same_table, run_sql, stated_jobs, stored_contents, write_tables
+from tests.support import (
+    assert_same_table,
+    run_sql,
+    stated_jobs,
+    stored_contents,
+    stored_table,
+    values,
+    write_tables,
+)
 
 QUICK = {"full_trajectory": False, "profiles": False, "imagery": False}
 
@@ -39,6 +48,9 @@ def test_only_jobs_with_a_check_of_their_own_lack_a_statement():
         "config_load",
         "raw_to_products_run",
         "science_calibrated_dataset",
+        "changing_folder_refresh",
+        "combined_products",
+        "great_circle_track",
     }
 
 
@@ -149,6 +161,26 @@ def test_later_runs_finish_and_extend_a_stopped_one(spark, small_fleet, tmp_path
     assert len(list(out.glob("POLAR/*/*/*"))) == 3
 
 
+def test_a_used_folder_gives_only_this_runs_rows_and_keeps_the_others_reports(spark, tmp_path):
+    def second_result(name: str) -> set:
+        for folder in folders:
+            result = JOBS[name](spark, folder, out_dir=str(tmp_path / name))
+        return set(values(result, "deployment"))
+
+    folders = [
+        write_tables(
+            tmp_path / name,
+            sensor_rows=[staged(0, deployment=name)] * 2,
+            profile_spans=[span(0, 9, deployment=name)],
+        )
+        for name in "ab"
+    ]
+    names = ("clean_interpolate", "trajectory_product", "profile_product")
+    assert run_together(spark, *(partial(second_result, name) for name in names)) == [{"b"}] * 3
+    removed = stored_table(tmp_path / "clean_interpolate/reports/removed_rows")
+    assert sorted(removed["deployment"].to_pylist()) == ["a", "b"]
+
+
 def test_an_unknown_mode_is_refused_before_any_write(spark, small_fleet, tmp_path):
     with pytest.raises(ValueError, match="delayed, rt"):
         deployment_products_run(spark, small_fleet, out_dir=str(tmp_path / "out"), data_mode="RT")
