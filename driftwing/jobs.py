@@ -7,11 +7,14 @@ from driftwing.plans.ingest import loading, per_file, segments
 from driftwing.plans.products import (
     acoustics,
     cleaning,
+    combined,
+    daily,
     described,
     full_trajectory,
     late_files,
     profiles,
     quality,
+    track,
     trajectory,
 )
 from driftwing.plans.science import (
@@ -27,7 +30,16 @@ from driftwing.plans.science import (
     samples,
     sections,
 )
-from driftwing.streaming import files, refresh, rows, summaries
+from driftwing.streaming import (
+    changing_folder,
+    files,
+    gaps,
+    pairing,
+    refresh,
+    rows,
+    sessions,
+    summaries,
+)
 
 _ALL = (
     deployments.deployment_validation,
@@ -50,6 +62,7 @@ _ALL = (
     loading.dba_stage_load,
     loading.dba_rejected_input,
     loading.dba_parse_long,
+    loading.dba_parse_ranges,
     loading.dba_sensor_inventory,
     cleaning.clean_interpolate,
     cleaning.cleaning_audit,
@@ -59,7 +72,11 @@ _ALL = (
     trajectory.dba_to_trajectory,
     trajectory.segments_to_trajectory,
     trajectory.trajectory_date_slice,
+    daily.stored_date_slice,
     full_trajectory.trajectory_full_product,
+    combined.combined_products,
+    track.dateline_track,
+    track.great_circle_track,
     profiles.profile_product,
     described.described_products,
     profiles.profile_centers,
@@ -93,7 +110,9 @@ _ALL = (
     outliers.bad_optical_profiles,
     filters.despike_median,
     filters.despike_minmax,
+    filters.despike_hampel,
     filters.rolling_statistics,
+    filters.moving_envelope,
     filters.savitzky_golay_smooth,
     filters.smoothing_effects,
     physics.physics_cleaning,
@@ -124,13 +143,14 @@ _ALL = (
     dataset.science_calibrated_dataset,
     sections.profiles_to_sections,
     files.stream_dba_ingest,
-    files.stream_segment_pairing,
+    pairing.stream_segment_pairing,
     rows.stream_dedupe_first,
     rows.stream_clean_upsert,
-    rows.stream_interpolation,
+    gaps.stream_interpolation,
     summaries.stream_hourly_coverage,
-    summaries.stream_surfacing_sessions,
+    sessions.stream_surfacing_sessions,
     refresh.realtime_refresh_run,
+    changing_folder.changing_folder_refresh,
 )
 
 JOBS = {job.__name__: job for job in _ALL}

@@ -1,30 +1,42 @@
-"""Streams of files: loading merged files, and pairing raw ones."""
+"""Loading merged sensor files as they arrive, and again whenever one of them changes.
+
+Parsed rows are only ever appended. The table `files` tells in which batch each file's current
+version was loaded, and readers go by it, so a newer version or a withdrawal replaces all that an
+earlier one gave.
+"""
+
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
-from driftwing.functions.times import from_micros, micros, seconds_between
-from driftwing.operators.columns import derive, project, summarise
+from driftwing.functions.times import from_micros
+from driftwing.operators.columns import project, summarise
+from driftwing.operators.lookup import lookup_table
 from driftwing.plans.ingest.loading import parse_files, staged_rows
-from driftwing.plans.ingest.segments import with_roles
 from driftwing.sensors import SERIES_KEYS
 from driftwing.session import run_together
-from driftwing.sinks.tables import write_table
 from driftwing.sinks.upserts import UpsertTable
-from driftwing.sources.inputs import read_input
+from driftwing.sources.folders import MERGED_FILES
 from driftwing.sources.sensor_text import rejects
-from driftwing.streaming.runner import DELIVERIES, WHOLE_FILES, replay, start
-from driftwing.workspace import materialize, output_root, read_back
+from driftwing.sources.tables import table_path
+from driftwing.streaming.runner import DELIVERIES, Identity, Source, feed, start, work_off
+from driftwing.workspace import exists, materialize, no_rows, output_root
 
-# How long a file waits for its partner.
-WAIT_HOURS = 6
+_DBA_FILES = """file_path STRING, deployment STRING, data_mode STRING,
+    arrived_at TIMESTAMP_NTZ, file_text STRING"""
+_VERSIONS = Identity(["file_path", "version"])
+_FILE = ["file_path", *SERIES_KEYS]
+# The column that names the file in each table of lines.
+_FILE_COLUMN = {"staged": "source_file", "rejects": "file_path"}
 
 
 def summarise_files(parsed: DataFrame) -> DataFrame:
     """One row per file of `parse_files`: whether it was readable, its lines and its time span."""
     return summarise(
         parsed,
-        ["file_path", *SERIES_KEYS, "readable"],
+        [*_FILE, "readable"],
         n_rows="count_if(good)",
         n_bad="count_if(NOT good)",
         first_time=from_micros("min(clock)"),
@@ -32,124 +44,82 @@ def summarise_files(parsed: DataFrame) -> DataFrame:
     )
 
 
-def start_ingest(files: DataFrame, root: str, every: str | None = None) -> StreamingQuery:
-    """Parse each merged file once, adding to the tables `staged`, `rejects` and `files`.
-
-    For a growing folder of text files, pass `MERGED_FILES.watch(spark, folder)`.
-    """
-
-    def ingest(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        staged, rejected, ledger = (
-            UpsertTable(spark, f"{root}/{name}") for name in ("staged", "rejects", "files")
-        )
-        parsed = materialize(parse_files(batch))
-        run_together(
-            spark,
-            lambda: staged.commit(staged_rows(parsed), batch_id),
-            lambda: rejected.commit(rejects(parsed), batch_id),
-            lambda: ledger.commit(summarise_files(parsed), batch_id),
-        )
-
-    return start(files, ingest, root, every)
-
-
-def read_ingested(spark: SparkSession, root: str, table: str = "files") -> DataFrame:
-    """One of the tables that `start_ingest` fills."""
-    return UpsertTable(spark, f"{root}/{table}").current()
+def _table(spark: SparkSession, root: str, name: str) -> UpsertTable:
+    return UpsertTable(spark, f"{root}/{name}", ("file_path",) if name == "files" else ())
 
 
-def _pairs(spark: SparkSession, root: str) -> UpsertTable:
-    return UpsertTable(spark, f"{root}/pairs", ("file_path",))
+def _loaded(files: DataFrame) -> dict[str, DataFrame]:
+    parsed = materialize(parse_files(files))
+    makers = {"staged": staged_rows, "rejects": rejects, "files": summarise_files}
+    return {name: make(parsed) for name, make in makers.items()}
 
 
-def _waiting_list(root: str, batch_id: int) -> str:
-    """Batches take turns with two lists, so one that is repeated still finds its predecessor's."""
-    return f"{root}/waiting/{batch_id % 2}"
+def _commit(tables: dict[str, DataFrame], root: str, batch_id: int) -> None:
+    """`files` comes last, as it makes the others' new rows count."""
+    spark = tables["files"].sparkSession
+    commits = {x: partial(_table(spark, root, x).commit, tables[x], batch_id) for x in tables}
+    run_together(spark, *map(commits.get, _FILE_COLUMN))
+    commits["files"]()
 
 
-def _new_pairs(known: DataFrame, batch_id: int) -> DataFrame:
-    """The pairs among files with their `batch` that came in time and that this batch completes."""
-    science = project(
-        known.where("file_role = 'science'"),
-        "flight_path AS file_path",
-        science="struct(file_path, arrived_at, batch)",
-    )
-    met = known.where("file_role = 'flight'").join(science, "file_path")
-    return project(
-        met.where(f"greatest(batch, science.batch) = {batch_id}"),
-        "file_path",
-        "deployment",
-        state="'paired'",
-        science_path="science.file_path",
-        wait_seconds=seconds_between("arrived_at", "science.arrived_at"),
-    ).where(f"abs(wait_seconds) <= {WAIT_HOURS * 3600}")
-
-
-def _alone(flights: DataFrame) -> DataFrame:
-    blank = {"science_path": "string(NULL)", "wait_seconds": "double(NULL)"}
-    return project(flights, "file_path", "deployment", state="'flight_only'", **blank)
+def start_ingest(files: DataFrame, root: str, every: str | None = None) -> StreamingQuery:
+    """Parse a stream of rows like those of `dba_files` into `staged`, `rejects` and `files`."""
+    return start(files, lambda batch, number: _commit(_loaded(batch), root, number), root, every)
 
 
-def start_pairing(files: DataFrame, root: str, every: str | None = None) -> StreamingQuery:
-    """Add each flight file to `pairs`: with its science file, or alone once the wait is over.
+def start_folder_ingest(
+    spark: SparkSession, folder: str, root: str, every: str = "1 minute", once: bool = False
+) -> StreamingQuery:
+    """`start_ingest` of the loose files below `folder`, which is scanned at the interval `every`.
 
-    A wait is over when a batch brings a file that arrived after it. There is no watermark, so no
-    file is ever too late: a timely partner that is only reported afterwards corrects the row.
+    Large files are read in byte ranges. Misplaced ones are listed among the rejects.
     """
 
-    def pair(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        seen = UpsertTable(spark, f"{root}/seen", time="arrived_at")
-        arrivals = materialize(with_roles(batch).where("file_role IS NOT NULL"))
-        known = derive(arrivals, batch=f"{batch_id}L")
-        flights = arrivals.where("file_role = 'flight'")
-        if batch_id:
-            known = known.unionByName(seen.versions_near(arrivals, batch_id, WAIT_HOURS))
-            flights = flights.unionByName(read_back(flights, _waiting_list(root, batch_id - 1)))
-        paired = materialize(_new_pairs(known, batch_id))
-        unpaired = flights.join(paired, "file_path", "left_anti")
-        [now] = project(arrivals, f"max({micros('arrived_at')})").first()
-        over = f"{micros('arrived_at')} < {now - WAIT_HOURS * 3600 * 10**6}" if now else "false"
-        run_together(
-            spark,
-            lambda: seen.commit(arrivals, batch_id),
-            lambda: write_table(unpaired.where(f"NOT ({over})"), _waiting_list(root, batch_id)),
-        )
-        _pairs(spark, root).commit(paired.unionByName(_alone(unpaired.where(over))), batch_id)
+    def ingest(batch: DataFrame, batch_id: int) -> None:
+        changes = materialize(batch)
+        present = changes.where("change != 'withdrawn'")
+        tables = _loaded(MERGED_FILES.open(present, folder))
+        stray = project(present.where("deployment IS NULL"), "file_path", reason="'misplaced_file'")
+        tables["rejects"] = tables["rejects"].unionByName(stray, allowMissingColumns=True)
+        tables["files"] = changes.select(_FILE).join(tables["files"], _FILE, "left")
+        _commit(tables, root, batch_id)
 
-    return start(files.select("file_path", "deployment", "arrived_at"), pair, root, every)
+    changes = MERGED_FILES.watch(spark, folder, f"{root}/ledger", once)
+    return start(changes.drop("file_text"), ingest, root, every)
 
 
-def read_pairs(spark: SparkSession, root: str) -> DataFrame:
-    """The flight files that `start_pairing` has released so far."""
-    return _pairs(spark, root).current()
+def ingest_folder(spark: SparkSession, folder: str, root: str) -> None:
+    """Resume that stream, let it work off one scan of the folder, and stop it."""
+    work_off(start_folder_ingest(spark, folder, root, "0 seconds", once=True))
 
 
-def read_waiting(spark: SparkSession, root: str) -> DataFrame:
-    """The flight files that still wait, as they will be released if nothing more comes."""
-    return _alone(spark.read.parquet(_waiting_list(root, _pairs(spark, root).next_batch() - 1)))
+def read_ingested(spark: SparkSession, root: str, table: str = "files") -> DataFrame:
+    """One of the tables that an ingest fills, with just what the files' current versions gave."""
+    files = _table(spark, root, "files")
+    if not files.next_batch():
+        return _loaded(no_rows(spark, StructType.fromDDL(_DBA_FILES)))[table]
+    if table == "files":
+        return files.current().where("readable IS NOT NULL")
+    lines, key = _table(spark, root, table).versions(), [_FILE_COLUMN[table], "batch"]
+    current = summarise(files.versions(), ["file_path"], batch="max(batch)").toDF(*key)
+    return lines.join(lookup_table(current), key, "left_semi").select(lines.columns).drop("batch")
 
 
 def stream_dba_ingest(
     spark: SparkSession, data_dir: str, *, out_dir: str | None = None, deliveries: int = DELIVERIES
 ) -> DataFrame:
-    """Load merged sensor files as they arrive, exactly once each; returns what each file gave."""
-    root, files = output_root(spark, out_dir), read_input(spark, data_dir, "dba_files")
-    replay(files, WHOLE_FILES, root, start_ingest, deliveries)
-    return read_ingested(spark, root)
-
-
-def stream_segment_pairing(
-    spark: SparkSession, data_dir: str, *, out_dir: str | None = None, deliveries: int = DELIVERIES
-) -> DataFrame:
-    """Pair the raw files as they arrived, no file waiting over six hours.
+    """Load merged sensor files as they arrive or change; returns what each file now gives.
 
-    The last flight files, whose wait is still open, are returned as alone. They stay on the
-    waiting list, so a partner that comes in time for the next run still finds them.
+    Loose files are read where they lie, once per version, into tables in `out_dir`. A packed table
+    has a stream of its own, whose tables are in `{out_dir}/packed`.
     """
-    root = output_root(spark, out_dir)
-    files = read_input(spark, data_dir, "segment_files")
-    arrivals = files.select("file_path", "deployment", "arrived_at")
-    replay(arrivals, WHOLE_FILES, root, start_pairing, deliveries)
-    return read_pairs(spark, root).unionByName(read_waiting(spark, root))
+    root, folder, outputs = output_root(spark, out_dir), f"{data_dir}/dba_files", []
+    if exists(spark, folder):
+        ingest_folder(spark, folder, root)
+        outputs.append(root)
+    if exists(spark, table_path(data_dir, "dba_files")) or not outputs:
+        columns = ("*", "xxhash64(file_text, arrived_at) AS version")
+        source = Source(spark, data_dir, "dba_files", _VERSIONS, columns, loose=not outputs)
+        feed(source, f"{root}/packed", start_ingest, deliveries)
+        outputs.append(f"{root}/packed")
+    return reduce(DataFrame.union, (read_ingested(spark, output) for output in outputs))

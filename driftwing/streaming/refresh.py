@@ -14,11 +14,14 @@ from driftwing.plans.products.cleaning import clean_series
 from driftwing.plans.products.trajectory import staged_to_trajectory
 from driftwing.sinks.products import ProductStore
 from driftwing.sinks.upserts import UpsertTable
-from driftwing.sources.inputs import read_input
+from driftwing.sources.inputs import read_raw_versions
 from driftwing.streaming.runner import DELIVERIES, arrival_cuts
 from driftwing.workspace import materialize, output_root, scratch_scope, write_counted
 
-_DIGEST = "xxhash64(file_path, file_text)"
+
+def _digest(files: DataFrame) -> str:
+    """What changes with a file: the `version` of `read_raw_versions`, or else its text's hash."""
+    return "version" if "version" in files.columns else "xxhash64(file_path, file_text)"
 
 
 @dataclass(frozen=True)
@@ -38,7 +41,7 @@ class RealtimeChain:
     def due(self, files: DataFrame) -> DataFrame:
         """The files of those pairs in which a file is new, or has come again with other content."""
         run, roles = self._table("runs").next_batch(), with_roles(files)
-        offered = project(roles.where("file_role IS NOT NULL"), "flight_path", digest=_DIGEST)
+        offered = project(roles.dropna(subset="file_role"), "flight_path", digest=_digest(files))
         if run:
             merged = self._table("merged", "file_path")
             last = merged.latest(
@@ -72,7 +75,7 @@ class RealtimeChain:
         run, segments = self._table("runs").next_batch(), self._table("merged", "file_path")
         with scratch_scope(self.spark):
             due = materialize(self.due(files))
-            digests = summarise(due, ["flight_path"], digests=f"collect_list({_DIGEST})")
+            digests = summarise(due, ["flight_path"], digests=f"collect_list({_digest(due)})")
             digests = digests.withColumnRenamed("flight_path", "file_path")
             segments.commit(merge_segments(due).join(digests, "file_path"), run)
             merged = segments.batch(run)
@@ -107,7 +110,7 @@ def realtime_refresh_run(
     The files are worked off by arrival in up to `runs` runs. A scheduler that calls this often,
     always with the same `out_dir`, needs just one.
     """
-    files = read_input(spark, data_dir, "segment_files").where("data_mode = 'rt'")
+    files = read_raw_versions(spark, data_dir).where("data_mode = 'rt'")
     chain = RealtimeChain(spark, output_root(spark, out_dir))
     for cut in arrival_cuts(chain.due(files), runs):
         chain.refresh(files.where(f"{micros('arrived_at')} <= {cut}"))

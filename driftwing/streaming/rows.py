@@ -1,4 +1,4 @@
-"""Streams of staged rows: passing each on once, keeping a clean table, and interpolating.
+"""Streams of staged rows: passing each on once, and keeping a clean table.
 
 A repeat or a late neighbour may come at any time, so these jobs must remember every row. They
 keep that memory in their own output table rather than in the state store, and each batch reads
@@ -12,20 +12,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from driftwing.functions.times import micros
 from driftwing.operators.columns import derive, project
-from driftwing.operators.interpolate import interpolate
 from driftwing.operators.ranking import keep_first
-from driftwing.plans.products.cleaning import (
-    PRECEDENCE,
-    ROW_KEY,
-    TIME_FIRST,
-    along_time,
-    dated_rows,
-)
+from driftwing.plans.products.cleaning import PRECEDENCE, ROW_KEY, TIME_FIRST, dated_rows
 from driftwing.sensors import INTERPOLATED, SERIES_KEYS
 from driftwing.sinks.upserts import UpsertTable
-from driftwing.sources.inputs import read_input
-from driftwing.streaming.runner import DELIVERIES, STAGED_ROWS, replay, start
-from driftwing.workspace import materialize, output_root
+from driftwing.streaming.runner import DELIVERIES, feed_rows, start
+from driftwing.workspace import output_root
 
 HOUR_MICROS = 3600 * 10**6
 
@@ -40,15 +32,14 @@ def _table(spark: SparkSession, root: str) -> UpsertTable:
     return UpsertTable(spark, f"{root}/rows", TIME_FIRST, "sample_time")
 
 
-def _within_hours(rows: DataFrame, arrivals: DataFrame, reach: int) -> DataFrame:
-    """The rows whose series has an arrival in their hour or within `reach` hours of it."""
+def _in_same_hours(rows: DataFrame, arrivals: DataFrame) -> DataFrame:
+    """The rows whose series has an arrival in their hour."""
     hours = project(arrivals, *SERIES_KEYS, hour=_HOUR).distinct()
-    near = derive(hours, hour=f"explode(sequence(hour - {reach}, hour + {reach}))")
-    return derive(rows, hour=_HOUR).join(near, [*SERIES_KEYS, "hour"], "left_semi").drop("hour")
+    return derive(rows, hour=_HOUR).join(hours, hours.columns, "left_semi").drop("hour")
 
 
 def _winners(
-    table: UpsertTable, arrivals: DataFrame, batch_id: int, order: Sequence[str], reach: int = 0
+    table: UpsertTable, arrivals: DataFrame, batch_id: int, order: Sequence[str]
 ) -> DataFrame:
     """The first row by `order` at each time near the arrivals, with the `batch` that brought it.
 
@@ -56,7 +47,7 @@ def _winners(
     """
     rivals = derive(arrivals, batch=str(batch_id))
     if batch_id:
-        stored = _within_hours(table.versions_near(arrivals, batch_id, reach + 1), arrivals, reach)
+        stored = _in_same_hours(table.versions_near(arrivals, batch_id), arrivals)
         rivals = rivals.unionByName(stored.select(rivals.columns))
     return keep_first(rivals, TIME_FIRST, [*order, "batch"])
 
@@ -82,24 +73,6 @@ def start_clean_upsert(rows: DataFrame, root: str, every: str | None = None) ->
     return _start_upserts(rows, root, LAST_IN_FILES, every)
 
 
-def start_interpolation(rows: DataFrame, root: str, every: str | None = None) -> StreamingQuery:
-    """Keep depth and attitude in the table `rows` interpolated over gaps of up to an hour.
-
-    A row in an open gap is stored with nulls, and stored anew when a reading closes the gap. An
-    arrival can change the rows within an hour of it, whose values rest on those within two.
-    """
-
-    def refresh(batch: DataFrame, batch_id: int) -> None:
-        table = _table(batch.sparkSession, root)
-        context = materialize(_winners(table, batch, batch_id, LAST_IN_FILES, reach=2))
-        filled = interpolate(context, along_time(context), ATTITUDE, max_gap=HOUR_MICROS)
-        affected = _within_hours(filled, context.where(f"batch = {batch_id}"), 1)
-        table.commit(affected.select(*batch.columns, *ATTITUDE), batch_id)
-
-    needed = dated_rows(rows).select(*ROW_KEY, *PRECEDENCE, *ATTITUDE.values())
-    return start(needed, refresh, root, every)
-
-
 def read_rows(spark: SparkSession, root: str) -> DataFrame:
     """The table `rows` that one of this module's streams keeps below `root`."""
     return _table(spark, root).current()
@@ -109,8 +82,8 @@ def stream_dedupe_first(
     spark: SparkSession, data_dir: str, *, out_dir: str | None = None, deliveries: int = DELIVERIES
 ) -> DataFrame:
     """Hand on each sample the first time it is heard, for consumers that cannot take one back."""
-    root, staged = output_root(spark, out_dir), read_input(spark, data_dir, "sensor_rows")
-    replay(staged, STAGED_ROWS, root, start_dedupe, deliveries)
+    root = output_root(spark, out_dir)
+    feed_rows(spark, data_dir, root, start_dedupe, deliveries)
     return project(read_rows(spark, root), *ROW_KEY, *FIRST_ARRIVAL, "m_depth", "sci_water_temp")
 
 
@@ -118,17 +91,6 @@ def stream_clean_upsert(
     spark: SparkSession, data_dir: str, *, out_dir: str | None = None, deliveries: int = DELIVERIES
 ) -> DataFrame:
     """Keep a clean table of all sensors current as rows come in; returns its depth and attitude."""
-    root, staged = output_root(spark, out_dir), read_input(spark, data_dir, "sensor_rows")
-    replay(staged, STAGED_ROWS, root, start_clean_upsert, deliveries)
-    return project(read_rows(spark, root), *ROW_KEY, *PRECEDENCE, "depth", *ATTITUDE.values())
-
-
-def stream_interpolation(
-    spark: SparkSession, data_dir: str, *, out_dir: str | None = None, deliveries: int = DELIVERIES
-) -> DataFrame:
-    """Fill depth and attitude while rows come in, each gap as soon as a reading closes it."""
     root = output_root(spark, out_dir)
-    staged = read_input(spark, data_dir, "sensor_rows")
-    needed = staged.select(*ROW_KEY, *FIRST_ARRIVAL, *ATTITUDE.values())
-    replay(needed, STAGED_ROWS, root, start_interpolation, deliveries)
-    return project(read_rows(spark, root), *ROW_KEY, *ATTITUDE)
+    feed_rows(spark, data_dir, root, start_clean_upsert, deliveries)
+    return project(read_rows(spark, root), *ROW_KEY, *PRECEDENCE, "depth", *ATTITUDE.values())

@@ -2,7 +2,7 @@
 
 import math
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,8 +13,23 @@ from driftwing.functions.times import micros
 from driftwing.operators.columns import derive, project, summarise
 from driftwing.operators.lookup import lookup_table
 from driftwing.sensors import SERIES_KEYS
-from driftwing.session import input_bytes, prepare, setting
-from driftwing.workspace import exists, materialize, no_rows, rename, scratch_path, scratch_scope
+from driftwing.session import input_bytes, make_room_for, prepare, setting
+from driftwing.sinks.tables import write_table
+from driftwing.sources.folders import VISIBLE, list_files
+from driftwing.sources.inputs import read_input
+from driftwing.sources.tables import read_table, table_path
+from driftwing.workspace import (
+    exists,
+    is_folder,
+    materialize,
+    no_rows,
+    read_back,
+    read_note,
+    rename,
+    scratch_path,
+    scratch_scope,
+    write_note,
+)
 
 DELIVERIES = 2
 
@@ -32,6 +47,20 @@ WHOLE_FILES = Identity(["file_path"])
 STAGED_ROWS = Identity([*SERIES_KEYS, "source_file"], ["row_no"])
 
 
+class Source(NamedTuple):
+    """An input of a data folder, how its rows are told apart, and the `columns` to take of it.
+
+    Its `loose` files count too, unless they have a stream of their own.
+    """
+
+    spark: SparkSession
+    data_dir: str
+    name: str
+    identity: Identity
+    columns: Sequence[str] = ("*",)
+    loose: bool = True
+
+
 def start(
     rows: DataFrame, handle: Callable[[DataFrame, int], None], root: str, every: str | None
 ) -> StreamingQuery:
@@ -50,6 +79,24 @@ def start(
     return writer.option("checkpointLocation", f"{root}/progress").start()
 
 
+def work_off(query: StreamingQuery) -> None:
+    """Let a running query take all that its source has, and stop it."""
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+
+
+def with_clock(rows: DataFrame, time: str) -> DataFrame:
+    """Let the column `time` move the watermark, for timers, while no row can be too late for it.
+
+    Spark drops a row whose event time is behind the watermark. So the time is shown to it on a
+    copy that is then discarded, and the row goes on with null in the new column `watermarked`.
+    """
+    doubled = derive(rows, watermarked=f"explode(array(cast({time} AS TIMESTAMP_LTZ), NULL))")
+    return doubled.withWatermark("watermarked", "0 seconds").where("watermarked IS NULL")
+
+
 def read_landing(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
     """The Parquet files that appear below `folder`, in batches of `spark.driftwing.batchBytes`."""
     options = {"recursiveFileLookup": True, "maxBytesPerTrigger": setting(spark, "batchBytes")}
@@ -89,17 +136,24 @@ def not_landed(table: DataFrame, landed: DataFrame, identity: Identity) -> DataF
 
 
 def replay(
-    table: DataFrame, identity: Identity, root: str, starter: Starter, deliveries: int = DELIVERIES
+    table: DataFrame,
+    identity: Identity | None,
+    root: str,
+    starter: Starter,
+    deliveries: int = DELIVERIES,
 ) -> None:
     """Feed a stream those rows of a table that it has not had yet, in order of arrival.
 
     They are cut, in one pass, into at least `deliveries` parts, and into more if a part would be
     too large for a batch. Each lands in `{root}/landing` and is worked off before the next. A
-    replay can be stopped, and called again whenever the table has grown.
+    replay can be stopped, and called again whenever the table has grown. Without an `identity`, all
+    rows are known to be new.
     """
     spark, landing, name = table.sparkSession, f"{root}/landing", uuid.uuid4().hex
     with scratch_scope(spark), scratch_path(spark, beside=root) as outgoing:
-        if exists(spark, landing):
+        if identity and exists(spark, landing):
+            # What a stopped replay has left goes first, so that no batch has a file twice.
+            starter(read_landing(spark, landing, table.schema), root).awaitTermination()
             landed = spark.read.schema(table.schema).option("recursiveFileLookup", True)
             table = materialize(not_landed(table, landed.parquet(landing), identity))
         needed = math.ceil(2 * input_bytes(table) / setting(spark, "batchBytes"))
@@ -112,3 +166,50 @@ def replay(
             if exists(spark, f"{outgoing}/part={part}"):
                 rename(spark, f"{outgoing}/part={part}", f"{landing}/{name}-{part}")
             starter(read_landing(spark, landing, table.schema), root).awaitTermination()
+
+
+def _appended(files: DataFrame, root: str, path: str) -> list[str] | None:
+    """The files that the table at `path` has gained since it was last fed whole, if that is all."""
+    spark, note = files.sparkSession, f"{root}/fed-from"
+    if not exists(spark, note) or read_note(spark, note) != path:
+        return None
+    fed = read_back(files, f"{root}/fed")
+    if not fed.subtract(files).isEmpty():
+        return None
+    return [file.file_path for file in files.subtract(fed).collect()]
+
+
+def feed(source: Source, root: str, starter: Starter, deliveries: int = DELIVERIES) -> None:
+    """`replay` what is new in an input.
+
+    Of a table that grows by further Parquet files, only those are read, and nothing of the history.
+    Any other input, or a table in which a file was rewritten, is compared with what has landed.
+    """
+    spark, data_dir, name, identity, columns, loose = source
+    path = table_path(data_dir, name)
+    if not is_folder(spark, path) or (loose and exists(spark, f"{data_dir}/{name}")):
+        table = make_room_for((read_input if loose else read_table)(spark, data_dir, name))
+        replay(project(table, *columns), identity, root, starter, deliveries)
+        return
+    files = list_files(spark, path).where(VISIBLE)
+    appended = _appended(files, root, path)
+    if appended != []:
+        table = make_room_for(project(read_table(spark, data_dir, name, appended or ()), *columns))
+        write_note(spark, f"{root}/fed-from", "")
+        replay(table, None if appended else identity, root, starter, deliveries)
+        write_table(files, f"{root}/fed")
+        write_note(spark, f"{root}/fed-from", path)
+
+
+def feed_rows(
+    spark: SparkSession,
+    data_dir: str,
+    root: str,
+    starter: Starter,
+    deliveries: int = DELIVERIES,
+    sensors: Iterable[str] | None = None,
+) -> None:
+    """`feed` the staged rows, with all their sensors or just those named."""
+    named = (*STAGED_ROWS.file, *STAGED_ROWS.row, "arrived_at", "sample_time", *(sensors or ()))
+    source = Source(spark, data_dir, "sensor_rows", STAGED_ROWS, named if sensors else ("*",))
+    feed(source, root, starter, deliveries)

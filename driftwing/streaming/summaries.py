@@ -1,8 +1,8 @@
 """Running summaries of a stream of staged rows.
 
-A watermark would drop late rows, and without one Spark's state store would grow for ever. So these
-streams keep no state: each batch is summarised, added to the stored summaries of the hours or half
-hours that it touches, and stored in their place.
+A watermark would drop late rows, and without one Spark's state store would grow for ever. So this
+stream keeps no state: each batch is summarised, added to the stored summaries of the hours that it
+touches, and stored in their place.
 """
 
 from collections.abc import Callable, Mapping
@@ -10,27 +10,18 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from driftwing.functions.times import micros, seconds_between
-from driftwing.operators.columns import derive, project, summarise
-from driftwing.plans.products.cleaning import PRECEDENCE, ROW_KEY, dated_rows
+from driftwing.operators.columns import project, summarise
+from driftwing.plans.products.cleaning import dated_rows
 from driftwing.sensors import SERIES_KEYS
 from driftwing.sinks.upserts import UpsertTable
-from driftwing.sources.inputs import read_input
-from driftwing.streaming.runner import DELIVERIES, STAGED_ROWS, replay, start
+from driftwing.streaming.runner import DELIVERIES, feed_rows, start
 from driftwing.workspace import materialize, output_root
 
-# A longer pause in logging than this ends a session.
-PAUSE_SECONDS = 30 * 60
-
 
 def _hours(spark: SparkSession, root: str) -> UpsertTable:
     return UpsertTable(spark, f"{root}/hours", (*SERIES_KEYS, "hour_start"), "hour_start")
 
 
-def _slots(spark: SparkSession, root: str) -> UpsertTable:
-    return UpsertTable(spark, f"{root}/slots", (*SERIES_KEYS, "slot"), "opens")
-
-
 def _add_to(
     table_at: Callable[[SparkSession, str], UpsertTable], root: str, totals: Mapping[str, str]
 ) -> Callable[[DataFrame, int], None]:
@@ -70,60 +61,11 @@ def read_hourly_coverage(spark: SparkSession, root: str) -> DataFrame:
     return _hours(spark, root).current()
 
 
-def start_sessions(rows: DataFrame, root: str, every: str | None = None) -> StreamingQuery:
-    """Keep the table `slots`, from which `read_sessions` tells the sessions.
-
-    A slot is as long as the longest pause, so its rows always belong to one session. Spark's
-    session window would do the same, but with all rows of a glider in one task.
-    """
-    single = project(
-        dated_rows(rows),
-        *SERIES_KEYS,
-        slot=f"floor({micros('sample_time')} / {PAUSE_SECONDS}e6)",
-        opens="sample_time",
-        closes="sample_time",
-        n_rows="1L",
-        max_depth="double(m_depth)",
-    )
-    totals = {"opens": "min", "closes": "max", "n_rows": "sum", "max_depth": "max"}
-    return start(single, _add_to(_slots, root, totals), root, every)
-
-
-def read_sessions(spark: SparkSession, root: str) -> DataFrame:
-    """The sessions so far, from slots joined end to end; the calendar bounds these windows."""
-    slots = _slots(spark, root).current()
-    along = "PARTITION BY deployment, data_mode ORDER BY slot"
-    stepped = derive(slots, previous=f"lag(closes) OVER ({along})")
-    paused = f"{seconds_between('previous', 'opens')} > {PAUSE_SECONDS}"
-    return summarise(
-        derive(stepped, session=f"count_if({paused}) OVER ({along} ROWS UNBOUNDED PRECEDING)"),
-        [*SERIES_KEYS, "session"],
-        session_start="min(opens)",
-        session_end="max(closes)",
-        n_rows="sum(n_rows)",
-        max_depth="max(max_depth)",
-    ).drop("session")
-
-
-def _arrivals(spark: SparkSession, data_dir: str, *sensors: str) -> DataFrame:
-    staged = read_input(spark, data_dir, "sensor_rows")
-    return staged.select(*ROW_KEY, *PRECEDENCE, "arrived_at", *sensors)
-
-
 def stream_hourly_coverage(
     spark: SparkSession, data_dir: str, *, out_dir: str | None = None, deliveries: int = DELIVERIES
 ) -> DataFrame:
     """Show hour by hour how much each glider has sent, from where and from how deep."""
     root = output_root(spark, out_dir)
-    rows = _arrivals(spark, data_dir, "latitude", "longitude", "depth")
-    replay(rows, STAGED_ROWS, root, start_hourly_coverage, deliveries)
+    sensors = ("latitude", "longitude", "depth")
+    feed_rows(spark, data_dir, root, start_hourly_coverage, deliveries, sensors)
     return read_hourly_coverage(spark, root)
-
-
-def stream_surfacing_sessions(
-    spark: SparkSession, data_dir: str, *, out_dir: str | None = None, deliveries: int = DELIVERIES
-) -> DataFrame:
-    """Cut the incoming record wherever logging paused for over half an hour, as at the surface."""
-    root = output_root(spark, out_dir)
-    replay(_arrivals(spark, data_dir, "m_depth"), STAGED_ROWS, root, start_sessions, deliveries)
-    return read_sessions(spark, root)

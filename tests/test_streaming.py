@@ -1,5 +1,7 @@
 """Streams: their final results, and that cutting, stopping and resending change nothing."""
 
+import os
+import shutil
 from functools import partial
 
 import numpy as np
@@ -14,7 +16,7 @@ from driftwing.sinks.products import ProductStore
 from driftwing.sinks.upserts import UpsertTable
 from driftwing.sources.folders import MERGED_FILES
 from driftwing.sources.tables import read_table
-from driftwing.streaming import files, refresh, rows, sql
+from driftwing.streaming import files, pairing, refresh, rows, sql
 from driftwing.streaming.runner import STAGED_ROWS, read_landing, replay
 from tests.odd_rows import PLAIN, sensor_file, sensor_text, staged
 from tests.support import (
@@ -118,7 +120,7 @@ def test_a_waiting_file_finds_its_partner_in_the_next_run_and_is_emitted_once(sp
     def states(**arrivals: int) -> list:
         raw = [sensor_file(name.replace("_", "."), "", hours) for name, hours in arrivals.items()]
         folder = write_tables(tmp_path / str(len(raw)), segment_files=raw)
-        pairs = files.stream_segment_pairing(spark, folder, out_dir=str(tmp_path), deliveries=1)
+        pairs = pairing.stream_segment_pairing(spark, folder, out_dir=str(tmp_path), deliveries=1)
         return [state for _, state in values(pairs, "file_path", "state")]
 
     assert states(a_sbd=0, z_sbd=-9) == ["flight_only"] * 2
@@ -148,6 +150,23 @@ def test_a_batch_reads_no_more_rows_after_ten_times_the_history(spark, tmp_path,
     assert 0 < rows_read(2) == rows_read(20) <= 28
 
 
+def test_of_a_table_that_grows_by_files_no_earlier_row_is_read_again(spark, tmp_path):
+    def add(number: int, sent: list[dict]):
+        part = write_tables(tmp_path / str(number), sensor_rows=sent)
+        shutil.copy(f"{part}/sensor_rows.parquet", table / f"part-{number}.parquet")
+        return JOBS["stream_hourly_coverage"](spark, str(tmp_path), out_dir=str(out), deliveries=1)
+
+    out, table = tmp_path / "out", tmp_path / "sensor_rows.parquet"
+    table.mkdir()
+    add(0, [staged(-86400 * day, day) for day in range(3)])
+    # Garbled, but with their sizes and times, the earlier files would fail any reader.
+    for file in (table / "part-0.parquet", *out.glob("landing/**/*.parquet")):
+        before = file.stat()
+        file.write_bytes(bytes(before.st_size))
+        os.utime(file, ns=(before.st_atime_ns, before.st_mtime_ns))
+    assert values(add(1, [staged(600, source_file="b.dat")]), "n_rows") == [1, 1, 2]
+
+
 def test_each_first_arrival_is_appended_once(run):
     dedupe = run(rows.stream_dedupe_first)
     assert dedupe.table("rows").num_rows == dedupe.result.num_rows
@@ -167,7 +186,7 @@ def test_a_growing_folder_of_text_files_is_ingested_once(spark, tmp_path):
     for depth in (1, 2):
         text = sensor_text("m_depth", str(depth), "garbled")
         write_files(tmp_path / "in" / PLAIN / "data/ascii/rt", {f"{depth}.dat": text})
-        arrivals = MERGED_FILES.watch(spark, str(tmp_path / "in"))
+        arrivals = MERGED_FILES.watch(spark, str(tmp_path / "in"), str(tmp_path / "ledger"))
         files.start_ingest(arrivals, str(tmp_path / "out")).awaitTermination()
     assert values(files.read_ingested(spark, str(tmp_path / "out"), "staged"), "m_depth") == [1, 2]
     assert files.read_ingested(spark, str(tmp_path / "out"), "rejects").count() == 2
