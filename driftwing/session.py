@@ -58,8 +58,8 @@ _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 # The number of shuffle partitions that this library chose last, to tell it from the user's own.
 _CHOSEN_PARTITIONS = "spark.driftwing.chosenPartitions"
-# The size that Spark assumes for a source without statistics.
-_UNKNOWN_BYTES = 2**63 - 1
+# Spark assumes 2^63 bytes for a source without statistics, and a share of that for a few columns.
+_UNKNOWN_BYTES = 2**54
 
 _configuring = threading.Lock()
 
