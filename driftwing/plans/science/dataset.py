@@ -151,7 +151,7 @@ def science_qc_dataset(
     """
     root, settings = output_root(spark, out_dir), science_settings(settings)
     samples = read_samples(spark, data_dir)
-    covered = lookup_table(samples.select("deployment").distinct())
+    covered = samples.select("deployment").distinct()
     with scratch_scope(spark):
         dataset = quality_control(samples, settings)
         stored = write_samples(dataset, root, CONTROLLED_SAMPLES, settings, covered)
@@ -188,7 +188,7 @@ def science_calibrated_dataset(
     root, settings = output_root(spark, out_dir), science_settings(settings)
     samples, bottles = read_samples(spark, data_dir), read_input(spark, data_dir, "bottle_samples")
     sensors = (settings.fluorescence, settings.backscatter)
-    covered = lookup_table(samples.select("deployment").distinct())
+    covered = samples.select("deployment").distinct()
     with scratch_scope(spark), known_group_sizes(samples, PROFILE_KEY):
         water = clean_water(
             samples, settings, lambda: optics.fluorescence_calibration(samples, sensors[0])

@@ -10,6 +10,7 @@ from driftwing.operators import rolling
 from driftwing.operators.columns import derive, project, stack, summarise
 from driftwing.operators.long_windows import DEVIATION, MEAN, moving_aggregates, moving_statistics
 from driftwing.plans.science.samples import PROFILE_KEY, along_track, per_sample, read_samples
+from driftwing.workspace import materialize
 
 # Beyond this size, sliding along a series is cheaper than an array in every row.
 LONGEST_ARRAY_WINDOW = 51
@@ -51,7 +52,13 @@ def despike(
 ) -> DataFrame:
     """Split `column` by `baseline_steps` into the new columns `baseline` and `spikes`."""
     steps = baseline_steps(column, baseline, size, method)
-    smoothed = rolling.rolling(samples, along_track(samples), steps)
+    if size <= LONGEST_ARRAY_WINDOW:
+        smoothed = rolling.rolling(samples, along_track(samples), steps)
+    else:
+        smoothed, fractions = samples, (0.5,) if method == "median" else (0, 1)
+        for (name, (source, _)), fraction in zip(steps.items(), fractions):
+            slid = moving_statistics(smoothed, along_track(samples), source, size, {name: fraction})
+            smoothed = materialize(slid)
     return project(smoothed, *samples.columns, baseline, **{spikes: f"{column} - {baseline}"})
 
 

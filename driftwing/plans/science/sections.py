@@ -9,6 +9,7 @@ from driftwing.functions.times import micros, strict_time
 from driftwing.operators.columns import derive, null_non_finite, project, summarise
 from driftwing.operators.lookup import lookup_table
 from driftwing.operators.percentiles import known_group_sizes
+from driftwing.plans.products.description import MEASURED, measure_coverage
 from driftwing.plans.products.profiles import staged_to_profiles
 from driftwing.plans.science.dataset import clean_water, despiked_in_order, write_samples
 from driftwing.plans.science.gridding import bin_sizes, grid_by_sampling
@@ -55,10 +56,11 @@ def as_samples(profiles: DataFrame, settings: ScienceSettings = ScienceSettings(
 
 
 def as_files(samples: DataFrame) -> DataFrame:
-    """The `profile_files` that go with `as_samples`."""
-    described = ("profile_name AS file_name", "profile_time", "profile_direction")
-    files = project(samples, "profile_id", "deployment", *described).distinct()
-    return derive(files, attrs="cast(NULL AS MAP<STRING, STRING>)")
+    """The `profile_files` that go with `as_samples`, each with its extent as attributes."""
+    keys = ("profile_id", "deployment", "file_name", "profile_time", "profile_direction")
+    place = {"lat": "lat", "lon": "lon", "vertical": "idepth"}
+    coverage = measure_coverage(derive(samples, file_name="profile_name"), keys, place)
+    return project(coverage, *keys, attrs=f"map_filter({MEASURED}, (name, x) -> x IS NOT NULL)")
 
 
 def _clean(
@@ -88,8 +90,7 @@ def profiles_to_sections(
 
     def write(rows: DataFrame, name: str, *order: str) -> DataFrame:
         rows, path = rows.hint("rebalance", "deployment"), table_path(root, name)
-        stored = replace_partitions(rows, path, ["deployment"], order, covered)
-        return stored.join(covered, "deployment", "left_semi")
+        return replace_partitions(rows, path, ["deployment"], order, covered)
 
     archive = as_samples(store.own(store.table("profiles")), settings)
     samples = null_non_finite(write(archive, RAW_SAMPLES, "sample_time"))

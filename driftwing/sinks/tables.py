@@ -124,9 +124,10 @@ def replace_partitions(
     covered: DataFrame | None = None,
 ) -> DataFrame:
     """`write_partitions`, returning what then stands in the `covered` partitions, or in all."""
+    has_others = covered is not None and exists(rows.sparkSession, path)
     write_partitions(rows, path, folders, order, covered)
     stored = read_partitions(rows.sparkSession, path)
-    return stored if covered is None else within(stored, covered)
+    return within(stored, covered) if has_others else stored
 
 
 def within(rows: DataFrame, covered: DataFrame) -> DataFrame:

@@ -4,5 +4,6 @@ Each has three parts. `start_*` takes a streaming DataFrame and an output folder
 running query; started again on the same folder, it resumes. `read_*` gives the output as it
 stands. The job of `(spark, data_dir)` feeds those two what is new in a table or folder.
 
-A glider may be out of reach for days, so no row is ever dropped for being late.
+A glider may be out of reach for days, so no row is ever dropped for being late. Where a
+stream keeps state behind a watermark, what comes after the state is gone corrects the output.
 """

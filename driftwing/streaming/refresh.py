@@ -8,12 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from driftwing.functions.times import micros
 from driftwing.operators.columns import derive, project, summarise
 from driftwing.operators.lookup import for_join
+from driftwing.plans.fleet.configuration import find_configuration
 from driftwing.plans.ingest.loading import parse_files, staged_rows
 from driftwing.plans.ingest.segments import merge_segments, with_kept, with_roles
 from driftwing.plans.products.cleaning import clean_series
 from driftwing.plans.products.trajectory import staged_to_trajectory
 from driftwing.sinks.products import ProductStore
 from driftwing.sinks.upserts import UpsertTable
+from driftwing.sources.config import Configuration
 from driftwing.sources.inputs import read_raw_versions
 from driftwing.streaming.runner import DELIVERIES, arrival_cuts
 from driftwing.workspace import materialize, output_root, scratch_scope, write_counted
@@ -29,11 +31,13 @@ class RealtimeChain:
     """The chain's tables below `root`: `merged` files, their `staged` rows and the log of `runs`.
 
     A run is numbered by the log and enters it last. One that stops half-way is thus repeated
-    under the same number, and replaces whatever it had written.
+    under the same number, and replaces whatever it had written. With a `configuration`, the
+    trajectories describe themselves.
     """
 
     spark: SparkSession
     root: str
+    configuration: Configuration | None = None
 
     def _table(self, name: str, *keys: str) -> UpsertTable:
         return UpsertTable(self.spark, f"{self.root}/{name}", keys)
@@ -82,7 +86,8 @@ class RealtimeChain:
             converted = merged.where("status != 'skipped'")
             self._table("staged").commit(staged_rows(parse_files(converted)), run)
             live = self._live_segments().join(merged, "deployment", "left_semi")
-            staged_to_trajectory(self._rows_of(live), ProductStore.covering(merged, self.root))
+            store = ProductStore.covering(merged, self.root)
+            staged_to_trajectory(self._rows_of(live), store, self.configuration)
         entry = project(
             merged,
             run_no=str(run),
@@ -103,15 +108,21 @@ class RealtimeChain:
 
 
 def realtime_refresh_run(
-    spark: SparkSession, data_dir: str, *, out_dir: str | None = None, runs: int = DELIVERIES
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    out_dir: str | None = None,
+    runs: int = DELIVERIES,
+    config_dir: str | None = None,
 ) -> DataFrame:
     """Bring the real-time trajectories up to date, and return their depth and attitude.
 
     The files are worked off by arrival in up to `runs` runs. A scheduler that calls this often,
-    always with the same `out_dir`, needs just one.
+    always with the same `out_dir`, needs just one. `config_dir` names a data folder whose
+    configuration gives the trajectories their units and attributes.
     """
     files = read_raw_versions(spark, data_dir).where("data_mode = 'rt'")
-    chain = RealtimeChain(spark, output_root(spark, out_dir))
+    chain = RealtimeChain(spark, output_root(spark, out_dir), find_configuration(spark, config_dir))
     for cut in arrival_cuts(chain.due(files), runs):
         chain.refresh(files.where(f"{micros('arrived_at')} <= {cut}"))
     chain.refresh(files)

@@ -76,7 +76,7 @@ def test_a_stopped_and_resumed_refresh_equals_a_fresh_run(spark, data, monkeypat
     change(data)
     write_files(raw_folder(data), {"fleeting.sbd": flight("fleeting", "30 -1")})
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(changing_folder, "_write_trajectories", stop)
+        patch.setattr(changing_folder, "staged_to_trajectory", stop)
         refresh()
     (raw_folder(data) / "fleeting.sbd").unlink()
     fresh = {"out_dir": str(data / "fresh"), **TRAJECTORY_ONLY}

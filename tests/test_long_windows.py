@@ -59,6 +59,13 @@ def test_a_window_of_2001_equals_pandas(spark, record):
     assert_like(found, salinity, **plain, roll_std=windows.std(0), roll_p75=windows.quantile(0.75))
 
 
+def test_despiking_by_a_long_minimum_and_maximum_equals_pandas(spark, record):
+    folder, salinity = record
+    floor = salinity.dropna().rolling(301, min_periods=1, center=True).min()
+    found = filters.despike_minmax(spark, folder, column="salinity", size=301)
+    assert_like(found, salinity, baseline=floor.rolling(301, min_periods=1, center=True).max())
+
+
 def test_an_own_function_equals_pandas_across_tiles_without_an_array_per_row(strained, record):
     def lean(window: np.ndarray) -> float:
         return float(window @ np.arange(len(window)))

@@ -10,7 +10,7 @@ from driftwing.plans.ingest import loading, sql
 from driftwing.session import prepare, run_together
 from driftwing.sources.inputs import read_input
 from driftwing.sources.ranges import header_of, lines_within
-from tests.odd_rows import ODD_ROWS, PLAIN, sensor_file, sensor_text
+from tests.odd_rows import ODD_ROWS, sensor_file, sensor_text
 from tests.support import assert_same_table, run_sql, write_files, write_tables
 
 

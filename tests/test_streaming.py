@@ -18,7 +18,7 @@ from driftwing.sources.folders import MERGED_FILES
 from driftwing.sources.tables import read_table
 from driftwing.streaming import files, pairing, refresh, rows, sql
 from driftwing.streaming.runner import STAGED_ROWS, read_landing, replay
-from tests.odd_rows import PLAIN, sensor_file, sensor_text, staged
+from tests.odd_rows import PLAIN, config_files, sensor_file, sensor_text, staged
 from tests.support import (
     assert_same_table,
     at,
@@ -216,8 +216,11 @@ def test_a_file_that_is_sent_again_in_full_is_merged_again(spark, tmp_path):
     def depths(n_lines: int) -> list:
         text = sensor_text("m_present_time m_depth", *("10 1", "20 2", "30 3")[:n_lines])
         folder = write_tables(tmp_path / str(n_lines), segment_files=[sensor_file("a.sbd", text)])
-        return values(refresh.realtime_refresh_run(spark, folder, out_dir=out, runs=1), "imdepth")
+        found = refresh.realtime_refresh_run(spark, folder, out_dir=out, runs=1, config_dir=config)
+        return values(found, "imdepth")
 
-    out = str(tmp_path / "out")
+    out, config = str(tmp_path / "out"), write_tables(tmp_path, config_files=config_files())
     assert [depths(1), depths(3), depths(3)] == [[1], [1, 2, 3], [1, 2, 3]]
     assert values(refresh.RealtimeChain(spark, out).runs(), "n_segments") == [0, 1, 1]
+    written = ProductStore(spark, out).read(PLAIN, "rt", "trajectory")
+    assert written.schema["m_depth"].metadata == {"units": "m"}
