@@ -6,12 +6,14 @@ folders are listed here by tasks, into a table.
 """
 
 import logging
+import os
 import sys
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import batched
 
 import pyarrow as pa
-from pyarrow.fs import FileSelector, FileType
+from pyarrow.fs import FileInfo, FileSelector, FileSystem, FileType, LocalFileSystem
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -41,9 +43,20 @@ WITHDRAWAL_NOTE = "withdrawn: its raw files are gone\n"
 
 # A folder that is still to be listed has no size.
 _ENTRY = "file_path STRING, size_bytes BIGINT, modified BIGINT"
+_ENTRIES_AT_ONCE = 10_000
 _NOTE_SIZED = f"size_bytes = {len(WITHDRAWAL_NOTE)}"
 
 
+def _listing(store: FileSystem, folder: str) -> Iterator[list[FileInfo]]:
+    """A folder's entries, a few at a time on a mounted file system. Arrow gives others' at once."""
+    if not isinstance(store, LocalFileSystem):
+        yield from batched(store.get_file_info(FileSelector(folder)), _ENTRIES_AT_ONCE)
+        return
+    with os.scandir(folder) as entries:
+        for some in batched(entries, _ENTRIES_AT_ONCE):
+            yield store.get_file_info([entry.path for entry in some])
+
+
 def _explore(root: str, folders: list[str], budget: int) -> Iterator[pa.RecordBatch]:
     """The files in these folders and below, and the folders that `budget` listings do not reach."""
 
@@ -55,14 +68,15 @@ def _explore(root: str, folders: list[str], budget: int) -> Iterator[pa.RecordBa
     for _ in range(len(folders) + budget):
         if not folders:
             break
-        folder = folders.pop()
-        found = store.get_file_info(FileSelector(f"{top}/{folder}"))
-        folders += [f"{folder}{x.base_name}/" for x in found if x.type == FileType.Directory]
-        files = [(folder + x.base_name, x.size, x.mtime_ns // 1000) for x in found if x.is_file]
+        folder, found = folders.pop(), ()
+        for found in _listing(store, f"{top}/{folder}"):
+            folders += [f"{folder}{x.base_name}/" for x in found if x.type == FileType.Directory]
+            files = [(folder + x.base_name, x.size, x.mtime_ns // 1000) for x in found if x.is_file]
+            if files:
+                yield entries(*zip(*files))
         if folder and not found:
-            files = [(folder, 0, (store.get_file_info(f"{top}/{folder}").mtime_ns or 0) // 1000)]
-        if files:
-            yield entries(*zip(*files))
+            modified = store.get_file_info(f"{top}/{folder}").mtime_ns or 0
+            yield entries([folder], [0], [modified // 1000])
     yield entries(folders, [None] * len(folders), [None] * len(folders))
 
 
