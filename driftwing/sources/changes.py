@@ -4,15 +4,19 @@ Spark's own file source knows a file by its path alone, so one that was met half
 for ever. It also passes over empty and hidden files, and never notices a withdrawal. Here a
 *version* is a path with a size and a time, and every version is delivered once.
 
-    {ledger}/listing.parquet    the version of each file at the last scan, in order of path
     {ledger}/pages/7.parquet    a batch's worth of the differences that a scan found
-    {ledger}/offered            how many pages have been handed to Spark
+    {ledger}/listing-*          the version of each file at the last scan, in order of path
+    {ledger}/state.json         which listing counts, and how many pages exist and were offered
 
-An offset is a number of pages. These never change once they are offered, so a batch that is run
-again gets the very same versions. A scan merges the tree with the listing as two sorted streams.
-It opens no file, and holds only the folders around its position and one page in memory.
+An offset is a number of pages. These never change once the state counts them, so a batch that is
+run again gets the very same versions, and a scan that stops half-way leaves no trace.
+
+No scan opens a file. For a run that works off what is there, tasks list the tree and a join finds
+the differences. An endless stream cannot start such jobs between its batches, so its reader scans:
+it merges tree and listing as two sorted streams, and holds only a few folders and one page.
 """
 
+import json
 import sys
 import uuid
 from collections.abc import Iterable, Iterator, Mapping
@@ -31,11 +35,12 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.datasource import DataSource, DataSourceStreamReader, InputPartition
 
-from driftwing.functions.times import from_micros
-from driftwing.operators.columns import derive
+from driftwing.functions.times import from_micros, micros
+from driftwing.operators.columns import derive, project
+from driftwing.operators.series import Series, running_total
 from driftwing.session import prepare, setting
 from driftwing.sinks.stores import open_store, publish
-from driftwing.workspace import qualified
+from driftwing.workspace import materialize, qualified, read_back
 
 # Tasks receive this module's functions by value, so executors need not have the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -105,18 +110,36 @@ class Ledger:
 
     def __init__(self, address: str) -> None:
         self.store, self.top = open_store(address)
-
-    def _has(self, name: str) -> bool:
-        return self.store.get_file_info(f"{self.top}/{name}").is_file
-
-    def _open(self, name: str) -> pq.ParquetFile:
-        return pq.ParquetFile(f"{self.top}/{name}.parquet", filesystem=self.store)
-
-    def _rows(self, *names: str) -> Iterator[Version]:
-        for name in names:
-            with self._open(name) as file:
-                for batch in file.iter_batches(_ROWS_AT_ONCE):
-                    yield from zip(*batch.to_pydict().values())
+        self.state = {"scans": 0, "listing": None, "pages": 0, "offered": 0}
+        if self.store.get_file_info(f"{self.top}/state.json").is_file:
+            with self.store.open_input_file(f"{self.top}/state.json") as note:
+                self.state = json.loads(note.read())
+
+    def update(self, **changed) -> None:
+        """Change the state in one step."""
+        self.state |= changed
+        publish(self.store, f"{self.top}/state.json", [json.dumps(self.state).encode()])
+
+    def next_listing(self) -> str:
+        """Scans take turns with two listings, so the one that counts is never being written."""
+        return f"listing-{self.state['scans'] % 2}"
+
+    def finish_scan(self, listing: str, n_pages: int) -> None:
+        """Let a scan's listing and its further pages count."""
+        scans, pages = self.state["scans"] + 1, self.state["pages"] + n_pages
+        self.update(scans=scans, listing=listing, pages=pages)
+
+    def _rows(self, *names: str | None) -> Iterator[Version]:
+        """The rows of some files, or folders of parts, one after the other."""
+        for path in (f"{self.top}/{name}" for name in names if name):
+            parts = [path]
+            if not path.endswith(".parquet"):
+                found = (entry.path for entry in self.store.get_file_info(FileSelector(path)))
+                parts = sorted(sorted(part for part in found if part.endswith(".parquet")), key=len)
+            for part in parts:
+                with pq.ParquetFile(part, filesystem=self.store) as file:
+                    for batch in file.iter_batches(_ROWS_AT_ONCE):
+                        yield from zip(*batch.to_pydict().values())
 
     def _write(self, name: str, rows: Iterable[Version], schema: pa.Schema) -> None:
         self.store.create_dir(f"{self.top}/pages")
@@ -124,46 +147,68 @@ class Ledger:
         with pq.ParquetWriter(draft, schema, self.store) as writer:
             for some in batched(rows, _ROWS_AT_ONCE):
                 writer.write_table(pa.table([*map(list, zip(*some))], schema=schema))
-        self.store.move(draft, f"{self.top}/{name}.parquet")
+        self.store.move(draft, f"{self.top}/{name}")
+
+    def write_page(self, number: int, changes: Iterable[Version]) -> str:
+        """Store a scan's page of this number, counted from its first. Returns its name."""
+        name = f"pages/{self.state['pages'] + number}.parquet"
+        self._write(name, changes, _PAGE)
+        return name
 
     def page(self, number: int) -> pa.Table:
         """The changes on one page."""
-        with self._open(f"pages/{number}") as file:
+        with pq.ParquetFile(f"{self.top}/pages/{number}.parquet", filesystem=self.store) as file:
             return file.read()
 
-    def n_pages(self) -> int:
-        """The pages of all finished scans."""
-        if not self._has("listing.parquet"):
-            return 0
-        with self._open("listing") as listing:
-            return int(listing.schema_arrow.metadata[b"pages"])
-
     def record(self, present: Iterable[Version], max_files: int, max_bytes: int) -> None:
-        """Add the differences to the `present` files as pages, and then update the listing.
-
-        Pages count only once the listing names them, so a scan that stops leaves no trace.
-        """
-        first = stop = self.n_pages()
-        listing = ["listing"] if first else []
-        for page in _in_pages(_differences(self._rows(*listing), present), max_files, max_bytes):
-            self._write(f"pages/{stop}", page, _PAGE)
-            stop += 1
-        if stop > first:
-            changes = self._rows(*(f"pages/{number}" for number in range(first, stop)))
-            latest = (new or old for old, new in _side_by_side(self._rows(*listing), changes))
-            remaining = (version[:3] for version in latest if version[1] is not None)
-            self._write("listing", remaining, _LISTING.with_metadata({"pages": str(stop)}))
-
-    def n_offered(self) -> int:
-        """The pages that Spark has been told of."""
-        if not self._has("offered"):
-            return 0
-        with self.store.open_input_file(f"{self.top}/offered") as note:
-            return int(note.read())
-
-    def offer(self, count: int) -> None:
-        """Note that Spark is about to be told of so many pages."""
-        publish(self.store, f"{self.top}/offered", [b"%d" % count])
+        """Finish a scan that finds the `present` files, in order of path."""
+        known = self.state["listing"]
+        found = _in_pages(_differences(self._rows(known), present), max_files, max_bytes)
+        if pages := [self.write_page(number, page) for number, page in enumerate(found)]:
+            merged = _side_by_side(self._rows(known), self._rows(*pages))
+            latest, listing = (new or old for old, new in merged), f"{self.next_listing()}.parquet"
+            self._write(listing, (x[:3] for x in latest if x[1] is not None), _LISTING)
+            self.finish_scan(listing, len(pages))
+
+
+def _paged(changes: DataFrame) -> tuple[DataFrame, int]:
+    """The changes with the `page` that each gets in order of time, and the number of pages."""
+    spark = changes.sparkSession
+    room, max_files = setting(spark, "batchBytes"), setting(spark, "batchFiles")
+    weight = f"least(greatest(size_bytes, {-(-room // max_files)}), {room})"
+    [total] = project(changes, f"coalesce(sum({weight}), 0)").first()
+    if total <= room:
+        return derive(changes, page="0L"), min(total, 1)
+    by_time = Series(("tree",), "coalesce(modified, 0)", 3600 * 10**6, ("file_path",))
+    summed = running_total(derive(changes, tree="0"), by_time, weight, "page")
+    return derive(summed, page=f"(page - 1) DIV {room}"), -(-total // room)
+
+
+def record_listing(files: DataFrame, address: str) -> None:
+    """`Ledger.record` as a Spark job, for a tree that `list_files` has listed."""
+    spark, address = files.sparkSession, qualified(files.sparkSession, address)
+    ledger = Ledger(address)
+    present = project(files, "file_path", "size_bytes", modified=micros("arrived_at"))
+    known = present.limit(0)
+    if ledger.state["listing"]:
+        known = read_back(present, f"{address}/{ledger.state['listing']}")
+    earlier = project(known, "file_path", was="struct(size_bytes, modified)")
+    change = """CASE WHEN was IS NULL THEN 'new' WHEN size_bytes IS NULL THEN 'withdrawn'
+                     WHEN was != struct(size_bytes, modified) THEN 'changed' END"""
+    compared = derive(present.join(earlier, "file_path", "full"), change=change)
+    changes, n_pages = _paged(materialize(compared.dropna(subset="change").drop("was")))
+
+    def write(page: pa.Table) -> pa.Table:
+        rows = zip(*page.select(_PAGE.names).to_pydict().values())
+        Ledger(address).write_page(page["page"][0].as_py(), rows)
+        return page.select(["page"])[:1]
+
+    if n_pages:
+        listing = ledger.next_listing()
+        written = changes.groupBy("page").applyInArrow(write, "page BIGINT")
+        written.write.format("noop").mode("append").save()
+        present.orderBy("file_path").write.mode("overwrite").parquet(f"{address}/{listing}")
+        ledger.finish_scan(listing, n_pages)
 
 
 @dataclass
@@ -176,27 +221,25 @@ class _Stretch(InputPartition):
 
 
 class ChangeReader(DataSourceStreamReader):
-    """Offers one page for each batch, and scans again when all are used up."""
+    """Offers one page for each batch, and if `scanning`, scans when all are used up."""
 
     def __init__(self, options: Mapping[str, str]) -> None:
         self.root, self.ledger = options["path"], options["ledger"]
         self.page_limits = int(options["batchFiles"]), int(options["batchBytes"])
         self.cores, self.task_bytes = int(options["cores"]), int(options["inputBytesPerPartition"])
-        self.once, self.may_scan = options["once"] == "true", True
+        self.scanning = options["scanning"] == "true"
 
     def initialOffset(self) -> dict:
         return {"pages": 0}
 
     def latestOffset(self) -> dict:
         ledger = Ledger(self.ledger)
-        offered = ledger.n_offered()
-        if self.may_scan and offered == ledger.n_pages():
+        if self.scanning and ledger.state["offered"] == ledger.state["pages"]:
             with ThreadPoolExecutor(_FOLDERS_AT_ONCE) as pool:
                 ledger.record(_walk(*open_store(self.root), pool), *self.page_limits)
-            self.may_scan = not self.once
-        if offered < ledger.n_pages():
-            ledger.offer(offered := offered + 1)
-        return {"pages": offered}
+        if ledger.state["offered"] < ledger.state["pages"]:
+            ledger.update(offered=ledger.state["offered"] + 1)
+        return {"pages": ledger.state["offered"]}
 
     def partitions(self, start: dict, end: dict) -> list[_Stretch]:
         """Stretches whose files are of like size in all, for tasks that go on to read them."""
@@ -232,12 +275,13 @@ class FolderChanges(DataSource):
         return ChangeReader(self.options)
 
 
-def watch_files(spark: SparkSession, root: str, ledger: str, once: bool = False) -> DataFrame:
+def watch_files(spark: SparkSession, root: str, ledger: str, scanning: bool = True) -> DataFrame:
     """A stream of `file_path`, `size_bytes`, `arrived_at` and `change` for the files below `root`.
 
     A change is `new`, `changed` or, without size and time, `withdrawn`. Each query needs a `ledger`
-    folder of its own, which belongs with its checkpoint. With `once`, a run scans only one time.
-    Batches keep within `spark.driftwing.batchFiles` and `batchBytes`.
+    folder of its own, which belongs with its checkpoint. Unless it is `scanning`, the stream gives
+    just what `record_listing` has found. A batch has about `spark.driftwing.batchFiles` files, or
+    `batchBytes`, at most.
     """
     # Spark looks a Python source up in the thread's active session, whichever one reads it.
     for session in {prepare(spark), SparkSession.active()}:
@@ -247,7 +291,7 @@ def watch_files(spark: SparkSession, root: str, ledger: str, once: bool = False)
         **limits,
         ledger=qualified(spark, ledger),
         cores=spark.sparkContext.defaultParallelism,
-        once=once,
+        scanning=scanning,
     )
     changes = reader.load(qualified(spark, root))
     return derive(changes, arrived_at=from_micros("modified")).drop("modified")

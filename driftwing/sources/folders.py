@@ -24,7 +24,7 @@ from driftwing.operators.columns import derive, project
 from driftwing.sensors import SERIES_KEYS
 from driftwing.session import prepare, setting, task_count
 from driftwing.sinks.stores import open_store
-from driftwing.sources.changes import watch_files
+from driftwing.sources.changes import record_listing, watch_files
 from driftwing.sources.ranges import from_files, read_pieces
 from driftwing.sources.sensor_text import ROWS_BEFORE
 from driftwing.workspace import materialize, qualified, write_counted
@@ -190,8 +190,13 @@ class Layout:
         return self.open(self._placed(list_files(spark, root)), root, piece_bytes)
 
     def watch(self, spark: SparkSession, root: str, ledger: str, once: bool = False) -> DataFrame:
-        """`watch_files` with this layout's columns. The fields of a misplaced file are null."""
-        files = self._placed(watch_files(spark, root, ledger, once))
+        """`watch_files` with this layout's columns. The fields of a misplaced file are null.
+
+        With `once`, tasks scan the tree now, however large, and the stream never scans by itself.
+        """
+        if once:
+            record_listing(list_files(spark, root), ledger)
+        files = self._placed(watch_files(spark, root, ledger, scanning=not once))
         if "file_text" not in self.columns:
             return files
         return derive(files, file_text=F.when(F.expr("change != 'withdrawn'"), _text(spark, root)))

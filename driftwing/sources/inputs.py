@@ -5,12 +5,14 @@ new files come loose, and packing them later spares Spark from listing millions
 """
 
 from collections.abc import Callable
-from dataclasses import replace
+from dataclasses import dataclass, replace
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
 from driftwing.operators.columns import Step, derive
+from driftwing.operators.lookup import lookup_table
+from driftwing.sensors import SERIES_KEYS
 from driftwing.session import make_room_for
 from driftwing.sources import config, folders
 from driftwing.sources.combined import read_combined
@@ -29,16 +31,13 @@ _LOOSE_READERS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "image_files": folders.IMAGE_FILES.read,
     "camera_configs": folders.SETTINGS_FILES.read,
 }
+_RAW = "segment_files"
+_RAW_LISTING = replace(
+    folders.SEGMENT_FILES, columns=("file_path", *SERIES_KEYS, "arrived_at", "size_bytes")
+)
 
 
-def _packed_and_loose(
-    spark: SparkSession, data_dir: str, name: str, packed: Step, loose: Callable[[str], DataFrame]
-) -> DataFrame:
-    parts = []
-    if exists(spark, table_path(data_dir, name)):
-        parts.append(packed(read_table(spark, data_dir, name)))
-    if exists(spark, f"{data_dir}/{name}"):
-        parts.append(loose(f"{data_dir}/{name}"))
+def _together(parts: list[DataFrame], data_dir: str, name: str) -> DataFrame:
     if not parts:
         raise FileNotFoundError(f"{data_dir} holds neither {name}.parquet nor a folder {name}")
     return make_room_for(reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts))
@@ -49,24 +48,56 @@ def read_input(spark: SparkSession, data_dir: str, name: str, **options) -> Data
 
     `options` go to the reader of the loose files.
     """
-    loose = partial(_LOOSE_READERS.get(name, read_combined), spark, **options)
-    return _packed_and_loose(spark, data_dir, name, lambda table: table, loose)
+    parts, read_loose = [], _LOOSE_READERS.get(name, read_combined)
+    if exists(spark, table_path(data_dir, name)):
+        parts.append(read_table(spark, data_dir, name))
+    if exists(spark, f"{data_dir}/{name}"):
+        parts.append(read_loose(spark, f"{data_dir}/{name}", **options))
+    return _together(parts, data_dir, name)
 
 
-def read_raw_versions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """`segment_files` with a `version` that changes with the file.
+@dataclass(frozen=True)
+class RawFiles:
+    """`segment_files` for jobs that first decide which of them to open.
 
-    That of a loose file comes from its size and time, so it is known without opening the file.
+    These are the rows of the `packed` table, and the `loose` files listed in the data folder.
     """
-    layout = replace(folders.SEGMENT_FILES, columns=(*folders.SEGMENT_FILES.columns, "size_bytes"))
-
-    def versioned(files: DataFrame, *marks: str) -> DataFrame:
-        return derive(files, version=f"xxhash64(file_path, {', '.join(marks)})").drop("size_bytes")
-
-    return _packed_and_loose(
-        spark,
-        data_dir,
-        "segment_files",
-        lambda table: versioned(table, "file_text"),
-        lambda folder: versioned(layout.read(spark, folder), "size_bytes", "arrived_at"),
-    )
+
+    packed: DataFrame | None = None
+    loose: DataFrame | None = None
+    data_dir: str = ""
+
+    @classmethod
+    def listed(cls, spark: SparkSession, data_dir: str) -> "RawFiles":
+        """Those of a data folder as it now stands."""
+        packed = loose = None
+        if exists(spark, table_path(data_dir, _RAW)):
+            packed = read_table(spark, data_dir, _RAW)
+        if exists(spark, f"{data_dir}/{_RAW}"):
+            loose = _RAW_LISTING.read(spark, f"{data_dir}/{_RAW}")
+        return cls(packed, loose, data_dir)
+
+    def _both(self, of_packed: Step, of_loose: Step) -> DataFrame:
+        forms = ((self.packed, of_packed), (self.loose, of_loose))
+        return _together([step(x) for x, step in forms if x is not None], self.data_dir, _RAW)
+
+    def where(self, condition: str) -> "RawFiles":
+        """Those that meet a condition on anything but their text."""
+        kept = (x if x is None else x.where(condition) for x in (self.packed, self.loose))
+        return RawFiles(*kept, self.data_dir)
+
+    def versions(self) -> DataFrame:
+        """All files without text, and a `version` that a loose one gets from its size and time."""
+        return self._both(
+            partial(derive, version="xxhash64(file_path, file_text)"),
+            partial(derive, version="xxhash64(file_path, size_bytes, arrived_at)"),
+        ).drop("file_text", "size_bytes")
+
+    def open(self, chosen: DataFrame) -> DataFrame:
+        """The files whose `file_path` is `chosen`, with their text. No other is opened."""
+        paths, folder = lookup_table(chosen.select("file_path")), f"{self.data_dir}/{_RAW}"
+
+        def among(files: DataFrame) -> DataFrame:
+            return files.join(paths, "file_path", "left_semi")
+
+        return self._both(among, lambda listed: folders.SEGMENT_FILES.open(among(listed), folder))

@@ -70,7 +70,7 @@ def start_ingest(files: DataFrame, root: str, every: str | None = None) -> Strea
 def start_folder_ingest(
     spark: SparkSession, folder: str, root: str, every: str = "1 minute", once: bool = False
 ) -> StreamingQuery:
-    """`start_ingest` of the loose files below `folder`, which is scanned at the interval `every`.
+    """`start_ingest` of the loose files below `folder`, scanned `once` or at the interval `every`.
 
     Large files are read in byte ranges. Misplaced ones are listed among the rejects.
     """

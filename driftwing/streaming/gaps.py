@@ -165,7 +165,7 @@ def start_interpolation(
         *PRECEDENCE,
         "watermarked",
         clock=micros("sample_time"),
-        arrived=f"{micros('arrived_at')} DIV 1000",
+        arrived=f"coalesce({micros('arrived_at')} DIV 1000, 0)",
         **{sensor: f"double({sensor})" for sensor in ATTITUDE.values()},
     )
     columns = dict(arrivals.select(_HOME).dtypes) | _KEPT

@@ -16,16 +16,11 @@ from driftwing.plans.products.trajectory import staged_to_trajectory
 from driftwing.sinks.products import ProductStore
 from driftwing.sinks.upserts import UpsertTable
 from driftwing.sources.config import Configuration
-from driftwing.sources.inputs import read_raw_versions
+from driftwing.sources.inputs import RawFiles
 from driftwing.streaming.runner import DELIVERIES, arrival_cuts
 from driftwing.workspace import materialize, output_root, scratch_scope, write_counted
 
 
-def _digest(files: DataFrame) -> str:
-    """What changes with a file: the `version` of `read_raw_versions`, or else its text's hash."""
-    return "version" if "version" in files.columns else "xxhash64(file_path, file_text)"
-
-
 @dataclass(frozen=True)
 class RealtimeChain:
     """The chain's tables below `root`: `merged` files, their `staged` rows and the log of `runs`.
@@ -42,10 +37,10 @@ class RealtimeChain:
     def _table(self, name: str, *keys: str) -> UpsertTable:
         return UpsertTable(self.spark, f"{self.root}/{name}", keys)
 
-    def due(self, files: DataFrame) -> DataFrame:
+    def due(self, files: RawFiles) -> DataFrame:
         """The files of those pairs in which a file is new, or has come again with other content."""
-        run, roles = self._table("runs").next_batch(), with_roles(files)
-        offered = project(roles.dropna(subset="file_role"), "flight_path", digest=_digest(files))
+        run, roles = self._table("runs").next_batch(), with_roles(files.versions())
+        offered = project(roles.dropna(subset="file_role"), "flight_path", digest="version")
         if run:
             merged = self._table("merged", "file_path")
             last = merged.latest(
@@ -70,18 +65,19 @@ class RealtimeChain:
         own = staged.join(for_join(segments), ["deployment", "source_file", "batch"])
         return derive(own, source_file="output_name").drop("batch", "output_name")
 
-    def refresh(self, files: DataFrame) -> None:
+    def refresh(self, files: RawFiles | DataFrame) -> None:
         """One run over the raw files received so far.
 
-        Only the segments that are `due` are merged and parsed, and only their deployments'
+        Only the segments that are `due` are opened, merged and parsed, and only their deployments'
         trajectories are written again.
         """
+        files = RawFiles(files) if isinstance(files, DataFrame) else files
         run, segments = self._table("runs").next_batch(), self._table("merged", "file_path")
         with scratch_scope(self.spark):
             due = materialize(self.due(files))
-            digests = summarise(due, ["flight_path"], digests=f"collect_list({_digest(due)})")
+            digests = summarise(due, ["flight_path"], digests="collect_list(version)")
             digests = digests.withColumnRenamed("flight_path", "file_path")
-            segments.commit(merge_segments(due).join(digests, "file_path"), run)
+            segments.commit(merge_segments(files.open(due)).join(digests, "file_path"), run)
             merged = segments.batch(run)
             converted = merged.where("status != 'skipped'")
             self._table("staged").commit(staged_rows(parse_files(converted)), run)
@@ -121,7 +117,7 @@ def realtime_refresh_run(
     always with the same `out_dir`, needs just one. `config_dir` names a data folder whose
     configuration gives the trajectories their units and attributes.
     """
-    files = read_raw_versions(spark, data_dir).where("data_mode = 'rt'")
+    files = RawFiles.listed(spark, data_dir).where("data_mode = 'rt'")
     chain = RealtimeChain(spark, output_root(spark, out_dir), find_configuration(spark, config_dir))
     for cut in arrival_cuts(chain.due(files), runs):
         chain.refresh(files.where(f"{micros('arrived_at')} <= {cut}"))

@@ -7,7 +7,8 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from driftwing.sources.changes import ChangeReader, Ledger
+from driftwing.sources.changes import ChangeReader, Ledger, record_listing
+from driftwing.sources.folders import list_files
 from driftwing.streaming import files
 from tests.odd_rows import PLAIN, sensor_text
 from tests.support import stored_table, values, write_files
@@ -19,7 +20,7 @@ PATHS = ("a/b", "a-b", "a.b/c", "a/.hidden", "_x/é/y", "a0")
 def reader_of(folder: Path, batch_files: int = 100) -> ChangeReader:
     limits = {"batchFiles": batch_files, "batchBytes": 10**6, "inputBytesPerPartition": 10**6}
     places = {"path": f"file:{folder}/in", "ledger": f"file:{folder}/ledger"}
-    return ChangeReader({**limits, **places, "cores": 3, "once": "false"})
+    return ChangeReader({**limits, **places, "cores": 3, "scanning": "true"})
 
 
 def batch_of(reader: ChangeReader, start: dict, end: dict) -> list[dict]:
@@ -76,6 +77,27 @@ def test_a_scan_that_stops_half_way_leaves_no_trace(tmp_path):
     assert [row["file_path"] for row in batch_of(reader, {"pages": 0}, {"pages": 1})] == ["a0"]
 
 
+def test_scans_by_tasks_and_by_the_reader_go_on_from_each_other(strained, tmp_path):
+    def scan(state: dict, by_tasks: bool) -> list[list[tuple]]:
+        make_folder_hold(tmp_path, state)
+        first = Ledger(ledger).state["pages"]
+        if by_tasks:
+            record_listing(list_files(strained, f"{tmp_path}/in"), ledger)
+        while reader.latestOffset() != reader.latestOffset():
+            pass
+        pages = map(Ledger(ledger).page, range(first, Ledger(ledger).state["pages"]))
+        return [sorted((x["file_path"], x["change"]) for x in page.to_pylist()) for page in pages]
+
+    strained.conf.set("spark.driftwing.batchFiles", "4")
+    reader, ledger = reader_of(tmp_path), f"file:{tmp_path}/ledger"
+    state = {path: (1, time) for time, path in enumerate(PATHS)}
+    assert scan(state, True) == [sorted((x, "new") for x in xs) for xs in (PATHS[:4], PATHS[4:])]
+    assert scan(state | {"a0": (2, 5)}, False) == [[("a0", "changed")]]
+    del state["a-b"]
+    assert scan(state, True) == [[("a-b", "withdrawn"), ("a0", "changed")]]
+    assert scan(state, True) == []
+
+
 def test_empty_hidden_grown_and_withdrawn_files_across_a_restart(spark, tmp_path):
     def ingest() -> list[tuple]:
         result = files.stream_dba_ingest(spark, str(tmp_path), out_dir=str(out))

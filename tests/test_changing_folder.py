@@ -8,11 +8,11 @@ import pytest
 from driftwing.plans.run import raw_to_products_run
 from driftwing.session import run_together
 from driftwing.sources.folders import WITHDRAWAL_NOTE
-from driftwing.sources.inputs import read_input
+from driftwing.sources.inputs import RawFiles, read_input
 from driftwing.streaming import changing_folder
 from driftwing.streaming.changing_folder import FolderRefresh, changing_folder_refresh
 from tests.odd_rows import PLAIN, config_files, sensor_text
-from tests.support import stored_contents, stored_table, values, write_files
+from tests.support import plan_of, stored_contents, stored_table, values, write_files
 
 MOVED, BROKEN, CALM = "moved-20230110", "broken-20230110", "calm-20230110"
 TRAJECTORY_ONLY = dict.fromkeys(("full_trajectory", "profiles", "acoustics", "imagery"), False)
@@ -64,6 +64,13 @@ def change(data: Path) -> None:
     configure(data, BROKEN, instruments="[")
 
 
+def test_versions_need_no_file_and_only_chosen_files_are_opened(spark, data):
+    raw = RawFiles.listed(spark, str(data))
+    assert "Python" not in plan_of(raw.versions())
+    plan = plan_of(raw.open(raw.versions().limit(1)))
+    assert plan.rindex("Python") < plan.index("LeftSemi")
+
+
 def test_a_stopped_and_resumed_refresh_equals_a_fresh_run(spark, data, monkeypatch):
     def stop(*_):
         raise InterruptedError
