@@ -97,8 +97,10 @@ def test_a_merge_rewrites_only_the_months_it_reaches_and_can_be_repeated(spark,
 
 
 def test_a_merge_that_is_killed_while_it_commits_loses_nothing(spark, tmp_path, monkeypatch):
-    def killed(rows, target: str, *_):
-        assert target == str(path)
+    def killed(rows, target: str, *given, write=tables.write_partitions, **options):
+        # The shared runs of other tests go on in the background.
+        if target != str(path):
+            return write(rows, target, *given, **options)
         [month] = path.rglob("*.parquet")
         pq.write_table(pq.ParquetFile(month).read()[:0], month)
         raise InterruptedError
