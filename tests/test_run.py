@@ -181,6 +181,14 @@ def test_a_used_folder_gives_only_this_runs_rows_and_keeps_the_others_reports(sp
     assert sorted(removed["deployment"].to_pylist()) == ["a", "b"]
 
 
+def test_jobs_that_read_back_their_own_output_do_without_any_input_rows(spark, tmp_path):
+    tables = ("sensor_rows", "segment_files", "config_files", "profile_samples")
+    folder = write_tables(tmp_path, **dict.fromkeys(tables, []))
+    names = ("changing_folder_refresh", "combined_products", "stored_date_slice", "dateline_track")
+    jobs = (partial(JOBS[name], spark, folder) for name in (*names, "moving_envelope"))
+    assert all(result.isEmpty() for result in run_together(spark, *jobs))
+
+
 def test_an_unknown_mode_is_refused_before_any_write(spark, small_fleet, tmp_path):
     with pytest.raises(ValueError, match="delayed, rt"):
         deployment_products_run(spark, small_fleet, out_dir=str(tmp_path / "out"), data_mode="RT")
