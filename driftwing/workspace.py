@@ -9,6 +9,7 @@ import atexit
 import logging
 import os
 import re
+import tempfile
 import threading
 import uuid
 from collections.abc import Iterator
@@ -97,16 +98,13 @@ def stored_bytes(spark: SparkSession, path: str) -> int:
 
 
 def _shared_folder(spark: SparkSession) -> str:
-    """`spark.checkpoint.dir`. A session in a single JVM may go by DRIFTWING_WORK_DIR instead."""
+    """`spark.checkpoint.dir`. Only a session that runs in a single JVM may do without it."""
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not shared and re.fullmatch(r"local(\[.*])?", spark.sparkContext.master):
-        shared = os.environ.get("DRIFTWING_WORK_DIR")
-    if not shared:
-        raise RuntimeError(
-            "Set spark.checkpoint.dir to a folder that all executors can reach,"
-            " or on a single machine the environment variable DRIFTWING_WORK_DIR."
-        )
-    return shared
+    if shared:
+        return shared
+    if re.fullmatch(r"local(\[.*])?", spark.sparkContext.master):
+        return os.environ.get("DRIFTWING_WORK_DIR") or f"file:{tempfile.gettempdir()}"
+    raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach.")
 
 
 def _remove_own(file_system, location) -> None:
