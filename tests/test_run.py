@@ -13,8 +13,10 @@ from driftwing.jobs import JOBS
 from driftwing.plans import run as main_run
 from driftwing.plans import sql
 from driftwing.plans.run import deployment_products_run
+from driftwing.plans.science.calibration import save_calibrations
 from driftwing.session import run_together
-from tests.odd_rows import PLAIN, span, staged
+from driftwing.sources.inputs import read_input
+from tests.odd_rows import PLAIN, sensor_file, sensor_text, span, staged
 from tests.support import (
     assert_same_table,
     run_sql,
@@ -22,6 +24,7 @@ from tests.support import (
     stored_contents,
     stored_table,
     values,
+    write_files,
     write_tables,
 )
 
@@ -181,6 +184,24 @@ def test_a_used_folder_gives_only_this_runs_rows_and_keeps_the_others_reports(sp
     assert sorted(removed["deployment"].to_pylist()) == ["a", "b"]
 
 
+def test_saving_one_deployments_calibration_keeps_the_others(spark, tmp_path):
+    for name in "ab":
+        fit = spark.sql(f"SELECT '{name}' deployment, 9L n_pairs, 1D slope, 0D intercept, 1D sigma")
+        save_calibrations(fit, fit.select("deployment"), str(tmp_path))
+    assert sorted(stored_table(tmp_path / "calibrations")["deployment"].to_pylist()) == ["a", "b"]
+
+
+def test_a_withdrawn_segment_is_no_longer_loaded_and_foreign_files_stay(spark, tmp_path):
+    out, foreign = tmp_path / "out", f"{PLAIN}/data/ascii/rt/foreign.dat"
+    write_files(out / "dba_files", {foreign: sensor_text("m_depth", "3")})
+    for names in ("ab", "a"):
+        raw = [sensor_file(f"{x}.sbd", sensor_text("m_depth", "1", segment=x)) for x in names]
+        folder = write_tables(tmp_path / names, segment_files=raw)
+        JOBS["segment_convert_merge"](spark, folder, out_dir=str(out))
+    loaded = values(read_input(spark, str(out), "dba_files"), "file_path")
+    assert loaded == [f"{PLAIN}/data/ascii/rt/a_sbd.dat", foreign]
+
+
 def test_jobs_that_read_back_their_own_output_do_without_any_input_rows(spark, tmp_path):
     tables = ("sensor_rows", "segment_files", "config_files", "profile_samples")
     folder = write_tables(tmp_path, **dict.fromkeys(tables, []))

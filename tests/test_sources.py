@@ -5,6 +5,7 @@ import pytest
 from driftwing.plans.fleet.catalog import one_per_sensor
 from driftwing.plans.fleet.deployments import flatten_instruments
 from driftwing.session import task_count
+from driftwing.sources import folders
 from driftwing.sources.inputs import read_input
 from driftwing.sources.tables import read_table
 from tests.odd_rows import sensor_file
@@ -72,6 +73,12 @@ def test_a_folder_tree_serves_as_an_object_listing(spark, tmp_path):
     ]
 
 
+def test_a_flat_folder_is_listed_a_few_entries_at_a_time(tmp_path):
+    write_files(tmp_path, dict.fromkeys(map(str, range(folders._ENTRIES_AT_ONCE + 1)), ""))
+    batches = folders._explore(f"file:{tmp_path}", [""], budget=0)
+    assert list(filter(None, map(len, batches))) == [folders._ENTRIES_AT_ONCE, 1]
+
+
 def test_shuffles_are_sized_by_the_input_unless_the_user_chose(spark):
     def partitions_after_reading() -> int:
         read_input(session, data_dir("sf0.01"), "sensor_rows")
