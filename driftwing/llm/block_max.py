@@ -22,7 +22,7 @@ _UNIT = 1e-9
 _FIRST_BLOCKS = 4
 # A list is long if it holds more than one in so many rows.
 _LONG_SHARE = 16
-_CELLS_AT_ONCE = 2**19
+_CELLS_AT_ONCE = 2**18
 
 
 class SparseLists(NamedTuple):
