@@ -14,7 +14,7 @@ block after that are worked out from the stored table instead.
 """
 
 import sys
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator, Mapping
 from functools import partial
 
 import numpy as np
@@ -56,14 +56,35 @@ _KEPT = {
     **dict.fromkeys(_VALUES, "DOUBLE"),
     "status": "STRING",
 }
+_DTYPES = {"BIGINT": np.int64, "DOUBLE": np.float64, "STRING": object}
+_ROW = np.dtype([(name, _DTYPES[kind]) for name, kind in _KEPT.items()])
+_ON_ARRIVAL = {"status": "new", **dict.fromkeys(ATTITUDE, np.nan)}
 # Besides its rows, a block reports on itself in a row with one of these.
 _ABOUT_BLOCK = "status IN ('active', 'expired')"
 
 
-def _filled(rows: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
+def _records(columns: Mapping) -> np.ndarray:
+    """Rows as one array. A block has so few that pandas' overhead would be most of its cost."""
+    rows = np.empty(len(columns["clock"]), _ROW)
+    for name in _KEPT:
+        rows[name] = columns[name]
+    return rows
+
+
+def _matrix(rows: np.ndarray, names: Iterable[str]) -> np.ndarray:
+    return np.column_stack([rows[name] for name in names])
+
+
+def _last_per_clock(rows: np.ndarray) -> np.ndarray:
+    """In time order, the row that takes precedence at each time; of copies, the one given last."""
+    rows = rows[np.lexsort((rows["row_no"], rows["source_file"].astype(str), rows["clock"]))]
+    return rows[np.append(np.diff(rows["clock"]) != 0, True)]
+
+
+def _filled(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The interpolated values of rows in time order, and whether no later row can change them."""
-    clock, columns, settled = rows["clock"].to_numpy(), [], np.ones(len(rows), bool)
-    for values in rows[list(ATTITUDE.values())].to_numpy(float).T:
+    clock, columns, settled = rows["clock"], [], np.ones(len(rows), bool)
+    for values in _matrix(rows, ATTITUDE.values()).T:
         known = ~np.isnan(values)
         times = np.concatenate([clock[:1] - _GAP, clock[known], clock[-1:] + _GAP])
         readings = np.concatenate([[np.nan], values[known], [np.nan]])
@@ -80,19 +101,18 @@ def _hold(
     idle_hours: float, home: tuple, arrivals: Iterator[pd.DataFrame], state: GroupState
 ) -> Iterator[pd.DataFrame]:
     """Take a block's arrivals, or its timer, and emit those of its own rows that have changed."""
-    rows = pd.DataFrame(dict(zip(_KEPT, state.get))) if state.exists else None
-    out_already = [] if rows is None else rows["clock"][rows["status"] != "held"]
-    heard = state.getCurrentWatermarkMs()
+    rows = _records(dict(zip(_KEPT, state.get))) if state.exists else np.empty(0, _ROW)
+    out_already, heard = rows["clock"][rows["status"] != "held"], state.getCurrentWatermarkMs()
     for some in filter(len, arrivals):
         heard = max(heard, int(some["arrived"].max()))
-        rivals = pd.concat([some.assign(status="new", **dict.fromkeys(ATTITUDE, np.nan)), rows])
-        rows = rivals.sort_values(["clock", *PRECEDENCE]).drop_duplicates("clock", keep="last")
+        rows = _last_per_clock(np.concatenate([_records(dict(some.items()) | _ON_ARRIVAL), rows]))
 
-    before, is_new = rows[list(ATTITUDE)].to_numpy(float), (rows["status"] == "new").to_numpy()
+    before, is_new = _matrix(rows, ATTITUDE), rows["status"] == "new"
     values, settled = _filled(rows)
     was_out, is_due = np.isin(rows["clock"], out_already), settled | state.hasTimedOut
-    status = np.where(was_out, "corrected", np.where(is_due, "released", "held"))
-    rows = rows.assign(status=status, **dict(zip(ATTITUDE, values.T)))[list(_KEPT)]
+    rows["status"] = np.where(was_out, "corrected", np.where(is_due, "released", "held"))
+    for name, column in zip(ATTITUDE, values.T):
+        rows[name] = column
     if state.hasTimedOut:
         state.remove()
     else:
@@ -100,11 +120,12 @@ def _hold(
         state.setTimeoutTimestamp(heard + max(round(idle_hours * 3_600_000), 1))
 
     moved = ~np.isclose(values, before, 0, 0, equal_nan=True).all(axis=1)
-    own = rows["clock"].to_numpy() // _BLOCK == home[-1]
-    news = rows[own & (is_new | moved | (status == "released"))]
-    fate = "expired" if state.hasTimedOut else "active"
-    report = rows[:1].assign(clock=home[-1] * _BLOCK, status=fate)
-    yield pd.concat([news, report]).assign(**dict(zip(_HOME, home)))
+    own = rows["clock"] // _BLOCK == home[-1]
+    news, report = rows[own & (is_new | moved | (rows["status"] == "released"))], rows[:1].copy()
+    report["clock"] = home[-1] * _BLOCK
+    report["status"] = "expired" if state.hasTimedOut else "active"
+    emitted = np.concatenate([news, report])
+    yield pd.DataFrame(dict(zip(_HOME, home)) | {name: emitted[name] for name in _KEPT})
 
 
 def _to_blocks(rows: DataFrame) -> DataFrame:
