@@ -1,10 +1,12 @@
 """Scalar formulas against published check values and hand-worked cases."""
 
 from datetime import datetime
+from itertools import product
 
 import pytest
 
 from driftwing.functions import numeric, position, scattering, seawater, text, times
+from tests import plain_scattering
 
 
 @pytest.fixture
@@ -61,6 +63,22 @@ def test_pure_water_scatters_as_measured(evaluate):
     assert list(modelled) == pytest.approx(list(measured.values()), rel=0.02)
 
 
+@pytest.mark.parametrize("angle, wavelength", [(124, 700), (90, 436), (150, 532)])
+def test_sea_water_scatters_as_the_model_says_over_its_whole_range(spark, angle, wavelength):
+    waters = list(product((0.0, 0.5, 8.0, 20.0, 35.0, 50.0), (-5.0, 0.0, 10.0, 25.0, 50.0)))
+    index = scattering.refractive_index("s", "t", wavelength)
+    modelled = scattering.water_scattering("s", "t", index, angle, wavelength)
+    found = spark.createDataFrame(waters, "s DOUBLE, t DOUBLE").selectExpr(modelled).collect()
+    expected = [plain_scattering.volume_scattering(*water, angle, wavelength) for water in waters]
+    assert [beta for [beta] in found] == pytest.approx(expected, rel=1e-3)
+
+
+def test_water_backscatter_is_the_scattering_summed_over_all_backward_angles():
+    at_sensor = plain_scattering.volume_scattering(35, 5, 124, 700)
+    summed = plain_scattering.backscattering(35, 5, 700)
+    assert scattering.water_backscatter_ratio(124) == pytest.approx(summed / at_sensor, rel=1e-5)
+
+
 def test_degrees_and_minutes_keep_their_sign(evaluate):
     readings = ("-6330D", "30D", "-30D", "18000D", "0D")
     assert evaluate(*map(position.decimal_degrees, readings)) == [-63.5, 0.5, -0.5, 180, 0]
