@@ -12,8 +12,14 @@ Every item is searched, and each hit is reported with its length. Only the verdi
 
 The corpus is not shuffled. Its seeds first pass a broadcast bit set of the benchmark's seeds,
 whose size has a fixed bound, and only those that pass take their surroundings into the join.
+
+A phrase that very many items share would pair each of its hits with all of them. Such a *crowded*
+seed is extended instead, on both sides, by each way in which an overlap can lie around it. All
+passages with the same extended seed overlap a text alike, so the least item stands for them, and
+the work for a hit has a bound that does not depend on the benchmark.
 """
 
+import json
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
@@ -25,8 +31,8 @@ from pyspark.sql import functions as F
 from driftwing.llm.corpus import spread, whole_text
 from driftwing.operators.columns import derive, project, summarise
 from driftwing.operators.lookup import for_join, lookup_table
-from driftwing.operators.ranking import keep_last
-from driftwing.workspace import write_counted
+from driftwing.operators.ranking import keep_first, keep_last
+from driftwing.workspace import Stored, materialize, write_counted
 
 _WORDS = r"regexp_extract_all(lower(text), '[\\p{L}\\p{M}\\p{N}]+', 0)"
 # The bit set has at most 2^21 rows of 64 bits: 16 MiB of bits, however large the benchmark is.
@@ -86,6 +92,23 @@ def _kept_places(mask: str) -> list[int]:
     return [at for at, kept in enumerate(mask) if kept == "1"]
 
 
+def _alignments(reach: range, n_words: int, allowed: int, masks: Sequence[str]) -> list[dict]:
+    """Every way in which an overlap of `n_words` can hold a seed of one of the masks.
+
+    Each has the `first` and `last` place of the overlap in the seed's surroundings, and the places
+    that are `equal`: all but at most `allowed`, which the seed ignores.
+    """
+    seeds = [{place - reach.start for place in _kept_places(mask)} for mask in masks]
+    firsts = range(len(masks[0]) - n_words - reach.start, 1 - reach.start)
+    return [
+        {"first": places[0], "last": places[-1], "equal": sorted({*places} - {*changed})}
+        for places in (range(first, first + n_words) for first in firsts)
+        for n_changed in range(allowed + 1)
+        for changed in combinations(places, n_changed)
+        if any(seed.isdisjoint(changed) for seed in seeds)
+    ]
+
+
 def _seeds(texts: DataFrame, masks: Sequence[str]) -> DataFrame:
     """A row for every mask at every word `at` of `text`, with the `words` and the `seed`."""
     span = min(map(len, masks))
@@ -109,7 +132,37 @@ def _surroundings(reach: range) -> str:
     return f"array({', '.join(f'get(words, at + {i})' for i in reach)})"
 
 
-def _verified(text_seeds: DataFrame, item_seeds: DataFrame, reach: range, count: str) -> DataFrame:
+def _extended(rows: DataFrame, words: str, alignments: list[dict], fits: str = "true") -> DataFrame:
+    """A row for each alignment within the surroundings `words`, whose `seed` hashes all of it."""
+    schema = "ARRAY<STRUCT<first: INT, last: INT, equal: ARRAY<INT>>>"
+    aligned = derive(rows, way=f"explode(from_json('{json.dumps(alignments)}', '{schema}'))")
+    inside = f"{words}[way.first] IS NOT NULL AND {words}[way.last] IS NOT NULL"
+    seed = f"xxhash64(seed, way, transform(way.equal, place -> {words}[place]))"
+    return derive(aligned.where(f"{inside} AND {fits}"), seed=seed).drop("way")
+
+
+def _candidates(hits: DataFrame, passages: Stored, alignments: list[dict]) -> DataFrame:
+    """The hits with the passages to verify them by: for each, no more than there are alignments."""
+    sizes = summarise(passages.rows, ["seed"], n_passages="count(1)")
+    crowded = write_counted(sizes.where(f"n_passages > {len(alignments)}"))
+    if not crowded.n_rows:
+        return hits.join(for_join(passages), "seed")
+
+    def split(rows: DataFrame) -> list[DataFrame]:
+        return [rows.join(for_join(crowded), "seed", how) for how in ("left_anti", "left_semi")]
+
+    rare_hits, common_hits = split(materialize(hits))
+    rare, common = split(passages.rows)
+    whole_overlap = "way.last - way.first + 1 = overlap_words"
+    common = _extended(common, "passage", alignments, whole_overlap)
+    chosen = rare.unionByName(keep_first(common, ["seed"], ["item_id NULLS LAST", "passage"]))
+    asked = rare_hits.unionByName(_extended(common_hits, "found", alignments))
+    return asked.join(lookup_table(chosen), "seed")
+
+
+def _verified(
+    text_seeds: DataFrame, item_seeds: DataFrame, reach: range, count: str, alignments: list[dict]
+) -> DataFrame:
     """The shared seeds around which no more words are `changed` than the item has `allowed`.
 
     `count` gives their number from the surroundings: `found` in the text, `passage` in the item.
@@ -130,11 +183,10 @@ def _verified(text_seeds: DataFrame, item_seeds: DataFrame, reach: range, count:
     # Dealing out the hits evens out a run of leaking texts, and keeps the long verification out
     # of the generated loop over all words.
     return (
-        hits.hint("rebalance")
-        .join(for_join(passages), "seed")
+        _candidates(hits.hint("rebalance"), passages, alignments)
         .withColumn("changed", F.expr(count))
         .where("changed <= allowed")
-        .select("doc_id", "text_hash", "item_id", "changed", "at", "span", "overlap_words")
+        .select("doc_id", "text_hash", "item_id", "changed", "at", "seed", "span", "overlap_words")
     )
 
 
@@ -146,7 +198,8 @@ def _window_hits(texts: DataFrame, items: DataFrame, seeds: SpacedSeeds) -> Data
     differs = [f"int(found[{at}] != passage[{at}])" for at in range(len(reach))]
     windows = [" + ".join(differs[at : at + seeds.window]) for at in range(seeds.lead + 1)]
     fewest = f"least(NULL, {', '.join(windows)})"
-    return _verified(_seeds(texts, seeds.masks), _seeds(items, seeds.masks), reach, fewest)
+    ways = _alignments(reach, seeds.window, seeds.max_substitutions, seeds.masks)
+    return _verified(_seeds(texts, seeds.masks), _seeds(items, seeds.masks), reach, fewest, ways)
 
 
 def _short_hits(
@@ -165,7 +218,8 @@ def _short_hits(
         for at in range(len(reach))
     )
     item_seeds = reduce(lambda done, more: done.union(more), map(seeded, lengths))
-    return _verified(_seeds(texts, sorted({*masks.values()})), item_seeds, reach, changed)
+    ways = [way for n in lengths for way in _alignments(reach, n, seeds.allowed(n), [masks[n]])]
+    return _verified(_seeds(texts, sorted({*masks.values()})), item_seeds, reach, changed, ways)
 
 
 def _overlaps(docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds) -> DataFrame:
@@ -180,7 +234,7 @@ def _overlaps(docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds) -> Data
     by_length = summarise(
         verified,
         ["doc_id", "text_hash", "overlap_words"],
-        n_hits="count(1)",
+        n_hits="count(DISTINCT at, seed)",
         item_id="min(item_id)",
         substitutions="min(changed)",
         first_word="min(at)",

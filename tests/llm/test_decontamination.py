@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from numpy.lib.stride_tricks import sliding_window_view
 
-from driftwing.llm import queries
+from driftwing.llm import decontamination, queries
 from driftwing.llm.decontamination import SpacedSeeds, drop_contaminated, find_contamination
 from tests.llm.texts import documents, in_order, odd_rows, prose, rows_of, shared_table
 from tests.support import data_dir, recorded_plans
@@ -59,6 +59,47 @@ def test_short_items_are_found_wherever_a_substitution_falls(request, session):
     )
 
 
+def closest_overlap(text: list, item: list) -> tuple[int, int] | None:
+    """The length of the two's overlap and its fewest substitutions, by trying all windows."""
+    n = min(len(item), 13)
+    if len(text) < n:
+        return None
+    own, other = (sliding_window_view(np.array(x), n) for x in (text, item))
+    fewest = int((own[:, None] != other[None]).sum(axis=2).min())
+    return (n, fewest) if fewest <= 2 * n // 13 else None
+
+
+@pytest.mark.parametrize("session, shared, own", [("spark", 8, 6), ("strained", 5, 3)])
+def test_a_phrase_of_many_items_pairs_no_hit_with_them_all(
+    request, monkeypatch, session, shared, own
+):
+    spark, draw = request.getfixturevalue(session), random.Random(6)
+    phrase = [f"shared{at}" for at in range(shared)]
+    items = [[*phrase, *(f"w{draw.randrange(30)}" for _ in range(own))] for _ in range(400)]
+    texts = [["a", *phrase, *["other"] * own]]
+    for number in range(60):
+        words = list(draw.choice(items))
+        for place in draw.sample(range(len(words)), number % 4):
+            words[place] = "other"
+        texts.append(["a"] * (number % 3) + words + ["z"] * (number % 2))
+    pairings = []
+
+    def watched(*arguments, pair=decontamination._candidates):
+        pairings.append(pair(*arguments))
+        return pairings[-1]
+
+    monkeypatch.setattr(decontamination, "_candidates", watched)
+    docs = documents(spark, list(enumerate(map(" ".join, texts))))
+    found = find_contamination(docs, benchmark_of(spark, list(map(" ".join, items))))
+    expected = []
+    for doc, text in enumerate(texts):
+        near = {at: x[1] for at, item in enumerate(items) if (x := closest_overlap(text, item))}
+        expected.append((doc, min(near, default=None), min(near.values(), default=None)))
+    assert {None, 0, 1} <= {fewest for *_, fewest in expected}
+    assert rows_of(found, "doc_id", "item_id", "substitutions") == in_order(expected)
+    assert pairings[-1].where("doc_id = 0").count() == 0
+
+
 def test_common_phrases_are_reported_with_their_length_but_condemn_no_text(spark):
     passage = prose(1, 20)
     docs = documents(spark, [(1, "just one"), (2, "one of the few"), (3, f"of the {passage}")])
