@@ -5,10 +5,11 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from driftwing.functions.text import delimited, quote
-from driftwing.operators.columns import project, require_columns
+from driftwing.operators.columns import present, project, require_columns
 from driftwing.operators.series import running_total
 from driftwing.plans.products.cleaning import ROW_KEY, along_time, clean_series
 from driftwing.sensors import SERIES_KEYS
+from driftwing.sinks.datasets import PIECE, in_pieces
 from driftwing.sinks.products import ProductStore
 from driftwing.sinks.text_files import TextFile
 from driftwing.sources.inputs import read_input
@@ -65,21 +66,23 @@ def write_acoustics(
 ) -> DataFrame:
     """Write the support files, the depth file or both from a stored, interpolated series.
 
-    Returns the number of data lines, `n_lines`, per deployment and mode.
+    One that is stored `in_pieces` is not shuffled. Returns the number of data lines, `n_lines`,
+    per deployment and mode.
     """
     needed = (*(SUPPORT_INPUTS if support else ()), *(["idepth"] if depth else ()))
     require_columns(series, (*ROW_KEY, *needed), "acoustics files")
     files = (*(SUPPORT_FILES if support else ()), *([DEPTH_FILE] if depth else ()))
-    written = store.write_text(series, "acoustics", ["sample_time"], *files).where("kind = 0")
+    order = present(series, [PIECE, "sample_time"])
+    written = store.write_text(series, "acoustics", order, *files).where("kind = 0")
     if from_realtime := written.where("data_mode = 'rt'").count():
         log.warning("Acoustics files of %d deployments rest on thinned rt data", from_realtime)
     return written.select(*SERIES_KEYS, "n_lines")
 
 
 def _stored_series(staged: DataFrame, variables: tuple[str, ...]) -> DataFrame:
-    series = clean_series(staged, variables)
+    series = clean_series(staged, variables, in_order=True)
     require_columns(series, variables, "acoustics files")
-    return materialize(project(series, *ROW_KEY, *variables))
+    return materialize(in_pieces(project(series, *ROW_KEY, *variables), *ROW_KEY))
 
 
 def acoustics_support_files(

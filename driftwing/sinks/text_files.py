@@ -1,9 +1,10 @@
 """Text files with exact names, for programs that cannot read a folder of parts.
 
-Spark sorts and formats the lines by range, so a long file is spread over many tasks. Each task
-spools its stretch to the shared folder. A second stage then joins the stretches of each file by
-copying bytes in small buffers. A file appears under its name only once it is whole, so a lost
-executor or a repeated run leaves no half-written or doubled file.
+Spark sorts and formats the lines by range, so a long file is spread over many tasks. Rows that were
+stored in such ranges are not shuffled again. Each task spools its stretch to the shared folder. A
+second stage then joins the stretches of each file by copying bytes in small buffers. A file appears
+under its name only once it is whole, so a lost executor or a repeated run leaves no half-written or
+doubled file.
 """
 
 import sys
@@ -11,14 +12,17 @@ import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import ExitStack
 from dataclasses import dataclass
+from itertools import groupby
+from operator import itemgetter
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import TaskContext, cloudpickle
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 
 from driftwing.operators.columns import project, summarise
 from driftwing.session import task_count
+from driftwing.sinks.datasets import PIECE, in_pieces
 from driftwing.sinks.stores import fill_path, open_store, publish, runs_of
 from driftwing.workspace import make_folder, materialize, scratch_path
 
@@ -26,6 +30,8 @@ from driftwing.workspace import make_folder, materialize, scratch_path
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 COPY_BUFFER_BYTES = 8 * 2**20
+# What is told of a spooled stretch, besides its group and the `_place` of its first line.
+_STRETCH = dict(kind="BIGINT", spool="STRING", start="BIGINT", stop="BIGINT", n_lines="BIGINT")
 
 
 @dataclass(frozen=True)
@@ -51,19 +57,19 @@ def _spool(
 ) -> Iterator[pa.RecordBatch]:
     """Write this task's lines to one spool per kind of file, and tell where each group's lie."""
     store, folder = open_store(folder)
-    task = TaskContext.get().partitionId()
     names = [uuid.uuid4().hex for _ in range(kinds)]
-    stretches = {}
     with ExitStack() as stack:
         spools = [stack.enter_context(store.open_output_stream(f"{folder}/{n}")) for n in names]
-        for key, run in runs_of(batches, group):
-            for kind, spool in enumerate(spools):
-                start = dict(kind=kind, task=task, spool=names[kind], start=spool.tell(), n_lines=0)
-                stretch = stretches.setdefault((key, kind), dict(zip(group, key), **start))
-                spool.write(_joined(run[f"_line_{kind}"]))
-                stretch.update(n_lines=stretch["n_lines"] + len(run), stop=spool.tell())
-    if stretches:
-        yield pa.RecordBatch.from_pylist(list(stretches.values()))
+        for _, runs in groupby(runs_of(batches, [*group, PIECE]), itemgetter(0)):
+            starts, n_lines, first = [spool.tell() for spool in spools], 0, {}
+            for _, run in runs:
+                first = first or {name: run[name].take([0] * kinds) for name in (*group, "_place")}
+                n_lines += len(run)
+                for kind, spool in enumerate(spools):
+                    spool.write(_joined(run[f"_line_{kind}"]))
+            stops = [spool.tell() for spool in spools]
+            told = (list(range(kinds)), names, starts, stops, [n_lines] * kinds)
+            yield pa.RecordBatch.from_pydict(first | dict(zip(_STRETCH, told)))
 
 
 def _assemble(
@@ -97,36 +103,46 @@ def write_text_files(
     order: Sequence[str],
     *files: TextFile,
     covered: DataFrame | None = None,
+    homes: DataFrame | None = None,
 ) -> DataFrame:
     """Write each kind of file once per value of the non-null text columns `group`.
 
-    Lines follow `order`. The rows are sampled before they are shuffled, so pass a stored table.
+    Lines follow `order`. If that starts with `PIECE`, the rows are stored `in_pieces` and stay in
+    their tasks. Otherwise they are sampled before they are shuffled, so pass a stored table.
+    With `homes`, only its groups get files, and the paths may use its further columns.
+
     Returns a row per file: the group, `kind` (its position in `files`) and `n_lines`. If
     a group in `covered` has files from an earlier run but no rows now, they lose their lines.
     """
     spark, group = rows.sparkSession, list(group)
     lines = {f"_line_{kind}": rf"concat({file.line}, '\n')" for kind, file in enumerate(files)}
-    ordered = rows.repartitionByRange(*group, *order).sortWithinPartitions(*group, *order)
-    target = ", ".join(f"{name} STRING" for name in group) + ", kind BIGINT"
+    if order[0] == PIECE:
+        ordered, place = rows.sortWithinPartitions(*group, *order), f"struct({', '.join(order)})"
+    else:
+        ordered, place = in_pieces(rows.repartitionByRange(*group, *order), *group, *order), PIECE
+    formatted = project(ordered, *group, PIECE, _place=place, **lines)
+    told = {name: f"CAST(NULL AS {kind})" for name, kind in _STRETCH.items()}
     with scratch_path(spark) as folder:
         make_folder(spark, folder)
-        stretches = project(ordered, *group, **lines).mapInArrow(
+        stretches = formatted.mapInArrow(
             lambda batches: _spool(batches, folder, group, len(files)),
-            f"{target}, task BIGINT, spool STRING, start BIGINT, n_lines BIGINT, stop BIGINT",
+            project(formatted, *group, "_place", **told).schema,
         )
         if covered is not None:
             kinds = f"explode(sequence(0L, {len(files) - 1})) AS kind"
             blanks = project(covered, *group, kinds, n_lines="0L")
             stretches = stretches.unionByName(blanks, allowMissingColumns=True)
-        stretch = "if(spool IS NULL, NULL, struct(task, spool, start, stop))"
+        stretch = "if(spool IS NULL, NULL, struct(_place, struct(spool, start, stop) AS spooled))"
         targets = summarise(
             stretches.repartition(task_count(rows), *group, "kind"),
             [*group, "kind"],
             n_lines="sum(n_lines)",
-            stretches=f"sort_array(collect_list({stretch}))",
+            stretches=f"sort_array(collect_list({stretch})).spooled",
         )
+        targets = targets if homes is None else targets.join(homes, group)
         written = targets.mapInArrow(
-            lambda batches: _assemble(batches, folder, root, files), f"{target}, n_lines BIGINT"
+            lambda batches: _assemble(batches, folder, root, files),
+            targets.drop("stretches").schema,
         )
         return materialize(written).where("n_lines > 0")
 

@@ -5,12 +5,13 @@ from pathlib import Path
 from pyspark import TaskContext
 
 from driftwing.sinks import upserts
+from driftwing.sinks.datasets import PIECE, in_pieces
 from driftwing.sinks.tables import write_partitions
 from driftwing.sinks.text_files import TextFile, write_text_files, write_whole_files
 from driftwing.sinks.upserts import UpsertTable
 from driftwing.sources.tables import is_complete, read_partitions
 from driftwing.workspace import held, materialize, qualified
-from tests.support import stored_table, values
+from tests.support import recorded_plans, stored_table, values
 
 
 def test_a_file_spread_over_tasks_comes_out_whole_and_in_order(strained, tmp_path):
@@ -26,6 +27,23 @@ def test_a_file_spread_over_tasks_comes_out_whole_and_in_order(strained, tmp_pat
     assert values(written.where("kind = 0"), "name", "n_lines") == [("cold", 100), ("hot", 900)]
 
 
+def test_stored_pieces_become_text_in_order_without_a_shuffle_of_their_rows(strained, tmp_path):
+    rows = strained.range(6000).selectExpr("if(id % 50 = 0, 'b', 'a') name", "id * 7919 % 6007 n")
+    pieces = in_pieces(rows.repartitionByRange(3, "name", "n"), "name", "n")
+    pieces.write.option("parquet.block.size", 2048).parquet(stored := str(tmp_path / "pieces"))
+    strained.conf.set("spark.sql.files.maxPartitionBytes", 6000)
+    split = strained.read.parquet(stored)
+    assert split.selectExpr("spark_partition_id()").distinct().count() > 3
+    homes = strained.sql("SELECT 'a' AS name, 'north' AS region")
+    file, root = TextFile("{region}/{name}.txt", "string(n)"), qualified(strained, tmp_path)
+    with recorded_plans() as plans:
+        write_text_files(split, root, ["name"], [PIECE, "n"], file, homes=homes)
+    assert plans and "rangepartitioning" not in "".join(plans)
+    expected = sorted(n * 7919 % 6007 for n in range(6000) if n % 50)
+    assert (tmp_path / "north/a.txt").read_text().split() == list(map(str, expected))
+    assert not list(tmp_path.rglob("b.txt"))
+
+
 def test_a_task_that_dies_half_way_is_repeated_without_harm(strained, tmp_path):
     def die_once(batches):
         for index, batch in enumerate(batches):
