@@ -122,6 +122,10 @@ def column_percentiles(
     rows: DataFrame, keys: Sequence[str], values: Mapping[str, str], fractions: Mapping[str, float]
 ) -> DataFrame:
     """`exact_percentiles` of several named expressions in one pass, as `{value}_{fraction}`."""
+    if len(values) == 1:
+        [(name, value)] = values.items()
+        named = {f"{name}_{label}": fraction for label, fraction in fractions.items()}
+        return exact_percentiles(rows, keys, value, named)
     long = stack(rows, keys, "_variable", {name: {"_reading": x} for name, x in values.items()})
     found = exact_percentiles(long, [*keys, "_variable"], "_reading", fractions)
     columns = {

@@ -7,21 +7,27 @@ to the block as extra *pad* rows. These sort to its edges, take part in the wind
 dropped. The result equals that of one window over the whole series.
 """
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
 from dataclasses import dataclass, replace
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
 from driftwing.functions.times import micros
-from driftwing.operators.columns import derive, project, summarise
+from driftwing.operators.columns import Step, derive, project, summarise
 from driftwing.operators.lookup import lookup_table
 from driftwing.operators.ranking import keep_last
 from driftwing.session import setting
-from driftwing.workspace import materialize, write_counted
+from driftwing.workspace import Stored, materialize, write_counted
 
 AT, BLOCK, PAD, RANGE = "_at", "_block", "_pad", "_range"
 
+# Within `cut_once`: for each series that has been counted, the steps that divide its full blocks.
+_known_cuts: ContextVar[dict["Series", tuple[Step, ...]]] = ContextVar("known_cuts")
+
 
 @dataclass(frozen=True)
 class Series:
@@ -29,7 +35,8 @@ class Series:
 
     `keys` name a series and are never null. `axis` is a numeric SQL expression that orders it,
     with the `ties` columns deciding among equal values. Blocks start out `width` long on the
-    axis; without a width, the axis already numbers blocks of even size.
+    axis; without a width, the axis already numbers blocks of even size. Series that are `whole`
+    have been measured to fit into one block each, which then needs no pads.
 
     With `last_only`, just the last row at each position counts, and operators drop the others in
     their own shuffle. With `in_order`, blocks go to tasks by range rather than by hash, so that a
@@ -42,6 +49,7 @@ class Series:
     ties: tuple[str, ...] = ()
     last_only: bool = False
     in_order: bool = False
+    whole: bool = False
 
 
 def by_time(rows: DataFrame, keys: Sequence[str], time: str, *ties: str) -> Series:
@@ -55,29 +63,51 @@ def by_value(keys: Sequence[str], value: str, width: float) -> Series:
     return Series(tuple(keys), f"double({value})", width)
 
 
+def _fit_one_block(stored: Stored, keys: Sequence[str]) -> bool:
+    limit = setting(stored.rows.sparkSession, "blockRows")
+    too_long = summarise(stored.rows, keys, _rows="count(1)").where(f"_rows > {limit}")
+    return stored.n_rows <= limit or too_long.isEmpty()
+
+
 def by_range(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str]
 ) -> tuple[DataFrame, Series]:
     """Series along columns with no natural scale, such as names or identifiers.
 
-    Spark's range partitioner finds blocks of even size. It samples, so the rows are stored with
-    their block numbers, in the column `RANGE`, which every later pass then sees alike.
+    The rows are stored, and get their block numbers in the column `RANGE`. Most such series have
+    a row per profile or file, and stay `whole`. If any is longer than `spark.driftwing.blockRows`,
+    Spark's range partitioner finds blocks of even size. It samples, so its numbers are stored too,
+    and every later pass sees them alike.
     """
-    ranged = derive(rows.repartitionByRange(*keys, *order), **{RANGE: "spark_partition_id()"})
-    return materialize(ranged), Series(tuple(keys), RANGE, None, tuple(order))
+    stored, series = write_counted(rows), Series(tuple(keys), RANGE, None, tuple(order))
+    if _fit_one_block(stored, keys):
+        return derive(stored.rows, **{RANGE: "0"}), replace(series, whole=True)
+    ranged = stored.rows.repartitionByRange(*keys, *order)
+    return materialize(derive(ranged, **{RANGE: "spark_partition_id()"})), series
 
 
 @dataclass(frozen=True)
 class Blocks:
     """A series' `rows` with their position and block, and the `summary` of each block.
 
-    The columns `ids` order the blocks of a series; there is one for each time it was cut.
+    The columns `ids` order the blocks of a series. Each but the first comes from one of the `cuts`.
     """
 
     series: Series
     ids: tuple[str, ...]
     rows: DataFrame
     summary: DataFrame | None = None
+    cuts: tuple[Step, ...] = ()
+
+    @property
+    def next_id(self) -> str:
+        """The column that a further cut adds."""
+        return f"{BLOCK}_{len(self.ids)}"
+
+    def divided(self, step: Step) -> "Blocks":
+        """The finer blocks after a step that adds `next_id`."""
+        ids = (*self.ids, self.next_id)
+        return Blocks(self.series, ids, step(self.rows), cuts=(*self.cuts, step))
 
     @property
     def home(self) -> tuple[str, ...]:
@@ -113,6 +143,8 @@ class Blocks:
 
     def padded(self, pads: DataFrame) -> DataFrame:
         """The rows that count and the pad rows, null in every column they lack, block by block."""
+        if self.series.whole:
+            return self._shuffled(self.rows, self.series.in_order)
         both = self.rows.unionByName(derive(pads, **{PAD: "true"}), allowMissingColumns=True)
         return self._shuffled(both, self.series.in_order)
 
@@ -126,11 +158,27 @@ def _evened(blocks: Blocks, along: str, aggregates: dict[str, str]) -> tuple[Blo
     crowded = counts.rows.where(f"_rows > {limit} AND _from < _to").select(*blocks.home, *extent)
     if not counts.n_flagged or crowded.isEmpty():
         return replace(blocks, summary=counts.rows), counts.n_flagged > 0
-    name = f"{BLOCK}_{len(blocks.ids)}"
+    name, extents = blocks.next_id, lookup_table(crowded)
     part = f"coalesce(width_bucket({along}, _from, _to, ceil(8 * _rows / {limit})), 0)"
-    joined = blocks.rows.join(lookup_table(crowded), list(blocks.home), "left")
-    finer = project(joined, *blocks.rows.columns, **{name: part})
-    return _evened(Blocks(series, (*blocks.ids, name), finer), along, aggregates)
+
+    def divide(rows: DataFrame) -> DataFrame:
+        return project(rows.join(extents, list(blocks.home), "left"), *rows.columns, **{name: part})
+
+    return _evened(blocks.divided(divide), along, aggregates)
+
+
+@contextmanager
+def cut_once() -> Iterator[None]:
+    """Let the operators in a `with` block reuse the blocks of the first that cuts the same series.
+
+    That spares each of them a pass over its input. It suits a chain that changes only values: later
+    operators are right on any rows, but their blocks are sure to be small only on the same ones.
+    """
+    outer = _known_cuts.set({})
+    try:
+        yield
+    finally:
+        _known_cuts.reset(outer)
 
 
 def cut(rows: DataFrame, series: Series, **aggregates: str) -> Blocks:
@@ -144,14 +192,20 @@ def cut(rows: DataFrame, series: Series, **aggregates: str) -> Blocks:
     block = f"floor({AT} / {series.width})" if series.width else AT
     placed = derive(derive(rows, **{AT: series.axis}), **{BLOCK: block, PAD: "false"})
     blocks = Blocks(series, (BLOCK,), placed)
+    known, layout = _known_cuts.get({}), replace(series, in_order=False)
     if series.last_only:
         blocks, stuck = _evened(blocks, AT, {})
         if stuck:
             blocks = replace(blocks, rows=keep_last(blocks.rows, [AT, *series.keys], series.ties))
+    elif layout in known:
+        blocks = reduce(Blocks.divided, known[layout], blocks)
     elif series.width:
         # Every row counts, so the pass that counts them can summarise them as well.
         blocks, stuck = _evened(blocks, AT, aggregates)
-        return _evened(blocks, series.ties[0], aggregates)[0] if stuck and series.ties else blocks
+        if stuck and series.ties:
+            blocks, _ = _evened(blocks, series.ties[0], aggregates)
+        known[layout] = blocks.cuts
+        return blocks
     return replace(blocks, summary=blocks.summarise(_rows="count(1)", **aggregates))
 
 

@@ -16,6 +16,7 @@ from driftwing.operators.interpolate import interpolate
 from driftwing.operators.lookup import lookup_table
 from driftwing.operators.percentiles import known_group_sizes
 from driftwing.operators.rolling import rolling
+from driftwing.operators.series import cut_once
 from driftwing.plans.science import calibration, optics, physics, quenching
 from driftwing.plans.science.samples import (
     CONTROLLED_SAMPLES,
@@ -109,7 +110,9 @@ def despiked_in_order(samples: DataFrame, steps: dict) -> DataFrame:
 def quality_control(samples: DataFrame, settings: ScienceSettings = ScienceSettings()) -> DataFrame:
     """The samples with all `NEW_VARIABLES` added, partitioned by deployment and time."""
     backscatter, fluorescence = settings.backscatter, settings.fluorescence
-    with known_group_sizes(samples, PROFILE_KEY):
+    steps = fluorescence.despiking("chlorophyll", "flr_qc")
+    steps |= backscatter.despiking("bback", "bbp700")
+    with known_group_sizes(samples, PROFILE_KEY), cut_once():
         cleaned = clean_water(
             samples,
             settings,
@@ -117,9 +120,7 @@ def quality_control(samples: DataFrame, settings: ScienceSettings = ScienceSetti
             lambda: optics.fluorescence_calibration(samples, fluorescence),
         )
         calibrated = optics.calibrate_backscatter(cleaned, "temp_qc", "salt_qc", backscatter)
-    steps = fluorescence.despiking("chlorophyll", "flr_qc")
-    steps |= backscatter.despiking("bback", "bbp700")
-    despiked = derive(despiked_in_order(calibrated, steps), bbp700_spikes="bback - bbp700")
+        despiked = derive(despiked_in_order(calibrated, steps), bbp700_spikes="bback - bbp700")
     return despiked.select(*samples.columns, *NEW_VARIABLES)
 
 
@@ -189,7 +190,7 @@ def science_calibrated_dataset(
     samples, bottles = read_samples(spark, data_dir), read_input(spark, data_dir, "bottle_samples")
     sensors = (settings.fluorescence, settings.backscatter)
     covered = samples.select("deployment").distinct()
-    with scratch_scope(spark), known_group_sizes(samples, PROFILE_KEY):
+    with scratch_scope(spark), known_group_sizes(samples, PROFILE_KEY), cut_once():
         water = clean_water(
             samples, settings, lambda: optics.fluorescence_calibration(samples, sensors[0])
         )

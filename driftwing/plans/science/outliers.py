@@ -110,6 +110,14 @@ def _typical(rows: DataFrame, keys: list[str], value: str, statistic: str, name:
     raise ValueError(f"The statistic must be 'mean' or 'median', not {statistic!r}")
 
 
+def _centres_and_spreads(profiles: DataFrame, statistic: str) -> DataFrame:
+    keys, spread = ["deployment"], "stddev_pop(deep_value)"
+    if statistic == "mean":
+        return summarise(profiles, keys, centre="avg(deep_value)", spread=spread)
+    centres = _typical(profiles, keys, "deep_value", statistic, "centre")
+    return centres.join(summarise(profiles, keys, spread=spread), keys)
+
+
 def fouled_profiles(
     samples: DataFrame,
     column: str,
@@ -127,10 +135,8 @@ def fouled_profiles(
     below = samples.where(f"idepth > {number(depth)}")
     deep = _typical(below, PROFILE_KEY, column, statistic, "deep_value")
     profiles = materialize(deep if listed is None else listed.join(deep, PROFILE_KEY, "left"))
-    centres = _typical(profiles, ["deployment"], "deep_value", statistic, "centre")
-    spreads = summarise(profiles, ["deployment"], spread="stddev_pop(deep_value)")
     limit = f"centre + {number(multiplier)} * spread"
-    limits = project(centres.join(spreads, "deployment"), "deployment", deep_limit=limit)
+    limits = project(_centres_and_spreads(profiles, statistic), "deployment", deep_limit=limit)
     judged = profiles.join(lookup_table(limits), "deployment", "left")
     return derive(judged, bad=_exceeds("deep_value", "deep_limit"))
 

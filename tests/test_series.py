@@ -11,8 +11,15 @@ from driftwing.operators import rolling
 from driftwing.operators.asof import join_asof, latest, nearest
 from driftwing.operators.interpolate import interpolate, values_at, values_of_nearest
 from driftwing.operators.intervals import join_spans
-from driftwing.operators.series import by_range, by_time, cut, running_total, with_previous
-from tests.support import at, values
+from driftwing.operators.series import (
+    by_range,
+    by_time,
+    cut,
+    cut_once,
+    running_total,
+    with_previous,
+)
+from tests.support import at, recorded_plans, values
 
 
 @pytest.fixture(scope="module")
@@ -96,6 +103,31 @@ def test_rows_of_a_stuck_clock_are_cut_along_their_ties(strained):
     assert filled == [(n, n - (n - 20) % 150 if 20 <= n <= 320 else None) for n in range(400)]
 
 
+def test_a_chain_counts_its_blocks_once_and_keeps_the_finer_cuts(strained):
+    logged = [("k", at(5 + max(n - 250, 0) * 1e-6), n, float(n * n % 17)) for n in range(400)]
+    rows = strained.createDataFrame(logged, "key STRING, time TIMESTAMP_NTZ, n LONG, value DOUBLE")
+    series = by_time(rows, ["key"], "time", "n")
+    with cut_once():
+        first = cut(rows, series)
+        with recorded_plans() as plans:
+            again = cut(rows, replace(series, in_order=True))
+            smooth = rolling.rolling(rows, series, {"x": ("value", rolling.mean(5))})
+    assert not plans and again.ids == first.ids and len(first.ids) > 2
+    assert max(values(again.summary, "_rows")) <= 100
+    expected = pd.Series([row[-1] for row in logged]).rolling(5, min_periods=1, center=True).mean()
+    np.testing.assert_allclose([x for _, x in values(smooth, "n", "x")], expected)
+    assert len(cut(rows.where("n < 50"), series).ids) == 1
+
+
+@pytest.mark.parametrize("limit, whole", [(399, False), (400, True), (1000, True)])
+def test_series_stay_whole_only_if_the_longest_fits_a_block(strained, rows, record, limit, whole):
+    strained.conf.set("spark.driftwing.blockRows", limit)
+    stored, series = by_range(rows, ["key"], ["time"])
+    assert series.whole == whole
+    found = in_order(rolling.rolling(stored, series, {"x": ("a", rolling.mean(5))}))
+    np.testing.assert_allclose(found.x, aligned(record, moving(record, record.a, 5).mean()))
+
+
 def test_interpolation_fills_gaps_up_to_the_limit_and_no_ends(strained):
     rows = points(strained, [(0, None), (1, 1.0), (2, None), (21, 21.0), (22, None), (42, 0.0)])
     filled = interpolate(rows, series_of(rows), {"value": "value"}, max_gap=20e6)
