@@ -133,7 +133,8 @@ class Layout:
     """Where one kind of file lies, and its columns.
 
     A path may start with any folders and then follows one of the `patterns`, whose groups are the
-    `fields`. The first pattern that fits counts. Large files are read in pieces if `splittable`.
+    `fields`. The first pattern that fits counts. Large files are read in pieces if `splittable`,
+    and otherwise only for a caller that names their size.
     """
 
     patterns: tuple[str, ...]
@@ -162,8 +163,9 @@ class Layout:
         column `rows_before`, which is null for the whole ones.
         """
         spark, stray = listed.sparkSession, f"{self.fields[0]} IS NULL"
+        splittable = self.splittable or piece_bytes is not None
         piece_bytes = piece_bytes or setting(spark, "pieceBytes")
-        large = f"{self.splittable} AND size_bytes > {piece_bytes}"
+        large = f"{splittable} AND size_bytes > {piece_bytes}"
         found = project(
             listed,
             n_stray=f"count_if({stray})",

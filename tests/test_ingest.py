@@ -1,6 +1,7 @@
 """Merging raw files, and loading merged ones."""
 
 import pyarrow.compute as pc
+import pyarrow.parquet as pq
 import pytest
 
 from driftwing.plans.ingest import loading, per_file, segments, sql
@@ -8,6 +9,7 @@ from driftwing.plans.products.profiles import profile_product
 from tests.odd_rows import PLAIN, sensor_file, sensor_text
 from tests.support import (
     assert_same_table,
+    recorded_plans,
     run_sql,
     stated_jobs,
     stored_table,
@@ -46,6 +48,29 @@ def test_merged_files_load_again_without_loss(spark, run, fleet):
     assert_same_table(counts, run_sql(sql.CONVERSION_AUDIT, fleet))
 
 
+def test_segments_merged_from_byte_ranges_equal_those_merged_whole(spark, run, fleet, tmp_path):
+    raw = pq.read_table(f"{fleet}/segment_files.parquet").to_pylist()
+    home = "{deployment}/data/binary/{data_mode}/".format_map
+    loose = {x["file_path"]: x["file_text"] for x in raw if x["file_path"].startswith(home(x))}
+    loose = {path: text for path, text in loose.items() if text is not None}
+    write_files(tmp_path / "segment_files", loose)
+    if packed := [row for row in raw if row["file_path"] not in loose]:
+        write_tables(tmp_path, segment_files=packed)
+    out, median = tmp_path / "out", sorted(map(len, loose.values()))[len(loose) // 2]
+    with recorded_plans() as plans:
+        cut = segments.segment_convert_merge(
+            spark, str(tmp_path), out_dir=str(out), piece_bytes=median // 2
+        )
+
+    def merged(folder) -> dict:
+        return {file.relative_to(folder): file.read_bytes() for file in folder.rglob("*.dat")}
+
+    whole = run(segments.segment_convert_merge)
+    assert "rangepartitioning" in "".join(plans)
+    assert_same_table(cut.toArrow(), whole.result)
+    assert merged(out) == merged(whole.folder) != {}
+
+
 def test_raw_folders_become_profiles_with_only_the_listed_sensors(spark, tmp_path):
     dive = [f"{1673308800 + 100 * step} {10 * step} 1" for step in range(6)]
     raw = {"a.sbd": sensor_text("m_present_time M_DEPTH m_pitch", *dive), "cut.sbd": "a: b"}
