@@ -1,8 +1,11 @@
 """Facts per deployment or profile, made ready for joining back to every sample."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from driftwing.operators.columns import derive, summarise
 from driftwing.session import setting
 from driftwing.workspace import Stored, stored_bytes, write_counted
 
@@ -27,3 +30,29 @@ def for_join(facts: Stored) -> DataFrame:
 def lookup_table(facts: DataFrame) -> DataFrame:
     """Compute and store `facts` `for_join`. They grow with the fleet, so no size is assumed."""
     return for_join(write_counted(facts))
+
+
+def has_small_groups(facts: Stored, keys: Sequence[str]) -> bool:
+    """Whether no value of `keys` has more rows than `spark.driftwing.blockRows`."""
+    limit = setting(facts.rows.sparkSession, "blockRows")
+    if facts.n_rows <= limit:
+        return True
+    return summarise(facts.rows, keys, _rows="count(1)").where(f"_rows > {limit}").isEmpty()
+
+
+def over_groups(rows: DataFrame, keys: Sequence[str], /, **aggregates: str) -> DataFrame:
+    """Add SQL aggregate calls on each row's group, by a window. The groups must be small."""
+    group = f"OVER (PARTITION BY {', '.join(keys)})"
+    return derive(rows, **{name: f"{call} {group}" for name, call in aggregates.items()})
+
+
+def with_group_values(rows: DataFrame, keys: Sequence[str], /, **aggregates: str) -> DataFrame:
+    """`over_groups` for groups of any size, with keys that are never null.
+
+    The rows are stored and counted. If a group is too large for one task, all are aggregated from
+    the map side on and joined back.
+    """
+    stored = write_counted(rows)
+    if has_small_groups(stored, keys):
+        return over_groups(stored.rows, keys, **aggregates)
+    return stored.rows.join(lookup_table(summarise(stored.rows, keys, **aggregates)), list(keys))

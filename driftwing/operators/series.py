@@ -18,10 +18,10 @@ from pyspark.sql import DataFrame
 
 from driftwing.functions.times import micros
 from driftwing.operators.columns import Step, derive, project, summarise
-from driftwing.operators.lookup import lookup_table
+from driftwing.operators.lookup import has_small_groups, lookup_table
 from driftwing.operators.ranking import keep_last
 from driftwing.session import setting
-from driftwing.workspace import Stored, materialize, write_counted
+from driftwing.workspace import materialize, write_counted
 
 AT, BLOCK, PAD, RANGE = "_at", "_block", "_pad", "_range"
 
@@ -63,12 +63,6 @@ def by_value(keys: Sequence[str], value: str, width: float) -> Series:
     return Series(tuple(keys), f"double({value})", width)
 
 
-def _fit_one_block(stored: Stored, keys: Sequence[str]) -> bool:
-    limit = setting(stored.rows.sparkSession, "blockRows")
-    too_long = summarise(stored.rows, keys, _rows="count(1)").where(f"_rows > {limit}")
-    return stored.n_rows <= limit or too_long.isEmpty()
-
-
 def by_range(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str]
 ) -> tuple[DataFrame, Series]:
@@ -80,7 +74,7 @@ def by_range(
     and every later pass sees them alike.
     """
     stored, series = write_counted(rows), Series(tuple(keys), RANGE, None, tuple(order))
-    if _fit_one_block(stored, keys):
+    if has_small_groups(stored, keys):
         return derive(stored.rows, **{RANGE: "0"}), replace(series, whole=True)
     ranged = stored.rows.repartitionByRange(*keys, *order)
     return materialize(derive(ranged, **{RANGE: "spark_partition_id()"})), series

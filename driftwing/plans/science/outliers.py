@@ -7,12 +7,17 @@ from pyspark.sql import DataFrame, SparkSession
 from driftwing.functions.numeric import floor_to, number
 from driftwing.operators import rolling
 from driftwing.operators.columns import Step, derive, project, stack, summarise
-from driftwing.operators.lookup import lookup_table
+from driftwing.operators.lookup import (
+    has_small_groups,
+    lookup_table,
+    over_groups,
+    with_group_values,
+)
 from driftwing.operators.percentiles import column_percentiles, exact_percentiles
 from driftwing.operators.series import by_range
 from driftwing.plans.science.samples import PROFILE_KEY, all_profiles, per_sample, read_samples
 from driftwing.session import run_together
-from driftwing.workspace import materialize
+from driftwing.workspace import write_counted
 
 CELL_METRES = 10
 CELL_WINDOW = 5
@@ -78,14 +83,13 @@ def horizontal_outliers(
     cells = summarise(readings, [*record, "top", "deep", "profile_id"], value="avg(value)")
     cells, along_depth = by_range(cells, [*record, "top"], ["profile_id"])
     smoothed = rolling.rolling(cells, along_depth, {"around": ("value", rolling.mean(CELL_WINDOW))})
-    offsets = materialize(project(smoothed, *record, "profile_id", "deep", off="around - value"))
-    reach = f"{number(multiplier)} * stddev_pop(off)"
-    limits = lookup_table(summarise(offsets, record, centre="avg(off)", reach=reach))
+    offsets = project(smoothed, *record, "profile_id", "deep", off="around - value")
+    outlying = _exceeds("abs(off - centre)", f"({number(multiplier)} * spread)")
     counts = summarise(
-        offsets.join(limits, record),
+        with_group_values(offsets, record, centre="avg(off)", spread="stddev_pop(off)"),
         [*PROFILE_KEY, "variable"],
         n_cells="count_if(deep)",
-        n_outliers=f"count_if(deep AND {_exceeds('abs(off - centre)', 'reach')})",
+        n_outliers=f"count_if(deep AND {outlying})",
     )
     too_many = f"try_divide(n_outliers, n_cells) > {number(fraction)}"
     return derive(counts, masked=f"coalesce({too_many}, false)")
@@ -110,12 +114,16 @@ def _typical(rows: DataFrame, keys: list[str], value: str, statistic: str, name:
     raise ValueError(f"The statistic must be 'mean' or 'median', not {statistic!r}")
 
 
-def _centres_and_spreads(profiles: DataFrame, statistic: str) -> DataFrame:
+def _with_centre_and_spread(profiles: DataFrame, statistic: str) -> DataFrame:
     keys, spread = ["deployment"], "stddev_pop(deep_value)"
     if statistic == "mean":
-        return summarise(profiles, keys, centre="avg(deep_value)", spread=spread)
-    centres = _typical(profiles, keys, "deep_value", statistic, "centre")
-    return centres.join(summarise(profiles, keys, spread=spread), keys)
+        return with_group_values(profiles, keys, centre="avg(deep_value)", spread=spread)
+    stored = write_counted(profiles)
+    if has_small_groups(stored, keys):
+        return over_groups(stored.rows, keys, centre="percentile(deep_value, 0.5)", spread=spread)
+    centres = exact_percentiles(stored.rows, keys, "deep_value", {"centre": 0.5})
+    both = centres.join(summarise(stored.rows, keys, spread=spread), keys)
+    return stored.rows.join(lookup_table(both), keys, "left")
 
 
 def fouled_profiles(
@@ -134,10 +142,10 @@ def fouled_profiles(
     """
     below = samples.where(f"idepth > {number(depth)}")
     deep = _typical(below, PROFILE_KEY, column, statistic, "deep_value")
-    profiles = materialize(deep if listed is None else listed.join(deep, PROFILE_KEY, "left"))
+    profiles = deep if listed is None else listed.join(deep, PROFILE_KEY, "left")
     limit = f"centre + {number(multiplier)} * spread"
-    limits = project(_centres_and_spreads(profiles, statistic), "deployment", deep_limit=limit)
-    judged = profiles.join(lookup_table(limits), "deployment", "left")
+    compared = _with_centre_and_spread(profiles, statistic)
+    judged = project(compared, *profiles.columns, deep_limit=limit)
     return derive(judged, bad=_exceeds("deep_value", "deep_limit"))
 
 

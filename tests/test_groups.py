@@ -6,12 +6,12 @@ import pytest
 
 from driftwing.operators import robust_fit
 from driftwing.operators.columns import lower_case_names, require_columns
-from driftwing.operators.lookup import lookup_table
+from driftwing.operators.lookup import lookup_table, with_group_values
 from driftwing.operators.percentiles import exact_percentiles
 from driftwing.operators.ranking import first_rows, keep_last
 from driftwing.operators.robust_fit import fit_points, huber_lines
 from driftwing.operators.series import number_rows
-from tests.support import executed_plan, huber_loss, least_huber_loss, values
+from tests.support import executed_plan, huber_loss, least_huber_loss, plan_of, values
 
 FRACTIONS = {"p0": 0, "p25": 0.25, "p50": 0.5, "p95": 0.95, "p100": 1}
 
@@ -118,3 +118,12 @@ def test_schema_checks_name_the_offending_columns(spark):
         lower_case_names(rows)
     with pytest.raises(ValueError, match="missing columns: roll, heading"):
         require_columns(rows, ["roll", "pitch", "heading"], "a test")
+
+
+@pytest.mark.parametrize("limit", [100, 300])
+def test_group_values_are_the_same_by_window_and_by_join(strained, limit):
+    strained.conf.set("spark.driftwing.blockRows", limit)
+    rows = strained.range(400).selectExpr("id", "id < 300 AS hot")
+    found = with_group_values(rows, ["hot"], mean="avg(id)")
+    assert ("Window" in plan_of(found)) == (limit == 300)
+    assert values(found, "id", "mean") == [(n, 149.5 if n < 300 else 349.5) for n in range(400)]
