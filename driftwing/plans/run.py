@@ -15,8 +15,12 @@ from driftwing.plans.ingest import segments
 from driftwing.plans.ingest.loading import stage_files
 from driftwing.plans.products.acoustics import DEPTH_HEADER_LINES, write_acoustics
 from driftwing.plans.products.cleaning import series_in, store_series
-from driftwing.plans.products.description import describe_series, needs_gaps
-from driftwing.plans.products.full_trajectory import list_variables, write_full_trajectory
+from driftwing.plans.products.description import describe_series, measure_series, needs_gaps
+from driftwing.plans.products.full_trajectory import (
+    column_ranges,
+    list_variables,
+    write_full_trajectory,
+)
 from driftwing.plans.products.profiles import (
     cut_profiles,
     index_profiles,
@@ -53,16 +57,22 @@ class _Products:
     spans_dir: str
     images_dir: str
     image_mode: str
+    switches: Mapping[str, bool]
 
     def __post_init__(self) -> None:
-        self.descriptions = computed_once(lambda: describe_series(self.series, self.configuration))
+        more = {"ranges": column_ranges(self.series)} if self.switches["full_trajectory"] else {}
+        self.measured = computed_once(lambda: measure_series(self.series, **more))
+        self.descriptions = computed_once(
+            lambda: describe_series(self.series, self.configuration, self.measured().drop("ranges"))
+        )
 
     def trajectory(self) -> list[DataFrame]:
         written = write_trajectory(self.series, self.descriptions(), self.store)
         return [written.withColumnRenamed("n_rows", "trajectory_rows")]
 
     def full_trajectory(self) -> list[DataFrame]:
-        variables = materialize(list_variables(self.series, self.configuration.sensor_defs))
+        definitions = self.configuration.sensor_defs
+        variables = materialize(list_variables(self.series, definitions, self.measured()))
         write_full_trajectory(self.series, variables, self.descriptions(), self.store)
         return []
 
@@ -92,9 +102,9 @@ class _Products:
         written = write_image_metadata(dated, self.series, self.store, self.image_mode)
         return [summarise(derive(written, data_mode=mode), SERIES_KEYS, image_rows="count(1)")]
 
-    def write(self, switches: Mapping[str, bool]) -> list[DataFrame]:
+    def write(self) -> list[DataFrame]:
         """Run the steps that are switched on, side by side."""
-        steps = (getattr(self, name) for name, wanted in switches.items() if wanted)
+        steps = (getattr(self, name) for name, wanted in self.switches.items() if wanted)
         return [tally for tallies in run_together(self.store.spark, *steps) for tally in tallies]
 
 
@@ -140,9 +150,9 @@ def deployment_products_run(
         retire_others(store, series_in(verdicts.rows))
         series = store_series(store.own(staged), with_gaps=needs_gaps(configuration))
         products = _Products(
-            store, configuration, series, data_dir, data_dir, data_mode or "delayed"
+            store, configuration, series, data_dir, data_dir, data_mode or "delayed", switches
         )
-        summary = _summary(verdicts.rows, products.write(switches), COUNTS)
+        summary = _summary(verdicts.rows, products.write(), COUNTS)
         return write_table(summary, f"{root}/run_summary")
 
 
@@ -194,7 +204,9 @@ def raw_to_products_run(
         retire_others(store, covered)
         staged, merged = _stage_raw_files(store.own(raw), store, covered)
         series = store_series(staged, with_gaps=needs_gaps(configuration))
-        products = _Products(store, configuration, series, root, data_dir, data_mode or "delayed")
-        tallies = [merged, *products.write(switches)]
+        products = _Products(
+            store, configuration, series, root, data_dir, data_mode or "delayed", switches
+        )
+        tallies = [merged, *products.write()]
         summary = _summary(verdicts.rows, tallies, ("merged_files", *COUNTS))
         return write_table(summary, f"{root}/run_summary")
