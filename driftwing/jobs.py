@@ -52,6 +52,7 @@ _ALL = (
     filing.cache_lowercase_plan,
     filing.object_move_plan,
     segments.segment_convert_merge,
+    segments.segment_merge_ranges,
     segments.conversion_audit,
     segments.segment_pairing,
     segments.segment_merged_readings,

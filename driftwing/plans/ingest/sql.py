@@ -210,3 +210,5 @@ FROM runs GROUP BY file_path, direction, run HAVING total_seconds >= 300"""
 
 # Where a file is cut makes no difference.
 DBA_PARSE_RANGES = DBA_PARSE_LONG
+
+SEGMENT_MERGE_RANGES = SEGMENT_CONVERT_MERGE
