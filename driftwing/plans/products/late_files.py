@@ -13,7 +13,7 @@ from driftwing.operators.lookup import lookup_table
 from driftwing.plans.products import cleaning
 from driftwing.plans.products.cleaning import CLEAN_FOLDERS, PRECEDENCE, ROW_KEY, TIME_FIRST
 from driftwing.sensors import INTERPOLATED, SERIES_KEYS
-from driftwing.sinks.tables import finish_update, update_partitions
+from driftwing.sinks.tables import finish_update, update_partitions, write_partitions
 from driftwing.sources.inputs import read_input
 from driftwing.workspace import held, materialize, output_root
 
@@ -64,34 +64,53 @@ def _anchors(months: DataFrame, types: dict[str, str]) -> DataFrame:
     return summarise(ends, ROW_KEY, **columns)
 
 
+def _changes(merged: DataFrame, rivals: DataFrame) -> DataFrame:
+    """The changed ones of the `merged` rows.
+
+    A row that stayed has brought its old depth along as `stayed`. So only late rows are joined, to
+    the stored `rivals` whose place they may have taken.
+    """
+    after = merged.select(*ROW_KEY, *PRECEDENCE, "imdepth", "stayed")
+    was = f"struct({', '.join(PRECEDENCE)}, stayed.imdepth AS imdepth)"
+    old = derive(after.where("stayed IS NOT NULL"), was=was)
+    before = project(rivals, *ROW_KEY, was=was)
+    new = after.where("stayed IS NULL").join(before, list(TIME_FIRST), "left")
+    judged = derive(old.unionByName(new), change_kind=_CHANGE_KIND).where("change_kind IS NOT NULL")
+    return project(judged, *ROW_KEY, "change_kind", *PRECEDENCE, "imdepth")
+
+
 def merge_late_rows(staged: DataFrame, path: str) -> DataFrame:
     """Upsert staged rows into the clean table at `path`, and return the rows that changed.
 
     The table ends up as if it had been built from all rows at once, so merging the same rows
     again changes nothing. A merge that was stopped half-way is completed first.
     """
-    late = cleaning.list_other_sensors(cleaning.dated_rows(staged))
+    with held(cleaning.list_other_sensors(cleaning.dated_rows(staged))) as late:
+        return _merge_stored(late, path)
+
+
+def _merge_stored(late: DataFrame, path: str) -> DataFrame:
+    """`merge_late_rows` for rows that are picked out already, as every pass reads them again."""
     touched = lookup_table(late.select(*SERIES_KEYS).distinct())
-    stored = finish_update(late.sparkSession, path).join(touched, list(SERIES_KEYS), "left_semi")
+    table = finish_update(late.sparkSession, path)
+    stored = table.join(touched, list(SERIES_KEYS), "left_semi")
     sensors = present(late, INTERPOLATED.values())
     months = materialize(_months(stored, late, sensors))
-    reached = lookup_table(months.where("reached").select(*CLEAN_FOLDERS).distinct())
-
-    def in_reach(table: DataFrame) -> DataFrame:
-        return table.join(reached, list(CLEAN_FOLDERS), "left_semi")
-
-    stale = ("month", *(name for name in INTERPOLATED if name not in late.columns))
+    reached = months.where("reached").select(*CLEAN_FOLDERS, "first_late", "last_late").distinct()
+    in_reach = derive(
+        table.join(lookup_table(reached), list(CLEAN_FOLDERS)), stayed="struct(imdepth)"
+    )
+    stale = (name for name in INTERPOLATED if name not in late.columns)
+    kept = in_reach.drop("month", "first_late", "last_late", *stale)
     anchors = _anchors(months, {name: dict(late.dtypes)[name] for name in sensors})
-    rows = late.unionByName(in_reach(stored).drop(*stale), allowMissingColumns=True)
+    rows = late.unionByName(kept, allowMissingColumns=True)
     rows = rows.unionByName(anchors, allowMissingColumns=True)
-    compared = (*PRECEDENCE, "imdepth")
-    with held(project(in_reach(stored), *ROW_KEY, was=f"struct({', '.join(compared)})")) as before:
+    among_late = in_reach.where("sample_time BETWEEN first_late AND last_late")
+    with held(among_late.select(*ROW_KEY, *PRECEDENCE, "stayed")) as rivals:
         series = cleaning.clean_series(rows, in_order=True).where("source_file IS NOT NULL")
         monthly = derive(series, month=month_of("sample_time"))
-        after = in_reach(update_partitions(monthly, path, CLEAN_FOLDERS, ["sample_time"]))
-        judged = derive(after.join(before, list(TIME_FIRST), "left"), change_kind=_CHANGE_KIND)
-        changed = judged.where("change_kind IS NOT NULL")
-        return materialize(project(changed, *ROW_KEY, "change_kind", *compared))
+        merged = update_partitions(monthly, path, CLEAN_FOLDERS, ["sample_time"], ["stayed"])
+        return materialize(_changes(merged, rivals))
 
 
 def late_file_merge(
@@ -105,5 +124,6 @@ def late_file_merge(
     staged = read_input(spark, data_dir, "sensor_rows")
     is_late = f"{seconds_between('sample_time', 'arrived_at')} > {late_hours * 3600}"
     timely = cleaning.clean_series(staged.where(f"NOT {is_late}"), in_order=True)
-    cleaning.write_clean_table(timely, path, cleaning.series_in(staged))
+    monthly = derive(timely, month=month_of("sample_time"))
+    write_partitions(monthly, path, CLEAN_FOLDERS, ["sample_time"], cleaning.series_in(staged))
     return merge_late_rows(staged.where(is_late), path)
