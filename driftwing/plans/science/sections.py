@@ -88,12 +88,15 @@ def profiles_to_sections(
     store = staged_to_profiles(spark, data_dir, root, "delayed")
     covered = lookup_table(store.covered.select("deployment"))
 
+    def file(rows: DataFrame, name: str, *order: str) -> DataFrame:
+        return replace_partitions(rows, table_path(root, name), ["deployment"], order, covered)
+
     def write(rows: DataFrame, name: str, *order: str) -> DataFrame:
-        rows, path = rows.hint("rebalance", "deployment"), table_path(root, name)
-        return replace_partitions(rows, path, ["deployment"], order, covered)
+        return file(rows.hint("rebalance", "deployment"), name, *order)
 
+    # Each file of the product holds one deployment, so these rows need not be gathered by it.
     archive = as_samples(store.own(store.table("profiles")), settings)
-    samples = null_non_finite(write(archive, RAW_SAMPLES, "sample_time"))
+    samples = null_non_finite(file(archive, RAW_SAMPLES, "sample_time"))
     with scratch_scope(spark), known_group_sizes(samples, PROFILE_KEY):
         cleaned, sizes, _ = run_together(
             spark,
