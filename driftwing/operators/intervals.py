@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from driftwing.functions.times import micros
 from driftwing.operators.columns import derive
 from driftwing.operators.lookup import for_join
-from driftwing.workspace import Stored, write_counted
+from driftwing.workspace import Stored, materialize, write_counted
 
 # A span of more hours than this is listed only under those hours in which points exist.
 SHORT_SPAN_HOURS = 48
@@ -42,10 +42,28 @@ def span_hours(spans: DataFrame, footprint: DataFrame, keys: Sequence[str], time
     return write_counted(short.unionByName(long))
 
 
+def _inside(met: DataFrame, time: str) -> DataFrame:
+    return met.where(f"{time} >= start_time AND {time} <= end_time").drop("_hour")
+
+
 def join_hours(points: DataFrame, hours: Stored, keys: Sequence[str], time: str) -> DataFrame:
     """One row per point and span of `span_hours` with `start_time <= time <= end_time`."""
     met = derive(points, _hour=_hour(time)).join(for_join(hours), ["_hour", *keys])
-    return met.where(f"{time} >= start_time AND {time} <= end_time").drop("_hour")
+    return _inside(met, time)
+
+
+def join_hours_by_piece(
+    points: DataFrame, hours: Stored, keys: Sequence[str], time: str, piece: str
+) -> DataFrame:
+    """`join_hours` for stored points, with a task for each number in their column `piece`.
+
+    A span is sent to the pieces that have points in its hours, so every piece stays together.
+    """
+    timed, place = derive(points, _hour=_hour(time)), [*keys, "_hour"]
+    homes = materialize(timed.select(*place, piece).distinct())
+    [tasks] = homes.selectExpr(f"coalesce(max({piece}), 0) + 1").first()
+    sent = hours.rows.join(homes, place).repartitionById(tasks, piece).hint("merge")
+    return _inside(timed.repartitionById(tasks, piece).join(sent, [*place, piece]), time)
 
 
 def join_spans(points: DataFrame, spans: DataFrame, keys: Sequence[str], time: str) -> DataFrame:

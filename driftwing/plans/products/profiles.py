@@ -7,7 +7,7 @@ from driftwing.functions.text import quote
 from driftwing.functions.times import clock_micros, from_micros, micros, seconds_between
 from driftwing.operators.columns import derive, project, summarise
 from driftwing.operators.interpolate import values_at
-from driftwing.operators.intervals import join_hours, join_spans, span_hours
+from driftwing.operators.intervals import join_hours, join_hours_by_piece, join_spans, span_hours
 from driftwing.operators.lookup import is_small
 from driftwing.operators.ranking import keep_last
 from driftwing.plans.ingest.per_file import SHORTEST_PROFILE_SECONDS
@@ -23,7 +23,6 @@ from driftwing.sensors import SERIES_KEYS
 from driftwing.session import run_together
 from driftwing.sinks.datasets import PIECE, in_pieces
 from driftwing.sinks.products import ProductStore
-from driftwing.sinks.tables import gathered
 from driftwing.sources.inputs import read_input
 from driftwing.workspace import materialize, output_root, scratch_scope
 
@@ -48,9 +47,9 @@ def named_spans(spans: DataFrame) -> DataFrame:
 def cut_profiles(series: DataFrame, spans: DataFrame) -> DataFrame:
     """The rows of a stored series with each of the `named_spans` that holds them, `in_pieces`."""
     hours = span_hours(named_spans(spans), series, SERIES_KEYS, "sample_time")
-    cut = join_hours(series, hours, SERIES_KEYS, "sample_time")
-    # Unlike a broadcast join, a shuffle join does not leave the rows in their pieces.
-    return cut if is_small(hours) else materialize(in_pieces(gathered(cut, *ROW_KEY), *ROW_KEY))
+    if is_small(hours):
+        return join_hours(series, hours, SERIES_KEYS, "sample_time")
+    return join_hours_by_piece(series, hours, SERIES_KEYS, "sample_time", PIECE)
 
 
 def write_profiles(
