@@ -5,14 +5,15 @@ from pyspark.sql import DataFrame, SparkSession
 from driftwing.functions.numeric import finite
 from driftwing.functions.text import quote
 from driftwing.functions.times import clock_micros, from_micros, micros, seconds_between
-from driftwing.operators.columns import derive, project, summarise
+from driftwing.operators.columns import derive, present, project, summarise
 from driftwing.operators.interpolate import values_at
 from driftwing.operators.intervals import join_hours, join_hours_by_piece, join_spans, span_hours
-from driftwing.operators.lookup import is_small
+from driftwing.operators.lookup import for_join, is_small
 from driftwing.operators.ranking import keep_last
 from driftwing.plans.ingest.per_file import SHORTEST_PROFILE_SECONDS
 from driftwing.plans.products.cleaning import ROW_KEY, along_time, clean_rows
 from driftwing.plans.products.description import (
+    EXTENT,
     about,
     fill_attributes,
     list_series,
@@ -20,11 +21,11 @@ from driftwing.plans.products.description import (
 )
 from driftwing.plans.products.trajectory import common_series, common_variables
 from driftwing.sensors import SERIES_KEYS
-from driftwing.session import run_together
+from driftwing.session import run_together, setting
 from driftwing.sinks.datasets import PIECE, in_pieces
 from driftwing.sinks.products import ProductStore
 from driftwing.sources.inputs import read_input
-from driftwing.workspace import materialize, output_root, scratch_scope
+from driftwing.workspace import materialize, output_root, scratch_scope, write_counted
 
 SPAN_TIMES = ("profile_time", "start_time", "end_time")
 NAME_TIME_LAYOUT = "yyyyMMdd'T'HHmmss"
@@ -84,18 +85,34 @@ def _centres(clean: DataFrame, spans: DataFrame) -> DataFrame:
     return places.withColumnRenamed("sample_time", "profile_time")
 
 
+def _measure_profiles(cut: DataFrame) -> DataFrame:
+    """`measure_coverage` of each profile, with its direction and mean time.
+
+    The median gap takes several passes, so their few columns are stored. A profile too long for one
+    task is measured apart, lest all others go the costly way that its median needs.
+    """
+    keys = [*SERIES_KEYS, "profile_name", "profile_time", "end_time"]
+
+    def measure(rows: DataFrame) -> DataFrame:
+        own = {"profile_direction": "max(profile_direction)", "mean_seconds": _MEAN_SECONDS}
+        return measure_coverage(rows, keys, n_rows="count(1)", **own)
+
+    if "gap" not in cut.columns:
+        return measure(cut)
+    inside = f"gap <= {seconds_between('start_time', 'sample_time')}"
+    needed = (*keys, "profile_direction", "sample_time", *present(cut, EXTENT.values()))
+    rows = materialize(project(cut, *needed, gap=f"if({inside}, gap, NULL)"))
+    sizes = summarise(rows, keys, n="count(gap)")
+    long = write_counted(sizes.where(f"n > {setting(cut.sparkSession, 'blockRows')}"))
+    if not long.n_rows:
+        return measure(rows)
+    others, longest = (rows.join(for_join(long), keys, how) for how in ("anti", "semi"))
+    return measure(others).unionByName(measure(longest))
+
+
 def index_profiles(series: DataFrame, spans: DataFrame, cut: DataFrame) -> DataFrame:
     """A stored row for each of `cut_profiles`: its direction, coverage, mean time and centre."""
-    if "gap" in cut.columns:
-        inside = f"gap <= {seconds_between('start_time', 'sample_time')}"
-        cut = derive(cut, gap=f"if({inside}, gap, NULL)")
-    coverage = measure_coverage(
-        cut,
-        [*SERIES_KEYS, "profile_name", "profile_time", "end_time"],
-        n_rows="count(1)",
-        profile_direction="max(profile_direction)",
-        mean_seconds=_MEAN_SECONDS,
-    )
+    coverage = _measure_profiles(cut)
     timed = derive(coverage, mean_time=from_micros(clock_micros("mean_seconds")))
     return materialize(timed.join(_centres(series, spans), [*SERIES_KEYS, "profile_time"], "left"))
 
