@@ -1,6 +1,6 @@
 """Interpolating on a stream: a row is held until readings close its gaps, and then released.
 
-State is keyed by series and by a block of time, so no glider is one key. A block is also sent the
+State is kept by series and by a block of time, so no glider is one key. A block is also sent the
 rows within an hour around it, which is all that its own rows' values can rest on. Each row is
 stored with a `status`:
 
@@ -11,6 +11,9 @@ stored with a `status`:
 A block's timer runs by the times of arrival, since a delayed record is days behind the real-time
 ones. When it fires, the held rows go out as they are and the state is dropped. Rows that reach the
 block after that are worked out from the stored table instead.
+
+Calling Python for a key costs far more than a thinly logged block's own work. So neighbouring
+blocks share a key, their `bundle`, within which each keeps its own rows and its own deadline.
 """
 
 import sys
@@ -45,11 +48,14 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 GAP_HOURS, BLOCK_HOURS = 1, 6
 # A block that hears nothing for this long stops waiting.
 IDLE_HOURS = 12
+BLOCKS_PER_BUNDLE = 16
 
 _GAP, _BLOCK = GAP_HOURS * 3600 * 10**6, BLOCK_HOURS * 3600 * 10**6
 _HOME = [*SERIES_KEYS, "block"]
 _VALUES = [*ATTITUDE.values(), *ATTITUDE]
+_BUNDLE = [*SERIES_KEYS, "bundle"]
 _KEPT = {
+    "block": "BIGINT",
     "clock": "BIGINT",
     "source_file": "STRING",
     "row_no": "BIGINT",
@@ -59,6 +65,7 @@ _KEPT = {
 _DTYPES = {"BIGINT": np.int64, "DOUBLE": np.float64, "STRING": object}
 _ROW = np.dtype([(name, _DTYPES[kind]) for name, kind in _KEPT.items()])
 _ON_ARRIVAL = {"status": "new", **dict.fromkeys(ATTITUDE, np.nan)}
+_STATUS = np.array(["held", "released", "corrected"], object)
 # Besides its rows, a block reports on itself in a row with one of these.
 _ABOUT_BLOCK = "status IN ('active', 'expired')"
 
@@ -97,35 +104,63 @@ def _filled(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.column_stack(columns), settled
 
 
-def _hold(
-    idle_hours: float, home: tuple, arrivals: Iterator[pd.DataFrame], state: GroupState
-) -> Iterator[pd.DataFrame]:
-    """Take a block's arrivals, or its timer, and emit those of its own rows that have changed."""
-    rows = _records(dict(zip(_KEPT, state.get))) if state.exists else np.empty(0, _ROW)
-    out_already, heard = rows["clock"][rows["status"] != "held"], state.getCurrentWatermarkMs()
-    for some in filter(len, arrivals):
-        heard = max(heard, int(some["arrived"].max()))
-        rows = _last_per_clock(np.concatenate([_records(dict(some.items()) | _ON_ARRIVAL), rows]))
-
+def _advance(
+    rows: np.ndarray, earlier: np.ndarray, block: int, expired: bool
+) -> list[np.ndarray]:
+    """Update a block's rows in place; return those of its own that have changed, and its report."""
     before, is_new = _matrix(rows, ATTITUDE), rows["status"] == "new"
     values, settled = _filled(rows)
-    was_out, is_due = np.isin(rows["clock"], out_already), settled | state.hasTimedOut
-    rows["status"] = np.where(was_out, "corrected", np.where(is_due, "released", "held"))
+    was_out = np.isin(rows["clock"], earlier["clock"][earlier["status"] != "held"])
+    rows["status"] = _STATUS[np.where(was_out, 2, settled | expired)]
     for name, column in zip(ATTITUDE, values.T):
         rows[name] = column
-    if state.hasTimedOut:
-        state.remove()
-    else:
-        state.update(tuple(rows[name].tolist() for name in _KEPT))
-        state.setTimeoutTimestamp(heard + max(round(idle_hours * 3_600_000), 1))
 
     moved = ~np.isclose(values, before, 0, 0, equal_nan=True).all(axis=1)
-    own = rows["clock"] // _BLOCK == home[-1]
+    own = rows["clock"] // _BLOCK == block
     news, report = rows[own & (is_new | moved | (rows["status"] == "released"))], rows[:1].copy()
-    report["clock"] = home[-1] * _BLOCK
-    report["status"] = "expired" if state.hasTimedOut else "active"
-    emitted = np.concatenate([news, report])
-    yield pd.DataFrame(dict(zip(_HOME, home)) | {name: emitted[name] for name in _KEPT})
+    report["clock"] = block * _BLOCK
+    report["status"] = "expired" if expired else "active"
+    return [news, report]
+
+
+def _by_block(blocks: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """Each block in rising order, with the mask of its rows."""
+    return ((block, blocks == block) for block in np.unique(blocks).tolist())
+
+
+def _hold(
+    idle_hours: float, bundle: tuple, arrivals: Iterator[pd.DataFrame], state: GroupState
+) -> Iterator[pd.DataFrame]:
+    """Take a bundle's arrivals, or its timer, and `_advance` the blocks that heard or fell idle."""
+    nothing, watermark = np.empty(0, _ROW), state.getCurrentWatermarkMs()
+    earlier, deadlines = {}, {}
+    if state.exists:
+        *columns, times = state.get
+        stored = _records(dict(zip(_KEPT, columns)))
+        earlier = {block: stored[mask] for block, mask in _by_block(stored["block"])}
+        deadlines = dict(zip(earlier, times))
+
+    blocks, heard = dict(earlier), {}
+    for some in filter(len, arrivals):
+        new, arrived = _records(dict(some.items()) | _ON_ARRIVAL), some["arrived"].to_numpy()
+        for block, mask in _by_block(new["block"]):
+            heard[block] = max(heard.get(block, watermark), int(arrived[mask].max()))
+            blocks[block] = _last_per_clock(np.concatenate([new[mask], blocks.get(block, nothing)]))
+    idle = max(round(idle_hours * 3_600_000), 1)
+    deadlines |= {block: time + idle for block, time in heard.items()}
+
+    emitted = [nothing]
+    for block, rows in blocks.items():
+        if (expired := deadlines[block] < watermark) or block in heard:
+            emitted += _advance(rows, earlier.get(block, nothing), block, expired)
+    if waiting := sorted(block for block in blocks if deadlines[block] >= watermark):
+        kept, times = np.concatenate([blocks[x] for x in waiting]), [deadlines[x] for x in waiting]
+        state.update((*(kept[name].tolist() for name in _KEPT), times))
+        state.setTimeoutTimestamp(min(times))
+    else:
+        state.remove()
+    news = np.concatenate(emitted)
+    yield pd.DataFrame(dict(zip(SERIES_KEYS, bundle)) | {name: news[name] for name in _KEPT})
 
 
 def _to_blocks(rows: DataFrame) -> DataFrame:
@@ -185,15 +220,17 @@ def start_interpolation(
         *_HOME,
         *PRECEDENCE,
         "watermarked",
+        bundle=f"block DIV {BLOCKS_PER_BUNDLE}",
         clock=micros("sample_time"),
         arrived=f"coalesce({micros('arrived_at')} DIV 1000, 0)",
         **{sensor: f"double({sensor})" for sensor in ATTITUDE.values()},
     )
-    columns = dict(arrivals.select(_HOME).dtypes) | _KEPT
-    emitted = arrivals.groupBy(_HOME).applyInPandasWithState(
-        lambda home, batches, state: _hold(idle_hours, home, batches, state),
+    columns = dict(arrivals.select(*SERIES_KEYS).dtypes) | _KEPT
+    lists = _KEPT | {"deadline": "BIGINT"}
+    emitted = arrivals.groupBy(_BUNDLE).applyInPandasWithState(
+        lambda bundle, batches, state: _hold(idle_hours, bundle, batches, state),
         outputStructType=", ".join(f"{name} {kind}" for name, kind in columns.items()),
-        stateStructType=", ".join(f"{name} ARRAY<{kind}>" for name, kind in _KEPT.items()),
+        stateStructType=", ".join(f"{name} ARRAY<{kind}>" for name, kind in lists.items()),
         outputMode="append",
         timeoutConf=GroupStateTimeout.EventTimeTimeout,
     )

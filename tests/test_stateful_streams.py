@@ -56,6 +56,22 @@ def test_rows_are_released_once_with_their_final_values_and_idle_state_expires(s
     assert_same_table(final.toArrow(), expected)
 
 
+def test_neighbouring_blocks_share_a_key_but_fall_idle_each_by_itself(spark, tmp_path):
+    edge = gaps.BLOCK_HOURS * HOUR
+    heard = {edge // 2: 10, edge + edge // 2: 30, 2 * edge + edge // 2: 31}
+    rows = [
+        staged(start + step, start + step, arrived_at=at(hours * HOUR), m_depth=depth)
+        for start, hours in heard.items()
+        for step, depth in enumerate([1, None])
+    ]
+    arrivals = delivered(spark, tmp_path / "in", "sensor_rows", rows)
+    gaps.start_interpolation(arrivals, str(tmp_path)).awaitTermination()
+    stored = values(gaps.read_interpolated(spark, str(tmp_path)), "row_no", "status")
+    assert [status for _, status in stored] == ["released"] * 2 + ["released", "held"] * 2
+    state = spark.read.format("statestore").load(f"{tmp_path}/progress")
+    assert values(state, "value.groupState.row_no") == [[row["row_no"] for row in rows[2:]]]
+
+
 def test_two_feeds_pair_and_a_lone_flight_file_goes_after_six_hours(spark, tmp_path, monkeypatch):
     def send(**arrivals: float) -> list[tuple]:
         files = [sensor_file(name.replace("_", "."), "", hours) for name, hours in arrivals.items()]
