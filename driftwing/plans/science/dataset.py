@@ -95,8 +95,13 @@ def clean_water(
         lambda: profile_starts(samples),
         *beside,
     )
-    track = along_track(samples)
-    refilled = interpolate(starts(smoothed), track, {"temp_qc": "temp_qc"}, carried=["profile_no"])
+    # Each start is sorted in just before its profile's first sample, which spares joining them.
+    marked = derive(smoothed, _is_sample="true").unionByName(
+        derive(starts, _is_sample="false"), allowMissingColumns=True
+    )
+    track = replace(along_track(samples), ties=("profile_id", "_is_sample"))
+    refilled = interpolate(marked, track, {"temp_qc": "temp_qc"}, carried=["profile_no"])
+    refilled = refilled.where("_is_sample").drop("_is_sample")
     dense = physics.add_potential_density(refilled, "salt_qc", "temp_qc", "_pressure")
     water = derive(dense, dive=DIVE).drop("_pressure", "profile_no", "theta")
     return materialize(reduce(DataFrame.transform, steps, water))

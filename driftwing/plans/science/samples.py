@@ -4,15 +4,15 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from driftwing.operators.columns import Step, derive, null_non_finite, project, stack, summarise
+from driftwing.operators.columns import derive, null_non_finite, project, stack, summarise
 from driftwing.operators.interpolate import interpolate
-from driftwing.operators.lookup import for_join, lookup_table
+from driftwing.operators.lookup import for_join
 from driftwing.operators.percentiles import exact_percentiles
 from driftwing.operators.ranking import first_rows
 from driftwing.operators.series import Series, by_time, number_rows, running_total
 from driftwing.sinks.tables import gathered, replace_partitions
 from driftwing.sources.inputs import read_input
-from driftwing.workspace import output_root, write_counted
+from driftwing.workspace import materialize, output_root, write_counted
 
 RAW_SAMPLES, CONTROLLED_SAMPLES = "profile_samples", "science"
 
@@ -52,12 +52,11 @@ def fill_gaps(samples: DataFrame, columns: Sequence[str]) -> DataFrame:
     return interpolate(samples, along_track(samples), {name: name for name in columns})
 
 
-def profile_starts(samples: DataFrame) -> Step:
-    """A step that adds `profile_no` to each profile's first sample, for others to carry forward."""
+def profile_starts(samples: DataFrame) -> DataFrame:
+    """A stored row for each profile, with its first sample's key and its `profile_no` in time."""
     starts = summarise(samples, PROFILE_KEY, sample_time="min(sample_time)")
     numbers = number_rows(starts, ["deployment"], ["sample_time", "profile_id"], "profile_no")
-    numbers = lookup_table(numbers)
-    return lambda rows: rows.join(numbers, SAMPLE_KEY, "left")
+    return materialize(numbers)
 
 
 def number_dives(samples: DataFrame) -> DataFrame:
