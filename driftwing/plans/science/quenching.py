@@ -11,7 +11,7 @@ from driftwing.functions.numeric import floor_to
 from driftwing.functions.position import daylight_hours, is_daytime
 from driftwing.operators import rolling
 from driftwing.operators.columns import derive, project, summarise
-from driftwing.operators.lookup import lookup_table
+from driftwing.operators.lookup import for_join, lookup_table
 from driftwing.operators.series import by_range, running_total, with_previous
 from driftwing.plans.science.optics import (
     BACKSCATTER,
@@ -21,7 +21,7 @@ from driftwing.plans.science.optics import (
 )
 from driftwing.plans.science.samples import PROFILE_KEY, along_track, per_sample, read_samples
 from driftwing.session import run_together
-from driftwing.workspace import materialize
+from driftwing.workspace import materialize, write_counted
 
 BIN_METRES = 5
 # Quenching is strongest within the first of these depths and by default is sought above the second.
@@ -111,9 +111,9 @@ def correct_quenching(
     if night not in ("preceding", "following"):
         raise ValueError(f"The night must be 'preceding' or 'following', not {night!r}")
     night_no = "cycle_no + int(is_day)" if night == "following" else "cycle_no"
-    periods = lookup_table(project(cycles, *PROFILE_KEY, "is_day", night_no=night_no))
+    periods = write_counted(project(cycles, *PROFILE_KEY, "is_day", night_no=night_no))
     lit_bin = f"if(idepth < {lit_metres}, int(floor(greatest(idepth, 0) / {BIN_METRES})), NULL)"
-    placed = derive(samples.join(periods, PROFILE_KEY, "left"), bin=lit_bin)
+    placed = derive(samples.join(for_join(periods), PROFILE_KEY, "left"), bin=lit_bin)
     cells = summarise(
         placed.dropna(subset=["bin", "is_day", fluorescence, "beta"]),
         [*PROFILE_KEY, "is_day", "night_no", "bin"],
@@ -125,13 +125,21 @@ def correct_quenching(
     days = cells.where("is_day").join(nights, ["deployment", "night_no"])
     # Rounding keeps equal deficits equal, whatever the order in which their means were summed.
     deficits = project(days, *PROFILE_KEY, "bin", deficit="round(night[bin].flr - flr, 9)")
+    # All that is known of a profile is gathered first, so that the full rows are joined only once.
+    dimmed = periods.rows.join(lookup_table(_quenching_depths(deficits)), PROFILE_KEY, "left")
+    facts = project(
+        dimmed.join(nights, ["deployment", "night_no"], "left"),
+        *(*PROFILE_KEY, "is_day", "quenching_depth"),
+        _ratios="if(quenching_depth IS NULL, NULL, night.ratio)",
+    )
     judged = derive(
-        placed.join(lookup_table(_quenching_depths(deficits)), PROFILE_KEY, "left"),
+        samples.join(lookup_table(facts), PROFILE_KEY, "left"),
+        bin=lit_bin,
         quenched="coalesce(idepth < quenching_depth, false)",
     )
-    restored = "night[bin].ratio * beta"
+    restored = "_ratios[bin] * beta"
     corrected = derive(
-        judged.join(nights, ["deployment", "night_no"], "left"),
+        judged,
         flr_corrected=f"if(quenched AND {restored} > {fluorescence}, {restored}, {fluorescence})",
     )
     return project(corrected, *samples.columns, *CORRECTION_COLUMNS)
