@@ -34,7 +34,7 @@ from driftwing.sinks.products import ProductStore
 from driftwing.sinks.tables import write_report, write_table
 from driftwing.sources.config import Configuration, parse_configs
 from driftwing.sources.inputs import read_input
-from driftwing.workspace import materialize, output_root, scratch_scope
+from driftwing.workspace import held, materialize, output_root, scratch_scope
 
 COUNTS = ("trajectory_rows", "n_profiles", "profile_rows", "depth_lines", "image_rows")
 
@@ -203,7 +203,8 @@ def raw_to_products_run(
         write_report(refused, root, "refused_series", warn=True, covered=covered)
         retire_others(store, covered)
         staged, merged = _stage_raw_files(store.own(raw), store, covered)
-        series = store_series(staged, with_gaps=needs_gaps(configuration))
+        with held(staged) as in_few_files:
+            series = store_series(in_few_files, with_gaps=needs_gaps(configuration))
         products = _Products(
             store, configuration, series, root, data_dir, data_mode or "delayed", switches
         )
