@@ -37,7 +37,8 @@ def match_positions(
     """Extend each probe by the other columns of its matching row, null if there is none.
 
     Both sides have the series' keys and the column `on`, from which its axis is computed. Within
-    a series `on` is never null, and no two rows share it. Use `join_asof` if probes may.
+    a series `on` is never null, and no two rows share it. If probes may, part them by a numeric
+    tie in the series, or use `join_asof`.
     """
     place = (*series.keys, on)
     payload = [name for name in rows.columns if name not in place]

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from driftwing.functions.numeric import floor_to
 from driftwing.functions.text import csv_field, delimited, quote
 from driftwing.functions.times import from_micros, seconds_between
-from driftwing.operators.asof import join_asof, nearest
+from driftwing.operators.asof import match_positions, nearest
 from driftwing.operators.columns import derive, project, require_columns, summarise
 from driftwing.operators.interpolate import values_of_nearest
 from driftwing.operators.intervals import join_hours, span_hours
@@ -49,6 +49,11 @@ def read_rows(spark: SparkSession, data_dir: str, data_mode: str = "delayed") ->
     return read_input(spark, data_dir, "sensor_rows").where(f"data_mode = {quote(data_mode)}")
 
 
+def _with_camera(rows: DataFrame, images: DataFrame) -> DataFrame:
+    deployments = lookup_table(images.select("deployment").distinct())
+    return rows.join(deployments, "deployment", "left_semi")
+
+
 def locate_moments(moments: DataFrame, staged: DataFrame, state: Iterable[str]) -> DataFrame:
     """Add `glider_dt` and the named `state` to stored, distinct `deployment` and `img_dt`.
 
@@ -58,8 +63,7 @@ def locate_moments(moments: DataFrame, staged: DataFrame, state: Iterable[str])
     rows, variables = dated_rows(staged), {name: GLIDER_STATE[name] for name in state}
     sources = {name: x if x in rows.columns else INTERPOLATED[x] for name, x in variables.items()}
     require_columns(rows, sources.values(), "image metadata")
-    with_camera = lookup_table(moments.select("deployment").distinct())
-    rows = rows.join(with_camera, "deployment", "left_semi")
+    rows = _with_camera(rows, moments)
     along = replace(last_per_time(rows), keys=("deployment",))
     probes = derive(moments, sample_time="img_dt")
     found = values_of_nearest(probes, rows, along, sources, "glider_dt")
@@ -81,12 +85,19 @@ def match_to_staged(
 
 
 def match_to_series(images: DataFrame, series: DataFrame) -> DataFrame:
-    """`match_to_staged` for a job that has stored the clean, interpolated series already."""
+    """`match_to_staged` for a job that has stored the clean, interpolated series already.
+
+    The images themselves are sorted in among the rows, so no match has to be joined back. Too many
+    of one time, as from a stuck clock, are spread over blocks by their hash.
+    """
     require_columns(series, (*ROW_KEY, *GLIDER_STATE.values()), "image metadata")
     times = {"img_dt": "sample_time", "glider_dt": "sample_time"}
-    samples = project(series, "deployment", **times, **GLIDER_STATE)
-    along = by_time(images, ["deployment"], "img_dt")
-    return _with_delay(join_asof(images, samples, along, "img_dt", nearest()))
+    samples = project(_with_camera(series, images), "deployment", **times, **GLIDER_STATE)
+    probes = derive(images.where("img_dt IS NOT NULL"), _spread="hash(file_path)")
+    along = by_time(images, ["deployment"], "img_dt", "_spread")
+    matched = match_positions(probes, samples, along, "img_dt", nearest()).drop("_spread")
+    undated = images.where("img_dt IS NULL")
+    return _with_delay(matched.unionByName(undated, allowMissingColumns=True))
 
 
 def _judge_deployments(dated: DataFrame, rows: DataFrame) -> DataFrame:
